@@ -68,12 +68,13 @@ def fit_smoothing(
         return F.aggregate(later, _state(values[0], F.lit(0.0)), observe, summarize)
 
     day = F.struct(panel.date, F.col(panel.target).cast("double").alias("value"))
+    in_date_order = F.sort_array(F.collect_list(day)).value
     return (
         rows.where(F.col(panel.target).isNotNull())
         # Lists don't shrink when combined on the map side, so plain rows are shuffled instead.
         .repartition(*panel.keys)
         .groupBy(*panel.keys)
-        .agg(F.count("*").alias("n_known"), F.sort_array(F.collect_list(day)).value.alias("_values"))
+        .agg(F.count("*").alias("n_known"), in_date_order.alias("_values"))
         .where(count >= 2)
         .withColumn("_best", F.array_min(F.transform(F.lit(list(alphas)), fit)))
         .select(*panel.keys, "n_known", "_best.alpha", "_best.rmse", "_best.level")

@@ -63,7 +63,7 @@ def fold_scores(
 
 
 def with_fold_means(per_fold: DataFrame) -> DataFrame:
-    """Add ``cv_rmse`` and so on to a table of one row per fold: means in which folds weigh alike."""
+    """Add ``cv_rmse`` and so on to a table of one row per fold: the unweighted means."""
     all_folds = Window.partitionBy()
     return per_fold.withColumns({f"cv_{m}": F.avg(m).over(all_folds) for m in FOLD_MEASURES})
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelcast.operators.experiments import TUNED_PARAMS, best_trials, leaderboard, open_trials
 from panelcast.run import Run
-from panelcast.settings import SettingsSource
+from panelcast.settings import SettingsSource, TuningSpec
 from panelcast.sources.experiment_log import ExperimentLog, parse_log_files
 from panelcast.sources.scratch import checkpoint
 from panelcast.sources.tables import write_table
@@ -73,9 +73,14 @@ def tuning_best_trials(
 
 
 def tuning_resume_plan(
-    spark: SparkSession, data_dir: str, settings: SettingsSource = None
+    spark: SparkSession,
+    data_dir: str,
+    settings: SettingsSource = None,
+    n_trials: int = TuningSpec.n_trials,
 ) -> DataFrame:
-    """List the trials that stopped studies still have to run, and how often each was tried."""
+    """List the trials that stopped studies still have to run, and how often each was tried.
+
+    ``n_trials`` is the size that the stored studies were meant to reach.
+    """
     run = Run(spark, data_dir, settings)
-    attempts = run.table(TRIALS_TABLE)
-    return open_trials(attempts, run.settings.cv.splits, run.settings.tuning.n_trials)
+    return open_trials(run.table(TRIALS_TABLE), run.settings.cv.splits, n_trials)
