@@ -53,7 +53,7 @@ def choose_prediction(spec: BlendSpec, available: Collection[str]) -> tuple[str,
     That is the blend if the settings give members and as many weights, otherwise the preferred
     model among those ``available``. The choice holds for the whole table, never for single rows.
     """
-    if spec.enabled and spec.members and len(spec.members) == len(spec.weights):
+    if spec.members and len(spec.members) == len(spec.weights):
         if missing := [member for member in spec.members if member not in available]:
             raise LookupError(f"the blend needs models that are unavailable: {', '.join(missing)}")
         return "blend", blend(spec.members, spec.weights)

@@ -37,20 +37,22 @@ def split_fields(line: Column, separator: str) -> Column:
     )
 
 
-def parse_field(text: Column, kind: str) -> Column:
-    """The field as a value of the Spark type ``kind``; null if it is empty or doesn't fit."""
-    if kind == "string":
-        return F.when(text != "", text)
-    value = text.try_cast(kind)
-    fits = text.rlike(rf"\A{_FORMATS[kind]}\z")
-    if kind == "double":
-        fits &= F.abs(value) < float("inf")
-    return F.when(fits, value)
+def pick_fields(fields: Column, positions: Column) -> Column:
+    """The fields at the 0-based positions; null for an empty field or one that the line lacks."""
+    return F.transform(positions, lambda position: F.nullif(F.get(fields, position), F.lit("")))
+
 
+def parse_field(text: Column, kind: str, zero_fraction: bool = False) -> Column:
+    """The field as a value of the Spark type ``kind``; null if it doesn't fit.
 
-def without_zero_fraction(text: Column) -> Column:
-    """``4.0`` as ``4``: tools without nullable integers write whole numbers that way."""
-    return F.regexp_replace(text, r"\.0+\z", "")
+    With ``zero_fraction``, an integer may be written like 4.0, as some tools do.
+    """
+    if kind == "string":
+        return text
+    ignored = r"(?:\.0+)?" if zero_fraction and _FORMATS[kind] == _INTEGER else ""
+    sound = F.get(F.regexp_extract_all(text, F.lit(rf"\A({_FORMATS[kind]}){ignored}\z"), 1), 0)
+    value = sound.try_cast(kind)
+    return F.when(F.abs(value) < float("inf"), value) if kind == "double" else value
 
 
 def _unquote(field: Column) -> Column:

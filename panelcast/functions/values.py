@@ -19,6 +19,12 @@ def without_nan(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: known(name) for name in floating})
 
 
+def zero_filled(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Turn nulls into 0. Unlike ``fillna``, this also declares the columns non-null."""
+    zero = F.lit(0)
+    return rows.withColumns({name: F.coalesce(name, zero) for name in columns})
+
+
 def flag(condition: Column) -> Column:
     """1 where the condition holds and 0 where it is false or null."""
     return F.when(condition, 1).otherwise(0)

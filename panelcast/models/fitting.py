@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -12,7 +13,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.blending import prediction_column
@@ -40,6 +41,10 @@ class InputLayout:
         text = [name for name, kind in rows.dtypes if kind == "string" and name in columns]
         return cls(tuple(columns), {name: Vocabulary.learn(rows, name) for name in text})
 
+    def category_counts(self) -> dict[str, int]:
+        """The number of values of each text input."""
+        return {name: vocabulary.size for name, vocabulary in self.vocabularies.items()}
+
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add the code of each text input that the rows have."""
         for name, vocabulary in self.vocabularies.items():
@@ -57,10 +62,11 @@ class InputLayout:
 
 @dataclass(frozen=True)
 class Model:
-    """A fitted regressor with everything needed to feed it."""
+    """A regressor fitted on ``n_train`` rows, with everything needed to feed it."""
 
     layout: InputLayout
     pipeline: PipelineModel
+    n_train: int
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the prediction as the column ``name``. The rows' column order doesn't matter."""
@@ -90,8 +96,9 @@ class Model:
             vocabulary.table.write.parquet(f"{path}/{version}/codes/{name}")
         description = {
             "version": version,
+            "n_train": self.n_train,
             "columns": self.layout.columns,
-            "encoded": list(self.layout.vocabularies),
+            "categories": self.layout.category_counts(),
         }
         files.write_json(spark, f"{path}/model.json", description)
 
@@ -101,11 +108,11 @@ class Model:
         description = files.read_json(spark, f"{path}/model.json")
         folder = f"{path}/{description['version']}"
         vocabularies = {
-            name: Vocabulary(name, spark.read.parquet(f"{folder}/codes/{name}"))
-            for name in description["encoded"]
+            name: Vocabulary.read(spark, f"{folder}/codes/{name}", name, size)
+            for name, size in description["categories"].items()
         }
         layout = InputLayout(tuple(description["columns"]), vocabularies)
-        return cls(layout, PipelineModel.load(f"{folder}/pipeline"))
+        return cls(layout, PipelineModel.load(f"{folder}/pipeline"), description["n_train"])
 
 
 def is_saved(spark: SparkSession, path: str) -> bool:
@@ -131,58 +138,68 @@ def predict_members(rows: DataFrame, models: Mapping[str, Model]) -> DataFrame:
     return rows
 
 
+@dataclass(frozen=True)
 class TrainingSet:
-    """Labelled rows, encoded and cached once for any number of fits. Use it in a ``with`` block.
-
-    MLlib reads its input three times before the first tree, so the cache pays off even for one fit.
-    It keeps its lineage, and what a lost executor held is recomputed.
-    """
+    """Labelled input vectors, ready for any number of fits."""
 
-    def __init__(self, rows: DataFrame, inputs: Sequence[str], label: str) -> None:
-        self.label = label
-        self.layout = InputLayout.learn(rows, inputs)
-        self._vectors = self.layout.assemble(self.layout.encode(rows)).select(_VECTOR, label)
-        self.n_rows = 0
-        self.mean_label: float | None = None
+    layout: InputLayout
+    vectors: DataFrame
+    label: str
+    n_rows: int
+    mean_label: float | None
 
-    def __enter__(self) -> TrainingSet:
-        summary = self._vectors.persist().agg(F.count("*"), F.avg(self.label))
-        self.n_rows, self.mean_label = summary.first()
-        return self
+    @classmethod
+    def of(cls, layout: InputLayout, vectors: DataFrame, label: str) -> TrainingSet:
+        """Count the vectors and average their labels."""
+        return cls(layout, vectors, label, *vectors.agg(F.count("*"), F.avg(label)).first())
 
-    def __exit__(self, *error: object) -> None:
-        self._vectors.unpersist()
+    def where(self, condition: Column) -> TrainingSet:
+        """Some of the rows, read from the same cache."""
+        return self.of(self.layout, self.vectors.where(condition), self.label)
 
     def fit(self, learner: Boosting | Estimator) -> Model:
         """Fit boosted trees with the given settings, or any other MLlib regressor."""
         if not self.n_rows:
             raise DataError("there are no rows to train on")
-        vectors = self._vectors
+        vectors = self.vectors
         if isinstance(learner, Boosting):
-            sizes = self._category_counts() if learner.unordered_categories else {}
+            sizes = self.layout.category_counts() if learner.unordered_categories else {}
             vectors = vectors.withMetadata(_VECTOR, self._attributes(sizes))
             learner = learner.regressor(max(sizes.values(), default=0))
         regressor = learner.copy()
         regressor.setFeaturesCol(_VECTOR).setLabelCol(self.label).setPredictionCol(_PREDICTION)
-        return Model(self.layout, Pipeline(stages=[regressor]).fit(vectors))
-
-    def _category_counts(self) -> dict[str, int]:
-        counts = {name: codes.table.count() for name, codes in self.layout.vocabularies.items()}
-        return {name: count for name, count in counts.items() if count > 1}
+        return Model(self.layout, Pipeline(stages=[regressor]).fit(vectors), self.n_rows)
 
     def _attributes(self, sizes: Mapping[str, int]) -> dict:
         """Vector metadata that tells MLlib which inputs are categories, and of how many values."""
         nominal = [
             {"idx": self.layout.columns.index(name), "num_vals": size}
             for name, size in sizes.items()
+            if size > 1
         ]
         attributes = {"attrs": {"nominal": nominal}} if nominal else {}
         return {"ml_attr": {"num_attrs": len(self.layout.columns), **attributes}}
 
 
+@contextmanager
+def training_set(
+    rows: DataFrame, layout: InputLayout, label: str, keep: Sequence[str] = ()
+) -> Iterator[TrainingSet]:
+    """Complete rows as vectors, with the ``keep`` columns, cached until the block ends.
+
+    MLlib reads its input three times before the first tree, so the cache pays off even for one fit.
+    It keeps its lineage, and what a lost executor held is recomputed.
+    """
+    vectors = layout.assemble(layout.encode(rows)).select(_VECTOR, label, *keep).persist()
+    try:
+        yield TrainingSet.of(layout, vectors, label)
+    finally:
+        vectors.unpersist()
+
+
 def fit_model(
     rows: DataFrame, inputs: Sequence[str], label: str, learner: Boosting | Estimator
 ) -> Model:
     """Fit one model on complete rows."""
-    with TrainingSet(rows, inputs, label) as training:
+    with training_set(rows, InputLayout.learn(rows, inputs), label) as training:
         return training.fit(learner)

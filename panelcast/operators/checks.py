@@ -16,10 +16,22 @@ class DataError(ValueError):
 
 
 def require_unique_days(rows: DataFrame, panel: Panel) -> None:
-    """Refuse a panel with two rows for one series and date, whose lags would be arbitrary."""
-    counts = rows.groupBy(*panel.row_key).agg(F.count("*").alias("n_rows"))
-    if repeated := counts.where(F.col("n_rows") > 1).agg(F.first(F.struct("*"))).first()[0]:
-        raise DataError(f"the panel repeats a day of a series: {repeated.asDict()}")
+    """Refuse a panel with two rows for one series and date, whose lags would be arbitrary.
+
+    Each stretch of 64 days of a series is folded into one bit per day on the map side, so little
+    is shuffled. A stretch with more rows than bits repeats a day.
+    """
+    number = F.unix_date(panel.date)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(number, F.lit(64)))
+    stretches = rows.groupBy(*panel.keys, F.shiftright(number, 6)).agg(
+        F.min(panel.date).alias("from"),
+        F.max(panel.date).alias("to"),
+        (F.count("*") > F.bit_count(F.bit_or(bit))).alias("_repeats"),
+    )
+    faulty = stretches.where("_repeats").select(*panel.keys, "from", "to")
+    if example := faulty.orderBy("from").first():
+        found = ", ".join(f"{name} {value}" for name, value in example.asDict().items())
+        raise DataError(f"the panel repeats a day of a series: {found}")
 
 
 def require_rows(rows: DataFrame, what: str) -> None:

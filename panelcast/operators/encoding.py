@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,29 +12,51 @@ from pyspark.sql.types import NumericType
 from panelcast.operators.lookups import size_checked
 from panelcast.operators.ordering import with_position
 from panelcast.sources import files
+from panelcast.sources.tables import small_table
 
 UNSEEN = -1
+SHORT_VOCABULARY = 10_000
 
 
+@dataclass(frozen=True)
 class Vocabulary:
-    """Integer codes for the values of a text column: a table of the value and its code."""
+    """Integer codes for the ``size`` values of a text column, as a table of value and code."""
 
-    def __init__(self, column: str, table: DataFrame) -> None:
-        self.column = column
-        self.code = f"{column}_code"
-        self.table = size_checked(table)
+    column: str
+    table: DataFrame
+    size: int
+
+    @property
+    def code(self) -> str:
+        """The name of the code column."""
+        return f"{self.column}_code"
 
     @classmethod
     def learn(cls, rows: DataFrame, column: str) -> Vocabulary:
-        """Number the distinct values from 0 in Unicode code point order."""
-        values = rows.select(column).dropna().distinct()
-        numbered = with_position(values, [column], "_position")
-        code = F.col("_position").cast("int").alias(f"{column}_code")
-        return cls(column, numbered.select(column, code))
+        """Number the distinct values from 0 in Unicode code point order.
+
+        A short list is numbered at once and broadcast; a longer one takes a distributed sort.
+        """
+        values, code = rows.select(column).dropna().distinct(), f"{column}_code"
+        first = values.orderBy(column).take(SHORT_VOCABULARY + 1)
+        if len(first) <= SHORT_VOCABULARY:
+            codes = [{column: row[0], code: number} for number, row in enumerate(first)]
+            table = small_table(rows.sparkSession, codes, _codes_schema(column))
+            return cls(column, F.broadcast(table), len(codes))
+        numbered = with_position(values, [column], code).select(column, F.col(code).cast("int"))
+        return cls(column, size_checked(numbered), numbered.count())
+
+    @classmethod
+    def read(cls, spark: SparkSession, path: str, column: str, size: int) -> Vocabulary:
+        """A vocabulary whose table was stored as Parquet."""
+        table = spark.read.schema(_codes_schema(column)).parquet(path)
+        joinable = F.broadcast(table) if size <= SHORT_VOCABULARY else size_checked(table)
+        return cls(column, joinable, size)
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add the code column; -1 for a value that is missing or wasn't learned."""
-        return rows.drop(self.code).join(self.table, self.column, "left").fillna(UNSEEN, self.code)
+        coded = rows.drop(self.code).join(self.table, self.column, "left")
+        return coded.withColumn(self.code, F.coalesce(self.code, F.lit(UNSEEN)))
 
 
 def require_numeric(rows: DataFrame, columns: Sequence[str]) -> None:
@@ -63,3 +86,7 @@ def save_column_list(spark: SparkSession, path: str, columns: Sequence[str]) ->
 def load_column_list(spark: SparkSession, path: str) -> list[str] | None:
     """The stored input order, or None if none was saved."""
     return files.read_json(spark, path).get("columns") if files.exists(spark, path) else None
+
+
+def _codes_schema(column: str) -> str:
+    return f"`{column}` string, `{column}_code` int"

@@ -7,9 +7,10 @@ from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from panelcast.functions.calendar import calendar_fields, is_friday_month_end
-from panelcast.functions.values import without_nan, zscore
+from panelcast.functions.values import without_nan, zero_filled, zscore
 from panelcast.operators import covariates
 from panelcast.operators.covariates import SideTables
 from panelcast.operators.groups import group_days, group_features
@@ -137,8 +138,8 @@ def drop_incomplete(features: DataFrame) -> DataFrame:
 
 def fill_incomplete(features: DataFrame, panel: Panel) -> DataFrame:
     """Turn missing features into 0 for scoring. A missing target or id stays missing."""
-    kept = (panel.target, panel.row_id)
-    return features.fillna(0, [name for name in features.columns if name not in kept])
+    numeric = [field.name for field in features.schema if isinstance(field.dataType, NumericType)]
+    return zero_filled(features, [c for c in numeric if c not in (panel.target, panel.row_id)])
 
 
 def model_inputs(features: DataFrame, panel: Panel) -> list[str]:

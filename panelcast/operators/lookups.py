@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from panelcast.sources.scratch import checkpoint
 
@@ -14,7 +15,7 @@ DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
 
 def size_checked(lookup: DataFrame) -> DataFrame:
-    """Compute a table of flat columns once, and mark it for broadcast only if it measures small.
+    """Compute a table once, and mark it for broadcast only if it measures small.
 
     Broadcasting spares the large side its shuffle. Beyond the limit, the table is marked for a
     sort-merge join instead. Having been checkpointed, it enters that join as a plain shuffle,
@@ -22,9 +23,7 @@ def size_checked(lookup: DataFrame) -> DataFrame:
     """
     limit = int(lookup.sparkSession.conf.get(BROADCAST_LIMIT, str(DEFAULT_BROADCAST_LIMIT)))
     lookup = checkpoint(lookup)
-    text = F.concat_ws("", *[name for name, kind in lookup.dtypes if kind == "string"])
-    row_bytes = 8 * (len(lookup.columns) + 1) + F.octet_length(text)
-    size = lookup.agg(F.sum(row_bytes)).first()[0] or 0
+    size = lookup.agg(F.sum(_bytes(F.struct(*lookup.columns), lookup.schema))).first()[0] or 0
     return F.broadcast(lookup) if size <= limit else lookup.hint("merge")
 
 
@@ -36,3 +35,19 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFr
 def join_by_date(rows: DataFrame, per_date: DataFrame, date: str) -> DataFrame:
     """Left-join a table with one row per date: at most 366 rows a year, so it is broadcast."""
     return rows.join(F.broadcast(per_date), date, "left")
+
+
+def _bytes(value: Column, kind: DataType) -> Column:
+    """Roughly what a value takes in memory: a word, plus any content of variable length."""
+    word = F.lit(8).cast("bigint")
+    if isinstance(kind, StructType):
+        return sum((_bytes(value[field.name], field.dataType) for field in kind), word)
+    if isinstance(kind, MapType):
+        entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+        return _bytes(F.map_entries(value), ArrayType(entry))
+    if isinstance(kind, ArrayType):
+        items = F.aggregate(value, word, lambda size, item: size + _bytes(item, kind.elementType))
+        return F.coalesce(items, word)
+    if isinstance(kind, StringType | BinaryType):
+        return F.coalesce(word + F.octet_length(value), word)
+    return word

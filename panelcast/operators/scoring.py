@@ -27,8 +27,10 @@ def pair_with_actuals(predictions: DataFrame, actuals: DataFrame, panel: Panel)
     """Join predictions to the rows that they predict.
 
     Copies of a prediction row collapse on the map side, so the join key is unique on both sides.
+    Ids usually grow with time, so their range keeps most of the history out of scan and shuffle.
     """
-    return actuals.join(predictions.dropDuplicates([panel.row_id]), panel.row_id)
+    predicted = _in_id_range(actuals, predictions, panel.row_id)
+    return predicted.join(predictions.dropDuplicates([panel.row_id]), panel.row_id)
 
 
 def compare_forecasts(
@@ -150,9 +152,8 @@ def validate_predictions(
     Every actual row in the period that the predictions span is expected to have one.
     """
     date = F.col(panel.date)
-    dated = predictions.dropDuplicates([panel.row_id]).join(
-        actuals.select(panel.row_id, panel.date), panel.row_id, "left"
-    )
+    dates = _in_id_range(actuals, predictions, panel.row_id).select(panel.row_id, panel.date)
+    dated = predictions.dropDuplicates([panel.row_id]).join(dates, panel.row_id, "left")
     counts = []
     for member in members:
         value = F.col(prediction_column(member))
@@ -178,3 +179,8 @@ def validate_predictions(
     passed = (expected > 0) & (F.col("n_missing") == 0) & (F.col("n_negative") == 0)
     period = actuals.where(date.between(first, last)).agg(F.count("*").alias("n_expected"))
     return period.select(one_row_each(findings)).withColumn("passed", passed)
+
+
+def _in_id_range(actuals: DataFrame, predictions: DataFrame, row_id: str) -> DataFrame:
+    lowest, highest = predictions.agg(F.min(row_id), F.max(row_id)).first()
+    return actuals.where(F.col(row_id).between(lowest, highest))

@@ -178,8 +178,6 @@ class _Helpers:
         return F.when(self._count(column, rows) == rows, self._over_known(column, stat, rows))
 
     def _count(self, column: str, rows: int) -> Column:
-        if (column, rows) in self._medians:
-            return F.size(self._frame(F.collect_list, column, rows))
         return self._frame(F.count, column, rows)
 
     def _over_known(self, column: str, stat: str, rows: int) -> Column:
@@ -196,7 +194,10 @@ class _Helpers:
         return F.get(values, 0 if stat == "min" else count - 1)
 
     def _sorted(self, column: str, rows: int) -> Column:
-        values = self._frame(F.collect_list, column, rows)
+        """The window's known values in order, cut from one list collected for the widest."""
+        widest = max(width for name, width in self._medians if name == column)
+        recent, count = self._frame(F.collect_list, column, widest), self._count(column, rows)
+        values = F.slice(recent, F.size(recent) - count + 1, count)
         return self._share(self._SHIFTED, f"sorted{rows}_{column}", lambda: F.sort_array(values))
 
     def _weekly(self, name: str, latest: Column, weeks: int) -> list[Column]:

@@ -15,7 +15,9 @@ from panelcast.settings import SettingsSource
 from panelcast.sources import csv_inputs
 from panelcast.sources.scratch import checkpoint
 from panelcast.sources.stored import VersionedTable
-from panelcast.sources.tables import read_table, write_table
+from panelcast.sources.tables import is_csv, read_table, write_table
+
+LINES_TABLE = "csv_lines.parquet"
 
 
 def load_input_tables(
@@ -23,12 +25,17 @@ def load_input_tables(
 ) -> DataFrame:
     """Turn the raw lines of the five CSV inputs into typed tables, setting damaged lines aside.
 
+    The lines come from the five files if the settings name CSV files, else from a table of lines.
     Returns every record line with its status. The sound ones go to ``tables/``, which can then
     serve as the data folder of other jobs. Fails if a source is missing and, in strict mode, on a
     bad date; in both cases before any table is replaced.
     """
     run = Run(spark, data_dir, settings)
-    lines = run.table("csv_lines.parquet")
+    paths = csv_inputs.source_paths(run.settings.data)
+    if all(map(is_csv, paths.values())):
+        lines = csv_inputs.read_lines(spark, {name: run.input(paths[name]) for name in paths})
+    else:
+        lines = run.table(LINES_TABLE)
     checked = write_table(csv_inputs.check_lines(lines), run.output("checked_lines"))
     csv_inputs.require_loadable(lines, checked, run.settings.strict)
     csv_inputs.write_inputs(checked, run.output("tables"))
@@ -89,9 +96,8 @@ def feature_table_refresh(
         table.replace_partitions(add_trailing(values, panel, features))
     delivered = checkpoint(feed.winners(run.table(FEED_TABLE), panel))
     unchanged_until = forecast_origin(delivered, panel.date)
-    refreshed = write_table(
-        feed.refreshed_features(table.read(), delivered, panel, features, unchanged_until),
-        run.output("refreshed_rows"),
+    refreshed = checkpoint(
+        feed.refreshed_features(table.read(), delivered, panel, features, unchanged_until)
     )
     table.upsert(refreshed, panel.row_key)
     return refreshed

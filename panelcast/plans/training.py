@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.blending import MEMBERS, prediction_column
 from panelcast.functions.metrics import measures
-from panelcast.models.backtest import FOLD_SCHEMA, Backtest, fold_means
-from panelcast.models.fitting import Model, TrainingSet, fit_model, predict_members
+from panelcast.models.backtest import FOLD_SCHEMA, fold_means, prepared_backtest
+from panelcast.models.fitting import InputLayout, Model, fit_model, predict_members, training_set
 from panelcast.models.presets import Boosting, boosting_for, resolve_kind
 from panelcast.operators.features import model_inputs
 from panelcast.operators.scoring import FOLD_MEASURES
@@ -59,11 +59,12 @@ def experiment_log(run: Run) -> ExperimentLog:
     return ExperimentLog(run.spark, run.output(run.settings.log.path))
 
 
-def train_members(run: Run, table: DataFrame, kinds: Sequence[str]) -> tuple[dict[str, Model], int]:
-    """Fit and save each kind on the rows up to the cutoff. Returns the models and the row count."""
+def train_members(run: Run, table: DataFrame, kinds: Sequence[str]) -> dict[str, Model]:
+    """Fit each kind on the rows up to the cutoff, and save it under its own name."""
     learners = {kind: boosting(run, kind) for kind in kinds}
     earlier, _ = split_at(table, run.panel.date, run.cutoff)
-    with TrainingSet(earlier, model_inputs(table, run.panel), run.panel.target) as training:
+    layout = InputLayout.learn(earlier, model_inputs(table, run.panel))
+    with training_set(earlier, layout, run.panel.target) as training:
 
         def fit_and_save(kind: str) -> Model:
             model = training.fit(learners[kind])
@@ -71,7 +72,7 @@ def train_members(run: Run, table: DataFrame, kinds: Sequence[str]) -> tuple[dic
             return model
 
         models = map_concurrently(run.spark, fit_and_save, kinds, run.settings.model.parallel_fits)
-    return dict(zip(kinds, models, strict=True)), training.n_rows
+    return dict(zip(kinds, models, strict=True))
 
 
 def train_and_log(
@@ -79,7 +80,7 @@ def train_and_log(
 ) -> dict[str, DataFrame]:
     """Train, save, score and log each kind. Returns its holdout predictions and scores."""
     panel = run.panel
-    models, n_train = train_members(run, table, kinds)
+    models = train_members(run, table, kinds)
     _, holdout = split_at(table, panel.date, run.cutoff)
     results = {}
     for kind, model in models.items():
@@ -87,7 +88,7 @@ def train_and_log(
         predicted = checkpoint(predicted)
         scores = predicted.agg(*measures(panel.target, "p", *FOLD_MEASURES)).first().asDict()
         _log_scores(run, kind, scores | {"holdout_days": run.settings.data.holdout_days}, stage)
-        summary = {"n_train": F.lit(n_train).cast("bigint")}
+        summary = {"n_train": F.lit(model.n_train).cast("bigint")}
         summary |= {name: F.lit(score).cast("double") for name, score in scores.items()}
         results[kind] = predicted.withColumns(summary)
     return results
@@ -96,7 +97,7 @@ def train_and_log(
 def backtest_and_log(run: Run, table: DataFrame, stage: str | None = None) -> DataFrame:
     """Backtest the configured kind, write the fold log and log the fold means."""
     spec, learner = run.settings.model, boosting(run)
-    with Backtest(table, run.panel, run.folds, spec.parallel_fits) as backtest:
+    with prepared_backtest(table, run.panel, run.folds, spec.parallel_fits) as backtest:
         scores = backtest.score(learner)
     per_fold, path = small_table(run.spark, scores, FOLD_SCHEMA), run.output("fold_log")
     write_csv(per_fold, path)
@@ -133,7 +134,7 @@ def member_holdout_predictions(
     run = Run(spark, data_dir, settings)
     panel = run.panel
     with training_table(run) as table:
-        models, _ = train_members(run, table, MEMBERS)
+        models = train_members(run, table, MEMBERS)
         _, holdout = split_at(table, panel.date, run.cutoff)
         columns = [panel.row_id, panel.date, panel.target, *map(prediction_column, MEMBERS)]
         return checkpoint(predict_members(holdout, models).select(*columns))

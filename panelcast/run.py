@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from panelcast.functions.blending import blend
 from panelcast.functions.values import without_nan
+from panelcast.models.presets import resolve_kind
 from panelcast.operators.covariates import SideTables
 from panelcast.operators.scoring import pair_with_actuals
 from panelcast.operators.splits import (
@@ -19,7 +21,7 @@ from panelcast.operators.splits import (
     rolling_folds,
     stack_future,
 )
-from panelcast.settings import SettingsSource, load_settings
+from panelcast.settings import Settings, SettingsSource, load_settings
 from panelcast.sources import files
 from panelcast.sources.scratch import new_folder
 from panelcast.sources.tables import read_table
@@ -34,7 +36,7 @@ class Run:
     def __init__(self, spark: SparkSession, data_dir: str, settings: SettingsSource = None) -> None:
         self.spark = spark
         self.data_dir = str(data_dir)
-        self.settings = load_settings(settings)
+        self.settings = _with_effective_blend(load_settings(settings))
         self.panel = self.settings.panel
         self.output_dir = str(self.settings.output_dir or new_folder(spark))
 
@@ -127,3 +129,10 @@ class Run:
     def folds_of(self, rows: DataFrame) -> list[Fold]:
         """The backtest folds of any dated table."""
         return rolling_folds(date_range(rows, self.panel.date)[1], self.settings.cv)
+
+
+def _with_effective_blend(settings: Settings) -> Settings:
+    if settings.blend.enabled:
+        return settings
+    alone = replace(settings.blend, members=(resolve_kind(settings.model.kind),), weights=(1.0,))
+    return replace(settings, blend=alone)

@@ -105,7 +105,10 @@ class ModelSpec:
 
 @dataclass(frozen=True)
 class BlendSpec:
-    """The models that are blended, their weights and where they are saved."""
+    """The models that are blended, their weights and where they are saved.
+
+    If blending isn't ``enabled``, the model of ``model.kind`` stands alone.
+    """
 
     enabled: bool = True
     members: tuple[str, ...] = ("xgb", "lgbm")

@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.functions.csv_fields import parse_field, split_fields
+from panelcast.functions.csv_fields import parse_field, pick_fields, split_fields
 from panelcast.panel import Panel
 from panelcast.settings import DataSpec
 from panelcast.sources import files
 from panelcast.sources.tables import column_types, write_table
 from panelcast.threads import map_concurrently
 
-# The header of each source, and the table that its sound lines go to.
+# The header of each source.
 HEADERS = {
     "train": ("id", "date", "store_nbr", "family", "sales", "onpromotion"),
     "test": ("id", "date", "store_nbr", "family", "onpromotion"),
@@ -24,13 +24,6 @@ HEADERS = {
     "holidays": ("date", "description"),
     "transactions": ("date", "store_nbr", "transactions"),
 }
-TABLES = {
-    "train": DataSpec.train_path,
-    "test": DataSpec.test_path,
-    "oil": DataSpec.oil_path,
-    "holidays": DataSpec.hol_path,
-    "transactions": DataSpec.trans_path,
-}
 REJECTED_TABLE = "rejected_lines.parquet"
 
 _TYPES = {
@@ -40,6 +33,12 @@ _TYPES = {
 }
 
 
+def source_paths(data: DataSpec) -> dict[str, str]:
+    """The path that the settings give for each source."""
+    paths = (data.train_path, data.test_path, data.oil_path, data.hol_path, data.trans_path)
+    return dict(zip(HEADERS, paths, strict=True))
+
+
 def read_lines(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     """The lines of each source's files, in the shape that ``check_lines`` takes."""
     sources = [
@@ -63,14 +62,16 @@ def check_lines(lines: DataFrame) -> DataFrame:
     line = F.col("line")
     header = _by_source({source: ",".join(names) for source, names in HEADERS.items()})
     width = _by_source({source: len(names) for source, names in HEADERS.items()})
-    texts = {name: F.get("_fields", _position(name)) for name in _TYPES}
+    positions = _by_source({source: _positions(names) for source, names in HEADERS.items()})
+    texts = {name: F.get("_texts", index) for index, name in enumerate(_TYPES)}
     parsed = (
         lines.where((line != "") & (line != header))
         .withColumn("_fields", split_fields(line, ","))
+        .withColumn("_texts", pick_fields(F.col("_fields"), positions))
         .withColumns({name: parse_field(texts[name], kind) for name, kind in _TYPES.items()})
     )
     unreadable = [
-        F.col(name).isNull() & ~texts[name].isin(["", "NaN"] if kind == "double" else [""])
+        F.col(name).isNull() & (texts[name] != ("NaN" if kind == "double" else ""))
         for name, kind in _TYPES.items()
         if kind not in ("string", "date")
     ]
@@ -104,8 +105,8 @@ def write_inputs(checked: DataFrame, folder: str) -> None:
     """Write five typed tables and the rejected lines, so that ``folder`` is a data folder."""
     is_ok = F.col("status") == "ok"
     tables = {
-        TABLES[source]: checked.where(is_ok & (F.col("source") == source)).select(*header)
-        for source, header in HEADERS.items()
+        name: checked.where(is_ok & (F.col("source") == source)).select(*HEADERS[source])
+        for source, name in source_paths(DataSpec()).items()
     }
     tables[REJECTED_TABLE] = checked.where(~is_ok).drop(*_TYPES)
     map_concurrently(
@@ -118,8 +119,8 @@ def write_inputs(checked: DataFrame, folder: str) -> None:
 def _by_source(values: Mapping[str, object]) -> Column:
     """The constant that belongs to the row's source; null for any other source."""
     source = F.col("source")
-    return F.coalesce(*[F.when(source == name, value) for name, value in values.items()])
+    return F.coalesce(*[F.when(source == name, F.lit(value)) for name, value in values.items()])
 
 
-def _position(column: str) -> Column:
-    return _by_source({s: names.index(column) for s, names in HEADERS.items() if column in names})
+def _positions(header: Sequence[str]) -> list[int]:
+    return [header.index(name) if name in header else -1 for name in _TYPES]

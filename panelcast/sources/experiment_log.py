@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, MapType, StructField, StructType
 
-from panelcast.functions.csv_fields import parse_field, split_fields, without_zero_fraction
+from panelcast.functions.csv_fields import parse_field, pick_fields, split_fields
 from panelcast.functions.values import known, without_nan
 from panelcast.sources import files
 from panelcast.sources.stored import AppendOnlyTable
@@ -87,26 +87,28 @@ def parse_log_files(log_files: DataFrame) -> DataFrame:
     Each file's header says where its columns are. Lines that are empty, wrongly quoted or longer
     than the header are skipped, shorter ones are padded, and values that don't fit become null.
     """
-    # A header position is 1-based, and 0 for a column that the file lacks.
-    positions = [F.array_position("_header", name).cast("int") for name in _CSV_TYPES]
+    positions = F.transform(
+        F.lit(list(_CSV_TYPES)), lambda name: F.array_position("_header", name).cast("int") - 1
+    )
     lines = (
         log_files.where(F.col("sep").isin(*_SEPARATORS))
         .withColumn("_header", _fields(F.substring_index("content", "\n", 1)))
-        .withColumns({"_positions": F.array(*positions), "_width": F.array_size("_header")})
+        .withColumns({"_positions": positions, "_width": F.array_size("_header")})
         .select("*", F.posexplode(F.split("content", "\n")).alias("_index", "_line"))
         .where((F.col("_index") > 0) & (F.col("_line") != ""))
         .drop("content", "_header")
         # One file may hold most of the lines, so they are spread out before they are parsed.
         .repartition("file_id", "_index")
     )
-    values = {}
-    for index, (name, kind) in enumerate(_CSV_TYPES.items()):
-        text = F.get("_fields", F.col("_positions")[index] - 1)
-        values[name] = parse_field(without_zero_fraction(text) if kind == "int" else text, kind)
+    values = {
+        name: parse_field(F.get("_texts", index), kind, zero_fraction=True)
+        for index, (name, kind) in enumerate(_CSV_TYPES.items())
+    }
     values[LOGGED_AT] = values.pop("timestamp")
     return (
         lines.withColumn("_fields", _fields(F.col("_line")))
         .where(F.array_size("_fields") <= F.col("_width"))
+        .withColumn("_texts", pick_fields(F.col("_fields"), F.col("_positions")))
         .withColumns({"line_nbr": F.col("_index") + 1, **values})
         .select("file_id", "line_nbr", *values)
     )

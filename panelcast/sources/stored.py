@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from panelcast.sources import files
-from panelcast.sources.scratch import checkpoint
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -88,10 +87,9 @@ class VersionedTable:
     def merge(self, changes: DataFrame, combine: Combine) -> list[int]:
         """Rewrite the partitions that the changes fall in as ``combine(stored, changes)``.
 
-        A table that doesn't exist yet starts empty, with the columns of the changes. Returns the
-        partitions that were rewritten.
+        The changes are read twice, so costly ones are best checkpointed. A table that doesn't exist
+        yet starts empty, with the columns of the changes. Returns the partitions rewritten.
         """
-        changes = checkpoint(changes)
         touched = [row[0] for row in changes.select(self.partition).distinct().collect()]
         if not self.exists():
             self.replace_partitions(combine(changes.limit(0), changes))

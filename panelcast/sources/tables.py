@@ -38,12 +38,17 @@ def column_types(panel: Panel) -> dict[str, str]:
     }
 
 
+def is_csv(path: str) -> bool:
+    """Whether the file or folder is named like a CSV table."""
+    return path.rstrip("/").endswith((".csv", ".csv.gz", ".csv.bz2"))
+
+
 def read_table(spark: SparkSession, path: str, panel: Panel) -> DataFrame:
-    """Read a Parquet table, or a headered CSV if the path ends in ``.csv``.
+    """Read a Parquet table, or a headered CSV if the path is named like one.
 
     CSV columns get their declared types by name, and a value that doesn't fit fails the job.
     """
-    if not path.rstrip("/").endswith(".csv"):
+    if not is_csv(path):
         return spark.read.parquet(path)
     types = column_types(panel)
     header = spark.read.options(**CSV_OPTIONS).csv(path).columns

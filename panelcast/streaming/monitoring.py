@@ -15,6 +15,7 @@ from panelcast.operators.ordering import top_k
 from panelcast.panel import Panel
 from panelcast.run import PREDICTIONS_TABLE, Run
 from panelcast.settings import SettingsSource
+from panelcast.sources.scratch import checkpoint
 from panelcast.sources.stored import AppendOnlyTable, VersionedTable
 from panelcast.streaming.runner import drain, keep_summary, panel_schema, read_feed, read_stream
 
@@ -40,7 +41,7 @@ def stream_sales_alerts(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         unusual = batch.join(levels, list(panel.keys)).where(F.abs(score) > threshold)
-        alerts.merge(unusual.select(*columns, score.alias("zscore")), _add_unseen)
+        alerts.merge(checkpoint(unusual.select(*columns, score.alias("zscore"))), _add_unseen)
 
     drain(read_feed(run), folder, handle)
     return alerts.read().drop(RECEIVED_AT)
@@ -97,7 +98,8 @@ def stream_forecast_accuracy(
 
     paired = VersionedTable(spark, f"{folder}/pairs", week_number(panel.date))
     scores = VersionedTable(spark, f"{folder}/table", week_number(panel.date))
-    drain(pairs, folder, keep_summary(paired, scores, _add_unseen, score_days))
+    update = keep_summary(paired, scores, _add_unseen, score_days)
+    drain(pairs, folder, lambda batch, batch_id: update(checkpoint(batch), batch_id))
     return scores.read()
 
 

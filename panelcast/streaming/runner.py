@@ -15,8 +15,15 @@ from panelcast.run import FEED_TABLE, Run
 from panelcast.sources.stored import Combine, VersionedTable
 from panelcast.sources.tables import column_types
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State without a watermark only grows, so it belongs in RocksDB rather than on the heap.
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_STATE_CONF = {
+    f"{_STATE_STORE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -78,12 +85,12 @@ def keep_summary(
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Streams started in the block keep their state in RocksDB, unless another store is set."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    """Give streams started in the block those of ``_STATE_CONF`` that the session leaves unset."""
+    unset = [key for key in _STATE_CONF if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, _STATE_CONF[key])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for key in unset:
+            spark.conf.unset(key)

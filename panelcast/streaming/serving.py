@@ -17,7 +17,7 @@ from panelcast.panel import Panel
 from panelcast.plans.training import boosting
 from panelcast.run import Run
 from panelcast.settings import SettingsSource
-from panelcast.sources.scratch import staged
+from panelcast.sources.scratch import checkpoint, staged
 from panelcast.sources.stored import AppendOnlyTable, VersionedTable
 from panelcast.streaming.runner import drain, panel_schema, read_feed, read_stream
 
@@ -53,7 +53,7 @@ def stream_next_day_features(
         return _featured(merged.withColumn("tail", _latest_per_day(F.col("tail"))))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        table.merge(_tails(winners(batch, panel), panel), combine)
+        table.merge(checkpoint(_tails(winners(batch, panel), panel)), combine)
 
     drain(read_feed(run), folder, handle)
     return table.read().drop("tail")
