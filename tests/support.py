@@ -1,7 +1,9 @@
 """Helpers for building inputs and comparing results."""
 
+import csv
 import datetime as dt
 import math
+from contextlib import contextmanager
 from dataclasses import replace
 from pathlib import Path
 
@@ -40,6 +42,28 @@ def settings_with(output_dir=None, strict=False, **sections):
     return replace(base, output_dir=output_dir and str(output_dir), strict=strict, **changed)
 
 
+@contextmanager
+def session_conf(spark, conf):
+    """Change session settings until the block ends."""
+    before = {key: spark.conf.get(key, None) for key in conf}
+    for key, value in conf.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def read_csv(folder):
+    """The records of a folder of headered CSV files, in name order, without using Spark."""
+    parts = sorted(Path(folder).glob("*.csv"))
+    return [row for part in parts for row in csv.DictReader(part.read_text("utf-8").splitlines())]
+
+
 def run_sql(statement, data_dir):
     """The result of a DuckDB statement over the tables of a folder, as an Arrow table."""
     with duckdb.connect() as connection:
