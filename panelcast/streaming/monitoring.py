@@ -17,7 +17,14 @@ from panelcast.run import PREDICTIONS_TABLE, Run
 from panelcast.settings import SettingsSource
 from panelcast.sources.scratch import checkpoint
 from panelcast.sources.stored import AppendOnlyTable, VersionedTable
-from panelcast.streaming.runner import drain, keep_summary, panel_schema, read_feed, read_stream
+from panelcast.streaming.runner import (
+    add_unseen,
+    drain,
+    keep_summary,
+    panel_schema,
+    read_feed,
+    read_stream,
+)
 
 LEVEL_ROWS = 28
 
@@ -41,7 +48,7 @@ def stream_sales_alerts(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         unusual = batch.join(levels, list(panel.keys)).where(F.abs(score) > threshold)
-        alerts.merge(checkpoint(unusual.select(*columns, score.alias("zscore"))), _add_unseen)
+        alerts.merge(checkpoint(unusual.select(*columns, score.alias("zscore"))), add_unseen)
 
     drain(read_feed(run), folder, handle)
     return alerts.read().drop(RECEIVED_AT)
@@ -66,7 +73,7 @@ def stream_late_deliveries(
 
     arrival = F.col(RECEIVED_AT).cast("date").alias("received_date")
     deliveries = read_feed(run).select(DELIVERY_ID, panel.store, panel.date, arrival).dropna()
-    drain(deliveries, folder, keep_summary(seen, counts, _add_unseen, count_delays))
+    drain(deliveries, folder, keep_summary(seen, counts, add_unseen, count_delays))
     return counts.read()
 
 
@@ -98,7 +105,7 @@ def stream_forecast_accuracy(
 
     paired = VersionedTable(spark, f"{folder}/pairs", week_number(panel.date))
     scores = VersionedTable(spark, f"{folder}/table", week_number(panel.date))
-    update = keep_summary(paired, scores, _add_unseen, score_days)
+    update = keep_summary(paired, scores, add_unseen, score_days)
     drain(pairs, folder, lambda batch, batch_id: update(checkpoint(batch), batch_id))
     return scores.read()
 
@@ -110,7 +117,3 @@ def _recent_levels(history: DataFrame, panel: Panel) -> DataFrame:
         F.avg(panel.target).alias("level_mean"), F.stddev_samp(panel.target).alias("level_std")
     )
     return levels.dropna(subset="level_std")
-
-
-def _add_unseen(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    return stored.unionByName(arrived).distinct()

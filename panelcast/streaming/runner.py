@@ -63,6 +63,11 @@ def drain(stream: DataFrame, folder: str, handle: BatchHandler) -> None:
     query.awaitTermination()
 
 
+def add_unseen(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The stored rows, and those of the arrived ones that aren't copies."""
+    return stored.unionByName(arrived).distinct()
+
+
 def keep_summary(
     details: VersionedTable,
     summary: VersionedTable,

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.calendar import week_number, week_start
-from panelcast.operators.feed import DELIVERY_ID, RECEIVED_AT, has_key, keyless, winners
+from panelcast.operators.feed import DELIVERY_ID, RECEIVED_AT, has_key, winners
 from panelcast.panel import Panel
 from panelcast.run import Run
 from panelcast.settings import SettingsSource
-from panelcast.sources.stored import AppendOnlyTable, Combine, VersionedTable
-from panelcast.streaming.runner import drain, keep_summary, read_feed
+from panelcast.sources.stored import Combine, VersionedTable
+from panelcast.streaming.runner import add_unseen, drain, keep_summary, read_feed
 
 
 def stream_sales_upsert(
@@ -24,10 +24,10 @@ def stream_sales_upsert(
     run = Run(spark, data_dir, settings)
     panel, folder = run.panel, run.output("current_sales")
     table = VersionedTable(spark, f"{folder}/table", week_number(panel.date))
-    quarantine = AppendOnlyTable(spark, f"{folder}/quarantine")
+    quarantine = VersionedTable(spark, f"{folder}/quarantine", week_number(RECEIVED_AT))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        quarantine.append(keyless(batch, panel), name=str(batch_id))
+        quarantine.merge(batch.where(~has_key(panel)), add_unseen)
         table.merge(batch.where(has_key(panel)).drop(panel.row_id), _keep_winners(panel))
 
     drain(read_feed(run), folder, handle)

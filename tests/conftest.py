@@ -5,8 +5,10 @@ from pathlib import Path
 
 import pytest
 
+from panelcast.plans.features import training_feature_table
 from panelcast.session import build_session
 from tests import made_up
+from tests.support import settings_with
 
 
 @pytest.fixture(scope="session")
@@ -31,6 +33,14 @@ def sample_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def stored_features(spark, sample_dir, tmp_path_factory):
+    """Feature settings that name the sample data's training table, built once for all tests."""
+    folder = tmp_path_factory.mktemp("features")
+    training_feature_table(spark, sample_dir, settings_with(folder))
+    return {"table_path": str(folder / "training_features")}
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     """Small tables with every kind of odd row that the jobs have to survive."""
