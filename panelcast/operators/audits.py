@@ -9,6 +9,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelcast.functions.metrics import comparable
 from panelcast.functions.values import flag, one_row_each
 from panelcast.operators.covariates import add_holiday_flags, add_oil_price
 from panelcast.operators.lookups import join_lookup
@@ -22,6 +23,9 @@ from panelcast.sources.tables import OIL_PRICE
 # 2^14 registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
 
+# The limits between demand patterns, from Syntetos, Boylan and Croston (2005).
+_RARE_SALES, _UNEVEN_SALES = 1.32, 0.49
+
 
 def series_quality(rows: DataFrame, panel: Panel) -> DataFrame:
     """Per series: its span, missing days, unknown, negative and zero values, and longest runs."""
@@ -48,6 +52,30 @@ def series_quality(rows: DataFrame, panel: Panel) -> DataFrame:
     )
 
 
+def demand_patterns(rows: DataFrame, panel: Panel) -> DataFrame:
+    """Class each series by how often it sells and by how much its sold amounts vary.
+
+    ``days_per_sale`` counts known days per day with sales; ``squared_variation`` is the variance of
+    the sold amounts over their squared mean. A series that never sells is 'dead'.
+    """
+    sold = F.when(F.col(panel.target) > 0, F.col(panel.target))
+    series = rows.groupBy(*panel.keys).agg(
+        F.count(sold).alias("n_selling_days"),
+        F.try_divide(F.count(panel.target), F.count(sold)).alias("days_per_sale"),
+        F.try_divide(F.var_pop(sold), F.avg(sold) ** 2).alias("squared_variation"),
+    )
+    rare = comparable("days_per_sale") >= _RARE_SALES
+    uneven = comparable("squared_variation") >= _UNEVEN_SALES
+    pattern = (
+        F.when(F.col("n_selling_days") == 0, "dead")
+        .when(rare & uneven, "lumpy")
+        .when(rare, "intermittent")
+        .when(uneven, "erratic")
+        .otherwise("smooth")
+    )
+    return series.withColumn("pattern", pattern)
+
+
 def future_coverage(stack: DataFrame, panel: Panel) -> DataFrame:
     """Per series of a ``stack_future`` table: whether it is new, ended or continuing.
 

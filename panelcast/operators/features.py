@@ -152,14 +152,19 @@ def model_inputs(features: DataFrame, panel: Panel) -> list[str]:
     return [name for name in features.columns if name not in hidden]
 
 
+def settled_lags(panel: Panel, horizon: int) -> dict[str, Column]:
+    """The target one, two and three horizons earlier, by calendar days."""
+    return day_lags(panel, (horizon, 2 * horizon, 3 * horizon))
+
+
 def add_settled_history(
     future: DataFrame, history: DataFrame, panel: Panel, horizon: int
 ) -> DataFrame:
     """Give future rows features from history at least ``horizon`` calendar days old.
 
     Those are known on every day of the horizon, whereas short lags run out after a few days. They
-    are the target one, two and three horizons earlier, and the count, mean and deviation of the
-    known values in the ``horizon`` days that end one horizon earlier.
+    are the ``settled_lags``, and the count, mean and deviation of the known values in the
+    ``horizon`` days that end one horizon earlier.
     """
     first, last = date_range(future, panel.date)
     span = dt.timedelta(days=horizon)
@@ -169,7 +174,7 @@ def add_settled_history(
         reachable.select(*panel.row_key, panel.target), allowMissingColumns=True
     )
     window = days_back(panel, 2 * horizon - 1, horizon)
-    features = day_lags(panel, (horizon, 2 * horizon, 3 * horizon)) | {
+    features = settled_lags(panel, horizon) | {
         "n_known": F.count(panel.target).over(window),
         "level_mean": F.avg(panel.target).over(window),
         "level_std": F.stddev_samp(panel.target).over(window),

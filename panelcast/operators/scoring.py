@@ -18,10 +18,14 @@ from panelcast.functions.values import floor_at_zero, one_row_each
 from panelcast.operators.lookups import join_lookup
 from panelcast.operators.ordering import exact_quantiles, top_k
 from panelcast.operators.splits import Fold, split_at, validation_rows
+from panelcast.operators.windows import WEEK, Trailing, add_trailing
 from panelcast.panel import Panel
 
 FOLD_MEASURES = ("rmse", "mae", "smape")
 
+# A value this close to a bound lies on it, whatever rounding says.
+_SLACK = 1e-9
+
 
 def pair_with_actuals(predictions: DataFrame, actuals: DataFrame, panel: Panel) -> DataFrame:
     """Join predictions to the rows that they predict.
@@ -144,6 +148,41 @@ def add_intervals(
     return joined.withColumns(bounds).fillna(0, "n_calibration")
 
 
+def interval_hits(bounded: DataFrame, panel: Panel) -> DataFrame:
+    """Per family of an ``add_intervals`` table, how often the truth falls outside the bounds."""
+    actual, lower, upper = F.col(panel.target), F.col("lower_bound"), F.col("upper_bound")
+    return (
+        bounded.where(lower.isNotNull())
+        .groupBy(panel.family)
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_if(actual < lower - _SLACK).alias("n_below"),
+            F.count_if(actual > upper + _SLACK).alias("n_above"),
+            F.avg(upper - lower).alias("mean_width"),
+        )
+        .withColumn("coverage", 1 - (F.col("n_below") + F.col("n_above")) / F.col("n_rows"))
+    )
+
+
+def scaled_errors(scored: DataFrame, earlier: DataFrame, panel: Panel, forecast: str) -> DataFrame:
+    """Per series, the forecast's errors over those of same-day-last-week on the ``earlier`` rows.
+
+    These are MASE and RMSSE (Hyndman and Koehler, 2006): below 1 beats that simple forecast, and
+    unlike plain errors they compare across series of any size. They are null without a scale.
+    """
+    naive = add_trailing(earlier, panel, [Trailing("_naive", panel.target, "lag", WEEK)])
+    scale = F.struct(*measures(panel.target, "_naive", "mae", "rmse"))
+    scales = naive.groupBy(*panel.keys).agg(scale.alias("_scale"))
+    errors = scored.groupBy(*panel.keys).agg(
+        *measures(panel.target, forecast, "n_rows", "mae", "rmse")
+    )
+    return errors.join(scales, list(panel.keys), "left").select(
+        *errors.columns,
+        F.try_divide("mae", "_scale.mae").alias("mase"),
+        F.try_divide("rmse", "_scale.rmse").alias("rmsse"),
+    )
+
+
 def validate_predictions(
     predictions: DataFrame, actuals: DataFrame, panel: Panel, members: Sequence[str]
 ) -> DataFrame:

@@ -73,9 +73,9 @@ def validation_rows(rows: DataFrame, date: str, folds: Sequence[Fold]) -> DataFr
     return assign_folds(recent, date, folds).where(F.col("role") == "validation").drop("role")
 
 
-def forecast_origin(future: DataFrame, date: str) -> dt.date:
-    """The day before the first future row."""
-    return date_range(future, date)[0] - dt.timedelta(days=1)
+def day_before(rows: DataFrame, date: str) -> dt.date:
+    """The day before the earliest row. For future rows, that is the forecast's origin."""
+    return date_range(rows, date)[0] - dt.timedelta(days=1)
 
 
 def remaining_history(

@@ -147,6 +147,8 @@ class _Helpers:
             return self._share(
                 self._FRAME, f"lag{rows}_{column}", lambda: F.lag(column, rows).over(self._series)
             )
+        if stat in ("median", "min", "max") and (column, rows) in self._medians:
+            return self._from_sorted(feature)
         if feature.partial:
             return self._over_known(column, stat, rows)
         if rows > WEEK and rows % WEEK == 0 and stat in ("mean", "std"):
@@ -175,30 +177,29 @@ class _Helpers:
         )
 
     def _if_complete(self, column: str, stat: str, rows: int) -> Column:
-        return F.when(self._count(column, rows) == rows, self._over_known(column, stat, rows))
-
-    def _count(self, column: str, rows: int) -> Column:
-        return self._frame(F.count, column, rows)
+        is_complete = self._frame(F.count, column, rows) == rows
+        return F.when(is_complete, self._over_known(column, stat, rows))
 
     def _over_known(self, column: str, stat: str, rows: int) -> Column:
         if stat == "mean":
-            return F.try_divide(self._frame(F.sum, column, rows), self._count(column, rows))
+            total, count = self._frame(F.sum, column, rows), self._frame(F.count, column, rows)
+            return F.try_divide(total, count)
         if stat == "std":
             return F.sqrt(self._frame(F.var_samp, column, rows))
-        if stat == "sum" or (column, rows) not in self._medians:
-            return self._frame({"sum": F.sum, "min": F.min, "max": F.max}[stat], column, rows)
-        values, count = self._sorted(column, rows), self._count(column, rows)
-        if stat == "median":
+        return self._frame({"sum": F.sum, "min": F.min, "max": F.max}[stat], column, rows)
+
+    def _from_sorted(self, feature: Trailing) -> Column:
+        """A median from the window's sorted values, which give its extremes for nothing."""
+        column, rows = feature.column, feature.rows
+        known = self._frame(F.collect_list, column, rows)
+        values = self._share(self._SHIFTED, f"sorted{rows}_{column}", lambda: F.sort_array(known))
+        count = F.size(values)
+        if feature.stat == "median":
             lower, upper = F.shiftright(count - 1, 1), F.shiftright(count, 1)
-            return (F.get(values, lower).cast("double") + F.get(values, upper)) / 2
-        return F.get(values, 0 if stat == "min" else count - 1)
-
-    def _sorted(self, column: str, rows: int) -> Column:
-        """The window's known values in order, cut from one list collected for the widest."""
-        widest = max(width for name, width in self._medians if name == column)
-        recent, count = self._frame(F.collect_list, column, widest), self._count(column, rows)
-        values = F.slice(recent, F.size(recent) - count + 1, count)
-        return self._share(self._SHIFTED, f"sorted{rows}_{column}", lambda: F.sort_array(values))
+            result = (F.get(values, lower).cast("double") + F.get(values, upper)) / 2
+        else:
+            result = F.get(values, 0 if feature.stat == "min" else count - 1)
+        return result if feature.partial else F.when(count == rows, result)
 
     def _weekly(self, name: str, latest: Column, weeks: int) -> list[Column]:
         """A statistic of the previous 7 rows, and of each block of 7 rows before those."""

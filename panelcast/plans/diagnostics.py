@@ -11,6 +11,7 @@ from panelcast.functions.blending import MEMBERS, prediction_column
 from panelcast.operators import scoring
 from panelcast.operators.checks import DataError
 from panelcast.operators.distributions import approximate_quantiles, histogram, sample_per_group
+from panelcast.operators.splits import day_before, split_at
 from panelcast.run import PREDICTIONS_TABLE, Run
 from panelcast.settings import SettingsSource
 from panelcast.sources.scratch import checkpoint
@@ -118,11 +119,31 @@ def prediction_intervals(
 ) -> DataFrame:
     """Put a 90% interval around recent forecasts, taken from each family's earlier residuals."""
     run = Run(spark, data_dir, settings)
+    return _with_intervals(run).select(
+        run.panel.row_id, run.panel.family, "p", "n_calibration", "lower_bound", "upper_bound"
+    )
+
+
+def interval_coverage(
+    spark: SparkSession, data_dir: str, settings: SettingsSource = None
+) -> DataFrame:
+    """Check per family whether the 90% intervals really hold 90% of what was then sold."""
+    run = Run(spark, data_dir, settings)
+    return scoring.interval_hits(_with_intervals(run), run.panel)
+
+
+def scaled_series_errors(
+    spark: SparkSession, data_dir: str, settings: SettingsSource = None
+) -> DataFrame:
+    """Score the blend on each series relative to how hard that series is to forecast.
+
+    The yardstick is the same-day-last-week error on the history before the first scored date.
+    """
+    run = Run(spark, data_dir, settings)
     panel = run.panel
-    identity = [panel.row_id, panel.family]
-    scored = checkpoint(run.blended.select(*identity, panel.date, panel.target, "p"))
-    bounded = scoring.add_intervals(scored, panel, "p", run.cutoff_of(scored))
-    return bounded.select(*identity, "p", "n_calibration", "lower_bound", "upper_bound")
+    scored = checkpoint(run.blended.select(*panel.row_key, panel.target, "p"))
+    earlier, _ = split_at(run.history, panel.date, day_before(scored, panel.date))
+    return scoring.scaled_errors(scored, earlier, panel, "p")
 
 
 def forecast_validation(
@@ -143,3 +164,10 @@ def forecast_validation(
 def _residuals(run: Run) -> DataFrame:
     residual = F.col(run.panel.target) - F.col("p")
     return run.blended.select(run.panel.row_id, run.panel.family, "p", residual.alias("residual"))
+
+
+def _with_intervals(run: Run) -> DataFrame:
+    panel = run.panel
+    columns = [panel.row_id, panel.family, panel.date, panel.target, "p"]
+    scored = checkpoint(run.blended.select(*columns))
+    return scoring.add_intervals(scored, panel, "p", run.cutoff_of(scored))

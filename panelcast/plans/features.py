@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -29,10 +30,10 @@ def training_features(run: Run) -> DataFrame:
     return features.drop_incomplete(built)
 
 
-def future_features(run: Run) -> DataFrame:
-    """The future rows' features, built as for training, with missing ones turned into 0."""
+def future_features(run: Run, stack: DataFrame, origin: dt.date) -> DataFrame:
+    """The features of a stack's future rows, built as for training, with missing ones as 0."""
     panel, spec = run.panel, run.settings.features
-    built = features.build_features(run.stack, panel, spec, run.sides, after=run.origin)
+    built = features.build_features(stack, panel, spec, run.sides, after=origin)
     return features.fill_incomplete(built.where(IS_FUTURE).drop(IS_FUTURE, panel.target), panel)
 
 
@@ -57,7 +58,7 @@ def inference_feature_table(
     run = Run(spark, data_dir, settings)
     panel = run.panel
     vocabulary = Vocabulary.learn(run.stack.where(~F.col(IS_FUTURE)), panel.family)
-    encoded = vocabulary.encode(future_features(run))
+    encoded = vocabulary.encode(future_features(run, run.stack, run.origin))
     inputs = features.model_inputs(encoded.drop(panel.family), panel)
     require_numeric(encoded, inputs)
     require_filled(encoded, inputs)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from panelcast.functions.calendar import month_number
 from panelcast.operators import feed
 from panelcast.operators.ordering import with_position
-from panelcast.operators.splits import forecast_origin
+from panelcast.operators.splits import day_before
 from panelcast.operators.windows import add_trailing, lags, rolling
 from panelcast.run import FEED_TABLE, Run
 from panelcast.settings import SettingsSource
@@ -95,7 +95,7 @@ def feature_table_refresh(
         values = run.history.select(*panel.row_key, panel.target)
         table.replace_partitions(add_trailing(values, panel, features))
     delivered = checkpoint(feed.winners(run.table(FEED_TABLE), panel))
-    unchanged_until = forecast_origin(delivered, panel.date)
+    unchanged_until = day_before(delivered, panel.date)
     refreshed = checkpoint(
         feed.refreshed_features(table.read(), delivered, panel, features, unchanged_until)
     )

@@ -24,6 +24,17 @@ def series_quality_audit(
     return audits.series_quality(run.history, run.panel)
 
 
+def series_demand_patterns(
+    spark: SparkSession, data_dir: str, settings: SettingsSource = None
+) -> DataFrame:
+    """Class series as smooth, erratic, intermittent, lumpy or dead.
+
+    Percentage errors are large by nature for all but the smooth ones, whatever the model.
+    """
+    run = Run(spark, data_dir, settings)
+    return audits.demand_patterns(run.history, run.panel)
+
+
 def future_coverage_check(
     spark: SparkSession, data_dir: str, settings: SettingsSource = None
 ) -> DataFrame:

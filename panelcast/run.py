@@ -16,7 +16,7 @@ from panelcast.operators.scoring import pair_with_actuals
 from panelcast.operators.splits import (
     Fold,
     date_range,
-    forecast_origin,
+    day_before,
     holdout_cutoff,
     rolling_folds,
     stack_future,
@@ -100,7 +100,7 @@ class Run:
     @cached_property
     def origin(self) -> dt.date:
         """The day before the first future row."""
-        return forecast_origin(self.future, self.panel.date)
+        return day_before(self.future, self.panel.date)
 
     @cached_property
     def stack(self) -> DataFrame:

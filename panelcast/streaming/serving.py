@@ -6,18 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.arrays import array_mean, array_std, array_sum
-from panelcast.functions.values import floor_at_zero
-from panelcast.models.fitting import Model, fit_model, is_saved
-from panelcast.operators.covariates import add_holiday_flags
-from panelcast.operators.features import add_settled_history, promotion_count
+from panelcast.models.fitting import Model, is_saved
+from panelcast.models.multi_step import DirectForecaster
+from panelcast.operators.features import promotion_count
 from panelcast.operators.feed import DELIVERY_ID, RECEIVED_AT, winners
 from panelcast.operators.ordering import top_k
-from panelcast.operators.windows import day_lags
 from panelcast.panel import Panel
 from panelcast.plans.training import boosting
 from panelcast.run import Run
 from panelcast.settings import SettingsSource
-from panelcast.sources.scratch import checkpoint, staged
+from panelcast.sources.scratch import checkpoint
 from panelcast.sources.stored import AppendOnlyTable, VersionedTable
 from panelcast.streaming.runner import drain, panel_schema, read_feed, read_stream
 
@@ -70,25 +68,14 @@ def stream_model_scoring(
     """
     run = Run(spark, data_dir, settings)
     panel, folder = run.panel, run.output("streamed_forecasts")
-    horizon, history, holidays = run.settings.data.holdout_days, run.history, run.holidays
-    lagged = day_lags(panel, [horizon, 2 * horizon, 3 * horizon])
-    inputs = [*panel.keys, "dow", panel.promotion, "is_holiday", *lagged]
-
-    def completed(rows: DataFrame) -> DataFrame:
-        flagged = add_holiday_flags(rows, holidays, panel.date)
-        return flagged.withColumn("dow", F.weekday(panel.date)).fillna(0, inputs)
-
+    direct = DirectForecaster(run.history, run.holidays, panel, run.settings.data.holdout_days)
     if not is_saved(spark, f"{folder}/model"):
-        known = history.withColumns(lagged).dropna(subset=panel.target)
-        with staged(completed(known).select(*inputs, panel.target)) as rows:
-            fit_model(rows, inputs, panel.target, boosting(run)).save(spark, f"{folder}/model")
+        direct.fit(boosting(run)).save(spark, f"{folder}/model")
     model = Model.load(spark, f"{folder}/model")
 
     def forecast(future: DataFrame) -> DataFrame:
-        featured = completed(add_settled_history(future, history, panel, horizon))
-        floored = floor_at_zero(F.col("p")).alias(panel.target)
-        shown = [panel.row_id, panel.date, f"day_lag_{horizon}"]
-        return model.predict(featured, "p").select(*shown, floored)
+        shown = [panel.row_id, panel.date, f"day_lag_{direct.horizon}", panel.target]
+        return direct.forecast(model, future).select(*shown)
 
     table = AppendOnlyTable(spark, f"{folder}/table")
     stream = read_stream(run, run.settings.data.test_path, panel_schema(panel))

@@ -12,7 +12,7 @@ from panelcast.operators.checks import DataError, require_valid_forecast
 from panelcast.plans import forecasting, inspection, training
 from panelcast.sources.experiment_log import ExperimentLog
 from tests import made_up
-from tests.support import read_csv, run_sql, settings_with
+from tests.support import day, read_csv, run_sql, settings_with
 
 
 def frame(rows):
@@ -202,3 +202,17 @@ def test_recursive_forecasts_feed_their_own_later_inputs(spark, awkward_dir, tmp
         assert [row.lag_1, row.lag_7, row.rmean_7] == pytest.approx(inputs) and row.sales >= 0
     assert np.corrcoef([(row.sales, row.lag_7) for row in rows], rowvar=False)[0, 1] > 0.5
     assert len(read_csv(tmp_path / "forecast")) == len(rows)
+
+
+def test_strategy_backtest_never_sees_holdout_sales(spark, tmp_path):
+    history = [(n, day(n), 1, "A", 10.0 if n < 100 else 50.0, None) for n in range(110)]
+    data_dir = made_up.write_tables(tmp_path, {"daily_sales": history})
+    settings = settings_with(
+        data={"holdout_days": 10}, features={"use_oil": False}, model={"max_trees": 1}
+    )
+    scores = forecasting.forecast_strategy_backtest(spark, data_dir, settings)
+    assert sorted(scores.select("strategy", "week_ahead", "n_rows", "bias").collect()) == [
+        (strategy, week, days, 40.0)
+        for strategy in ("direct", "recursive", "single_pass", "weekly_mean")
+        for week, days in ((1, 7), (2, 3))
+    ]
