@@ -15,6 +15,15 @@ from panelcast.sources import files
 from panelcast.sources.scratch import new_folder
 from panelcast.sources.tables import write_table
 
+# Arguments that only some jobs take.
+_JOB_OPTIONS = {
+    "stages": {"nargs": "+", "choices": STAGES, "help": "configured_run: only these stages"},
+    "study_name": {"help": "tune_hyperparameters: the study to run or resume"},
+    "storage": {"help": "tune_hyperparameters: the folder of studies"},
+    "n_trials": {"type": int, "help": "tune_hyperparameters: the size of the study"},
+    "tuner": {"type": int, "help": "shared_adaptive_tuning: run only this tuner"},
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, show the start of its result, and say where its outputs are."""
@@ -22,14 +31,14 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser(catalog)
     arguments = parser.parse_args(argv)
     job = catalog[arguments.job]
-    if arguments.stages and "stages" not in inspect.signature(job).parameters:
-        parser.error(f"{arguments.job} has no stages")
+    options = {name: value for name, value in vars(arguments).items() if name in _JOB_OPTIONS}
+    for name in set(options) - set(inspect.signature(job).parameters):
+        parser.error(f"{arguments.job} doesn't take --{name.replace('_', '-')}")
     settings = load_settings(arguments.settings)
 
     spark = build_session()
     output_dir = arguments.output or settings.output_dir or new_folder(spark)
     settings = replace(settings, output_dir=output_dir, strict=settings.strict or arguments.strict)
-    options = {"stages": arguments.stages} if arguments.stages else {}
     result = job(spark, arguments.data, settings, **options)
     if arguments.save:
         result = write_table(result, files.under(output_dir, f"results/{arguments.job}"))
@@ -52,9 +61,8 @@ def _parser(catalog: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser.add_argument("--strict", action="store_true", help="fail on bad data; don't just report")
     parser.add_argument("--save", action="store_true", help="store the result as results/JOB")
     parser.add_argument("--rows", type=int, default=20, help="result rows to show")
-    parser.add_argument(
-        "--stages", nargs="+", choices=STAGES, help="run only these stages of configured_run"
-    )
+    for name, details in _JOB_OPTIONS.items():
+        parser.add_argument(f"--{name.replace('_', '-')}", default=argparse.SUPPRESS, **details)
     return parser
 
 

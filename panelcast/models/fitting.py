@@ -21,6 +21,7 @@ from panelcast.models.presets import Boosting
 from panelcast.operators.checks import DataError
 from panelcast.operators.encoding import Vocabulary, align
 from panelcast.sources import files
+from panelcast.sources.scratch import shared_root
 
 _VECTOR = "_vector"
 _PREDICTION = "_prediction"
@@ -162,6 +163,8 @@ class TrainingSet:
         if not self.n_rows:
             raise DataError("there are no rows to train on")
         vectors = self.vectors
+        # Boosting cuts its growing lineage every ten trees, provided it has somewhere to do so.
+        shared_root(vectors.sparkSession)
         if isinstance(learner, Boosting):
             sizes = self.layout.category_counts() if learner.unordered_categories else {}
             vectors = vectors.withMetadata(_VECTOR, self._attributes(sizes))

@@ -23,11 +23,6 @@ def has_key(panel: Panel) -> Column:
     return reduce(and_, [F.col(name).isNotNull() for name in panel.row_key])
 
 
-def keyless(feed: DataFrame, panel: Panel) -> DataFrame:
-    """The distinct deliveries that can't be placed, for someone to look into."""
-    return feed.where(~has_key(panel)).distinct()
-
-
 def winners(feed: DataFrame, panel: Panel) -> DataFrame:
     """The delivery that counts for each series and day: the latest, then the largest id.
 

@@ -14,7 +14,7 @@ from panelcast.run import FEED_TABLE, Run
 from panelcast.settings import SettingsSource
 from panelcast.sources import csv_inputs
 from panelcast.sources.scratch import checkpoint
-from panelcast.sources.stored import VersionedTable
+from panelcast.sources.stored import VersionedTable, add_unseen
 from panelcast.sources.tables import is_csv, read_table, write_table
 
 LINES_TABLE = "csv_lines.parquet"
@@ -69,7 +69,8 @@ def sales_feed_upsert(
     table = VersionedTable(spark, run.output("sales_history"), month_number(panel.date))
     if not table.exists():
         table.replace_partitions(run.history.withColumn("outcome", F.lit("kept")))
-    write_table(feed.keyless(deliveries, panel), run.output("quarantine"))
+    quarantine = VersionedTable(spark, run.output("quarantine"), month_number(feed.RECEIVED_AT))
+    quarantine.merge(deliveries.where(~feed.has_key(panel)), add_unseen)
     months = table.merge(
         feed.winners(deliveries, panel),
         lambda stored, delivered: feed.merge_deliveries(stored, delivered, panel),

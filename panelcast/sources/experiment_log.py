@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, MapType, StructField, StructType
@@ -44,13 +46,13 @@ class ExperimentLog:
         self._table = AppendOnlyTable(spark, path)
 
     def append(self, records: DataFrame, name: str | None = None) -> None:
-        """Add records, stamped with the time. A batch with a ``name`` is added only once.
+        """Add records, stamped with the time in UTC. A batch with a ``name`` is added only once.
 
         Structs and maps are stored as JSON text. A new column widens the log; a column whose type
         differs from the stored one is refused, because it would make the log unreadable.
         """
         nested = [f for f in records.schema if isinstance(f.dataType, StructType | MapType)]
-        now = F.date_trunc("second", F.current_timestamp()).cast("timestamp_ntz")
+        now = F.to_timestamp_ntz(F.lit(f"{dt.datetime.now(dt.timezone.utc):%Y-%m-%d %H:%M:%S}"))
         stamped = without_nan(records).withColumns(
             {**{field.name: _as_json(field) for field in nested}, LOGGED_AT: now}
         )

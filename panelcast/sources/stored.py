@@ -1,7 +1,8 @@
 """Parquet tables that change over time without ever being half-written.
 
 Both kinds write new rows to a new folder and then publish a small JSON marker. Readers follow
-only the markers, so a stop during a write leaves the table as it was.
+only the markers, so a stop during a write leaves the table as it was. Nothing is ever overwritten
+or removed.
 """
 
 from __future__ import annotations
@@ -27,22 +28,22 @@ class AppendOnlyTable:
         self.spark = spark
         self.path = path
 
-    def batches(self) -> list[str]:
-        """The names of the complete batches."""
+    def batches(self) -> dict[str, str]:
+        """The folder of each complete batch, by the batch's name."""
         markers = files.list_names(self.spark, f"{self.path}/_batches")
-        return [marker.removesuffix(".json") for marker in markers]
+        folders = [marker.removesuffix(".json") for marker in markers]
+        return {folder.rpartition("-")[0]: f"{self.path}/{folder}" for folder in folders}
 
     def append(self, rows: DataFrame, name: str | None = None) -> None:
         """Add a batch. A named batch is stored once, however often the append is repeated."""
-        name = name or uuid4().hex
-        marker = f"{self.path}/_batches/{name}.json"
-        if not files.exists(self.spark, marker):
-            rows.write.mode("overwrite").parquet(f"{self.path}/{name}")
-            files.publish_json(self.spark, marker, {"columns": rows.columns})
+        if name not in self.batches():
+            folder = f"{name or uuid4().hex}-{uuid4().hex[:12]}"
+            rows.write.parquet(f"{self.path}/{folder}")
+            files.publish_json(self.spark, f"{self.path}/_batches/{folder}.json", rows.columns)
 
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         """All rows. Without a schema, the table has every column that any batch brought."""
-        folders = [f"{self.path}/{name}" for name in self.batches()]
+        folders = self.batches().values()
         if schema is not None:
             return self.spark.read.schema(schema).parquet(*folders)
         if not folders:
@@ -55,7 +56,7 @@ class VersionedTable:
 
     ``partition`` computes an integer, never null, from a row's key. It must have few values,
     such as months or a fixed number of buckets. Earlier versions stay on storage, so a query that
-    is reading one isn't disturbed.
+    is reading one isn't disturbed; ``unused_folders`` lists them for a retention job.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition: Column) -> None:
@@ -65,23 +66,30 @@ class VersionedTable:
 
     def exists(self) -> bool:
         """Whether any version is complete."""
-        return bool(_versions(self.spark, self.path))
+        return bool(files.list_names(self.spark, f"{self.path}/_versions"))
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The newest version, or some of its partitions."""
         return read_versioned(self.spark, self.path, partitions)
 
     def replace_partitions(self, rows: DataFrame) -> None:
-        """Publish a version in which the rows stand in for the partitions that they fall in."""
-        versions = _versions(self.spark, self.path)
-        folders = files.read_json(self.spark, versions[-1])["folders"] if versions else {}
-        folder = uuid4().hex
+        """Publish a version in which the rows stand in for the partitions that they fall in.
+
+        Raises ``FileExistsError`` if another writer has published a version in the meantime.
+        """
+        before = _newest(self.spark, self.path) if self.exists() else {"number": 0, "folders": {}}
+        number, folder = before["number"] + 1, uuid4().hex
         labelled = rows.withColumn(_PARTITION, self.partition)
         labelled.write.partitionBy(_PARTITION).parquet(f"{self.path}/{folder}")
-        for name in files.list_names(self.spark, f"{self.path}/{folder}"):
-            folders[name.removeprefix(f"{_PARTITION}=")] = f"{folder}/{name}"
-        number = int(versions[-1].rsplit("/", 1)[1].removesuffix(".json")) + 1 if versions else 1
-        version: dict[str, Any] = {"schema": rows.schema.jsonValue(), "folders": folders}
+        written = {
+            name.removeprefix(f"{_PARTITION}="): f"{folder}/{name}"
+            for name in files.list_names(self.spark, f"{self.path}/{folder}")
+        }
+        version = {
+            "number": number,
+            "schema": rows.schema.jsonValue(),
+            "folders": before["folders"] | written,
+        }
         files.publish_json(self.spark, f"{self.path}/_versions/{number:012}.json", version)
 
     def merge(self, changes: DataFrame, combine: Combine) -> list[int]:
@@ -92,7 +100,8 @@ class VersionedTable:
         """
         touched = [row[0] for row in changes.select(self.partition).distinct().collect()]
         if not self.exists():
-            self.replace_partitions(combine(changes.limit(0), changes))
+            empty = self.spark.read.schema(changes.schema).parquet().limit(0)
+            self.replace_partitions(combine(empty, changes))
         elif touched:
             self.replace_partitions(combine(self.read(touched), changes))
         return touched
@@ -106,14 +115,16 @@ class VersionedTable:
         return self.merge(changes, replace_rows)
 
 
+def add_unseen(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """A way to ``merge``: keep the stored rows, and add the arrived ones that aren't copies."""
+    return stored.unionByName(arrived).distinct()
+
+
 def read_versioned(
     spark: SparkSession, path: str, partitions: Collection[int] | None = None
 ) -> DataFrame:
     """Read the newest version of the ``VersionedTable`` at a path, or some of its partitions."""
-    versions = _versions(spark, path)
-    if not versions:
-        raise FileNotFoundError(f"no table at {path}")
-    version = files.read_json(spark, versions[-1])
+    version = _newest(spark, path)
     folders = [
         f"{path}/{folder}"
         for label, folder in version["folders"].items()
@@ -122,6 +133,22 @@ def read_versioned(
     return spark.read.schema(StructType.fromJson(version["schema"])).parquet(*folders)
 
 
-def _versions(spark: SparkSession, path: str) -> list[str]:
-    """The marker file of each version, oldest first."""
-    return [f"{path}/_versions/{name}" for name in files.list_names(spark, f"{path}/_versions")]
+def unused_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders of a ``VersionedTable`` that its newest version doesn't need.
+
+    They can go whenever no job is writing the table or reading an older version.
+    """
+    needed = set(_newest(spark, path)["folders"].values())
+    return [
+        f"{path}/{write}/{partition}"
+        for write in files.list_names(spark, path)
+        for partition in files.list_names(spark, f"{path}/{write}")
+        if f"{write}/{partition}" not in needed
+    ]
+
+
+def _newest(spark: SparkSession, path: str) -> dict[str, Any]:
+    markers = files.list_names(spark, f"{path}/_versions")
+    if not markers:
+        raise FileNotFoundError(f"no table at {path}")
+    return files.read_json(spark, f"{path}/_versions/{markers[-1]}")

@@ -16,15 +16,8 @@ from panelcast.panel import Panel
 from panelcast.run import PREDICTIONS_TABLE, Run
 from panelcast.settings import SettingsSource
 from panelcast.sources.scratch import checkpoint
-from panelcast.sources.stored import AppendOnlyTable, VersionedTable
-from panelcast.streaming.runner import (
-    add_unseen,
-    drain,
-    keep_summary,
-    panel_schema,
-    read_feed,
-    read_stream,
-)
+from panelcast.sources.stored import AppendOnlyTable, VersionedTable, add_unseen
+from panelcast.streaming.runner import drain, keep_summary, panel_schema, read_feed, read_stream
 
 LEVEL_ROWS = 28
 

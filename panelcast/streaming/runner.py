@@ -25,6 +25,9 @@ _STATE_CONF = {
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# By default, Spark ignores a file that is stamped over a week before the newest one it has seen.
+_ANY_AGE = "36500d"
+
 BatchHandler = Callable[[DataFrame, int], None]
 
 
@@ -39,8 +42,9 @@ def read_stream(run: Run, table: str, schema: str) -> DataFrame:
     """A Parquet table of the data folder as a stream of its files, with NaN turned into null."""
     # A file stream takes a folder or a pattern. Braces make a pattern that fits one file, too.
     parent, name = posixpath.split(run.input(table).rstrip("/"))
-    reader = run.spark.readStream.schema(schema)
-    reader = reader.option("maxFilesPerTrigger", run.settings.stream.files_per_batch)
+    reader = run.spark.readStream.schema(schema).options(
+        maxFilesPerTrigger=run.settings.stream.files_per_batch, maxFileAge=_ANY_AGE
+    )
     return without_nan(reader.parquet(f"{parent}/{{{name}}}"))
 
 
@@ -63,11 +67,6 @@ def drain(stream: DataFrame, folder: str, handle: BatchHandler) -> None:
     query.awaitTermination()
 
 
-def add_unseen(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The stored rows, and those of the arrived ones that aren't copies."""
-    return stored.unionByName(arrived).distinct()
-
-
 def keep_summary(
     details: VersionedTable,
     summary: VersionedTable,

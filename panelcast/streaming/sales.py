@@ -10,8 +10,8 @@ from panelcast.operators.feed import DELIVERY_ID, RECEIVED_AT, has_key, winners
 from panelcast.panel import Panel
 from panelcast.run import Run
 from panelcast.settings import SettingsSource
-from panelcast.sources.stored import Combine, VersionedTable
-from panelcast.streaming.runner import add_unseen, drain, keep_summary, read_feed
+from panelcast.sources.stored import Combine, VersionedTable, add_unseen
+from panelcast.streaming.runner import drain, keep_summary, read_feed
 
 
 def stream_sales_upsert(

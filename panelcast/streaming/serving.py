@@ -30,12 +30,12 @@ def stream_next_day_features(
     """Keep each series' lag and rolling features ready for its next forecast.
 
     The table starts from the history. Beside its features, a series stores only its last rows, so
-    an update never goes back to the history.
+    an update never goes back to the history. A new number of buckets starts a new table.
     """
     run = Run(spark, data_dir, settings)
-    panel, folder = run.panel, run.output("next_day_features")
-    bucket = F.pmod(F.hash(*panel.keys), F.lit(run.settings.stream.series_buckets))
-    table = VersionedTable(spark, f"{folder}/table", bucket)
+    panel, buckets = run.panel, run.settings.stream.series_buckets
+    folder = run.output(f"next_day_features/{buckets}_buckets")
+    table = VersionedTable(spark, f"{folder}/table", F.pmod(F.hash(*panel.keys), F.lit(buckets)))
     if not table.exists():
         # Nulls sort lowest, so any delivery outranks a history row of the same day.
         undelivered = {

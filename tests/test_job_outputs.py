@@ -74,8 +74,8 @@ def test_merging_a_feed_twice_changes_no_value(spark, awkward_dir, tmp_path):
     assert_same_rows(second.drop("outcome").toArrow(), first.drop("outcome").toArrow())
     assert second.where("outcome = 'inserted'").isEmpty()
     keyless = {row[0] for row in made_up.awkward_tables()["sales_feed"] if None in row[3:6]}
-    quarantined = pq.read_table(tmp_path / "quarantine")["delivery_id"].to_pylist()
-    assert sorted(quarantined) == sorted(keyless) != []
+    quarantined = read_versioned(spark, str(tmp_path / "quarantine")).collect()
+    assert sorted(row.delivery_id for row in quarantined) == sorted(keyless) != []
 
 
 def test_refreshed_features_equal_a_full_rebuild(spark, awkward_dir, tmp_path):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from panelcast import Panel
 from panelcast.sources import files, scratch
 from panelcast.sources.experiment_log import ExperimentLog, parse_log_files, read_log_files
-from panelcast.sources.stored import AppendOnlyTable, VersionedTable, read_versioned
+from panelcast.sources.stored import AppendOnlyTable, VersionedTable, read_versioned, unused_folders
 from panelcast.sources.tables import read_table, write_csv
 from tests.support import assert_same_rows, column, panel_of
 
@@ -65,6 +65,8 @@ def test_upsert_rewrites_only_touched_partitions_and_survives_a_failure(spark, t
     assert column(read_versioned(spark, str(tmp_path)), "state", "id") == ["old"] * 3 + ["new"] * 2
     assert table.read([0]).inputFiles() == even_files
     assert first_version.count() == 4
+    [superseded] = unused_folders(spark, str(tmp_path))
+    assert column(spark.read.parquet(superseded), "id", "id") == [1, 3]
 
 
 def test_a_named_batch_is_stored_once_and_a_failed_one_not_at_all(spark, tmp_path):

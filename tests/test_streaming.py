@@ -1,6 +1,8 @@
 """Streams give the same table for any batching, arrival order or restart."""
 
+import os
 import random
+import time
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -40,6 +42,8 @@ def run_with_a_crash(spark, tmp_path, monkeypatch):
         for table in streamed:
             path = data / f"{table}.parquet" / f"{piece}.parquet"
             made_up.write_rows(path, table, tables[table][piece::3])
+            # Each file is stamped a month before the one that came before it.
+            os.utime(path, (time.time() - piece * 30 * 86400,) * 2)
 
     def run(name):
         job, streamed = jobs()[name], STREAMED_TABLES[name]
