@@ -9,10 +9,10 @@ from dataclasses import replace
 
 from panelcast.catalog import Job, jobs
 from panelcast.plans.workflow import STAGES
+from panelcast.run import Run
 from panelcast.session import build_session
 from panelcast.settings import load_settings
 from panelcast.sources import files
-from panelcast.sources.scratch import new_folder
 from panelcast.sources.tables import write_table
 
 # Arguments that only some jobs take.
@@ -37,7 +37,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     settings = load_settings(arguments.settings)
 
     spark = build_session()
-    output_dir = arguments.output or settings.output_dir or new_folder(spark)
+    output_dir = arguments.output or Run(spark, arguments.data, settings).output_dir
     settings = replace(settings, output_dir=output_dir, strict=settings.strict or arguments.strict)
     result = job(spark, arguments.data, settings, **options)
     if arguments.save:

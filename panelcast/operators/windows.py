@@ -26,6 +26,9 @@ WEEK = 7
 
 _SERIES_BUCKETS = 1 << 21
 
+# Two weeks to a quarter. Pooling more weeks would make too long an expression.
+_POOLED_WINDOWS = range(2 * WEEK, 13 * WEEK + 1, WEEK)
+
 
 @dataclass(frozen=True)
 class Trailing:
@@ -151,7 +154,7 @@ class _Helpers:
             return self._from_sorted(feature)
         if feature.partial:
             return self._over_known(column, stat, rows)
-        if rows > WEEK and rows % WEEK == 0 and stat in ("mean", "std"):
+        if rows in _POOLED_WINDOWS and stat in ("mean", "std"):
             pooled = self._pooled_mean if stat == "mean" else self._pooled_std
             return pooled(column, rows // WEEK)
         return self._if_complete(column, stat, rows)

@@ -1,5 +1,5 @@
 """Batch jobs. Each takes ``(spark, data_dir, settings=None)`` and returns its result table.
 
 ``settings`` is a ``Settings`` object or the path of a settings file. The ``sql`` folder restates in
-DuckDB's SQL every result that doesn't depend on a fitted model or a sketch.
+DuckDB's SQL every result that can be stated exactly.
 """

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import replace
 from functools import cached_property
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -23,7 +24,7 @@ from panelcast.operators.splits import (
 )
 from panelcast.settings import Settings, SettingsSource, load_settings
 from panelcast.sources import files
-from panelcast.sources.scratch import new_folder
+from panelcast.sources.scratch import shared_root
 from panelcast.sources.tables import read_table
 
 FEED_TABLE = "sales_feed.parquet"
@@ -38,7 +39,12 @@ class Run:
         self.data_dir = str(data_dir)
         self.settings = _with_effective_blend(load_settings(settings))
         self.panel = self.settings.panel
-        self.output_dir = str(self.settings.output_dir or new_folder(spark))
+        self._name = f"panelcast-{uuid4().hex}"
+
+    @property
+    def output_dir(self) -> str:
+        """The configured output folder, or else one of this run's own on shared storage."""
+        return str(self.settings.output_dir or files.under(shared_root(self.spark), self._name))
 
     def input(self, path: str) -> str:
         """A path in the data folder."""

@@ -6,7 +6,6 @@ import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,20 +20,12 @@ def shared_root(spark: SparkSession) -> str:
 
     Only a local session may leave the setting out. It gets a temporary folder.
     """
-    context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
-    if root is None:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="panelcast-")
+    context, configured = spark.sparkContext, spark.conf.get(CHECKPOINT_DIR, None)
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(root)
-    return root
-
-
-def new_folder(spark: SparkSession) -> str:
-    """An unused path in the shared folder."""
-    return files.under(shared_root(spark), f"panelcast-{uuid4().hex}")
+        if not configured and not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="panelcast-"))
+    return configured or context.getCheckpointDir()
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

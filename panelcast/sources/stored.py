@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from panelcast.sources import files
+from panelcast.sources.tables import parquet_writer
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -38,7 +39,7 @@ class AppendOnlyTable:
         """Add a batch. A named batch is stored once, however often the append is repeated."""
         if name not in self.batches():
             folder = f"{name or uuid4().hex}-{uuid4().hex[:12]}"
-            rows.write.parquet(f"{self.path}/{folder}")
+            parquet_writer(rows).parquet(f"{self.path}/{folder}")
             files.publish_json(self.spark, f"{self.path}/_batches/{folder}.json", rows.columns)
 
     def read(self, schema: StructType | str | None = None) -> DataFrame:
@@ -80,7 +81,7 @@ class VersionedTable:
         before = _newest(self.spark, self.path) if self.exists() else {"number": 0, "folders": {}}
         number, folder = before["number"] + 1, uuid4().hex
         labelled = rows.withColumn(_PARTITION, self.partition)
-        labelled.write.partitionBy(_PARTITION).parquet(f"{self.path}/{folder}")
+        parquet_writer(labelled).partitionBy(_PARTITION).parquet(f"{self.path}/{folder}")
         written = {
             name.removeprefix(f"{_PARTITION}="): f"{folder}/{name}"
             for name in files.list_names(self.spark, f"{self.path}/{folder}")

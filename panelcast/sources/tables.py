@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -56,9 +56,18 @@ def read_table(spark: SparkSession, path: str, panel: Panel) -> DataFrame:
     return spark.read.options(**CSV_OPTIONS, mode="FAILFAST").schema(schema).csv(path)
 
 
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that doesn't build dictionaries for doubles.
+
+    Means and deviations hardly repeat, and trying would more than double the time spent writing.
+    """
+    doubles = [name for name, kind in rows.dtypes if kind == "double"]
+    return rows.write.options(**{f"parquet.enable.dictionary#{name}": False for name in doubles})
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write the rows as Parquet in place of an earlier result, and return them as stored."""
-    rows.write.mode("overwrite").parquet(path)
+    parquet_writer(rows).mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -25,6 +26,9 @@ _STATE_CONF = {
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A stream copies the session's settings as it starts, so streams start one at a time.
+_STARTING = threading.Lock()
+
 # By default, Spark ignores a file that is stamped over a week before the newest one it has seen.
 _ANY_AGE = "36500d"
 
@@ -62,7 +66,7 @@ def drain(stream: DataFrame, folder: str, handle: BatchHandler) -> None:
         .option("checkpointLocation", f"{folder}/progress")
         .trigger(availableNow=True)
     )
-    with _state_on_disk(stream.sparkSession):
+    with _STARTING, _state_on_disk(stream.sparkSession):
         query = writer.start()
     query.awaitTermination()
 

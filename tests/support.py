@@ -2,12 +2,13 @@
 
 import csv
 import datetime as dt
-import math
 from contextlib import contextmanager
 from dataclasses import replace
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import pyarrow as pa
 
 from panelcast import load_settings
 
@@ -82,15 +83,20 @@ def assert_same_rows(actual, expected):
     assert actual.num_rows == expected.num_rows
     exact = [field.name for field in actual.schema if "double" not in str(field.type)]
     order = [(name, "ascending") for name in exact]
-    for got, wanted in zip(actual.sort_by(order).to_pylist(), expected.sort_by(order).to_pylist()):
-        differing = {c: (got[c], wanted[c]) for c in got if not _same(got[c], wanted[c])}
-        assert not differing, f"{differing} in the row {[got[name] for name in exact]}"
-
-
-def _same(got, wanted):
-    if isinstance(got, list) and isinstance(wanted, list):
-        return len(got) == len(wanted) and all(map(_same, got, wanted))
-    if isinstance(got, float) and isinstance(wanted, float):
-        both_nan = math.isnan(got) and math.isnan(wanted)
-        return both_nan or math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)
-    return got == wanted
+    actual, expected = actual.sort_by(order), expected.sort_by(order).cast(_nullable(actual.schema))
+    for name in actual.column_names:
+        got, wanted = actual[name], expected[name]
+        np.testing.assert_array_equal(got.is_null(), wanted.is_null(), f"nulls of {name}")
+        if name in exact:
+            np.testing.assert_array_equal(got.drop_null(), wanted.drop_null(), name)
+        else:
+            np.testing.assert_allclose(_numbers(got), _numbers(wanted), 1e-9, 1e-9, err_msg=name)
+
+
+def _nullable(schema):
+    return pa.schema([(field.name, field.type) for field in schema])
+
+
+def _numbers(values):
+    known = values.drop_null()
+    return np.array(known.to_pylist()) if pa.types.is_list(values.type) else known.to_numpy()
