@@ -6,12 +6,13 @@ import logging
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +43,11 @@ class InputLayout:
         text = [name for name, kind in rows.dtypes if kind == "string" and name in columns]
         return cls(tuple(columns), {name: Vocabulary.learn(rows, name) for name in text})
 
+    def only(self, columns: Sequence[str]) -> InputLayout:
+        """The layout of a model with just these of the inputs."""
+        kept = {name: self.vocabularies[name] for name in columns if name in self.vocabularies}
+        return InputLayout(tuple(columns), kept)
+
     def category_counts(self) -> dict[str, int]:
         """The number of values of each text input."""
         return {name: vocabulary.size for name, vocabulary in self.vocabularies.items()}
@@ -158,6 +164,14 @@ class TrainingSet:
         """Some of the rows, read from the same cache."""
         return self.of(self.layout, self.vectors.where(condition), self.label)
 
+    def only(self, columns: Sequence[str]) -> TrainingSet:
+        """Some of the inputs, read from the same cache."""
+        layout = self.layout.only(columns)
+        indices = [self.layout.columns.index(name) for name in layout.columns]
+        slicer = VectorSlicer(inputCol="_all_inputs", outputCol=_VECTOR, indices=indices)
+        sliced = slicer.transform(self.vectors.withColumnRenamed(_VECTOR, "_all_inputs"))
+        return replace(self, layout=layout, vectors=sliced.drop("_all_inputs"))
+
     def fit(self, learner: Boosting | Estimator) -> Model:
         """Fit boosted trees with the given settings, or any other MLlib regressor."""
         if not self.n_rows:

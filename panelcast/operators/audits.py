@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 from functools import reduce
 from operator import or_
@@ -76,6 +77,31 @@ def demand_patterns(rows: DataFrame, panel: Panel) -> DataFrame:
     return series.withColumn("pattern", pattern)
 
 
+def closed_spells(rows: DataFrame, panel: Panel, last: dt.date, usual_days: int = 28) -> DataFrame:
+    """One row per store and run of days without any sale, from its first sale up to ``last``.
+
+    Days that are missing, unknown or zero count alike. ``missed_sales`` is what the store would
+    have sold at the mean of its ``usual_days`` selling days before the spell.
+    """
+    date, by_store = F.col(panel.date), Window.partitionBy(panel.store).orderBy(panel.date)
+    reopened = F.lead(date).over(by_store)
+    selling_days = (
+        rows.where(F.col(panel.target) > 0)
+        .groupBy(panel.store, panel.date)
+        .agg(F.sum(panel.target).alias("_total"))
+    )
+    spells = selling_days.select(
+        panel.store,
+        F.date_add(date, 1).alias("first_date"),
+        F.coalesce(F.date_sub(reopened, 1), F.lit(last)).alias("last_date"),
+        reopened.isNull().alias("is_ongoing"),
+        F.avg("_total").over(by_store.rowsBetween(1 - usual_days, 0)).alias("_usual"),
+    )
+    length = F.datediff("last_date", "first_date") + 1
+    sizes = {"n_days": length, "missed_sales": length * F.col("_usual")}
+    return spells.where(length > 0).withColumns(sizes).drop("_usual")
+
+
 def future_coverage(stack: DataFrame, panel: Panel) -> DataFrame:
     """Per series of a ``stack_future`` table: whether it is new, ended or continuing.
 
@@ -124,6 +150,33 @@ def incomplete_reasons(
     return counts.withColumn("share", F.col("n_rows") / family_rows)
 
 
+def serving_skew(
+    trained: DataFrame, served: DataFrame, panel: Panel, origin: dt.date, features: Sequence[str]
+) -> DataFrame:
+    """Per feature, how its values at forecast time depart from those that training would see.
+
+    Both tables hold the same rows, dated after ``origin``, without missing features.
+    ``first_day_changed`` counts days from the origin, and is null for a feature that never differs.
+    """
+    values = F.array(*[F.col(name).cast("double") for name in features])
+    both = trained.select(*panel.row_key, values.alias("_trained")).join(
+        served.select(*panel.row_key, values.alias("_served")), panel.row_key
+    )
+    cells = both.withColumn("feature", F.lit(list(features))).select(
+        F.datediff(panel.date, F.lit(origin)).alias("_ahead"),
+        F.inline(F.arrays_zip("feature", "_trained", "_served")),
+    )
+    shift = F.col("_served") - F.col("_trained")
+    # Sums taken in another order differ in their last digits, which isn't a change.
+    changed = F.abs(shift) > 1e-9 * (1 + F.abs("_trained"))
+    return cells.groupBy("feature").agg(
+        F.count("*").alias("n_rows"),
+        F.count_if(changed).alias("n_changed"),
+        F.min(F.when(changed, F.col("_ahead"))).alias("first_day_changed"),
+        F.avg(shift).alias("mean_shift"),
+    )
+
+
 def monthly_activity(rows: DataFrame, panel: Panel) -> DataFrame:
     """Per month, estimates of how many series and stores sell and how many series are promoted.
 

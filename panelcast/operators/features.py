@@ -83,10 +83,12 @@ def build_features(
     spec: FeatureSpec = FeatureSpec(),
     sides: SideTables = SideTables(),
     after: dt.date | None = None,
+    complete_only: bool = False,
 ) -> DataFrame:
-    """The panel with all features that ``spec`` asks for and its columns allow; no row is dropped.
+    """The panel with all features that ``spec`` asks for and its columns allow.
 
-    With ``after``, only later rows are returned, and little else is computed.
+    With ``after``, only later rows are returned, and little else is computed. With
+    ``complete_only``, rows with any missing value are dropped once they have fed the windows.
 
     Rows are shuffled while they are still narrow: once by series, and before that once per group
     whose daily table is too large to broadcast. Features of the date alone are added last.
@@ -105,12 +107,11 @@ def build_features(
     for group, feature in of_target:
         by_group.setdefault(tuple(sorted(group)), []).append(feature)
     of_series = by_group.pop(tuple(sorted(panel.keys)), []) + of_promotion
-    lookups = _daily_lookups(rows, panel, by_group, sides.transactions)
+    lookups = _daily_lookups(rows, panel, by_group, sides.transactions, after)
     if after is None:
         rows = add_trailing(_join_daily(rows, panel, lookups), panel, of_series)
     else:
-        recent = {group: days.where(F.col(panel.date) > after) for group, days in lookups.items()}
-        rows = _join_daily(add_trailing(rows, panel, of_series, after), panel, recent)
+        rows = _join_daily(add_trailing(rows, panel, of_series, after), panel, lookups)
 
     side_names = []
     if sides.oil is not None:
@@ -127,8 +128,10 @@ def build_features(
     anomaly = {ZSCORE: series_zscore(panel)} if "store_family_7_std" in names else {}
     names += [*anomaly, *(feature.name for feature in of_promotion), *near_holiday]
     products = interactions(names, panel) if spec.add_interactions else {}
-    rows = rows.withColumns(calendar | anomaly | products)
-    return rows.select(*dict.fromkeys([*names, *products]))
+    # These last columns are known whenever their ingredients are, so dropped rows can skip them.
+    kept = drop_incomplete(rows) if complete_only else rows
+    finished = kept.withColumns(calendar | anomaly | products)
+    return finished.select(*dict.fromkeys([*names, *products]))
 
 
 def drop_incomplete(features: DataFrame) -> DataFrame:
@@ -218,11 +221,14 @@ def _daily_lookups(
     panel: Panel,
     by_group: dict[Group, list[Trailing]],
     transactions: DataFrame | None,
+    after: dt.date | None,
 ) -> dict[Group, DataFrame]:
     """A table per group with one row per date. Transactions share the store's, to save a join."""
-    lookups = {group: group_days(rows, panel, group, by_group[group]) for group in by_group}
+    lookups = {group: group_days(rows, panel, group, by_group[group], after) for group in by_group}
     if transactions is not None:
         store = (panel.store,)
+        if after is not None:
+            transactions = transactions.where(F.col(panel.date) > after)
         counts = covariates.store_day_transactions(transactions, panel)
         if store in lookups:
             counts = lookups[store].join(counts, [panel.store, panel.date], "left")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -25,15 +26,21 @@ def group_features(panel: Panel, spec: GroupSpec) -> list[Trailing]:
 
 
 def group_days(
-    rows: DataFrame, panel: Panel, group: Sequence[str], features: Sequence[Trailing]
+    rows: DataFrame,
+    panel: Panel,
+    group: Sequence[str],
+    features: Sequence[Trailing],
+    after: dt.date | None = None,
 ) -> DataFrame:
     """One row per group and date, with the features of the group's daily mean target.
 
     Rows are averaged on the map side first. So even a group with most of the table's rows reaches
-    its window as one row per date, and no same-day value enters a window.
+    its window as one row per date, and no same-day value enters a window. With ``after``, only
+    later dates are returned, and only the history that they need is averaged.
     """
     daily = rows.groupBy(*group, panel.date).agg(F.avg(panel.target).alias(panel.target))
-    return add_trailing(daily, replace(panel, keys=tuple(group)), features).drop(panel.target)
+    groups_as_series = replace(panel, keys=tuple(group))
+    return add_trailing(daily, groups_as_series, features, after).drop(panel.target)
 
 
 def add_group_features(

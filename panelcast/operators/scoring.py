@@ -23,7 +23,7 @@ from panelcast.panel import Panel
 
 FOLD_MEASURES = ("rmse", "mae", "smape")
 
-# A value this close to a bound lies on it, whatever rounding says.
+# Values this close to each other are equal, whatever rounding says.
 _SLACK = 1e-9
 
 
@@ -54,6 +54,31 @@ def compare_forecasts(
     return scored.groupBy(*groups).agg(one_row_each(summaries))
 
 
+def gain_significance(
+    scored: DataFrame, panel: Panel, forecast: str, rivals: Mapping[str, Column]
+) -> DataFrame:
+    """Per rival, by how much the forecast's absolute error is lower, and whether that is chance.
+
+    This is the test of Diebold and Mariano (1995) for one-step forecasts. Errors of one date move
+    together, so each date is one observation. ``t_statistic`` is null unless daily gains vary.
+    """
+    actual = F.col(panel.target)
+    own_error = F.abs(actual - F.col(forecast))
+    daily = scored.groupBy(panel.date).agg(
+        one_row_each(
+            {"rival": name, "_gain": F.avg(F.abs(actual - rival) - own_error)}
+            for name, rival in rivals.items()
+        )
+    )
+    mean, spread, days = F.avg("_gain"), F.stddev_samp("_gain"), F.count("_gain")
+    return daily.groupBy("rival").agg(
+        days.alias("n_days"),
+        F.count_if(F.col("_gain") > _SLACK).alias("n_days_better"),
+        mean.alias("mean_gain"),
+        F.when(spread > _SLACK, mean / spread * F.sqrt(days)).alias("t_statistic"),
+    )
+
+
 def fold_scores(
     scored: DataFrame,
     panel: Panel,

@@ -36,9 +36,14 @@ def date_range(rows: DataFrame, date: str) -> tuple[dt.date, dt.date]:
     return first or _EPOCH, last or _EPOCH
 
 
-def holdout_cutoff(rows: DataFrame, date: str, holdout_days: int) -> dt.date:
+def last_day(rows: DataFrame, date: str) -> dt.date:
+    """The date of the latest row."""
+    return date_range(rows, date)[1]
+
+
+def holdout_cutoff(last: dt.date, holdout_days: int) -> dt.date:
     """The last training date: one for all series, ``holdout_days`` before the table ends."""
-    return date_range(rows, date)[1] - dt.timedelta(days=holdout_days)
+    return last - dt.timedelta(days=holdout_days)
 
 
 def split_at(rows: DataFrame, date: str, cutoff: dt.date) -> tuple[DataFrame, DataFrame]:

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from panelcast.functions.metrics import comparable, measures
 from panelcast.operators import recursion
 from panelcast.operators.baselines import fit_smoothing, horizon_errors
+from panelcast.operators.cold_start import forecast_from_peers
 from panelcast.operators.ordering import with_position
 from panelcast.operators.scoring import FOLD_MEASURES, fold_scores
+from panelcast.operators.splits import split_at
 from panelcast.operators.windows import add_trailing, lags, rolling
 from panelcast.run import Run
 from panelcast.settings import SettingsSource
@@ -75,3 +77,16 @@ def recursive_baseline_forecast(
     lines = recursion.timelines(run.stack, panel, run.origin, carry=[panel.row_id])
     forecasts = recursion.future_rows(recursion.forecast_weekly_mean(lines), panel)
     return forecasts.select(panel.row_id, *panel.row_key, "step", panel.target)
+
+
+def cold_start_forecast(
+    spark: SparkSession, data_dir: str, settings: SettingsSource = None
+) -> DataFrame:
+    """Forecast new and reopened series from how their family and their store sell elsewhere.
+
+    Their lags are all missing, so a model or baseline would forecast next to nothing for them.
+    Covers the future rows of series without known sales in the holdout period.
+    """
+    run = Run(spark, data_dir, settings)
+    _, recent = split_at(run.history, run.panel.date, run.cutoff)
+    return forecast_from_peers(run.future, recent, run.panel)

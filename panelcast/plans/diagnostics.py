@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.blending import MEMBERS, prediction_column
 from panelcast.operators import scoring
+from panelcast.operators.audits import correlations
 from panelcast.operators.checks import DataError
 from panelcast.operators.distributions import approximate_quantiles, histogram, sample_per_group
 from panelcast.operators.splits import day_before, split_at
+from panelcast.operators.windows import day_lags
 from panelcast.run import PREDICTIONS_TABLE, Run
 from panelcast.settings import SettingsSource
 from panelcast.sources.scratch import checkpoint
@@ -31,6 +34,18 @@ def model_comparison(
     )
 
 
+def blend_gain_significance(
+    spark: SparkSession, data_dir: str, settings: SettingsSource = None
+) -> DataFrame:
+    """Test whether the blend beats each member by more than chance, and so is worth running.
+
+    A ``t_statistic`` above 2 says that it does, and one below -2 that the member is better alone.
+    """
+    run = Run(spark, data_dir, settings)
+    rivals = {member: F.col(prediction_column(member)) for member in MEMBERS}
+    return scoring.gain_significance(run.blended, run.panel, "p", rivals)
+
+
 def fold_metrics_summary(
     spark: SparkSession, data_dir: str, settings: SettingsSource = None
 ) -> DataFrame:
@@ -100,6 +115,23 @@ def residual_quantiles_approx(
     return quantiles.withColumnsRenamed({"point": "pct", "n": "n_rows"})
 
 
+def residual_autocorrelation(
+    spark: SparkSession,
+    data_dir: str,
+    settings: SettingsSource = None,
+    offsets: Sequence[int] = (1, 2, 7, 14),
+) -> DataFrame:
+    """Correlate each family's residuals with those of the same series some days earlier.
+
+    A correlation far from 0 is a pattern that the models miss, and so points to a feature to add.
+    """
+    run = Run(spark, data_dir, settings)
+    earlier = day_lags(replace(run.panel, target="residual"), offsets)
+    rows = _residuals(run).withColumns(earlier)
+    found = correlations(rows, run.panel.family, "residual", list(earlier))
+    return found.withColumnRenamed("feature", "lag")
+
+
 def residual_scatter_sample(
     spark: SparkSession,
     data_dir: str,
@@ -110,7 +142,8 @@ def residual_scatter_sample(
     """Draw a repeatable sample from each family, for plotting residuals against predictions."""
     run = Run(spark, data_dir, settings)
     family, row_id = run.panel.family, run.panel.row_id
-    drawn = sample_per_group(_residuals(run), family, row_id, size, seed)
+    rows = _residuals(run).select(family, row_id, "p", "residual")
+    drawn = sample_per_group(rows, family, row_id, size, seed)
     return drawn.select(family, "draw_nbr", row_id, "p", "residual", F.col("n").alias("n_family"))
 
 
@@ -163,7 +196,7 @@ def forecast_validation(
 
 def _residuals(run: Run) -> DataFrame:
     residual = F.col(run.panel.target) - F.col("p")
-    return run.blended.select(run.panel.row_id, run.panel.family, "p", residual.alias("residual"))
+    return run.blended.select(run.panel.row_id, *run.panel.row_key, "p", residual.alias("residual"))
 
 
 def _with_intervals(run: Run) -> DataFrame:

@@ -19,15 +19,20 @@ from panelcast.operators.windows import Trailing, add_trailing, day_lags, days_b
 from panelcast.run import Run
 from panelcast.settings import GroupSpec, SettingsSource, load_settings
 from panelcast.sources.tables import TRANSACTIONS, write_table
+from panelcast.threads import together
 
 SHORT_WINDOWS = (7, 28)
 
 
 def training_features(run: Run) -> DataFrame:
     """The history's complete feature rows. Refuses a history that repeats a day of a series."""
-    require_unique_days(run.history, run.panel)
-    built = features.build_features(run.history, run.panel, run.settings.features, run.sides)
-    return features.drop_incomplete(built)
+    history, panel, spec = run.history, run.panel, run.settings.features
+    _, complete = together(
+        run.spark,
+        lambda: require_unique_days(history, panel),
+        lambda: features.build_features(history, panel, spec, run.sides, complete_only=True),
+    )
+    return complete
 
 
 def future_features(run: Run, stack: DataFrame, origin: dt.date) -> DataFrame:
@@ -56,9 +61,13 @@ def inference_feature_table(
     Windows reach back into the history. A lag that lands on a future row is unknown and so 0.
     """
     run = Run(spark, data_dir, settings)
-    panel = run.panel
-    vocabulary = Vocabulary.learn(run.stack.where(~F.col(IS_FUTURE)), panel.family)
-    encoded = vocabulary.encode(future_features(run, run.stack, run.origin))
+    panel, stack = run.panel, run.stack
+    vocabulary, future = together(
+        spark,
+        lambda: Vocabulary.learn(stack.where(~F.col(IS_FUTURE)), panel.family),
+        lambda: future_features(run, stack, run.origin),
+    )
+    encoded = vocabulary.encode(future)
     inputs = features.model_inputs(encoded.drop(panel.family), panel)
     require_numeric(encoded, inputs)
     require_filled(encoded, inputs)

@@ -13,9 +13,10 @@ from panelcast.operators.windows import add_trailing, lags, rolling
 from panelcast.run import FEED_TABLE, Run
 from panelcast.settings import SettingsSource
 from panelcast.sources import csv_inputs
+from panelcast.sources.csv_inputs import CsvLayout
 from panelcast.sources.scratch import checkpoint
 from panelcast.sources.stored import VersionedTable, add_unseen
-from panelcast.sources.tables import is_csv, read_table, write_table
+from panelcast.sources.tables import column_types, is_csv, read_table, write_table
 
 LINES_TABLE = "csv_lines.parquet"
 
@@ -25,21 +26,27 @@ def load_input_tables(
 ) -> DataFrame:
     """Turn the raw lines of the five CSV inputs into typed tables, setting damaged lines aside.
 
-    The lines come from the five files if the settings name CSV files, else from a table of lines.
+    If the settings name CSV files, each is read by its own header, so columns may come in any order
+    and extra ones are kept. Otherwise the lines come from a table, in the standard layout.
+
     Returns every record line with its status. The sound ones go to ``tables/``, which can then
     serve as the data folder of other jobs. Fails if a source is missing and, in strict mode, on a
     bad date; in both cases before any table is replaced.
     """
     run = Run(spark, data_dir, settings)
-    paths = csv_inputs.source_paths(run.settings.data)
+    named = csv_inputs.source_paths(run.settings.data)
+    paths = {source: run.input(path) for source, path in named.items()}
     if all(map(is_csv, paths.values())):
-        lines = csv_inputs.read_lines(spark, {name: run.input(paths[name]) for name in paths})
+        lines = csv_inputs.read_lines(spark, paths)
+        layout = CsvLayout.of_files(spark, paths, run.panel)
     else:
-        lines = run.table(LINES_TABLE)
-    checked = write_table(csv_inputs.check_lines(lines), run.output("checked_lines"))
+        lines, layout = run.table(LINES_TABLE), CsvLayout.standard(run.panel)
+    checked = write_table(csv_inputs.check_lines(lines, layout), run.output("checked_lines"))
     csv_inputs.require_loadable(lines, checked, run.settings.strict)
-    csv_inputs.write_inputs(checked, run.output("tables"))
-    return checked.drop("file_name", "line", "description")
+    csv_inputs.write_inputs(checked, layout, run.output("tables"))
+    used = {*column_types(run.panel), *run.panel.keys}
+    fields = [F.col("record")[name].alias(name) for name in layout.types() if name in used]
+    return checked.select("line_id", "source", "status", *fields)
 
 
 def sorted_panel_export(

@@ -2,18 +2,26 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.operators import audits
-from panelcast.operators.covariates import add_transactions
+from panelcast.operators.covariates import SideTables, add_transactions
 from panelcast.operators.distributions import approximate_quantiles
-from panelcast.operators.features import promotion_count
+from panelcast.operators.features import (
+    build_features,
+    fill_incomplete,
+    model_inputs,
+    promotion_count,
+)
 from panelcast.operators.splits import holdout_role
 from panelcast.operators.windows import add_trailing, lags, rolling
 from panelcast.run import Run
 from panelcast.settings import SettingsSource
 from panelcast.sources.tables import TRANSACTIONS
+from panelcast.threads import together
 
 
 def series_quality_audit(
@@ -35,6 +43,15 @@ def series_demand_patterns(
     return audits.demand_patterns(run.history, run.panel)
 
 
+def store_outages(spark: SparkSession, data_dir: str, settings: SettingsSource = None) -> DataFrame:
+    """List the spells in which a whole store sold or reported nothing, and what they likely cost.
+
+    Such days look like a collapse in demand to every lag and window of the store's series.
+    """
+    run = Run(spark, data_dir, settings)
+    return audits.closed_spells(run.history, run.panel, run.last_date)
+
+
 def future_coverage_check(
     spark: SparkSession, data_dir: str, settings: SettingsSource = None
 ) -> DataFrame:
@@ -80,6 +97,35 @@ def feature_target_correlation(
     return audits.correlations(rows, panel.family, panel.target, candidates)
 
 
+def feature_serving_skew(
+    spark: SparkSession, data_dir: str, settings: SettingsSource = None
+) -> DataFrame:
+    """Find the features that differ between training and a real forecast, and from which day on.
+
+    The holdout's features are built twice: as for training, and with its sales and transactions
+    still unknown. One that differs on day 1 gives away the day that it should predict. One that
+    first differs on day n is sound for forecasts of fewer than n days.
+    """
+    run = Run(spark, data_dir, settings)
+    panel, cutoff, sides = run.panel, run.cutoff, run.sides
+
+    def holdout_features(history: DataFrame, tables: SideTables) -> DataFrame:
+        built = build_features(history, panel, run.settings.features, tables, after=cutoff)
+        return fill_incomplete(built, panel)
+
+    is_past = F.col(panel.date) <= cutoff
+    unsold = run.history.withColumn(panel.target, F.when(is_past, F.col(panel.target)))
+    counted = None if sides.transactions is None else sides.transactions.where(is_past)
+    trained, served = together(
+        spark,
+        lambda: holdout_features(run.history, sides),
+        lambda: holdout_features(unsold, replace(sides, transactions=counted)),
+    )
+    added = [name for name in trained.columns if name not in run.history.columns]
+    skew = audits.serving_skew(trained, served, panel, cutoff, added)
+    return skew.withColumn("is_model_input", F.col("feature").isin(model_inputs(trained, panel)))
+
+
 def feature_quantiles_approx(
     spark: SparkSession, data_dir: str, settings: SettingsSource = None
 ) -> DataFrame:

@@ -16,9 +16,9 @@ from panelcast.operators.covariates import SideTables
 from panelcast.operators.scoring import pair_with_actuals
 from panelcast.operators.splits import (
     Fold,
-    date_range,
     day_before,
     holdout_cutoff,
+    last_day,
     rolling_folds,
     stack_future,
 )
@@ -94,14 +94,19 @@ class Run:
         )
 
     @cached_property
+    def last_date(self) -> dt.date:
+        """The day on which the history ends."""
+        return last_day(self.history, self.panel.date)
+
+    @property
     def cutoff(self) -> dt.date:
         """The history's last training date; later rows are the holdout."""
-        return self.cutoff_of(self.history)
+        return holdout_cutoff(self.last_date, self.settings.data.holdout_days)
 
-    @cached_property
+    @property
     def folds(self) -> list[Fold]:
         """The history's backtest folds."""
-        return self.folds_of(self.history)
+        return rolling_folds(self.last_date, self.settings.cv)
 
     @cached_property
     def origin(self) -> dt.date:
@@ -130,11 +135,11 @@ class Run:
 
     def cutoff_of(self, rows: DataFrame) -> dt.date:
         """The holdout cutoff of any dated table."""
-        return holdout_cutoff(rows, self.panel.date, self.settings.data.holdout_days)
+        return holdout_cutoff(last_day(rows, self.panel.date), self.settings.data.holdout_days)
 
     def folds_of(self, rows: DataFrame) -> list[Fold]:
         """The backtest folds of any dated table."""
-        return rolling_folds(date_range(rows, self.panel.date)[1], self.settings.cv)
+        return rolling_folds(last_day(rows, self.panel.date), self.settings.cv)
 
 
 def _with_effective_blend(settings: Settings) -> Settings:

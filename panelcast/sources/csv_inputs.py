@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import csv
+from collections.abc import Mapping
+from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
@@ -13,30 +15,63 @@ from panelcast.functions.csv_fields import parse_field, pick_fields, split_field
 from panelcast.panel import Panel
 from panelcast.settings import DataSpec
 from panelcast.sources import files
-from panelcast.sources.tables import column_types, write_table
+from panelcast.sources.tables import OIL_PRICE, TRANSACTIONS, column_types, write_table
 from panelcast.threads import map_concurrently
 
-# The header of each source.
-HEADERS = {
-    "train": ("id", "date", "store_nbr", "family", "sales", "onpromotion"),
-    "test": ("id", "date", "store_nbr", "family", "onpromotion"),
-    "oil": ("date", "dcoilwtico"),
-    "holidays": ("date", "description"),
-    "transactions": ("date", "store_nbr", "transactions"),
-}
+SOURCES = ("train", "test", "oil", "holidays", "transactions")
 REJECTED_TABLE = "rejected_lines.parquet"
 
-_TYPES = {
-    name: column_types(Panel()).get(name, "string")
-    for header in HEADERS.values()
-    for name in header
-}
+
+@dataclass(frozen=True)
+class CsvLayout:
+    """The header line of each source. Columns get their declared types by name; others are text."""
+
+    panel: Panel
+    headers: Mapping[str, str]
+
+    def __post_init__(self) -> None:
+        if undated := [name for name in self.headers if self.panel.date not in self.columns(name)]:
+            raise ValueError(f"no {self.panel.date} column in: {', '.join(undated)}")
+
+    @classmethod
+    def standard(cls, panel: Panel) -> CsvLayout:
+        """The layout of lines that come without a file to take their header from."""
+        row = [panel.row_id, *panel.row_key]
+        columns = {
+            "train": [*row, panel.target, panel.promotion],
+            "test": [*row, panel.promotion],
+            "oil": [panel.date, OIL_PRICE],
+            "holidays": [panel.date, "description"],
+            "transactions": [panel.date, panel.store, TRANSACTIONS],
+        }
+        return cls(panel, {source: ",".join(names) for source, names in columns.items()})
+
+    @classmethod
+    def of_files(cls, spark: SparkSession, paths: Mapping[str, str], panel: Panel) -> CsvLayout:
+        """The layout that the first line of each source gives. A folder's files must agree."""
+        firsts = {source: spark.read.text(path).first() for source, path in paths.items()}
+        return cls(panel, {source: row.value if row else "" for source, row in firsts.items()})
+
+    def columns(self, source: str) -> list[str]:
+        """The source's columns in order."""
+        return next(csv.reader([self.headers[source]]))
+
+    def types(self) -> dict[str, str]:
+        """The Spark type of every column that any source has."""
+        declared = column_types(self.panel)
+        names = [name for source in self.headers for name in self.columns(source)]
+        return {name: declared.get(name, "string") for name in names}
+
+    def positions(self, source: str) -> list[int]:
+        """Where the source has each column of ``types``, or -1."""
+        columns = self.columns(source)
+        return [columns.index(name) if name in columns else -1 for name in self.types()]
 
 
 def source_paths(data: DataSpec) -> dict[str, str]:
     """The path that the settings give for each source."""
     paths = (data.train_path, data.test_path, data.oil_path, data.hol_path, data.trans_path)
-    return dict(zip(HEADERS, paths, strict=True))
+    return dict(zip(SOURCES, paths, strict=True))
 
 
 def read_lines(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
@@ -53,32 +88,32 @@ def read_lines(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     return lines.select(F.monotonically_increasing_id().alias("line_id"), "*")
 
 
-def check_lines(lines: DataFrame) -> DataFrame:
-    """Give every record line a ``status`` and, if that is 'ok', its typed fields.
+def check_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
+    """Give every record line a ``status`` and, if that is 'ok', its typed fields as ``record``.
 
     The status is the first fault among 'bad_shape', 'bad_date' and 'bad_number'. Headers, empty
     lines and unknown sources are skipped. Only faulty lines keep their text.
     """
-    line = F.col("line")
-    header = _by_source({source: ",".join(names) for source, names in HEADERS.items()})
-    width = _by_source({source: len(names) for source, names in HEADERS.items()})
-    positions = _by_source({source: _positions(names) for source, names in HEADERS.items()})
-    texts = {name: F.get("_texts", index) for index, name in enumerate(_TYPES)}
+    line, types = F.col("line"), layout.types()
+    width = _by_source({source: len(layout.columns(source)) for source in layout.headers})
+    positions = _by_source({source: layout.positions(source) for source in layout.headers})
+    texts = {name: F.get("_texts", index) for index, name in enumerate(types)}
+    record = F.struct(*[parse_field(texts[name], kind).alias(name) for name, kind in types.items()])
     parsed = (
-        lines.where((line != "") & (line != header))
+        lines.where((line != "") & (line != _by_source(layout.headers)))
         .withColumn("_fields", split_fields(line, ","))
         .withColumn("_texts", pick_fields(F.col("_fields"), positions))
-        .withColumns({name: parse_field(texts[name], kind) for name, kind in _TYPES.items()})
+        .withColumn("record", record)
     )
     unreadable = [
-        F.col(name).isNull() & (texts[name] != ("NaN" if kind == "double" else ""))
-        for name, kind in _TYPES.items()
+        F.col("record")[name].isNull() & (texts[name] != ("NaN" if kind == "double" else ""))
+        for name, kind in types.items()
         if kind not in ("string", "date")
     ]
     status = (
         F.when(~F.array_size("_fields").eqNullSafe(width), "bad_shape")
-        .when(F.col("date").isNull(), "bad_date")
-        .when(reduce(or_, unreadable), "bad_number")
+        .when(F.col("record")[layout.panel.date].isNull(), "bad_date")
+        .when(reduce(or_, unreadable, F.lit(False)), "bad_number")
         .otherwise("ok")
     )
     is_ok = F.col("status") == "ok"
@@ -88,27 +123,29 @@ def check_lines(lines: DataFrame) -> DataFrame:
         "file_name",
         "status",
         F.when(~is_ok, line).alias("line"),
-        *[F.when(is_ok, F.col(name)).alias(name) for name in _TYPES],
+        F.when(is_ok, F.col("record")).alias("record"),
     )
 
 
 def require_loadable(lines: DataFrame, checked: DataFrame, strict: bool) -> None:
     """Fail if a source has no lines at all or, in strict mode, if a line has a bad date."""
-    sources = lines.where(F.col("source").isin(*HEADERS)).select("source").distinct()
-    if missing := set(HEADERS) - {row.source for row in sources.collect()}:
+    sources = lines.where(F.col("source").isin(*SOURCES)).select("source").distinct()
+    if missing := set(SOURCES) - {row.source for row in sources.collect()}:
         raise ValueError(f"missing input sources: {', '.join(sorted(missing))}")
     if strict and (bad := checked.where(F.col("status") == "bad_date").first()):
         raise ValueError(f"bad date in {bad.file_name}: {bad.line!r}")
 
 
-def write_inputs(checked: DataFrame, folder: str) -> None:
+def write_inputs(checked: DataFrame, layout: CsvLayout, folder: str) -> None:
     """Write five typed tables and the rejected lines, so that ``folder`` is a data folder."""
     is_ok = F.col("status") == "ok"
-    tables = {
-        name: checked.where(is_ok & (F.col("source") == source)).select(*HEADERS[source])
-        for source, name in source_paths(DataSpec()).items()
-    }
-    tables[REJECTED_TABLE] = checked.where(~is_ok).drop(*_TYPES)
+
+    def sound_rows(source: str) -> DataFrame:
+        fields = [F.col("record")[name].alias(name) for name in layout.columns(source)]
+        return checked.where(is_ok & (F.col("source") == source)).select(*fields)
+
+    tables = {name: sound_rows(source) for source, name in source_paths(DataSpec()).items()}
+    tables[REJECTED_TABLE] = checked.where(~is_ok).drop("record")
     map_concurrently(
         checked.sparkSession,
         lambda name: write_table(tables[name], files.under(folder, name)),
@@ -120,7 +157,3 @@ def _by_source(values: Mapping[str, object]) -> Column:
     """The constant that belongs to the row's source; null for any other source."""
     source = F.col("source")
     return F.coalesce(*[F.when(source == name, F.lit(value)) for name, value in values.items()])
-
-
-def _positions(header: Sequence[str]) -> list[int]:
-    return [header.index(name) if name in header else -1 for name in _TYPES]

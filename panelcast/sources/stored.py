@@ -42,9 +42,11 @@ class AppendOnlyTable:
             parquet_writer(rows).parquet(f"{self.path}/{folder}")
             files.publish_json(self.spark, f"{self.path}/_batches/{folder}.json", rows.columns)
 
-    def read(self, schema: StructType | str | None = None) -> DataFrame:
-        """All rows. Without a schema, the table has every column that any batch brought."""
-        folders = self.batches().values()
+    def read(
+        self, schema: StructType | str | None = None, names: Collection[str] | None = None
+    ) -> DataFrame:
+        """All rows, or the named batches'. Without a schema, any batch's columns are included."""
+        folders = [path for name, path in self.batches().items() if names is None or name in names]
         if schema is not None:
             return self.spark.read.schema(schema).parquet(*folders)
         if not folders:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +15,7 @@ from panelcast.functions.values import zscore
 from panelcast.operators.feed import DELIVERY_ID, RECEIVED_AT
 from panelcast.operators.lookups import size_checked
 from panelcast.operators.ordering import top_k
+from panelcast.operators.scoring import pair_with_actuals
 from panelcast.panel import Panel
 from panelcast.run import PREDICTIONS_TABLE, Run
 from panelcast.settings import SettingsSource
@@ -75,8 +79,8 @@ def stream_forecast_accuracy(
 ) -> DataFrame:
     """Track the blend's daily error as predictions and actual sales arrive on two streams.
 
-    Whichever half of a pair comes first waits in the stream's state for the other. The halves meet
-    in an aggregation rather than a join, because that merges copies before they are shuffled.
+    Whichever half of a pair comes first waits for the other in a Parquet table. Since nothing is
+    ever too late, a stream-stream join would instead hold the whole history in its state store.
     """
     run = Run(spark, data_dir, settings)
     panel, folder = run.panel, run.output("forecast_accuracy")
@@ -85,24 +89,38 @@ def stream_forecast_accuracy(
     sold = read_stream(run, run.settings.data.train_path, panel_schema(panel))
     predictions = predicted.select(panel.row_id, run.blend.alias("p")).dropna()
     actuals = sold.select(panel.row_id, panel.date, panel.target).dropna()
-    pairs = (
-        actuals.unionByName(predictions, allowMissingColumns=True)
-        .groupBy(panel.row_id)
-        .agg(*[F.max(name).alias(name) for name in (panel.date, panel.target, "p")])
-        .dropna()
-    )
+    halves = actuals.unionByName(predictions, allowMissingColumns=True)
 
     def score_days(rows: DataFrame) -> DataFrame:
         names = ["n_rows", "bias", "rmse", "mae", "smape_eps"]
         return rows.groupBy(panel.date).agg(*measures(panel.target, "p", *names))
 
+    arrivals = AppendOnlyTable(spark, f"{folder}/arrivals")
     paired = VersionedTable(spark, f"{folder}/pairs", week_number(panel.date))
     scores = VersionedTable(spark, f"{folder}/table", week_number(panel.date))
     update = keep_summary(paired, scores, add_unseen, score_days)
-    drain(pairs, folder, lambda batch, batch_id: update(checkpoint(batch), batch_id))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        arrivals.append(batch, str(batch_id))
+        new = arrivals.read(halves.schema, names=[str(batch_id)])
+        update(checkpoint(_pairs_with(new, arrivals.read(halves.schema), panel)), batch_id)
+
+    drain(halves, folder, handle)
     return scores.read()
 
 
+def _pairs_with(new: DataFrame, halves: DataFrame, panel: Panel) -> DataFrame:
+    """Every pair of ``halves`` that has one of the ``new`` ones, and possibly some older pairs.
+
+    Only files that overlap the ids of the new predictions or of the new sales are read.
+    """
+    row_id, is_prediction = F.col(panel.row_id), F.col("p").isNotNull()
+    spans = new.groupBy(is_prediction).agg(F.min(row_id), F.max(row_id)).collect()
+    near = halves.where(reduce(or_, [row_id.between(*span[1:]) for span in spans], F.lit(False)))
+    predictions = near.where(is_prediction).select(row_id, "p")
+    return pair_with_actuals(predictions, near.where(~is_prediction).drop("p"), panel)
+
+
 def _recent_levels(history: DataFrame, panel: Panel) -> DataFrame:
     """The mean and deviation of each series' last rows, if at least two of them are known."""
     last_rows = top_k(history, panel.keys, [F.desc(panel.date)], LEVEL_ROWS, "_age")

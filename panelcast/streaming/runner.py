@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 import posixpath
-import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from panelcast.functions.values import without_nan
 from panelcast.operators.feed import DELIVERY_ID, RECEIVED_AT
@@ -16,19 +14,6 @@ from panelcast.run import FEED_TABLE, Run
 from panelcast.sources.stored import Combine, VersionedTable
 from panelcast.sources.tables import column_types
 
-# State without a watermark only grows, so it belongs in RocksDB rather than on the heap.
-_STATE_STORE = "spark.sql.streaming.stateStore"
-_STATE_CONF = {
-    f"{_STATE_STORE}.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
-}
-
-# A stream copies the session's settings as it starts, so streams start one at a time.
-_STARTING = threading.Lock()
-
 # By default, Spark ignores a file that is stamped over a week before the newest one it has seen.
 _ANY_AGE = "36500d"
 
@@ -60,14 +45,12 @@ def read_feed(run: Run) -> DataFrame:
 
 def drain(stream: DataFrame, folder: str, handle: BatchHandler) -> None:
     """Hand each batch that has arrived to ``handle``, and record the progress under ``folder``."""
-    writer = (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(handle)
+    query = (
+        stream.writeStream.foreachBatch(handle)
         .option("checkpointLocation", f"{folder}/progress")
         .trigger(availableNow=True)
+        .start()
     )
-    with _STARTING, _state_on_disk(stream.sparkSession):
-        query = writer.start()
     query.awaitTermination()
 
 
@@ -89,16 +72,3 @@ def keep_summary(
             summary.replace_partitions(summarize(details.read(touched)))
 
     return handle
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Give streams started in the block those of ``_STATE_CONF`` that the session leaves unset."""
-    unset = [key for key in _STATE_CONF if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_CONF[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -30,3 +30,8 @@ def map_concurrently(
             return [call.result() for call in calls]
         finally:
             pool.shutdown(cancel_futures=True)
+
+
+def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run steps that don't depend on each other side by side, and return their results in order."""
+    return map_concurrently(spark, lambda step: step(), steps)

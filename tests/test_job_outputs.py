@@ -15,7 +15,7 @@ from panelcast.plans.features import sales_lags
 from panelcast.settings import FeatureSpec
 from panelcast.sources.stored import read_versioned
 from tests import made_up
-from tests.support import assert_same_rows, read_csv, session_conf, settings_with
+from tests.support import assert_same_rows, day, read_csv, session_conf, settings_with
 
 CSV_FILES = {
     "train_path": "id,date,store_nbr,family,sales,onpromotion\r\n1,2021-03-01,1,NA,2,0\r\n",
@@ -50,6 +50,28 @@ def test_loading_from_csv_files(spark, tmp_path):
     assert statuses == {"train": "ok", "test": "ok", "oil": "ok", "transactions": "bad_number"}
 
 
+def test_csv_files_are_read_by_their_own_headers(spark, tmp_path):
+    contents = CSV_FILES | {
+        "train_path": "units,family,store_nbr,date,id\n2.5,007,1,2021-03-01,1\n",
+        "hol_path": '"status","date","place, if any"\nmoved,2021-03-02,"Town, North"\n',
+    }
+    for key, content in contents.items():
+        (tmp_path / f"{key}.csv").write_bytes(content.encode())
+    data = {key: f"{key}.csv" for key in contents} | {"target_col": "units"}
+    settings, tables = settings_with(tmp_path / "out", data=data), tmp_path / "out/tables"
+    ingest.load_input_tables(spark, str(tmp_path), settings)
+    assert pq.read_table(tables / "daily_sales.parquet").to_pylist() == [
+        {"units": 2.5, "family": "007", "store_nbr": 1, "date": day(0), "id": 1}
+    ]
+    assert pq.read_table(tables / "holiday_events.parquet").to_pylist() == [
+        {"status": "moved", "date": day(1), "place, if any": "Town, North"}
+    ]
+
+    (tmp_path / "oil_path.csv").write_text("when,dcoilwtico\n")
+    with pytest.raises(ValueError, match="no date column in: oil"):
+        ingest.load_input_tables(spark, str(tmp_path), settings)
+
+
 def test_loading_refuses_a_missing_source_or_if_strict_a_bad_date(spark, awkward_dir, tmp_path):
     with pytest.raises(ValueError, match="bad date"):
         ingest.load_input_tables(spark, awkward_dir, settings_with(tmp_path, strict=True))

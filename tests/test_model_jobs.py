@@ -204,6 +204,24 @@ def test_recursive_forecasts_feed_their_own_later_inputs(spark, awkward_dir, tmp
     assert len(read_csv(tmp_path / "forecast")) == len(rows)
 
 
+def test_direct_forecast_holds_its_accuracy_over_the_whole_horizon(spark, tmp_path):
+    def sold(number, store):
+        return store * (30.0 if number % 7 > 4 else 10.0)
+
+    rows = [(n * 10 + store, day(n), store, "A") for n in range(168) for store in (1, 4)]
+    history = [(*row, None if row[0] == 51 else sold(row[0] // 10, row[2]), 0) for row in rows]
+    tables = {
+        "daily_sales": history[:280],
+        "future_days": [(*row, None) for row in rows[280:]] + [(0, day(150), 9, "NEW", 0)],
+    }
+    data_dir, settings = made_up.write_tables(tmp_path, tables), settings_with(tmp_path / "out")
+    result = forecasting.direct_model_forecast(spark, data_dir, settings)
+    forecasts = dict(result.select("id", "sales").collect())
+    assert forecasts.pop(0) >= 0
+    assert forecasts == pytest.approx({row[0]: row[4] for row in history[280:]})
+    assert len(read_csv(tmp_path / "out/forecast")) == 57
+
+
 def test_strategy_backtest_never_sees_holdout_sales(spark, tmp_path):
     history = [(n, day(n), 1, "A", 10.0 if n < 100 else 50.0, None) for n in range(110)]
     data_dir = made_up.write_tables(tmp_path, {"daily_sales": history})

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from panelcast import Panel
 from panelcast.models.backtest import prepared_backtest
-from panelcast.models.fitting import Model, fit_model, load_if_readable
+from panelcast.models.fitting import InputLayout, Model, fit_model, load_if_readable, training_set
 from panelcast.models.per_group import CUTS, fit_per_group
 from panelcast.models.presets import PRESETS, Boosting, boosting_for, resolve_kind
 from panelcast.operators.checks import DataError
@@ -85,6 +85,16 @@ def test_saved_model_predicts_the_same_from_odd_frames(spark, alternating, tmp_p
     assert predictions[0] == 100 and np.isfinite(predictions[1])
 
 
+def test_a_fit_on_some_inputs_equals_one_that_never_had_the_others(alternating):
+    learner = replace(STUMP, max_depth=2, unordered_categories=True)
+    layout = InputLayout.learn(alternating, ["dow", "family"])
+    with training_set(alternating, layout, "sales") as training:
+        for inputs in (["dow"], ["family"]):
+            sliced = training.only(inputs).fit(learner)
+            alone = fit_model(alternating, inputs, "sales", learner)
+            assert alone.predict(sliced.predict(alternating, "p"), "q").where("p != q").isEmpty()
+
+
 def test_missing_or_damaged_models_count_as_absent(spark, tmp_path):
     assert load_if_readable(spark, str(tmp_path)) is None
     with pytest.raises(FileNotFoundError):
