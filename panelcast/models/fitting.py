@@ -27,6 +27,11 @@ from panelcast.sources.scratch import shared_root
 _VECTOR = "_vector"
 _PREDICTION = "_prediction"
 
+# At each tree level, every task sends one histogram per node to the one task that splits that node.
+# So a fit gets tasks large enough to be worth a histogram, and no more than a task can merge.
+_LEAST_ROWS_PER_TASK = 50_000
+_MOST_TASKS = 10_000
+
 _log = logging.getLogger(__name__)
 
 
@@ -176,7 +181,8 @@ class TrainingSet:
         """Fit boosted trees with the given settings, or any other MLlib regressor."""
         if not self.n_rows:
             raise DataError("there are no rows to train on")
-        vectors = self.vectors
+        tasks = min(math.ceil(self.n_rows / _LEAST_ROWS_PER_TASK), _MOST_TASKS)
+        vectors = self.vectors.coalesce(tasks)
         # Boosting cuts its growing lineage every ten trees, provided it has somewhere to do so.
         shared_root(vectors.sparkSession)
         if isinstance(learner, Boosting):

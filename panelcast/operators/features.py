@@ -131,7 +131,9 @@ def build_features(
     # These last columns are known whenever their ingredients are, so dropped rows can skip them.
     kept = drop_incomplete(rows) if complete_only else rows
     finished = kept.withColumns(calendar | anomaly | products)
-    return finished.select(*dict.fromkeys([*names, *products]))
+    if unknown := set(spec.exclude) - set(finished.columns):
+        raise ValueError(f"cannot exclude features that aren't built: {', '.join(sorted(unknown))}")
+    return finished.select(*dict.fromkeys([*names, *products])).drop(*spec.exclude)
 
 
 def drop_incomplete(features: DataFrame) -> DataFrame:

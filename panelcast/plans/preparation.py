@@ -15,6 +15,7 @@ from panelcast.operators.windows import add_trailing, lags
 from panelcast.run import Run
 from panelcast.settings import SettingsSource
 from panelcast.sources.tables import write_table
+from panelcast.threads import map_concurrently
 
 SAVED_INPUTS = ("lag_1", "is_holiday", "dow", "store_nbr", "rmean_7", "onpromotion")
 
@@ -43,8 +44,8 @@ def holdout_split(spark: SparkSession, data_dir: str, settings: SettingsSource =
     run = Run(spark, data_dir, settings)
     panel = run.panel
     train, holdout = split_at(run.history, panel.date, run.cutoff)
-    write_table(train, run.output("train_rows"))
-    write_table(holdout, run.output("holdout_rows"))
+    tables = {run.output("train_rows"): train, run.output("holdout_rows"): holdout}
+    map_concurrently(spark, lambda path: write_table(tables[path], path), list(tables))
     return run.history.select(
         panel.row_id,
         *panel.row_key,

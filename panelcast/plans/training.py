@@ -49,6 +49,11 @@ def boosting(run: Run, kind: str | None = None) -> Boosting:
     return boosting_for(spec, kind or spec.kind, tuned)
 
 
+def fit_configured(run: Run, rows: DataFrame) -> Model:
+    """Fit the configured kind of model on some rows of the training table."""
+    return fit_model(rows, model_inputs(rows, run.panel), run.panel.target, boosting(run))
+
+
 def model_path(run: Run, kind: str) -> str:
     """Where the kind's model is saved."""
     return run.output(run.settings.blend.model_paths.get(kind, f"models/{kind}"))
@@ -152,7 +157,7 @@ def full_refit_and_reload(
     panel = run.panel
     path = model_path(run, f"{resolve_kind(run.settings.model.kind)}_full")
     with training_table(run) as table:
-        model = fit_model(table, model_inputs(table, panel), panel.target, boosting(run))
+        model = fit_configured(run, table)
         model.save(spark, path)
         reloaded = Model.load(spark, path)
         once = model.predict(table, "p")

@@ -24,7 +24,7 @@ from panelcast.sources import files
 from panelcast.sources.tables import CSV_OPTIONS, small_table
 
 # The sections of the settings that stored results depend on.
-_DECISIVE = ("data", "features", "model", "blend", "cv")
+_DECISIVE = ("data", "features", "model", "blend", "forecast", "cv")
 
 
 @dataclass(frozen=True)

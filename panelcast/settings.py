@@ -59,7 +59,10 @@ class GroupSpec:
 
 @dataclass(frozen=True)
 class FeatureSpec:
-    """Which features to build. ``table_path`` names a stored training table to use instead."""
+    """Which features to build. ``table_path`` names a stored training table to use instead.
+
+    Features in ``exclude`` are left out last, so the table keeps the same rows without them.
+    """
 
     lags: tuple[int, ...] = (1, 7, 14, 28, 56, 84)
     rolling_windows: tuple[int, ...] = (7, 28, 56)
@@ -78,6 +81,7 @@ class FeatureSpec:
     use_holidays: bool = True
     prepost_holiday: tuple[int, ...] = (1,)
     swap_prepost_holiday: bool = False
+    exclude: tuple[str, ...] = ()
     table_path: str | None = None
 
 
@@ -116,6 +120,21 @@ class BlendSpec:
     model_paths: Mapping[str, str] = field(default_factory=dict)
 
 
+@dataclass(frozen=True)
+class ForecastSpec:
+    """How a configured run forecasts beyond the first day.
+
+    'single_pass' scores the blend once with unknown lags as 0, 'recursive' feeds forecasts back as
+    lags, and 'direct' uses only lags that are known throughout.
+    """
+
+    strategy: str = "single_pass"
+
+    def __post_init__(self) -> None:
+        if self.strategy not in ("single_pass", "recursive", "direct"):
+            raise ValueError(f"unknown forecast.strategy {self.strategy!r}")
+
+
 @dataclass(frozen=True)
 class BacktestSpec:
     """Rolling folds: how many, how many days apart and how many days each one validates."""
@@ -207,6 +226,7 @@ class Settings:
     features: FeatureSpec = FeatureSpec()
     model: ModelSpec = ModelSpec()
     blend: BlendSpec = BlendSpec()
+    forecast: ForecastSpec = ForecastSpec()
     cv: BacktestSpec = BacktestSpec()
     tuning: TuningSpec = TuningSpec()
     log: LogSpec = LogSpec()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import tempfile
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -14,6 +15,9 @@ from panelcast.sources.tables import write_table
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# Steps that run side by side must settle on the same folder.
+_CHOOSING = threading.Lock()
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which Spark is then set to checkpoint into.
@@ -21,10 +25,11 @@ def shared_root(spark: SparkSession) -> str:
     Only a local session may leave the setting out. It gets a temporary folder.
     """
     context, configured = spark.sparkContext, spark.conf.get(CHECKPOINT_DIR, None)
-    if context.getCheckpointDir() is None:
-        if not configured and not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="panelcast-"))
+    with _CHOOSING:
+        if context.getCheckpointDir() is None:
+            if not configured and not re.fullmatch(r"local(\[.*\])?", context.master):
+                raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
+            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="panelcast-"))
     return configured or context.getCheckpointDir()
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from panelcast.sources import files
-from panelcast.sources.tables import parquet_writer
+from panelcast.sources.tables import empty_table, parquet_writer
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -103,8 +103,7 @@ class VersionedTable:
         """
         touched = [row[0] for row in changes.select(self.partition).distinct().collect()]
         if not self.exists():
-            empty = self.spark.read.schema(changes.schema).parquet().limit(0)
-            self.replace_partitions(combine(empty, changes))
+            self.replace_partitions(combine(empty_table(self.spark, changes.schema), changes))
         elif touched:
             self.replace_partitions(combine(self.read(touched), changes))
         return touched

@@ -11,12 +11,15 @@ from panelcast.functions.values import without_nan
 from panelcast.operators.feed import DELIVERY_ID, RECEIVED_AT
 from panelcast.panel import Panel
 from panelcast.run import FEED_TABLE, Run
+from panelcast.sources import files
 from panelcast.sources.stored import Combine, VersionedTable
-from panelcast.sources.tables import column_types
+from panelcast.sources.tables import column_types, empty_table
 
 # By default, Spark ignores a file that is stamped over a week before the newest one it has seen.
 _ANY_AGE = "36500d"
 
+_BEFORE_FIRST_BATCH = -1
+
 BatchHandler = Callable[[DataFrame, int], None]
 
 
@@ -44,7 +47,10 @@ def read_feed(run: Run) -> DataFrame:
 
 
 def drain(stream: DataFrame, folder: str, handle: BatchHandler) -> None:
-    """Hand each batch that has arrived to ``handle``, and record the progress under ``folder``."""
+    """Hand each batch that has arrived to ``handle``, and record the progress under ``folder``.
+
+    If no file has ever arrived, ``handle`` gets an empty batch, so that its tables exist.
+    """
     query = (
         stream.writeStream.foreachBatch(handle)
         .option("checkpointLocation", f"{folder}/progress")
@@ -52,6 +58,9 @@ def drain(stream: DataFrame, folder: str, handle: BatchHandler) -> None:
         .start()
     )
     query.awaitTermination()
+    spark = stream.sparkSession
+    if not files.list_names(spark, f"{folder}/progress/commits"):
+        handle(empty_table(spark, stream.schema), _BEFORE_FIRST_BATCH)
 
 
 def keep_summary(

@@ -12,6 +12,7 @@ from panelcast.run import Run
 from panelcast.settings import SettingsSource
 from panelcast.sources.stored import Combine, VersionedTable, add_unseen
 from panelcast.streaming.runner import drain, keep_summary, read_feed
+from panelcast.threads import together
 
 
 def stream_sales_upsert(
@@ -27,8 +28,12 @@ def stream_sales_upsert(
     quarantine = VersionedTable(spark, f"{folder}/quarantine", week_number(RECEIVED_AT))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        quarantine.merge(batch.where(~has_key(panel)), add_unseen)
-        table.merge(batch.where(has_key(panel)).drop(panel.row_id), _keep_winners(panel))
+        placed, keyless = batch.where(has_key(panel)), batch.where(~has_key(panel))
+        together(
+            spark,
+            lambda: table.merge(placed.drop(panel.row_id), _keep_winners(panel)),
+            lambda: quarantine.merge(keyless, add_unseen),
+        )
 
     drain(read_feed(run), folder, handle)
     return table.read()

@@ -166,6 +166,28 @@ def test_recent_sales_are_the_most_important_inputs(spark, sample_dir, settings)
     assert rows.feature[:3].str.fullmatch(r"(lag|rmean)_\d+|.*family_\d+_mean").any()
 
 
+def test_shuffling_recent_sales_hurts_most(spark, sample_dir, settings, members):
+    rows = frame(inspection.permutation_importance(spark, sample_dir, settings))
+    untouched = rmse(members[0].sales, members[0].pred_lgbm)
+    assert (rows.rmse - rows.rmse_increase).tolist() == pytest.approx([untouched] * 43)
+    worst = rows.nlargest(1, "rmse_increase").feature
+    assert worst.str.fullmatch(r"(lag|rmean)_\d+|.*family_\d+_mean").all()
+
+
+def test_group_features_of_the_series_itself_are_redundant(spark, sample_dir, settings):
+    rows = frame(inspection.feature_redundancy(spark, sample_dir, settings))
+    assert dict(rows[rows.is_redundant][["feature", "closest"]].to_numpy()) == {
+        "store_nbr_family_7_mean": "rmean_7",
+        "store_nbr_family_7_std": "rstd_7",
+        "store_nbr_family_28_mean": "rmean_28",
+        "store_nbr_family_28_std": "rstd_28",
+        "store_7_mean": "store_nbr_7_mean",
+        "store_family_7_mean": "rmean_7",
+        "store_family_28_mean": "rmean_28",
+        "store_family_7_std": "rstd_7",
+    }
+
+
 def test_learning_curve_ends_at_the_whole_models_error(spark, sample_dir, settings, members):
     curve = frame(inspection.learning_curve(spark, sample_dir, settings))
     assert curve.round_nbr.tolist() == [1, 2, 3, 4, 5] and curve.train_rmse.is_monotonic_decreasing

@@ -81,3 +81,15 @@ def test_streamed_forecasts_equal_those_made_at_once(run_with_a_crash):
     assert sorted(rows.id) == [row[0] for row in made_up.awkward_tables()["future_days"]]
     assert rows.sales.equals(rows.batch_sales) and (rows.sales >= 0).all()
     assert rows.sales.corr(rows.day_lag_28) > 0.5
+
+
+@pytest.mark.parametrize("name", ["stream_sales_upsert", "stream_forecast_accuracy"])
+def test_a_stream_may_start_before_its_first_file(spark, tmp_path, name):
+    tables, settings = made_up.awkward_tables(), settings_with(tmp_path / "out")
+    for table in STREAMED_TABLES[name]:
+        (tmp_path / f"{table}.parquet").mkdir()
+    assert jobs()[name](spark, str(tmp_path), settings).isEmpty()
+    for table in STREAMED_TABLES[name]:
+        made_up.write_rows(tmp_path / f"{table}.parquet/0.parquet", table, tables[table])
+        result = jobs()[name](spark, str(tmp_path), settings)
+    assert_same_rows(result.toArrow(), run_sql(equivalent_sql()[name], tmp_path))

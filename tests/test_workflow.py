@@ -43,6 +43,15 @@ def test_a_stage_cut_short_is_redone_but_logged_once(
     assert result.collect() == [(2, "train", False, 2, 2)]
 
 
+def test_a_direct_forecast_needs_no_earlier_stage(spark, awkward_dir, tmp_path):
+    settings = settings_with(tmp_path, model=TINY_MODEL, forecast={"strategy": "direct"})
+    result = configured_run(spark, awkward_dir, settings, stages=["forecast"])
+    n_future = len(made_up.awkward_tables()["future_days"])
+    assert result.collect() == [(4, "forecast", False, n_future, 0)]
+    with pytest.raises(ValueError, match="strategy"):
+        settings_with(forecast={"strategy": "guess"})
+
+
 def test_unknown_stages_are_refused(spark, sample_dir, tmp_path):
     with pytest.raises(ValueError, match="unknown stages"):
         configured_run(spark, sample_dir, settings_with(tmp_path), stages=["deploy"])
