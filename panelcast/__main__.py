@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
@@ -36,6 +37,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error(f"{arguments.job} doesn't take --{name.replace('_', '-')}")
     settings = load_settings(arguments.settings)
 
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("panelcast").setLevel(logging.INFO)
     spark = build_session()
     output_dir = arguments.output or Run(spark, arguments.data, settings).output_dir
     settings = replace(settings, output_dir=output_dir, strict=settings.strict or arguments.strict)

@@ -17,10 +17,17 @@ MEMBERS = ("xgb", "lgbm", "cat")
 # The order in which single models are preferred when there is no blend.
 PREFERENCE = ("lgbm", "xgb", "cat")
 
+_PREFIX = "pred_"
+
 
 def prediction_column(member: str) -> str:
     """The name of a member's prediction column."""
-    return f"pred_{member}"
+    return f"{_PREFIX}{member}"
+
+
+def members_in(columns: Sequence[str]) -> list[str]:
+    """The members that have a prediction among the columns."""
+    return [name.removeprefix(_PREFIX) for name in columns if name.startswith(_PREFIX)]
 
 
 def scaled_weights(members: Sequence[str], weights: Sequence[float] = ()) -> list[float]:

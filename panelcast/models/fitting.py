@@ -185,6 +185,7 @@ class TrainingSet:
         vectors = self.vectors.coalesce(tasks)
         # Boosting cuts its growing lineage every ten trees, provided it has somewhere to do so.
         shared_root(vectors.sparkSession)
+        _log.info("fitting %s on %d rows", learner, self.n_rows)
         if isinstance(learner, Boosting):
             sizes = self.layout.category_counts() if learner.unordered_categories else {}
             vectors = vectors.withMetadata(_VECTOR, self._attributes(sizes))

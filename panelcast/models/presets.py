@@ -45,7 +45,7 @@ class Boosting:
     subsample: float = 1.0
     colsample_bytree: float = 1.0
     min_child_weight: float = 1.0
-    max_bins: int = 128
+    max_bins: int = 256
     seed: int = 0
     unordered_categories: bool = False
 
@@ -109,4 +109,5 @@ def boosting_for(spec: ModelSpec, kind: str, tuned: Mapping[str, Any] | None = N
         boosting,
         n_estimators=min(boosting.n_estimators, spec.max_trees or boosting.n_estimators),
         max_depth=min(boosting.max_depth, spec.max_depth or boosting.max_depth),
+        max_bins=min(boosting.max_bins, spec.max_bins or boosting.max_bins),
     )

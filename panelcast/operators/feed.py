@@ -13,9 +13,7 @@ from pyspark.sql import functions as F
 from panelcast.operators.splits import remaining_history
 from panelcast.operators.windows import Trailing, add_trailing
 from panelcast.panel import Panel
-
-DELIVERY_ID = "delivery_id"
-RECEIVED_AT = "received_at"
+from panelcast.sources.tables import DELIVERY_ID, RECEIVED_AT
 
 
 def has_key(panel: Panel) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,8 @@ from panelcast.sources.scratch import checkpoint
 BROADCAST_LIMIT = "spark.panelcast.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
+_log = logging.getLogger(__name__)
+
 
 def size_checked(lookup: DataFrame) -> DataFrame:
     """Compute a table once, and mark it for broadcast only if it measures small.
@@ -24,7 +27,10 @@ def size_checked(lookup: DataFrame) -> DataFrame:
     limit = int(lookup.sparkSession.conf.get(BROADCAST_LIMIT, str(DEFAULT_BROADCAST_LIMIT)))
     lookup = checkpoint(lookup)
     size = lookup.agg(F.sum(_bytes(F.struct(*lookup.columns), lookup.schema))).first()[0] or 0
-    return F.broadcast(lookup) if size <= limit else lookup.hint("merge")
+    if size <= limit:
+        return F.broadcast(lookup)
+    _log.info("shuffling to join %s: %d bytes exceed %s", lookup.columns, size, BROADCAST_LIMIT)
+    return lookup.hint("merge")
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:

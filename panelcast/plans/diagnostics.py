@@ -8,14 +8,14 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.functions.blending import MEMBERS, prediction_column
+from panelcast.functions.blending import prediction_column
 from panelcast.operators import scoring
 from panelcast.operators.audits import correlations
 from panelcast.operators.checks import DataError
 from panelcast.operators.distributions import approximate_quantiles, histogram, sample_per_group
 from panelcast.operators.splits import day_before, split_at
 from panelcast.operators.windows import day_lags
-from panelcast.run import PREDICTIONS_TABLE, Run
+from panelcast.run import Run
 from panelcast.settings import SettingsSource
 from panelcast.sources.scratch import checkpoint
 from panelcast.sources.tables import write_csv
@@ -27,7 +27,7 @@ def model_comparison(
 ) -> DataFrame:
     """Compare each member and the blend on all four error measures, each on the rows it covers."""
     run = Run(spark, data_dir, settings)
-    forecasts = {member: F.col(prediction_column(member)) for member in MEMBERS}
+    forecasts = {member: F.col(prediction_column(member)) for member in run.members}
     names = ["n_rows", "rmse", "mae", "smape", "smape_eps"]
     return scoring.compare_forecasts(
         run.pairs, run.panel.target, forecasts | {"blend": run.blend}, names
@@ -42,7 +42,7 @@ def blend_gain_significance(
     A ``t_statistic`` above 2 says that it does, and one below -2 that the member is better alone.
     """
     run = Run(spark, data_dir, settings)
-    rivals = {member: F.col(prediction_column(member)) for member in MEMBERS}
+    rivals = {member: F.col(prediction_column(member)) for member in run.members}
     return scoring.gain_significance(run.blended, run.panel, "p", rivals)
 
 
@@ -187,8 +187,7 @@ def forecast_validation(
     In strict mode, a member that doesn't pass fails the job.
     """
     run = Run(spark, data_dir, settings)
-    predictions = run.table(PREDICTIONS_TABLE)
-    findings = scoring.validate_predictions(predictions, run.history, run.panel, MEMBERS)
+    findings = scoring.validate_predictions(run.predictions, run.history, run.panel, run.members)
     if run.settings.strict and (failed := findings.where(~F.col("passed")).collect()):
         raise DataError(f"predictions failed validation: {[row.asDict() for row in failed]}")
     return findings

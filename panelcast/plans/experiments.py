@@ -8,13 +8,9 @@ from pyspark.sql import functions as F
 from panelcast.operators.experiments import TUNED_PARAMS, best_trials, leaderboard, open_trials
 from panelcast.run import Run
 from panelcast.settings import SettingsSource, TuningSpec
-from panelcast.sources.experiment_log import ExperimentLog, parse_log_files
+from panelcast.sources.experiment_log import ExperimentLog, parse_log_files, read_log_files
 from panelcast.sources.scratch import checkpoint
-from panelcast.sources.tables import write_table
-
-LOG_FILES_TABLE = "run_log_files.parquet"
-RUNS_TABLE = "run_records.parquet"
-TRIALS_TABLE = "tuning_trials.parquet"
+from panelcast.sources.tables import is_csv, write_table
 
 
 def experiment_log_import(
@@ -22,10 +18,13 @@ def experiment_log_import(
 ) -> DataFrame:
     """Import old CSV logs, whatever their delimiters and columns, into ``imported_log/``.
 
-    Missing files and damaged lines are skipped and never fail the job.
+    ``data.old_logs_path`` names a table with one log per row, or a CSV log. Missing files and
+    damaged lines are skipped and never fail the job.
     """
     run = Run(spark, data_dir, settings)
-    return write_table(parse_log_files(run.table(LOG_FILES_TABLE)), run.output("imported_log"))
+    path, separator = run.settings.data.old_logs_path, run.settings.data.old_logs_sep
+    logs = read_log_files(spark, run.input(path), separator) if is_csv(path) else run.table(path)
+    return write_table(parse_log_files(logs), run.output("imported_log"))
 
 
 def experiment_log_append(
@@ -38,7 +37,7 @@ def experiment_log_append(
     """
     run = Run(spark, data_dir, settings)
     log = ExperimentLog(spark, run.output(run.settings.log.path))
-    records = run.table(RUNS_TABLE).distinct()
+    records = run.table(run.settings.data.runs_path).distinct()
     logged = log.read()
     if "run_id" in logged.columns:
         records = records.join(logged.select("run_id"), "run_id", "left_anti")
@@ -55,7 +54,8 @@ def experiment_leaderboard(
     spark: SparkSession, data_dir: str, settings: SettingsSource = None
 ) -> DataFrame:
     """Find the best run of each project, model kind and way of validating."""
-    return leaderboard(Run(spark, data_dir, settings).table(RUNS_TABLE))
+    run = Run(spark, data_dir, settings)
+    return leaderboard(run.table(run.settings.data.runs_path))
 
 
 def tuning_best_trials(
@@ -66,7 +66,7 @@ def tuning_best_trials(
     ``best_settings/`` gets a JSON line per study, whose ``params`` can go into ``model.params``.
     """
     run = Run(spark, data_dir, settings)
-    best = checkpoint(best_trials(run.table(TRIALS_TABLE), run.settings.cv.splits))
+    best = checkpoint(best_trials(run.table(run.settings.data.trials_path), run.settings.cv.splits))
     published = best.select("study_id", F.struct(*TUNED_PARAMS).alias("params"))
     published.write.mode("overwrite").json(run.output("best_settings"))
     return best
@@ -83,4 +83,4 @@ def tuning_resume_plan(
     ``n_trials`` is the size that the stored studies were meant to reach.
     """
     run = Run(spark, data_dir, settings)
-    return open_trials(run.table(TRIALS_TABLE), run.settings.cv.splits, n_trials)
+    return open_trials(run.table(run.settings.data.trials_path), run.settings.cv.splits, n_trials)

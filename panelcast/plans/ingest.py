@@ -10,15 +10,13 @@ from panelcast.operators import feed
 from panelcast.operators.ordering import with_position
 from panelcast.operators.splits import day_before
 from panelcast.operators.windows import add_trailing, lags, rolling
-from panelcast.run import FEED_TABLE, Run
+from panelcast.run import Run
 from panelcast.settings import SettingsSource
 from panelcast.sources import csv_inputs
 from panelcast.sources.csv_inputs import CsvLayout
 from panelcast.sources.scratch import checkpoint
 from panelcast.sources.stored import VersionedTable, add_unseen
-from panelcast.sources.tables import column_types, is_csv, read_table, write_table
-
-LINES_TABLE = "csv_lines.parquet"
+from panelcast.sources.tables import RECEIVED_AT, column_types, is_csv, read_table, write_table
 
 
 def load_input_tables(
@@ -40,7 +38,7 @@ def load_input_tables(
         lines = csv_inputs.read_lines(spark, paths)
         layout = CsvLayout.of_files(spark, paths, run.panel)
     else:
-        lines, layout = run.table(LINES_TABLE), CsvLayout.standard(run.panel)
+        lines, layout = run.table(run.settings.data.lines_path), CsvLayout.standard(run.panel)
     checked = write_table(csv_inputs.check_lines(lines, layout), run.output("checked_lines"))
     csv_inputs.require_loadable(lines, checked, run.settings.strict)
     csv_inputs.write_inputs(checked, layout, run.output("tables"))
@@ -72,11 +70,11 @@ def sales_feed_upsert(
     Returns the whole table, with what this merge did to each row as ``outcome``.
     """
     run = Run(spark, data_dir, settings)
-    panel, deliveries = run.panel, run.table(FEED_TABLE)
+    panel, deliveries = run.panel, run.feed
     table = VersionedTable(spark, run.output("sales_history"), month_number(panel.date))
     if not table.exists():
         table.replace_partitions(run.history.withColumn("outcome", F.lit("kept")))
-    quarantine = VersionedTable(spark, run.output("quarantine"), month_number(feed.RECEIVED_AT))
+    quarantine = VersionedTable(spark, run.output("quarantine"), month_number(RECEIVED_AT))
     quarantine.merge(deliveries.where(~feed.has_key(panel)), add_unseen)
     months = table.merge(
         feed.winners(deliveries, panel),
@@ -102,7 +100,7 @@ def feature_table_refresh(
     if not table.exists():
         values = run.history.select(*panel.row_key, panel.target)
         table.replace_partitions(add_trailing(values, panel, features))
-    delivered = checkpoint(feed.winners(run.table(FEED_TABLE), panel))
+    delivered = checkpoint(feed.winners(run.feed, panel))
     unchanged_until = day_before(delivered, panel.date)
     refreshed = checkpoint(
         feed.refreshed_features(table.read(), delivered, panel, features, unchanged_until)

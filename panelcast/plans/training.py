@@ -28,7 +28,7 @@ from panelcast.settings import SettingsSource
 from panelcast.sources import files
 from panelcast.sources.experiment_log import RECORD_SCHEMA, ExperimentLog
 from panelcast.sources.scratch import checkpoint, staged
-from panelcast.sources.tables import small_table, write_csv
+from panelcast.sources.tables import small_table, write_csv, write_table
 from panelcast.threads import map_concurrently
 
 
@@ -87,16 +87,18 @@ def train_and_log(
     panel = run.panel
     models = train_members(run, table, kinds)
     _, holdout = split_at(table, panel.date, run.cutoff)
-    results = {}
-    for kind, model in models.items():
+
+    def score_and_log(kind: str) -> DataFrame:
+        model = models[kind]
         predicted = model.predict(holdout, "p").select(panel.row_id, panel.date, panel.target, "p")
         predicted = checkpoint(predicted)
         scores = predicted.agg(*measures(panel.target, "p", *FOLD_MEASURES)).first().asDict()
         _log_scores(run, kind, scores | {"holdout_days": run.settings.data.holdout_days}, stage)
         summary = {"n_train": F.lit(model.n_train).cast("bigint")}
         summary |= {name: F.lit(score).cast("double") for name, score in scores.items()}
-        results[kind] = predicted.withColumns(summary)
-    return results
+        return predicted.withColumns(summary)
+
+    return dict(zip(kinds, map_concurrently(run.spark, score_and_log, kinds), strict=True))
 
 
 def backtest_and_log(run: Run, table: DataFrame, stage: str | None = None) -> DataFrame:
@@ -135,14 +137,19 @@ def rolling_backtest(
 def member_holdout_predictions(
     spark: SparkSession, data_dir: str, settings: SettingsSource = None
 ) -> DataFrame:
-    """Train and save all three model kinds, and put their holdout predictions side by side."""
+    """Train and save all three model kinds, and put their holdout predictions side by side.
+
+    They are stored as ``member_predictions/``. With that as ``data.predictions_path``, the blending
+    and diagnostic jobs work on these models.
+    """
     run = Run(spark, data_dir, settings)
     panel = run.panel
     with training_table(run) as table:
         models = train_members(run, table, MEMBERS)
         _, holdout = split_at(table, panel.date, run.cutoff)
         columns = [panel.row_id, panel.date, panel.target, *map(prediction_column, MEMBERS)]
-        return checkpoint(predict_members(holdout, models).select(*columns))
+        predictions = predict_members(holdout, models).select(*columns)
+        return write_table(predictions, run.output("member_predictions"))
 
 
 def full_refit_and_reload(

@@ -7,6 +7,7 @@ stored. A later start skips marked stages and redoes any that was cut short.
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from dataclasses import asdict, dataclass, replace
@@ -22,10 +23,13 @@ from panelcast.run import Run
 from panelcast.settings import SettingsSource
 from panelcast.sources import files
 from panelcast.sources.tables import CSV_OPTIONS, small_table
+from panelcast.threads import map_concurrently
 
 # The sections of the settings that stored results depend on.
 _DECISIVE = ("data", "features", "model", "blend", "forecast", "cv")
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Stage:
@@ -44,7 +48,8 @@ def _csv_rows(run: Run, path: str) -> int:
 
 def _saved_members(run: Run) -> int:
     paths = [training.model_path(run, member) for member in run.settings.blend.members]
-    return sum(load_if_readable(run.spark, path) is not None for path in paths)
+    models = map_concurrently(run.spark, lambda path: load_if_readable(run.spark, path), paths)
+    return sum(model is not None for model in models)
 
 
 STAGES = {
@@ -123,6 +128,7 @@ def _run_stages(run: Run, stages: Sequence[str]) -> list[str]:
     with ExitStack() as scratch:
         table = cache(lambda: scratch.enter_context(training.training_table(run)))
         for name in todo:
+            _log.info("starting the %s stage in %s", name, run.output_dir)
             STAGES[name].work(run, table, f"{token}-{name}")
             files.publish_json(run.spark, markers[name], {"run": token})
     return todo

@@ -9,7 +9,7 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from panelcast.functions.blending import blend
+from panelcast.functions.blending import blend, members_in, prediction_column
 from panelcast.functions.values import without_nan
 from panelcast.models.presets import resolve_kind
 from panelcast.operators.covariates import SideTables
@@ -27,9 +27,6 @@ from panelcast.sources import files
 from panelcast.sources.scratch import shared_root
 from panelcast.sources.tables import read_table
 
-FEED_TABLE = "sales_feed.parquet"
-PREDICTIONS_TABLE = "member_predictions.parquet"
-
 
 class Run:
     """One run of a job. Tables and dates are looked up when first needed, and only once."""
@@ -83,6 +80,22 @@ class Run:
         """Receipts by store and date."""
         return self.table(self.settings.data.trans_path)
 
+    @cached_property
+    def feed(self) -> DataFrame:
+        """Sales figures as the stores delivered them."""
+        return self.table(self.settings.data.feed_path)
+
+    @cached_property
+    def predictions(self) -> DataFrame:
+        """Stored predictions by row id, one column per member. Other columns are ignored."""
+        stored = self.table(self.settings.data.predictions_path)
+        return stored.select(self.panel.row_id, *map(prediction_column, members_in(stored.columns)))
+
+    @property
+    def members(self) -> list[str]:
+        """The models whose predictions are stored."""
+        return members_in(self.predictions.columns)
+
     @cached_property
     def sides(self) -> SideTables:
         """The side tables that the feature settings use; the others needn't exist."""
@@ -120,8 +133,8 @@ class Run:
 
     @cached_property
     def pairs(self) -> DataFrame:
-        """History rows with the predictions that outside models handed over for them."""
-        return pair_with_actuals(self.table(PREDICTIONS_TABLE), self.history, self.panel)
+        """History rows with the predictions that are stored for them."""
+        return pair_with_actuals(self.predictions, self.history, self.panel)
 
     @property
     def blend(self) -> Column:

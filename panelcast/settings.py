@@ -25,13 +25,20 @@ def _require_positive(section: str, **values: int) -> None:
 
 @dataclass(frozen=True)
 class DataSpec:
-    """Where the five inputs lie, relative to the data folder, and what their columns mean."""
+    """Where the input tables lie, relative to the data folder, and what their columns mean."""
 
     train_path: str = "daily_sales.parquet"
     test_path: str = "future_days.parquet"
     oil_path: str = "oil_prices.parquet"
     hol_path: str = "holiday_events.parquet"
     trans_path: str = "store_transactions.parquet"
+    lines_path: str = "csv_lines.parquet"
+    feed_path: str = "sales_feed.parquet"
+    predictions_path: str = "member_predictions.parquet"
+    old_logs_path: str = "run_log_files.parquet"
+    old_logs_sep: str = ","
+    runs_path: str = "run_records.parquet"
+    trials_path: str = "tuning_trials.parquet"
     id_cols: tuple[str, ...] = Panel.keys
     date_col: str = Panel.date
     target_col: str = Panel.target
@@ -90,7 +97,7 @@ class ModelSpec:
     """The model kind and what overrides its preset.
 
     Later sources win: the preset, ``params_<kind>``, then for ``kind`` alone the JSON file at
-    ``params_path`` and ``params``. ``max_trees`` and ``max_depth`` cap the outcome.
+    ``params_path`` and ``params``. ``max_trees``, ``max_depth`` and ``max_bins`` cap the outcome.
     """
 
     kind: str = "lgbm"
@@ -101,6 +108,7 @@ class ModelSpec:
     params_cat: Mapping[str, Any] = field(default_factory=dict)
     max_trees: int | None = None
     max_depth: int | None = None
+    max_bins: int | None = None
     parallel_fits: int = 4
 
     def __post_init__(self) -> None:

@@ -10,10 +10,13 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from panelcast.functions.blending import members_in, prediction_column
 from panelcast.panel import Panel
 
 OIL_PRICE = "dcoilwtico"
 TRANSACTIONS = "transactions"
+DELIVERY_ID = "delivery_id"
+RECEIVED_AT = "received_at"
 
 # RFC 4180 with a header line. White space is part of a value.
 CSV_OPTIONS = {
@@ -30,6 +33,8 @@ def column_types(panel: Panel) -> dict[str, str]:
     return {
         OIL_PRICE: "double",
         TRANSACTIONS: "bigint",
+        DELIVERY_ID: "bigint",
+        RECEIVED_AT: "timestamp_ntz",
         panel.row_id: "bigint",
         panel.date: "date",
         panel.store: "bigint",
@@ -50,8 +55,8 @@ def read_table(spark: SparkSession, path: str, panel: Panel) -> DataFrame:
     """
     if not is_csv(path):
         return spark.read.parquet(path)
-    types = column_types(panel)
     header = spark.read.options(**CSV_OPTIONS).csv(path).columns
+    types = column_types(panel) | {prediction_column(m): "double" for m in members_in(header)}
     schema = ", ".join(f"`{name}` {types.get(name, 'string')}" for name in header)
     return spark.read.options(**CSV_OPTIONS, mode="FAILFAST").schema(schema).csv(path)
 

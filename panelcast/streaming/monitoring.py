@@ -12,15 +12,15 @@ from panelcast.functions.blending import prediction_column
 from panelcast.functions.calendar import week_number
 from panelcast.functions.metrics import measures
 from panelcast.functions.values import zscore
-from panelcast.operators.feed import DELIVERY_ID, RECEIVED_AT
 from panelcast.operators.lookups import size_checked
 from panelcast.operators.ordering import top_k
 from panelcast.operators.scoring import pair_with_actuals
 from panelcast.panel import Panel
-from panelcast.run import PREDICTIONS_TABLE, Run
+from panelcast.run import Run
 from panelcast.settings import SettingsSource
 from panelcast.sources.scratch import checkpoint
 from panelcast.sources.stored import AppendOnlyTable, VersionedTable, add_unseen
+from panelcast.sources.tables import DELIVERY_ID, RECEIVED_AT
 from panelcast.streaming.runner import drain, keep_summary, panel_schema, read_feed, read_stream
 
 LEVEL_ROWS = 28
@@ -83,10 +83,10 @@ def stream_forecast_accuracy(
     ever too late, a stream-stream join would instead hold the whole history in its state store.
     """
     run = Run(spark, data_dir, settings)
-    panel, folder = run.panel, run.output("forecast_accuracy")
+    panel, data, folder = run.panel, run.settings.data, run.output("forecast_accuracy")
     members = ", ".join(f"{prediction_column(m)} double" for m in run.settings.blend.members)
-    predicted = read_stream(run, PREDICTIONS_TABLE, f"{panel.row_id} bigint, {members}")
-    sold = read_stream(run, run.settings.data.train_path, panel_schema(panel))
+    predicted = read_stream(run, data.predictions_path, f"{panel.row_id} bigint, {members}")
+    sold = read_stream(run, data.train_path, panel_schema(panel))
     predictions = predicted.select(panel.row_id, run.blend.alias("p")).dropna()
     actuals = sold.select(panel.row_id, panel.date, panel.target).dropna()
     halves = actuals.unionByName(predictions, allowMissingColumns=True)

@@ -8,12 +8,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from panelcast.functions.values import without_nan
-from panelcast.operators.feed import DELIVERY_ID, RECEIVED_AT
 from panelcast.panel import Panel
-from panelcast.run import FEED_TABLE, Run
+from panelcast.run import Run
 from panelcast.sources import files
 from panelcast.sources.stored import Combine, VersionedTable
-from panelcast.sources.tables import column_types, empty_table
+from panelcast.sources.tables import DELIVERY_ID, RECEIVED_AT, column_types, empty_table
 
 # By default, Spark ignores a file that is stamped over a week before the newest one it has seen.
 _ANY_AGE = "36500d"
@@ -23,10 +22,10 @@ _BEFORE_FIRST_BATCH = -1
 BatchHandler = Callable[[DataFrame, int], None]
 
 
-def panel_schema(panel: Panel) -> str:
-    """The declared schema of a stream of panel rows."""
+def panel_schema(panel: Panel, *leading: str) -> str:
+    """The declared schema of a stream of panel rows, after any ``leading`` columns."""
     types = column_types(panel)
-    columns = [panel.row_id, *panel.row_key, panel.target, panel.promotion]
+    columns = [*leading, panel.row_id, *panel.row_key, panel.target, panel.promotion]
     return ", ".join(f"{name} {types.get(name, 'string')}" for name in columns)
 
 
@@ -42,8 +41,8 @@ def read_stream(run: Run, table: str, schema: str) -> DataFrame:
 
 def read_feed(run: Run) -> DataFrame:
     """The stream of store deliveries."""
-    schema = f"{DELIVERY_ID} bigint, {RECEIVED_AT} timestamp_ntz, {panel_schema(run.panel)}"
-    return read_stream(run, FEED_TABLE, schema)
+    schema = panel_schema(run.panel, DELIVERY_ID, RECEIVED_AT)
+    return read_stream(run, run.settings.data.feed_path, schema)
 
 
 def drain(stream: DataFrame, folder: str, handle: BatchHandler) -> None:

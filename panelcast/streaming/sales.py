@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.calendar import week_number, week_start
-from panelcast.operators.feed import DELIVERY_ID, RECEIVED_AT, has_key, winners
+from panelcast.operators.feed import has_key, winners
 from panelcast.panel import Panel
 from panelcast.run import Run
 from panelcast.settings import SettingsSource
 from panelcast.sources.stored import Combine, VersionedTable, add_unseen
+from panelcast.sources.tables import DELIVERY_ID, RECEIVED_AT
 from panelcast.streaming.runner import drain, keep_summary, read_feed
 from panelcast.threads import together
 

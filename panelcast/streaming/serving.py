@@ -9,7 +9,7 @@ from panelcast.functions.arrays import array_mean, array_std, array_sum
 from panelcast.models.fitting import Model, is_saved
 from panelcast.models.multi_step import DirectForecaster
 from panelcast.operators.features import promotion_count
-from panelcast.operators.feed import DELIVERY_ID, RECEIVED_AT, winners
+from panelcast.operators.feed import winners
 from panelcast.operators.ordering import top_k
 from panelcast.panel import Panel
 from panelcast.plans.training import boosting
@@ -17,6 +17,7 @@ from panelcast.run import Run
 from panelcast.settings import SettingsSource
 from panelcast.sources.scratch import checkpoint
 from panelcast.sources.stored import AppendOnlyTable, VersionedTable
+from panelcast.sources.tables import DELIVERY_ID, RECEIVED_AT
 from panelcast.streaming.runner import drain, panel_schema, read_feed, read_stream
 
 # The longest window of the next-day features. Days are never withdrawn, so a day that has left

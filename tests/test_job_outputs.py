@@ -133,6 +133,25 @@ def test_strict_validation_fails_only_for_faulty_predictions(spark, awkward_dir,
     assert [row.passed for row in findings.collect()] == [True] * 3
 
 
+def test_predictions_of_any_models_can_be_scored_from_csv(spark, tmp_path):
+    history = [(n, day(n), 1, "A", 10.0, 0) for n in range(3)]
+    data_dir = made_up.write_tables(tmp_path, {"daily_sales": history})
+    (tmp_path / "mine.csv").write_text("sales,id,pred_old,pred_new\n0,0,4,12\n0,1,NaN,9\n0,7,1,1\n")
+    settings = settings_with(
+        data={"predictions_path": "mine.csv"}, blend={"members": ("old", "new"), "weights": ()}
+    )
+    scores = diagnostics.model_comparison(spark, data_dir, settings)
+    expected = [("old", 1, 6), ("new", 2, 1.5), ("blend", 1, 2)]
+    assert scores.select("model", "n_rows", "mae").collect() == expected
+
+
+def test_an_old_log_is_imported_straight_from_its_file(spark, tmp_path):
+    (tmp_path / "runs.csv").write_text("model;smape\nxgb;51.5\n")
+    settings = settings_with(data={"old_logs_path": "runs.csv", "old_logs_sep": ";"})
+    records = experiments.experiment_log_import(spark, str(tmp_path), settings)
+    assert records.select("model", "smape").collect() == [("xgb", 51.5)]
+
+
 def test_runs_are_logged_only_once(spark, awkward_dir, tmp_path):
     for _ in range(2):
         log = experiments.experiment_log_append(spark, awkward_dir, settings_with(tmp_path))

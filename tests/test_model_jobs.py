@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ import pytest
 from panelcast.catalog import equivalent_sql
 from panelcast.operators.checks import DataError, require_valid_forecast
 from panelcast.plans import forecasting, inspection, training
+from panelcast.plans.diagnostics import model_comparison
 from panelcast.sources.experiment_log import ExperimentLog
 from tests import made_up
 from tests.support import day, read_csv, run_sql, settings_with
@@ -87,6 +89,14 @@ def test_the_three_kinds_differ_and_all_beat_the_mean(members, bar):
     assert len(errors) == 3 and max(errors) < bar / 2
 
 
+def test_stored_member_predictions_feed_the_diagnostics(spark, sample_dir, members):
+    rows, paths = members
+    stored = str(Path(paths["cat"]).parents[1] / "member_predictions")
+    scores = model_comparison(spark, sample_dir, settings_with(data={"predictions_path": stored}))
+    errors = dict(scores.select("model", "rmse").collect())
+    assert errors["cat"] == pytest.approx(rmse(rows.sales, rows.pred_cat))
+
+
 def test_blend_search_scores_the_saved_models(spark, sample_dir, settings, members):
     rows, paths = members
     grid = forecasting.holdout_blend_search(spark, sample_dir, with_models(settings, paths))
