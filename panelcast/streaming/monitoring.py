@@ -41,11 +41,13 @@ def stream_sales_alerts(
     levels = size_checked(fixed.read())
     alerts = VersionedTable(spark, f"{folder}/table", week_number(RECEIVED_AT))
     score = zscore(F.col(panel.target), F.col("level_mean"), F.col("level_std"))
-    columns = [DELIVERY_ID, RECEIVED_AT, *panel.row_key, panel.target, "level_mean", "level_std"]
+    figure = [DELIVERY_ID, RECEIVED_AT, *panel.row_key, panel.target]
+    alert = [*figure, "level_mean", "level_std", score.alias("zscore")]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        unusual = batch.join(levels, list(panel.keys)).where(F.abs(score) > threshold)
-        alerts.merge(checkpoint(unusual.select(*columns, score.alias("zscore"))), add_unseen)
+        # Copies collapse first, so that a delivery sent countless times is no hot join key.
+        scored = batch.select(*figure).distinct().join(levels, list(panel.keys))
+        alerts.merge(checkpoint(scored.where(F.abs(score) > threshold).select(*alert)), add_unseen)
 
     drain(read_feed(run), folder, handle)
     return alerts.read().drop(RECEIVED_AT)
