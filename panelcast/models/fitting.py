@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from panelcast.functions.blending import prediction_column
 from panelcast.models.presets import Boosting
 from panelcast.operators.checks import DataError
-from panelcast.operators.encoding import Vocabulary, align
+from panelcast.operators.encoding import SHORT_VOCABULARY, Vocabulary, align
 from panelcast.sources import files
-from panelcast.sources.scratch import shared_root
+from panelcast.sources.scratch import checkpoint, shared_root
 
 _VECTOR = "_vector"
 _PREDICTION = "_prediction"
@@ -68,6 +68,8 @@ class InputLayout:
         """Add the input vector. Inputs are found by name and must be numeric; absent ones are 0."""
         codes = {name: vocabulary.code for name, vocabulary in self.vocabularies.items()}
         numeric = [codes.get(name, name) for name in self.columns]
+        if absent := [name for name in numeric if name not in encoded.columns]:
+            _log.warning("the rows lack model inputs, which are taken as 0: %s", absent)
         vector = array_to_vector(F.array(*numeric).cast("array<double>"))
         return align(encoded, numeric, keep=encoded.columns).withColumn(_VECTOR, vector)
 
@@ -212,9 +214,14 @@ def training_set(
     """Complete rows as vectors, with the ``keep`` columns, cached until the block ends.
 
     MLlib reads its input three times before the first tree, so the cache pays off even for one fit.
-    It keeps its lineage, and what a lost executor held is recomputed.
+    What a lost executor held is recomputed. Boosting pairs rows with their residuals by position,
+    so the rows should come from a stored table, which gives them in the same order every time.
     """
-    vectors = layout.assemble(layout.encode(rows)).select(_VECTOR, label, *keep).persist()
+    vectors = layout.assemble(layout.encode(rows)).select(_VECTOR, label, *keep)
+    if max(layout.category_counts().values(), default=0) > SHORT_VOCABULARY:
+        # A long vocabulary may be joined by a shuffle, whose row order differs between attempts.
+        vectors = checkpoint(vectors)
+    vectors.persist()
     try:
         yield TrainingSet.of(layout, vectors, label)
     finally:

@@ -35,8 +35,9 @@ from panelcast.threads import map_concurrently
 @contextmanager
 def training_table(run: Run) -> Iterator[DataFrame]:
     """The complete feature rows: the stored table if the settings name one, else built once."""
-    if stored := run.settings.features.table_path:
-        yield run.spark.read.parquet(run.output(stored))
+    spec = run.settings.features
+    if spec.table_path:
+        yield run.spark.read.parquet(run.output(spec.table_path)).drop(*spec.exclude)
     else:
         with staged(training_features(run)) as table:
             yield table

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.models.fitting import load_if_readable
-from panelcast.plans import forecasting, training
+from panelcast.plans import forecasting, reports, training
 from panelcast.run import Run
 from panelcast.settings import SettingsSource
 from panelcast.sources import files
@@ -64,7 +64,7 @@ STAGES = {
         _saved_members,
     ),
     "report": Stage(
-        lambda run, table, label: forecasting.error_report(run),
+        lambda run, table, label: reports.error_report(run),
         lambda run: run.spark.read.parquet(run.output("report/scored_holdout")).count(),
     ),
     "forecast": Stage(

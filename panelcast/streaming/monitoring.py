@@ -14,7 +14,7 @@ from panelcast.functions.metrics import measures
 from panelcast.functions.values import zscore
 from panelcast.operators.lookups import size_checked
 from panelcast.operators.ordering import top_k
-from panelcast.operators.scoring import pair_with_actuals
+from panelcast.operators.scoring import REPORT_MEASURES, pair_with_actuals
 from panelcast.panel import Panel
 from panelcast.run import Run
 from panelcast.settings import SettingsSource
@@ -94,8 +94,7 @@ def stream_forecast_accuracy(
     halves = actuals.unionByName(predictions, allowMissingColumns=True)
 
     def score_days(rows: DataFrame) -> DataFrame:
-        names = ["n_rows", "bias", "rmse", "mae", "smape_eps"]
-        return rows.groupBy(panel.date).agg(*measures(panel.target, "p", *names))
+        return rows.groupBy(panel.date).agg(*measures(panel.target, "p", *REPORT_MEASURES))
 
     arrivals = AppendOnlyTable(spark, f"{folder}/arrivals")
     paired = VersionedTable(spark, f"{folder}/pairs", week_number(panel.date))

@@ -10,7 +10,7 @@ import pytest
 
 from panelcast.catalog import equivalent_sql
 from panelcast.operators.checks import DataError, require_valid_forecast
-from panelcast.plans import forecasting, inspection, training
+from panelcast.plans import forecasting, inspection, reports, training
 from panelcast.plans.diagnostics import model_comparison
 from panelcast.sources.experiment_log import ExperimentLog
 from tests import made_up
@@ -99,7 +99,7 @@ def test_stored_member_predictions_feed_the_diagnostics(spark, sample_dir, membe
 
 def test_blend_search_scores_the_saved_models(spark, sample_dir, settings, members):
     rows, paths = members
-    grid = forecasting.holdout_blend_search(spark, sample_dir, with_models(settings, paths))
+    grid = reports.holdout_blend_search(spark, sample_dir, with_models(settings, paths))
     grid = frame(grid.orderBy("step"))
     blends = [w * rows.pred_lgbm + (1 - w) * rows.pred_xgb for w in np.linspace(0, 1, 21)]
     assert grid.rmse.tolist() == pytest.approx([rmse(rows.sales, blend) for blend in blends])
@@ -124,7 +124,7 @@ def test_a_missing_member_fails_forecast_and_report(spark, sample_dir, settings,
     with pytest.raises(FileNotFoundError):
         forecasting.forecast_future_sales(spark, sample_dir, lacking)
     with pytest.raises(LookupError, match="xgb"):
-        forecasting.holdout_error_report(spark, sample_dir, lacking)
+        reports.holdout_error_report(spark, sample_dir, lacking)
     assert list(tmp_path.iterdir()) == []
 
 
@@ -136,7 +136,7 @@ def test_invalid_forecasts_are_refused(spark, value):
 
 def test_error_report_adds_up(spark, sample_dir, settings, members, bar, tmp_path):
     two_models = with_models(settings, {kind: members[1][kind] for kind in ("xgb", "lgbm")})
-    report = frame(forecasting.holdout_error_report(spark, sample_dir, two_models))
+    report = frame(reports.holdout_error_report(spark, sample_dir, two_models))
     scored = frame(spark.read.parquet(str(tmp_path / "report/scored_holdout")))
     models = report[report.dimension == "model"].set_index("segment")
     known = """
@@ -159,7 +159,7 @@ def test_error_report_adds_up(spark, sample_dir, settings, members, bar, tmp_pat
 
 def test_error_report_refuses_an_empty_history(spark, empty_dir, settings, members):
     with pytest.raises(DataError, match="empty"):
-        forecasting.holdout_error_report(spark, empty_dir, with_models(settings, members[1]))
+        reports.holdout_error_report(spark, empty_dir, with_models(settings, members[1]))
 
 
 def test_full_refit_predicts_the_same_after_reloading(spark, sample_dir, settings, expected):
@@ -196,6 +196,9 @@ def test_group_features_of_the_series_itself_are_redundant(spark, sample_dir, se
         "store_family_28_mean": "rmean_28",
         "store_family_7_std": "rstd_7",
     }
+    lean = replace(settings.features, exclude=tuple(rows.feature[rows.is_redundant]))
+    rest = frame(inspection.feature_redundancy(spark, sample_dir, replace(settings, features=lean)))
+    assert len(rest) == 34 and not rest.is_redundant.any()
 
 
 def test_learning_curve_ends_at_the_whole_models_error(spark, sample_dir, settings, members):

@@ -13,9 +13,10 @@ from panelcast.models.fitting import InputLayout, Model, fit_model, load_if_read
 from panelcast.models.per_group import CUTS, fit_per_group
 from panelcast.models.presets import PRESETS, Boosting, boosting_for, resolve_kind
 from panelcast.operators.checks import DataError
+from panelcast.operators.lookups import BROADCAST_LIMIT
 from panelcast.operators.splits import rolling_folds
 from panelcast.settings import BacktestSpec, ModelSpec
-from tests.support import column, day, panel_of
+from tests.support import column, day, panel_of, session_conf
 
 STUMP = Boosting(n_estimators=1, max_depth=1, learning_rate=0.1)
 
@@ -95,6 +96,16 @@ def test_a_fit_on_some_inputs_equals_one_that_never_had_the_others(alternating):
             assert alone.predict(sliced.predict(alternating, "p"), "q").where("p != q").isEmpty()
 
 
+def test_a_vocabulary_too_large_to_broadcast_gives_a_sound_model(spark):
+    rows = spark.range(18_000).selectExpr(
+        "if(id % 3 = 0, 'hot', format_string('F%05d', id)) AS family", "if(id % 3 = 0, 9d, 1d) AS y"
+    )
+    with session_conf(spark, {BROADCAST_LIMIT: "-1"}):
+        model = fit_model(rows, ["family"], "y", replace(STUMP, max_bins=13_000))
+        assert model.layout.category_counts() == {"family": 12_001}
+        assert model.predict(rows, "p").where("p != y").isEmpty()
+
+
 def test_missing_or_damaged_models_count_as_absent(spark, tmp_path):
     assert load_if_readable(spark, str(tmp_path)) is None
     with pytest.raises(FileNotFoundError):
