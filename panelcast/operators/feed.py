@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.operators.splits import remaining_history
-from panelcast.operators.windows import Trailing, add_trailing
+from panelcast.operators.windows import Trailing, add_trailing, narrowed_to_series
 from panelcast.panel import Panel
 from panelcast.sources.tables import DELIVERY_ID, RECEIVED_AT
 
@@ -60,11 +60,12 @@ def refreshed_features(
 ) -> DataFrame:
     """The feature rows that winning deliveries affect: in each series, all from its earliest on.
 
-    No delivery may be dated on or before ``unchanged_until``. Rows much older than that are
-    neither shuffled nor recomputed.
+    No delivery may be dated on or before ``unchanged_until``. Rows much older than that, and series
+    without deliveries, are neither shuffled nor recomputed.
     """
     columns = [*panel.row_key, panel.target]
-    kept = remaining_history(stored.select(*columns), delivered, panel, unchanged_until)
+    affected = narrowed_to_series(stored.select(*columns), delivered, panel)
+    kept = remaining_history(affected, delivered, panel, unchanged_until)
     merged = kept.withColumn("_delivered", F.lit(False)).unionByName(
         delivered.select(*columns, F.lit(True).alias("_delivered"))
     )

@@ -66,16 +66,16 @@ def forecast_with(lines: DataFrame, predict: Predict) -> DataFrame:
     the fields of the future row, and the previous seven values as the array ``last_week``.
     """
     lines = checkpoint(lines)
-    columns = lines.columns
     steps = lines.agg(F.max(F.size("ahead"))).first()[0] or 0
     values, slot = F.col("values"), F.col("slot")
+    last_week = _week_before(values, slot)
+    filled = _fill(values, slot, floor_at_zero(F.col("_forecast")))
+    advanced = [filled.alias(name) if name == "values" else F.col(name) for name in lines.columns]
     for step in range(1, steps + 1):
         # A series with a shorter horizon repeats its last step, which changes nothing.
         row = F.element_at("ahead", F.least(F.lit(step), F.size("ahead")))
-        asked = lines.withColumn("_row", row).select(*columns, "_row.*")
-        answered = predict(asked.withColumn(LAST_WEEK, _week_before(values, slot)), "_forecast")
-        filled = _fill(values, slot, floor_at_zero(F.col("_forecast")))
-        lines = answered.withColumn("values", filled).select(*columns)
+        asked = lines.withColumn("_row", row).select("*", "_row.*").withColumn(LAST_WEEK, last_week)
+        lines = predict(asked, "_forecast").select(*advanced)
         if step % _STEPS_PER_CHECKPOINT == 0 or step == steps:
             lines = checkpoint(lines)
     return lines

@@ -95,22 +95,27 @@ def with_lookback(rows: DataFrame, panel: Panel, after: dt.date, lookback: int)
 
     Lags count rows, so no date filter alone is safe for a series with gaps. Most series find their
     rows within a little more than ``lookback`` days; only the others get their older history too.
-    Those are named by hash bucket, which bounds the broadcast at two million integers. A shared
-    bucket merely lets a series through that didn't need it.
     """
     date = F.col(panel.date)
     start = after - dt.timedelta(days=lookback + lookback // 4 + WEEK)
-    bucket = F.pmod(F.hash(*panel.keys), F.lit(_SERIES_BUCKETS))
     recent = rows.where(date > start)
     short = (
         recent.groupBy(*panel.keys)
-        .agg(F.count_if(date <= after).alias("_earlier"))
-        .where(F.col("_earlier") < lookback)
-        .select(bucket.alias("_bucket"))
-        .distinct()
+        .agg(F.count_if(date <= after).alias("_earlier"), F.max(date).alias("_last"))
+        .where((F.col("_earlier") < lookback) & (F.col("_last") > after))
     )
-    older = rows.where(date <= start).join(F.broadcast(short), bucket == F.col("_bucket"), "semi")
-    return recent.unionByName(older)
+    return recent.unionByName(narrowed_to_series(rows.where(date <= start), short, panel))
+
+
+def narrowed_to_series(rows: DataFrame, wanted: DataFrame, panel: Panel) -> DataFrame:
+    """The rows of every series in ``wanted``, and possibly of some others, without a shuffle.
+
+    Series are named by hash bucket, which bounds the broadcast at two million integers. A shared
+    bucket merely lets a series through that wasn't asked for.
+    """
+    bucket = F.pmod(F.hash(*panel.keys), F.lit(_SERIES_BUCKETS))
+    buckets = wanted.select(bucket.alias("_bucket")).distinct()
+    return rows.join(F.broadcast(buckets), bucket == F.col("_bucket"), "semi")
 
 
 def days_back(panel: Panel, oldest: int, newest: int) -> WindowSpec:

@@ -10,7 +10,7 @@ from panelcast.run import Run
 from panelcast.settings import SettingsSource, TuningSpec
 from panelcast.sources.experiment_log import ExperimentLog, parse_log_files, read_log_files
 from panelcast.sources.scratch import checkpoint
-from panelcast.sources.tables import is_csv, write_table
+from panelcast.sources.tables import is_csv, write_json_lines, write_table
 
 
 def experiment_log_import(
@@ -68,7 +68,7 @@ def tuning_best_trials(
     run = Run(spark, data_dir, settings)
     best = checkpoint(best_trials(run.table(run.settings.data.trials_path), run.settings.cv.splits))
     published = best.select("study_id", F.struct(*TUNED_PARAMS).alias("params"))
-    published.write.mode("overwrite").json(run.output("best_settings"))
+    write_json_lines(published, run.output("best_settings"))
     return best
 
 

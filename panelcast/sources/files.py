@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import posixpath
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
@@ -33,6 +34,19 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Raise ``FileExistsError`` unless the path is free or holds only what a Spark write leaves.
+
+    An overwrite clears its whole folder, so a mistaken output path must not get that far.
+    """
+    system, location = _locate(spark, path)
+    if system.exists(location):
+        escaped = re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+        _, written_by_spark = _locate(spark, f"{escaped}/{{part-,.part-,_,._}}*")
+        if len(system.globStatus(written_by_spark) or ()) < len(system.listStatus(location)):
+            raise FileExistsError(f"{path} holds something other than an earlier result")
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """The value in a small JSON file. Raises ``FileNotFoundError`` if there is none."""
     system, location = _locate(spark, path)

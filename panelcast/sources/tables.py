@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from panelcast.functions.blending import members_in, prediction_column
 from panelcast.panel import Panel
+from panelcast.sources.files import require_replaceable
 
 OIL_PRICE = "dcoilwtico"
 TRANSACTIONS = "transactions"
@@ -72,15 +73,23 @@ def parquet_writer(rows: DataFrame) -> DataFrameWriter:
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write the rows as Parquet in place of an earlier result, and return them as stored."""
+    require_replaceable(rows.sparkSession, path)
     parquet_writer(rows).mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write the rows as headered CSV in place of an earlier result, one file per partition."""
+    require_replaceable(rows.sparkSession, path)
     rows.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
+def write_json_lines(rows: DataFrame, path: str) -> None:
+    """Write the rows as one JSON object per line, in place of an earlier result."""
+    require_replaceable(rows.sparkSession, path)
+    rows.write.mode("overwrite").json(path)
+
+
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows, which the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)

@@ -1,5 +1,6 @@
 """What jobs leave on storage, and how they behave when run again."""
 
+import datetime as dt
 import json
 
 import pyarrow as pa
@@ -111,6 +112,18 @@ def test_refreshed_features_equal_a_full_rebuild(spark, awkward_dir, tmp_path):
         assert_same_rows(stored.toArrow(), rebuilt)
 
 
+def test_a_refresh_returns_only_the_corrected_series_from_its_correction_on(spark, tmp_path):
+    history = [(n * 2 + s, day(n), s, "A", 1.0, 0) for n in range(10) for s in (0, 1)]
+    correction = (1, dt.datetime(2021, 4, 1), None, day(7), 1, "A", 8.0, None)
+    tables = {"daily_sales": history, "sales_feed": [correction] * 2}
+    refreshed = ingest.feature_table_refresh(spark, made_up.write_tables(tmp_path, tables))
+    assert refreshed.orderBy("date").select("store_nbr", "sales", "rmean_7").collect() == [
+        (1, 8, 1),
+        (1, 1, 2),
+        (1, 1, 2),
+    ]
+
+
 def test_error_tables_are_written_as_csv(spark, awkward_dir, tmp_path):
     errors = diagnostics.errors_by_segment(spark, awkward_dir, settings_with(tmp_path)).collect()
     for dimension in ("family", "store", "dow"):

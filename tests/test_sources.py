@@ -14,8 +14,8 @@ from panelcast import Panel
 from panelcast.sources import files, scratch
 from panelcast.sources.experiment_log import ExperimentLog, parse_log_files, read_log_files
 from panelcast.sources.stored import AppendOnlyTable, VersionedTable, read_versioned, unused_folders
-from panelcast.sources.tables import read_table, write_csv
-from tests.support import assert_same_rows, column, panel_of
+from panelcast.sources.tables import read_table, write_csv, write_json_lines, write_table
+from tests.support import assert_same_rows, column, panel_of, read_csv
 
 
 def failing(rows, name):
@@ -40,6 +40,25 @@ def test_csv_columns_are_typed_by_name_and_a_bad_date_fails(spark, tmp_path):
         read_table(spark, str(path), Panel()).collect()
 
 
+@pytest.mark.parametrize("write", [write_csv, write_json_lines, write_table])
+def test_a_result_replaces_an_earlier_one_but_no_other_files(spark, tmp_path, write):
+    folder = tmp_path / "May results"
+    for _ in range(2):
+        write(spark.range(3), str(folder))
+    notes = folder / "notes.txt"
+    notes.write_text("kept")
+    for taken in (folder, notes):
+        with pytest.raises(FileExistsError):
+            write(spark.range(3), str(taken))
+    assert notes.read_text() == "kept"
+
+
+def test_a_folder_whose_name_looks_like_a_pattern_can_be_rewritten(spark, tmp_path):
+    for size in (3, 2):
+        write_csv(spark.range(size), str(tmp_path / "run [1]"))
+    assert len(read_csv(tmp_path / "run [1]")) == 2
+
+
 def test_paths_and_markers(spark, tmp_path):
     assert files.under("hdfs://cluster/out", "models") == "hdfs://cluster/out/models"
     assert files.under("/out", "hdfs://cluster/log") == "hdfs://cluster/log"
