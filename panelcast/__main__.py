@@ -22,6 +22,7 @@ _JOB_OPTIONS = {
     "study_name": {"help": "tune_hyperparameters: the study to run or resume"},
     "storage": {"help": "tune_hyperparameters: the folder of studies"},
     "n_trials": {"type": int, "help": "tune_hyperparameters: the size of the study"},
+    "from_log": {"action": "store_true", "help": "experiment_leaderboard: rank the output's log"},
     "tuner": {"type": int, "help": "shared_adaptive_tuning: run only this tuner"},
 }
 

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.operators.experiments import TUNED_PARAMS, best_trials, leaderboard, open_trials
 from panelcast.run import Run
 from panelcast.settings import SettingsSource, TuningSpec
-from panelcast.sources.experiment_log import ExperimentLog, parse_log_files, read_log_files
+from panelcast.sources.experiment_log import parse_log_files, read_log_files
 from panelcast.sources.scratch import checkpoint
 from panelcast.sources.tables import is_csv, write_json_lines, write_table
 
@@ -36,7 +36,7 @@ def experiment_log_append(
     log already has are left out.
     """
     run = Run(spark, data_dir, settings)
-    log = ExperimentLog(spark, run.output(run.settings.log.path))
+    log = run.log
     records = run.table(run.settings.data.runs_path).distinct()
     logged = log.read()
     if "run_id" in logged.columns:
@@ -44,18 +44,23 @@ def experiment_log_append(
     is_backtest = F.col("cv_log_path").isNotNull()
     log.append(records.where(~is_backtest).drop("cv_log_path"))
     log.append(records.where(is_backtest))
-    params = F.from_json("model_params", "n_estimators int, learning_rate double")
+    params = _logged_params().dropFields("max_depth")
     leading = ["run_id", "project", "model", "model_params"]
     others = [name for name in records.columns if name not in leading]
     return log.read().withColumn("params", params).select(*leading, "params.*", *others)
 
 
 def experiment_leaderboard(
-    spark: SparkSession, data_dir: str, settings: SettingsSource = None
+    spark: SparkSession, data_dir: str, settings: SettingsSource = None, from_log: bool = False
 ) -> DataFrame:
-    """Find the best run of each project, model kind and way of validating."""
+    """Find the best run of each project, model kind and way of validating.
+
+    The runs are the data folder's run records or, with ``from_log``, all in the experiment log.
+    """
     run = Run(spark, data_dir, settings)
-    return leaderboard(run.table(run.settings.data.runs_path))
+    if not from_log:
+        return leaderboard(run.table(run.settings.data.runs_path))
+    return leaderboard(run.log.read().withColumn("model_params", _logged_params()))
 
 
 def tuning_best_trials(
@@ -84,3 +89,8 @@ def tuning_resume_plan(
     """
     run = Run(spark, data_dir, settings)
     return open_trials(run.table(run.settings.data.trials_path), run.settings.cv.splits, n_trials)
+
+
+def _logged_params() -> Column:
+    """The main model settings, from the JSON text that the log stores them as."""
+    return F.from_json("model_params", "n_estimators int, max_depth int, learning_rate double")

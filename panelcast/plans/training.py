@@ -6,6 +6,7 @@ Holdout and fold scores are one step ahead: a row's features hold the true sales
 from __future__ import annotations
 
 import json
+import time
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict
@@ -26,7 +27,7 @@ from panelcast.plans.features import training_features
 from panelcast.run import Run
 from panelcast.settings import SettingsSource
 from panelcast.sources import files
-from panelcast.sources.experiment_log import RECORD_SCHEMA, ExperimentLog
+from panelcast.sources.experiment_log import RECORD_SCHEMA
 from panelcast.sources.scratch import checkpoint, staged
 from panelcast.sources.tables import small_table, write_csv, write_table
 from panelcast.threads import map_concurrently
@@ -60,11 +61,6 @@ def model_path(run: Run, kind: str) -> str:
     return run.output(run.settings.blend.model_paths.get(kind, f"models/{kind}"))
 
 
-def experiment_log(run: Run) -> ExperimentLog:
-    """The log that this run's scores go to."""
-    return ExperimentLog(run.spark, run.output(run.settings.log.path))
-
-
 def train_members(run: Run, table: DataFrame, kinds: Sequence[str]) -> dict[str, Model]:
     """Fit each kind on the rows up to the cutoff, and save it under its own name."""
     learners = {kind: boosting(run, kind) for kind in kinds}
@@ -178,6 +174,7 @@ def _log_scores(run: Run, kind: str, scores: Mapping[str, Any], stage: str | Non
     """Append one record. That of a workflow ``stage`` is logged once, even if it is redone."""
     settings = run.settings
     record = {
+        "run_id": time.time_ns(),
         "project": settings.log.project,
         "dataset": run.input(settings.data.train_path),
         "target": run.panel.target,
@@ -191,5 +188,5 @@ def _log_scores(run: Run, kind: str, scores: Mapping[str, Any], stage: str | Non
         "stage": stage,
         **scores,
     }
-    rows = small_table(run.spark, [record], f"{RECORD_SCHEMA}, stage string")
-    experiment_log(run).append(rows, name=f"{stage}-{kind}" if stage else None)
+    rows = small_table(run.spark, [record], RECORD_SCHEMA)
+    run.log.append(rows, name=f"{stage}-{kind}" if stage else None)

@@ -87,7 +87,7 @@ def configured_run(
     """
     run = Run(spark, data_dir, settings)
     token, done = _run_token(run), _run_stages(run, stages)
-    log = training.experiment_log(run).read()
+    log = run.log.read()
     labels = F.col("stage") if "stage" in log.columns else F.lit(None)
     logged = log.agg(*[F.count_if(labels == f"{token}-{s}").alias(s) for s in STAGES]).first()
     rows = [

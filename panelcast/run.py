@@ -24,6 +24,7 @@ from panelcast.operators.splits import (
 )
 from panelcast.settings import Settings, SettingsSource, load_settings
 from panelcast.sources import files
+from panelcast.sources.experiment_log import ExperimentLog
 from panelcast.sources.scratch import shared_root
 from panelcast.sources.tables import read_table
 
@@ -51,6 +52,11 @@ class Run:
         """A path in the output folder."""
         return files.under(self.output_dir, path)
 
+    @property
+    def log(self) -> ExperimentLog:
+        """The experiment log that this run's scores go to."""
+        return ExperimentLog(self.spark, self.output(self.settings.log.path))
+
     def table(self, path: str) -> DataFrame:
         """A table of the data folder, with NaN turned into null."""
         return without_nan(read_table(self.spark, self.input(path), self.panel))

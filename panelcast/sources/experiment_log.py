@@ -33,7 +33,10 @@ RECORD_TYPES = {
     "notes": "string",
     "cv_log_path": "string",
 }
-RECORD_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in RECORD_TYPES.items())
+
+# Unlike imported records, the library's own also have an id and name their workflow stage.
+_OWN_TYPES = {"run_id": "bigint", **RECORD_TYPES, "stage": "string"}
+RECORD_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in _OWN_TYPES.items())
 
 _CSV_TYPES = {**RECORD_TYPES, "timestamp": "timestamp_ntz"}
 _SEPARATORS = (",", ";")

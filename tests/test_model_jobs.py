@@ -12,6 +12,7 @@ from panelcast.catalog import equivalent_sql
 from panelcast.operators.checks import DataError, require_valid_forecast
 from panelcast.plans import forecasting, inspection, reports, training
 from panelcast.plans.diagnostics import model_comparison
+from panelcast.plans.experiments import experiment_leaderboard
 from panelcast.sources.experiment_log import ExperimentLog
 from tests import made_up
 from tests.support import day, read_csv, run_sql, settings_with
@@ -69,6 +70,8 @@ def test_training_scores_saves_and_logs(spark, sample_dir, expected, bar, tmp_pa
     [record] = ExperimentLog(spark, str(tmp_path / "experiment_log")).read().collect()
     assert (record.model, record.rmse, record.holdout_days) == ("lgbm", scores[1], 28)
     assert json.loads(record.model_params)["learning_rate"] == 0.05
+    best = experiment_leaderboard(spark, sample_dir, settings_with(tmp_path), from_log=True).first()
+    assert (best.run_id, best.validation, best.n_estimators) == (record.run_id, "holdout", 5)
     saved = json.loads((tmp_path / "models/lgbm/model.json").read_text())
     assert saved["categories"] == {"family": expected.family[expected.trains].nunique()}
 
