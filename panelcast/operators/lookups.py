@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,51 @@ DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 _log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class Lookup:
+    """A table with one row per key that has been computed once, and whether it may be broadcast."""
+
+    table: DataFrame
+    small: bool
+
+    @classmethod
+    def of(cls, table: DataFrame) -> Lookup:
+        """Checkpoint the table and measure it against the broadcast limit."""
+        limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT, str(DEFAULT_BROADCAST_LIMIT)))
+        table = checkpoint(table)
+        size = table.agg(F.sum(_bytes(F.struct(*table.columns), table.schema))).first()[0] or 0
+        if size > limit:
+            _log.info("shuffling to join %s: %d bytes exceed the limit", table.columns, size)
+        return cls(table, size <= limit)
+
+    def named(self, *columns: str) -> Lookup:
+        """The same rows under other column names."""
+        return Lookup(self.table.toDF(*columns), self.small)
+
+    def attach(self, rows: DataFrame, on: Sequence[str], spread: Sequence[str]) -> DataFrame:
+        """Left-join the table to the rows, however many of them share a key.
+
+        A large table is joined on the key and a salt drawn from the ``spread`` columns, which
+        should tell rows apart. Each of its rows is copied only to the salts that ask for it, so
+        rare keys aren't multiplied. That takes a second pass over the rows' key columns.
+        """
+        if self.small:
+            return rows.join(F.broadcast(self.table), list(on), "left")
+        salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salt = spare_name(rows, "salt")
+        salted = rows.withColumn(salt, F.pmod(F.xxhash64(*spread), F.lit(salts)))
+        copies = salted.select(*on, salt).distinct().join(self.table.hint("merge"), list(on))
+        return salted.join(copies.hint("merge"), [*on, salt], "left").drop(salt)
+
+
+def spare_name(rows: DataFrame, stem: str) -> str:
+    """A name for a working column that none of the rows' columns has."""
+    taken, name = {column.lower() for column in rows.columns}, f"_{stem}"
+    while name in taken:
+        name += "_"
+    return name
+
+
 def size_checked(lookup: DataFrame) -> DataFrame:
     """Compute a table once, and mark it for broadcast only if it measures small.
 
@@ -24,13 +70,8 @@ def size_checked(lookup: DataFrame) -> DataFrame:
     sort-merge join instead. Having been checkpointed, it enters that join as a plain shuffle,
     which is the shape in which adaptive execution can split a hot key over many tasks.
     """
-    limit = int(lookup.sparkSession.conf.get(BROADCAST_LIMIT, str(DEFAULT_BROADCAST_LIMIT)))
-    lookup = checkpoint(lookup)
-    size = lookup.agg(F.sum(_bytes(F.struct(*lookup.columns), lookup.schema))).first()[0] or 0
-    if size <= limit:
-        return F.broadcast(lookup)
-    _log.info("shuffling to join %s: %d bytes exceed %s", lookup.columns, size, BROADCAST_LIMIT)
-    return lookup.hint("merge")
+    measured = Lookup.of(lookup)
+    return F.broadcast(measured.table) if measured.small else measured.table.hint("merge")
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
