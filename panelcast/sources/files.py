@@ -34,6 +34,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def make_folder(spark: SparkSession, folder: str) -> str:
+    """Create the folder if need be, and return its full URI, which means the same on any machine."""
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def require_replaceable(spark: SparkSession, path: str) -> None:
     """Raise ``FileExistsError`` unless the path is free or holds only what a Spark write leaves.
 
