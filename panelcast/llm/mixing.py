@@ -13,6 +13,9 @@ from panelcast.operators.lookups import Lookup, spare_name
 from panelcast.operators.ordering import with_position
 from panelcast.sources.scratch import checkpoint
 
+# A source tries only as many seeds as take about this many draws over all its documents.
+_DRAWS_PER_SOURCE = 1 << 18
+
 
 @dataclass(frozen=True)
 class MixSpec:
@@ -20,14 +23,14 @@ class MixSpec:
 
     ``weights`` maps sources to weights, with 0 for any other source. Or it is a sequence that is
     dealt, repeating, to the sources in code point order, null last. The sources share ``budget``
-    times all words, but none gets over ``max_repeats`` times its own. Each source uses whichever
-    of ``draws`` hash seeds brings it closest to its target, which matters for small sources.
+    times all words, but none gets over ``max_repeats`` times its own. A small source uses
+    whichever of up to ``draws`` hash seeds brings it closest to its target; a large one needs one.
     """
 
     weights: Mapping[str | None, float] | Sequence[float]
     budget: float = 1.0
     max_repeats: float = 2.0
-    draws: int = 32
+    draws: int = 1024
     seed: int = 42
 
     def __post_init__(self) -> None:
@@ -58,18 +61,24 @@ def document_sizes(docs: DataFrame) -> DataFrame:
 
 def source_rates(sizes: DataFrame, spec: MixSpec) -> DataFrame:
     """Per ``source``: ``source_size``, ``target`` words, repetition ``rate`` and hash ``seed``."""
-    totals = checkpoint(sizes.groupBy("source").agg(F.sum("size").alias("source_size")))
+    seeds = F.least(F.ceil(_DRAWS_PER_SOURCE / F.count("*")), F.lit(spec.draws)).alias("seeds")
+    totals = checkpoint(sizes.groupBy("source").agg(F.sum("size").alias("source_size"), seeds))
     weighted = _with_weights(totals, spec.weights)
     size, target = F.col("source_size"), _target(weighted, spec)
     rate = F.coalesce(F.try_divide(target, size), F.lit(0.0))
-    rates = weighted.select("source", size, target.alias("target"), rate.alias("rate"))
+    rates = weighted.select("source", size, target.alias("target"), rate.alias("rate"), "seeds")
 
-    seeds, rate = range(spec.seed, spec.seed + spec.draws), F.col("plan.rate")
-    taken = [F.sum(F.col("size") * _copies(rate, F.lit(seed))) for seed in seeds]
-    tried = _attach(sizes, rates, "plan").groupBy("source", "plan").agg(F.array(*taken).alias("by"))
-    misses = F.transform("by", lambda words: F.abs(words - F.col("plan.target")))
-    best = F.array_position(misses, F.array_min(misses)) - 1 + spec.seed
-    return tried.select("source", "plan.*", best.alias("seed"))
+    seed = F.explode(F.sequence(F.lit(spec.seed), spec.seed + F.col("plan.seeds") - 1))
+    figures = ["source", "source_size", "target", "rate"]
+    taken = F.sum(F.col("size") * _copies(F.col("rate"), F.col("seed")))
+    return (
+        _attach(sizes, rates, "plan")
+        .select("doc_id", "size", "source", "plan.*", seed.alias("seed"))
+        .groupBy(*figures, "seed")
+        .agg(F.abs(taken - F.col("target")).alias("miss"))
+        .groupBy(*figures)
+        .agg(F.min_by("seed", F.struct("miss", "seed")).alias("seed"))
+    )
 
 
 def emit_copies(rows: DataFrame, rates: DataFrame, name: str, keep_all: bool = False) -> DataFrame:
@@ -117,7 +126,10 @@ def _target(weighted: DataFrame, spec: MixSpec) -> Column:
     while True:
         full = weight * level >= ceiling
         words, held, open_weight, now_full = weighted.agg(
-            F.sum(size), F.sum(F.when(full, ceiling)), F.sum(F.when(~full, weight)), F.count_if(full)
+            F.sum(size),
+            F.sum(F.when(full, ceiling)),
+            F.sum(F.when(~full, weight)),
+            F.count_if(full),
         ).first()
         if now_full <= was_full or not open_weight:
             return F.least(weight * level, ceiling)
