@@ -141,8 +141,9 @@ def _sort_keys(
             rows = batch.filter(pc.equal(batch["width"], width))
             matrix = _matrix(rows["unit"])
             for sweep in passes:
-                directions = np.random.default_rng([spec.seed, sweep]).normal(size=(width, _KEY_BITS))
-                keyed = rows.append_column("key", pa.array((matrix @ directions > 0) @ place_values))
+                random = np.random.default_rng([spec.seed, sweep])
+                signs = matrix @ random.normal(size=(width, _KEY_BITS)) > 0
+                keyed = rows.append_column("key", pa.array(signs @ place_values))
                 keyed = keyed.append_column("sweep", pa.array(np.full(len(rows), sweep, np.int32)))
                 yield keyed.select([*_ORDER, "unit"])
 
@@ -175,7 +176,8 @@ def _window_links(rows: pa.RecordBatch, spec: ProjectionSpec) -> pa.RecordBatch:
         for at in range(0, len(matrix), _BLOCK_ROWS):
             cosines = matrix[at : at + _BLOCK_ROWS] @ matrix[at : at + _BLOCK_ROWS + spec.window].T
             left, right = np.add(np.nonzero(cosines >= spec.threshold), first + at)
-            linked = (left < right) & (right - left <= spec.window) & (labels[left] == labels[right])
+            in_window = (left < right) & (right - left <= spec.window)
+            linked = in_window & (labels[left] == labels[right])
             forest.link(index[left[linked]], index[right[linked]])
     return forest.links()
 

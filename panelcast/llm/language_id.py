@@ -273,9 +273,10 @@ def _train(tagger: LanguageTagger, words: pa.Array, labels: np.ndarray, spec: La
         np.subtract.at(surplus, (truth[position[follows] - 1], truth[follows]), 1)
 
         by_byte = np.repeat(position, np.diff(features.bounds))
-        owners = np.concatenate([by_byte] * len(features.by_byte) + [position] * len(features.by_word))
+        owners = [by_byte] * len(features.by_byte) + [position] * len(features.by_word)
         used = np.concatenate([features.by_byte.ravel(), features.by_word.ravel()])
-        owners, (touched, index) = owners[used > 0], np.unique(used[used > 0], return_inverse=True)
+        owners = np.concatenate(owners)[used > 0]
+        touched, index = np.unique(used[used > 0], return_inverse=True)
         gradient = np.stack([np.bincount(index, error[owners]) for error in errors.T])
         squares[0][:, touched] += gradient**2
         tagger.weights[:, touched] -= spec.learning_rate * gradient / squares[0][:, touched] ** 0.5

@@ -86,7 +86,7 @@ class CommonTokens:
         return max(self.mass - int((self.counts[: self.other] + 1).sum()), 1)
 
     def ranks(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-        """Each token's place here, one past the last for a rare one; tokens per text; rare words."""
+        """Each token's place here, past the last for a rare one; tokens per text; rare words."""
         words, lengths = split_words(pc.ascii_lower(texts))
         found = pc.index_in(words, self.tokens)
         ranks = np.insert(found.fill_null(len(self.tokens)).to_numpy(), np.cumsum(lengths), END)
@@ -180,7 +180,7 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         held.append(pa.table({"token": [_END_TOKEN], "count": [batch.num_rows]}))
         for texts in chunks(batch["text"]):
             counts = pc.value_counts(split_words(pc.ascii_lower(texts))[0])
-            held.append(pa.table({"token": counts.field("values"), "count": counts.field("counts")}))
+            held.append(pa.table(counts.flatten(), names=["token", "count"]))
             if sum(map(len, held)) > _PENDING_COUNTS:
                 yield from release()
     if held:
@@ -215,7 +215,10 @@ def _commonest(counts: DataFrame, spec: LanguageModelSpec) -> CommonTokens:
 
 
 def _train_copy(
-    weights: Weights, common: CommonTokens, spec: LanguageModelSpec, batches: Iterator[pa.RecordBatch]
+    weights: Weights,
+    common: CommonTokens,
+    spec: LanguageModelSpec,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """Train on a partition, and give the weights in slices, times the tokens that they saw."""
     trainer = Trainer(weights, spec.lanes, spec.window, spec.learning_rate)

@@ -187,7 +187,8 @@ def boost(features: np.ndarray, labels: np.ndarray, spec: AdditiveSpec) -> Addit
             odds[:] += step.ravel()[cells[term]]
 
     cycle([(feature,) for feature in range(len(edges))])
-    gains = {pair: best_tree(pair, cells_of(pair))[0] for pair in combinations(range(len(edges)), 2)}
+    pairs = combinations(range(len(edges)), 2)
+    gains = {pair: best_tree(pair, cells_of(pair))[0] for pair in pairs}
     cycle(sorted(gains, key=gains.get, reverse=True)[: spec.pairs])
     return model
 

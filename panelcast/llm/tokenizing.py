@@ -85,7 +85,8 @@ class Encoder:
         They are kept apart by a byte that no text holds and no merge takes.
         """
         data, bounds = utf8_bytes(words)
-        spelled = _BYTE_LETTERS[np.insert(data, bounds[1:], _SEPARATOR)].tobytes().decode("utf-16le")
+        letters = _BYTE_LETTERS[np.insert(data, bounds[1:], _SEPARATOR)]
+        spelled = letters.tobytes().decode("utf-16le")
         cuts = [*(bounds + np.arange(len(bounds)))[:-1:_WORDS_PER_RUN].tolist(), len(spelled)]
         runs = pa.array([spelled[start:stop] for start, stop in zip(cuts, cuts[1:])], pa.string())
         ids = _encode(Tokenizer(self._tokenizer.model), runs).flatten().to_numpy()

@@ -99,7 +99,7 @@ def read_archives(
 
     Every row has the file's ``path`` and an ``offset``. A record has its ``record_type``,
     ``record_id``, ``refers_to``, ``url``, ``date`` and ``payload``. ``payload_bytes`` and the hex
-    SHA-256 ``payload_digest`` are measured, except in a revisit, which states those of its original.
+    SHA-256 ``payload_digest`` are measured, except in a revisit, which states its original's.
 
     Damage costs only the records that it touches. Each stretch of unreadable bytes gives a row of
     type 'quarantined' with its ``gap_bytes`` and ``reason``, as does a record or gzip member that
@@ -180,7 +180,7 @@ def _entry(item: Record | Gap) -> dict[str, object]:
     size, digest = len(payload), hashlib.sha256(payload).hexdigest()
     if fields["warc-type"] == "revisit":
         length = re.fullmatch("[0-9]{1,18}", http.get("content-length", ""))
-        stated = re.fullmatch("sha256:([0-9a-f]{64})", fields.get("warc-payload-digest", "").lower())
+        stated = re.fullmatch("sha256:([0-9a-f]{64})", fields.get("warc-payload-digest", ""))
         size, digest = length and int(length[0]), stated and stated[1]
     return {
         "record_type": fields["warc-type"],

@@ -42,7 +42,7 @@ class Record(NamedTuple):
 
 
 class Gap(NamedTuple):
-    """Bytes from ``offset`` up to ``end`` that hold no sound record, and the first check to fail."""
+    """Bytes from ``offset`` up to ``end`` without a sound record, and the first check to fail."""
 
     offset: int
     end: int
