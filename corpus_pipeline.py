@@ -69,5 +69,7 @@ def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFr
     for name, stage in STAGES:
         path = files.under(work_dir, name)
         resuming = resuming and files.exists(spark, f"{path}/_SUCCESS")
-        docs = spark.read.parquet(path) if resuming else write_table(stage(spark, docs, sf_dir), path)
+        if not resuming:
+            write_table(stage(spark, docs, sf_dir), path)
+        docs = spark.read.parquet(path)
     return docs
