@@ -60,7 +60,7 @@ def _parser(catalog: Mapping[str, Job]) -> argparse.ArgumentParser:
     )
     parser.add_argument("job", choices=catalog, metavar="JOB", help="one of the jobs below")
     parser.add_argument("--data", required=True, help="folder of the input tables")
-    parser.add_argument("--settings", help="YAML or JSON settings file; default: small models")
+    parser.add_argument("--settings", help="YAML or JSON settings file; default: full presets")
     parser.add_argument("--output", help="output folder; default: a new one on shared storage")
     parser.add_argument("--strict", action="store_true", help="fail on bad data; don't just report")
     parser.add_argument("--save", action="store_true", help="store the result as results/JOB")

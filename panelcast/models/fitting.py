@@ -6,7 +6,8 @@ import logging
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
+from typing import Any
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
@@ -26,11 +27,12 @@ from panelcast.sources.scratch import checkpoint, shared_root
 
 _VECTOR = "_vector"
 _PREDICTION = "_prediction"
+_HELD_BACK = "_held_back"
 
 # At each tree level, every task sends one histogram per node to the one task that splits that node.
-# So a fit gets tasks large enough to be worth a histogram, and no more than a task can merge.
-_LEAST_ROWS_PER_TASK = 50_000
-_MOST_TASKS = 10_000
+# So partitions are merged until each holds about this many bytes of vectors.
+FIT_TASK_BYTES = "spark.panelcast.fitTaskBytes"
+DEFAULT_FIT_TASK_BYTES = 16 * 1024 * 1024
 
 _log = logging.getLogger(__name__)
 
@@ -76,11 +78,20 @@ class InputLayout:
 
 @dataclass(frozen=True)
 class Model:
-    """A regressor fitted on ``n_train`` rows, with everything needed to feed it."""
+    """A regressor fitted on ``n_train`` rows, with everything needed to feed it.
+
+    ``provenance`` is saved with it, and says what it learned from.
+    """
 
     layout: InputLayout
     pipeline: PipelineModel
     n_train: int
+    provenance: Mapping[str, Any] = field(default_factory=dict)
+
+    @property
+    def n_trees(self) -> int:
+        """The number of trees of a boosted model."""
+        return self.pipeline.stages[-1].getNumTrees
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the prediction as the column ``name``. The rows' column order doesn't matter."""
@@ -113,6 +124,7 @@ class Model:
             "n_train": self.n_train,
             "columns": self.layout.columns,
             "categories": self.layout.category_counts(),
+            "provenance": self.provenance,
         }
         files.write_json(spark, f"{path}/model.json", description)
 
@@ -126,7 +138,8 @@ class Model:
             for name, size in description["categories"].items()
         }
         layout = InputLayout(tuple(description["columns"]), vocabularies)
-        return cls(layout, PipelineModel.load(f"{folder}/pipeline"), description["n_train"])
+        pipeline = PipelineModel.load(f"{folder}/pipeline")
+        return cls(layout, pipeline, description["n_train"], description.get("provenance", {}))
 
 
 def is_saved(spark: SparkSession, path: str) -> bool:
@@ -167,9 +180,15 @@ class TrainingSet:
         """Count the vectors and average their labels."""
         return cls(layout, vectors, label, *vectors.agg(F.count("*"), F.avg(label)).first())
 
-    def where(self, condition: Column) -> TrainingSet:
-        """Some of the rows, read from the same cache."""
-        return self.of(self.layout, self.vectors.where(condition), self.label)
+    def subsets(self, conditions: Sequence[Column]) -> list[TrainingSet]:
+        """The rows that meet each condition, read from the same cache and counted in one pass."""
+        labels = [F.when(condition, F.col(self.label)) for condition in conditions]
+        totals = [F.struct(F.count(label), F.avg(label)) for label in labels]
+        found = self.vectors.agg(*totals).first() if conditions else []
+        return [
+            replace(self, vectors=self.vectors.where(condition), n_rows=n_rows, mean_label=mean)
+            for condition, (n_rows, mean) in zip(conditions, found, strict=True)
+        ]
 
     def only(self, columns: Sequence[str]) -> TrainingSet:
         """Some of the inputs, read from the same cache."""
@@ -183,15 +202,21 @@ class TrainingSet:
         """Fit boosted trees with the given settings, or any other MLlib regressor."""
         if not self.n_rows:
             raise DataError("there are no rows to train on")
-        tasks = min(math.ceil(self.n_rows / _LEAST_ROWS_PER_TASK), _MOST_TASKS)
-        vectors = self.vectors.coalesce(tasks)
+        spark, size = self.vectors.sparkSession, 8 * self.n_rows * (len(self.layout.columns) + 1)
+        task_bytes = int(spark.conf.get(FIT_TASK_BYTES, str(DEFAULT_FIT_TASK_BYTES)))
+        vectors = self.vectors.coalesce(math.ceil(size / task_bytes))
         # Boosting cuts its growing lineage every ten trees, provided it has somewhere to do so.
-        shared_root(vectors.sparkSession)
+        shared_root(spark)
         _log.info("fitting %s on %d rows", learner, self.n_rows)
         if isinstance(learner, Boosting):
             sizes = self.layout.category_counts() if learner.unordered_categories else {}
             vectors = vectors.withMetadata(_VECTOR, self._attributes(sizes))
+            fraction = learner.validation_fraction
             learner = learner.regressor(max(sizes.values(), default=0))
+            if fraction:
+                draw = F.pmod(F.xxhash64(_VECTOR, self.label), F.lit(1_000_000)) / 1e6
+                vectors = vectors.withColumn(_HELD_BACK, draw < fraction)
+                learner.setValidationIndicatorCol(_HELD_BACK)
         regressor = learner.copy()
         regressor.setFeaturesCol(_VECTOR).setLabelCol(self.label).setPredictionCol(_PREDICTION)
         return Model(self.layout, Pipeline(stages=[regressor]).fit(vectors), self.n_rows)

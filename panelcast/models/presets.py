@@ -23,20 +23,26 @@ _PARAM_ALIASES = {
     "depth": "max_depth",
     "random_seed": "seed",
     "random_state": "seed",
+    "minInfoGain": "min_split_gain",
 }
 _LOSS_PARAMS = ("objective", "loss_function")
 _SQUARED_LOSSES = ("rmse", "regression", "reg:squarederror")
 _SINGLE_MACHINE_PARAMS = ("n_jobs", "verbose", "tree_method")
 _UNSUPPORTED_PARAMS = ("reg_alpha", "reg_lambda")
 
+# MLlib gives every input as many bins as the largest set of categories needs.
+MAX_UNORDERED_CATEGORIES = 4096
+
 
 @dataclass(frozen=True)
 class Boosting:
     """The settings of one fit.
 
     ``subsample`` is the share of rows per tree, ``colsample_bytree`` the share of inputs tried per
-    node, and ``min_child_weight`` the least rows per leaf. Text inputs are split on as ordered
-    codes, or with ``unordered_categories`` as sets.
+    node, and ``min_child_weight`` the least rows per leaf. ``min_split_gain`` is how much a split
+    must lower the mean squared error of its node's rows. Text inputs are split on as ordered codes,
+    or with ``unordered_categories`` as sets. With a ``validation_fraction``, that share of the rows
+    is held back, and boosting stops early once a tree no longer helps them.
     """
 
     n_estimators: int
@@ -48,6 +54,8 @@ class Boosting:
     max_bins: int = 256
     seed: int = 0
     unordered_categories: bool = False
+    min_split_gain: float = 0.0
+    validation_fraction: float = 0.0
 
     def override(self, params: Mapping[str, Any]) -> Boosting:
         """These settings with some replaced. Unknown parameters raise."""
@@ -61,7 +69,7 @@ class Boosting:
             if name in {field.name for field in fields(self)}:
                 changes[name] = value
             elif name in _UNSUPPORTED_PARAMS:
-                warnings.warn(f"{name} has no MLlib equivalent and is ignored", stacklevel=2)
+                warnings.warn(f"{name} is ignored; min_split_gain restrains splits", stacklevel=2)
             elif name in _LOSS_PARAMS and str(value).lower() in _SQUARED_LOSSES:
                 continue
             elif name not in _SINGLE_MACHINE_PARAMS:
@@ -70,6 +78,8 @@ class Boosting:
 
     def regressor(self, categories: int = 0) -> GBTRegressor:
         """The MLlib estimator, with enough bins for an input of that many categories."""
+        if categories > max(self.max_bins, MAX_UNORDERED_CATEGORIES):
+            raise ValueError(f"{categories} categories need more max_bins, or ordered codes")
         return GBTRegressor(
             lossType="squared",
             maxIter=self.n_estimators,
@@ -78,6 +88,8 @@ class Boosting:
             subsamplingRate=self.subsample,
             featureSubsetStrategy=str(float(self.colsample_bytree)),
             minInstancesPerNode=max(1, math.ceil(self.min_child_weight)),
+            minInfoGain=self.min_split_gain,
+            validationTol=0.0,
             maxBins=max(self.max_bins, categories),
             seed=self.seed,
         )
@@ -100,14 +112,13 @@ def resolve_kind(kind: str) -> str:
 
 
 def boosting_for(spec: ModelSpec, kind: str, tuned: Mapping[str, Any] | None = None) -> Boosting:
-    """The kind's preset with the overrides and caps of the settings; see ``ModelSpec``."""
+    """The kind's preset with the overrides of the settings and of its ``tuned`` parameter file."""
     kind = resolve_kind(kind)
-    boosting = PRESETS[kind].override(getattr(spec, f"params_{kind}"))
-    if kind == resolve_kind(spec.kind):
-        boosting = boosting.override(tuned or {}).override(spec.params)
-    return replace(
-        boosting,
-        n_estimators=min(boosting.n_estimators, spec.max_trees or boosting.n_estimators),
-        max_depth=min(boosting.max_depth, spec.max_depth or boosting.max_depth),
-        max_bins=min(boosting.max_bins, spec.max_bins or boosting.max_bins),
-    )
+    boosting = PRESETS[kind].override(getattr(spec, f"params_{kind}")).override(tuned or {})
+    return boosting.override(spec.params) if kind == resolve_kind(spec.kind) else boosting
+
+
+def params_file(spec: ModelSpec, kind: str) -> str | None:
+    """The parameter file that the settings name for a kind."""
+    named = {resolve_kind(name): path for name, path in spec.params_paths.items()}
+    return ({resolve_kind(spec.kind): spec.params_path} | named).get(resolve_kind(kind))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_
@@ -10,11 +9,16 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.operators.splits import remaining_history
-from panelcast.operators.windows import Trailing, add_trailing, narrowed_to_series
+from panelcast.functions.arrays import array_mean, array_std
+from panelcast.operators.lookups import size_checked
+from panelcast.operators.splits import day_before
+from panelcast.operators.windows import Trailing, add_trailing, narrowed_to_series, with_lookback
 from panelcast.panel import Panel
+from panelcast.sources.stored import latest_rows
 from panelcast.sources.tables import DELIVERY_ID, RECEIVED_AT
 
+DELIVERY_ORDER = (RECEIVED_AT, DELIVERY_ID)
+
 
 def has_key(panel: Panel) -> Column:
     """Whether a delivery says which day of which series it is about."""
@@ -27,10 +31,27 @@ def winners(feed: DataFrame, panel: Panel) -> DataFrame:
     As an aggregate it is combined on the map side, so a day that was sent countless times costs no
     more than any other. It also gives the same result when applied to winners and new deliveries.
     """
-    others = [name for name in feed.columns if name not in panel.row_key]
-    latest = F.max_by(F.struct(*others), F.struct(RECEIVED_AT, DELIVERY_ID))
-    days = feed.where(has_key(panel)).groupBy(*panel.row_key).agg(latest.alias("_latest"))
-    return days.select(*panel.row_key, "_latest.*")
+    placed = feed.where(has_key(panel)).select(*panel.row_key, *feed.drop(*panel.row_key).columns)
+    return latest_rows(placed, panel.row_key, DELIVERY_ORDER)
+
+
+def undelivered(history: DataFrame) -> DataFrame:
+    """The history with null delivery columns. Nulls sort lowest, so any delivery outranks them."""
+    none = F.lit(None)
+    return history.withColumns(
+        {RECEIVED_AT: none.cast("timestamp_ntz"), DELIVERY_ID: none.cast("bigint")}
+    )
+
+
+def not_superseded(
+    delivered: DataFrame, stored: DataFrame, panel: Panel, repeats: bool = True
+) -> DataFrame:
+    """The winners that no stored delivery outranks; without ``repeats``, nor equals."""
+    earlier = stored.where(F.col(DELIVERY_ID).isNotNull())
+    earlier = earlier.select(*panel.row_key, F.struct(*DELIVERY_ORDER).alias("_stored"))
+    own, other = F.struct(*DELIVERY_ORDER), F.col("_stored")
+    stands = other.isNull() | (own >= other if repeats else own > other)
+    return delivered.join(earlier, panel.row_key, "left").where(stands).drop("_stored")
 
 
 def merge_deliveries(stored: DataFrame, delivered: DataFrame, panel: Panel) -> DataFrame:
@@ -52,27 +73,76 @@ def merge_deliveries(stored: DataFrame, delivered: DataFrame, panel: Panel) -> D
 
 
 def refreshed_features(
-    stored: DataFrame,
-    delivered: DataFrame,
-    panel: Panel,
-    features: Sequence[Trailing],
-    unchanged_until: dt.date,
+    stored: DataFrame, delivered: DataFrame, panel: Panel, features: Sequence[Trailing]
 ) -> DataFrame:
     """The feature rows that winning deliveries affect: in each series, all from its earliest on.
 
-    No delivery may be dated on or before ``unchanged_until``. Rows much older than that, and series
-    without deliveries, are neither shuffled nor recomputed.
+    Series without deliveries, and rows much older than their own series' earliest delivery, are
+    not recomputed.
     """
-    columns = [*panel.row_key, panel.target]
+    columns = [*panel.row_key, panel.target, *DELIVERY_ORDER]
+    unchanged = F.date_sub(F.min(panel.date), 1).alias("_unchanged")
+    starts = size_checked(delivered.groupBy(*panel.keys).agg(unchanged))
     affected = narrowed_to_series(stored.select(*columns), delivered, panel)
-    kept = remaining_history(affected, delivered, panel, unchanged_until)
-    merged = kept.withColumn("_delivered", F.lit(False)).unionByName(
-        delivered.select(*columns, F.lit(True).alias("_delivered"))
+    both = affected.union(delivered.select(*columns)).join(starts, list(panel.keys))
+    lookback = max((feature.rows for feature in features), default=0)
+    needed = with_lookback(both, panel, F.col("_unchanged"), lookback).repartition(*panel.keys)
+    featured = add_trailing(latest_rows(needed, panel.row_key, DELIVERY_ORDER), panel, features)
+    return featured.where(F.col(panel.date) > F.col("_unchanged")).drop("_unchanged")
+
+
+def features_as_known(
+    asked: DataFrame,
+    history: DataFrame,
+    feed: DataFrame,
+    panel: Panel,
+    features: Sequence[Trailing],
+) -> DataFrame:
+    """Lags, means and deviations for the asked rows, from what had been received by their dates.
+
+    ``last_date`` is the latest earlier day that was known then. Deliveries are first reduced to one
+    per reported day and day of arrival, so the calendar bounds what a series holds. Each series
+    then travels as one list of figures, each valid from its arrival until the next replaces it.
+    """
+    lookback = max((feature.rows for feature in features), default=1)
+    arrived = feed.where(has_key(panel)).select(
+        *panel.row_key, panel.target, *DELIVERY_ORDER, F.to_date(RECEIVED_AT).alias("_from")
     )
-    so_far = panel.series().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        add_trailing(merged, panel, features, after=unchanged_until)
-        .withColumn("_delivered", F.max("_delivered").over(so_far))
-        .where("_delivered")
-        .drop("_delivered")
+    arrived = latest_rows(arrived, [*panel.row_key, "_from"], DELIVERY_ORDER).drop(*DELIVERY_ORDER)
+    questions = asked.select(*panel.row_key, F.struct(panel.row_id, panel.date).alias("_asked"))
+    past = history.select(*panel.row_key, panel.target).unionByName(questions, True)
+    rows = with_lookback(past, panel, day_before(asked, panel.date), lookback)
+
+    of_day = Window.partitionBy(*panel.row_key).orderBy(F.isnull("_asked"), "_from")
+    figure = F.struct(panel.date, "_from", "_until", panel.target)
+    series = (
+        rows.unionByName(arrived, allowMissingColumns=True)
+        .repartition(*panel.keys)
+        .withColumn("_until", F.lead("_from").over(of_day))
+        .groupBy(*panel.keys)
+        .agg(
+            F.collect_list("_asked").alias("_asked"),
+            F.sort_array(F.collect_list(F.when(F.isnull("_asked"), figure)), False).alias("_all"),
+        )
+    )
+
+    def was_known(figure: Column) -> Column:
+        date = F.col(panel.date)
+        has_come, is_replaced = figure["_from"] <= date, figure["_until"] <= date
+        is_valid = F.coalesce(has_come, F.lit(True)) & ~F.coalesce(is_replaced, F.lit(False))
+        return (figure[panel.date] < date) & is_valid
+
+    def value_of(feature: Trailing) -> Column:
+        values = F.col("_view")[panel.target]
+        if feature.stat == "lag":
+            return F.get(values, feature.rows - 1)
+        window = F.when(F.size(values) >= feature.rows, F.slice(values, 1, feature.rows))
+        return {"mean": array_mean, "std": array_std}[feature.stat](window)
+
+    views = series.select("*", F.inline("_asked"))
+    return views.withColumn("_view", F.slice(F.filter("_all", was_known), 1, lookback)).select(
+        panel.row_id,
+        *panel.row_key,
+        F.get("_view", 0)[panel.date].alias("last_date"),
+        *[value_of(feature).alias(feature.name) for feature in features],
     )

@@ -6,7 +6,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
@@ -15,6 +15,8 @@ from panelcast.sources.scratch import checkpoint
 BROADCAST_LIMIT = "spark.panelcast.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
+_SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
 _log = logging.getLogger(__name__)
 
 
@@ -28,8 +30,7 @@ class Lookup:
     @classmethod
     def of(cls, table: DataFrame) -> Lookup:
         """Checkpoint the table and measure it against the broadcast limit."""
-        limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT, str(DEFAULT_BROADCAST_LIMIT)))
-        table = checkpoint(table)
+        table, limit = checkpoint(table), broadcast_limit(table.sparkSession)
         size = table.agg(F.sum(_bytes(F.struct(*table.columns), table.schema))).first()[0] or 0
         if size > limit:
             _log.info("shuffling to join %s: %d bytes exceed the limit", table.columns, size)
@@ -55,6 +56,11 @@ class Lookup:
         return salted.join(copies.hint("merge"), [*on, salt], "left").drop(salt)
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that a table may measure and still be broadcast."""
+    return int(spark.conf.get(BROADCAST_LIMIT, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 def spare_name(rows: DataFrame, stem: str) -> str:
     """A name for a working column that none of the rows' columns has."""
     taken, name = {column.lower() for column in rows.columns}, f"_{stem}"
@@ -68,10 +74,15 @@ def size_checked(lookup: DataFrame) -> DataFrame:
 
     Broadcasting spares the large side its shuffle. Beyond the limit, the table is marked for a
     sort-merge join instead. Having been checkpointed, it enters that join as a plain shuffle,
-    which is the shape in which adaptive execution can split a hot key over many tasks.
+    which is the shape in which adaptive execution can split a hot key over tasks. A session that
+    doesn't say otherwise is then set to do so even at the price of another shuffle.
     """
-    measured = Lookup.of(lookup)
-    return F.broadcast(measured.table) if measured.small else measured.table.hint("merge")
+    measured, conf = Lookup.of(lookup), lookup.sparkSession.conf
+    if measured.small:
+        return F.broadcast(measured.table)
+    if conf.get(_SPLIT_HOT_KEYS, None) is None:
+        conf.set(_SPLIT_HOT_KEYS, "true")
+    return measured.table.hint("merge")
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:

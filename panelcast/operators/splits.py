@@ -89,8 +89,11 @@ def remaining_history(
     """The history rows that no future row replaces.
 
     Only rows after the forecast origin can collide, so the rest skip the join and its shuffle.
+    Usually there are none, which file statistics show at little cost.
     """
     settled, overlapping = split_at(history, panel.date, origin)
+    if overlapping.count() == 0:
+        return history
     kept = overlapping.join(future.select(*panel.row_key), panel.row_key, "left_anti")
     return settled.unionByName(kept)
 

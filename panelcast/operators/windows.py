@@ -11,7 +11,9 @@ from operator import add
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from panelcast.operators.lookups import broadcast_limit
 from panelcast.panel import Panel
+from panelcast.sources.scratch import checkpoint
 
 # Each statistic and how it is spelled in column names.
 STAT_LABELS = {
@@ -24,7 +26,7 @@ STAT_LABELS = {
 }
 WEEK = 7
 
-_SERIES_BUCKETS = 1 << 21
+_BITMAP_ROW_BYTES = 24
 
 # Two weeks to a quarter. Pooling more weeks would make too long an expression.
 _POOLED_WINDOWS = range(2 * WEEK, 13 * WEEK + 1, WEEK)
@@ -75,7 +77,10 @@ def rolling(
 
 
 def add_trailing(
-    rows: DataFrame, panel: Panel, features: Sequence[Trailing], after: dt.date | None = None
+    rows: DataFrame,
+    panel: Panel,
+    features: Sequence[Trailing],
+    after: dt.date | Column | None = None,
 ) -> DataFrame:
     """Add the features with one shuffle and one sort, however many there are.
 
@@ -90,19 +95,21 @@ def add_trailing(
     return helpers.attach(rows).withColumns(results).drop(*helpers.names())
 
 
-def with_lookback(rows: DataFrame, panel: Panel, after: dt.date, lookback: int) -> DataFrame:
+def with_lookback(
+    rows: DataFrame, panel: Panel, after: dt.date | Column, lookback: int
+) -> DataFrame:
     """The rows dated after a day, and at least ``lookback`` earlier rows of each of their series.
 
-    Lags count rows, so no date filter alone is safe for a series with gaps. Most series find their
-    rows within a little more than ``lookback`` days; only the others get their older history too.
+    The day may be a column with one value per series. Lags count rows, so no date filter alone is
+    safe for a series with gaps. Most series find their rows within a little more than ``lookback``
+    days; only the others get their older history too.
     """
-    date = F.col(panel.date)
-    start = after - dt.timedelta(days=lookback + lookback // 4 + WEEK)
+    date, start = F.col(panel.date), F.date_sub(F.lit(after), lookback + lookback // 4 + WEEK)
     recent = rows.where(date > start)
     short = (
         recent.groupBy(*panel.keys)
-        .agg(F.count_if(date <= after).alias("_earlier"), F.max(date).alias("_last"))
-        .where((F.col("_earlier") < lookback) & (F.col("_last") > after))
+        .agg(F.count_if(date <= after).alias("_earlier"), F.bool_or(date > after).alias("_wanted"))
+        .where((F.col("_earlier") < lookback) & F.col("_wanted"))
     )
     return recent.unionByName(narrowed_to_series(rows.where(date <= start), short, panel))
 
@@ -110,12 +117,25 @@ def with_lookback(rows: DataFrame, panel: Panel, after: dt.date, lookback: int)
 def narrowed_to_series(rows: DataFrame, wanted: DataFrame, panel: Panel) -> DataFrame:
     """The rows of every series in ``wanted``, and possibly of some others, without a shuffle.
 
-    Series are named by hash bucket, which bounds the broadcast at two million integers. A shared
-    bucket merely lets a series through that wasn't asked for.
+    The wanted series are found once and set bits in a bitmap with 64 bits for each of them, or as
+    many as the broadcast limit allows. A shared bit merely lets another series through.
     """
-    bucket = F.pmod(F.hash(*panel.keys), F.lit(_SERIES_BUCKETS))
-    buckets = wanted.select(bucket.alias("_bucket")).distinct()
-    return rows.join(F.broadcast(buckets), bucket == F.col("_bucket"), "semi")
+    code = F.xxhash64(*panel.keys)
+    codes = checkpoint(wanted.select(code.alias("_code")).distinct())
+    if not (series := codes.count()):
+        return rows.limit(0)
+    words = F.lit(max(min(series, broadcast_limit(rows.sparkSession) // _BITMAP_ROW_BYTES), 1))
+
+    def word(of: Column) -> Column:
+        return F.pmod(F.shiftright(of, 6), words)
+
+    def bit(of: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("bigint"), of.bitwiseAND(63).cast("int"))
+
+    own = F.col("_code")
+    bitmap = codes.groupBy(word(own).alias("_word")).agg(F.bit_or(bit(own)).alias("_bits"))
+    is_set = (word(code) == F.col("_word")) & (bit(code).bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "semi")
 
 
 def days_back(panel: Panel, oldest: int, newest: int) -> WindowSpec:
@@ -231,9 +251,11 @@ class _Helpers:
         )
 
     def _pooled_std(self, column: str, weeks: int) -> Column:
-        mean = self._pooled_mean(column, weeks)
         variances = self._weekly(f"var_{column}", self._frame(F.var_samp, column, WEEK), weeks)
-        shifts = [total / WEEK - mean for total in self._weekly_totals(column, weeks)]
+        # Measured from the latest week, equal totals cancel exactly, however large they are.
+        latest, *earlier = self._weekly_totals(column, weeks)
+        shifts = [(total - latest).cast("double") for total in earlier]
+        drift = self._share(self._POOLED, f"drift{weeks}_{column}", lambda: reduce(add, shifts))
         within = (WEEK - 1) * reduce(add, variances)
-        between = WEEK * reduce(add, [shift * shift for shift in shifts])
+        between = (reduce(add, [shift * shift for shift in shifts]) - drift * drift / weeks) / WEEK
         return F.sqrt((within + between) / (WEEK * weeks - 1))

@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 from panelcast.functions.calendar import calendar_fields
 from panelcast.operators import features
 from panelcast.operators.checks import require_filled, require_unique_days
+from panelcast.operators.covariates import SideTables
 from panelcast.operators.encoding import Vocabulary, require_numeric
+from panelcast.operators.feed import features_as_known
 from panelcast.operators.groups import add_group_features, group_features
 from panelcast.operators.splits import IS_FUTURE
 from panelcast.operators.windows import Trailing, add_trailing, day_lags, days_back, lags, rolling
 from panelcast.run import Run
-from panelcast.settings import GroupSpec, SettingsSource, load_settings
-from panelcast.sources.tables import TRANSACTIONS, write_table
+from panelcast.settings import GroupSpec, SettingsSource
+from panelcast.sources.tables import write_table
 from panelcast.threads import together
 
 SHORT_WINDOWS = (7, 28)
@@ -80,22 +82,23 @@ def transactions_panel_features(
 ) -> DataFrame:
     """Build features for another panel, each store's daily transactions, by changing roles.
 
-    Feature groups that need a family or promotions drop out, as this panel has neither.
+    The ``transactions`` settings name its columns and windows. Feature groups that need a family or
+    promotions drop out, as this panel has neither.
     """
-    base = load_settings(settings)
-    data = replace(
-        base.data,
-        train_path=base.data.trans_path,
-        id_cols=(base.data.store_col,),
-        target_col=TRANSACTIONS,
-    )
-    spec = replace(base.features, lags=(1, 7, 28), rolling_windows=SHORT_WINDOWS, use_oil=False)
-    run = Run(spark, data_dir, replace(base, data=data, features=spec))
-    panel = run.panel
-    rows = run.history.dropDuplicates(panel.row_key)
-    shown = lags(panel.target, spec.lags) + rolling(panel.target, SHORT_WINDOWS, spec.rolling_stats)
-    built = features.build_features(rows, panel, spec, run.sides)
-    return built.select(*panel.row_key, panel.target, "dow", "is_holiday", *_names(shown))
+    run = Run(spark, data_dir, settings)
+    own = run.settings.transactions
+    panel = replace(run.panel, keys=own.id_cols, date=own.date_col, target=own.target_col)
+    spec = replace(run.settings.features, lags=own.lags, rolling_windows=own.rolling_windows)
+    spec = replace(spec, group_aggregates=(), add_recent_levels=False, exclude=())
+    sides = SideTables()
+    if spec.use_holidays:
+        sides = SideTables(holidays=run.holidays.withColumnRenamed(run.panel.date, panel.date))
+    rows = run.transactions.dropDuplicates(panel.row_key)
+    built = features.build_features(rows, panel, spec, sides)
+    trailing = lags(panel.target, own.lags)
+    trailing += rolling(panel.target, own.rolling_windows, spec.rolling_stats)
+    shown = [*panel.row_key, panel.target, "dow", "is_holiday", *_names(trailing)]
+    return built.select(*[name for name in shown if name in built.columns])
 
 
 def calendar_features(
@@ -159,6 +162,21 @@ def horizon_safe_features(
     return features.add_settled_history(future, run.history, panel, horizon).drop(*panel.row_key)
 
 
+def point_in_time_features(
+    spark: SparkSession, data_dir: str, settings: SettingsSource = None
+) -> DataFrame:
+    """Build each future day's lags and windows from only the figures received by that day.
+
+    A backtest on these features doesn't profit from late rows and corrections, which a real
+    forecast wouldn't have had.
+    """
+    run = Run(spark, data_dir, settings)
+    panel, spec = run.panel, run.settings.features
+    wanted = lags(panel.target, spec.lags)
+    wanted += rolling(panel.target, spec.rolling_windows, ("mean", "std"))
+    return features_as_known(run.future, run.history, run.feed, panel, wanted)
+
+
 def series_zscores(
     spark: SparkSession, data_dir: str, settings: SettingsSource = None
 ) -> DataFrame:

@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 from panelcast.functions.calendar import month_number
 from panelcast.operators import feed
 from panelcast.operators.ordering import with_position
-from panelcast.operators.splits import day_before
 from panelcast.operators.windows import add_trailing, lags, rolling
 from panelcast.run import Run
 from panelcast.settings import SettingsSource
-from panelcast.sources import csv_inputs
+from panelcast.sources import csv_inputs, files
 from panelcast.sources.csv_inputs import CsvLayout
 from panelcast.sources.scratch import checkpoint
-from panelcast.sources.stored import VersionedTable, add_unseen
+from panelcast.sources.stored import LatestRowTable, VersionedTable
 from panelcast.sources.tables import RECEIVED_AT, column_types, is_csv, read_table, write_table
 
 
@@ -65,23 +64,41 @@ def sales_feed_upsert(
 ) -> DataFrame:
     """Merge the feed's new days, late rows and corrections into the stored sales history.
 
-    ``sales_history/`` starts as a copy of the history. Only months with deliveries are rewritten,
-    and merging a feed twice changes no value. Deliveries without a key go to ``quarantine/``.
-    Returns the whole table, with what this merge did to each row as ``outcome``.
+    ``sales_history/`` starts as a copy of the history, and remembers which delivery each row came
+    from. So merging a feed twice, or an older feed after a newer one, changes no value. Only months
+    with deliveries are rewritten. Deliveries without a key go to ``quarantine/``. Returns the whole
+    table, with what this merge did to each row as ``outcome``.
     """
     run = Run(spark, data_dir, settings)
-    panel, deliveries = run.panel, run.feed
-    table = VersionedTable(spark, run.output("sales_history"), month_number(panel.date))
+    table = stored_history(run, run.output_dir)
+    months = merge_feed(run, run.output_dir, run.feed)
+    outcome = F.when(table.partition.isin(months), F.col("outcome")).otherwise("kept")
+    return table.read().withColumn("outcome", outcome).drop(*feed.DELIVERY_ORDER)
+
+
+def stored_history(run: Run, folder: str) -> VersionedTable:
+    """A folder's ``sales_history/``, which is first filled with the run's history."""
+    path = files.under(folder, "sales_history")
+    table = VersionedTable(run.spark, path, month_number(run.panel.date))
     if not table.exists():
-        table.replace_partitions(run.history.withColumn("outcome", F.lit("kept")))
-    quarantine = VersionedTable(spark, run.output("quarantine"), month_number(RECEIVED_AT))
-    quarantine.merge(deliveries.where(~feed.has_key(panel)), add_unseen)
-    months = table.merge(
-        feed.winners(deliveries, panel),
-        lambda stored, delivered: feed.merge_deliveries(stored, delivered, panel),
+        table.replace_partitions(feed.undelivered(run.history).withColumn("outcome", F.lit("kept")))
+    return table
+
+
+def merge_feed(run: Run, folder: str, deliveries: DataFrame, repeats: bool = True) -> list[int]:
+    """Merge deliveries into a folder's ``stored_history``, and return the months rewritten.
+
+    Without ``repeats``, deliveries that are already stored aren't merged again.
+    """
+    panel, table = run.panel, stored_history(run, folder)
+    path = files.under(folder, "quarantine")
+    quarantine = LatestRowTable(run.spark, path, month_number(RECEIVED_AT))
+    quarantine.add(deliveries.where(~feed.has_key(panel)))
+    delivered = feed.winners(deliveries, panel)
+    return table.merge(
+        checkpoint(feed.not_superseded(delivered, table.read(), panel, repeats)),
+        lambda stored, news: feed.merge_deliveries(stored, news, panel),
     )
-    outcome = F.when(table.partition.isin(months), F.col("outcome")).otherwise("kept")
-    return table.read().withColumn("outcome", outcome)
 
 
 def feature_table_refresh(
@@ -90,7 +107,8 @@ def feature_table_refresh(
     """Bring stored lag and rolling features up to date with the feed, without a full rebuild.
 
     ``series_features/`` is built from the history on the first run. Returns the refreshed rows:
-    in each series with deliveries, all from the earliest delivered day on.
+    in each series with deliveries, all from the earliest delivered day on. A delivery older than
+    the one that a stored row came from is ignored.
     """
     run = Run(spark, data_dir, settings)
     panel, spec = run.panel, run.settings.features
@@ -98,12 +116,9 @@ def feature_table_refresh(
     features += rolling(panel.target, spec.rolling_windows, spec.rolling_stats)
     table = VersionedTable(spark, run.output("series_features"), month_number(panel.date))
     if not table.exists():
-        values = run.history.select(*panel.row_key, panel.target)
+        values = feed.undelivered(run.history.select(*panel.row_key, panel.target))
         table.replace_partitions(add_trailing(values, panel, features))
-    delivered = checkpoint(feed.winners(run.feed, panel))
-    unchanged_until = day_before(delivered, panel.date)
-    refreshed = checkpoint(
-        feed.refreshed_features(table.read(), delivered, panel, features, unchanged_until)
-    )
+    delivered = checkpoint(feed.not_superseded(feed.winners(run.feed, panel), table.read(), panel))
+    refreshed = checkpoint(feed.refreshed_features(table.read(), delivered, panel, features))
     table.upsert(refreshed, panel.row_key)
-    return refreshed
+    return refreshed.drop(*feed.DELIVERY_ORDER)

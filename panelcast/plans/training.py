@@ -5,11 +5,12 @@ Holdout and fold scores are one step ahead: a row's features hold the true sales
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import time
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from panelcast.functions.blending import MEMBERS, prediction_column
 from panelcast.functions.metrics import measures
 from panelcast.models.backtest import FOLD_SCHEMA, fold_means, prepared_backtest
 from panelcast.models.fitting import InputLayout, Model, fit_model, predict_members, training_set
-from panelcast.models.presets import Boosting, boosting_for, resolve_kind
+from panelcast.models.presets import Boosting, boosting_for, params_file, resolve_kind
 from panelcast.operators.features import model_inputs
 from panelcast.operators.scoring import FOLD_MEASURES
 from panelcast.operators.splits import split_at
@@ -47,10 +48,36 @@ def training_table(run: Run) -> Iterator[DataFrame]:
 def boosting(run: Run, kind: str | None = None) -> Boosting:
     """The fit settings of a model kind, by default the configured one."""
     spec = run.settings.model
-    tuned = files.read_json(run.spark, run.output(spec.params_path)) if spec.params_path else None
+    path = params_file(spec, kind or spec.kind)
+    tuned = files.read_json(run.spark, run.output(path)) if path else None
     return boosting_for(spec, kind or spec.kind, tuned)
 
 
+def feature_settings(run: Run) -> dict[str, Any]:
+    """The settings that decide what a model's inputs mean."""
+    return asdict(replace(run.settings.features, table_path=None)) | asdict(run.panel)
+
+
+def described(run: Run, model: Model, learner: Boosting, train_end: dt.date) -> Model:
+    """The model with what a later run has to know before it trusts it."""
+    provenance = {
+        "train_end": train_end.isoformat(),
+        "features": feature_settings(run),
+        "params": asdict(learner),
+    }
+    return replace(model, provenance=provenance)
+
+
+def changed_features(run: Run, model: Model) -> list[str]:
+    """The feature settings that differ from those that the model learned under."""
+    return files.differences(model.provenance.get("features", {}), feature_settings(run))
+
+
+def train_end(model: Model) -> dt.date:
+    """The last date that a ``described`` model may have seen."""
+    return dt.date.fromisoformat(model.provenance["train_end"])
+
+
 def fit_configured(run: Run, rows: DataFrame) -> Model:
     """Fit the configured kind of model on some rows of the training table."""
     return fit_model(rows, model_inputs(rows, run.panel), run.panel.target, boosting(run))
@@ -69,7 +96,7 @@ def train_members(run: Run, table: DataFrame, kinds: Sequence[str]) -> dict[str,
     with training_set(earlier, layout, run.panel.target) as training:
 
         def fit_and_save(kind: str) -> Model:
-            model = training.fit(learners[kind])
+            model = described(run, training.fit(learners[kind]), learners[kind], run.cutoff)
             model.save(run.spark, model_path(run, kind))
             return model
 
@@ -90,7 +117,7 @@ def train_and_log(
         predicted = model.predict(holdout, "p").select(panel.row_id, panel.date, panel.target, "p")
         predicted = checkpoint(predicted)
         scores = predicted.agg(*measures(panel.target, "p", *FOLD_MEASURES)).first().asDict()
-        _log_scores(run, kind, scores | {"holdout_days": run.settings.data.holdout_days}, stage)
+        log_scores(run, kind, scores | {"holdout_days": run.settings.data.holdout_days}, stage)
         summary = {"n_train": F.lit(model.n_train).cast("bigint")}
         summary |= {name: F.lit(score).cast("double") for name, score in scores.items()}
         return predicted.withColumns(summary)
@@ -105,7 +132,7 @@ def backtest_and_log(run: Run, table: DataFrame, stage: str | None = None) -> Da
         scores = backtest.score(learner)
     per_fold, path = small_table(run.spark, scores, FOLD_SCHEMA), run.output("fold_log")
     write_csv(per_fold, path)
-    _log_scores(run, resolve_kind(spec.kind), fold_means(scores) | {"cv_log_path": path}, stage)
+    log_scores(run, resolve_kind(spec.kind), fold_means(scores) | {"cv_log_path": path}, stage)
     return per_fold
 
 
@@ -170,8 +197,11 @@ def full_refit_and_reload(
     return predictions.withColumn("n_inputs", F.lit(len(reloaded.layout.columns)))
 
 
-def _log_scores(run: Run, kind: str, scores: Mapping[str, Any], stage: str | None) -> None:
-    """Append one record. That of a workflow ``stage`` is logged once, even if it is redone."""
+def log_scores(run: Run, kind: str, scores: Mapping[str, Any], stage: str | None = None) -> None:
+    """Append one record, in which ``scores`` may replace any field.
+
+    That of a workflow ``stage`` is logged once, even if it is redone.
+    """
     settings = run.settings
     record = {
         "run_id": time.time_ns(),

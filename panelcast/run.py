@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from dataclasses import replace
 from functools import cached_property
 from uuid import uuid4
@@ -28,6 +29,8 @@ from panelcast.sources.experiment_log import ExperimentLog
 from panelcast.sources.scratch import shared_root
 from panelcast.sources.tables import read_table
 
+_log = logging.getLogger(__name__)
+
 
 class Run:
     """One run of a job. Tables and dates are looked up when first needed, and only once."""
@@ -39,10 +42,19 @@ class Run:
         self.panel = self.settings.panel
         self._name = f"panelcast-{uuid4().hex}"
 
-    @property
+    @cached_property
     def output_dir(self) -> str:
         """The configured output folder, or else one of this run's own on shared storage."""
-        return str(self.settings.output_dir or files.under(shared_root(self.spark), self._name))
+        if self.settings.output_dir:
+            return str(self.settings.output_dir)
+        folder = files.under(shared_root(self.spark), self._name)
+        _log.warning("no output_dir is set, so outputs go to %s", folder)
+        return folder
+
+    def with_settings(self, **sections: object) -> Run:
+        """A new start on the same data and output folder, with these settings sections replaced."""
+        settings = replace(self.settings, output_dir=self.output_dir, **sections)
+        return Run(self.spark, self.data_dir, settings)
 
     def input(self, path: str) -> str:
         """A path in the data folder."""

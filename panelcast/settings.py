@@ -8,8 +8,8 @@ from __future__ import annotations
 import os
 from collections.abc import Mapping
 from dataclasses import dataclass, field, is_dataclass
-from importlib import resources
 from pathlib import Path
+from types import UnionType
 from typing import Any, get_args, get_origin, get_type_hints
 
 import yaml
@@ -39,6 +39,8 @@ class DataSpec:
     old_logs_sep: str = ","
     runs_path: str = "run_records.parquet"
     trials_path: str = "tuning_trials.parquet"
+    store_forecasts_path: str = "store_forecasts.parquet"
+    family_forecasts_path: str = "family_forecasts.parquet"
     id_cols: tuple[str, ...] = Panel.keys
     date_col: str = Panel.date
     target_col: str = Panel.target
@@ -92,12 +94,23 @@ class FeatureSpec:
     table_path: str | None = None
 
 
+@dataclass(frozen=True)
+class TransactionsSpec:
+    """The column roles and windows under which the transactions table is a panel of its own."""
+
+    id_cols: tuple[str, ...] = (Panel.store,)
+    date_col: str = Panel.date
+    target_col: str = "transactions"
+    lags: tuple[int, ...] = (1, 7, 28)
+    rolling_windows: tuple[int, ...] = (7, 28)
+
+
 @dataclass(frozen=True)
 class ModelSpec:
     """The model kind and what overrides its preset.
 
-    Later sources win: the preset, ``params_<kind>``, then for ``kind`` alone the JSON file at
-    ``params_path`` and ``params``. ``max_trees``, ``max_depth`` and ``max_bins`` cap the outcome.
+    Later sources win: the preset, ``params_<kind>``, the kind's JSON file in ``params_paths``, and
+    for ``kind`` alone ``params``. ``params_path`` is short for the file of ``kind``.
     """
 
     kind: str = "lgbm"
@@ -106,9 +119,7 @@ class ModelSpec:
     params_xgb: Mapping[str, Any] = field(default_factory=dict)
     params_lgbm: Mapping[str, Any] = field(default_factory=dict)
     params_cat: Mapping[str, Any] = field(default_factory=dict)
-    max_trees: int | None = None
-    max_depth: int | None = None
-    max_bins: int | None = None
+    params_paths: Mapping[str, str] = field(default_factory=dict)
     parallel_fits: int = 4
 
     def __post_init__(self) -> None:
@@ -133,13 +144,14 @@ class ForecastSpec:
     """How a configured run forecasts beyond the first day.
 
     'single_pass' scores the blend once with unknown lags as 0, 'recursive' feeds forecasts back as
-    lags, and 'direct' uses only lags that are known throughout.
+    lags, 'direct' uses only lags that are known throughout, and 'full_horizon' blends members that
+    learned to look several weeks ahead.
     """
 
     strategy: str = "single_pass"
 
     def __post_init__(self) -> None:
-        if self.strategy not in ("single_pass", "recursive", "direct"):
+        if self.strategy not in ("single_pass", "recursive", "direct", "full_horizon"):
             raise ValueError(f"unknown forecast.strategy {self.strategy!r}")
 
 
@@ -170,7 +182,7 @@ class Range:
 
 @dataclass(frozen=True)
 class SearchSpace:
-    """The range of every tuned parameter."""
+    """The range of every tuned parameter. ``min_split_gain`` is searched only if it has one."""
 
     n_estimators: Range = Range(400, 1200, 100)
     max_depth: Range = Range(3, 10, 1)
@@ -178,6 +190,12 @@ class SearchSpace:
     min_child_weight: Range = Range(1.0, 10.0)
     subsample: Range = Range(0.6, 1.0)
     colsample_bytree: Range = Range(0.6, 1.0)
+    min_split_gain: Range | None = None
+
+    @property
+    def ranges(self) -> dict[str, Range]:
+        """The searched parameters by name."""
+        return {name: span for name, span in vars(self).items() if span}
 
 
 @dataclass(frozen=True)
@@ -232,6 +250,7 @@ class Settings:
 
     data: DataSpec = DataSpec()
     features: FeatureSpec = FeatureSpec()
+    transactions: TransactionsSpec = TransactionsSpec()
     model: ModelSpec = ModelSpec()
     blend: BlendSpec = BlendSpec()
     forecast: ForecastSpec = ForecastSpec()
@@ -265,18 +284,16 @@ SettingsSource = Settings | str | os.PathLike | None
 
 
 def load_settings(source: SettingsSource = None) -> Settings:
-    """Read a YAML or JSON settings file, or pass ready settings through.
-
-    Without a source this reads the packaged ``quick.yaml``: the defaults, with small models.
-    """
-    if isinstance(source, Settings):
-        return source
-    file = resources.files("panelcast") / "quick.yaml" if source is None else Path(source)
-    return Settings.from_dict(yaml.safe_load(file.read_text(encoding="utf-8")))
+    """Read a YAML or JSON settings file, pass ready settings through, or give the defaults."""
+    if isinstance(source, Settings | None):
+        return source or Settings()
+    return Settings.from_dict(yaml.safe_load(Path(source).read_text(encoding="utf-8")))
 
 
 def _convert(kind: Any, value: Any, where: str) -> Any:
     """Turn parsed YAML into the dataclass or tuple that ``kind`` declares."""
+    if get_origin(kind) is UnionType and value is not None:
+        kind = get_args(kind)[0]
     if is_dataclass(kind):
         hints, given = get_type_hints(kind), value or {}
         if unknown := sorted(set(given) - set(hints)):

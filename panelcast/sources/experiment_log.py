@@ -110,8 +110,9 @@ def parse_log_files(log_files: DataFrame) -> DataFrame:
         for index, (name, kind) in enumerate(_CSV_TYPES.items())
     }
     values[LOGGED_AT] = values.pop("timestamp")
+    # A filter can't be pushed below a generator, so the lines are split only after the shuffle.
     return (
-        lines.withColumn("_fields", _fields(F.col("_line")))
+        lines.withColumn("_fields", F.explode(F.array(_fields(F.col("_line")))))
         .where(F.array_size("_fields") <= F.col("_width"))
         .withColumn("_texts", pick_fields(F.col("_fields"), F.col("_positions")))
         .withColumns({"line_nbr": F.col("_index") + 1, **values})

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import posixpath
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from typing import Any
 from urllib.parse import urlparse
@@ -25,6 +25,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at the path."""
+    system, location = _locate(spark, path)
+    return system.exists(location) and system.getFileStatus(location).isDirectory()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones; empty if there is no such folder."""
     system, location = _locate(spark, folder)
@@ -35,7 +41,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def make_folder(spark: SparkSession, folder: str) -> str:
-    """Create the folder if need be, and return its full URI, which means the same on any machine."""
+    """Create the folder if need be, and return its full URI, which any machine can use."""
     system, location = _locate(spark, folder)
     system.mkdirs(location)
     return system.makeQualified(location).toUri().toASCIIString()
@@ -67,14 +73,14 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
-    """Write a small JSON file, replacing an earlier one."""
-    content = json.dumps(value, indent=2, ensure_ascii=False).encode()
-    system, location = _locate(spark, path)
-    stream = system.create(location, True)
-    try:
-        stream.write(content)
-    finally:
-        stream.close()
+    """Write a small JSON file. An earlier one stays whole until the new one takes its place."""
+    system, draft, location = _draft_json(spark, path, value)
+    if not system.rename(draft, location):
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(system.getUri(), system.getConf())
+        context.rename(draft, location, options)
 
 
 def publish_json(spark: SparkSession, path: str, value: Any) -> None:
@@ -82,13 +88,17 @@ def publish_json(spark: SparkSession, path: str, value: Any) -> None:
 
     Raises ``FileExistsError`` if the path is taken.
     """
-    system, location = _locate(spark, path)
-    draft = posixpath.join(posixpath.dirname(path), f"_draft-{uuid4().hex}")
-    write_json(spark, draft, value)
-    if system.exists(location) or not system.rename(_locate(spark, draft)[1], location):
+    system, draft, location = _draft_json(spark, path, value)
+    if system.exists(location) or not system.rename(draft, location):
         raise FileExistsError(path)
 
 
+def differences(stored: Mapping[str, Any], current: Mapping[str, Any]) -> list[str]:
+    """The names of the current values that differ from those read from a JSON file."""
+    as_stored = json.loads(json.dumps(current, default=str))
+    return [name for name, value in as_stored.items() if stored.get(name) != value]
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a new, randomly named folder in ``parent``, and remove just that one afterwards."""
@@ -105,3 +115,19 @@ def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """Hadoop's file system and path objects, so that the cluster's own credentials apply."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _draft_json(spark: SparkSession, path: str, value: Any) -> tuple[Any, Any, Any]:
+    """Write the value beside the path; return the file system, the draft and the path itself."""
+    content = json.dumps(value, indent=2, ensure_ascii=False, default=str).encode()
+    system, location = _locate(spark, path)
+    _, draft = _locate(spark, posixpath.join(posixpath.dirname(path), f"_draft-{uuid4().hex}"))
+    if system.getUri().getScheme() == "file":
+        # A separate checksum file couldn't be renamed in the same step, or follow an edit by hand.
+        system = system.getRawFileSystem()
+    stream = system.create(draft, True)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+    return system, draft, location

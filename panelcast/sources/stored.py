@@ -1,6 +1,6 @@
 """Parquet tables that change over time without ever being half-written.
 
-Both kinds write new rows to a new folder and then publish a small JSON marker. Readers follow
+All kinds write new rows to a new folder and then publish a small JSON marker. Readers follow
 only the markers, so a stop during a write leaves the table as it was. Nothing is ever overwritten
 or removed.
 """
@@ -12,6 +12,7 @@ from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelcast.sources import files
@@ -19,6 +20,9 @@ from panelcast.sources.tables import empty_table, parquet_writer
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
+# The folders that hold each partition, by its label.
+Folders = dict[str, list[str]]
+
 _PARTITION = "part"
 
 
@@ -75,25 +79,38 @@ class VersionedTable:
         """The newest version, or some of its partitions."""
         return read_versioned(self.spark, self.path, partitions)
 
+    def partitions_of(self, rows: DataFrame) -> list[int]:
+        """The partitions that the rows fall in."""
+        return [row[0] for row in rows.select(self.partition).distinct().collect()]
+
     def replace_partitions(self, rows: DataFrame) -> None:
         """Publish a version in which the rows stand in for the partitions that they fall in.
 
         Raises ``FileExistsError`` if another writer has published a version in the meantime.
         """
+        self._publish(rows, lambda before, written: before | written)
+
+    def _publish(
+        self, rows: DataFrame, arrange: Callable[[Folders, Folders], Folders], **details: Any
+    ) -> Folders:
+        """Write the rows, and publish the folders that ``arrange`` picks of the old and the new."""
         before = _newest(self.spark, self.path) if self.exists() else {"number": 0, "folders": {}}
         number, folder = before["number"] + 1, uuid4().hex
-        labelled = rows.withColumn(_PARTITION, self.partition)
+        # Rebalancing gives a small partition one file, and still splits a large one over tasks.
+        labelled = rows.withColumn(_PARTITION, self.partition).hint("rebalance", _PARTITION)
         parquet_writer(labelled).partitionBy(_PARTITION).parquet(f"{self.path}/{folder}")
         written = {
-            name.removeprefix(f"{_PARTITION}="): f"{folder}/{name}"
+            name.removeprefix(f"{_PARTITION}="): [f"{folder}/{name}"]
             for name in files.list_names(self.spark, f"{self.path}/{folder}")
         }
         version = {
             "number": number,
             "schema": rows.schema.jsonValue(),
-            "folders": before["folders"] | written,
+            "folders": arrange(before["folders"], written),
+            **details,
         }
         files.publish_json(self.spark, f"{self.path}/_versions/{number:012}.json", version)
+        return written
 
     def merge(self, changes: DataFrame, combine: Combine) -> list[int]:
         """Rewrite the partitions that the changes fall in as ``combine(stored, changes)``.
@@ -101,7 +118,7 @@ class VersionedTable:
         The changes are read twice, so costly ones are best checkpointed. A table that doesn't exist
         yet starts empty, with the columns of the changes. Returns the partitions rewritten.
         """
-        touched = [row[0] for row in changes.select(self.partition).distinct().collect()]
+        touched = self.partitions_of(changes)
         if not self.exists():
             self.replace_partitions(combine(empty_table(self.spark, changes.schema), changes))
         elif touched:
@@ -117,9 +134,49 @@ class VersionedTable:
         return self.merge(changes, replace_rows)
 
 
-def add_unseen(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """A way to ``merge``: keep the stored rows, and add the arrived ones that aren't copies."""
-    return stored.unionByName(arrived).distinct()
+class LatestRowTable(VersionedTable):
+    """A table that shows, of all rows ever added with the same ``keys``, the last by ``order``.
+
+    Adding writes only the added rows, and readers pick the winners. Adding rows twice is harmless.
+    A partition that has grown to ``max_pieces`` additions is rewritten with just its winners, less
+    any that are ``obsolete``. Without keys, the table shows each distinct row once.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition: Column,
+        keys: Sequence[str] = (),
+        order: Sequence[str] = (),
+        obsolete: Column | None = None,
+        max_pieces: int = 16,
+    ) -> None:
+        super().__init__(spark, path, partition)
+        self._latest = {"keys": list(keys), "order": list(order)}
+        self._needed = F.lit(True) if obsolete is None else ~obsolete
+        self._max_pieces = max_pieces
+
+    def add(self, rows: DataFrame) -> list[int]:
+        """Add the rows, and return the partitions that they fall in."""
+
+        def extended(before: Folders, written: Folders) -> Folders:
+            return before | {label: before.get(label, []) + new for label, new in written.items()}
+
+        touched = self._publish(latest_rows(rows, **self._latest), extended, latest=self._latest)
+        folders = _newest(self.spark, self.path)["folders"]
+        if full := {label: [] for label in touched if len(folders[label]) >= self._max_pieces}:
+            kept = self.read([*map(int, full)]).where(self._needed)
+            self._publish(kept, lambda before, new: before | full | new, latest=self._latest)
+        return [*map(int, touched)]
+
+
+def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The last row by ``order`` for each key; without keys, the distinct rows."""
+    if not keys:
+        return rows.distinct()
+    latest = F.max_by(F.struct(*rows.drop(*keys).columns), F.struct(*order)).alias("_latest")
+    return rows.groupBy(*keys).agg(latest).select(*keys, "_latest.*").select(*rows.columns)
 
 
 def read_versioned(
@@ -127,12 +184,16 @@ def read_versioned(
 ) -> DataFrame:
     """Read the newest version of the ``VersionedTable`` at a path, or some of its partitions."""
     version = _newest(spark, path)
-    folders = [
-        f"{path}/{folder}"
-        for label, folder in version["folders"].items()
+    chosen = [
+        pieces
+        for label, pieces in version["folders"].items()
         if partitions is None or int(label) in partitions
     ]
-    return spark.read.schema(StructType.fromJson(version["schema"])).parquet(*folders)
+    reader = spark.read.schema(StructType.fromJson(version["schema"]))
+    rows = reader.parquet(*[f"{path}/{pieces[0]}" for pieces in chosen if len(pieces) == 1])
+    if layered := [f"{path}/{piece}" for pieces in chosen if len(pieces) > 1 for piece in pieces]:
+        return rows.union(latest_rows(reader.parquet(*layered), **version["latest"]))
+    return rows
 
 
 def unused_folders(spark: SparkSession, path: str) -> list[str]:
@@ -140,7 +201,7 @@ def unused_folders(spark: SparkSession, path: str) -> list[str]:
 
     They can go whenever no job is writing the table or reading an older version.
     """
-    needed = set(_newest(spark, path)["folders"].values())
+    needed = {piece for pieces in _newest(spark, path)["folders"].values() for piece in pieces}
     return [
         f"{path}/{write}/{partition}"
         for write in files.list_names(spark, path)

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,17 +11,21 @@ from panelcast.functions.metrics import measures
 from panelcast.functions.values import zscore
 from panelcast.operators.lookups import size_checked
 from panelcast.operators.ordering import top_k
-from panelcast.operators.scoring import REPORT_MEASURES, pair_with_actuals
+from panelcast.operators.scoring import REPORT_MEASURES
 from panelcast.panel import Panel
 from panelcast.run import Run
 from panelcast.settings import SettingsSource
 from panelcast.sources.scratch import checkpoint
-from panelcast.sources.stored import AppendOnlyTable, VersionedTable, add_unseen
+from panelcast.sources.stored import AppendOnlyTable, LatestRowTable, VersionedTable
 from panelcast.sources.tables import DELIVERY_ID, RECEIVED_AT
 from panelcast.streaming.runner import drain, keep_summary, panel_schema, read_feed, read_stream
 
 LEVEL_ROWS = 28
 
+# Waiting halves are stored in runs of a million ids, dealt in turn to this many partitions. If ids
+# follow time, a batch looks at few partitions, and a late row adds just its own.
+_ID_RUN_BITS, _ID_PARTITIONS = 20, 256
+
 
 def stream_sales_alerts(
     spark: SparkSession, data_dir: str, settings: SettingsSource = None, threshold: float = 3.0
@@ -32,14 +33,14 @@ def stream_sales_alerts(
     """Raise one alert for each delivered figure that lies far from its series' recent history.
 
     The levels are fixed on the first run, so neither the stream nor a restart moves them. Copies of
-    a delivery share their arrival time, so only that week's alerts are checked for repeats.
+    a delivery raise one alert.
     """
     run = Run(spark, data_dir, settings)
     panel, folder = run.panel, run.output("sales_alerts")
     fixed = AppendOnlyTable(spark, f"{folder}/levels")
     fixed.append(_recent_levels(run.history, panel), name="history")
     levels = size_checked(fixed.read())
-    alerts = VersionedTable(spark, f"{folder}/table", week_number(RECEIVED_AT))
+    alerts = LatestRowTable(spark, f"{folder}/table", week_number(RECEIVED_AT))
     score = zscore(F.col(panel.target), F.col("level_mean"), F.col("level_std"))
     figure = [DELIVERY_ID, RECEIVED_AT, *panel.row_key, panel.target]
     alert = [*figure, "level_mean", "level_std", score.alias("zscore")]
@@ -47,7 +48,7 @@ def stream_sales_alerts(
     def handle(batch: DataFrame, batch_id: int) -> None:
         # Copies collapse first, so that a delivery sent countless times is no hot join key.
         scored = batch.select(*figure).distinct().join(levels, list(panel.keys))
-        alerts.merge(checkpoint(scored.where(F.abs(score) > threshold).select(*alert)), add_unseen)
+        alerts.add(scored.where(F.abs(score) > threshold).select(*alert))
 
     drain(read_feed(run), folder, handle)
     return alerts.read().drop(RECEIVED_AT)
@@ -59,7 +60,7 @@ def stream_late_deliveries(
     """Count per store and day of arrival how many figures came late, and how late at worst."""
     run = Run(spark, data_dir, settings)
     panel, folder = run.panel, run.output("late_deliveries")
-    seen = VersionedTable(spark, f"{folder}/deliveries", week_number("received_date"))
+    seen = LatestRowTable(spark, f"{folder}/deliveries", week_number("received_date"))
     counts = VersionedTable(spark, f"{folder}/table", week_number("received_date"))
 
     def count_delays(rows: DataFrame) -> DataFrame:
@@ -72,7 +73,7 @@ def stream_late_deliveries(
 
     arrival = F.col(RECEIVED_AT).cast("date").alias("received_date")
     deliveries = read_feed(run).select(DELIVERY_ID, panel.store, panel.date, arrival).dropna()
-    drain(deliveries, folder, keep_summary(seen, counts, add_unseen, count_delays))
+    drain(deliveries, folder, keep_summary(seen, counts, count_delays))
     return counts.read()
 
 
@@ -96,30 +97,32 @@ def stream_forecast_accuracy(
     def score_days(rows: DataFrame) -> DataFrame:
         return rows.groupBy(panel.date).agg(*measures(panel.target, "p", *REPORT_MEASURES))
 
-    arrivals = AppendOnlyTable(spark, f"{folder}/arrivals")
-    paired = VersionedTable(spark, f"{folder}/pairs", week_number(panel.date))
+    is_pair, row_id = F.col("is_pair"), panel.row_id
+    id_run = F.pmod(F.shiftright(row_id, _ID_RUN_BITS), F.lit(_ID_PARTITIONS))
+    waiting = LatestRowTable(spark, f"{folder}/waiting", id_run, [row_id], ["is_pair"], is_pair)
+    paired = LatestRowTable(spark, f"{folder}/pairs", week_number(panel.date))
     scores = VersionedTable(spark, f"{folder}/table", week_number(panel.date))
-    update = keep_summary(paired, scores, add_unseen, score_days)
+    update = keep_summary(paired, scores, score_days)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        arrivals.append(batch, str(batch_id))
-        new = arrivals.read(halves.schema, names=[str(batch_id)])
-        update(checkpoint(_pairs_with(new, arrivals.read(halves.schema), panel)), batch_id)
+        met = checkpoint(_joined_halves(batch, panel))
+        if waiting.exists():
+            stored = waiting.read(waiting.partitions_of(met)).where(~is_pair)
+            partners = stored.join(size_checked(met.select(row_id)), row_id, "left_semi")
+            met = checkpoint(_joined_halves(met.unionByName(partners), panel))
+        # Pairs are scored before they stop waiting, so that a replay still finds them.
+        update(met.where(is_pair).drop("is_pair"), batch_id)
+        waiting.add(met)
 
     drain(halves, folder, handle)
     return scores.read()
 
 
-def _pairs_with(new: DataFrame, halves: DataFrame, panel: Panel) -> DataFrame:
-    """Every pair of ``halves`` that has one of the ``new`` ones, and possibly some older pairs.
-
-    Only files that overlap the ids of the new predictions or of the new sales are read.
-    """
-    row_id, is_prediction = F.col(panel.row_id), F.col("p").isNotNull()
-    spans = new.groupBy(is_prediction).agg(F.min(row_id), F.max(row_id)).collect()
-    near = halves.where(reduce(or_, [row_id.between(*span[1:]) for span in spans], F.lit(False)))
-    predictions = near.where(is_prediction).select(row_id, "p")
-    return pair_with_actuals(predictions, near.where(~is_prediction).drop("p"), panel)
+def _joined_halves(halves: DataFrame, panel: Panel) -> DataFrame:
+    """One row per id, with whichever of its sales and prediction are there."""
+    known = [F.max(name).alias(name) for name in (panel.date, panel.target, "p")]
+    is_pair = F.col(panel.target).isNotNull() & F.col("p").isNotNull()
+    return halves.groupBy(panel.row_id).agg(*known).withColumn("is_pair", is_pair)
 
 
 def _recent_levels(history: DataFrame, panel: Panel) -> DataFrame:

@@ -6,18 +6,19 @@ import posixpath
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from panelcast.functions.values import without_nan
 from panelcast.panel import Panel
 from panelcast.run import Run
 from panelcast.sources import files
-from panelcast.sources.stored import Combine, VersionedTable
+from panelcast.sources.stored import LatestRowTable, VersionedTable
 from panelcast.sources.tables import DELIVERY_ID, RECEIVED_AT, column_types, empty_table
 
 # By default, Spark ignores a file that is stamped over a week before the newest one it has seen.
 _ANY_AGE = "36500d"
 
-_BEFORE_FIRST_BATCH = -1
+BEFORE_FIRST_BATCH = -1
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -30,13 +31,19 @@ def panel_schema(panel: Panel, *leading: str) -> str:
 
 
 def read_stream(run: Run, table: str, schema: str) -> DataFrame:
-    """A Parquet table of the data folder as a stream of its files, with NaN turned into null."""
-    # A file stream takes a folder or a pattern. Braces make a pattern that fits one file, too.
-    parent, name = posixpath.split(run.input(table).rstrip("/"))
+    """A Parquet table of the data folder as a stream of its files, with NaN turned into null.
+
+    The table may be one file, a folder of files or a partitioned folder.
+    """
+    path = run.input(table).rstrip("/")
+    if not files.is_folder(run.spark, path):
+        # A file stream takes a folder or a pattern. Braces make a pattern that fits one file.
+        parent, name = posixpath.split(path)
+        path = f"{parent}/{{{name}}}"
     reader = run.spark.readStream.schema(schema).options(
         maxFilesPerTrigger=run.settings.stream.files_per_batch, maxFileAge=_ANY_AGE
     )
-    return without_nan(reader.parquet(f"{parent}/{{{name}}}"))
+    return without_nan(reader.parquet(path).select(*StructType.fromDDL(schema).names))
 
 
 def read_feed(run: Run) -> DataFrame:
@@ -59,23 +66,20 @@ def drain(stream: DataFrame, folder: str, handle: BatchHandler) -> None:
     query.awaitTermination()
     spark = stream.sparkSession
     if not files.list_names(spark, f"{folder}/progress/commits"):
-        handle(empty_table(spark, stream.schema), _BEFORE_FIRST_BATCH)
+        handle(empty_table(spark, stream.schema), BEFORE_FIRST_BATCH)
 
 
 def keep_summary(
-    details: VersionedTable,
-    summary: VersionedTable,
-    combine: Combine,
-    summarize: Callable[[DataFrame], DataFrame],
+    details: LatestRowTable, summary: VersionedTable, summarize: Callable[[DataFrame], DataFrame]
 ) -> BatchHandler:
-    """A handler that merges each batch into ``details`` and sums up the partitions it touched.
+    """A handler that adds each batch to ``details`` and sums up the partitions it touched.
 
     Recomputing, rather than adding to the old figures, is what lets a correction replace a value
     and makes a replay harmless. Both tables must be partitioned alike.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        touched = details.merge(batch, combine)
+        touched = details.add(batch)
         if touched or not summary.exists():
             summary.replace_partitions(summarize(details.read(touched)))
 

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.calendar import week_number, week_start
-from panelcast.operators.feed import has_key, winners
-from panelcast.panel import Panel
+from panelcast.operators.feed import DELIVERY_ORDER, has_key
 from panelcast.run import Run
 from panelcast.settings import SettingsSource
-from panelcast.sources.stored import Combine, VersionedTable, add_unseen
+from panelcast.sources.stored import LatestRowTable, VersionedTable
 from panelcast.sources.tables import DELIVERY_ID, RECEIVED_AT
 from panelcast.streaming.runner import drain, keep_summary, read_feed
 from panelcast.threads import together
@@ -21,20 +20,17 @@ def stream_sales_upsert(
 ) -> DataFrame:
     """Keep a table of the latest delivery for each series and day.
 
-    A batch rewrites only the weeks that it reports on. Deliveries without a key are quarantined.
+    A batch writes only its own winners. Deliveries without a key are quarantined.
     """
     run = Run(spark, data_dir, settings)
     panel, folder = run.panel, run.output("current_sales")
-    table = VersionedTable(spark, f"{folder}/table", week_number(panel.date))
-    quarantine = VersionedTable(spark, f"{folder}/quarantine", week_number(RECEIVED_AT))
+    table = _winners_table(run, f"{folder}/table")
+    quarantine = LatestRowTable(spark, f"{folder}/quarantine", week_number(RECEIVED_AT))
+    columns = [*panel.row_key, DELIVERY_ID, RECEIVED_AT, panel.target, panel.promotion]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         placed, keyless = batch.where(has_key(panel)), batch.where(~has_key(panel))
-        together(
-            spark,
-            lambda: table.merge(placed.drop(panel.row_id), _keep_winners(panel)),
-            lambda: quarantine.merge(keyless, add_unseen),
-        )
+        together(spark, lambda: table.add(placed.select(*columns)), lambda: quarantine.add(keyless))
 
     drain(read_feed(run), folder, handle)
     return table.read()
@@ -46,7 +42,7 @@ def stream_family_week_totals(
     """Keep weekly sales totals per family current while late rows and corrections arrive."""
     run = Run(spark, data_dir, settings)
     panel, folder = run.panel, run.output("family_week_totals")
-    days = VersionedTable(spark, f"{folder}/days", week_number(panel.date))
+    days = _winners_table(run, f"{folder}/days")
     totals = VersionedTable(spark, f"{folder}/table", week_number("week_start"))
 
     def sum_weeks(rows: DataFrame) -> DataFrame:
@@ -58,9 +54,10 @@ def stream_family_week_totals(
 
     placed = read_feed(run).where(has_key(panel))
     figures = placed.select(*panel.row_key, DELIVERY_ID, RECEIVED_AT, panel.target)
-    drain(figures, folder, keep_summary(days, totals, _keep_winners(panel), sum_weeks))
+    drain(figures, folder, keep_summary(days, totals, sum_weeks))
     return totals.read()
 
 
-def _keep_winners(panel: Panel) -> Combine:
-    return lambda stored, arrived: winners(stored.unionByName(arrived), panel)
+def _winners_table(run: Run, path: str) -> LatestRowTable:
+    panel = run.panel
+    return LatestRowTable(run.spark, path, week_number(panel.date), panel.row_key, DELIVERY_ORDER)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,16 +11,23 @@ from panelcast.functions.arrays import array_mean, array_std, array_sum
 from panelcast.models.fitting import Model, is_saved
 from panelcast.models.multi_step import DirectForecaster
 from panelcast.operators.features import promotion_count
-from panelcast.operators.feed import winners
+from panelcast.operators.feed import undelivered, winners
 from panelcast.operators.ordering import top_k
+from panelcast.operators.windows import narrowed_to_series
 from panelcast.panel import Panel
 from panelcast.plans.training import boosting
 from panelcast.run import Run
 from panelcast.settings import SettingsSource
 from panelcast.sources.scratch import checkpoint
-from panelcast.sources.stored import AppendOnlyTable, VersionedTable
+from panelcast.sources.stored import AppendOnlyTable, LatestRowTable
 from panelcast.sources.tables import DELIVERY_ID, RECEIVED_AT
-from panelcast.streaming.runner import drain, panel_schema, read_feed, read_stream
+from panelcast.streaming.runner import (
+    BEFORE_FIRST_BATCH,
+    drain,
+    panel_schema,
+    read_feed,
+    read_stream,
+)
 
 # The longest window of the next-day features. Days are never withdrawn, so a day that has left
 # a series' last rows can't return to them, and nothing older has to be kept.
@@ -31,31 +40,31 @@ def stream_next_day_features(
     """Keep each series' lag and rolling features ready for its next forecast.
 
     The table starts from the history. Beside its features, a series stores only its last rows, so
-    an update never goes back to the history. A new number of buckets starts a new table.
+    an update never goes back to the history, and writes only the series that it has news of. A new
+    number of buckets starts a new table.
     """
     run = Run(spark, data_dir, settings)
     panel, buckets = run.panel, run.settings.stream.series_buckets
     folder = run.output(f"next_day_features/{buckets}_buckets")
-    table = VersionedTable(spark, f"{folder}/table", F.pmod(F.hash(*panel.keys), F.lit(buckets)))
+    bucket = F.pmod(F.hash(*panel.keys), F.lit(buckets))
+    table = LatestRowTable(spark, f"{folder}/table", bucket, panel.keys, ["batch"])
+
+    def store(tails: DataFrame, batch_id: int) -> None:
+        table.add(_featured(tails).withColumn("batch", F.lit(batch_id).cast("bigint")))
+
     if not table.exists():
-        # Nulls sort lowest, so any delivery outranks a history row of the same day.
-        undelivered = {
-            RECEIVED_AT: F.lit(None).cast("timestamp_ntz"),
-            DELIVERY_ID: F.lit(None).cast("bigint"),
-        }
-        table.replace_partitions(_featured(_tails(run.history.withColumns(undelivered), panel)))
+        store(_tails(undelivered(run.history), panel), BEFORE_FIRST_BATCH)
 
-    def combine(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        arrived = checkpoint(_tails(winners(batch, panel), panel))
+        stored = narrowed_to_series(table.read(table.partitions_of(arrived)), arrived, panel)
         both = stored.select(*arrived.columns).union(arrived)
         days = F.sort_array(F.flatten(F.collect_list("tail")), asc=False)
         merged = both.groupBy(*panel.keys).agg(days.alias("tail"))
-        return _featured(merged.withColumn("tail", _latest_per_day(F.col("tail"))))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        table.merge(checkpoint(_tails(winners(batch, panel), panel)), combine)
+        store(merged.withColumn("tail", _latest_per_day(F.col("tail"))), batch_id)
 
     drain(read_feed(run), folder, handle)
-    return table.read().drop("tail")
+    return table.read().drop("tail", "batch")
 
 
 def stream_model_scoring(
@@ -76,7 +85,8 @@ def stream_model_scoring(
 
     def forecast(future: DataFrame) -> DataFrame:
         shown = [panel.row_id, panel.date, f"day_lag_{direct.horizon}", panel.target]
-        return direct.forecast(model, future).select(*shown)
+        own = replace(direct, history=narrowed_to_series(run.history, future, panel))
+        return own.forecast(model, future).select(*shown)
 
     table = AppendOnlyTable(spark, f"{folder}/table")
     stream = read_stream(run, run.settings.data.test_path, panel_schema(panel))

@@ -35,6 +35,8 @@ SCHEMAS = {
     | _TREES
     | {"min_child_weight": _DOUBLE, "subsample": _DOUBLE, "colsample_bytree": _DOUBLE}
     | {"fold_smape": pa.list_(_DOUBLE)},
+    "store_forecasts": {"date": _DATE, "store_nbr": _LONG, "forecast": _DOUBLE},
+    "family_forecasts": {"date": _DATE, "depot_id": _LONG, "family": _TEXT, "forecast": _DOUBLE},
 }
 
 

@@ -12,6 +12,8 @@ import pyarrow as pa
 
 from panelcast import load_settings
 
+SMALL_MODELS = Path(__file__).parents[1] / "configs" / "small.yaml"
+
 
 def day(number):
     """A date counted from Monday, 1 March 2021, which is day 0."""
@@ -37,8 +39,8 @@ def column(rows, name, order="date"):
 
 
 def settings_with(output_dir=None, strict=False, **sections):
-    """The packaged settings, with some keys of some sections replaced."""
-    base = load_settings()
+    """The settings with small models, with some keys of some sections replaced."""
+    base = load_settings(SMALL_MODELS)
     changed = {name: replace(getattr(base, name), **keys) for name, keys in sections.items()}
     return replace(base, output_dir=output_dir and str(output_dir), strict=strict, **changed)
 

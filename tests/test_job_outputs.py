@@ -12,7 +12,7 @@ from panelcast.models.presets import PRESETS
 from panelcast.operators.checks import DataError
 from panelcast.operators.windows import add_trailing, lags, rolling
 from panelcast.plans import diagnostics, experiments, ingest
-from panelcast.plans.features import sales_lags
+from panelcast.plans.features import sales_lags, transactions_panel_features
 from panelcast.settings import FeatureSpec
 from panelcast.sources.stored import read_versioned
 from tests import made_up
@@ -109,7 +109,7 @@ def test_refreshed_features_equal_a_full_rebuild(spark, awkward_dir, tmp_path):
     for _ in range(2):
         ingest.feature_table_refresh(spark, awkward_dir, settings)
         stored = read_versioned(spark, str(tmp_path / "series_features"))
-        assert_same_rows(stored.toArrow(), rebuilt)
+        assert_same_rows(stored.drop("received_at", "delivery_id").toArrow(), rebuilt)
 
 
 def test_a_refresh_returns_only_the_corrected_series_from_its_correction_on(spark, tmp_path):
@@ -124,6 +124,34 @@ def test_a_refresh_returns_only_the_corrected_series_from_its_correction_on(spar
     ]
 
 
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (ingest.sales_feed_upsert, "sales_history"),
+        (ingest.feature_table_refresh, "series_features"),
+    ],
+)
+def test_an_older_feed_merged_later_changes_nothing(spark, tmp_path, job, table):
+    history = [(n, day(n), 1, "A", 1.0, 0) for n in range(3)]
+    for received, sold, expected in ((2, 8.0, 8.0), (1, 3.0, 8.0), (3, 5.0, 5.0)):
+        feed = [(9 - received, dt.datetime(2021, 4, received), None, day(1), 1, "A", sold, 0)]
+        tables = {"daily_sales": history, "sales_feed": feed}
+        data = made_up.write_tables(tmp_path / str(received), tables)
+        job(spark, data, settings_with(tmp_path / "out"))
+        stored = read_versioned(spark, str(tmp_path / "out" / table))
+        assert [row.sales for row in stored.orderBy("date").collect()] == [1, expected, 1]
+
+
+def test_the_transactions_panel_takes_its_roles_from_the_settings(spark, tmp_path):
+    rows = {"shop": ["x"] * 3, "day": [day(n) for n in range(3)], "receipts": [5, 7, 9]}
+    pq.write_table(pa.table(rows), tmp_path / "store_transactions.parquet")
+    roles = {"id_cols": ("shop",), "date_col": "day", "target_col": "receipts"}
+    own = roles | {"lags": (2,), "rolling_windows": ()}
+    settings = settings_with(transactions=own, features={"use_holidays": False})
+    last = transactions_panel_features(spark, str(tmp_path), settings).orderBy("day").tail(1)[0]
+    assert last.asDict() == {"day": day(2), "shop": "x", "receipts": 9, "dow": 2, "lag_2": 5}
+
+
 def test_error_tables_are_written_as_csv(spark, awkward_dir, tmp_path):
     errors = diagnostics.errors_by_segment(spark, awkward_dir, settings_with(tmp_path)).collect()
     for dimension in ("family", "store", "dow"):

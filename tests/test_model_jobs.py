@@ -9,10 +9,13 @@ import numpy as np
 import pytest
 
 from panelcast.catalog import equivalent_sql
+from panelcast.models.fitting import Model
 from panelcast.operators.checks import DataError, require_valid_forecast
 from panelcast.plans import forecasting, inspection, reports, training
+from panelcast.plans.blending import two_way_grid
 from panelcast.plans.diagnostics import model_comparison
 from panelcast.plans.experiments import experiment_leaderboard
+from panelcast.plans.members import StaleModelError
 from panelcast.sources.experiment_log import ExperimentLog
 from tests import made_up
 from tests.support import day, read_csv, run_sql, settings_with
@@ -131,6 +134,35 @@ def test_a_missing_member_fails_forecast_and_report(spark, sample_dir, settings,
     assert list(tmp_path.iterdir()) == []
 
 
+def test_given_and_tuned_parameters_reach_the_model_and_a_partial_blend_fails(
+    spark, sample_dir, settings, tmp_path
+):
+    (tmp_path / "tuned.json").write_text('{"n_estimators": 7, "min_split_gain": 0.5}')
+    model = replace(settings.model, params={"max_depth": 6}, params_path="tuned.json")
+    training.train_holdout_evaluate(spark, sample_dir, replace(settings, model=model))
+    trees = Model.load(spark, str(tmp_path / "models/lgbm")).pipeline.stages[-1]
+    assert (trees.getNumTrees, trees.trees[0].depth, trees.getMinInfoGain()) == (7, 6, 0.5)
+
+    with pytest.raises(FileNotFoundError, match="xgb"):
+        forecasting.forecast_future_sales(spark, sample_dir, settings)
+    assert not (tmp_path / "models/xgb").exists()
+
+
+def test_models_that_saw_the_holdout_or_other_features_are_refused(spark, sample_dir, members):
+    longer = with_models(settings_with(data={"holdout_days": 120}), members[1])
+    with pytest.raises(StaleModelError, match="within the holdout"):
+        reports.holdout_error_report(spark, sample_dir, longer)
+    fewer = with_models(settings_with(features={"lags": (7,)}), members[1])
+    with pytest.raises(StaleModelError, match="lags"):
+        forecasting.forecast_future_sales(spark, sample_dir, fewer)
+
+
+def test_unrounded_blend_scores_tell_nearly_equal_members_apart(spark):
+    pairs = spark.sql("SELECT 100d AS sales, 90.0000001d AS pred_lgbm, 90d AS pred_xgb")
+    assert two_way_grid(pairs, "sales", rounded=False).where("is_best").first().step == 20
+    assert two_way_grid(pairs, "sales").where("is_best").first().step == 0
+
+
 @pytest.mark.parametrize("value", ["NULL", "'NaN'", "-0.1"])
 def test_invalid_forecasts_are_refused(spark, value):
     with pytest.raises(DataError):
@@ -155,6 +187,8 @@ def test_error_report_adds_up(spark, sample_dir, settings, members, bar, tmp_pat
     bins = [int(row["n_rows"]) for row in read_csv(tmp_path / "report/residual_histogram")]
     assert (len(bins), sum(bins)) == (40, len(scored))
     assert len(read_csv(tmp_path / "report/feature_importance")) == 20
+    drawn = read_csv(tmp_path / "report/residual_scatter")
+    assert len(drawn) == scored.groupby("family").size().clip(upper=200).sum()
     biased = read_csv(tmp_path / "report/largest_bias")
     worst = report[report.dimension == "family"].nlargest(10, "bias").segment.tolist()
     assert [row["segment"] for row in biased if row["dimension"] == "family"] == worst
@@ -263,12 +297,10 @@ def test_direct_forecast_holds_its_accuracy_over_the_whole_horizon(spark, tmp_pa
 def test_strategy_backtest_never_sees_holdout_sales(spark, tmp_path):
     history = [(n, day(n), 1, "A", 10.0 if n < 100 else 50.0, None) for n in range(110)]
     data_dir = made_up.write_tables(tmp_path, {"daily_sales": history})
-    settings = settings_with(
-        data={"holdout_days": 10}, features={"use_oil": False}, model={"max_trees": 1}
-    )
+    settings = settings_with(data={"holdout_days": 10}, features={"use_oil": False})
     scores = forecasting.forecast_strategy_backtest(spark, data_dir, settings)
     assert sorted(scores.select("strategy", "week_ahead", "n_rows", "bias").collect()) == [
-        (strategy, week, days, 40.0)
-        for strategy in ("direct", "recursive", "single_pass", "weekly_mean")
+        (strategy, week, days, pytest.approx(40.0))
+        for strategy in ("direct", "full_horizon", "recursive", "single_pass", "weekly_mean")
         for week, days in ((1, 7), (2, 3))
     ]

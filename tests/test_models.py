@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from panelcast import Panel
 from panelcast.models.backtest import prepared_backtest
 from panelcast.models.fitting import InputLayout, Model, fit_model, load_if_readable, training_set
-from panelcast.models.per_group import CUTS, fit_per_group
+from panelcast.models.per_group import CUT_SHARES, fit_per_group
 from panelcast.models.presets import PRESETS, Boosting, boosting_for, resolve_kind
 from panelcast.operators.checks import DataError
 from panelcast.operators.lookups import BROADCAST_LIMIT
@@ -35,23 +35,29 @@ def test_kinds_ignore_case_and_unknown_ones_are_refused():
         resolve_kind("forest")
 
 
-def test_overrides_stack_up_and_caps_come_last():
+def test_overrides_stack_up_and_nothing_clamps_them():
     spec = ModelSpec(
         kind="LightGBM",
         params={"learning_rate": 0.2},
         params_lgbm={"learning_rate": 0.1, "max_depth": -1, "num_leaves": 31, "n_jobs": -1},
         params_cat={"iterations": 40, "depth": 8, "random_seed": 1, "loss_function": "RMSE"},
-        max_trees=100,
-        max_depth=7,
     )
-    tuned = {"subsample": 0.7, "learning_rate": 0.15}
+    tuned = {"lgbm": {"subsample": 0.7, "learning_rate": 0.15}, "xgb": {"n_estimators": 900}}
     expected = {
-        "lgbm": dict(n_estimators=100, max_depth=5, learning_rate=0.2, subsample=0.7),
-        "cat": dict(n_estimators=40, max_depth=7, seed=1),
-        "xgb": dict(n_estimators=100, max_depth=7),
+        "lgbm": dict(max_depth=5, learning_rate=0.2, subsample=0.7),
+        "cat": dict(n_estimators=40, max_depth=8, seed=1),
+        "xgb": dict(n_estimators=900),
     }
     for kind, changes in expected.items():
-        assert boosting_for(spec, kind, tuned) == replace(PRESETS[kind], **changes)
+        assert boosting_for(spec, kind, tuned.get(kind)) == replace(PRESETS[kind], **changes)
+
+
+def test_a_split_penalty_prunes_and_held_back_rows_stop_boosting(spark):
+    noise = spark.range(300).selectExpr("id", "double(hash(id) % 10) AS sales")
+    learner = Boosting(n_estimators=30, max_depth=3, learning_rate=1.0)
+    assert fit_model(noise, ["id"], "sales", replace(learner, validation_fraction=0.3)).n_trees < 5
+    flat = fit_model(noise, ["id"], "sales", replace(STUMP, min_split_gain=100.0))
+    assert flat.predict(noise, "p").select("p").distinct().count() == 1
 
 
 def test_parameters_without_an_equivalent_warn_or_raise():
@@ -143,8 +149,8 @@ def test_each_fold_learns_codes_and_model_from_its_own_past(spark):
 
 
 def boost_stumps_by_hand(inputs, labels, learner):
-    scores = (inputs - inputs.mean(axis=0)) / inputs.std(axis=0, ddof=1)
-    sides = [score >= cut for score in scores.T for cut in np.linspace(-1.3, 3.7, CUTS)]
+    cuts = np.quantile(inputs, CUT_SHARES, axis=0, method="inverted_cdf")
+    sides = [values > cut for values, own in zip(inputs.T, cuts.T) for cut in own]
     sides = [side for side in sides if min(side.sum(), (~side).sum()) >= learner.min_child_weight]
     predictions = np.full(len(labels), labels.mean())
     for _ in range(learner.n_estimators):

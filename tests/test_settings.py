@@ -9,7 +9,10 @@ import yaml
 
 from panelcast import Settings, load_settings
 from panelcast.__main__ import main
+from panelcast.models.presets import PRESETS
+from panelcast.plans.training import boosting
 from panelcast.run import Run
+from tests.support import SMALL_MODELS
 
 FULL = Path(__file__).parents[1] / "configs" / "full.yaml"
 
@@ -21,9 +24,19 @@ def test_the_full_settings_file_spells_out_every_default():
         assert not isinstance(values, dict) or set(values) == set(written[section])
 
 
-def test_packaged_settings_only_shrink_models_and_studies():
-    quick, full = asdict(load_settings()), asdict(Settings())
-    assert {section for section in full if quick[section] != full[section]} == {"model", "tuning"}
+def test_no_settings_mean_the_defaults_and_small_ones_shrink_only_models_and_studies():
+    small, full = asdict(load_settings(SMALL_MODELS)), asdict(load_settings())
+    assert full == asdict(Settings())
+    assert {section for section in full if small[section] != full[section]} == {"model", "tuning"}
+
+
+def test_an_output_folder_changes_no_model(spark, tmp_path):
+    for settings in (None, Settings(output_dir=str(tmp_path))):
+        assert {kind: boosting(Run(spark, "unused", settings), kind) for kind in PRESETS} == PRESETS
+
+
+def test_a_folder_chosen_for_the_caller_is_logged(spark, caplog):
+    assert Run(spark, "unused").output_dir in caplog.text
 
 
 @pytest.mark.parametrize(

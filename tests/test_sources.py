@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 from panelcast import Panel
 from panelcast.sources import files, scratch
 from panelcast.sources.experiment_log import ExperimentLog, parse_log_files, read_log_files
-from panelcast.sources.stored import AppendOnlyTable, VersionedTable, read_versioned, unused_folders
+from panelcast.sources.stored import (
+    AppendOnlyTable,
+    LatestRowTable,
+    VersionedTable,
+    read_versioned,
+    unused_folders,
+)
 from panelcast.sources.tables import read_table, write_csv, write_json_lines, write_table
 from tests.support import assert_same_rows, column, panel_of, read_csv
 
@@ -88,6 +94,21 @@ def test_upsert_rewrites_only_touched_partitions_and_survives_a_failure(spark, t
     assert column(spark.read.parquet(superseded), "id", "id") == [1, 3]
 
 
+def test_added_rows_are_resolved_on_reading_and_compacted_now_and_then(spark, tmp_path):
+    gone = F.col("state") == "gone"
+    table = LatestRowTable(spark, str(tmp_path), F.col("id") % 2, ["id"], ["at"], gone, 3)
+
+    def add(*rows):
+        table.add(spark.createDataFrame(rows, "id long, at long, state string"))
+        return column(read_versioned(spark, str(tmp_path)), "state", "id")
+
+    assert add((0, 1, "old"), (0, 2, "new"), (1, 1, "old")) == ["new", "old"]
+    assert add((0, 1, "old"), (1, 2, "gone")) == ["new", "gone"]
+    assert unused_folders(spark, str(tmp_path)) == []
+    assert add((2, 1, "more"), (1, 1, "old")) == ["new", "more"]
+    assert len(table.read().inputFiles()) == 1
+
+
 def test_a_named_batch_is_stored_once_and_a_failed_one_not_at_all(spark, tmp_path):
     table = AppendOnlyTable(spark, str(tmp_path))
     with pytest.raises(PySparkException):

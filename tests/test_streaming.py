@@ -1,9 +1,11 @@
 """Streams give the same table for any batching, arrival order or restart."""
 
+import datetime as dt
 import os
 import random
 import time
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -11,7 +13,7 @@ from panelcast.catalog import equivalent_sql, jobs
 from panelcast.sources import files
 from panelcast.sources.stored import read_versioned
 from tests import made_up
-from tests.support import assert_same_rows, run_sql, settings_with
+from tests.support import assert_same_rows, day, run_sql, settings_with
 
 STREAMED_TABLES = {
     "stream_sales_upsert": ["sales_feed"],
@@ -93,3 +95,31 @@ def test_a_stream_may_start_before_its_first_file(spark, tmp_path, name):
         made_up.write_rows(tmp_path / f"{table}.parquet/0.parquet", table, tables[table])
         result = jobs()[name](spark, str(tmp_path), settings)
     assert_same_rows(result.toArrow(), run_sql(equivalent_sql()[name], tmp_path))
+
+
+@pytest.mark.parametrize("name", STREAMED_TABLES)
+def test_a_partitioned_folder_streams_like_a_single_file(spark, awkward_dir, tmp_path, name):
+    paths = {"sales_feed": "feed_path", "daily_sales": "train_path", "future_days": "test_path"}
+    table, folder = STREAMED_TABLES[name][-1], tmp_path / "by_date"
+    pq.write_to_dataset(pq.read_table(f"{awkward_dir}/{table}.parquet"), folder, ["date"])
+    settings = settings_with(tmp_path / "out", data={paths[table]: str(folder)})
+    result = jobs()[name](spark, awkward_dir, settings).toArrow()
+    if name in equivalent_sql():
+        assert_same_rows(result, run_sql(equivalent_sql()[name], awkward_dir))
+    else:
+        assert_same_rows(result, jobs()[name](spark, awkward_dir, settings_with()).toArrow())
+
+
+@pytest.mark.parametrize(
+    "name", ["stream_sales_upsert", "stream_family_week_totals", "stream_next_day_features"]
+)
+def test_eight_batches_write_little_more_than_they_deliver(spark, tmp_path, name):
+    made_up.write_rows(tmp_path / "daily_sales.parquet", "daily_sales", [])
+    feed = [(n, dt.datetime(2021, 3, 2), n, day(0), n, "A", 1.0, 0) for n in range(800)]
+    for batch in range(8):
+        path = tmp_path / f"sales_feed.parquet/{batch}.parquet"
+        made_up.write_rows(path, "sales_feed", feed[batch::8])
+    settings = settings_with(tmp_path / "out", stream={"files_per_batch": 1})
+    jobs()[name](spark, str(tmp_path), settings)
+    written = sum(pq.read_metadata(part).num_rows for part in (tmp_path / "out").rglob("*.parquet"))
+    assert len(feed) <= written < 1.1 * len(feed)

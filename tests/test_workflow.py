@@ -7,7 +7,7 @@ from panelcast.sources import files
 from tests import made_up
 from tests.support import run_sql, settings_with
 
-TINY_MODEL = {"max_trees": 1, "max_depth": 3}
+TINY_MODEL = {f"params_{kind}": {"n_estimators": 1, "max_depth": 3} for kind in ("xgb", "lgbm")}
 
 
 def test_a_second_start_does_only_the_remaining_stages(spark, awkward_dir, tmp_path):
