@@ -50,8 +50,8 @@ class SimHashSpec:
     def __post_init__(self) -> None:
         if self.shingle < 1 or self.tile_rows < 1 or self.segment_bits not in (2, 4, 8, 16):
             raise ValueError(f"{self} needs positive sizes and segments of 2, 4, 8 or 16 bits")
-        if not 0 <= self.max_distance < BITS // self.segment_bits:
-            raise ValueError("max_distance must be below the number of segments")
+        if not 0 <= self.max_distance <= BITS // self.segment_bits - 2:
+            raise ValueError("max_distance must leave at least two segments")
 
 
 def simhash_groups(docs: DataFrame, spec: SimHashSpec = SimHashSpec()) -> DataFrame:
@@ -144,7 +144,12 @@ def near_links(prints: DataFrame, spec: SimHashSpec) -> DataFrame:
 
 
 def _axis_groups(fingerprints: int, spec: SimHashSpec) -> int:
-    """The cheapest number of groups: more of them give more grids, but emptier cells."""
+    """The cheapest number of groups: more of them give more grids, but emptier cells.
+
+    A grid spans at least two groups, since one has too few cells to keep pairs from growing
+    quadratically. With the default settings, that gives 10 grids up to some ten million
+    fingerprints, and 84 at fifty billion.
+    """
     width, axes = spec.segment_bits, BITS // spec.segment_bits
     equal_counts = comb(2 * width, width) / 4**width
 
@@ -152,7 +157,7 @@ def _axis_groups(fingerprints: int, spec: SimHashSpec) -> int:
         cell_mates = fingerprints * equal_counts ** (axes * (1 - spec.max_distance / groups))
         return comb(groups, spec.max_distance) * (_PAIRS_PER_ROW + cell_mates / 2)
 
-    return min(range(spec.max_distance + 1, axes + 1), key=cost)
+    return min(range(spec.max_distance + 2, axes + 1), key=cost)
 
 
 def _cells(value: Column, groups: int, spec: SimHashSpec) -> Column:
