@@ -53,10 +53,10 @@ class LocalForest:
 def connected_components(links: DataFrame) -> Lookup:
     """``node`` and ``root``, the smallest node that it reaches, for nodes that reach a smaller one.
 
-    In each round, a node takes its smallest neighbour as its parent. That link then skips to the
+    In each pass, a node takes its smallest neighbour as its parent. That link then skips to the
     grandparent, and every other link moves to the parents of its ends, so paths halve until only
     stars are left. No task gathers a component: parents come from a partial aggregate, and the
-    links of a popular node are joined by broadcast or salt. Every round is checkpointed.
+    links of a popular node are joined by broadcast or salt. Every pass is checkpointed.
     """
     node, other = F.col("node"), F.col("other")
     downward = [F.greatest(node, other).alias("node"), F.least(node, other).alias("other")]

@@ -3,7 +3,7 @@
 Tokens are a text's words, with A-Z lower-cased, and then one end. The network predicts the
 commonest tokens and one symbol for all others, which share its probability by their add-one counts.
 Counts are exact over all training documents. A fixed number of the commonest go to every task, and
-the long tail is joined by token.
+only the long tail is joined by token, so the words that would be hot keys never enter a shuffle.
 """
 
 from __future__ import annotations
@@ -190,19 +190,18 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _commonest(counts: DataFrame, spec: LanguageModelSpec) -> CommonTokens:
     """Fetch the words above the lowest count that keeps their number within the bound.
 
-    N tokens have fewer than sqrt(2N) different counts, and all large ones share a row here.
+    That count comes from a histogram on a log scale, which has at most a few thousand rows.
     """
     count, size = F.col("count"), F.octet_length("token")
     eligible = (size > 0) & (size <= _MAX_COMMON_BYTES)
     total, distinct, ends = counts.agg(
         F.sum(count), F.count("*"), F.sum(F.when(size == 0, count))
     ).first()
-    surely_common = (total or 0) // spec.common_tokens + 1
-    levels = counts.where(eligible).groupBy(F.least(count, F.lit(surely_common))).count().collect()
-    floor, words = surely_common, 0
-    for level, more in sorted(levels, reverse=True):
+    levels = counts.where(eligible).groupBy(F.floor(64 * F.log2(count)))
+    floor, words = (total or 0) + 1, 0
+    for _, lowest, more in sorted(levels.agg(F.min(count), F.count("*")).collect(), reverse=True):
         if (words := words + more) <= spec.common_tokens:
-            floor = level
+            floor = lowest
     table = counts.where(eligible & (count >= floor)).toArrow()
     table = table.sort_by([("count", "descending"), ("token", "ascending")])
     return CommonTokens(
@@ -237,7 +236,7 @@ def _train_copy(
 
 
 def _averaged(copies: DataFrame, before: Weights) -> Weights:
-    """Sum the copies slice by slice on the executors, so that the driver gets only one."""
+    """Sum the copies slice by slice on the executors, and fetch only their mean."""
     weights = {name: values.copy() for name, values in before.items()}
     for row in copies.repartition("name", "start").mapInArrow(_sum_slices, _SLICES).collect():
         mean = np.frombuffer(row.sums) / row.tokens

@@ -6,6 +6,7 @@ import pytest
 
 import corpus_pipeline
 from panelcast.llm import jobs
+from panelcast.llm.__main__ import main
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, prose, with_clashing_columns, words_of
 
 
@@ -59,6 +60,12 @@ def test_every_page_is_read_back(spark, sample_dir):
     assert rows.payload_bytes.tolist() == [len(html.encode()) for html in rows.html]
 
 
+def test_the_command_line_stores_the_pieces_of_every_document(spark, sample_dir, docs, tmp_path):
+    main(["packed_pieces", "--data", sample_dir, "--output", str(tmp_path)])
+    pieces = frame(spark.read.parquet(str(tmp_path))).groupby("doc_id")
+    assert len(pieces) == len(docs) and pieces.length.sum().equals(pieces.doc_tokens.max())
+
+
 def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path):
     rows = [(n, prose(n, 60, lang), lang, lang) for n, lang in enumerate(["aa", "bb"] * 15)]
     rows += [(100 + n, text, None, None) for n, text in enumerate([*ODD_TEXTS, "again " * 50])]
