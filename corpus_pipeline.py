@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the documents that the one before it kept. All but the last return them with their
-columns unchanged.
+columns unchanged, whatever extra ones they have. Texts of any length are processed whole, a null
+text counts as an empty one, and no rows give no rows. Each stage's operator says what becomes of
+ties, repeated rows and nulls in other columns.
 """
 
 from __future__ import annotations
@@ -22,25 +24,28 @@ from panelcast.sources.tables import write_table
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop null, very short and repetitive texts, and all texts of sources that mostly fail."""
+    """Drop null, very short and repetitive texts, and all texts of sources that mostly fail.
+
+    A null source is never blocked. Rows that share an id, even a null one, stay or go together.
+    """
     return filter_by_quality(docs)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without a letter, or not clearly in any language that ``lang`` teaches.
 
-    If no document has a language label, all stay.
+    Each row is judged by its text alone. If no document has a language label, all stay.
     """
     return filter_by_language(docs, fit_language_tagger(docs))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of repeated rows, copies and near copies, keep the smallest id."""
+    """Of each group of repeated rows, copies and near copies, keep one with the smallest id."""
     return drop_near_copies(docs, SimHashSpec(shingle=3, max_distance=3))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or thin each source to its target weight. A repeated document keeps its id."""
+    """Repeat or thin each source, null included, to its target weight. Copies keep their id."""
     return mix_sources(docs, STANDARD_MIX)
 
 
