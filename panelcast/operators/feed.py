@@ -88,7 +88,8 @@ def refreshed_features(
     lookback = max((feature.rows for feature in features), default=0)
     needed = with_lookback(both, panel, F.col("_unchanged"), lookback).repartition(*panel.keys)
     featured = add_trailing(latest_rows(needed, panel.row_key, DELIVERY_ORDER), panel, features)
-    return featured.where(F.col(panel.date) > F.col("_unchanged")).drop("_unchanged")
+    changed = featured.where(F.col(panel.date) > F.col("_unchanged"))
+    return changed.select(*columns, *[feature.name for feature in features])
 
 
 def features_as_known(
