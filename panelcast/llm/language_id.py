@@ -17,7 +17,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.selection import sample_excerpts
-from panelcast.llm.words import CHUNK_BYTES, chunks, offsets_of, run_sums, split_words, utf8_bytes
+from panelcast.llm.words import (
+    CHUNK_BYTES,
+    chunks,
+    limit_batches,
+    offsets_of,
+    run_sums,
+    split_words,
+    utf8_bytes,
+)
 from panelcast.operators.lookups import spare_name
 
 UNDETERMINED = "und"
@@ -75,6 +83,7 @@ class LanguageTagger:
         the first language by code point. A text that is null or has no letter is 'und' with score
         0, as is every text if nothing was learned.
         """
+        limit_batches()
         names = pa.array([UNDETERMINED, *self.languages])
 
         @F.arrow_udf("struct<lang_pred: string, score: double>")
@@ -89,6 +98,7 @@ class LanguageTagger:
 
     def tag_words(self, text: Column) -> Column:
         """The likeliest language of each word, as an array; 'und' for a word without a letter."""
+        limit_batches()
         names = pa.array([UNDETERMINED, *self.languages])
 
         def tags(chunk: pa.Array) -> pa.Array:

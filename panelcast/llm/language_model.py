@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.recurrent import END, Trainer, Weights, initial_weights, log_probabilities
 from panelcast.llm.selection import sample_excerpts
-from panelcast.llm.words import chunks, offsets_of, run_sums, split_words
+from panelcast.llm.words import chunks, limit_batches, offsets_of, run_sums, split_words
 from panelcast.sources.scratch import checkpoint
 
 # No word is empty, so this stands for the end among the counts.
@@ -115,6 +115,7 @@ def fit_language_model(
     A null or empty text is just an end, and repeated rows count each time. Without rows, the model
     is an untrained one. The weights depend on how the documents are partitioned; the counts don't.
     """
+    limit_batches()
     texts = docs.select("text")
     counted = texts.mapInArrow(_count_tokens, "token string, count long")
     counts = checkpoint(counted.groupBy("token").agg(F.sum("count").alias("count")))
@@ -144,6 +145,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A null or empty text is one end token. Repeated rows and null ids are scored like any other,
     other columns are ignored, and no rows give none.
     """
+    limit_batches()
     score = partial(_score_common, model.weights, model.common)
     partial_scores = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         score, _PARTIAL_SCORES

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.tokenizing import Encoder, read_tokenizer
-from panelcast.llm.words import chunks, offsets_of
+from panelcast.llm.words import chunks, limit_batches, offsets_of
 
 _FIGURES = ("start", "length", "doc_tokens", "sequence_id", "offset", "tier", "step_group")
 _SCHEMA = ", ".join(["doc_id long", *(f"{name} long" for name in _FIGURES), "ids binary"])
@@ -83,7 +83,8 @@ def pack_documents(
     and null ids are packed like any other, equal lengths in input order. Other columns are ignored,
     and no rows give none.
     """
-    pack = partial(_pack_partition, spec, read_tokenizer(tokenizer_path))
+    limit_batches()
+    pack = partial(_pack_partition, spec, Encoder(read_tokenizer(tokenizer_path)))
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pack, _SCHEMA)
 
 
@@ -161,10 +162,10 @@ def balance_steps(windows: Sequence[Window], step_tokens: int) -> list[list[Wind
 
 
 def _pack_partition(
-    spec: PackingSpec, tokenizer: str, batches: Iterator[pa.RecordBatch]
+    spec: PackingSpec, encoder: Encoder, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     sequence = step = TaskContext.get().partitionId() << _NUMBER_BITS
-    for doc_ids, ids, lengths in _blocks(spec, tokenizer, batches):
+    for doc_ids, ids, lengths in _blocks(spec, encoder, batches):
         rows = []
         for group in balance_steps(plan_windows(lengths.tolist(), spec), spec.step_tokens):
             for tier, pieces in group:
@@ -180,13 +181,14 @@ def _pack_partition(
             spans = zip(firsts[documents] + figures["start"], figures["length"])
             content = pa.array([ids[at : at + count].tobytes() for at, count in spans], pa.binary())
             yield pa.record_batch({"doc_id": doc_ids.take(documents), **figures, "ids": content})
+        del ids
 
 
 def _blocks(
-    spec: PackingSpec, tokenizer: str, batches: Iterator[pa.RecordBatch]
+    spec: PackingSpec, encoder: Encoder, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
     """Runs of whole documents: their ids, all their tokens and their lengths, ends included."""
-    encoder, held = None, []
+    held = []
 
     def release() -> tuple[pa.Array, np.ndarray, np.ndarray]:
         doc_ids, ids, lengths = zip(*held)
@@ -194,7 +196,7 @@ def _blocks(
         return pa.concat_arrays(doc_ids), np.concatenate(ids, dtype="<u4"), np.concatenate(lengths)
 
     for batch in batches:
-        encoder, done = encoder or Encoder(tokenizer), 0
+        done = 0
         for texts in chunks(batch["text"]):
             ids, lengths = encoder.encode(texts)
             ended = np.insert(ids, np.cumsum(lengths), spec.end_id)

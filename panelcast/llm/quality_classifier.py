@@ -20,7 +20,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.words import chunks
+from panelcast.llm.words import chunks, limit_batches
 
 _BYTE_CLASSES = {
     "upper_share": string.ascii_uppercase.encode(),
@@ -91,6 +91,7 @@ class AdditiveModel:
 
     def score(self, text: Column) -> Column:
         """The probability that a whole text has label 1."""
+        limit_batches()
 
         @F.arrow_udf("double")
         def quality(texts: pa.Array) -> pa.Array:
@@ -108,6 +109,7 @@ def fit_quality_model(
     Rows with a null id or label teach nothing. An id counts once, with the mean of its labels.
     Without usable rows, every text scores 0.5.
     """
+    limit_batches()
 
     @F.arrow_udf("binary")
     def statistics(texts: pa.Array) -> pa.Array:

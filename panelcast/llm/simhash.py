@@ -23,7 +23,7 @@ from xxhash import xxh64_intdigest
 
 from panelcast.llm.components import LINKS, LocalForest, connected_components
 from panelcast.llm.selection import without_ids
-from panelcast.llm.words import chunks
+from panelcast.llm.words import chunks, limit_batches
 from panelcast.operators.lookups import Lookup, size_checked, spare_name
 from panelcast.sources.scratch import checkpoint
 
@@ -117,6 +117,7 @@ def fingerprint(text: Column, spec: SimHashSpec = SimHashSpec()) -> Column:
         packed = b"".join(of_text(content) for part in parts for content in part)
         return pa.array(np.frombuffer(packed, np.int64))
 
+    limit_batches()
     return simhash(text)
 
 

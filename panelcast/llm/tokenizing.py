@@ -44,8 +44,6 @@ class Encoder:
     """
 
     def __init__(self, definition: str) -> None:
-        # A Spark task has one core, whatever the machine has.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -64,7 +62,9 @@ class Encoder:
 
     def _encode_segments(self, segments: pa.Array) -> pa.Array:
         coded = segments.dictionary_encode()
-        entries = pc.index_in(coded.dictionary, self._known).fill_null(-1).to_numpy().copy()
+        places = pc.index_in(self._known, coded.dictionary).fill_null(-1).to_numpy()
+        entries = np.full(len(coded.dictionary), -1, np.int32)
+        entries[places[places >= 0]] = np.flatnonzero(places >= 0)
         missing = np.flatnonzero(entries < 0)
         plain = pc.match_substring_regex(coded.dictionary.take(missing), _PLAIN_WORD)
         plain = plain.to_numpy(zero_copy_only=False)
@@ -96,6 +96,8 @@ class Encoder:
 
 
 def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
+    # A Spark task has one core, whatever the machine has.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     ids, counts = [np.empty(0, np.uint32)], []
     for start in range(0, len(texts), _TEXTS_PER_CALL):
         part = texts.slice(start, _TEXTS_PER_CALL).to_numpy(zero_copy_only=False).tolist()

@@ -7,13 +7,15 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 
 # Working arrays take some tens of bytes per byte of text, so batches are handled in such parts.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
+
+_BATCH_LIMIT, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 
 
 def words_of(text: Column) -> Column:
@@ -26,12 +28,24 @@ def word_count(text: Column) -> Column:
     return F.size(words_of(text)).cast("long")
 
 
+def limit_batches() -> None:
+    """Have the session hand texts to Python in small batches, unless it has a size of its own.
+
+    An executor holds each batch several times over outside its heap.
+    """
+    conf = SparkSession.active().conf
+    if conf.get(_BATCH_LIMIT, None) is None:
+        conf.set(_BATCH_LIMIT, str(_BATCH_BYTES))
+
+
 def chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[pa.Array]:
     """Consecutive runs of whole texts of about ``max_bytes``, with null turned into empty text."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
     cuts = [0, *(np.flatnonzero(np.diff(ends // max_bytes)) + 1).tolist(), len(texts)]
     for start, stop in zip(cuts, cuts[1:]):
         yield texts.slice(start, stop - start).fill_null("").cast(pa.string())
+        # Workers outlive their tasks, and Arrow would keep whatever it once needed.
+        pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
