@@ -32,6 +32,11 @@ class LocalForest:
         if self._waiting > _PENDING_LINKS:
             self._merge()
 
+    def unconnected(self, pairs: np.ndarray) -> np.ndarray:
+        """Those of the pairs of positions, one per column, that aren't connected yet."""
+        self._merge()
+        return pairs[:, self._root[pairs[0]] != self._root[pairs[1]]]
+
     def links(self) -> pa.RecordBatch:
         """A link from each connected row's node to that of its component's first row."""
         self._merge()

@@ -3,6 +3,9 @@
 Each pass gives a vector the signs of its projections on random directions, and sorts by these bits.
 Close vectors share a long prefix in some pass, and then lie within a window of each other. Pairs in
 a window are verified by their cosine, and the verified pairs of all passes are united.
+
+The passes carry a vector at one byte per component, with the angle by which the rounding turned
+it. That settles nearly every pair for certain. The few others are verified on the full vectors.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from math import acos, ceil, cos, log, log1p, log2, pi
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +28,10 @@ from panelcast.sources.scratch import checkpoint
 
 _KEY_BITS = 62
 _ORDER = ("sweep", "width", "label", "key", "node")
-_ROW = "sweep int, width int, label string, key long, node long, unit array<double>"
+_ROW = "sweep int, width int, label string, key long, node long, code binary, slack double"
+_SWEPT = f"{LINKS}, certain boolean, seam int, edge struct<{_ROW}>"
 _BLOCK_ROWS = 128
+_LEAST_WINDOWS_PER_TASK = 32
 
 
 @dataclass(frozen=True)
@@ -70,10 +76,12 @@ def embedding_groups(vectors: DataFrame, spec: ProjectionSpec = ProjectionSpec()
     and get the same result. Ties in a pass go by id. Other columns are ignored; no rows give none.
     """
     units = checkpoint(_unit_vectors(vectors))
-    largest = units.groupBy("width", "label").count().agg(F.max("count")).first()[0] or 0
+    sizes = units.groupBy("width", "label").count()
+    total, largest = (size or 0 for size in sizes.agg(F.sum("count"), F.max("count")).first())
     passes = range(spec.passes_for(largest))
     waves = [passes[at : at + spec.passes_at_once] for at in passes[:: spec.passes_at_once]]
-    roots = connected_components(reduce(DataFrame.union, [_links(units, w, spec) for w in waves]))
+    pairs = reduce(DataFrame.union, [_close_pairs(units, total, wave, spec) for wave in waves])
+    roots = connected_components(_verified(pairs, units, spec.threshold))
 
     first = roots.table.select(F.col("root").alias("node"), "root").distinct()
     members = units.select("node", "unit").join(roots.table.union(first).hint("merge"), "node")
@@ -112,26 +120,40 @@ def _unit(vector: Column) -> Column:
     return _divided(vector, F.sqrt(_dot(vector, vector)))
 
 
-def _links(units: DataFrame, passes: range, spec: ProjectionSpec) -> DataFrame:
-    """Links from the given passes.
+def _close_pairs(units: DataFrame, total: int, passes: range, spec: ProjectionSpec) -> DataFrame:
+    """The pairs of the given passes that are ``certain`` links, or may be links.
 
     A range partitioning splits even one label or one group of copies evenly. Each task also hands
-    on its first and last window, and a second sweep over these finds the pairs across tasks.
+    on its first and last window, and a second sweep over each seam finds the pairs across it.
     """
+    most = int(units.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(total * len(passes) // (_LEAST_WINDOWS_PER_TASK * spec.window) + 1, most)
     keyed = units.mapInArrow(partial(_sort_keys, passes, spec), _ROW)
-    ordered = keyed.repartitionByRange(*_ORDER).sortWithinPartitions(*_ORDER)
-    sweep, schema = partial(_sweep, spec), f"{LINKS}, edge struct<{_ROW}>"
-    swept = checkpoint(ordered.mapInArrow(sweep, schema))
-    edges = swept.where(F.col("edge").isNotNull()).select("edge.*")
-    seams = edges.repartition(len(passes), "sweep").sortWithinPartitions(*_ORDER)
-    found = swept.union(seams.mapInArrow(sweep, schema))
-    return found.where(F.col("edge").isNull()).drop("edge")
+
+    def swept(rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(*_ORDER).mapInArrow(partial(_sweep, spec), _SWEPT)
+
+    within, is_pair = checkpoint(swept(keyed.repartitionByRange(tasks, *_ORDER))), F.isnull("seam")
+    across = swept(within.where(~is_pair).repartition("seam").select("edge.*"))
+    return within.where(is_pair).union(checkpoint(across.where(is_pair))).drop("seam", "edge")
+
+
+def _verified(pairs: DataFrame, units: DataFrame, threshold: float) -> DataFrame:
+    """A vector is in no more pairs than its windows hold, so these joins have no hot key."""
+    others = units.select(F.col("node").alias("other"), F.col("unit").alias("other_unit"))
+    doubtful = pairs.where(~F.col("certain")).distinct().join(units, "node").join(others, "other")
+    linked = doubtful.where(_dot(F.col("unit"), F.col("other_unit")) >= threshold)
+    return pairs.where("certain").union(linked.select(*pairs.columns)).drop("certain")
 
 
 def _matrix(units: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(units).to_numpy().reshape(len(units), -1)
 
 
+def _directions(codes: np.ndarray) -> np.ndarray:
+    return codes / np.linalg.norm(codes.astype(float), axis=1, keepdims=True)
+
+
 def _sort_keys(
     passes: range, spec: ProjectionSpec, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -140,46 +162,63 @@ def _sort_keys(
         for width in pc.unique(batch["width"]).to_pylist():
             rows = batch.filter(pc.equal(batch["width"], width))
             matrix = _matrix(rows["unit"])
+            codes = np.rint(127 * matrix / np.abs(matrix).max(axis=1, keepdims=True)).astype("i1")
+            turned = np.arccos((matrix * _directions(codes)).sum(axis=1).clip(max=1))
+            columns = dict(zip(rows.column_names, rows.columns))
+            columns["code"] = pa.array([code.tobytes() for code in codes])
+            columns["slack"] = turned + 1e-6
             for sweep in passes:
                 random = np.random.default_rng([spec.seed, sweep])
                 signs = matrix @ random.normal(size=(width, _KEY_BITS)) > 0
-                keyed = rows.append_column("key", pa.array(signs @ place_values))
-                keyed = keyed.append_column("sweep", pa.array(np.full(len(rows), sweep, np.int32)))
-                yield keyed.select([*_ORDER, "unit"])
+                columns["key"] = signs @ place_values
+                columns["sweep"] = np.full(len(rows), sweep, np.int32)
+                yield pa.record_batch(columns).select([*_ORDER, "code", "slack"])
 
 
 def _sweep(spec: ProjectionSpec, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links within the windows of a sorted partition, then its first and last rows as ``edge``."""
-    held, seen = None, 0
+    """The pairs within a sorted partition, then its first and last rows as a seam's ``edge``."""
+    first = last = None
     for batch in batches:
-        rows = batch if held is None else pa.concat_batches([held, batch])
-        links = _window_links(rows, spec)
-        yield links.append_column("edge", pa.nulls(len(links), pa.struct(batch.schema)))
-        yield _as_edges(batch.slice(0, max(spec.window - seen, 0)))
-        held, seen = rows.slice(max(len(rows) - spec.window, 0)), seen + len(batch)
-    if seen > spec.window:
-        yield _as_edges(held.slice(max(2 * spec.window - seen, 0)))
-
-
-def _as_edges(rows: pa.RecordBatch) -> pa.RecordBatch:
-    none = pa.nulls(len(rows), pa.int64())
-    return pa.record_batch({"node": none, "other": none, "edge": rows.to_struct_array()})
-
-
-def _window_links(rows: pa.RecordBatch, spec: ProjectionSpec) -> pa.RecordBatch:
+        rows = batch if last is None else pa.concat_batches([last, batch])
+        for pairs, certain in zip(_window_pairs(rows, spec), (True, False)):
+            ends = dict(zip(pairs.column_names, pairs.columns))
+            yield _swept(batch.schema, **ends, certain=np.full(len(pairs), certain))
+        if first is None or len(first) < spec.window:
+            first = rows.slice(0, spec.window)
+        last = rows.slice(max(len(rows) - spec.window, 0))
+    for seam, rows in enumerate([first, last] if first else [], TaskContext.get().partitionId()):
+        yield _swept(rows.schema, seam=np.full(len(rows), seam), edge=rows.to_struct_array())
+
+
+def _swept(row: pa.Schema, **given: pa.Array | np.ndarray) -> pa.RecordBatch:
+    """A batch of ``_SWEPT``, null in the columns that aren't given."""
+    types = {"node": pa.int64(), "other": pa.int64(), "certain": pa.bool_(), "seam": pa.int32()}
+    schema, size = pa.schema(types | {"edge": pa.struct(row)}), max(map(len, given.values()))
+    columns = [given.get(field.name, pa.nulls(size, field.type)) for field in schema]
+    return pa.record_batch(columns, schema=schema)
+
+
+def _window_pairs(rows: pa.RecordBatch, spec: ProjectionSpec) -> list[pa.RecordBatch]:
+    """Enough links to connect the certain pairs, and the doubtful pairs that could connect more."""
     nodes, index = np.unique(rows["node"].to_numpy(), return_inverse=True)
-    labels, forest = rows["label"].dictionary_encode().indices.to_numpy(), LocalForest(nodes)
+    labels, slack = rows["label"].dictionary_encode().indices.to_numpy(), rows["slack"].to_numpy()
+    forest, doubtful, limit = LocalForest(nodes), [], acos(spec.threshold)
+    least = cos(min(limit + 2 * slack.max(), pi))
     changes = np.diff(rows["sweep"].to_numpy()) | np.diff(rows["width"].to_numpy())
     cuts = [0, *(np.flatnonzero(changes) + 1).tolist(), len(rows)]
     for first, last in zip(cuts, cuts[1:]):
-        matrix = _matrix(rows["unit"].slice(first, last - first))
+        codes = np.frombuffer(b"".join(rows["code"][first:last].to_pylist()), "i1")
+        matrix = _directions(codes.reshape(last - first, -1))
         for at in range(0, len(matrix), _BLOCK_ROWS):
             cosines = matrix[at : at + _BLOCK_ROWS] @ matrix[at : at + _BLOCK_ROWS + spec.window].T
-            left, right = np.add(np.nonzero(cosines >= spec.threshold), first + at)
-            in_window = (left < right) & (right - left <= spec.window)
-            linked = in_window & (labels[left] == labels[right])
-            forest.link(index[left[linked]], index[right[linked]])
-    return forest.links()
+            close = np.nonzero(np.tril(np.triu(cosines >= least, 1), spec.window))
+            left, right = pair = np.add(close, first + at)
+            margin, doubt = limit - np.arccos(cosines[close].clip(-1, 1)), slack[pair].sum(axis=0)
+            alike = labels[left] == labels[right]
+            forest.link(*index[pair[:, alike & (margin > doubt)]])
+            doubtful.append(index[pair[:, alike & (np.abs(margin) <= doubt)]])
+    node, other = nodes[forest.unconnected(np.hstack(doubtful))]
+    return [forest.links(), pa.record_batch({"node": node, "other": other})]
 
 
 def _count_links(members: DataFrame, spec: ProjectionSpec) -> DataFrame:

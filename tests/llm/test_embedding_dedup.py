@@ -29,6 +29,23 @@ def test_links_and_components_equal_brute_force(spark, either_join):
     assert sorted(groups.collect()) == expected
 
 
+def test_pairs_a_hair_from_the_threshold_are_told_apart(spark):
+    rng, rows = np.random.default_rng(1), []
+    for label in range(40):
+        cosine = 0.93 + (1e-10 if label % 2 else -1e-10)
+        one, across = np.linalg.qr(rng.normal(size=(16, 2)))[0].T
+        other = cosine * one + np.sqrt(1 - cosine**2) * across
+        rows += [(2 * label, one.tolist(), label), (2 * label + 1, other.tolist(), label)]
+    found = sorted(embedding_groups(spark.createDataFrame(rows, VECTORS)).collect())
+    assert [row.n_links for row in found] == [0, 0, 1, 1] * 20
+
+
+def test_a_chain_of_copies_is_followed_across_tasks(spark):
+    copies = spark.range(500).selectExpr("id AS vec_id", "array(1d, 2d) AS embedding", "0 AS label")
+    groups = embedding_groups(copies, ProjectionSpec(window=1, passes=1))
+    assert groups.select("n_links", "component_id").distinct().collect() == [(499, 0)]
+
+
 def test_odd_vectors_link_with_nothing(spark):
     nan, inf = float("nan"), float("inf")
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, nan], [inf, 1.0], [-inf, 1.0]] * 2
