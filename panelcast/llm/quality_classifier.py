@@ -20,7 +20,9 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.llm.selection import hash_sample
 from panelcast.llm.words import chunks, limit_batches
+from panelcast.sources.scratch import checkpoint
 
 _BYTE_CLASSES = {
     "upper_share": string.ascii_uppercase.encode(),
@@ -118,7 +120,7 @@ def fit_quality_model(
     known = labels.select("doc_id", F.col(label).cast("double").alias("label")).dropna()
     known = known.groupBy("doc_id").agg(F.avg("label").alias("label"))
     present = known.join(docs.select("doc_id").hint("merge"), "doc_id", "left_semi")
-    chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(spec.max_rows)
+    chosen = hash_sample(checkpoint(present), spec.max_rows)
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     rows = rows.select("doc_id", "label", statistics("text").alias("features"))
     sample = rows.groupBy("doc_id", "label").agg(F.min("features").alias("features")).toArrow()

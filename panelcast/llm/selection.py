@@ -19,18 +19,29 @@ def without_ids(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return docs.join(ids, F.col("doc_id").eqNullSafe(F.col(name)), "left_anti")
 
 
+def hash_sample(rows: DataFrame, size: int, by: Sequence[str] = ()) -> DataFrame:
+    """Of each group, the ``size`` distinct rows with the smallest hashes of a non-null ``doc_id``.
+
+    A group's count says how small such a hash must be, with room to spare. So however many tasks
+    hold a group, only about twice ``size`` of its rows are brought together.
+    """
+    draw, rows = F.xxhash64("doc_id"), rows.dropna(subset="doc_id")
+    grouped = rows.withColumn("_group", F.struct(F.lit(0), *by))
+    counts = size_checked(grouped.groupBy("_group").agg(F.count("*").alias("_rows")))
+    is_small = draw / 2.0**64 + 0.5 <= (2 * size + 100) / F.col("_rows")
+    few = grouped.join(counts, "_group").where(is_small).distinct()
+    return top_k(few, ["_group"], [draw, "doc_id"], size, "_place").select(*rows.columns)
+
+
 def sample_excerpts(docs: DataFrame, size: int, chars: int, by: Sequence[str] = ()) -> pa.Table:
-    """A repeatable sample to fit a model on: the ``by`` columns and ``text``, in a fixed order.
+    """A ``hash_sample`` to fit a model on: the ``by`` columns and ``text``, in a fixed order.
 
-    It has at most ``size`` documents of each group, those with the smallest hashes of their ids.
-    A text of over ``chars`` characters gives that many, from a place chosen by the same hash.
+    A text of over ``chars`` characters gives that many, from a place chosen by its id's hash.
     """
-    order = [F.xxhash64("doc_id"), F.col("doc_id")]
-    ids = docs.where(F.col("doc_id").isNotNull()).select("doc_id", *by)
-    chosen = top_k(ids, by, order, size, "place") if by else ids.orderBy(*order).limit(size)
+    draw, chosen = F.xxhash64("doc_id"), hash_sample(docs.select("doc_id", *by), size, by)
     places = F.greatest(F.length("text") - chars + 1, F.lit(1))
-    excerpt = F.substr("text", F.pmod(order[0], places).cast("int") + 1, F.lit(chars))
+    excerpt = F.substr("text", F.pmod(draw, places).cast("int") + 1, F.lit(chars))
     sample = docs.join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_semi")
     excerpts = sample.groupBy("doc_id", *by).agg(F.min(excerpt).alias("text"))
-    table = excerpts.withColumn("draw", order[0]).toArrow()
+    table = excerpts.withColumn("draw", draw).toArrow()
     return table.sort_by([(name, "ascending") for name in (*by, "draw")]).select([*by, "text"])
