@@ -20,9 +20,9 @@ from panelcast.llm.tokenizing import Encoder, read_tokenizer
 from panelcast.llm.words import chunks, limit_batches, offsets_of
 
 _FIGURES = ("start", "length", "doc_tokens", "sequence_id", "offset", "tier", "step_group")
-_SCHEMA = ", ".join(["doc_id long", *(f"{name} long" for name in _FIGURES), "ids binary"])
+_SCHEMA = "".join(f"{name} long, " for name in ("doc_id", "doc_row", *_FIGURES)) + "ids binary"
 
-# Sequences and step groups are numbered within their task, in this many low bits.
+# Input rows, sequences and step groups are numbered within their task, in this many low bits.
 _NUMBER_BITS = 33
 _BLOCK_DOCUMENTS = 50_000
 _TOKENS_PER_BATCH = 1 << 20
@@ -73,15 +73,15 @@ def pack_documents(
 
     A row has ``doc_id``, the piece's ``start`` and ``length`` among its document's ``doc_tokens``,
     its ``sequence_id`` and ``offset`` there, the sequence's ``tier`` and ``step_group``, and its
-    ``ids`` as little-endian 32-bit integers.
+    ``ids`` as little-endian 32-bit integers. ``doc_row`` tells the copies of a document apart.
 
     Nothing is shuffled: each task tokenizes and packs its own documents, block by block, and only
     a block's last sequence can be short. Which documents meet therefore follows the partitioning;
     repartition first to blend them. Sequence ids are unique but not consecutive.
 
     A null or empty text is just the end id, and a long one spans several sequences. Repeated rows
-    and null ids are packed like any other, equal lengths in input order. Other columns are ignored,
-    and no rows give none.
+    and null ids are packed like any other, and of equal lengths the later row goes first. Other
+    columns are ignored, and no rows give none.
     """
     limit_batches()
     pack = partial(_pack_partition, spec, Encoder(read_tokenizer(tokenizer_path)))
@@ -164,7 +164,7 @@ def balance_steps(windows: Sequence[Window], step_tokens: int) -> list[list[Wind
 def _pack_partition(
     spec: PackingSpec, encoder: Encoder, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    sequence = step = TaskContext.get().partitionId() << _NUMBER_BITS
+    first_row = sequence = step = TaskContext.get().partitionId() << _NUMBER_BITS
     for doc_ids, ids, lengths in _blocks(spec, encoder, batches):
         rows = []
         for group in balance_steps(plan_windows(lengths.tolist(), spec), spec.step_tokens):
@@ -180,7 +180,9 @@ def _pack_partition(
             documents, figures = part[:, 0], dict(zip(_FIGURES, part.T[1:]))
             spans = zip(firsts[documents] + figures["start"], figures["length"])
             content = pa.array([ids[at : at + count].tobytes() for at, count in spans], pa.binary())
-            yield pa.record_batch({"doc_id": doc_ids.take(documents), **figures, "ids": content})
+            origin = {"doc_id": doc_ids.take(documents), "doc_row": first_row + documents}
+            yield pa.record_batch({**origin, **figures, "ids": content})
+        first_row += len(lengths)
         del ids
 
 

@@ -96,6 +96,6 @@ def test_pieces_rebuild_every_document_and_sequence(spark, either_join):
 
 def test_repeated_rows_null_ids_and_no_rows(spark):
     docs = spark.createDataFrame([(None, "the the", None, None)] * 2, DOCUMENTS).coalesce(1)
-    pieces = pack_documents(docs).select("doc_id", "length", "offset")
-    assert pieces.collect() == [(None, 3, 0), (None, 3, 3)]
+    pieces = pack_documents(docs).select("doc_id", "doc_row", "length", "offset")
+    assert pieces.collect() == [(None, 1, 3, 0), (None, 0, 3, 3)]
     assert pack_documents(documents(spark, [])).collect() == []

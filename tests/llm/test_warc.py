@@ -4,12 +4,16 @@ import datetime as dt
 import gzip
 import hashlib
 import io
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from panelcast.llm import warc
 from panelcast.llm.warc import page_id_of, read_archives, write_archives
 from panelcast.llm.warc_records import Gap, Record, build_record, salvage
 from tests.llm.corpus import prose, with_clashing_columns
@@ -110,3 +114,21 @@ def test_base_32_digests_and_folded_fields_of_other_writers():
     head = "WARC/1.0\r\nwarc-type: resource\r\nWARC-Record-ID:\r\n <urn:test:7>\r\nContent-Length:0"
     digest = "\r\nWARC-Block-Digest: sha1:3I42H3S6NNFQ2MSVX7XZKYAYSCX5QBYJ"
     assert outline(f"{head}{digest}\r\n\r\n\r\n\r\n".encode()) == [7]
+
+
+def test_a_repeated_task_leaves_one_whole_file(monkeypatch, tmp_path):
+    page = dict(page_id=1, url=None, digest="", size=1, payload=b"x", original=None)
+    batch, folder = pa.RecordBatch.from_pylist([page]), tmp_path.as_uri()
+    monkeypatch.setattr(TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 3))
+
+    def cut_short():
+        yield batch
+        raise OSError("loss of an executor, made up for the test")
+
+    with pytest.raises(OSError):
+        list(warc._write_partition(folder, "", cut_short()))
+    assert list(tmp_path.glob("*.gz")) == []
+    for _ in range(2):
+        list(warc._write_partition(folder, "", iter([batch, batch])))
+    [archive] = tmp_path.glob("*.gz")
+    assert [type(item) for item in salvage(io.BytesIO(archive.read_bytes()))] == [Record] * 2
