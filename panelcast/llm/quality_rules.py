@@ -5,12 +5,12 @@ Everything is a Spark expression. Texts are read once and never shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.llm.expressions import once
 from panelcast.llm.selection import without_ids
 from panelcast.llm.shrinkage import Beta, overall_rate, prior_strength
 from panelcast.llm.words import WORD, words_of
@@ -84,12 +84,12 @@ def text_measures(text: Column, window: int) -> Column:
             "n_words": F.size(words),
             "word_chars": F.length(F.concat_ws("", words)),
             "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
-            "n_dup_lines": _once(lines, _surplus),
+            "n_dup_lines": once(lines, _surplus),
             "n_repeat_words": _repeated_words(words, window),
         }
         return F.struct(*(count.cast("long").alias(name) for name, count in named.items()))
 
-    return _once(words_of(text), counts)
+    return once(words_of(text), counts)
 
 
 def _repeated_words(words: Column, window: int) -> Column:
@@ -111,19 +111,14 @@ def _repeated_words(words: Column, window: int) -> Column:
         added = F.transform(found, lambda at, i: F.least(at - F.get(found, i - 1), F.lit(window)))
         return F.aggregate(added, F.lit(0), lambda total, count: total + count)
 
-    exact = _once(_once(F.sort_array(F.transform(starts, run_at)), repeated_starts), covered)
-    return F.when(F.size(words) <= window, 0).when(_once(hashes, _surplus) == 0, 0).otherwise(exact)
+    exact = once(once(F.sort_array(F.transform(starts, run_at)), repeated_starts), covered)
+    return F.when(F.size(words) <= window, 0).when(once(hashes, _surplus) == 0, 0).otherwise(exact)
 
 
 def _surplus(items: Column) -> Column:
     return F.size(items) - F.size(F.array_distinct(items))
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Bind a value to a variable; inside a lambda it would be computed anew for every element."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _host_verdicts(measured: DataFrame, rules: QualityRules) -> DataFrame:
     tallies = checkpoint(
         measured.where(F.col("host").isNotNull())

@@ -4,14 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.llm.expressions import once
+
 # A prior's weight in observations: its limits, and its value when the data can't tell.
 MIN_STRENGTH, MAX_STRENGTH, DEFAULT_STRENGTH = 2.0, 1000.0, 10.0
 
+# A density is integrated in this many cells, over this range on either side of its mode.
+_CELLS, _REACH = 320, 8.0
+
 
 @dataclass(frozen=True)
 class Beta:
@@ -33,9 +37,50 @@ class Beta:
         return Beta(self.mean, self.strength * strength / (self.strength + strength + 1))
 
     def lower_bound(self, confidence: float) -> Column:
-        """A rate that is exceeded with this probability, by the normal approximation."""
-        deviation = F.sqrt(self.mean * (1 - self.mean) / (self.strength + 1))
-        return F.greatest(self.mean - NormalDist().inv_cdf(confidence) * deviation, F.lit(0.0))
+        """The rate that is exceeded with this probability: a quantile of the distribution itself.
+
+        Small hosts have skewed posteriors, whose bound a normal approximation would overstate. So
+        the density is integrated over the log odds, in cells that widen away from the mode. That
+        suits any shapes, and gets the probability right to about 0.001.
+        """
+        bad, good = self.mean * self.strength, (1 - self.mean) * self.strength
+        shapes = F.struct(
+            bad.alias("bad"),
+            good.alias("good"),
+            F.log(bad / good).alias("mode"),
+            F.least(F.sqrt(1 / bad + 1 / good), F.lit(1.0)).alias("scale"),
+            (bad * F.log(self.mean) + good * F.log1p(-self.mean)).alias("peak"),
+        )
+        return once(shapes, lambda known: _quantile(known, 1 - confidence))
+
+
+def _quantile(shapes: Column, share: float) -> Column:
+    def stretch(cell: Column) -> Column:
+        return _REACH * (2 * cell / _CELLS - 1)
+
+    def log_odds(cell: Column) -> Column:
+        return shapes["mode"] + shapes["scale"] * F.sinh(stretch(cell))
+
+    def density(odds: Column) -> Column:
+        slope = F.when(odds < 0, shapes["bad"]).otherwise(-shapes["good"])
+        bend = (shapes["bad"] + shapes["good"]) * F.log1p(F.exp(-F.abs(odds)))
+        return F.exp(slope * odds - bend - shapes["peak"])
+
+    def mass_of(cell: Column) -> Column:
+        return once(log_odds(cell - 0.5), density) * F.cosh(stretch(cell - 0.5))
+
+    def advance(state: Column, mass: Column) -> Column:
+        left = state["left"]
+        part = F.when(left <= 0, 0.0).when(left >= mass, 1.0).otherwise(left / mass)
+        return F.struct((left - mass).alias("left"), (state["cells"] + part).alias("cells"))
+
+    def cells_below(masses: Column) -> Column:
+        total = F.aggregate(masses, F.lit(0.0), lambda so_far, mass: so_far + mass)
+        start = F.struct((share * total).alias("left"), F.lit(0.0).alias("cells"))
+        return F.aggregate(masses, start, advance)["cells"]
+
+    cells = once(F.transform(F.sequence(F.lit(1), F.lit(_CELLS)), mass_of), cells_below)
+    return 1 / (1 + F.exp(-log_odds(cells)))
 
 
 def overall_rate(tallies: DataFrame) -> float:

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelcast.llm.jobs import URL_RULES
-from panelcast.llm.shrinkage import MAX_STRENGTH, prior_strength
+from panelcast.llm.shrinkage import MAX_STRENGTH, Beta, prior_strength
 from panelcast.llm.url_filter import ancestors, judge_urls
 from tests.llm.corpus import with_clashing_columns
 
@@ -58,6 +58,21 @@ def test_prior_strength_recovers_that_of_simulated_hosts(spark):
     assert prior_strength(tallies.selectExpr("seen AS bad", "4 * seen AS seen")) == MAX_STRENGTH
 
 
+@pytest.mark.parametrize("confidence", [0.5, 0.95, 0.99])
+def test_the_bound_is_a_quantile_of_skewed_and_of_sharp_posteriors(spark, confidence):
+    shapes = [(2.9, 0.6), (2.7, 0.3), (1.0, 1.0), (0.05, 3.0), (40.0, 900.0), (3e10, 7e10)]
+    rate = Beta(F.expr("bad / (bad + good)"), F.expr("bad + good"))
+    table = spark.createDataFrame(shapes, "bad double, good double")
+    for bad, good, bound in table.withColumn("bound", rate.lower_bound(confidence)).collect():
+        draws = np.random.default_rng(0).beta(bad, good, 2_000_000)
+        assert (draws > bound).mean() == pytest.approx(confidence, abs=0.001)
+
+
+def test_the_bound_of_a_posterior_at_either_end(spark):
+    bounds = [Beta(F.lit(mean), F.lit(100.0)).lower_bound(0.95) for mean in (1e-12, 1 - 1e-12)]
+    assert list(spark.range(1).select(*bounds).first()) == pytest.approx([0, 1])
+
+
 def test_domains_and_suffixes(spark):
     expected = {
         "a.b.example.org": ("example.org", "org"),
