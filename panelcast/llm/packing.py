@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 from bisect import bisect_left, insort
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Hashable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -26,6 +27,8 @@ _SCHEMA = "".join(f"{name} long, " for name in ("doc_id", "doc_row", *_FIGURES))
 _NUMBER_BITS = 33
 _BLOCK_DOCUMENTS = 50_000
 _TOKENS_PER_BATCH = 1 << 20
+# A window passes over this many pieces of documents that it holds before it takes one after all.
+_COPIES_PASSED = 32
 
 
 @dataclass(frozen=True)
@@ -63,6 +66,11 @@ class Window(NamedTuple):
     tier: int
     pieces: list[Piece]
 
+    @property
+    def cost(self) -> int:
+        """The work of attention, which within a piece is the square of its length."""
+        return sum(piece.length**2 for piece in self.pieces)
+
 
 def pack_documents(
     docs: DataFrame,
@@ -76,12 +84,13 @@ def pack_documents(
     ``ids`` as little-endian 32-bit integers. ``doc_row`` tells the copies of a document apart.
 
     Nothing is shuffled: each task tokenizes and packs its own documents, block by block, and only
-    a block's last sequence can be short. Which documents meet therefore follows the partitioning;
-    repartition first to blend them. Sequence ids are unique but not consecutive.
+    a block's last sequence and a task's last step of each tier can be short. Which documents meet
+    therefore follows the partitioning; repartition first to blend them. Sequence and step numbers
+    are unique but not consecutive.
 
-    A null or empty text is just the end id, and a long one spans several sequences. Repeated rows
-    and null ids are packed like any other, and of equal lengths the later row goes first. Other
-    columns are ignored, and no rows give none.
+    A null or empty text is just the end id, and a long one spans several sequences. Rows with equal
+    or null ids are all packed, in different sequences while others are at hand. Of equal lengths
+    the later row goes first. Other columns are ignored, and no rows give none.
     """
     limit_batches()
     pack = partial(_pack_partition, spec, Encoder(read_tokenizer(tokenizer_path)))
@@ -97,28 +106,43 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     return grouped.select(*keys, F.col("parts.length").alias("lengths"), ids.alias("ids"))
 
 
-def plan_windows(lengths: Sequence[int], spec: PackingSpec) -> list[Window]:
+def plan_windows(
+    lengths: Sequence[int], spec: PackingSpec, doc_ids: Sequence[Hashable] | None = None
+) -> list[Window]:
     """Lay documents of these lengths into windows, the longest tier first.
 
     A document fills whole windows of the longest tier, and its rest is routed to the shortest tier
     that holds it. A window takes the longest pieces that fit, from its own tier and then from the
     shorter ones. Only when none fits whole is the shortest one cut to close the gap.
+
+    Copies, known by equal ``doc_ids``, have equal lengths and would follow each other into one
+    window, where a model could read the second off the first. So they are passed over.
     """
-    longest, windows = spec.tiers[-1], []
+    longest, windows, doc_ids = spec.tiers[-1], [], doc_ids or range(len(lengths))
     queues: list[list[Piece]] = [[] for _ in spec.tiers]
 
     def route(piece: Piece) -> None:
         insort(queues[bisect_left(spec.tiers, piece.length)], piece)
 
-    def take(room: int) -> Piece | None:
+    def choices(room: int) -> Iterator[tuple[list[Piece], int]]:
         for queue in reversed(queues):
-            if fitting := bisect_left(queue, (room + 1,)):
-                return queue.pop(fitting - 1)
-        if room <= spec.max_gap or not any(queues):
+            for at in reversed(range(bisect_left(queue, (room + 1,)))):
+                yield queue, at
+        if room > spec.max_gap:
+            for queue in queues:
+                for at in range(bisect_left(queue, (room + 1,)), len(queue)):
+                    yield queue, at
+
+    def take(room: int, held: set[Hashable]) -> Piece | None:
+        best = islice(choices(room), _COPIES_PASSED)
+        fresh = ((queue, at) for queue, at in best if doc_ids[queue[at].document] not in held)
+        queue, at = next(chain(fresh, choices(room)), (None, 0))
+        if queue is None:
             return None
-        length, document, start = next(filter(None, queues)).pop(0)
-        route(Piece(length - room, document, start + room))
-        return Piece(room, document, start)
+        length, document, start = queue.pop(at)
+        if length > room:
+            route(Piece(length - room, document, start + room))
+        return Piece(min(length, room), document, start)
 
     for document, length in enumerate(lengths):
         whole = length - length % longest
@@ -129,52 +153,63 @@ def plan_windows(lengths: Sequence[int], spec: PackingSpec) -> list[Window]:
             route(Piece(length - whole, document, whole))
     for tier, queue in zip(reversed(spec.tiers), reversed(queues)):
         while queue:
-            pieces, room = [], tier
-            while room and (piece := take(room)):
+            pieces, held, room = [], set(), tier
+            while room and (piece := take(room, held)):
                 pieces.append(piece)
+                held.add(doc_ids[piece.document])
                 room -= piece.length
             windows.append(Window(tier, pieces))
     return windows
 
 
-def balance_steps(windows: Sequence[Window], step_tokens: int) -> list[list[Window]]:
-    """Groups of windows of one tier, each of at most ``step_tokens`` and of similar cost.
+def balance_steps(
+    windows: Sequence[Window], step_tokens: int, earlier: Mapping[int, int] | None = None
+) -> list[list[Window]]:
+    """Groups of as many windows of one tier as fit in ``step_tokens``, and of similar cost.
 
-    Attention within a piece costs the square of its length. Windows are dealt from the costliest
-    down, one to each group in turn, and the cheapest group so far chooses first.
+    Given each tier's number of ``earlier`` windows, its first group only completes the step that
+    those left open. Its last group may leave one open in turn. Both get the windows nearest to the
+    mean cost, so that a step is balanced whichever two blocks it draws on.
     """
-
-    def cost(window: Window) -> int:
-        return sum(piece.length**2 for piece in window.pieces)
-
     by_tier, steps = defaultdict(list), []
-    for window in sorted(windows, key=cost, reverse=True):
+    for window in windows:
         by_tier[window.tier].append(window)
-    for tier, ranked in by_tier.items():
-        count = -(-len(ranked) // (step_tokens // tier))
-        groups, loads = [[] for _ in range(count)], np.zeros(count, np.int64)
-        for start in range(0, len(ranked), count):
-            for group, window in zip(loads.argsort(kind="stable"), ranked[start : start + count]):
-                groups[group].append(window)
-                loads[group] += cost(window)
-        steps += groups
+    for tier, own in by_tier.items():
+        size, costs = step_tokens // tier, np.array([window.cost for window in own])
+        lacking = min(-(earlier or {}).get(tier, 0) % size, len(own))
+        cuts = [lacking, lacking + (len(own) - lacking) % size]
+        first, last, rest = np.split(np.abs(costs - costs.mean()).argsort(kind="stable"), cuts)
+        groups = [first, *rest[_deal(costs[rest], size)], last]
+        steps += [[own[at] for at in group] for group in groups if len(group)]
     return steps
 
 
+def _deal(costs: np.ndarray, size: int) -> np.ndarray:
+    """Positions in rows of ``size``. From the costliest down, the cheapest row chooses first."""
+    rounds = np.argsort(-costs, kind="stable").reshape(size, len(costs) // size)
+    groups, loads = np.empty_like(rounds.T), np.zeros(rounds.shape[1], np.int64)
+    for turn, offered in enumerate(rounds):
+        groups[loads.argsort(kind="stable"), turn] = offered
+        loads += costs[groups[:, turn]]
+    return groups
+
+
 def _pack_partition(
     spec: PackingSpec, encoder: Encoder, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    first_row = sequence = step = TaskContext.get().partitionId() << _NUMBER_BITS
+    first_row = sequence = next_step = TaskContext.get().partitionId() << _NUMBER_BITS
+    placed, open_steps = Counter(), {}
     for doc_ids, ids, lengths in _blocks(spec, encoder, batches):
-        rows = []
-        for group in balance_steps(plan_windows(lengths.tolist(), spec), spec.step_tokens):
-            for tier, pieces in group:
-                offset = 0
-                for length, at, start in pieces:
-                    rows.append((at, start, length, lengths[at], sequence, offset, tier, step))
-                    offset += length
-                sequence += 1
-            step += 1
+        rows, windows = [], plan_windows(lengths.tolist(), spec, doc_ids.to_pylist())
+        for tier, pieces in chain.from_iterable(balance_steps(windows, spec.step_tokens, placed)):
+            if placed[tier] % (spec.step_tokens // tier) == 0:
+                open_steps[tier], next_step = next_step, next_step + 1
+            offset, step = 0, open_steps[tier]
+            for length, at, start in pieces:
+                rows.append((at, start, length, lengths[at], sequence, offset, tier, step))
+                offset += length
+            sequence += 1
+            placed[tier] += 1
         firsts = offsets_of(lengths)
         for part in np.array_split(np.array(rows, np.int64), len(ids) // _TOKENS_PER_BATCH + 1):
             documents, figures = part[:, 0], dict(zip(_FIGURES, part.T[1:]))

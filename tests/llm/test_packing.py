@@ -72,10 +72,35 @@ def test_step_groups_hold_one_tier_and_similar_costs():
     for step in steps:
         assert len({window.tier for window in step}) == 1 and len(step) * step[0].tier <= 32_768
     longest = [step for step in steps if step[0].tier == 2048]
-    costs = [sum(p.length**2 for window in step for p in window.pieces) for step in longest]
+    assert {len(step) for step in longest[:-1]} == {16}
+    costs = [sum(p.length**2 for w in step for p in w.pieces) / len(step) for step in longest]
     assert max(costs) < 1.08 * min(costs)
 
 
+def test_steps_are_completed_across_blocks(spark, either_join):
+    docs = documents(spark, [prose(n, 1 + n % 20) for n in range(1500)]).coalesce(1)
+    pieces = pack_documents(docs, PackingSpec((32, 128), step_tokens=1024, block_tokens=500))
+    steps = assemble_sequences(pieces).groupBy("step_group", "tier").count().collect()
+    assert len(steps) == len({step.step_group for step in steps})
+    for tier in (32, 128):
+        sizes = [step["count"] for step in sorted(steps) if step.tier == tier]
+        assert set(sizes[:-1]) == {1024 // tier}
+
+
+def test_copies_of_a_document_go_to_different_windows():
+    lengths = np.random.default_rng(0).integers(1, 900, 1000).repeat(3).tolist()
+    windows = plan_windows(lengths, PackingSpec(), [row // 3 for row in range(len(lengths))])
+    assert sum(piece.length for window in windows for piece in window.pieces) == sum(lengths)
+    for tier, pieces in windows[:-3]:
+        assert len({piece.document // 3 for piece in pieces}) == len(pieces)
+        assert sum(piece.length for piece in pieces) == tier
+
+
+def test_nothing_but_copies_still_fills_its_windows():
+    lengths = [100] * 5000
+    assert plan_windows(lengths, PackingSpec(), [7] * 5000) == plan_windows(lengths, PackingSpec())
+
+
 def test_pieces_rebuild_every_document_and_sequence(spark, either_join):
     texts = [*ODD_TEXTS, *(prose(n, 7 * n, "bb") for n in range(90)), prose(1, 20_000)]
     docs = with_clashing_columns(documents(spark, texts)).coalesce(2)
