@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import gzip
 import hashlib
+import io
 import re
 from collections.abc import Iterator
 from functools import partial
@@ -19,7 +20,7 @@ from uuid import uuid4
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -29,6 +30,8 @@ from panelcast.sources import files
 from panelcast.sources.scratch import checkpoint
 
 QUARANTINED = "quarantined"
+# Twice the customary size of an archive, so that only unusual ones are read in ranges.
+SPLIT_BYTES = 2 << 30
 
 _ENTRIES = pa.schema(
     {
@@ -48,6 +51,7 @@ _ENTRIES = pa.schema(
 )
 _PAGE_URN = "urn:page:"
 _BATCH_BYTES = 8 << 20
+_BUFFER_BYTES = 1 << 20
 _ENTRY_BYTES = 1024
 
 
@@ -93,7 +97,10 @@ def write_archives(
 
 
 def read_archives(
-    spark: SparkSession, folder: str, max_record_bytes: int = MAX_RECORD_BYTES
+    spark: SparkSession,
+    folder: str,
+    max_record_bytes: int = MAX_RECORD_BYTES,
+    split_bytes: int = SPLIT_BYTES,
 ) -> DataFrame:
     """A row for each sound record in a folder's ``.warc`` and ``.warc.gz`` files, and each gap.
 
@@ -102,12 +109,20 @@ def read_archives(
     SHA-256 ``payload_digest`` are measured, except in a revisit, which states its original's.
 
     Damage costs only the records that it touches. Each stretch of unreadable bytes gives a row of
-    type 'quarantined' with its ``gap_bytes`` and ``reason``, as does a record or gzip member that
-    exceeds ``max_record_bytes``. An empty file or folder gives no rows.
+    type 'quarantined' with its ``gap_bytes`` and ``reason``, as does a record that exceeds
+    ``max_record_bytes``. An empty file or folder gives no rows.
+
+    A file of over ``split_bytes`` is shared among tasks, at the price of reading it twice. A single
+    gzip member can't be shared, so one task streams it.
     """
     listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}")
-    paths = listing.load(folder).select(F.col("_metadata.file_path").alias("path"))
-    return paths.mapInArrow(partial(_read_files, max_record_bytes), from_arrow_schema(_ENTRIES))
+    path, first = F.col("_metadata.file_path"), F.lit(0).cast("long")
+    ranges = listing.load(folder).select(path, first, "length").toDF("path", "start", "stop")
+    is_large = F.col("stop") > split_bytes
+    if tasks := ranges.where(is_large).agg(F.sum(F.ceil(F.col("stop") / split_bytes))).first()[0]:
+        shared = _split_at_records(ranges.where(is_large), split_bytes, tasks, max_record_bytes)
+        ranges = ranges.where(~is_large).union(shared)
+    return ranges.mapInArrow(partial(_read_ranges, max_record_bytes), from_arrow_schema(_ENTRIES))
 
 
 def page_id_of(record_id: Column) -> Column:
@@ -123,7 +138,7 @@ def _write_partition(
     system, base = FileSystem.from_uri(folder)
     name, draft = f"part-{TaskContext.get().partitionId():06}.warc.gz", f"{base}/_{uuid4().hex}"
     count = 0
-    with system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as file:
+    with system.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES) as file:
         for batch in chain([first], batches):
             for start in range(0, len(batch), 256):
                 for page in batch.slice(start, 256).to_pylist():
@@ -158,17 +173,52 @@ def _page_record(
     return build_record(fields, "\r\n".join([*http, "", ""]).encode() + payload)
 
 
-def _read_files(limit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for path in (path for batch in batches for path in batch["path"].to_pylist()):
-        system, name = FileSystem.from_uri(path)
+def _split_at_records(archives: DataFrame, split_bytes: int, tasks: int, limit: int) -> DataFrame:
+    """Ranges of about ``split_bytes`` that cover the files, and meet only where a record ends.
+
+    A payload may itself hold an archive, so what looks like a record in a range might lie inside
+    one that an earlier range began. The furthest end found so far is therefore the one that counts.
+    """
+    size, start = F.col("size"), F.col("start")
+    starts = F.explode(F.sequence("start", F.col("stop") - 1, F.lit(split_bytes))).alias("start")
+    even = archives.select("path", F.col("stop").alias("size"), starts)
+    even = even.withColumn("stop", F.least(start + split_bytes, size)).repartition(tasks)
+    ends = even.mapInArrow(
+        partial(_with_last_ends, limit), "path string, size long, start long, stop long, end long"
+    )
+    in_order = Window.partitionBy("path").orderBy("start")
+    end = F.when(F.col("stop") == size, size).otherwise(F.max("end").over(in_order))
+    cuts = ends.select("path", "start", end.alias("stop"))
+    ranges = cuts.withColumn("start", F.lag("stop", 1, 0).over(in_order))
+    return ranges.where(start < F.col("stop")).repartition(tasks)
+
+
+def _salvage_range(limit: int, path: str, start: int, stop: int) -> Iterator[Record | Gap]:
+    system, name = FileSystem.from_uri(path)
+    # Without a buffer, every record would cost an object store several requests.
+    with io.BufferedReader(system.open_input_file(name), _BUFFER_BYTES) as file:
+        yield from salvage(file, limit, start, stop)
+
+
+def _with_last_ends(limit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def last_end(span: dict) -> int:
+        items = _salvage_range(limit, **span)
+        return max((item.end for item in items if isinstance(item, Record)), default=0)
+
+    for batch in batches:
+        ends = map(last_end, batch.drop_columns("size").to_pylist())
+        yield batch.append_column("end", pa.array(ends, pa.int64()))
+
+
+def _read_ranges(limit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for span in (span for batch in batches for span in batch.to_pylist()):
         rows, held = [], 0
-        with system.open_input_file(name) as file:
-            for item in salvage(file, limit):
-                rows.append({"path": path, "offset": item.offset, **_entry(item)})
-                held += _ENTRY_BYTES + len(rows[-1].get("payload", b""))
-                if held >= _BATCH_BYTES:
-                    yield pa.RecordBatch.from_pylist(rows, _ENTRIES)
-                    rows, held = [], 0
+        for item in _salvage_range(limit, **span):
+            rows.append({"path": span["path"], "offset": item.offset, **_entry(item)})
+            held += _ENTRY_BYTES + len(rows[-1].get("payload", b""))
+            if held >= _BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, _ENTRIES)
+                rows, held = [], 0
         yield pa.RecordBatch.from_pylist(rows, _ENTRIES)
 
 

@@ -7,7 +7,7 @@ import hashlib
 import io
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Generator, Iterator, Mapping
 from typing import BinaryIO, NamedTuple
 
 MAX_RECORD_BYTES = 256 << 20
@@ -21,15 +21,19 @@ _REQUIRED_FIELDS = {"warc-type", "warc-record-id", "content-length"}
 _DIGESTS = ("md5", "sha1", "sha256", "sha512")
 _MAX_HEADER_BYTES = 1 << 20
 _READ_BYTES = 16 << 10
+# A member that inflates to more is checked first, and then inflated again as its records are read.
+_HELD_BYTES = 4 << 20
 
 
 class Record(NamedTuple):
     """A record that passed every check, with lower-cased field names.
 
-    ``offset`` is where it, or the gzip member that holds it, starts in the file.
+    It, or the gzip member that holds it, lies from ``offset`` up to ``end`` in the file. A damaged
+    member has no known end, so there the two are equal.
     """
 
     offset: int
+    end: int
     fields: dict[str, str]
     block: bytes
 
@@ -50,7 +54,36 @@ class Gap(NamedTuple):
 
 
 class _Damaged(Exception):
-    """A failed check, by its name."""
+    """A failed check by its name, and the number of bytes that were put to use before it."""
+
+    def __init__(self, reason: str, used: int = 0) -> None:
+        super().__init__(reason)
+        self.used = used
+
+
+class _Inflated:
+    """The first ``size`` bytes of a member as a file that can seek back only within ``reach``."""
+
+    def __init__(self, file: BinaryIO, at: int, size: int, reach: int) -> None:
+        self._parts, self._reach = _inflate(file, at, size), reach
+        self._held, self._first, self._at = bytearray(), 0, 0
+
+    def seek(self, at: int) -> None:
+        self._at = at
+
+    def read(self, count: int) -> bytes:
+        self.forget(self._at - self._reach)
+        start = self._at - self._first
+        while len(self._held) < start + count and (part := next(self._parts, None)):
+            self._held += part[0]
+        content = bytes(self._held[start : start + count])
+        self._at += len(content)
+        return content
+
+    def forget(self, before: int) -> None:
+        count = min(max(before - self._first, 0), len(self._held))
+        del self._held[:count]
+        self._first += count
 
 
 def build_record(fields: Mapping[str, str], block: bytes) -> bytes:
@@ -61,59 +94,113 @@ def build_record(fields: Mapping[str, str], block: bytes) -> bytes:
     return b"".join([head.encode(), _BLANK_LINE, block, _BLANK_LINE])
 
 
-def salvage(file: BinaryIO, max_record_bytes: int = MAX_RECORD_BYTES) -> Iterator[Record | Gap]:
-    """The sound records of a seekable file and the gaps between them, in file order.
+def salvage(
+    file: BinaryIO,
+    max_record_bytes: int = MAX_RECORD_BYTES,
+    start: int = 0,
+    stop: int | None = None,
+) -> Iterator[Record | Gap]:
+    """The sound records that begin in a range of a seekable file, and the gaps, in file order.
+
+    Records may be plain or in gzip members. A record must have its version line, required fields,
+    stated length, closing blank line and block digest. After a failure, the search goes on from the
+    next byte for a member or version line that does pass, so a wrong length can't swallow later
+    records.
 
-    Records may be plain or in gzip members. A member must inflate with the right checksum, and a
-    record must have its version line, required fields, stated length, closing blank line and block
-    digest. After a failure, the search goes on from the next byte for a member or version line that
-    does pass, so a wrong length can't swallow later records. One member is held at a time.
+    A member may be of any size, even the whole file. If it is cut short or fails its checksum, only
+    those of its records are kept that a block digest vouches for and a version line follows.
     """
-    size, at, damage = file.seek(0, io.SEEK_END), 0, None
-    while at < size:
+    size, gap = file.seek(0, io.SEEK_END), None
+    for item in _scan(file, start, size if stop is None else stop, size, max_record_bytes):
+        if isinstance(item, Gap):
+            gap = gap._replace(end=item.end) if gap else item
+            continue
+        if gap:
+            yield gap
+        yield item
+        gap = None
+    if gap:
+        yield gap
+
+
+def _scan(
+    file: BinaryIO | _Inflated, at: int, stop: int, size: int, limit: int, members: bool = True
+) -> Iterator[Record | Gap]:
+    stop = min(stop, size)
+    while at < stop:
+        file.seek(at)
+        head = file.read(_READ_BYTES)
         try:
-            found, end = _read_at(file, at, size, max_record_bytes)
+            if members and head.startswith(_GZIP_MAGIC):
+                at = yield from _read_member(file, at, limit)
+            else:
+                record = _read_record(file, head, at, size, limit)
+                yield record
+                at = record.end
         except _Damaged as failure:
-            damage = damage or Gap(at, size, str(failure))
-            at = _next_start(file, at + 1, size)
-            continue
-        if damage:
-            yield damage._replace(end=at)
-        yield from found
-        at, damage = end, None
-    if damage:
-        yield damage
-
-
-def _read_at(file: BinaryIO, at: int, size: int, limit: int) -> tuple[list[Record | Gap], int]:
-    file.seek(at)
-    head = file.read(_READ_BYTES)
-    if not head.startswith(_GZIP_MAGIC):
-        return _read_record(file, head, at, size, limit)
-    inflater, content, end = zlib.decompressobj(wbits=31), bytearray(), at
-    while not inflater.eof:
-        if not head:
-            raise _Damaged("truncated_member")
+            lost = at + failure.used
+            at = _next_start(file, lost + 1, stop)
+            yield Gap(lost, at, str(failure))
+
+
+def _read_member(file: BinaryIO, at: int, limit: int) -> Generator[Record | Gap, None, int]:
+    """Yield a member's records, then a gap if it holds anything else, and return its end."""
+    held, size, end, failure = [], 0, at, None
+    try:
+        for part, end in _inflate(file, at):
+            if (size := size + len(part)) <= _HELD_BYTES:
+                held.append(part)
+    except _Damaged as damage:
+        failure, end = str(damage), at
+    streamed, reach = size > _HELD_BYTES, limit + 2 * _MAX_HEADER_BYTES
+    content = _Inflated(file, at, size, reach) if streamed else io.BytesIO(b"".join(held))
+
+    lost, kept_to = None, 0
+    for item in _scan(content, 0, size, size, limit, members=False):
+        if isinstance(item, Record) and failure and not _is_vouched_for(item, content):
+            item = Gap(item.offset, item.end, failure)
+        if streamed:
+            content.forget(item.end)
+        if isinstance(item, Gap):
+            lost = lost or item
+        else:
+            kept_to = item.end
+            yield item._replace(offset=at, end=end)
+    if not failure:
+        if lost:
+            yield Gap(at, end, lost.reason)
+        return end
+    # Searching on from the member's start would find records again that it stores uncompressed.
+    used = max((place - at - 1 for _, place in _inflate(file, at, kept_to)), default=0)
+    if lost and lost.offset < kept_to:
+        yield Gap(at, at + used, failure)
+    raise _Damaged(failure, used)
+
+
+def _inflate(file: BinaryIO, at: int, most: float = float("inf")) -> Iterator[tuple[bytes, int]]:
+    """At ``most`` so many bytes of a member, in parts, each with the offset reached in the file."""
+    inflater = zlib.decompressobj(wbits=31)
+    while most and not inflater.eof:
+        file.seek(at)
+        packed = file.read(_READ_BYTES)
         try:
-            content += inflater.decompress(head, limit + 1 - len(content))
+            part = inflater.decompress(packed, min(most, _HELD_BYTES))
         except zlib.error:
             raise _Damaged("corrupt_member") from None
-        if len(content) > limit:
-            raise _Damaged("too_large")
-        end += len(head) - len(inflater.unused_data)
-        head = b"" if inflater.eof else file.read(_READ_BYTES)
-    if content.startswith(_GZIP_MAGIC):
-        raise _Damaged("nested_member")
-    inside = salvage(io.BytesIO(content), len(content))
-    return [
-        item._replace(offset=at, end=end) if isinstance(item, Gap) else item._replace(offset=at)
-        for item in inside
-    ], end
-
-
-def _read_record(
-    file: BinaryIO, head: bytes, at: int, size: int, limit: int
-) -> tuple[list[Record], int]:
+        if not packed and not part:
+            raise _Damaged("truncated_member")
+        at += len(packed) - len(inflater.unused_data or inflater.unconsumed_tail)
+        most -= len(part)
+        yield part, at
+
+
+def _is_vouched_for(record: Record, content: BinaryIO | _Inflated) -> bool:
+    algorithm = record.fields.get("warc-block-digest", "").lower().partition(":")[0]
+    content.seek(record.end)
+    return algorithm in _DIGESTS and bool(_VERSION_LINE.match(content.read(_START_BYTES)))
+
+
+def _read_record(file: BinaryIO | _Inflated, head: bytes, at: int, size: int, limit: int) -> Record:
     if not _VERSION_LINE.match(head):
         raise _Damaged("no_version_line")
     while (header_end := head.find(_BLANK_LINE)) < 0:
@@ -137,7 +224,7 @@ def _read_record(
         raise _Damaged("bad_length")
     if not _has_digest(block, fields.get("warc-block-digest", "")):
         raise _Damaged("bad_digest")
-    return [Record(at, fields, block)], end
+    return Record(at, end, fields, block)
 
 
 def _fields(header: bytes) -> dict[str, str]:
@@ -160,10 +247,10 @@ def _base32(digest: bytes) -> str:
     return base64.b32encode(digest).decode().lower().rstrip("=")
 
 
-def _next_start(file: BinaryIO, at: int, size: int) -> int:
-    while at < size:
+def _next_start(file: BinaryIO | _Inflated, at: int, stop: int) -> int:
+    while at < stop:
         file.seek(at)
         if found := _START.search(file.read(_READ_BYTES + _START_BYTES)):
-            return at + found.start()
+            return min(at + found.start(), stop)
         at += _READ_BYTES
-    return size
+    return stop

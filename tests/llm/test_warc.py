@@ -4,6 +4,8 @@ import datetime as dt
 import gzip
 import hashlib
 import io
+import tracemalloc
+import zlib
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -13,7 +15,7 @@ from hypothesis import strategies as st
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from panelcast.llm import warc
+from panelcast.llm import warc, warc_records
 from panelcast.llm.warc import page_id_of, read_archives, write_archives
 from panelcast.llm.warc_records import Gap, Record, build_record, salvage
 from tests.llm.corpus import prose, with_clashing_columns
@@ -110,6 +112,48 @@ def test_records_that_damage_does_not_touch_are_recovered(packed, place, removed
     assert {prose(n, 40).encode() for n, part in enumerate(parts) if part in content} <= set(blocks)
 
 
+@pytest.mark.parametrize("level", [0, 6])
+@pytest.mark.parametrize("held_bytes", [1000, 1 << 20])
+def test_a_member_that_is_cut_short_keeps_its_earlier_records(monkeypatch, level, held_bytes):
+    monkeypatch.setattr(warc_records, "_HELD_BYTES", held_bytes)
+    cut = gzip.compress(b"".join(map(record, range(300))), level)[:-700]
+    begun = zlib.decompressobj(wbits=31).decompress(cut).count(b"WARC/1.1\r\n")
+    *numbers, gap = outline(cut)
+    assert numbers == [*range(begun - 1)]
+    assert gap.offset > len(cut) - 700 and gap[1:] == (len(cut), "truncated_member")
+
+
+def test_only_digests_vouch_for_the_records_of_a_corrupt_member():
+    records = [record(n, b"abc" if n == 3 else None) for n in range(200)]
+    records[5] = records[5].replace(b"WARC-Block-Digest", b"Other")
+    member = gzip.compress(b"".join(records), 0).replace(b"\nabc", b"\nabd")
+    found = outline(member + gzip.compress(record(200)))
+    assert [n for n in found if isinstance(n, int)] == [n for n in range(201) if n not in (3, 5)]
+    assert next(gap for gap in found if isinstance(gap, Gap))[::2] == (0, "corrupt_member")
+
+
+def test_a_file_compressed_as_one_member_is_read_in_bounded_memory():
+    member = gzip.compress(b"".join(record(n, bytes(100_000)) for n in range(1000)), 1)
+    tracemalloc.start()
+    found, peak = outline(member, max_record_bytes=50 << 20), tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == [*range(1000)] and peak < 30 << 20
+
+
+@pytest.mark.parametrize("split_bytes", [700, 5000])
+def test_a_file_shared_among_tasks_gives_the_same_rows(spark, tmp_path, split_bytes):
+    nested = record(1, b"".join(record(n) for n in range(100, 110)))
+    members = b"".join(gzip.compress(record(n)) for n in range(3, 9))
+    content = record(0) + nested + bytes(2000) + record(2) + members + record(9)[:-9]
+    (tmp_path / "large.warc").write_bytes(content)
+    (tmp_path / "small.warc").write_bytes(record(10, b""))
+    whole = read_archives(spark, str(tmp_path)).collect()
+    shared = read_archives(spark, str(tmp_path), split_bytes=split_bytes)
+    rows = shared.withColumn("task", F.spark_partition_id()).collect()
+    assert len(whole) == 12 and sorted(row[:-1] for row in rows) == sorted(whole)
+    assert len({row.task for row in rows if row.path.endswith("large.warc")}) > 1
+
+
 def test_base_32_digests_and_folded_fields_of_other_writers():
     head = "WARC/1.0\r\nwarc-type: resource\r\nWARC-Record-ID:\r\n <urn:test:7>\r\nContent-Length:0"
     digest = "\r\nWARC-Block-Digest: sha1:3I42H3S6NNFQ2MSVX7XZKYAYSCX5QBYJ"
