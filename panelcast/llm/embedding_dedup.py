@@ -10,6 +10,7 @@ it. That settles nearly every pair for certain. The few others are verified on t
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -33,14 +34,21 @@ _SWEPT = f"{LINKS}, certain boolean, seam int, edge struct<{_ROW}>"
 _BLOCK_ROWS = 128
 _LEAST_WINDOWS_PER_TASK = 32
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class ProjectionSpec:
     """Vectors link at a cosine of ``threshold`` or more.
 
     Each is compared with the next ``window`` vectors in every pass. The number of passes grows with
-    the largest label, so that among evenly spread vectors, a pair right at the threshold is missed
-    with probability ``miss_rate``; closer pairs are missed far less. Give ``passes`` to fix it.
+    the largest label, so that a pair right at the threshold is missed with probability
+    ``miss_rate``; closer pairs are missed far less. Give ``passes`` to fix it.
+
+    A label whose vectors lie in a narrow cone needs more passes than an evenly spread one. Its
+    width is taken from up to ``spread_pairs`` pairs chosen by hash, and can only add passes: up to
+    ``max_crowding`` times as many, with a warning if that isn't enough.
+
     ``passes_at_once`` and ``tile_rows`` bound a shuffle and a task, and change only the cost.
     """
 
@@ -48,6 +56,8 @@ class ProjectionSpec:
     window: int = 128
     miss_rate: float = 0.001
     passes: int | None = None
+    spread_pairs: int = 64
+    max_crowding: int = 8
     passes_at_once: int = 16
     tile_rows: int = 1024
     seed: int = 42
@@ -55,9 +65,11 @@ class ProjectionSpec:
     def __post_init__(self) -> None:
         if not (0 < self.threshold < 1 and 0 < self.miss_rate < 1 and self.window >= 1):
             raise ValueError(f"{self} needs a threshold and miss rate within (0, 1), and a window")
+        if min(self.spread_pairs, self.max_crowding) < 1:
+            raise ValueError("spread_pairs and max_crowding must be at least 1")
 
-    def passes_for(self, vectors: int) -> int:
-        """How many passes a label of this many vectors needs."""
+    def passes_for(self, vectors: float) -> int:
+        """How many passes a label of this many evenly spread vectors needs."""
         if self.passes or vectors <= self.window + 1:
             return self.passes or 1
         same_bit = 1 - acos(self.threshold) / pi
@@ -76,9 +88,8 @@ def embedding_groups(vectors: DataFrame, spec: ProjectionSpec = ProjectionSpec()
     and get the same result. Ties in a pass go by id. Other columns are ignored; no rows give none.
     """
     units = checkpoint(_unit_vectors(vectors))
-    sizes = units.groupBy("width", "label").count()
-    total, largest = (size or 0 for size in sizes.agg(F.sum("count"), F.max("count")).first())
-    passes = range(spec.passes_for(largest))
+    total, count = _plan_passes(units, spec)
+    passes = range(count)
     waves = [passes[at : at + spec.passes_at_once] for at in passes[:: spec.passes_at_once]]
     pairs = reduce(DataFrame.union, [_close_pairs(units, total, wave, spec) for wave in waves])
     roots = connected_components(_verified(pairs, units, spec.threshold))
@@ -120,6 +131,34 @@ def _unit(vector: Column) -> Column:
     return _divided(vector, F.sqrt(_dot(vector, vector)))
 
 
+def _plan_passes(units: DataFrame, spec: ProjectionSpec) -> tuple[int, int]:
+    """The number of vectors, and of the passes that the hardest label needs.
+
+    A bit parts two vectors with a chance of their angle over pi. So in a narrow label, it takes as
+    many bits to thin out a window as in a far larger one that is evenly spread. Linked pairs count
+    as evenly spread, since copies that fill a window still get connected.
+    """
+    draw = F.xxhash64("node", F.lit(spec.seed))
+    cosine = _dot(F.min_by("unit", draw), F.max_by("unit", draw)).alias("cosine")
+    pairs = units.groupBy("width", "label", F.pmod(draw, F.lit(spec.spread_pairs)))
+    crowded = F.col("cosine") < spec.threshold
+    parted = F.when(crowded, F.acos(F.greatest("cosine", F.lit(-1.0))) / pi).otherwise(0.5)
+    labels = (
+        pairs.agg(F.count("*").alias("size"), cosine)
+        .groupBy("width", "label")
+        .agg(F.sum("size").alias("size"), F.least(F.avg(parted), F.lit(0.5)).alias("parted"))
+    )
+    size = F.col("size")
+    bits = F.least(F.log(2 * size / spec.window) / -F.log1p(-F.col("parted")), F.lit(_KEY_BITS))
+    as_if_even = F.when(size > spec.window + 1, spec.window / 2 * F.pow(2.0, bits))
+    found = labels.agg(F.sum(size), F.max(size), F.max(as_if_even)).first()
+    total, largest, hardest = (figure or 0 for figure in found)
+    needed, allowed = spec.passes_for(hardest), spec.max_crowding * spec.passes_for(largest)
+    if needed > allowed:
+        _log.warning("miss_rate needs %d passes, but max_crowding allows %d", needed, allowed)
+    return total, min(needed, allowed)
+
+
 def _close_pairs(units: DataFrame, total: int, passes: range, spec: ProjectionSpec) -> DataFrame:
     """The pairs of the given passes that are ``certain`` links, or may be links.
 

@@ -40,6 +40,22 @@ def test_pairs_a_hair_from_the_threshold_are_told_apart(spark):
     assert [row.n_links for row in found] == [0, 0, 1, 1] * 20
 
 
+def test_a_narrow_cone_gets_the_passes_that_it_needs(spark, caplog):
+    rng = np.random.default_rng(2)
+    axis, own = 1.6 * rng.normal(size=128), rng.normal(size=(700, 128))
+    matrix = axis + np.vstack([own, 0.78 * own + 0.62 * rng.normal(size=own.shape)])
+    units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    expected = ((units @ units.T >= 0.93).sum(axis=1) - 1).tolist()
+    vectors = spark.createDataFrame([(n, row, 0) for n, row in enumerate(matrix.tolist())], VECTORS)
+
+    def links(**options):
+        spec = ProjectionSpec(window=4, passes_at_once=64, **options)
+        return [row.n_links for row in sorted(embedding_groups(vectors, spec).collect())]
+
+    assert links() == expected and "max_crowding" not in caplog.text
+    assert sum(links(max_crowding=1)) < sum(expected) and "max_crowding" in caplog.text
+
+
 def test_a_chain_of_copies_is_followed_across_tasks(spark):
     copies = spark.range(500).selectExpr("id AS vec_id", "array(1d, 2d) AS embedding", "0 AS label")
     groups = embedding_groups(copies, ProjectionSpec(window=1, passes=1))
