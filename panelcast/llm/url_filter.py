@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from panelcast.sources.scratch import checkpoint
 
 ALLOW, BLOCK = "allow", "block"
 
+Rules = Mapping[str, str] | DataFrame
+
 # Common public suffixes of two labels. Any other host's suffix is its last label.
 TWO_LABEL_SUFFIXES = (
     "ac.jp", "ac.uk", "co.in", "co.jp", "co.kr", "co.nz", "co.uk", "co.za", "com.ar", "com.au",
@@ -30,35 +33,78 @@ class ReputationSpec:
     suffixes: Collection[str] = TWO_LABEL_SUFFIXES
 
 
-def match_rules(pages: DataFrame, rules: Mapping[str, str], *carried: Column) -> DataFrame:
+def match_rules(pages: DataFrame, rules: Rules, *carried: Column) -> DataFrame:
     """``page_id``, ``host``, ``path``, the longest ``rule`` that fits and its ``ruling``.
 
     Rules map a host and path, such as ``example.org/news/``, to 'allow' or 'block'. One fits its
     host and all subdomains, if the path starts with its own. Of equally long rules, the one with
     the longer host wins. A URL that is null or has no ``://`` has an empty host and path.
+
+    A mapping is tried rule by rule without a shuffle, which suits some dozens. Give a list of any
+    length as a table of ``rule`` and ``ruling``. There, null rules are ignored, and a rule that is
+    listed with both rulings blocks.
     """
-    if unknown := set(rules.values()) - {ALLOW, BLOCK}:
-        raise ValueError(f"a rule must say {ALLOW!r} or {BLOCK!r}, not {sorted(unknown)}")
     url, parts = F.coalesce("url", F.lit("")), "://([^/?#]*)([^?#]*)"
-    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-    located = pages.select(
-        "page_id",
-        F.translate(F.regexp_extract(url, parts, 1), capitals, capitals.lower()).alias("host"),
-        F.regexp_extract(url, parts, 2).alias("path"),
-        *carried,
-    )
+    host, path = _lower(F.regexp_extract(url, parts, 1)), F.regexp_extract(url, parts, 2)
+    located = pages.select("page_id", host.alias("host"), path.alias("path"), *carried)
+    return (_join_rules if isinstance(rules, DataFrame) else _try_rules)(located, rules)
+
+
+def _try_rules(located: DataFrame, rules: Mapping[str, str]) -> DataFrame:
+    _check_rulings(rules.values())
     found = F.when(F.lit(False), F.struct(F.lit("").alias("rule"), F.lit("").alias("ruling")))
     for rule in sorted(rules, key=lambda rule: (-len(rule), -len(rule.partition("/")[0]))):
         host, slash, path = rule.partition("/")
-        below = F.concat(F.lit("."), "host").endswith(f".{host.lower()}")
+        below = F.concat(F.lit("."), "host").endswith(_lower(F.lit(f".{host}")))
         outcome = F.struct(F.lit(rule).alias("rule"), F.lit(rules[rule]).alias("ruling"))
         found = found.when(below & F.col("path").startswith(slash + path), outcome)
     return located.select("*", found["rule"].alias("rule"), found["ruling"].alias("ruling"))
 
 
+def _join_rules(located: DataFrame, rules: DataFrame) -> DataFrame:
+    """Look up each ending of a host, and then the path cut to the lengths of that site's rules.
+
+    So a URL's work doesn't grow with the number of rules, even if one site has most of them.
+    """
+    rule, rules = F.col("rule"), rules.dropna(subset="rule")
+    # Any three different rulings include a mistaken one.
+    _check_rulings([row.ruling for row in rules.select("ruling").distinct().take(3)])
+    site = F.substring_index(rule, "/", 1)
+    prefix = F.substr(rule, F.length(site) + 1).alias("prefix")
+    fit = F.struct(F.length(rule).alias("chars"), F.length(site).alias("depth"), "ruling", "rule")
+    fits = Lookup.of(rules.groupBy(_lower(site).alias("site"), prefix).agg(F.max(fit).alias("fit")))
+    sites = fits.table.groupBy("site").agg(F.collect_set(F.length("prefix")).alias("lengths"))
+    deepest = fits.table.agg(F.max(_label_count(F.col("site")))).first()[0] or 1
+
+    rows = checkpoint(located.withColumn("row", F.monotonically_increasing_id()))
+    counts = F.sequence(F.lit(1), F.least(_label_count(F.col("host")), F.lit(deepest)))
+    endings = F.transform(
+        counts, lambda count: F.call_function("substring_index", F.col("host"), F.lit("."), -count)
+    )
+    tried = Lookup.of(sites).attach(rows.withColumn("site", F.explode(endings)), ["site"], ["row"])
+    prefixes = F.transform("lengths", lambda length: F.left("path", length))
+    tried = tried.withColumn("prefix", F.explode_outer(prefixes)).drop("lengths")
+    tried = fits.attach(tried, ["site", "prefix"], ["row"])
+    best = tried.groupBy(*rows.columns).agg(F.max("fit").alias("fit"))
+    return best.select(*located.columns, "fit.rule", "fit.ruling")
+
+
+def _check_rulings(rulings: Collection[str]) -> None:
+    if unknown := set(rulings) - {ALLOW, BLOCK}:
+        raise ValueError(f"a rule must say {ALLOW!r} or {BLOCK!r}, not {sorted(unknown, key=str)}")
+
+
+def _lower(host: Column) -> Column:
+    return F.translate(host, ascii_uppercase, ascii_lowercase)
+
+
+def _label_count(host: Column) -> Column:
+    return F.regexp_count(host, F.lit(r"\.")) + 1
+
+
 def judge_urls(
     pages: DataFrame,
-    rules: Mapping[str, str],
+    rules: Rules,
     bad: Column | None = None,
     spec: ReputationSpec = ReputationSpec(),
 ) -> DataFrame:

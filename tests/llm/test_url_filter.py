@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.jobs import URL_RULES
 from panelcast.llm.shrinkage import MAX_STRENGTH, Beta, prior_strength
-from panelcast.llm.url_filter import ancestors, judge_urls
+from panelcast.llm.url_filter import ancestors, judge_urls, match_rules
 from tests.llm.corpus import with_clashing_columns
 
 PAGES = "page_id long, url string"
+RULES = "rule string, ruling string"
 
 RULED = {
     "https://WWW.Example.ORG/es/1?x=/y": ("www.example.org", "/es/1", "example.org/es/", "block"),
@@ -32,6 +33,26 @@ def test_the_longest_fitting_rule_decides(spark):
     assert [row[1:5] for row in rows[::2]] == [*RULED.values()] and rows[::2] == rows[1::2]
 
 
+def test_a_long_table_of_rules_decides_like_a_mapping(spark, either_join):
+    filler = spark.range(50_000).selectExpr("concat('example.org/item/', id, '/')", "'block'")
+    odd = [(None, "block"), ("com/de/", "allow"), ("Shop.Example", "block")]
+    rules = spark.createDataFrame([*URL_RULES.items(), *odd], RULES).union(filler)
+    expected = RULED | {
+        "http://example.org/item/7/": ("example.org", "/item/7/", "example.org/item/7/", "block"),
+        "http://a.b.shop.example": ("a.b.shop.example", "", "Shop.Example", "block"),
+    }
+    pages = with_clashing_columns(spark.createDataFrame([*enumerate(expected)] * 2, PAGES))
+    rows = judge_urls(pages, rules).orderBy("page_id").collect()
+    assert [row[1:5] for row in rows[::2]] == [*expected.values()] and rows[::2] == rows[1::2]
+
+
+def test_an_empty_and_a_mistaken_table_of_rules(spark):
+    pages = spark.createDataFrame([(1, "http://example.org/")], PAGES)
+    assert match_rules(pages, spark.createDataFrame([], RULES)).first()[3:] == (None, None)
+    with pytest.raises(ValueError, match="None"):
+        match_rules(pages, spark.createDataFrame([("org/", None)], RULES))
+
+
 def test_reputation_needs_evidence_and_passes_to_unseen_hosts(spark, either_join):
     records = {f"h{n}.spam.example": (19, 20) for n in range(6)}
     records |= {f"h{n}.site{n % 5}.example": (1, 20) for n in range(20)}
