@@ -4,6 +4,11 @@ Each pass gives a vector the signs of its projections on random directions, and
 Close vectors share a long prefix in some pass, and then lie within a window of each other. Pairs in
 a window are verified by their cosine, and the verified pairs of all passes are united.
 
+The vectors of a label that share a prefix of a set length are a cell. Whether a pair ever shares
+a cell depends on its angle alone, so the miss rate holds for any data if no pair in a cell is left
+out. Cells that overflow the window are therefore compared whole. Those that overflow even a tile
+would recur in every pass, so their vectors form the label's crowd, which is compared once, exactly.
+
 The passes carry a vector at one byte per component, with the angle by which the rounding turned
 it. That settles nearly every pair for certain. The few others are verified on the full vectors.
 """
@@ -14,7 +19,7 @@ import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from math import acos, ceil, cos, log, log1p, log2, pi
+from math import acos, ceil, cos, expm1, floor, log, log1p, log2, pi
 
 import numpy as np
 import pyarrow as pa
@@ -30,9 +35,14 @@ from panelcast.sources.scratch import checkpoint
 _KEY_BITS = 62
 _ORDER = ("sweep", "width", "label", "key", "node")
 _ROW = "sweep int, width int, label string, key long, node long, code binary, slack double"
+_CELL = ("sweep", "width", "label", "cell")
 _SWEPT = f"{LINKS}, certain boolean, seam int, edge struct<{_ROW}>"
 _BLOCK_ROWS = 128
 _LEAST_WINDOWS_PER_TASK = 32
+# Taking one vector through a pass is reckoned to cost as much as this many exact comparisons.
+_PASS_COST = 1024
+# A share of a crowd holds this many tiles, or fewer of vectors wider than this.
+_SHARE_TILES, _SHARE_WIDTH = 64, 64
 
 _log = logging.getLogger(__name__)
 
@@ -43,11 +53,12 @@ class ProjectionSpec:
 
     Each is compared with the next ``window`` vectors in every pass. The number of passes grows with
     the largest label, so that a pair right at the threshold is missed with probability
-    ``miss_rate``; closer pairs are missed far less. Give ``passes`` to fix it.
+    ``miss_rate`` at most; closer pairs are missed far less. Give ``passes`` to fix it: the miss
+    rate still holds, since fewer passes have larger cells.
 
-    A label whose vectors lie in a narrow cone needs more passes than an evenly spread one. Its
-    width is taken from up to ``spread_pairs`` pairs chosen by hash, and can only add passes: up to
-    ``max_crowding`` times as many, with a warning if that isn't enough.
+    A large label in a narrow cone gets more passes, where that is cheaper than comparing it as a
+    crowd. Its width is taken from up to ``spread_pairs`` pairs chosen by hash; a wrong estimate
+    costs only time. The work on a crowd grows with the square of a tight cluster's size.
 
     ``passes_at_once`` and ``tile_rows`` bound a shuffle and a task, and change only the cost.
     """
@@ -72,8 +83,18 @@ class ProjectionSpec:
         """How many passes a label of this many evenly spread vectors needs."""
         if self.passes or vectors <= self.window + 1:
             return self.passes or 1
-        same_bit = 1 - acos(self.threshold) / pi
-        return ceil(log(self.miss_rate) / log1p(-(same_bit ** log2(2 * vectors / self.window))))
+        bits = min(ceil(log2(2 * vectors / self.window)), _KEY_BITS)
+        return ceil(log(self.miss_rate) / log1p(-(self.same_bit**bits)))
+
+    def cell_bits(self, passes: int) -> int:
+        """The longest prefix that a linked pair shares in some pass, but for ``miss_rate``."""
+        per_pass = -expm1(log(self.miss_rate) / passes)
+        return min(floor(log(per_pass) / log(self.same_bit)), _KEY_BITS)
+
+    @property
+    def same_bit(self) -> float:
+        """The chance that a pair right at the threshold agrees in a bit."""
+        return 1 - acos(self.threshold) / pi
 
 
 def embedding_groups(vectors: DataFrame, spec: ProjectionSpec = ProjectionSpec()) -> DataFrame:
@@ -92,7 +113,15 @@ def embedding_groups(vectors: DataFrame, spec: ProjectionSpec = ProjectionSpec()
     passes = range(count)
     waves = [passes[at : at + spec.passes_at_once] for at in passes[:: spec.passes_at_once]]
     pairs = reduce(DataFrame.union, [_close_pairs(units, total, wave, spec) for wave in waves])
-    roots = connected_components(_verified(pairs, units, spec.threshold))
+    links, crowds = _verified(pairs, units, spec.threshold), []
+    for wave in waves:
+        if (cells := _overflow(units, wave, spec.cell_bits(count), spec)) is not None:
+            fits = F.col("size") <= spec.tile_rows
+            links = links.union(_cell_links(cells.where(fits), units, spec.threshold))
+            crowds.append(cells.where(~fits).select("node"))
+    roots = connected_components(links)
+    if crowds:
+        roots = _joined_by_crowd(roots, units, reduce(DataFrame.union, crowds), spec)
 
     first = roots.table.select(F.col("root").alias("node"), "root").distinct()
     members = units.select("node", "unit").join(roots.table.union(first).hint("merge"), "node")
@@ -136,7 +165,8 @@ def _plan_passes(units: DataFrame, spec: ProjectionSpec) -> tuple[int, int]:
 
     A bit parts two vectors with a chance of their angle over pi. So in a narrow label, it takes as
     many bits to thin out a window as in a far larger one that is evenly spread. Linked pairs count
-    as evenly spread, since copies that fill a window still get connected.
+    as evenly spread, since no number of bits thins out copies. Neither does a label ask for passes
+    that cost more than all its pairs. Both overflow their cells, and are compared whole instead.
     """
     draw = F.xxhash64("node", F.lit(spec.seed))
     cosine = _dot(F.min_by("unit", draw), F.max_by("unit", draw)).alias("cosine")
@@ -150,7 +180,9 @@ def _plan_passes(units: DataFrame, spec: ProjectionSpec) -> tuple[int, int]:
     )
     size = F.col("size")
     bits = F.least(F.log(2 * size / spec.window) / -F.log1p(-F.col("parted")), F.lit(_KEY_BITS))
-    as_if_even = F.when(size > spec.window + 1, spec.window / 2 * F.pow(2.0, bits))
+    passes = F.try_divide(F.lit(log(spec.miss_rate)), F.log1p(-F.pow(spec.same_bit, bits)))
+    repays = (size > spec.window + 1) & (passes * _PASS_COST < size / 2)
+    as_if_even = F.when(repays, spec.window / 2 * F.pow(2.0, bits)).otherwise(size)
     found = labels.agg(F.sum(size), F.max(size), F.max(as_if_even)).first()
     total, largest, hardest = (figure or 0 for figure in found)
     needed, allowed = spec.passes_for(hardest), spec.max_crowding * spec.passes_for(largest)
@@ -177,8 +209,97 @@ def _close_pairs(units: DataFrame, total: int, passes: range, spec: ProjectionSp
     return within.where(is_pair).union(checkpoint(across.where(is_pair))).drop("seam", "edge")
 
 
+def _overflow(units: DataFrame, passes: range, bits: int, spec: ProjectionSpec) -> DataFrame | None:
+    """The nodes of cells that a window doesn't span, with the cell's ``size``; None without any."""
+    keyed = units.mapInArrow(partial(_sort_keys, passes, spec), _ROW)
+    keyed, size = keyed.withColumn("cell", F.shiftright("key", _KEY_BITS - bits)), F.col("size")
+    sizes = keyed.groupBy(*_CELL).agg(F.count("*").alias("size"))
+    full = Lookup.of(sizes.where(size > spec.window + 1))
+    if not full.table.count():
+        return None
+    rows = full.attach(keyed, _CELL, ["node"]).where(size.isNotNull())
+    return checkpoint(rows.select(*_CELL, "node", "size"))
+
+
+def _cell_links(cells: DataFrame, units: DataFrame, threshold: float) -> DataFrame:
+    """Enough links to connect each cell's linked pairs. Codes would leave too many in doubt."""
+
+    def compare(cell: pa.Table) -> pa.Table:
+        matrix, forest = _matrix(cell["unit"]), LocalForest(cell["node"].to_numpy())
+        forest.link(*np.nonzero(np.triu(matrix @ matrix.T >= threshold, 1)))
+        return pa.Table.from_batches([forest.links()])
+
+    rows = cells.join(units.select("node", "unit"), "node")
+    return checkpoint(rows.groupBy(*_CELL).applyInArrow(compare, LINKS))
+
+
+def _joined_by_crowd(
+    roots: Lookup, units: DataFrame, nodes: DataFrame, spec: ProjectionSpec
+) -> Lookup:
+    """The components after adding every link between two of these nodes."""
+    if not nodes.count():
+        return roots
+    crowd = roots.attach(units.join(nodes.distinct(), "node"), ["node"], ["node"])
+    crowd = checkpoint(crowd.withColumn("root", F.coalesce("root", "node")))
+    share, partner = F.col("share"), F.col("partner")
+    sides = [(share <= partner).alias("left"), (share >= partner).alias("right")]
+    meeting = [F.least(share, partner).alias("low"), F.greatest(share, partner).alias("high")]
+    links = checkpoint(
+        _paired_shares(crowd, spec)
+        .select("width", "label", "root", "unit", *sides, *meeting)
+        .groupBy("width", "label", "low", "high")
+        .applyInArrow(lambda rows: _compare_shares(rows, spec), LINKS)
+    )
+    if not links.count():
+        return roots
+    return connected_components(links.union(roots.table.select("node", "root")))
+
+
+def _paired_shares(crowd: DataFrame, spec: ProjectionSpec) -> DataFrame:
+    """Each vector with its ``share`` of the label's crowd, once for each ``partner`` share."""
+    share_rows = spec.tile_rows * _SHARE_TILES / F.greatest(F.col("width") / _SHARE_WIDTH, F.lit(1))
+    pools = crowd.groupBy("width", "label").agg(F.ceil(F.count("*") / share_rows).alias("shares"))
+    rows, shares = Lookup.of(pools).attach(crowd, ["width", "label"], ["node"]), F.col("shares")
+    rows = rows.withColumn("share", F.pmod(F.xxhash64("node"), shares))
+    return rows.withColumn("partner", F.explode(F.sequence(F.lit(0), shares - 1)))
+
+
+def _compare_shares(rows: pa.Table, spec: ProjectionSpec) -> pa.Table:
+    """Enough links between roots to connect every linked pair of a ``left`` and a ``right`` row.
+
+    A tile can link only to vectors within its radius plus the threshold's angle of its centre.
+    """
+    roots, index = np.unique(rows["root"].to_numpy(), return_inverse=True)
+    left, right = (np.flatnonzero(rows[side].to_numpy()) for side in ("left", "right"))
+    matrix, forest = _matrix(rows["unit"]), LocalForest(roots)
+    others, limit = matrix[right], acos(spec.threshold) + 1e-6
+    for tile in _tight_tiles(matrix, left, spec):
+        own = matrix[tile]
+        centre = own.sum(axis=0)
+        centre = centre / length if (length := np.linalg.norm(centre)) > 1e-6 else own[0]
+        radius = np.arccos((own @ centre).clip(-1, 1)).max()
+        near = right[np.arccos((others @ centre).clip(-1, 1)) <= radius + limit]
+        for at in range(0, len(near), spec.tile_rows):
+            part = near[at : at + spec.tile_rows]
+            linked = np.flatnonzero(own @ matrix[part].T >= spec.threshold)
+            forest.link(index[tile[linked // len(part)]], index[part[linked % len(part)]])
+    return pa.Table.from_batches([forest.links()])
+
+
+def _tight_tiles(
+    matrix: np.ndarray, rows: np.ndarray, spec: ProjectionSpec
+) -> Iterator[np.ndarray]:
+    """The given rows in tiles, each of rows that are nearest to the same one of a few pivots."""
+    if not len(rows):
+        return
+    homes = (matrix[rows] @ matrix[rows[:: spec.tile_rows // 2 + 1]].T).argmax(axis=1)
+    for home in np.unique(homes):
+        members = rows[homes == home]
+        yield from np.array_split(members, ceil(len(members) / spec.tile_rows))
+
+
 def _verified(pairs: DataFrame, units: DataFrame, threshold: float) -> DataFrame:
-    """A vector is in no more pairs than its windows hold, so these joins have no hot key."""
+    """A vector's pairs in a pass fit its windows and a tile, so these joins have no hot key."""
     others = units.select(F.col("node").alias("other"), F.col("unit").alias("other_unit"))
     doubtful = pairs.where(~F.col("certain")).distinct().join(units, "node").join(others, "other")
     linked = doubtful.where(_dot(F.col("unit"), F.col("other_unit")) >= threshold)

@@ -1,6 +1,7 @@
 """Groups of close vectors, against comparing every pair."""
 
 import numpy as np
+import pytest
 
 from panelcast.llm.embedding_dedup import ProjectionSpec, embedding_groups
 from tests.llm.corpus import with_clashing_columns
@@ -9,6 +10,35 @@ from tests.llm.graphs import smallest_reachable
 VECTORS = "vec_id long, embedding array<double>, label int"
 
 
+def turned(rng, units, cosine):
+    """For each unit vector, another at exactly this cosine."""
+    across = rng.normal(size=units.shape)
+    across -= (across * units).sum(axis=1, keepdims=True) * units
+    across /= np.linalg.norm(across, axis=1, keepdims=True)
+    return cosine * units + np.sqrt(1 - cosine**2) * across
+
+
+def clusters(rng, count, size, cosine, width):
+    """Clusters at right angles with this inner cosine, and a barely linked twin of each member."""
+    axes = np.tile(np.eye(count), (2 * size, 1))
+    own = rng.normal(size=(count * size, width - count))
+    own /= np.linalg.norm(own, axis=1, keepdims=True)
+    own = np.vstack([own, turned(rng, own, (0.931 - cosine) / (1 - cosine))])
+    return np.hstack([np.sqrt(cosine) * axes, np.sqrt(1 - cosine) * own])
+
+
+def all_pairs(units):
+    linked = units @ units.T >= 0.93
+    np.fill_diagonal(linked, False)
+    roots = smallest_reachable(range(len(units)), np.argwhere(np.triu(linked)).tolist())
+    return [(n, linked[n].sum(), root, n == root) for n, root in roots.items()]
+
+
+def groups_of(spark, units, spec):
+    vectors = spark.createDataFrame([(n, row, 0) for n, row in enumerate(units.tolist())], VECTORS)
+    return sorted(embedding_groups(vectors, spec).collect())
+
+
 def test_links_and_components_equal_brute_force(spark, either_join):
     rng = np.random.default_rng(0)
     apart = rng.normal(size=(400, 48))
@@ -53,7 +83,22 @@ def test_a_narrow_cone_gets_the_passes_that_it_needs(spark, caplog):
         return [row.n_links for row in sorted(embedding_groups(vectors, spec).collect())]
 
     assert links() == expected and "max_crowding" not in caplog.text
-    assert sum(links(max_crowding=1)) < sum(expected) and "max_crowding" in caplog.text
+    assert links(max_crowding=1) == expected and "max_crowding" in caplog.text
+
+
+@pytest.mark.parametrize("tile_rows", [32, 1024])
+def test_tight_clusters_that_lie_far_apart_lose_no_links(spark, tile_rows):
+    units = clusters(np.random.default_rng(4), count=8, size=150, cosine=0.88, width=256)
+    spec = ProjectionSpec(window=2, passes_at_once=64, tile_rows=tile_rows)
+    assert groups_of(spark, units, spec) == all_pairs(units)
+
+
+def test_cells_are_as_small_as_the_miss_rate_allows():
+    spec = ProjectionSpec()
+    for passes in (1, 2, 14, 46, 1000):
+        bits = spec.cell_bits(passes)
+        missed = [(1 - spec.same_bit**length) ** passes for length in (bits, bits + 1)]
+        assert missed[0] <= spec.miss_rate < missed[1]
 
 
 def test_a_chain_of_copies_is_followed_across_tasks(spark):
