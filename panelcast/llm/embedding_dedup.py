@@ -15,7 +15,6 @@ it. That settles nearly every pair for certain. The few others are verified on t
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -44,8 +43,6 @@ _PASS_COST = 1024
 # A share of a crowd holds this many tiles, or fewer of vectors wider than this.
 _SHARE_TILES, _SHARE_WIDTH = 64, 64
 
-_log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class ProjectionSpec:
@@ -68,7 +65,6 @@ class ProjectionSpec:
     miss_rate: float = 0.001
     passes: int | None = None
     spread_pairs: int = 64
-    max_crowding: int = 8
     passes_at_once: int = 16
     tile_rows: int = 1024
     seed: int = 42
@@ -76,8 +72,8 @@ class ProjectionSpec:
     def __post_init__(self) -> None:
         if not (0 < self.threshold < 1 and 0 < self.miss_rate < 1 and self.window >= 1):
             raise ValueError(f"{self} needs a threshold and miss rate within (0, 1), and a window")
-        if min(self.spread_pairs, self.max_crowding) < 1:
-            raise ValueError("spread_pairs and max_crowding must be at least 1")
+        if self.spread_pairs < 1:
+            raise ValueError("spread_pairs must be at least 1")
 
     def passes_for(self, vectors: float) -> int:
         """How many passes a label of this many evenly spread vectors needs."""
@@ -183,12 +179,8 @@ def _plan_passes(units: DataFrame, spec: ProjectionSpec) -> tuple[int, int]:
     passes = F.try_divide(F.lit(log(spec.miss_rate)), F.log1p(-F.pow(spec.same_bit, bits)))
     repays = (size > spec.window + 1) & (passes * _PASS_COST < size / 2)
     as_if_even = F.when(repays, spec.window / 2 * F.pow(2.0, bits)).otherwise(size)
-    found = labels.agg(F.sum(size), F.max(size), F.max(as_if_even)).first()
-    total, largest, hardest = (figure or 0 for figure in found)
-    needed, allowed = spec.passes_for(hardest), spec.max_crowding * spec.passes_for(largest)
-    if needed > allowed:
-        _log.warning("miss_rate needs %d passes, but max_crowding allows %d", needed, allowed)
-    return total, min(needed, allowed)
+    total, hardest = (figure or 0 for figure in labels.agg(F.sum(size), F.max(as_if_even)).first())
+    return total, spec.passes_for(hardest)
 
 
 def _close_pairs(units: DataFrame, total: int, passes: range, spec: ProjectionSpec) -> DataFrame:

@@ -70,20 +70,20 @@ def test_pairs_a_hair_from_the_threshold_are_told_apart(spark):
     assert [row.n_links for row in found] == [0, 0, 1, 1] * 20
 
 
-def test_a_narrow_cone_gets_the_passes_that_it_needs(spark, caplog):
+def test_a_narrow_cone_gets_the_passes_that_it_needs(spark):
     rng = np.random.default_rng(2)
     axis, own = 1.6 * rng.normal(size=128), rng.normal(size=(700, 128))
     matrix = axis + np.vstack([own, 0.78 * own + 0.62 * rng.normal(size=own.shape)])
     units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
     expected = ((units @ units.T >= 0.93).sum(axis=1) - 1).tolist()
     vectors = spark.createDataFrame([(n, row, 0) for n, row in enumerate(matrix.tolist())], VECTORS)
+    groups = embedding_groups(vectors, ProjectionSpec(window=4, passes_at_once=64))
+    assert [row.n_links for row in sorted(groups.collect())] == expected
 
-    def links(**options):
-        spec = ProjectionSpec(window=4, passes_at_once=64, **options)
-        return [row.n_links for row in sorted(embedding_groups(vectors, spec).collect())]
 
-    assert links() == expected and "max_crowding" not in caplog.text
-    assert links(max_crowding=1) == expected and "max_crowding" in caplog.text
+def test_a_very_narrow_cone_loses_no_links(spark):
+    units = clusters(np.random.default_rng(3), count=1, size=1500, cosine=0.9, width=512)
+    assert groups_of(spark, units, ProjectionSpec(window=1, passes_at_once=64)) == all_pairs(units)
 
 
 @pytest.mark.parametrize("tile_rows", [32, 1024])
