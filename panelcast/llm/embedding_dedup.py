@@ -248,29 +248,46 @@ def _joined_by_crowd(
 
 
 def _paired_shares(crowd: DataFrame, spec: ProjectionSpec) -> DataFrame:
-    """Each vector with its ``share`` of the label's crowd, once for each ``partner`` share."""
+    """Each vector with its ``share`` of the label's crowd, once for each ``partner`` share.
+
+    A component larger than a share is a ``mass`` with shares of its own. These meet all other
+    shares but not each other, so the work on a group of copies grows only in step with its size.
+    """
     share_rows = spec.tile_rows * _SHARE_TILES / F.greatest(F.col("width") / _SHARE_WIDTH, F.lit(1))
-    pools = crowd.groupBy("width", "label").agg(F.ceil(F.count("*") / share_rows).alias("shares"))
-    rows, shares = Lookup.of(pools).attach(crowd, ["width", "label"], ["node"]), F.col("shares")
-    rows = rows.withColumn("share", F.pmod(F.xxhash64("node"), shares))
-    return rows.withColumn("partner", F.explode(F.sequence(F.lit(0), shares - 1)))
+    shares, label = F.ceil(F.count("*") / share_rows).alias("shares"), ["width", "label"]
+    masses = crowd.groupBy("width", "root").agg(shares).where("shares > 1")
+    masses = Lookup.of(masses.select("root", F.col("root").alias("mass")))
+    rows = masses.attach(crowd, ["root"], ["node"]).withColumn("pool", F.struct(*label, "mass"))
+    pools = rows.groupBy("pool", *label, "mass").agg(shares)
+
+    numbered = pools.withColumn("number", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+    partners = numbered.select(*label, F.struct("mass", "number").alias("partner"))
+    same_mass = (F.col("mass") == F.col("partner.mass")).eqNullSafe(True)
+    meetings = pools.join(partners, label).where(~same_mass).groupBy("pool", "shares")
+    meetings = Lookup.of(meetings.agg(F.collect_list("partner").alias("partners")))
+    share = F.struct("mass", F.pmod(F.xxhash64("node"), F.col("shares")).alias("number"))
+    rows = meetings.attach(rows, ["pool"], ["node"]).withColumn("share", share)
+    return rows.withColumn("partner", F.explode("partners"))
 
 
 def _compare_shares(rows: pa.Table, spec: ProjectionSpec) -> pa.Table:
     """Enough links between roots to connect every linked pair of a ``left`` and a ``right`` row.
 
     A tile can link only to vectors within its radius plus the threshold's angle of its centre.
+    One that lies in a single component has no need of that component's other members.
     """
     roots, index = np.unique(rows["root"].to_numpy(), return_inverse=True)
     left, right = (np.flatnonzero(rows[side].to_numpy()) for side in ("left", "right"))
     matrix, forest = _matrix(rows["unit"]), LocalForest(roots)
     others, limit = matrix[right], acos(spec.threshold) + 1e-6
-    for tile in _tight_tiles(matrix, left, spec):
+    for tile in _tight_tiles(matrix, left, index[left], spec):
         own = matrix[tile]
         centre = own.sum(axis=0)
         centre = centre / length if (length := np.linalg.norm(centre)) > 1e-6 else own[0]
         radius = np.arccos((own @ centre).clip(-1, 1)).max()
         near = right[np.arccos((others @ centre).clip(-1, 1)) <= radius + limit]
+        if (index[tile] == index[tile[0]]).all():
+            near = near[index[near] != index[tile[0]]]
         for at in range(0, len(near), spec.tile_rows):
             part = near[at : at + spec.tile_rows]
             linked = np.flatnonzero(own @ matrix[part].T >= spec.threshold)
@@ -279,12 +296,14 @@ def _compare_shares(rows: pa.Table, spec: ProjectionSpec) -> pa.Table:
 
 
 def _tight_tiles(
-    matrix: np.ndarray, rows: np.ndarray, spec: ProjectionSpec
+    matrix: np.ndarray, rows: np.ndarray, components: np.ndarray, spec: ProjectionSpec
 ) -> Iterator[np.ndarray]:
-    """The given rows in tiles, each of rows that are nearest to the same one of a few pivots."""
+    """The given rows in tiles, each of one large component or nearest to one of a few pivots."""
     if not len(rows):
         return
     homes = (matrix[rows] @ matrix[rows[:: spec.tile_rows // 2 + 1]].T).argmax(axis=1)
+    large = np.bincount(components)[components] > spec.tile_rows // 2
+    homes[large] = -1 - components[large]
     for home in np.unique(homes):
         members = rows[homes == home]
         yield from np.array_split(members, ceil(len(members) / spec.tile_rows))

@@ -93,6 +93,16 @@ def test_tight_clusters_that_lie_far_apart_lose_no_links(spark, tile_rows):
     assert groups_of(spark, units, spec) == all_pairs(units)
 
 
+def test_vectors_at_the_edge_of_a_mass_of_near_copies_keep_their_links(spark, either_join):
+    rng, centre = np.random.default_rng(5), np.eye(128)[:1]
+    mass = turned(rng, centre.repeat(1200, axis=0), 0.995)
+    units = np.vstack([mass, turned(rng, centre.repeat(100, axis=0), 0.9245)])
+    expected = all_pairs(units)
+    assert sum(0 < n_links < 10 for _, n_links, *_ in expected) > 50
+    spec = ProjectionSpec(window=4, passes_at_once=64, tile_rows=32)
+    assert groups_of(spark, units, spec) == expected
+
+
 def test_cells_are_as_small_as_the_miss_rate_allows():
     spec = ProjectionSpec()
     for passes in (1, 2, 14, 46, 1000):
