@@ -13,9 +13,6 @@ from panelcast.operators.lookups import Lookup, spare_name
 from panelcast.operators.ordering import with_position
 from panelcast.sources.scratch import checkpoint
 
-# A source tries only as many seeds as take about this many draws over all its documents.
-_DRAWS_PER_SOURCE = 1 << 18
-
 
 @dataclass(frozen=True)
 class MixSpec:
@@ -23,8 +20,9 @@ class MixSpec:
 
     ``weights`` maps sources to weights, with 0 for any other source. Or it is a sequence that is
     dealt, repeating, to the sources in code point order, null last. The sources share ``budget``
-    times all words, but none gets over ``max_repeats`` times its own. A small source uses
-    whichever of up to ``draws`` hash seeds brings it closest to its target; a large one needs one.
+    times all words, but none gets over ``max_repeats`` times its own. A source of any size uses
+    whichever of ``draws`` hash seeds brings it closest to its target. Only with a single draw is
+    each document's chance of the extra copy exactly the fraction of its source's rate.
     """
 
     weights: Mapping[str | None, float] | Sequence[float]
@@ -61,14 +59,13 @@ def document_sizes(docs: DataFrame) -> DataFrame:
 
 def source_rates(sizes: DataFrame, spec: MixSpec) -> DataFrame:
     """Per ``source``: ``source_size``, ``target`` words, repetition ``rate`` and hash ``seed``."""
-    seeds = F.least(F.ceil(_DRAWS_PER_SOURCE / F.count("*")), F.lit(spec.draws)).alias("seeds")
-    totals = checkpoint(sizes.groupBy("source").agg(F.sum("size").alias("source_size"), seeds))
+    totals = checkpoint(sizes.groupBy("source").agg(F.sum("size").alias("source_size")))
     weighted = _with_weights(totals, spec.weights)
     size, target = F.col("source_size"), _target(weighted, spec)
     rate = F.coalesce(F.try_divide(target, size), F.lit(0.0))
-    rates = weighted.select("source", size, target.alias("target"), rate.alias("rate"), "seeds")
+    rates = weighted.select("source", size, target.alias("target"), rate.alias("rate"))
 
-    seed = F.explode(F.sequence(F.lit(spec.seed), spec.seed + F.col("plan.seeds") - 1))
+    seed = F.explode(F.sequence(F.lit(spec.seed), F.lit(spec.seed + spec.draws - 1)))
     figures = ["source", "source_size", "target", "rate"]
     taken = F.sum(F.col("size") * _copies(F.col("rate"), F.col("seed")))
     return (

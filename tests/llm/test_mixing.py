@@ -3,8 +3,9 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from panelcast.llm.mixing import MixSpec, document_sizes, mix_sources, source_rates
+from panelcast.llm.mixing import MixSpec, document_sizes, emit_copies, mix_sources, source_rates
 from tests.llm.corpus import DOCUMENTS, documents, with_clashing_columns
 
 CYCLE = MixSpec(weights=(5, 2, 1), budget=1.5)
@@ -40,6 +41,19 @@ def test_copies_are_the_floor_of_the_rate_or_one_more(spark, either_join):
     assert Counter((row.source, row.doc_id) for row in again) == copies
 
 
+def test_a_large_source_tries_every_seed_too(spark):
+    sizes = spark.range(300_000).selectExpr("id AS doc_id", "'a' AS source", "1L AS size")
+    spec = MixSpec((1,), budget=1.5, draws=6)
+    rates = source_rates(sizes, spec).localCheckpoint()
+
+    def miss(seed):
+        copies = emit_copies(sizes, rates.withColumn("seed", F.lit(seed)), "mix")
+        return abs(copies.count() - 450_000)
+
+    best = min(range(spec.seed, spec.seed + spec.draws), key=miss)
+    assert rates.first().seed == best != spec.seed
+
+
 def test_odd_rows(spark):
     rows = [(1, None, None, "blank"), (2, "", None, "a")]
     rows += [(None, "x\ty " * 50_000, None, "a")] * 2
