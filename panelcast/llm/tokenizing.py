@@ -26,7 +26,7 @@ _SEPARATOR = 0xFF
 
 # How a byte-level vocabulary spells bytes: printable ones as themselves, the rest from U+0100 on.
 _PRINTABLE = np.array([chr(byte).isprintable() and byte != ord(" ") for byte in range(256)])
-_BYTE_LETTERS = np.where(_PRINTABLE, np.arange(256), 255 + np.cumsum(~_PRINTABLE)).astype("<u2")
+BYTE_LETTERS = np.where(_PRINTABLE, np.arange(256), 255 + np.cumsum(~_PRINTABLE)).astype("<u2")
 
 
 def read_tokenizer(path: str | os.PathLike | None = None) -> str:
@@ -85,7 +85,7 @@ class Encoder:
         They are kept apart by a byte that no text holds and no merge takes.
         """
         data, bounds = utf8_bytes(words)
-        letters = _BYTE_LETTERS[np.insert(data, bounds[1:], _SEPARATOR)]
+        letters = BYTE_LETTERS[np.insert(data, bounds[1:], _SEPARATOR)]
         spelled = letters.tobytes().decode("utf-16le")
         cuts = [*(bounds + np.arange(len(bounds)))[:-1:_WORDS_PER_RUN].tolist(), len(spelled)]
         runs = pa.array([spelled[start:stop] for start, stop in zip(cuts, cuts[1:])], pa.string())

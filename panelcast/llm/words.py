@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +16,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 CHUNK_BYTES = 2 << 20
 
 _BATCH_LIMIT, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+_PENDING_COUNTS = 500_000
 
 
 def words_of(text: Column) -> Column:
@@ -38,16 +39,40 @@ def limit_batches() -> None:
         conf.set(_BATCH_LIMIT, str(_BATCH_BYTES))
 
 
+def spans(values: pa.Array, max_bytes: int = CHUNK_BYTES) -> list[slice]:
+    """Consecutive runs of whole strings or byte strings of about ``max_bytes``."""
+    ends = np.cumsum(pc.binary_length(values).fill_null(0).to_numpy(), dtype=np.int64)
+    cuts = [0, *(np.flatnonzero(np.diff(ends // max_bytes)) + 1).tolist(), len(values)]
+    return [slice(start, stop) for start, stop in zip(cuts, cuts[1:])]
+
+
 def chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[pa.Array]:
-    """Consecutive runs of whole texts of about ``max_bytes``, with null turned into empty text."""
-    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
-    cuts = [0, *(np.flatnonzero(np.diff(ends // max_bytes)) + 1).tolist(), len(texts)]
-    for start, stop in zip(cuts, cuts[1:]):
-        yield texts.slice(start, stop - start).fill_null("").cast(pa.string())
+    """The texts of each of their ``spans``, with null turned into empty text."""
+    for rows in spans(texts, max_bytes):
+        yield texts[rows].fill_null("").cast(pa.string())
         # Workers outlive their tasks, and Arrow would keep whatever it once needed.
         pa.default_memory_pool().release_unused()
 
 
+def tallied(arrays: Iterable[pa.Array]) -> Iterator[pa.RecordBatch]:
+    """Rows of ``value`` and ``count``, added up until a bounded number of values is waiting."""
+    held: list[pa.Table] = []
+
+    def summed() -> pa.Table:
+        grouped = pa.concat_tables(held).group_by("value", use_threads=False)
+        sums = grouped.aggregate([("count", "sum")])
+        return pa.table({"value": sums["value"], "count": sums["count_sum"]})
+
+    for values in arrays:
+        held.append(pa.table(pc.value_counts(values).flatten(), names=["value", "count"]))
+        if sum(map(len, held)) > _PENDING_COUNTS:
+            held = [summed()]
+            if len(held[0]) > _PENDING_COUNTS // 2:
+                yield from held.pop().to_batches()
+    if held:
+        yield from summed().to_batches()
+
+
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words of all texts in one array, and how many of them each text has."""
     trimmed = pc.ascii_trim_whitespace(texts)
@@ -67,10 +92,17 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
-def run_sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The sum over each of consecutive runs of rows, in double precision; 0 for an empty run."""
-    sums, filled = np.zeros((len(lengths), *values.shape[1:])), lengths > 0
+def joined_runs(values: pa.Array, lengths: np.ndarray) -> pa.Array:
+    """Each of consecutive runs of strings, or of byte strings, as one, without copying."""
+    _, offsets, data = values.buffers()
+    bounds = np.frombuffer(offsets, np.int32)[values.offset + offsets_of(lengths)]
+    return pa.Array.from_buffers(values.type, len(lengths), [None, pa.py_buffer(bounds), data])
+
+
+def run_sums(values: np.ndarray, lengths: np.ndarray, dtype: type = np.float64) -> np.ndarray:
+    """The sum over each of consecutive runs of rows; 0 for an empty run."""
+    sums, filled = np.zeros((len(lengths), *values.shape[1:]), dtype), lengths > 0
     if filled.any():
         starts = offsets_of(lengths)[:-1][filled]
-        sums[filled] = np.add.reduceat(values, starts, axis=0, dtype=np.float64)
+        sums[filled] = np.add.reduceat(values, starts, axis=0, dtype=dtype)
     return sums
