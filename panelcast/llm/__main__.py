@@ -22,6 +22,9 @@ JOBS = {
         jobs.near_duplicate_vectors,
         jobs.source_mix,
         jobs.packed_pieces,
+        jobs.token_alignments,
+        jobs.nearest_vectors,
+        jobs.mined_triplets,
     )
 }
 

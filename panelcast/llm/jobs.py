@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from importlib import resources
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.llm.alignment import align_documents, link_counts, with_link_statistics
 from panelcast.llm.embedding_dedup import ProjectionSpec, embedding_groups
+from panelcast.llm.hard_negatives import mine_hard_negatives
 from panelcast.llm.language_id import fit_language_tagger, identify_languages
 from panelcast.llm.language_model import fit_language_model, score_documents
 from panelcast.llm.mixing import MixSpec, document_sizes, emit_copies, source_rates
@@ -16,10 +20,13 @@ from panelcast.llm.packing import pack_documents
 from panelcast.llm.quality_classifier import classify_quality, fit_quality_model
 from panelcast.llm.quality_rules import judge_quality
 from panelcast.llm.simhash import simhash_groups
+from panelcast.llm.tokenizer_pair import TokenizerPair
 from panelcast.llm.url_filter import ALLOW, BLOCK, judge_urls
+from panelcast.llm.vector_blocks import integer_vectors
+from panelcast.llm.vector_search import ApproximationFile
 from panelcast.llm.warc import QUARANTINED, page_id_of, read_archives, write_archives
 from panelcast.sources import files
-from panelcast.sources.scratch import shared_root
+from panelcast.sources.scratch import checkpoint, shared_root
 
 URL_RULES = {
     "org/": ALLOW,
@@ -105,6 +112,42 @@ def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None
     )
 
 
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Align every document's byte-level tokens with its pieces, and rate their links corpus-wide.
+
+    ``groups_sha256`` is the digest of the listed groups, and empty for a text without tokens.
+    """
+    pair = TokenizerPair.read()
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = align_documents(read(spark, data_dir, "documents"), pair)
+    aligned = checkpoint(aligned.withColumn("groups_sha256", digest).drop("groups", "cuts"))
+    return with_link_statistics(aligned, link_counts(aligned, pair), pair).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, find the five others with the highest inner product."""
+    vectors = integer_vectors(read(spark, data_dir, "embeddings"))
+    return ApproximationFile.build(vectors).search(vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def mined_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding, find five positives and ten hard negatives for each."""
+    return triplets_of(read(spark, data_dir, "embeddings"))
+
+
+def triplets_of(embeddings: DataFrame) -> DataFrame:
+    """The ``mined_triplets`` of any table of labelled embeddings."""
+    vectors = integer_vectors(embeddings, labelled=True)
+    return mine_hard_negatives(vectors.where("vec_id % 100 = 0"), vectors)
+
+
+def equivalent_sql(job: Callable[[SparkSession, str], DataFrame]) -> str:
+    """A DuckDB statement that gives the rows of one of the two vector searches."""
+    return (resources.files(__package__) / "sql" / f"{job.__name__}.sql").read_text("utf-8")
+
+
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A Parquet table of the data folder."""
     return spark.read.parquet(files.under(str(data_dir), f"{table}.parquet"))
