@@ -19,9 +19,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.blending import prediction_column
+from panelcast.models.leaf_values import LEAF_NUMBERS, LeafValues
 from panelcast.models.presets import Boosting
 from panelcast.operators.checks import DataError
 from panelcast.operators.encoding import SHORT_VOCABULARY, Vocabulary, align
+from panelcast.operators.target_statistics import TargetStatistics
+from panelcast.panel import Panel
 from panelcast.sources import files
 from panelcast.sources.scratch import checkpoint, shared_root
 
@@ -39,10 +42,11 @@ _log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class InputLayout:
-    """A model's input columns in order, and the codes of those that are text."""
+    """A model's input columns in order, the codes of those that are text, and any statistics."""
 
     columns: tuple[str, ...]
     vocabularies: Mapping[str, Vocabulary]
+    statistics: TargetStatistics | None = None
 
     @classmethod
     def learn(cls, rows: DataFrame, columns: Sequence[str]) -> InputLayout:
@@ -53,14 +57,27 @@ class InputLayout:
     def only(self, columns: Sequence[str]) -> InputLayout:
         """The layout of a model with just these of the inputs."""
         kept = {name: self.vocabularies[name] for name in columns if name in self.vocabularies}
-        return InputLayout(tuple(columns), kept)
+        return InputLayout(tuple(columns), kept, self.statistics)
+
+    def with_statistics(self, statistics: TargetStatistics) -> InputLayout:
+        """The layout in which the statistics take the place of their categories' text columns."""
+        coded = {name for columns in statistics.categories.values() for name in columns}
+        kept = [name for name in self.columns if name not in coded & set(self.vocabularies)]
+        return replace(self.only([*kept, *statistics.columns]), statistics=statistics)
 
     def category_counts(self) -> dict[str, int]:
         """The number of values of each text input."""
         return {name: vocabulary.size for name, vocabulary in self.vocabularies.items()}
 
+    def add_statistics(self, rows: DataFrame) -> DataFrame:
+        """Add the inputs that are target statistics, unless the rows have them already."""
+        if self.statistics is None or set(self.statistics.columns) <= set(rows.columns):
+            return rows
+        return self.statistics.encode(rows)
+
     def encode(self, rows: DataFrame) -> DataFrame:
-        """Add the code of each text input that the rows have."""
+        """Add the statistics, and the code of each text input that the rows have."""
+        rows = self.add_statistics(rows)
         for name, vocabulary in self.vocabularies.items():
             if name in rows.columns:
                 rows = vocabulary.encode(rows)
@@ -80,13 +97,15 @@ class InputLayout:
 class Model:
     """A regressor fitted on ``n_train`` rows, with everything needed to feed it.
 
-    ``provenance`` is saved with it, and says what it learned from.
+    ``provenance`` is saved with it, and says what it learned from. If it was fitted under leaf
+    penalties, ``leaves`` holds the values that stand in for the trees' own.
     """
 
     layout: InputLayout
     pipeline: PipelineModel
     n_train: int
     provenance: Mapping[str, Any] = field(default_factory=dict)
+    leaves: LeafValues | None = None
 
     @property
     def n_trees(self) -> int:
@@ -100,6 +119,8 @@ class Model:
     def predict_encoded(self, encoded: DataFrame, name: str) -> DataFrame:
         """Like ``predict``, for rows that ``layout.encode`` has been applied to."""
         scored = self.pipeline.transform(self.layout.assemble(encoded))
+        if self.leaves:
+            scored = self.leaves.predict(scored, _PREDICTION)
         return scored.select(*encoded.columns, F.col(_PREDICTION).alias(name))
 
     def importances(self) -> dict[str, float]:
@@ -108,7 +129,10 @@ class Model:
         return dict(zip(self.layout.columns, shares, strict=True))
 
     def rmse_by_tree_count(self, rows: DataFrame) -> list[float]:
-        """The error on labelled rows with one tree, two trees and so on, from a single pass."""
+        """The error on labelled rows with one tree, two trees and so on, from a single pass.
+
+        It is that of the trees as they were grown, before any leaf penalties.
+        """
         vectors = self.layout.assemble(self.layout.encode(rows))
         squared = self.pipeline.stages[-1].evaluateEachIteration(vectors, "squared")
         return [math.sqrt(error) for error in squared]
@@ -119,8 +143,13 @@ class Model:
         self.pipeline.save(f"{path}/{version}/pipeline")
         for name, vocabulary in self.layout.vocabularies.items():
             vocabulary.table.write.parquet(f"{path}/{version}/codes/{name}")
+        extras = {"statistics": self.layout.statistics, "leaves": self.leaves}
+        extras = {name: extra for name, extra in extras.items() if extra}
+        for name, extra in extras.items():
+            extra.save(spark, f"{path}/{version}/{name}")
         description = {
             "version": version,
+            "extras": [*extras],
             "n_train": self.n_train,
             "columns": self.layout.columns,
             "categories": self.layout.category_counts(),
@@ -137,9 +166,13 @@ class Model:
             name: Vocabulary.read(spark, f"{folder}/codes/{name}", name, size)
             for name, size in description["categories"].items()
         }
-        layout = InputLayout(tuple(description["columns"]), vocabularies)
-        pipeline = PipelineModel.load(f"{folder}/pipeline")
-        return cls(layout, pipeline, description["n_train"], description.get("provenance", {}))
+        statistics, leaves = (
+            kind.load(spark, f"{folder}/{name}") if name in description.get("extras", ()) else None
+            for name, kind in (("statistics", TargetStatistics), ("leaves", LeafValues))
+        )
+        layout = InputLayout(tuple(description["columns"]), vocabularies, statistics)
+        pipeline, provenance = PipelineModel.load(f"{folder}/pipeline"), description["provenance"]
+        return cls(layout, pipeline, description["n_train"], provenance, leaves)
 
 
 def is_saved(spark: SparkSession, path: str) -> bool:
@@ -167,28 +200,27 @@ def predict_members(rows: DataFrame, models: Mapping[str, Model]) -> DataFrame:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Labelled input vectors, ready for any number of fits."""
+    """Labelled input vectors, ready for any number of fits, and the ``rows`` that they are of."""
 
+    rows: DataFrame
+    panel: Panel
     layout: InputLayout
     vectors: DataFrame
     label: str
     n_rows: int
     mean_label: float | None
 
-    @classmethod
-    def of(cls, layout: InputLayout, vectors: DataFrame, label: str) -> TrainingSet:
-        """Count the vectors and average their labels."""
-        return cls(layout, vectors, label, *vectors.agg(F.count("*"), F.avg(label)).first())
-
     def subsets(self, conditions: Sequence[Column]) -> list[TrainingSet]:
         """The rows that meet each condition, read from the same cache and counted in one pass."""
         labels = [F.when(condition, F.col(self.label)) for condition in conditions]
         totals = [F.struct(F.count(label), F.avg(label)) for label in labels]
         found = self.vectors.agg(*totals).first() if conditions else []
-        return [
-            replace(self, vectors=self.vectors.where(condition), n_rows=n_rows, mean_label=mean)
-            for condition, (n_rows, mean) in zip(conditions, found, strict=True)
-        ]
+
+        def subset(condition: Column, n_rows: int, mean: float | None) -> TrainingSet:
+            rows, vectors = self.rows.where(condition), self.vectors.where(condition)
+            return replace(self, rows=rows, vectors=vectors, n_rows=n_rows, mean_label=mean)
+
+        return [subset(condition, *sums) for condition, sums in zip(conditions, found, strict=True)]
 
     def only(self, columns: Sequence[str]) -> TrainingSet:
         """Some of the inputs, read from the same cache."""
@@ -198,10 +230,35 @@ class TrainingSet:
         sliced = slicer.transform(self.vectors.withColumnRenamed(_VECTOR, "_all_inputs"))
         return replace(self, layout=layout, vectors=sliced.drop("_all_inputs"))
 
+    @contextmanager
+    def coded_for(self, learner: Boosting) -> Iterator[TrainingSet]:
+        """The set with any target statistics that the learner needs, learned from its own rows."""
+        categories = learner.coded_categories(self.layout.category_counts())
+        if self.layout.statistics or not categories:
+            yield self
+            return
+        statistics = TargetStatistics.learn(self.rows, categories, self.label, self.panel)
+        layout = self.layout.with_statistics(statistics)
+        with training_set(self.rows, layout, self.label, self.panel) as coded:
+            yield coded
+
     def fit(self, learner: Boosting | Estimator) -> Model:
         """Fit boosted trees with the given settings, or any other MLlib regressor."""
         if not self.n_rows:
             raise DataError("there are no rows to train on")
+        if not isinstance(learner, Boosting):
+            return self._fit_regressor(learner)
+        with self.coded_for(learner) as coded:
+            model = coded._fit_regressor(learner)
+            return coded.refit_leaves(model, learner) if learner.has_leaf_penalties else model
+
+    def refit_leaves(self, model: Model, learner: Boosting) -> Model:
+        """Trees that were grown on this set, with leaf values under the learner's penalties."""
+        trees, penalties = model.pipeline.stages[-1], (learner.reg_alpha, learner.reg_lambda)
+        leaves = LeafValues.fit(trees, self.vectors, *(value or 0.0 for value in penalties))
+        return replace(model, leaves=leaves)
+
+    def _fit_regressor(self, learner: Boosting | Estimator) -> Model:
         spark, size = self.vectors.sparkSession, 8 * self.n_rows * (len(self.layout.columns) + 1)
         task_bytes = int(spark.conf.get(FIT_TASK_BYTES, str(DEFAULT_FIT_TASK_BYTES)))
         vectors = self.vectors.coalesce(math.ceil(size / task_bytes))
@@ -212,7 +269,7 @@ class TrainingSet:
             sizes = self.layout.category_counts() if learner.unordered_categories else {}
             vectors = vectors.withMetadata(_VECTOR, self._attributes(sizes))
             fraction = learner.validation_fraction
-            learner = learner.regressor(max(sizes.values(), default=0))
+            learner = learner.regressor(max(sizes.values(), default=0)).setLeafCol(LEAF_NUMBERS)
             if fraction:
                 draw = F.pmod(F.xxhash64(_VECTOR, self.label), F.lit(1_000_000)) / 1e6
                 vectors = vectors.withColumn(_HELD_BACK, draw < fraction)
@@ -234,28 +291,38 @@ class TrainingSet:
 
 @contextmanager
 def training_set(
-    rows: DataFrame, layout: InputLayout, label: str, keep: Sequence[str] = ()
+    rows: DataFrame,
+    layout: InputLayout,
+    label: str,
+    panel: Panel = Panel(),
+    keep: Sequence[str] = (),
 ) -> Iterator[TrainingSet]:
     """Complete rows as vectors, with the ``keep`` columns, cached until the block ends.
 
     MLlib reads its input three times before the first tree, so the cache pays off even for one fit.
     What a lost executor held is recomputed. Boosting pairs rows with their residuals by position,
     so the rows should come from a stored table, which gives them in the same order every time.
+    Only a learner that uses target statistics needs the rows to have the panel's date.
     """
     vectors = layout.assemble(layout.encode(rows)).select(_VECTOR, label, *keep)
-    if max(layout.category_counts().values(), default=0) > SHORT_VOCABULARY:
-        # A long vocabulary may be joined by a shuffle, whose row order differs between attempts.
+    if layout.statistics or max(layout.category_counts().values(), default=0) > SHORT_VOCABULARY:
+        # Long tables may be joined by a shuffle, whose row order differs between attempts.
         vectors = checkpoint(vectors)
     vectors.persist()
     try:
-        yield TrainingSet.of(layout, vectors, label)
+        n_rows, mean_label = vectors.agg(F.count("*"), F.avg(label)).first()
+        yield TrainingSet(rows, panel, layout, vectors, label, n_rows, mean_label)
     finally:
         vectors.unpersist()
 
 
 def fit_model(
-    rows: DataFrame, inputs: Sequence[str], label: str, learner: Boosting | Estimator
+    rows: DataFrame,
+    inputs: Sequence[str],
+    label: str,
+    learner: Boosting | Estimator,
+    panel: Panel = Panel(),
 ) -> Model:
     """Fit one model on complete rows."""
-    with training_set(rows, InputLayout.learn(rows, inputs), label) as training:
+    with training_set(rows, InputLayout.learn(rows, inputs), label, panel) as training:
         return training.fit(learner)

@@ -58,8 +58,8 @@ class AnchoredForecaster:
         rows = rows.withColumn(target, F.col(target) / F.col("scale")).drop(self.panel.row_id)
         inputs = model_inputs(rows.drop("scale"), self.panel)
         with (
-            staged(rows.select(*inputs, target).dropna()) as table,
-            training_set(table, InputLayout.learn(table, inputs), target) as training,
+            staged(rows.select(*inputs, self.panel.date, target).dropna()) as table,
+            training_set(table, InputLayout.learn(table, inputs), target, self.panel) as training,
         ):
             models = map_concurrently(table.sparkSession, training.fit, [*learners.values()])
         return dict(zip(learners, models, strict=True))

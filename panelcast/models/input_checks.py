@@ -29,7 +29,7 @@ def shuffled_input_errors(model: Model, rows: DataFrame, label: str, row_id: str
     Rows are dealt into piles by a hash of their id, and each borrows from the next in its pile. So
     one even shuffle serves all inputs, and a rerun gives the same result.
     """
-    inputs, draw = model.layout.columns, F.xxhash64(row_id)
+    rows, inputs, draw = model.layout.add_statistics(rows), model.layout.columns, F.xxhash64(row_id)
     piles = max(1, math.ceil(rows.count() / _PILE_ROWS))
     pile = Window.partitionBy(F.pmod(draw, F.lit(piles))).orderBy(draw, row_id)
     own, feature = F.struct(*inputs), F.col("feature")

@@ -41,8 +41,8 @@ def recursive_forecast(
     inputs = [*of_week, *of_day, *panel.keys]
     trailing = lags(panel.target, [1, 7]) + rolling(panel.target, [7])
     known = add_trailing(stack, panel, trailing).withColumns(of_day)
-    with staged(known.select(*inputs, panel.target).dropna()) as rows:
-        model = fit_model(rows, inputs, panel.target, learner)
+    with staged(known.select(*inputs, panel.date, panel.target).dropna()) as rows:
+        model = fit_model(rows, inputs, panel.target, learner, panel)
 
     def predict(asked: DataFrame, name: str) -> DataFrame:
         return model.predict_encoded(asked.withColumns(of_day | of_week), name)
@@ -64,10 +64,10 @@ class DirectForecaster:
 
     def fit(self, learner: Boosting) -> Model:
         """Learn from every history row with a known target. Missing inputs are 0."""
-        target = self.panel.target
+        date, target = self.panel.date, self.panel.target
         known = self.history.withColumns(self._lags()).dropna(subset=target)
-        with staged(self._completed(known).select(*self._inputs(), target)) as rows:
-            return fit_model(rows, self._inputs(), target, learner)
+        with staged(self._completed(known).select(*self._inputs(), date, target)) as rows:
+            return fit_model(rows, self._inputs(), target, learner, self.panel)
 
     def forecast(self, model: Model, future: DataFrame) -> DataFrame:
         """The future rows with their inputs, and the prediction floored at 0 as the target."""

@@ -7,8 +7,7 @@ be spelled as those libraries spell them. Predictions are not the same as theirs
 from __future__ import annotations
 
 import math
-import warnings
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, fields, replace
 from typing import Any
 
@@ -24,11 +23,13 @@ _PARAM_ALIASES = {
     "random_seed": "seed",
     "random_state": "seed",
     "minInfoGain": "min_split_gain",
+    "lambda_l1": "reg_alpha",
+    "lambda_l2": "reg_lambda",
+    "l2_leaf_reg": "reg_lambda",
 }
 _LOSS_PARAMS = ("objective", "loss_function")
 _SQUARED_LOSSES = ("rmse", "regression", "reg:squarederror")
 _SINGLE_MACHINE_PARAMS = ("n_jobs", "verbose", "tree_method")
-_UNSUPPORTED_PARAMS = ("reg_alpha", "reg_lambda")
 
 # MLlib gives every input as many bins as the largest set of categories needs.
 MAX_UNORDERED_CATEGORIES = 4096
@@ -40,9 +41,16 @@ class Boosting:
 
     ``subsample`` is the share of rows per tree, ``colsample_bytree`` the share of inputs tried per
     node, and ``min_child_weight`` the least rows per leaf. ``min_split_gain`` is how much a split
-    must lower the mean squared error of its node's rows. Text inputs are split on as ordered codes,
-    or with ``unordered_categories`` as sets. With a ``validation_fraction``, that share of the rows
-    is held back, and boosting stops early once a tree no longer helps them.
+    must lower the mean squared error of its node's rows. With a ``validation_fraction``, that share
+    of the rows is held back, and boosting stops early once a tree no longer helps them.
+
+    If ``reg_alpha`` or ``reg_lambda`` is given, even as 0, the values of all leaves are fitted anew
+    under those L1 and L2 penalties once the trees are grown.
+
+    Text inputs are split on as ordered codes, or with ``unordered_categories`` as sets.
+    ``target_statistics`` names categories, each of one or more columns, that are instead coded by
+    the targets of earlier dates. That suits any number of values, and an unordered input with too
+    many for sets is coded so without being named.
     """
 
     n_estimators: int
@@ -56,6 +64,26 @@ class Boosting:
     unordered_categories: bool = False
     min_split_gain: float = 0.0
     validation_fraction: float = 0.0
+    reg_alpha: float | None = None
+    reg_lambda: float | None = None
+    target_statistics: Mapping[str, Sequence[str]] | None = None
+
+    def __post_init__(self) -> None:
+        if min(self.reg_alpha or 0, self.reg_lambda or 0) < 0:
+            raise ValueError("reg_alpha and reg_lambda can't be negative")
+        if any(isinstance(columns, str) for columns in (self.target_statistics or {}).values()):
+            raise ValueError("each category of target_statistics must be a list of columns")
+
+    @property
+    def has_leaf_penalties(self) -> bool:
+        """Whether the leaf values are to be fitted anew."""
+        return self.reg_alpha is not None or self.reg_lambda is not None
+
+    def coded_categories(self, sizes: Mapping[str, int]) -> dict[str, Sequence[str]]:
+        """The categories to code by target statistics, given each text input's number of values."""
+        limit = max(self.max_bins, MAX_UNORDERED_CATEGORIES)
+        large = [name for name, size in sizes.items() if self.unordered_categories and size > limit]
+        return {name: [name] for name in large} | dict(self.target_statistics or {})
 
     def override(self, params: Mapping[str, Any]) -> Boosting:
         """These settings with some replaced. Unknown parameters raise."""
@@ -68,8 +96,6 @@ class Boosting:
         for name, value in given.items():
             if name in {field.name for field in fields(self)}:
                 changes[name] = value
-            elif name in _UNSUPPORTED_PARAMS:
-                warnings.warn(f"{name} is ignored; min_split_gain restrains splits", stacklevel=2)
             elif name in _LOSS_PARAMS and str(value).lower() in _SQUARED_LOSSES:
                 continue
             elif name not in _SINGLE_MACHINE_PARAMS:
@@ -78,8 +104,6 @@ class Boosting:
 
     def regressor(self, categories: int = 0) -> GBTRegressor:
         """The MLlib estimator, with enough bins for an input of that many categories."""
-        if categories > max(self.max_bins, MAX_UNORDERED_CATEGORIES):
-            raise ValueError(f"{categories} categories need more max_bins, or ordered codes")
         return GBTRegressor(
             lossType="squared",
             maxIter=self.n_estimators,

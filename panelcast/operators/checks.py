@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from panelcast.functions.values import known
 from panelcast.panel import Panel
+from panelcast.sources.scratch import checkpoint
 
 
 class DataError(ValueError):
@@ -49,9 +50,16 @@ def require_filled(rows: DataFrame, columns: Sequence[str]) -> None:
             raise DataError(f"model inputs hold nulls: {found}")
 
 
-def require_valid_forecast(rows: DataFrame, column: str) -> None:
-    """Refuse a forecast with a missing or negative value."""
-    value = known(column)
-    missing, negative = rows.agg(F.count_if(value.isNull()), F.count_if(value < 0)).first()
-    if missing or negative:
-        raise DataError(f"the forecast has {missing} missing and {negative} negative values")
+def checked_forecast(rows: DataFrame, column: str) -> DataFrame:
+    """Compute a forecast once, and refuse it if a value is missing or negative.
+
+    The faults are counted by the pass that checkpoints the rows, so the check costs no job of its
+    own, and nothing has been published when it fails.
+    """
+    value, faults = known(column), Observation()
+    counts = [F.count_if(value.isNull()).alias("missing"), F.count_if(value < 0).alias("negative")]
+    computed = checkpoint(rows.observe(faults, *counts))
+    if any(faults.get.values()):
+        found = " and ".join(f"{count} {fault}" for fault, count in faults.get.items())
+        raise DataError(f"the forecast has {found} values")
+    return computed

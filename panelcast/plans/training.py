@@ -23,7 +23,8 @@ from panelcast.models.fitting import InputLayout, Model, fit_model, predict_memb
 from panelcast.models.presets import Boosting, boosting_for, params_file, resolve_kind
 from panelcast.operators.features import model_inputs
 from panelcast.operators.scoring import FOLD_MEASURES
-from panelcast.operators.splits import split_at
+from panelcast.operators.splits import last_day, split_at
+from panelcast.operators.target_statistics import PRIOR
 from panelcast.plans.features import training_features
 from panelcast.run import Run
 from panelcast.settings import SettingsSource
@@ -33,6 +34,9 @@ from panelcast.sources.scratch import checkpoint, staged
 from panelcast.sources.tables import small_table, write_csv, write_table
 from panelcast.threads import map_concurrently
 
+# Ends the name of a model that was fitted on all history.
+FULL = "_full"
+
 
 @contextmanager
 def training_table(run: Run) -> Iterator[DataFrame]:
@@ -80,7 +84,8 @@ def train_end(model: Model) -> dt.date:
 
 def fit_configured(run: Run, rows: DataFrame) -> Model:
     """Fit the configured kind of model on some rows of the training table."""
-    return fit_model(rows, model_inputs(rows, run.panel), run.panel.target, boosting(run))
+    panel = run.panel
+    return fit_model(rows, model_inputs(rows, panel), panel.target, boosting(run), panel)
 
 
 def model_path(run: Run, kind: str) -> str:
@@ -88,20 +93,45 @@ def model_path(run: Run, kind: str) -> str:
     return run.output(run.settings.blend.model_paths.get(kind, f"models/{kind}"))
 
 
+def publish_blend(run: Run, name: str, weights: Mapping[str, float], suffix: str = "") -> str:
+    """Write a settings file under which forecasts blend the models ``<member><suffix>``.
+
+    Returns its path.
+    """
+    paths = {kind: model_path(run, f"{kind}{suffix}") for kind in weights}
+    published = {part: asdict(getattr(run.settings, part)) for part in ("data", "features")}
+    published["blend"] = {"members": [*paths], "weights": [*weights.values()], "model_paths": paths}
+    files.write_json(run.spark, run.output(name), published)
+    return run.output(name)
+
+
+def fit_and_save(
+    run: Run, rows: DataFrame, learners: Mapping[str, Boosting], train_end: dt.date
+) -> dict[str, Model]:
+    """Fit each learner on the same rows, and save it under its name with what it learned from."""
+    layout = InputLayout.learn(rows, model_inputs(rows, run.panel))
+    with training_set(rows, layout, run.panel.target, run.panel) as training:
+
+        def fit(name: str) -> Model:
+            model = described(run, training.fit(learners[name]), learners[name], train_end)
+            model.save(run.spark, model_path(run, name))
+            return model
+
+        models = map_concurrently(run.spark, fit, [*learners], run.settings.model.parallel_fits)
+    return dict(zip(learners, models, strict=True))
+
+
 def train_members(run: Run, table: DataFrame, kinds: Sequence[str]) -> dict[str, Model]:
     """Fit each kind on the rows up to the cutoff, and save it under its own name."""
-    learners = {kind: boosting(run, kind) for kind in kinds}
     earlier, _ = split_at(table, run.panel.date, run.cutoff)
-    layout = InputLayout.learn(earlier, model_inputs(table, run.panel))
-    with training_set(earlier, layout, run.panel.target) as training:
+    return fit_and_save(run, earlier, {kind: boosting(run, kind) for kind in kinds}, run.cutoff)
 
-        def fit_and_save(kind: str) -> Model:
-            model = described(run, training.fit(learners[kind]), learners[kind], run.cutoff)
-            model.save(run.spark, model_path(run, kind))
-            return model
 
-        models = map_concurrently(run.spark, fit_and_save, kinds, run.settings.model.parallel_fits)
-    return dict(zip(kinds, models, strict=True))
+def refit_on_all(run: Run, table: DataFrame, learners: Mapping[str, Boosting]) -> dict[str, Model]:
+    """Fit each kind on the whole table, holdout included, and save it as ``<kind>_full``."""
+    named = {f"{kind}{FULL}": learner for kind, learner in learners.items()}
+    models = fit_and_save(run, table, named, last_day(table, run.panel.date))
+    return dict(zip(learners, models.values(), strict=True))
 
 
 def train_and_log(
@@ -181,22 +211,42 @@ def full_refit_and_reload(
 ) -> DataFrame:
     """Fit the final model on all history, save it, and show that it predicts the same reloaded.
 
-    The model goes to ``models/<kind>_full``. The reloaded one is given its columns in reverse
-    order, to show that inputs are matched by name.
+    The model goes to ``models/<kind>_full``, which ``blend.model_paths`` can name for a forecast.
+    The reloaded one is given its columns in reverse order, to show that inputs are matched by name.
     """
     run = Run(spark, data_dir, settings)
-    panel = run.panel
-    path = model_path(run, f"{resolve_kind(run.settings.model.kind)}_full")
+    panel, kind = run.panel, resolve_kind(run.settings.model.kind)
     with training_table(run) as table:
-        model = fit_configured(run, table)
-        model.save(spark, path)
-        reloaded = Model.load(spark, path)
+        model = refit_on_all(run, table, {kind: boosting(run)})[kind]
+        reloaded = Model.load(spark, model_path(run, f"{kind}{FULL}"))
         once = model.predict(table, "p")
         twice = reloaded.predict(once.select(*reversed(once.columns)), "p_reloaded")
         predictions = checkpoint(twice.select(panel.row_id, panel.target, "p", "p_reloaded"))
     return predictions.withColumn("n_inputs", F.lit(len(reloaded.layout.columns)))
 
 
+def many_category_training(
+    spark: SparkSession, data_dir: str, settings: SettingsSource = None
+) -> DataFrame:
+    """Train on categories with any number of values, each coded by the sales of earlier dates.
+
+    The categories are the ``target_statistics`` among the parameters of the kind 'cat', by default
+    the family and the series. The model and its statistics are saved as ``models/cat``. Returns
+    the training and holdout rows with their codes and the prediction ``p``, as loaded back.
+    """
+    run = Run(spark, data_dir, settings)
+    panel, learner = run.panel, boosting(run, "cat")
+    categories = learner.target_statistics or {"family": [panel.family], "series": panel.keys}
+    role = F.when(F.col(panel.date) <= run.cutoff, "train").otherwise("holdout").alias("role")
+    with training_table(run) as table:
+        learners = {"cat": replace(learner, target_statistics=categories)}
+        fit_and_save(run, split_at(table, panel.date, run.cutoff)[0], learners, run.cutoff)
+        model = Model.load(spark, model_path(run, "cat"))
+        scored = model.predict(model.layout.add_statistics(table), "p")
+        figures = [panel.target, PRIOR, *model.layout.statistics.columns, "p"]
+        return checkpoint(scored.select(panel.row_id, *panel.row_key, role, *figures))
+
+
 def log_scores(run: Run, kind: str, scores: Mapping[str, Any], stage: str | None = None) -> None:
     """Append one record, in which ``scores`` may replace any field.
 

@@ -182,7 +182,7 @@ class Range:
 
 @dataclass(frozen=True)
 class SearchSpace:
-    """The range of every tuned parameter. ``min_split_gain`` is searched only if it has one."""
+    """The range of every tuned parameter. The three penalties are searched only if given one."""
 
     n_estimators: Range = Range(400, 1200, 100)
     max_depth: Range = Range(3, 10, 1)
@@ -191,6 +191,8 @@ class SearchSpace:
     subsample: Range = Range(0.6, 1.0)
     colsample_bytree: Range = Range(0.6, 1.0)
     min_split_gain: Range | None = None
+    reg_alpha: Range | None = None
+    reg_lambda: Range | None = None
 
     @property
     def ranges(self) -> dict[str, Range]:

@@ -10,7 +10,7 @@ import pytest
 
 from panelcast.catalog import equivalent_sql
 from panelcast.models.fitting import Model
-from panelcast.operators.checks import DataError, require_valid_forecast
+from panelcast.operators.checks import DataError, checked_forecast
 from panelcast.plans import forecasting, inspection, reports, training
 from panelcast.plans.blending import two_way_grid
 from panelcast.plans.diagnostics import model_comparison
@@ -166,7 +166,17 @@ def test_unrounded_blend_scores_tell_nearly_equal_members_apart(spark):
 @pytest.mark.parametrize("value", ["NULL", "'NaN'", "-0.1"])
 def test_invalid_forecasts_are_refused(spark, value):
     with pytest.raises(DataError):
-        require_valid_forecast(spark.sql(f"VALUES (0d), (double({value}))"), "col1")
+        checked_forecast(spark.sql(f"VALUES (0d), (double({value}))"), "col1")
+
+
+def test_a_forecast_is_checked_by_the_job_that_computes_it(spark):
+    context, rows = spark.sparkContext, spark.range(100).selectExpr("double(id) AS sales")
+    context.setJobGroup("checked", "a forecast and its check")
+    checked = checked_forecast(rows, "sales")
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert checked.count() == 100 and len(context.statusTracker().getJobIdsForGroup("checked")) == 1
+    for nothing in (rows.limit(0), rows.join(rows.where("sin(sales) > 1"), "sales")):
+        assert checked_forecast(nothing, "sales").isEmpty()
 
 
 def test_error_report_adds_up(spark, sample_dir, settings, members, bar, tmp_path):

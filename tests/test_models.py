@@ -60,9 +60,7 @@ def test_a_split_penalty_prunes_and_held_back_rows_stop_boosting(spark):
     assert flat.predict(noise, "p").select("p").distinct().count() == 1
 
 
-def test_parameters_without_an_equivalent_warn_or_raise():
-    with pytest.warns(UserWarning, match="reg_lambda"):
-        assert STUMP.override({"reg_lambda": 1.0}) == STUMP
+def test_parameters_without_an_equivalent_raise():
     for params in ({"learningrate": 0.1}, {"objective": "poisson"}):
         with pytest.raises(ValueError, match="unsupported"):
             STUMP.override(params)
