@@ -13,9 +13,10 @@ from panelcast.run import Run
 from panelcast.settings import SettingsSource
 from panelcast.sources import csv_inputs, files
 from panelcast.sources.csv_inputs import CsvLayout
+from panelcast.sources.reading import read_table
 from panelcast.sources.scratch import checkpoint
 from panelcast.sources.stored import LatestRowTable, VersionedTable
-from panelcast.sources.tables import RECEIVED_AT, column_types, is_csv, read_table, write_table
+from panelcast.sources.tables import RECEIVED_AT, column_types, is_csv, write_table
 
 
 def load_input_tables(

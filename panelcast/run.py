@@ -26,8 +26,8 @@ from panelcast.operators.splits import (
 from panelcast.settings import Settings, SettingsSource, load_settings
 from panelcast.sources import files
 from panelcast.sources.experiment_log import ExperimentLog
+from panelcast.sources.reading import read_table
 from panelcast.sources.scratch import shared_root
-from panelcast.sources.tables import read_table
 
 _log = logging.getLogger(__name__)
 

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from panelcast.functions.blending import members_in, prediction_column
 from panelcast.panel import Panel
 from panelcast.sources.files import require_replaceable
 
@@ -49,19 +48,6 @@ def is_csv(path: str) -> bool:
     return path.rstrip("/").endswith((".csv", ".csv.gz", ".csv.bz2"))
 
 
-def read_table(spark: SparkSession, path: str, panel: Panel) -> DataFrame:
-    """Read a Parquet table, or a headered CSV if the path is named like one.
-
-    CSV columns get their declared types by name, and a value that doesn't fit fails the job.
-    """
-    if not is_csv(path):
-        return spark.read.parquet(path)
-    header = spark.read.options(**CSV_OPTIONS).csv(path).columns
-    types = column_types(panel) | {prediction_column(m): "double" for m in members_in(header)}
-    schema = ", ".join(f"`{name}` {types.get(name, 'string')}" for name in header)
-    return spark.read.options(**CSV_OPTIONS, mode="FAILFAST").schema(schema).csv(path)
-
-
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer that doesn't build dictionaries for doubles.
 
@@ -78,6 +64,15 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_bucketed(rows: DataFrame, panel: Panel, name: str, path: str, buckets: int) -> None:
+    """Create a catalog table with one sorted file per bucket of series. The name must be free.
+
+    Windows over its series, and joins and aggregates on their keys, then need no shuffle.
+    """
+    writer = parquet_writer(rows.repartition(buckets, *panel.keys))
+    writer.bucketBy(buckets, *panel.keys).sortBy(*panel.keys, panel.date).saveAsTable(name, path=path)
+
+
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write the rows as headered CSV in place of an earlier result, one file per partition."""
     require_replaceable(rows.sparkSession, path)
