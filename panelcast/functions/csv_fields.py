@@ -37,6 +37,18 @@ def split_fields(line: Column, separator: str) -> Column:
     )
 
 
+def split_records(text: Column, separator: str) -> Column:
+    """The records of a text that end with LF or CRLF, empty ones included.
+
+    A well-formed record may hold line breaks within quotes. Any other is taken to be one line, so
+    a quote that is never closed swallows no later record.
+    """
+    sep = re.escape(separator)
+    field = rf'{_QUOTED}|[^"{sep}\r\n]*+'
+    record = rf"((?:{field})(?:{sep}(?:{field}))*+|[^\n]*?)(?:\r?\n|\z)"
+    return F.regexp_extract_all(text, F.lit(record), 1)
+
+
 def pick_fields(fields: Column, positions: Column) -> Column:
     """The fields at the 0-based positions; null for an empty field or one that the line lacks."""
     return F.transform(positions, lambda position: F.nullif(F.get(fields, position), F.lit("")))

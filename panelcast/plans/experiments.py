@@ -18,13 +18,13 @@ def experiment_log_import(
 ) -> DataFrame:
     """Import old CSV logs, whatever their delimiters and columns, into ``imported_log/``.
 
-    ``data.old_logs_path`` names a table with one log per row, or a CSV log. Missing files and
-    damaged lines are skipped and never fail the job.
+    ``data.old_logs_path`` names a table with one log per row, or a CSV log, whose quoted fields may
+    hold line breaks. Missing files and damaged lines are skipped and never fail the job.
     """
     run = Run(spark, data_dir, settings)
     path, separator = run.settings.data.old_logs_path, run.settings.data.old_logs_sep
     logs = read_log_files(spark, run.input(path), separator) if is_csv(path) else run.table(path)
-    return write_table(parse_log_files(logs), run.output("imported_log"))
+    return write_table(parse_log_files(logs, is_csv(path)), run.output("imported_log"))
 
 
 def experiment_log_append(

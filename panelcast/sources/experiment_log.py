@@ -1,15 +1,18 @@
-"""The experiment log: one record per finished run, in a table that widens as needed."""
+"""The experiment log: one record per finished run, with whatever fields the run has."""
 
 from __future__ import annotations
 
 import datetime as dt
+import json
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, MapType, StructField, StructType
 
-from panelcast.functions.csv_fields import parse_field, pick_fields, split_fields
-from panelcast.functions.values import known, without_nan
+from panelcast.functions.csv_fields import parse_field, pick_fields, split_fields, split_records
+from panelcast.functions.values import known, one_row_each, without_nan
 from panelcast.sources import files
 from panelcast.sources.stored import AppendOnlyTable
 
@@ -38,12 +41,19 @@ RECORD_TYPES = {
 _OWN_TYPES = {"run_id": "bigint", **RECORD_TYPES, "stage": "string"}
 RECORD_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in _OWN_TYPES.items())
 
+_RECORD, _TYPES = "record", "record_types"
+_STORED = f"{LOGGED_AT} timestamp_ntz, {_RECORD} variant, {_TYPES} string"
+
 _CSV_TYPES = {**RECORD_TYPES, "timestamp": "timestamp_ntz"}
 _SEPARATORS = (",", ";")
 
 
 class ExperimentLog:
-    """An append-only registry of runs. Earlier records are never rewritten."""
+    """An append-only registry of runs. Earlier records are never rewritten.
+
+    A record is stored as one ``VARIANT``, beside the types that it came with. So an append needs to
+    know nothing about other records, and fields may appear, vanish or change their type.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._table = AppendOnlyTable(spark, path)
@@ -51,25 +61,74 @@ class ExperimentLog:
     def append(self, records: DataFrame, name: str | None = None) -> None:
         """Add records, stamped with the time in UTC. A batch with a ``name`` is added only once.
 
-        Structs and maps are stored as JSON text. A new column widens the log; a column whose type
-        differs from the stored one is refused, because it would make the log unreadable.
+        Structs and maps are stored as JSON text, and NaN as null.
         """
         nested = [f for f in records.schema if isinstance(f.dataType, StructType | MapType)]
+        flat = without_nan(records).withColumns({field.name: _as_json(field) for field in nested})
         now = F.to_timestamp_ntz(F.lit(f"{dt.datetime.now(dt.timezone.utc):%Y-%m-%d %H:%M:%S}"))
-        stamped = without_nan(records).withColumns(
-            {**{field.name: _as_json(field) for field in nested}, LOGGED_AT: now}
-        )
-        stored = dict(self.read().dtypes) if self._table.batches() else {}
-        for column, kind in stamped.dtypes:
-            if stored.get(column, kind) != kind:
-                raise ValueError(f"the log stores {column} as {stored[column]}, not as {kind}")
-        self._table.append(stamped, name)
+        self._table.append(_packed(flat.withColumn(LOGGED_AT, now)), name)
 
     def read(self) -> DataFrame:
-        """All records; those that predate a column show null in it. A missing log is empty."""
-        if self._table.batches():
-            return self._table.read()
-        return self._table.read(f"{RECORD_SCHEMA}, {LOGGED_AT} timestamp_ntz")
+        """All records, with a column for each field that any has. A missing log is empty.
+
+        A field that always had one type has that type. One of ``RECORD_TYPES`` that changed has its
+        usual type, with null where a value doesn't fit. Any other that changed is a ``VARIANT``.
+        """
+        stored, seen = self._stored(), defaultdict(set)
+        shapes = sorted(row[0] for row in stored.select(_TYPES).distinct().collect())
+        for shape in map(json.loads, shapes) if shapes else [_OWN_TYPES]:
+            for name, kind in shape.items():
+                seen[name].add(kind)
+
+        def typed(name: str) -> Column:
+            kind = min(seen[name]) if len(seen[name]) == 1 else _OWN_TYPES.get(name, "variant")
+            return _field(name, kind).alias(name)
+
+        return stored.select(*map(typed, seen), LOGGED_AT)
+
+    def values(self, fields: Sequence[str]) -> DataFrame:
+        """One row per record and named ``field``, with its ``value`` just as it was appended.
+
+        ``kind`` is 'number', 'text', 'missing' for a null or absent value, or 'other'. A number is
+        repeated in ``number_value``, and a text in ``text_value`` even if it is all digits.
+        """
+        each = one_row_each({"field": name, "value": _field(name, "variant")} for name in fields)
+        value, kind, stored_type = F.col("value"), F.col("kind"), F.schema_of_variant("value")
+        kinds = (
+            F.when(value.isNull() | F.is_variant_null(value), "missing")
+            .when(stored_type == "STRING", "text")
+            .when(stored_type.rlike("^(BIGINT|FLOAT|DOUBLE|DECIMAL)"), "number")
+            .otherwise("other")
+        )
+        rows = self._stored().select(_field("run_id", "bigint").alias("run_id"), LOGGED_AT, each)
+        return rows.withColumn("kind", kinds).withColumns(
+            {
+                "number_value": F.when(kind == "number", value.try_cast("double")),
+                "text_value": F.when(kind == "text", value.try_cast("string")),
+            }
+        )
+
+    def _stored(self) -> DataFrame:
+        """The packed records. Batches that hold plain columns instead are packed as they are read."""
+        if not self._table.batches():
+            return self._table.read(_STORED)
+        rows, names = self._table.read(), StructType.fromDDL(_STORED).names
+        if set(rows.columns) == set(names):
+            return rows
+        if _RECORD not in rows.columns:
+            return _packed(rows)
+        plain = rows.where(F.isnull(_TYPES)).drop(_RECORD, _TYPES)
+        return rows.where(F.isnotnull(_TYPES)).select(*names).union(_packed(plain))
+
+
+def _packed(records: DataFrame) -> DataFrame:
+    types = {name: kind for name, kind in records.dtypes if name != LOGGED_AT and kind != "void"}
+    record = F.to_variant_object(F.struct(*(F.col(f"`{name}`") for name in types)))
+    return records.select(LOGGED_AT, record.alias(_RECORD), F.lit(json.dumps(types)).alias(_TYPES))
+
+
+def _field(name: str, kind: str) -> Column:
+    return F.try_variant_get(_RECORD, f'$["{name}"]', kind)
 
 
 def read_log_files(spark: SparkSession, path: str, separator: str = ",") -> DataFrame:
@@ -82,24 +141,29 @@ def read_log_files(spark: SparkSession, path: str, separator: str = ",") -> Data
         F.xxhash64("_metadata.file_path").alias("file_id"),
         F.col("_metadata.file_name").alias("file_name"),
         F.lit(separator).alias("sep"),
-        F.replace("content", F.lit("\r\n"), F.lit("\n")).alias("content"),
+        "content",
     )
 
 
-def parse_log_files(log_files: DataFrame) -> DataFrame:
+def parse_log_files(log_files: DataFrame, quoted_breaks: bool = False) -> DataFrame:
     """Typed records from CSV logs given as rows of ``file_id``, ``sep`` and ``content``.
 
     Each file's header says where its columns are. Lines that are empty, wrongly quoted or longer
     than the header are skipped, shorter ones are padded, and values that don't fit become null.
+    With ``quoted_breaks``, a record may end with CRLF and hold line breaks within quotes, and
+    ``line_nbr`` counts it as one line.
     """
+    content = F.col("content")
+    records = _by_separator(split_records, content) if quoted_breaks else F.split(content, "\n")
     positions = F.transform(
         F.lit(list(_CSV_TYPES)), lambda name: F.array_position("_header", name).cast("int") - 1
     )
     lines = (
         log_files.where(F.col("sep").isin(*_SEPARATORS))
-        .withColumn("_header", _fields(F.substring_index("content", "\n", 1)))
+        .withColumn("content", records)
+        .withColumn("_header", _by_separator(split_fields, F.get(content, 0)))
         .withColumns({"_positions": positions, "_width": F.array_size("_header")})
-        .select("*", F.posexplode(F.split("content", "\n")).alias("_index", "_line"))
+        .select("*", F.posexplode(content).alias("_index", "_line"))
         .where((F.col("_index") > 0) & (F.col("_line") != ""))
         .drop("content", "_header")
         # One file may hold most of the lines, so they are spread out before they are parsed.
@@ -112,7 +176,7 @@ def parse_log_files(log_files: DataFrame) -> DataFrame:
     values[LOGGED_AT] = values.pop("timestamp")
     # A filter can't be pushed below a generator, so the lines are split only after the shuffle.
     return (
-        lines.withColumn("_fields", F.explode(F.array(_fields(F.col("_line")))))
+        lines.withColumn("_fields", F.explode(F.array(_by_separator(split_fields, F.col("_line")))))
         .where(F.array_size("_fields") <= F.col("_width"))
         .withColumn("_texts", pick_fields(F.col("_fields"), F.col("_positions")))
         .withColumns({"line_nbr": F.col("_index") + 1, **values})
@@ -120,9 +184,8 @@ def parse_log_files(log_files: DataFrame) -> DataFrame:
     )
 
 
-def _fields(line: Column) -> Column:
-    by_separator = [F.when(F.col("sep") == sep, split_fields(line, sep)) for sep in _SEPARATORS]
-    return F.coalesce(*by_separator)
+def _by_separator(split: Callable[[Column, str], Column], text: Column) -> Column:
+    return F.coalesce(*[F.when(F.col("sep") == sep, split(text, sep)) for sep in _SEPARATORS])
 
 
 def _as_json(field: StructField) -> Column:

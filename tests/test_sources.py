@@ -11,8 +11,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from panelcast import Panel
+from panelcast.plans.experiments import experiment_log_import
 from panelcast.sources import files, scratch
 from panelcast.sources.experiment_log import ExperimentLog, parse_log_files, read_log_files
+from panelcast.sources.reading import read_table
 from panelcast.sources.stored import (
     AppendOnlyTable,
     LatestRowTable,
@@ -20,8 +22,8 @@ from panelcast.sources.stored import (
     read_versioned,
     unused_folders,
 )
-from panelcast.sources.tables import read_table, write_csv, write_json_lines, write_table
-from tests.support import assert_same_rows, column, panel_of, read_csv
+from panelcast.sources.tables import write_csv, write_json_lines, write_table
+from tests.support import assert_same_rows, column, panel_of, read_csv, settings_with
 
 
 def failing(rows, name):
@@ -130,8 +132,6 @@ def test_experiment_log_widens_and_keeps_earlier_records(spark, tmp_path):
 
     with pytest.raises(PySparkException):
         log.append(failing(spark.sql("SELECT 2 AS n"), "n"))
-    with pytest.raises(ValueError, match="rmse"):
-        log.append(spark.sql("SELECT 2 AS n, 'high' AS rmse"))
     log.append(spark.sql("SELECT 3 AS n, 'night' AS queue"))
     first, second = log.read().orderBy("n").collect()
     assert first.asDict() == before | {"queue": None}
@@ -140,11 +140,54 @@ def test_experiment_log_widens_and_keeps_earlier_records(spark, tmp_path):
 
 def test_log_files_are_read_from_storage_and_may_be_missing(spark, tmp_path):
     (tmp_path / "runs.csv").write_bytes(b"model;cv_step\r\nxgb;7.0\r\n")
-    records = parse_log_files(read_log_files(spark, str(tmp_path), ";"))
+    records = parse_log_files(read_log_files(spark, str(tmp_path), ";"), quoted_breaks=True)
     assert records.select("line_nbr", "model", "cv_step").collect() == [(2, "xgb", 7)]
     assert parse_log_files(read_log_files(spark, str(tmp_path / "none.csv"))).count() == 0
 
 
+def test_a_log_file_may_hold_quoted_line_breaks_beside_damaged_lines(spark, tmp_path):
+    # The unclosed quote in the second record is made up for the test.
+    text = 'model,notes\r\nxgb,"two\r\n\nlines"\r\ncut,"off\r\nlgbm,"said ""so""\n"\r\ncat,plain'
+    (tmp_path / "runs.csv").write_bytes(text.encode())
+    settings = settings_with(data={"old_logs_path": "runs.csv"})
+    records = experiment_log_import(spark, str(tmp_path), settings).orderBy("line_nbr")
+    expected = [("xgb", "two\r\n\nlines"), ("lgbm", 'said "so"\n'), ("cat", "plain")]
+    assert records.select("model", "notes").collect() == expected
+
+
+def test_fields_may_change_their_type_in_any_order_of_appends(spark, tmp_path):
+    batches = [
+        "SELECT 1L AS run_id, 41.5d AS smape, 4 AS tag, array(1, 2) AS `fold.sizes`",
+        "SELECT 2L AS run_id, 'failed' AS smape, '007' AS tag, NULL AS `fold.sizes`",
+        "SELECT 3L AS run_id, double('NaN') AS smape, true AS tag",
+    ]
+    for folder, order in (("forth", batches), ("back", batches[::-1])):
+        log = ExperimentLog(spark, str(tmp_path / folder))
+        for batch in order:
+            log.append(spark.sql(batch))
+        found = log.values(["smape", "tag"]).orderBy("run_id", "field")
+        assert found.select("kind", "number_value", "text_value").collect() == [
+            *[("number", 41.5, None), ("number", 4, None)],
+            *[("text", None, "failed"), ("text", None, "007")],
+            *[("missing", None, None), ("other", None, None)],
+        ]
+        records = log.read().orderBy("run_id").collect()
+        assert [(row.smape, row.tag.toPython(), row["fold.sizes"]) for row in records] == [
+            (41.5, 4, [1, 2]),
+            (None, "007", None),
+            (None, True, None),
+        ]
+
+
+def test_a_log_of_plain_columns_can_be_continued(spark, tmp_path):
+    plain = spark.sql("SELECT 1L AS run_id, 2d AS rmse, TIMESTAMP_NTZ'2021-03-01' AS logged_at")
+    AppendOnlyTable(spark, str(tmp_path)).append(plain)
+    log = ExperimentLog(spark, str(tmp_path))
+    assert log.read().collect() == plain.collect()
+    log.append(spark.sql("SELECT 2L AS run_id, 3d AS rmse"))
+    assert column(log.read(), "rmse", "run_id") == [2, 3]
+
+
 def test_staged_rows_lie_in_the_shared_folder_until_the_block_ends(spark):
     with scratch.staged(spark.range(5)) as rows:
         stored = Path(urlparse(rows.inputFiles()[0]).path)
