@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from panelcast.panel import Panel
 
+POSITION = "_position"
+
 
 def interpolate(rows: DataFrame, series: WindowSpec, column: str) -> DataFrame:
     """Fill the nulls of a column within each series, and say how in a new column ``fill``.
@@ -15,18 +17,29 @@ def interpolate(rows: DataFrame, series: WindowSpec, column: str) -> DataFrame:
     last known value or before the first takes that value ('trailing', 'leading'). The other rows
     are 'known', or 'none' in a series without any known value.
     """
-    value, position = F.col(column), F.col("_position")
+    placed = rows.withColumn(POSITION, F.row_number().over(series))
+    return fill_between(placed, series, column).select(*rows.columns, "fill")
+
+
+def fill_between(
+    placed: DataFrame,
+    stretch: WindowSpec,
+    column: str,
+    earlier: Column | None = None,
+    later: Column | None = None,
+) -> DataFrame:
+    """``interpolate`` rows that have a ``POSITION``, within stretches of their series.
+
+    ``earlier`` and ``later`` are the nearest known points, of ``x`` and ``y``, outside a stretch.
+    """
+    value, position = F.col(column), F.col(POSITION)
     point = F.when(value.isNotNull(), F.struct(position.alias("x"), value.alias("y")))
     # Offsets that skip nulls find both neighbours in linear time and without a second sort.
-    framed = (
-        rows.withColumn("_position", F.row_number().over(series))
-        .withColumn("_point", point)
-        .withColumns(
-            {
-                "_before": F.expr("lag(_point) IGNORE NULLS").over(series),
-                "_after": F.expr("lead(_point) IGNORE NULLS").over(series),
-            }
-        )
+    framed = placed.withColumn("_point", point).withColumns(
+        {
+            "_before": F.coalesce(F.expr("lag(_point) IGNORE NULLS").over(stretch), F.lit(earlier)),
+            "_after": F.coalesce(F.expr("lead(_point) IGNORE NULLS").over(stretch), F.lit(later)),
+        }
     )
     before, after = F.col("_before"), F.col("_after")
     between = before.y + (after.y - before.y) * (position - before.x) / (after.x - before.x)
@@ -38,7 +51,7 @@ def interpolate(rows: DataFrame, series: WindowSpec, column: str) -> DataFrame:
         .otherwise("none")
     )
     filled = {column: F.coalesce(value, between, before.y, after.y), "fill": fill}
-    return framed.withColumns(filled).select(*rows.columns, "fill")
+    return framed.withColumns(filled).select(*placed.columns, "fill")
 
 
 def densify(rows: DataFrame, panel: Panel) -> DataFrame:

@@ -3,28 +3,41 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Sequence
 from dataclasses import replace
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.calendar import calendar_fields
+from panelcast.functions.values import without_nan
 from panelcast.operators import features
 from panelcast.operators.checks import require_filled, require_unique_days
 from panelcast.operators.covariates import SideTables
 from panelcast.operators.encoding import Vocabulary, require_numeric
 from panelcast.operators.feed import features_as_known
 from panelcast.operators.groups import add_group_features, group_features
+from panelcast.operators.long_series import add_trailing_in_blocks, interpolate_across, resample
 from panelcast.operators.splits import IS_FUTURE
 from panelcast.operators.windows import Trailing, add_trailing, day_lags, days_back, lags, rolling
 from panelcast.run import Run
 from panelcast.settings import GroupSpec, SettingsSource
-from panelcast.sources.tables import write_table
+from panelcast.sources.reading import IN_CATALOG, read_csv
+from panelcast.sources.tables import is_csv, write_bucketed, write_table
 from panelcast.threads import together
 
 SHORT_WINDOWS = (7, 28)
 
+_log = logging.getLogger(__name__)
+
+
+def series_features(run: Run, column: str) -> list[Trailing]:
+    """The configured lags and rolling statistics of a column."""
+    spec = run.settings.features
+    return lags(column, spec.lags) + rolling(column, spec.rolling_windows, spec.rolling_stats)
+
 
 def training_features(run: Run) -> DataFrame:
     """The history's complete feature rows. Refuses a history that repeats a day of a series."""
@@ -101,6 +114,56 @@ def transactions_panel_features(
     return built.select(*[name for name in shown if name in built.columns])
 
 
+def timestamped_panel_features(
+    spark: SparkSession, data_dir: str, settings: SettingsSource = None
+) -> DataFrame:
+    """Build lags, rolling statistics and a shared covariate for a panel finer than days.
+
+    The ``events`` settings name its table, columns and frequency. Rows without a time or key are
+    ignored, and repeated ones count once. Rows of equal time go by id, keys and target. A series
+    may hold most of the table. The covariate series' known values are interpolated over all rows
+    by position, into a column such as ``purchase_value``.
+    """
+    run = Run(spark, data_dir, settings)
+    spec, panel = run.settings.events, run.settings.events.panel
+    columns = [panel.row_id, *panel.row_key, panel.target]
+    if is_csv(spec.path):
+        kinds = {panel.row_id: "bigint", panel.date: "timestamp_ntz", panel.target: "double"}
+        rows = read_csv(spark, run.input(spec.path), kinds)
+    else:
+        rows = run.table(spec.path)
+    rows = without_nan(rows.select(*columns)).dropna(subset=panel.row_key).distinct()
+    if spec.period:
+        rows = resample(rows, panel, spec.period)
+
+    shared = ["_".join(map(str, [*spec.covariate, panel.target]))] if spec.covariate else []
+    for name in shared:
+        is_source = F.struct(*panel.keys) == F.struct(*map(F.lit, spec.covariate))
+        rows = rows.withColumn(name, F.when(is_source, F.col(panel.target)))
+        rows = interpolate_across(rows, [panel.date, panel.row_id, *panel.keys, panel.target], name)
+    trailing, order = series_features(run, panel.target), [panel.date, panel.row_id, panel.target]
+    featured = add_trailing_in_blocks(rows.select(*columns, *shared), panel.keys, order, trailing)
+    return featured.select(*columns, *_names(trailing), *shared)
+
+
+def bucketed_series_features(
+    spark: SparkSession, data_dir: str, settings: SettingsSource = None
+) -> DataFrame:
+    """Store the history bucketed by series, and build its lags and windows without a shuffle.
+
+    The table is entered in the catalog as ``data.bucketed_table``, which must not exist yet. With
+    ``table:<that name>`` as ``data.train_path``, every later job is spared the shuffle by series.
+    """
+    run = Run(spark, data_dir, settings)
+    data = run.settings.data
+    name = data.bucketed_table or f"sales_by_series_{uuid4().hex}"
+    buckets = data.buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    write_bucketed(run.history, run.panel, name, run.output(f"bucketed/{name}"), buckets)
+    _log.info("the bucketed history is %s%s", IN_CATALOG, name)
+    bucketed = run.with_settings(data=replace(data, train_path=f"{IN_CATALOG}{name}"))
+    return _by_row_id(bucketed, series_features(run, run.panel.target))
+
+
 def calendar_features(
     spark: SparkSession, data_dir: str, settings: SettingsSource = None
 ) -> DataFrame:

@@ -6,6 +6,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field, is_dataclass
 from pathlib import Path
@@ -16,6 +17,9 @@ import yaml
 
 from panelcast.panel import Panel
 
+_TIME_UNITS = {"h": "hours", "min": "minutes", "s": "seconds", "ms": "milliseconds"}
+_PERIOD = re.compile(rf"([1-9][0-9]*)?(H|{'|'.join(_TIME_UNITS)})")
+
 
 def _require_positive(section: str, **values: int) -> None:
     for name, value in values.items():
@@ -50,10 +54,14 @@ class DataSpec:
     promotion_col: str = Panel.promotion
     freq: str = "D"
     holdout_days: int = 28
+    bucketed_table: str | None = None
+    buckets: int | None = None
 
     def __post_init__(self) -> None:
         if self.freq != "D":
-            raise ValueError(f"only daily panels (freq 'D') are supported, not {self.freq!r}")
+            raise ValueError(
+                f"data must be daily (freq 'D'), not {self.freq!r}; finer series go under events"
+            )
         _require_positive("data", holdout_days=self.holdout_days)
 
 
@@ -105,6 +113,41 @@ class TransactionsSpec:
     rolling_windows: tuple[int, ...] = (7, 28)
 
 
+@dataclass(frozen=True)
+class EventsSpec:
+    """A panel finer than days, whose series may be of any length.
+
+    ``freq`` is a period such as 'h', '15min' or '30s', within which each series is averaged. At
+    'us', the precision of timestamps, every row stays a row. The values of the ``covariate``
+    series, named by its keys, are shared with all others; an empty list names none.
+    """
+
+    path: str = "events.parquet"
+    id_cols: tuple[str, ...] = ("event_type",)
+    date_col: str = "ts"
+    target_col: str = "value"
+    row_id_col: str = "event_id"
+    freq: str = "us"
+    covariate: tuple[Any, ...] = ("purchase",)
+
+    def __post_init__(self) -> None:
+        if self.freq != "us" and not _PERIOD.fullmatch(self.freq):
+            raise ValueError(f"events.freq must be finer than days, like '15min', not {self.freq!r}")
+        if self.covariate and len(self.covariate) != len(self.id_cols):
+            raise ValueError("events.covariate needs one value for each of events.id_cols")
+
+    @property
+    def panel(self) -> Panel:
+        """The column roles."""
+        return Panel(self.id_cols, self.date_col, self.target_col, self.row_id_col)
+
+    @property
+    def period(self) -> str | None:
+        """``freq`` as a Spark interval, or None if rows aren't averaged."""
+        found = _PERIOD.fullmatch(self.freq)
+        return found and f"{found[1] or 1} {_TIME_UNITS[found[2].lower()]}"
+
+
 @dataclass(frozen=True)
 class ModelSpec:
     """The model kind and what overrides its preset.
@@ -253,6 +296,7 @@ class Settings:
     data: DataSpec = DataSpec()
     features: FeatureSpec = FeatureSpec()
     transactions: TransactionsSpec = TransactionsSpec()
+    events: EventsSpec = EventsSpec()
     model: ModelSpec = ModelSpec()
     blend: BlendSpec = BlendSpec()
     forecast: ForecastSpec = ForecastSpec()

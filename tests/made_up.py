@@ -35,6 +35,7 @@ SCHEMAS = {
     | _TREES
     | {"min_child_weight": _DOUBLE, "subsample": _DOUBLE, "colsample_bytree": _DOUBLE}
     | {"fold_smape": pa.list_(_DOUBLE)},
+    "events": {"event_id": _LONG, "ts": pa.timestamp("us"), "event_type": _TEXT, "value": _DOUBLE},
     "store_forecasts": {"date": _DATE, "store_nbr": _LONG, "forecast": _DOUBLE},
     "family_forecasts": {"date": _DATE, "depot_id": _LONG, "family": _TEXT, "forecast": _DOUBLE},
 }
@@ -71,6 +72,7 @@ def awkward_tables():
         "run_log_files": [(n, f"{n}.csv", sep, text) for n, (sep, text) in enumerate(_LOGS)],
         "run_records": _runs(rng),
         "tuning_trials": _trials(rng),
+        "events": _events(rng),
     }
 
 
@@ -210,6 +212,21 @@ def _trials(rng):
     return _repeated(rng, rows)
 
 
+def _events(rng):
+    # Many times are tied, and some lie in the hour that European clocks skip.
+    start, kinds = dt.datetime(2021, 3, 28, 1), ["view"] * 5 + ["purchase", "Purchase", "", None]
+    rows = [
+        (
+            rng.randrange(300),
+            _sometimes(rng, start + rng.randrange(90) * dt.timedelta(0, 100, 1), [None], 0.02),
+            rng.choice(kinds),
+            _sometimes(rng, round(rng.uniform(-5, 300), 2), [None, NAN], 0.01),
+        )
+        for _ in range(900)
+    ]
+    return _repeated(rng, rows)
+
+
 # Deliberately damaged CSV text, made up for the tests.
 _LINES = [
     ("train", "id,date,store_nbr,family,sales,onpromotion"),
