@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.operators.lookups import Lookup
@@ -21,50 +21,36 @@ def reconcile(
     Each pass scales every family-day to its ``target`` in ``families``, and then every store-day to
     its own in ``stores``. A group without a target aims at its sum of ``p``.
 
-    The rows are brought together by store-day once, and then never change. The only state is each
-    family-day's scale after every pass so far, from which a store-day works out its own. So while
-    those scales can be broadcast, a pass shuffles only partial sums, however large a family is.
+    The rows never change. A value is ``p`` times one scale of its store-day and one of its
+    family-day, and each step renews one kind of scale from sums under the other. So every pass costs
+    the same, and while the scales can be broadcast it shuffles only partial sums.
     """
-    store_day, family_day = [panel.date, panel.store], [panel.date, panel.family]
-    in_store, p, scales = Window.partitionBy(*store_day), F.col("p"), F.col("scales")
-    aimed = rows.join(stores, store_day, "left").select(
-        *rows.columns, F.coalesce("target", F.sum(p).over(in_store)).alias("store_target")
-    )
-    placed = checkpoint(aimed).repartition(*store_day).sortWithinPartitions(*store_day).persist()
-
-    def rescaled(scale: Column, unscaled_sum: Column, target: str) -> Column:
-        can_scale = scale * unscaled_sum >= _NEGLIGIBLE
-        return F.when(can_scale, F.try_divide(F.col(target), unscaled_sum)).otherwise(scale)
-
-    latest = F.coalesce(F.try_element_at(scales, F.lit(-1)), F.lit(1.0))
-    sums = F.array(*[F.sum(p * F.get(scales, done)).over(in_store) for done in range(passes)])
-    own = F.aggregate("sums", F.lit(1.0), lambda scale, at: rescaled(scale, at, "store_target"))
-
-    def values(state: Lookup) -> DataFrame:
-        scaled = state.attach(placed, family_day, [panel.store]).withColumn("sums", sums)
-        return scaled.withColumn("reconciled", p * latest * own)
-
-    def totals(current: DataFrame) -> DataFrame:
-        groups = current.groupBy(*family_day, "family_target", "scales")
-        return groups.agg(F.sum("reconciled").alias("family_total"))
-
-    try:
-        first = placed.groupBy(*family_day).agg(F.sum(p).alias("family_total"))
-        state = first.join(families, family_day, "left").select(
-            *first.columns,
-            F.coalesce("target", "family_total").alias("family_target"),
-            F.array_repeat(F.lit(1.0), passes).alias("scales"),
-        )
-        largest = Lookup.of(state)
-        state = largest.table.withColumn("scales", F.slice(scales, 1, 0))
-        step = rescaled(F.lit(1.0), F.col("family_total"), "family_target")
-        for _ in range(passes):
-            advanced = state.withColumn("scales", F.array_append(scales, latest * step))
-            current = values(Lookup(checkpoint(advanced.drop("family_total")), largest.small))
-            state = totals(current)
-        final = values(Lookup(checkpoint(state), largest.small))
-        store_total = F.sum("reconciled").over(in_store).alias("store_total")
-        figures = ["reconciled", "store_target", store_total, "family_target", "family_total"]
-        return final.select(*rows.columns, *figures)
-    finally:
-        placed.unpersist()
+    rows, p = checkpoint(rows), F.col("p")
+    keys = {"store": [panel.date, panel.store], "family": [panel.date, panel.family]}
+
+    def unscaled(level: str, targets: DataFrame) -> Lookup:
+        sums = rows.groupBy(*keys[level]).agg(F.sum(p).alias("p")).join(targets, keys[level], "left")
+        target = F.coalesce("target", p).alias(f"{level}_target")
+        return Lookup.of(sums.select(*keys[level], target, F.lit(1.0).alias(f"{level}_scale")))
+
+    def with_scale(source: DataFrame, level: str) -> DataFrame:
+        return scales[level].attach(source, keys[level], panel.keys)
+
+    def rescaled(level: str, other: str) -> Lookup:
+        target, scale, total = F.max(f"{level}_target"), F.max(f"{level}_scale"), F.sum("part")
+        parts = with_scale(rows, other).withColumn("part", p * F.col(f"{other}_scale"))
+        both = scales[level].table.unionByName(parts.select(*keys[level], "part"), True)
+        renewed = F.when(scale * total >= _NEGLIGIBLE, F.try_divide(target, total)).otherwise(scale)
+        groups = both.groupBy(*keys[level]).agg(target, renewed)
+        return Lookup(checkpoint(groups.toDF(*scales[level].table.columns)), scales[level].small)
+
+    scales = {"store": unscaled("store", stores), "family": unscaled("family", families)}
+    for level, other in [("family", "store"), ("store", "family")] * passes:
+        scales[level] = rescaled(level, other)
+    value = (p * F.col("store_scale") * F.col("family_scale")).alias("reconciled")
+    result = scaled = with_scale(with_scale(rows, "store"), "family").select("*", value)
+    for level, key in keys.items():
+        totals = scaled.groupBy(*key).agg(F.sum("reconciled").alias(f"{level}_total"))
+        result = Lookup(totals, scales[level].small).attach(result, key, panel.keys)
+    figures = [f"{level}_{figure}" for level in keys for figure in ("target", "total")]
+    return result.select(*rows.columns, "reconciled", *figures)
