@@ -36,14 +36,3 @@ def is_friday_month_end(date: str) -> Column:
 def week_start(date: Column | str) -> Column:
     """The Monday on or before the date."""
     return F.date_sub(date, F.weekday(date))
-
-
-def month_number(date: Column | str) -> Column:
-    """The month as an integer such as 202105."""
-    return F.year(date) * 100 + F.month(date)
-
-
-def week_number(date: Column | str) -> Column:
-    """The Monday of the date's week as an integer such as 20210510."""
-    monday = week_start(date)
-    return month_number(monday) * 100 + F.dayofmonth(monday)

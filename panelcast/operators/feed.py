@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
 
@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.arrays import array_mean, array_std
 from panelcast.operators.lookups import size_checked
+from panelcast.operators.ordering import latest_rows
 from panelcast.operators.splits import day_before
 from panelcast.operators.windows import Trailing, add_trailing, narrowed_to_series, with_lookback
 from panelcast.panel import Panel
-from panelcast.sources.stored import latest_rows
 from panelcast.sources.tables import DELIVERY_ID, RECEIVED_AT
 
 DELIVERY_ORDER = (RECEIVED_AT, DELIVERY_ID)
@@ -43,6 +43,12 @@ def undelivered(history: DataFrame) -> DataFrame:
     )
 
 
+def on_days_of(news: DataFrame, date: str) -> Callable[[DataFrame], DataFrame]:
+    """A filter for the dates that the news touch. The calendar bounds them, and scans can use it."""
+    days = ", ".join(f"DATE'{row[0]}'" for row in news.select(date).distinct().collect())
+    return lambda rows: rows.where(f"`{date}` IN ({days or 'NULL'})")
+
+
 def not_superseded(
     delivered: DataFrame, stored: DataFrame, panel: Panel, repeats: bool = True
 ) -> DataFrame:
@@ -55,20 +61,20 @@ def not_superseded(
 
 
 def merge_deliveries(stored: DataFrame, delivered: DataFrame, panel: Panel) -> DataFrame:
-    """Apply winning deliveries to stored rows, and give each row an ``outcome``.
+    """The rows that winning deliveries make of the stored ones, each with an ``outcome``.
 
     An 'updated' row keeps its id and takes the delivered values, even null ones. A delivery for a
-    day that isn't stored is 'inserted'. The other rows are 'kept'.
+    day that isn't stored is 'inserted'.
     """
     columns = [name for name in stored.columns if name != "outcome"]
     values = [name for name in columns if name not in panel.row_key]
     old, new = F.col("_old"), F.col("_new")
     joined = stored.select(*panel.row_key, F.struct(*values).alias("_old")).join(
-        delivered.select(*panel.row_key, F.struct(*values).alias("_new")), panel.row_key, "full"
+        delivered.select(*panel.row_key, F.struct(*values).alias("_new")), panel.row_key, "right"
     )
-    merged = {name: F.coalesce(new, old)[name] for name in values}
+    merged = {name: new[name] for name in values}
     merged[panel.row_id] = F.coalesce(old, new)[panel.row_id]
-    outcome = F.when(new.isNull(), "kept").when(old.isNull(), "inserted").otherwise("updated")
+    outcome = F.when(old.isNull(), "inserted").otherwise("updated")
     return joined.withColumns(merged).select(*columns, outcome.alias("outcome"))
 
 

@@ -71,6 +71,12 @@ def exact_quantiles(
     return ranked.join(size_checked(wanted), "_position").groupBy(group, "n").agg(*picks)
 
 
+def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The last row by ``order`` for each key. On a stream, those rows are kept as its state."""
+    latest = F.max_by(F.struct(*rows.drop(*keys).columns), F.struct(*order)).alias("_latest")
+    return rows.groupBy(*keys).agg(latest).select(*keys, "_latest.*").select(*rows.columns)
+
+
 def top_k(
     rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], k: int, name: str
 ) -> DataFrame:

@@ -5,18 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.functions.calendar import month_number
 from panelcast.operators import feed
 from panelcast.operators.ordering import with_position
-from panelcast.operators.windows import add_trailing, lags, rolling
+from panelcast.operators.windows import add_trailing
+from panelcast.plans.features import series_features
 from panelcast.run import Run
 from panelcast.settings import SettingsSource
 from panelcast.sources import csv_inputs, files
 from panelcast.sources.csv_inputs import CsvLayout
 from panelcast.sources.reading import read_table
 from panelcast.sources.scratch import checkpoint
-from panelcast.sources.stored import LatestRowTable, VersionedTable
-from panelcast.sources.tables import RECEIVED_AT, column_types, is_csv, write_table
+from panelcast.sources.stored import BATCH, AppendOnlyTable, ChangeLog
+from panelcast.sources.tables import column_types, is_csv, write_table
+from panelcast.threads import together
 
 
 def load_input_tables(
@@ -65,41 +66,43 @@ def sales_feed_upsert(
 ) -> DataFrame:
     """Merge the feed's new days, late rows and corrections into the stored sales history.
 
-    ``sales_history/`` starts as a copy of the history, and remembers which delivery each row came
-    from. So merging a feed twice, or an older feed after a newer one, changes no value. Only months
-    with deliveries are rewritten. Deliveries without a key go to ``quarantine/``. Returns the whole
-    table, with what this merge did to each row as ``outcome``.
+    ``sales_history/`` is a ``ChangeLog`` that starts as a copy of the history, and remembers which
+    delivery each row came from. So merging a feed twice, or an older feed after a newer one,
+    changes no value. A merge reads only the days with deliveries, and writes only the rows that it
+    changes. Deliveries without a key go to ``quarantine/``. Returns the whole table, with what this
+    merge did to each row as ``outcome``.
     """
     run = Run(spark, data_dir, settings)
-    table = stored_history(run, run.output_dir)
-    months = merge_feed(run, run.output_dir, run.feed)
-    outcome = F.when(table.partition.isin(months), F.col("outcome")).otherwise("kept")
-    return table.read().withColumn("outcome", outcome).drop(*feed.DELIVERY_ORDER)
+    number = merge_feed(run, run.output_dir, run.feed)
+    outcome = F.when(F.col(BATCH) == number, F.col("outcome")).otherwise("kept")
+    merged = stored_history(run, run.output_dir).current()
+    return merged.withColumn("outcome", outcome).drop(BATCH, *feed.DELIVERY_ORDER)
 
 
-def stored_history(run: Run, folder: str) -> VersionedTable:
+def stored_history(run: Run, folder: str) -> ChangeLog:
     """A folder's ``sales_history/``, which is first filled with the run's history."""
-    path = files.under(folder, "sales_history")
-    table = VersionedTable(run.spark, path, month_number(run.panel.date))
-    if not table.exists():
-        table.replace_partitions(feed.undelivered(run.history).withColumn("outcome", F.lit("kept")))
+    table = ChangeLog(run.spark, files.under(folder, "sales_history"), run.panel.row_key)
+    if not table.numbers():
+        copy = feed.undelivered(run.history).withColumn("outcome", F.lit("kept"))
+        table.append(_in_date_order(copy, run.panel.date))
     return table
 
 
-def merge_feed(run: Run, folder: str, deliveries: DataFrame, repeats: bool = True) -> list[int]:
-    """Merge deliveries into a folder's ``stored_history``, and return the months rewritten.
+def merge_feed(run: Run, folder: str, deliveries: DataFrame, repeats: bool = True) -> int:
+    """Merge deliveries into a folder's ``stored_history``, and return the new batch's number.
 
     Without ``repeats``, deliveries that are already stored aren't merged again.
     """
-    panel, table = run.panel, stored_history(run, folder)
-    path = files.under(folder, "quarantine")
-    quarantine = LatestRowTable(run.spark, path, month_number(RECEIVED_AT))
-    quarantine.add(deliveries.where(~feed.has_key(panel)))
-    delivered = feed.winners(deliveries, panel)
-    return table.merge(
-        checkpoint(feed.not_superseded(delivered, table.read(), panel, repeats)),
-        lambda stored, news: feed.merge_deliveries(stored, news, panel),
+    panel, quarantine = run.panel, AppendOnlyTable(run.spark, files.under(folder, "quarantine"))
+    table, delivered, _ = together(
+        run.spark,
+        lambda: stored_history(run, folder),
+        lambda: checkpoint(feed.winners(deliveries, panel)),
+        lambda: quarantine.append_new(deliveries.where(~feed.has_key(panel))),
     )
+    stored = table.current(feed.on_days_of(delivered, panel.date)).drop(BATCH)
+    news = feed.not_superseded(delivered, stored, panel, repeats)
+    return table.append(feed.merge_deliveries(stored, news, panel))
 
 
 def feature_table_refresh(
@@ -112,14 +115,20 @@ def feature_table_refresh(
     the one that a stored row came from is ignored.
     """
     run = Run(spark, data_dir, settings)
-    panel, spec = run.panel, run.settings.features
-    features = lags(panel.target, spec.lags)
-    features += rolling(panel.target, spec.rolling_windows, spec.rolling_stats)
-    table = VersionedTable(spark, run.output("series_features"), month_number(panel.date))
-    if not table.exists():
+    panel, features = run.panel, series_features(run, run.panel.target)
+    table = ChangeLog(spark, run.output("series_features"), panel.row_key)
+    if not table.numbers():
         values = feed.undelivered(run.history.select(*panel.row_key, panel.target))
-        table.replace_partitions(add_trailing(values, panel, features))
-    delivered = checkpoint(feed.not_superseded(feed.winners(run.feed, panel), table.read(), panel))
-    refreshed = checkpoint(feed.refreshed_features(table.read(), delivered, panel, features))
-    table.upsert(refreshed, panel.row_key)
+        table.append(_in_date_order(add_trailing(values, panel, features), panel.date))
+    arrived = checkpoint(feed.winners(run.feed, panel))
+    same_days = table.current(feed.on_days_of(arrived, panel.date))
+    delivered = checkpoint(feed.not_superseded(arrived, same_days, panel))
+    refreshed = checkpoint(feed.refreshed_features(table.current(), delivered, panel, features))
+    table.append(refreshed)
     return refreshed.drop(*feed.DELIVERY_ORDER)
+
+
+def _in_date_order(rows: DataFrame, date: str) -> DataFrame:
+    """Bring each month together and sort it, so that Parquet's statistics let readers skip days."""
+    months = rows.withColumn("_month", F.trunc(date, "month")).hint("rebalance", "_month")
+    return months.drop("_month").sortWithinPartitions(date)

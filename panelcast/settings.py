@@ -274,15 +274,12 @@ class LogSpec:
 
 @dataclass(frozen=True)
 class StreamSpec:
-    """How many files make a micro-batch, and into how many buckets series state is split."""
+    """How many files make a micro-batch."""
 
     files_per_batch: int = 1000
-    series_buckets: int = 8
 
     def __post_init__(self) -> None:
-        _require_positive(
-            "stream", files_per_batch=self.files_per_batch, series_buckets=self.series_buckets
-        )
+        _require_positive("stream", files_per_batch=self.files_per_batch)
 
 
 @dataclass(frozen=True)

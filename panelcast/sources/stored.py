@@ -1,29 +1,24 @@
-"""Parquet tables that change over time without ever being half-written.
+"""Parquet tables that grow batch by batch without ever being half-written.
 
-All kinds write new rows to a new folder and then publish a small JSON marker. Readers follow
-only the markers, so a stop during a write leaves the table as it was. Nothing is ever overwritten
-or removed.
+A batch is written to a new folder and then marked as complete. Readers skip unmarked folders, so a
+stop during a write leaves the table as it was. Nothing is ever overwritten or removed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Sequence
-from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from panelcast.operators.lookups import size_checked
+from panelcast.operators.ordering import latest_rows
 from panelcast.sources import files
-from panelcast.sources.tables import empty_table, parquet_writer
+from panelcast.sources.tables import parquet_writer
 
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
-
-# The folders that hold each partition, by its label.
-Folders = dict[str, list[str]]
-
-_PARTITION = "part"
+BATCH = "batch_nbr"
 
 
 class AppendOnlyTable:
@@ -57,161 +52,40 @@ class AppendOnlyTable:
             raise FileNotFoundError(f"no table at {self.path}")
         return self.spark.read.option("mergeSchema", True).parquet(*folders)
 
+    def append_new(self, rows: DataFrame) -> None:
+        """Add the distinct rows that the table doesn't have yet. Doing so twice is harmless."""
+        self.append(rows.subtract(self.read(rows.schema)) if self.batches() else rows.distinct())
 
-class VersionedTable:
-    """A table with one writer, whose updates rewrite only the partitions that they touch.
 
-    ``partition`` computes an integer, never null, from a row's key. It must have few values,
-    such as months or a fixed number of buckets. Earlier versions stay on storage, so a query that
-    is reading one isn't disturbed; ``unused_folders`` lists them for a retention job.
-    """
+class ChangeLog:
+    """Numbered batches of changed rows. A key's current row is the one in its last batch.
 
-    def __init__(self, spark: SparkSession, path: str, partition: Column) -> None:
-        self.spark = spark
-        self.path = path
-        self.partition = partition
+    Each batch must have at most one row per key, and no null in a key. There is one writer.
+    """
 
-    def exists(self) -> bool:
-        """Whether any version is complete."""
-        return bool(files.list_names(self.spark, f"{self.path}/_versions"))
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]) -> None:
+        self._table = AppendOnlyTable(spark, path)
+        self._keys = list(keys)
 
-    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
-        """The newest version, or some of its partitions."""
-        return read_versioned(self.spark, self.path, partitions)
+    def numbers(self) -> list[int]:
+        """The numbers of the complete batches, ascending."""
+        return sorted(map(int, self._table.batches()))
 
-    def partitions_of(self, rows: DataFrame) -> list[int]:
-        """The partitions that the rows fall in."""
-        return [row[0] for row in rows.select(self.partition).distinct().collect()]
+    def append(self, rows: DataFrame, number: int | None = None) -> int:
+        """Add a batch, by default as the next one, and return its number. None is stored twice."""
+        number = max(self.numbers(), default=-1) + 1 if number is None else number
+        self._table.append(rows.withColumn(BATCH, F.lit(number).cast("bigint")), str(number))
+        return number
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Publish a version in which the rows stand in for the partitions that they fall in.
+    def current(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """Each key's current row and its ``BATCH``, of the keys that ``narrow`` lets through.
 
-        Raises ``FileExistsError`` if another writer has published a version in the meantime.
+        The first batch is often a whole history, so it is filtered rather than shuffled.
         """
-        self._publish(rows, lambda before, written: before | written)
-
-    def _publish(
-        self, rows: DataFrame, arrange: Callable[[Folders, Folders], Folders], **details: Any
-    ) -> Folders:
-        """Write the rows, and publish the folders that ``arrange`` picks of the old and the new."""
-        before = _newest(self.spark, self.path) if self.exists() else {"number": 0, "folders": {}}
-        number, folder = before["number"] + 1, uuid4().hex
-        # Rebalancing gives a small partition one file, and still splits a large one over tasks.
-        labelled = rows.withColumn(_PARTITION, self.partition).hint("rebalance", _PARTITION)
-        parquet_writer(labelled).partitionBy(_PARTITION).parquet(f"{self.path}/{folder}")
-        written = {
-            name.removeprefix(f"{_PARTITION}="): [f"{folder}/{name}"]
-            for name in files.list_names(self.spark, f"{self.path}/{folder}")
-        }
-        version = {
-            "number": number,
-            "schema": rows.schema.jsonValue(),
-            "folders": arrange(before["folders"], written),
-            **details,
-        }
-        files.publish_json(self.spark, f"{self.path}/_versions/{number:012}.json", version)
-        return written
-
-    def merge(self, changes: DataFrame, combine: Combine) -> list[int]:
-        """Rewrite the partitions that the changes fall in as ``combine(stored, changes)``.
-
-        The changes are read twice, so costly ones are best checkpointed. A table that doesn't exist
-        yet starts empty, with the columns of the changes. Returns the partitions rewritten.
-        """
-        touched = self.partitions_of(changes)
-        if not self.exists():
-            self.replace_partitions(combine(empty_table(self.spark, changes.schema), changes))
-        elif touched:
-            self.replace_partitions(combine(self.read(touched), changes))
-        return touched
-
-    def upsert(self, changes: DataFrame, keys: Sequence[str]) -> list[int]:
-        """Store the changes, at most one per key, in place of any rows with the same keys."""
-
-        def replace_rows(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return new.unionByName(stored.join(new.select(*keys), list(keys), "left_anti"))
-
-        return self.merge(changes, replace_rows)
-
-
-class LatestRowTable(VersionedTable):
-    """A table that shows, of all rows ever added with the same ``keys``, the last by ``order``.
-
-    Adding writes only the added rows, and readers pick the winners. Adding rows twice is harmless.
-    A partition that has grown to ``max_pieces`` additions is rewritten with just its winners, less
-    any that are ``obsolete``. Without keys, the table shows each distinct row once.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        partition: Column,
-        keys: Sequence[str] = (),
-        order: Sequence[str] = (),
-        obsolete: Column | None = None,
-        max_pieces: int = 16,
-    ) -> None:
-        super().__init__(spark, path, partition)
-        self._latest = {"keys": list(keys), "order": list(order)}
-        self._needed = F.lit(True) if obsolete is None else ~obsolete
-        self._max_pieces = max_pieces
-
-    def add(self, rows: DataFrame) -> list[int]:
-        """Add the rows, and return the partitions that they fall in."""
-
-        def extended(before: Folders, written: Folders) -> Folders:
-            return before | {label: before.get(label, []) + new for label, new in written.items()}
-
-        touched = self._publish(latest_rows(rows, **self._latest), extended, latest=self._latest)
-        folders = _newest(self.spark, self.path)["folders"]
-        if full := {label: [] for label in touched if len(folders[label]) >= self._max_pieces}:
-            kept = self.read([*map(int, full)]).where(self._needed)
-            self._publish(kept, lambda before, new: before | full | new, latest=self._latest)
-        return [*map(int, touched)]
-
-
-def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The last row by ``order`` for each key; without keys, the distinct rows."""
-    if not keys:
-        return rows.distinct()
-    latest = F.max_by(F.struct(*rows.drop(*keys).columns), F.struct(*order)).alias("_latest")
-    return rows.groupBy(*keys).agg(latest).select(*keys, "_latest.*").select(*rows.columns)
-
-
-def read_versioned(
-    spark: SparkSession, path: str, partitions: Collection[int] | None = None
-) -> DataFrame:
-    """Read the newest version of the ``VersionedTable`` at a path, or some of its partitions."""
-    version = _newest(spark, path)
-    chosen = [
-        pieces
-        for label, pieces in version["folders"].items()
-        if partitions is None or int(label) in partitions
-    ]
-    reader = spark.read.schema(StructType.fromJson(version["schema"]))
-    rows = reader.parquet(*[f"{path}/{pieces[0]}" for pieces in chosen if len(pieces) == 1])
-    if layered := [f"{path}/{piece}" for pieces in chosen if len(pieces) > 1 for piece in pieces]:
-        return rows.union(latest_rows(reader.parquet(*layered), **version["latest"]))
-    return rows
-
-
-def unused_folders(spark: SparkSession, path: str) -> list[str]:
-    """The folders of a ``VersionedTable`` that its newest version doesn't need.
-
-    They can go whenever no job is writing the table or reading an older version.
-    """
-    needed = {piece for pieces in _newest(spark, path)["folders"].values() for piece in pieces}
-    return [
-        f"{path}/{write}/{partition}"
-        for write in files.list_names(spark, path)
-        for partition in files.list_names(spark, f"{path}/{write}")
-        if f"{write}/{partition}" not in needed
-    ]
-
-
-def _newest(spark: SparkSession, path: str) -> dict[str, Any]:
-    markers = files.list_names(spark, f"{path}/_versions")
-    if not markers:
-        raise FileNotFoundError(f"no table at {path}")
-    return files.read_json(spark, f"{path}/_versions/{markers[-1]}")
+        names = [*map(str, self.numbers())]
+        first = self._table.read(names=names[:1])
+        if len(names) == 1:
+            return narrow(first)
+        changed = latest_rows(narrow(self._table.read(first.schema, names[1:])), self._keys, [BATCH])
+        replaced = size_checked(changed.select(*self._keys))
+        return changed.unionByName(narrow(first).join(replaced, self._keys, "left_anti"))

@@ -6,26 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.blending import prediction_column
-from panelcast.functions.calendar import week_number
 from panelcast.functions.metrics import measures
-from panelcast.functions.values import zscore
+from panelcast.functions.values import flag, zscore
+from panelcast.operators.feed import on_days_of
 from panelcast.operators.lookups import size_checked
 from panelcast.operators.ordering import top_k
 from panelcast.operators.scoring import REPORT_MEASURES
 from panelcast.panel import Panel
 from panelcast.run import Run
 from panelcast.settings import SettingsSource
-from panelcast.sources.scratch import checkpoint
-from panelcast.sources.stored import AppendOnlyTable, LatestRowTable, VersionedTable
+from panelcast.sources.stored import BATCH, AppendOnlyTable, ChangeLog
 from panelcast.sources.tables import DELIVERY_ID, RECEIVED_AT
-from panelcast.streaming.runner import drain, keep_summary, panel_schema, read_feed, read_stream
+from panelcast.streaming.runner import (
+    drain,
+    first_arrivals,
+    keep_summary,
+    panel_schema,
+    read_feed,
+    read_stream,
+)
 
 LEVEL_ROWS = 28
 
-# Waiting halves are stored in runs of a million ids, dealt in turn to this many partitions. If ids
-# follow time, a batch looks at few partitions, and a late row adds just its own.
-_ID_RUN_BITS, _ID_PARTITIONS = 20, 256
-
 
 def stream_sales_alerts(
     spark: SparkSession, data_dir: str, settings: SettingsSource = None, threshold: float = 3.0
@@ -40,18 +42,17 @@ def stream_sales_alerts(
     fixed = AppendOnlyTable(spark, f"{folder}/levels")
     fixed.append(_recent_levels(run.history, panel), name="history")
     levels = size_checked(fixed.read())
-    alerts = LatestRowTable(spark, f"{folder}/table", week_number(RECEIVED_AT))
+    alerts = AppendOnlyTable(spark, f"{folder}/table")
     score = zscore(F.col(panel.target), F.col("level_mean"), F.col("level_std"))
-    figure = [DELIVERY_ID, RECEIVED_AT, *panel.row_key, panel.target]
+    figure = [DELIVERY_ID, *panel.row_key, panel.target]
     alert = [*figure, "level_mean", "level_std", score.alias("zscore")]
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        # Copies collapse first, so that a delivery sent countless times is no hot join key.
-        scored = batch.select(*figure).distinct().join(levels, list(panel.keys))
-        alerts.add(scored.where(F.abs(score) > threshold).select(*alert))
+    def handle(batch: DataFrame, number: int) -> None:
+        odd = batch.join(levels, list(panel.keys)).where(F.abs(score) > threshold)
+        alerts.append(odd.select(*alert), str(number))
 
-    drain(read_feed(run), folder, handle)
-    return alerts.read().drop(RECEIVED_AT)
+    drain(first_arrivals(read_feed(run).select(*figure)), folder, handle)
+    return alerts.read()
 
 
 def stream_late_deliveries(
@@ -60,21 +61,22 @@ def stream_late_deliveries(
     """Count per store and day of arrival how many figures came late, and how late at worst."""
     run = Run(spark, data_dir, settings)
     panel, folder = run.panel, run.output("late_deliveries")
-    seen = LatestRowTable(spark, f"{folder}/deliveries", week_number("received_date"))
-    counts = VersionedTable(spark, f"{folder}/table", week_number("received_date"))
+    keys = [panel.store, "received_date"]
+    counts = ChangeLog(spark, f"{folder}/table", keys)
 
-    def count_delays(rows: DataFrame) -> DataFrame:
+    def handle(batch: DataFrame, number: int) -> None:
         delay = F.datediff("received_date", panel.date)
-        return rows.groupBy(panel.store, "received_date").agg(
-            F.count("*").alias("n_deliveries"),
-            F.count_if(delay > grace_days).alias("n_late"),
-            F.max(delay).alias("max_delay_days"),
-        )
+        own = {"n_deliveries": F.lit(1), "n_late": flag(delay > grace_days), "max_delay_days": delay}
+        figures = batch.withColumns(own).select(*keys, *own)
+        if counts.numbers():
+            figures = figures.union(counts.current(on_days_of(batch, "received_date")).drop(BATCH))
+        totals = [combine(name).alias(name) for combine, name in zip((F.sum, F.sum, F.max), own)]
+        counts.append(figures.groupBy(*keys).agg(*totals), number)
 
     arrival = F.col(RECEIVED_AT).cast("date").alias("received_date")
     deliveries = read_feed(run).select(DELIVERY_ID, panel.store, panel.date, arrival).dropna()
-    drain(deliveries, folder, keep_summary(seen, counts, count_delays))
-    return counts.read()
+    drain(first_arrivals(deliveries), folder, handle)
+    return counts.current().drop(BATCH)
 
 
 def stream_forecast_accuracy(
@@ -82,8 +84,8 @@ def stream_forecast_accuracy(
 ) -> DataFrame:
     """Track the blend's daily error as predictions and actual sales arrive on two streams.
 
-    Whichever half of a pair comes first waits for the other in a Parquet table. Since nothing is
-    ever too late, a stream-stream join would instead hold the whole history in its state store.
+    Whichever half of a pair comes first waits for the other in the stream's state. An aggregate by
+    id does that rather than a join of the streams, so that repeated rows collapse.
     """
     run = Run(spark, data_dir, settings)
     panel, data, folder = run.panel, run.settings.data, run.output("forecast_accuracy")
@@ -97,32 +99,12 @@ def stream_forecast_accuracy(
     def score_days(rows: DataFrame) -> DataFrame:
         return rows.groupBy(panel.date).agg(*measures(panel.target, "p", *REPORT_MEASURES))
 
-    is_pair, row_id = F.col("is_pair"), panel.row_id
-    id_run = F.pmod(F.shiftright(row_id, _ID_RUN_BITS), F.lit(_ID_PARTITIONS))
-    waiting = LatestRowTable(spark, f"{folder}/waiting", id_run, [row_id], ["is_pair"], is_pair)
-    paired = LatestRowTable(spark, f"{folder}/pairs", week_number(panel.date))
-    scores = VersionedTable(spark, f"{folder}/table", week_number(panel.date))
-    update = keep_summary(paired, scores, score_days)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        met = checkpoint(_joined_halves(batch, panel))
-        if waiting.exists():
-            stored = waiting.read(waiting.partitions_of(met)).where(~is_pair)
-            partners = stored.join(size_checked(met.select(row_id)), row_id, "left_semi")
-            met = checkpoint(_joined_halves(met.unionByName(partners), panel))
-        # Pairs are scored before they stop waiting, so that a replay still finds them.
-        update(met.where(is_pair).drop("is_pair"), batch_id)
-        waiting.add(met)
-
-    drain(halves, folder, handle)
-    return scores.read()
-
-
-def _joined_halves(halves: DataFrame, panel: Panel) -> DataFrame:
-    """One row per id, with whichever of its sales and prediction are there."""
+    paired = ChangeLog(spark, f"{folder}/pairs", [panel.date, panel.row_id])
+    scores = ChangeLog(spark, f"{folder}/table", [panel.date])
     known = [F.max(name).alias(name) for name in (panel.date, panel.target, "p")]
-    is_pair = F.col(panel.target).isNotNull() & F.col("p").isNotNull()
-    return halves.groupBy(panel.row_id).agg(*known).withColumn("is_pair", is_pair)
+    pairs = halves.groupBy(panel.row_id).agg(*known).dropna()
+    drain(pairs, folder, keep_summary(paired, scores, panel.date, score_days))
+    return scores.current().drop(BATCH)
 
 
 def _recent_levels(history: DataFrame, panel: Panel) -> DataFrame:

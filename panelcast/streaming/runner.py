@@ -6,13 +6,16 @@ import posixpath
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelcast.functions.values import without_nan
+from panelcast.operators.feed import on_days_of
 from panelcast.panel import Panel
 from panelcast.run import Run
 from panelcast.sources import files
-from panelcast.sources.stored import LatestRowTable, VersionedTable
+from panelcast.sources.scratch import checkpoint
+from panelcast.sources.stored import ChangeLog
 from panelcast.sources.tables import DELIVERY_ID, RECEIVED_AT, column_types, empty_table
 
 # By default, Spark ignores a file that is stamped over a week before the newest one it has seen.
@@ -52,13 +55,27 @@ def read_feed(run: Run) -> DataFrame:
     return read_stream(run, run.settings.data.feed_path, schema)
 
 
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch in which it first comes.
+
+    Unlike ``dropDuplicates``, an aggregate collapses copies before the shuffle, so a row that is
+    sent countless times doesn't all end up in one task.
+    """
+    stamped = stream.withColumn("_batch_time", F.current_timestamp())
+    is_new = (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new")
+    return stamped.groupBy(*stream.columns).agg(is_new).where("_is_new").drop("_is_new")
+
+
 def drain(stream: DataFrame, folder: str, handle: BatchHandler) -> None:
     """Hand each batch that has arrived to ``handle``, and record the progress under ``folder``.
 
-    If no file has ever arrived, ``handle`` gets an empty batch, so that its tables exist.
+    Of an aggregate, a batch holds the keys that it updated. It is computed once, which also commits
+    the stream's state, so ``handle`` may read it often or, when it is replayed, not at all. If no
+    file has ever arrived, ``handle`` gets an empty batch, so that its tables exist.
     """
     query = (
-        stream.writeStream.foreachBatch(handle)
+        stream.writeStream.outputMode("update")
+        .foreachBatch(lambda batch, number: handle(checkpoint(batch), number))
         .option("checkpointLocation", f"{folder}/progress")
         .trigger(availableNow=True)
         .start()
@@ -70,17 +87,16 @@ def drain(stream: DataFrame, folder: str, handle: BatchHandler) -> None:
 
 
 def keep_summary(
-    details: LatestRowTable, summary: VersionedTable, summarize: Callable[[DataFrame], DataFrame]
+    details: ChangeLog, summary: ChangeLog, date: str, summarize: Callable[[DataFrame], DataFrame]
 ) -> BatchHandler:
-    """A handler that adds each batch to ``details`` and sums up the partitions it touched.
+    """A handler that adds each batch to ``details`` and sums up the dates that it touched.
 
     Recomputing, rather than adding to the old figures, is what lets a correction replace a value
-    and makes a replay harmless. Both tables must be partitioned alike.
+    and makes a replay harmless. ``date`` must be among the keys of both tables.
     """
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        touched = details.add(batch)
-        if touched or not summary.exists():
-            summary.replace_partitions(summarize(details.read(touched)))
+    def handle(batch: DataFrame, number: int) -> None:
+        details.append(batch, number)
+        summary.append(summarize(details.current(on_days_of(batch, date))), number)
 
     return handle

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.functions.calendar import week_number, week_start
-from panelcast.operators.feed import DELIVERY_ORDER, has_key
+from panelcast.functions.calendar import week_start
+from panelcast.operators.feed import DELIVERY_ORDER, has_key, winners
+from panelcast.operators.ordering import latest_rows
 from panelcast.run import Run
 from panelcast.settings import SettingsSource
-from panelcast.sources.stored import LatestRowTable, VersionedTable
+from panelcast.sources.stored import BATCH, AppendOnlyTable, ChangeLog
 from panelcast.sources.tables import DELIVERY_ID, RECEIVED_AT
 from panelcast.streaming.runner import drain, keep_summary, read_feed
 from panelcast.threads import together
@@ -20,20 +21,24 @@ def stream_sales_upsert(
 ) -> DataFrame:
     """Keep a table of the latest delivery for each series and day.
 
-    A batch writes only its own winners. Deliveries without a key are quarantined.
+    The winners so far are the stream's state, and a batch writes those of the keys that it touched.
+    Deliveries without a key are quarantined.
     """
     run = Run(spark, data_dir, settings)
-    panel, folder = run.panel, run.output("current_sales")
-    table = _winners_table(run, f"{folder}/table")
-    quarantine = LatestRowTable(spark, f"{folder}/quarantine", week_number(RECEIVED_AT))
+    panel, folder, feed = run.panel, run.output("current_sales"), read_feed(run)
+    table = ChangeLog(spark, f"{folder}/table", panel.row_key)
+    quarantine = AppendOnlyTable(spark, f"{folder}/quarantine")
     columns = [*panel.row_key, DELIVERY_ID, RECEIVED_AT, panel.target, panel.promotion]
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        placed, keyless = batch.where(has_key(panel)), batch.where(~has_key(panel))
-        together(spark, lambda: table.add(placed.select(*columns)), lambda: quarantine.add(keyless))
+    def handle(batch: DataFrame, number: int) -> None:
+        placed, keyless = batch.where(has_key(panel)).select(*columns), batch.where(~has_key(panel))
+        together(spark, lambda: table.append(placed, number), lambda: quarantine.append_new(keyless))
 
-    drain(read_feed(run), folder, handle)
-    return table.read()
+    # A delivery without a key competes only with its own copies.
+    marked = feed.withColumn("_keyless", F.when(~has_key(panel), F.struct(*feed.columns)))
+    latest = latest_rows(marked, [*panel.row_key, "_keyless"], DELIVERY_ORDER)
+    drain(latest.drop("_keyless"), folder, handle)
+    return table.current().drop(BATCH)
 
 
 def stream_family_week_totals(
@@ -41,23 +46,18 @@ def stream_family_week_totals(
 ) -> DataFrame:
     """Keep weekly sales totals per family current while late rows and corrections arrive."""
     run = Run(spark, data_dir, settings)
-    panel, folder = run.panel, run.output("family_week_totals")
-    days = _winners_table(run, f"{folder}/days")
-    totals = VersionedTable(spark, f"{folder}/table", week_number("week_start"))
+    panel, folder, week = run.panel, run.output("family_week_totals"), "week_start"
+    days = ChangeLog(spark, f"{folder}/days", [week, *panel.row_key])
+    totals = ChangeLog(spark, f"{folder}/table", [week, panel.family])
 
     def sum_weeks(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(week_start(panel.date).alias("week_start"), panel.family).agg(
+        return rows.groupBy(week, panel.family).agg(
             F.count("*").alias("n_rows"),
             F.count(panel.target).alias("n_known"),
             F.sum(panel.target).alias("total_sales"),
         )
 
-    placed = read_feed(run).where(has_key(panel))
-    figures = placed.select(*panel.row_key, DELIVERY_ID, RECEIVED_AT, panel.target)
-    drain(figures, folder, keep_summary(days, totals, sum_weeks))
-    return totals.read()
-
-
-def _winners_table(run: Run, path: str) -> LatestRowTable:
-    panel = run.panel
-    return LatestRowTable(run.spark, path, week_number(panel.date), panel.row_key, DELIVERY_ORDER)
+    figures = winners(read_feed(run).select(*panel.row_key, *DELIVERY_ORDER, panel.target), panel)
+    weekly = figures.withColumn(week, week_start(panel.date))
+    drain(weekly, folder, keep_summary(days, totals, week, sum_weeks))
+    return totals.current().drop(BATCH)

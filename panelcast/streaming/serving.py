@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+from dataclasses import asdict, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +15,13 @@ from panelcast.operators.feed import undelivered, winners
 from panelcast.operators.ordering import top_k
 from panelcast.operators.windows import narrowed_to_series
 from panelcast.panel import Panel
+from panelcast.plans.members import StaleModelError
 from panelcast.plans.training import boosting
 from panelcast.run import Run
 from panelcast.settings import SettingsSource
+from panelcast.sources import files
 from panelcast.sources.scratch import checkpoint
-from panelcast.sources.stored import AppendOnlyTable, LatestRowTable
+from panelcast.sources.stored import BATCH, AppendOnlyTable, ChangeLog
 from panelcast.sources.tables import DELIVERY_ID, RECEIVED_AT
 from panelcast.streaming.runner import (
     BEFORE_FIRST_BATCH,
@@ -40,31 +42,24 @@ def stream_next_day_features(
     """Keep each series' lag and rolling features ready for its next forecast.
 
     The table starts from the history. Beside its features, a series stores only its last rows, so
-    an update never goes back to the history, and writes only the series that it has news of. A new
-    number of buckets starts a new table.
+    an update never goes back to the history, and writes only the series that it has news of.
     """
     run = Run(spark, data_dir, settings)
-    panel, buckets = run.panel, run.settings.stream.series_buckets
-    folder = run.output(f"next_day_features/{buckets}_buckets")
-    bucket = F.pmod(F.hash(*panel.keys), F.lit(buckets))
-    table = LatestRowTable(spark, f"{folder}/table", bucket, panel.keys, ["batch"])
-
-    def store(tails: DataFrame, batch_id: int) -> None:
-        table.add(_featured(tails).withColumn("batch", F.lit(batch_id).cast("bigint")))
-
-    if not table.exists():
-        store(_tails(undelivered(run.history), panel), BEFORE_FIRST_BATCH)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        arrived = checkpoint(_tails(winners(batch, panel), panel))
-        stored = narrowed_to_series(table.read(table.partitions_of(arrived)), arrived, panel)
+    panel, folder = run.panel, run.output("next_day_features")
+    table = ChangeLog(spark, f"{folder}/table", panel.keys)
+    if not table.numbers():
+        table.append(_featured(_tails(undelivered(run.history), panel)), BEFORE_FIRST_BATCH)
+
+    def handle(batch: DataFrame, number: int) -> None:
+        arrived = checkpoint(_tails(batch, panel))
+        stored = table.current(lambda rows: narrowed_to_series(rows, arrived, panel))
         both = stored.select(*arrived.columns).union(arrived)
         days = F.sort_array(F.flatten(F.collect_list("tail")), asc=False)
         merged = both.groupBy(*panel.keys).agg(days.alias("tail"))
-        store(merged.withColumn("tail", _latest_per_day(F.col("tail"))), batch_id)
+        table.append(_featured(merged.withColumn("tail", _latest_per_day(F.col("tail")))), number)
 
-    drain(read_feed(run), folder, handle)
-    return table.read().drop("tail", "batch")
+    drain(winners(read_feed(run), panel), folder, handle)
+    return table.current().drop("tail", BATCH)
 
 
 def stream_model_scoring(
@@ -74,14 +69,18 @@ def stream_model_scoring(
 
     The model, trained on the first run, sees only sales that are at least one horizon old. So no
     row depends on another future row, and batching can't change a forecast. ``batch_sales``, the
-    same forecast made without streaming, is returned as a check.
+    same forecast made without streaming, is returned as a check. A saved model of another horizon
+    is refused.
     """
     run = Run(spark, data_dir, settings)
     panel, folder = run.panel, run.output("streamed_forecasts")
     direct = DirectForecaster(run.history, run.holidays, panel, run.settings.data.holdout_days)
-    if not is_saved(spark, f"{folder}/model"):
-        direct.fit(boosting(run)).save(spark, f"{folder}/model")
-    model = Model.load(spark, f"{folder}/model")
+    path, meaning = f"{folder}/model", {"horizon": direct.horizon, **asdict(panel)}
+    if not is_saved(spark, path):
+        replace(direct.fit(boosting(run)), provenance=meaning).save(spark, path)
+    model = Model.load(spark, path)
+    if changed := ", ".join(files.differences(model.provenance, meaning)):
+        raise StaleModelError(f"{path} learned under other settings of {changed}")
 
     def forecast(future: DataFrame) -> DataFrame:
         shown = [panel.row_id, panel.date, f"day_lag_{direct.horizon}", panel.target]

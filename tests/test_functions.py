@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.arrays import array_mean, array_std
 from panelcast.functions.blending import blend, choose_prediction, scaled_weights
-from panelcast.functions.calendar import calendar_fields, is_friday_month_end, week_number
+from panelcast.functions.calendar import calendar_fields, is_friday_month_end, week_start
 from panelcast.functions.csv_fields import split_fields
 from panelcast.functions.metrics import measures
 from panelcast.functions.values import floor_at_zero, without_nan
@@ -18,14 +18,14 @@ from panelcast.settings import BlendSpec
     ("date", "expected"),
     [
         ("2021-01-01", {"dow": 4, "week": 53, "year": 2021, "is_month_start": 1}),
-        ("2023-01-01", {"dow": 6, "week": 52, "is_weekend": 1, "monday": 20221226}),
+        ("2023-01-01", {"dow": 6, "week": 52, "is_weekend": 1, "monday": dt.date(2022, 12, 26)}),
         ("2020-02-28", {"dow": 4, "is_month_end": 0, "payday": 0}),
         ("2020-02-29", {"dom": 29, "is_month_end": 1, "payday": 0}),
         ("2021-04-30", {"month": 4, "is_month_end": 1, "payday": 1}),
     ],
 )
 def test_calendar(spark, date, expected):
-    fields = calendar_fields("d") | {"payday": is_friday_month_end("d"), "monday": week_number("d")}
+    fields = calendar_fields("d") | {"payday": is_friday_month_end("d"), "monday": week_start("d")}
     rows = spark.range(1).select(F.lit(dt.date.fromisoformat(date)).alias("d"))
     assert rows.withColumns(fields).select(*expected).first().asDict() == expected
 

@@ -1,7 +1,9 @@
 """What jobs leave on storage, and how they behave when run again."""
 
 import datetime as dt
+import io
 import json
+from contextlib import redirect_stdout
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -14,7 +16,8 @@ from panelcast.operators.windows import add_trailing, lags, rolling
 from panelcast.plans import diagnostics, experiments, ingest
 from panelcast.plans.features import sales_lags, transactions_panel_features
 from panelcast.settings import FeatureSpec
-from panelcast.sources.stored import read_versioned
+from panelcast.sources.stored import BATCH, AppendOnlyTable, ChangeLog
+from panelcast.streaming.sales import stream_sales_upsert
 from tests import made_up
 from tests.support import assert_same_rows, day, read_csv, session_conf, settings_with
 
@@ -97,10 +100,39 @@ def test_merging_a_feed_twice_changes_no_value(spark, awkward_dir, tmp_path):
     assert_same_rows(second.drop("outcome").toArrow(), first.drop("outcome").toArrow())
     assert second.where("outcome = 'inserted'").isEmpty()
     keyless = {row[0] for row in made_up.awkward_tables()["sales_feed"] if None in row[3:6]}
-    quarantined = read_versioned(spark, str(tmp_path / "quarantine")).collect()
+    quarantined = AppendOnlyTable(spark, str(tmp_path / "quarantine")).read().collect()
     assert sorted(row.delivery_id for row in quarantined) == sorted(keyless) != []
 
 
+@pytest.mark.parametrize(
+    ("job", "folder"),
+    [(ingest.sales_feed_upsert, "quarantine"), (stream_sales_upsert, "current_sales/quarantine")],
+)
+def test_a_keyless_delivery_without_an_arrival_time_is_quarantined(spark, tmp_path, job, folder):
+    feed = [(1, None, None, None, 1, "A", 2.0, 0), (None, None, None, day(1), None, "A", 3.0, 0)]
+    data = made_up.write_tables(tmp_path, {"sales_feed": feed * 2})
+    assert job(spark, data, settings_with(tmp_path / "out")).isEmpty()
+    quarantined = AppendOnlyTable(spark, str(tmp_path / "out" / folder)).read()
+    assert quarantined.orderBy("sales").collect() == feed
+
+
+def test_a_merge_reads_only_the_delivered_days_and_writes_only_changes(spark, tmp_path, monkeypatch):
+    history = [(n, day(n), 1, "A", 1.0, 0) for n in range(100)]
+    correction = (1, dt.datetime(2021, 8, 1), None, day(7), 1, "A", 8.0, None)
+    data = made_up.write_tables(tmp_path, {"daily_sales": history, "sales_feed": [correction]})
+    merge, plans = ingest.feed.merge_deliveries, io.StringIO()
+
+    def watched(stored, *arguments):
+        with redirect_stdout(plans):
+            stored.explain("formatted")
+        return merge(stored, *arguments)
+
+    monkeypatch.setattr(ingest.feed, "merge_deliveries", watched)
+    ingest.sales_feed_upsert(spark, data, settings_with(tmp_path / "out"))
+    assert f"EqualTo(date,{day(7)})" in plans.getvalue()
+    assert AppendOnlyTable(spark, str(tmp_path / "out/sales_history")).read().count() == 101
+
+
 def test_refreshed_features_equal_a_full_rebuild(spark, awkward_dir, tmp_path):
     settings, spec = settings_with(tmp_path), FeatureSpec()
     merged = ingest.sales_feed_upsert(spark, awkward_dir, settings)
@@ -108,8 +140,8 @@ def test_refreshed_features_equal_a_full_rebuild(spark, awkward_dir, tmp_path):
     rebuilt = add_trailing(merged.select(*Panel().row_key, "sales"), Panel(), features).toArrow()
     for _ in range(2):
         ingest.feature_table_refresh(spark, awkward_dir, settings)
-        stored = read_versioned(spark, str(tmp_path / "series_features"))
-        assert_same_rows(stored.drop("received_at", "delivery_id").toArrow(), rebuilt)
+        stored = ChangeLog(spark, str(tmp_path / "series_features"), Panel().row_key).current()
+        assert_same_rows(stored.drop("received_at", "delivery_id", BATCH).toArrow(), rebuilt)
 
 
 def test_a_refresh_returns_only_the_corrected_series_from_its_correction_on(spark, tmp_path):
@@ -138,7 +170,7 @@ def test_an_older_feed_merged_later_changes_nothing(spark, tmp_path, job, table)
         tables = {"daily_sales": history, "sales_feed": feed}
         data = made_up.write_tables(tmp_path / str(received), tables)
         job(spark, data, settings_with(tmp_path / "out"))
-        stored = read_versioned(spark, str(tmp_path / "out" / table))
+        stored = ChangeLog(spark, str(tmp_path / "out" / table), Panel().row_key).current()
         assert [row.sales for row in stored.orderBy("date").collect()] == [1, expected, 1]
 
 

@@ -15,13 +15,7 @@ from panelcast.plans.experiments import experiment_log_import
 from panelcast.sources import files, scratch
 from panelcast.sources.experiment_log import ExperimentLog, parse_log_files, read_log_files
 from panelcast.sources.reading import read_table
-from panelcast.sources.stored import (
-    AppendOnlyTable,
-    LatestRowTable,
-    VersionedTable,
-    read_versioned,
-    unused_folders,
-)
+from panelcast.sources.stored import BATCH, AppendOnlyTable, ChangeLog
 from panelcast.sources.tables import write_csv, write_json_lines, write_table
 from tests.support import assert_same_rows, column, panel_of, read_csv, settings_with
 
@@ -79,36 +73,22 @@ def test_paths_and_markers(spark, tmp_path):
     assert files.list_names(spark, str(tmp_path)) == ["done.json"]
 
 
-def test_upsert_rewrites_only_touched_partitions_and_survives_a_failure(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), F.col("id") % 2)
-    table.replace_partitions(spark.range(4).withColumn("state", F.lit("old")))
-    first_version, even_files = table.read(), table.read([0]).inputFiles()
-    changes = spark.range(3, 6, 2).withColumn("state", F.lit("new"))
+def test_a_key_shows_its_last_change_and_a_failed_one_leaves_no_trace(spark, tmp_path):
+    table = ChangeLog(spark, str(tmp_path), ["id"])
+    with pytest.raises(FileNotFoundError):
+        table.current()
+    table.append(spark.range(4).withColumn("state", F.lit("old")))
+    at_first, changes = table.current(), spark.range(3, 6, 2).withColumn("state", F.lit("new"))
     with pytest.raises(PySparkException):
-        table.upsert(failing(changes, "state"), ["id"])
-    assert column(table.read(), "state", "id") == ["old"] * 4
-
-    assert table.upsert(changes, ["id"]) == [1]
-    assert column(read_versioned(spark, str(tmp_path)), "state", "id") == ["old"] * 3 + ["new"] * 2
-    assert table.read([0]).inputFiles() == even_files
-    assert first_version.count() == 4
-    [superseded] = unused_folders(spark, str(tmp_path))
-    assert column(spark.read.parquet(superseded), "id", "id") == [1, 3]
-
-
-def test_added_rows_are_resolved_on_reading_and_compacted_now_and_then(spark, tmp_path):
-    gone = F.col("state") == "gone"
-    table = LatestRowTable(spark, str(tmp_path), F.col("id") % 2, ["id"], ["at"], gone, 3)
-
-    def add(*rows):
-        table.add(spark.createDataFrame(rows, "id long, at long, state string"))
-        return column(read_versioned(spark, str(tmp_path)), "state", "id")
-
-    assert add((0, 1, "old"), (0, 2, "new"), (1, 1, "old")) == ["new", "old"]
-    assert add((0, 1, "old"), (1, 2, "gone")) == ["new", "gone"]
-    assert unused_folders(spark, str(tmp_path)) == []
-    assert add((2, 1, "more"), (1, 1, "old")) == ["new", "more"]
-    assert len(table.read().inputFiles()) == 1
+        table.append(failing(changes, "state"))
+    assert column(table.current(), "state", "id") == ["old"] * 4
+
+    for number in (9, 9):
+        table.append(changes, number)
+    assert table.append(spark.sql("SELECT 5L AS id, 'newest' AS state")) == 10
+    assert column(table.current(), "state", "id") == ["old"] * 3 + ["new", "newest"]
+    assert column(table.current(lambda rows: rows.where("id > 1")), BATCH, "id") == [0, 9, 10]
+    assert at_first.count() == 4 and AppendOnlyTable(spark, str(tmp_path)).read().count() == 7
 
 
 def test_a_named_batch_is_stored_once_and_a_failed_one_not_at_all(spark, tmp_path):

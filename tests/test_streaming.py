@@ -10,8 +10,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from panelcast.catalog import equivalent_sql, jobs
+from panelcast.plans.members import StaleModelError
 from panelcast.sources import files
-from panelcast.sources.stored import read_versioned
+from panelcast.sources.stored import AppendOnlyTable
 from tests import made_up
 from tests.support import assert_same_rows, day, run_sql, settings_with
 
@@ -73,7 +74,7 @@ def test_final_table_equals_the_batch_result(spark, run_with_a_crash, tmp_path,
 
 def test_keyless_deliveries_are_quarantined_once(spark, run_with_a_crash, tmp_path):
     run_with_a_crash("stream_sales_upsert")
-    stored = read_versioned(spark, str(tmp_path / "out/current_sales/quarantine"))
+    stored = AppendOnlyTable(spark, str(tmp_path / "out/current_sales/quarantine")).read()
     keyless = {row[0] for row in made_up.awkward_tables()["sales_feed"] if None in row[3:6]}
     assert sorted(row.delivery_id for row in stored.collect()) == sorted(keyless)
 
@@ -85,6 +86,13 @@ def test_streamed_forecasts_equal_those_made_at_once(run_with_a_crash):
     assert rows.sales.corr(rows.day_lag_28) > 0.5
 
 
+def test_a_model_of_another_horizon_is_refused(spark, awkward_dir, tmp_path):
+    score = jobs()["stream_model_scoring"]
+    score(spark, awkward_dir, settings_with(tmp_path))
+    with pytest.raises(StaleModelError, match="horizon"):
+        score(spark, awkward_dir, settings_with(tmp_path, data={"holdout_days": 14}))
+
+
 @pytest.mark.parametrize("name", ["stream_sales_upsert", "stream_forecast_accuracy"])
 def test_a_stream_may_start_before_its_first_file(spark, tmp_path, name):
     tables, settings = made_up.awkward_tables(), settings_with(tmp_path / "out")
