@@ -106,7 +106,8 @@ def mine_hard_negatives(
     candidates = checkpoint(first_copies(vectors, max(spec.positives + 1, spec.negatives)))
     listed = F.collect_list(F.struct("positive_id", "positive_score")).alias("positives")
     positives = best_positives(anchors, candidates, spec).withColumnRenamed("anchor_id", "vec_id")
-    asked = checkpoint(anchors.join(positives.groupBy("vec_id").agg(listed).hint("merge"), "vec_id"))
+    by_anchor = positives.groupBy("vec_id").agg(listed)
+    asked = checkpoint(anchors.join(by_anchor.hint("merge"), "vec_id"))
     fill = partial(_negatives_in_block, spec)
     heaps = meet_in_blocks(asked, candidates, fill, _longs(_TRIPLETS), spec.block_components)
     order = [F.desc("negative_score"), "negative_id"]

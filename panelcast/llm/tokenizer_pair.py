@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
 from panelcast.llm.tokenizing import BYTE_LETTERS, Encoder, read_tokenizer
-from panelcast.llm.words import joined_runs, offsets_of, utf8_bytes
+from panelcast.llm.words import joined_runs, packed_runs, utf8_bytes
 
 DEFAULT_PIECE_MODEL = "piece_bpe_32k.model"
 
@@ -53,10 +53,7 @@ class Vocabulary:
 
     def pack(self, tokens: Tokens) -> pa.Array:
         """Each text's ids as little-endian integers: of 16 bits if all ids fit, and else of 32."""
-        ids = tokens.ids.astype(self._id_type)
-        bounds = (offsets_of(tokens.counts) * ids.itemsize).astype(np.int32)
-        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(ids)]
-        return pa.Array.from_buffers(pa.binary(), len(tokens.counts), buffers)
+        return packed_runs(tokens.ids.astype(self._id_type), tokens.counts)
 
     def unpack(self, packed: pa.Array) -> Tokens:
         """The tokens that ``pack`` was given."""

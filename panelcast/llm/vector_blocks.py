@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from panelcast.llm.words import turns
 from panelcast.operators.ordering import top_k
 from panelcast.sources.scratch import checkpoint
 
@@ -105,11 +106,6 @@ def best_of_each(owners: np.ndarray, scores: np.ndarray, ids: np.ndarray, k: int
     return order[turns(owners[order]) < k]
 
 
-def turns(owners: np.ndarray) -> np.ndarray:
-    """Each entry's number among those of its owner, given ascending owners."""
-    return np.arange(len(owners)) - np.searchsorted(owners, owners)
-
-
 def _rows_and_blocks(vectors: DataFrame, block_components: int) -> tuple[int, int]:
     rows, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
     return rows, max(min(ceil(rows * (width or 1) / block_components), rows), 1)

@@ -23,9 +23,8 @@ from panelcast.llm.vector_blocks import (
     best_of_each,
     first_copies,
     meet_in_blocks,
-    turns,
 )
-from panelcast.llm.words import utf8_bytes
+from panelcast.llm.words import turns, utf8_bytes
 from panelcast.operators.ordering import top_k
 from panelcast.sources import files
 from panelcast.sources.scratch import checkpoint
@@ -44,7 +43,7 @@ class Grid:
 
     @classmethod
     def fit(cls, vectors: DataFrame, bits: int) -> Grid:
-        """Put the marks at the quantiles of all vectors. The outer ones enclose every value and 0."""
+        """Put the marks at the quantiles of all vectors, the outer ones around all values and 0."""
         shares = [cell / 2**bits for cell in range(1, 2**bits)]
         lowest, highest = F.least(F.min("x"), F.lit(0)), F.greatest(F.max("x"), F.lit(0))
         inner = F.percentile_approx("x", shares, 16 * 2**bits)

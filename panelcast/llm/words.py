@@ -92,6 +92,11 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def turns(owners: np.ndarray) -> np.ndarray:
+    """Each entry's number among those of its owner, given ascending owners."""
+    return np.arange(len(owners)) - np.searchsorted(owners, owners)
+
+
 def joined_runs(values: pa.Array, lengths: np.ndarray) -> pa.Array:
     """Each of consecutive runs of strings, or of byte strings, as one, without copying."""
     _, offsets, data = values.buffers()
@@ -99,6 +104,13 @@ def joined_runs(values: pa.Array, lengths: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(values.type, len(lengths), [None, pa.py_buffer(bounds), data])
 
 
+def packed_runs(numbers: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """The bytes of each of consecutive runs of numbers, without copying."""
+    bounds = (offsets_of(lengths) * numbers.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(numbers)]
+    return pa.Array.from_buffers(pa.binary(), len(lengths), buffers)
+
+
 def run_sums(values: np.ndarray, lengths: np.ndarray, dtype: type = np.float64) -> np.ndarray:
     """The sum over each of consecutive runs of rows; 0 for an empty run."""
     sums, filled = np.zeros((len(lengths), *values.shape[1:]), dtype), lengths > 0

@@ -17,7 +17,7 @@ ODD_TEXTS = [None, "", " \t\r\n", "one", "One  TWO", "É\xa0é\u2003x\x0by\x0cz\
 # Names that operators give to results and working columns.
 CLASHING = [
     "node", "root", "size", "row", "rate", "kept", "score", "host", "_mix", "_copy", "_source",
-    "_salt", "_language", "_rejected", "_repeated", "component_id", "n_words", "digest", "first",
+    "_salt", "_language", "_listed", "key", "draw", "component_id", "n_words", "digest", "first",
 ]
 
 

@@ -76,8 +76,8 @@ def test_triplets_equal_scoring_every_pair(spark, spec):
 
 
 def test_the_window_includes_both_its_ends(spark):
-    scores = {1: (100, 0), 2: (29, 1), 3: (30, 1), 4: (90, 1), 5: (91, 1), 6: (-100, 0), 7: (-50, 1)}
-    rows = [(0, [1 / 256], 0), *((n, [x / 256], label) for n, (x, label) in scores.items())]
+    given = {1: (100, 0), 2: (29, 1), 3: (30, 1), 4: (90, 1), 5: (91, 1), 6: (-100, 0), 7: (-50, 1)}
+    rows = [(0, [1 / 256], 0), *((n, [x / 256], label) for n, (x, label) in given.items())]
     assert mine(spark, rows) == [(0, 1, 1, 4, 100, 90), (0, 1, 2, 3, 100, 30)]
 
 
