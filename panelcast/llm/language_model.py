@@ -1,17 +1,18 @@
 """The log probability of whole documents under a recurrent language model of the corpus.
 
-Tokens are a text's words, with A-Z lower-cased, and then one end. The network predicts the
-commonest tokens and one symbol for all others, which share its probability by their add-one counts.
-Counts are exact over all training documents. A fixed number of the commonest go to every task, and
-only the long tail is joined by token, so the words that would be hot keys never enter a shuffle.
+Tokens are a text's words, with A-Z lower-cased, and then one end. The network predicts the tokens
+that make up a stated share of the corpus, and one symbol for all others, which divide its
+probability by their add-one counts. Counts are exact over all training documents. The commonest go
+to every task, and only the long tail is joined by token, so no hot key ever enters a shuffle.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from math import log, log10
+from math import ceil, log, log10
 
 import numpy as np
 import pyarrow as pa
@@ -19,17 +20,33 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.recurrent import END, Trainer, Weights, initial_weights, log_probabilities
-from panelcast.llm.selection import sample_excerpts
-from panelcast.llm.words import chunks, limit_batches, offsets_of, run_sums, split_words
-from panelcast.sources.scratch import checkpoint
+from panelcast.llm.recurrent import (
+    END,
+    Trainer,
+    Weights,
+    initial_weights,
+    log_probabilities,
+    whole_classes,
+)
+from panelcast.llm.words import (
+    chunks,
+    limit_batches,
+    offsets_of,
+    packed_runs,
+    run_sums,
+    split_words,
+    tallied,
+    utf8_bytes,
+)
+from panelcast.sources import files
+from panelcast.sources.scratch import checkpoint, shared_root
 
 # No word is empty, so this stands for the end among the counts.
 _END_TOKEN = ""
-_MAX_COMMON_BYTES = 48
-_PENDING_COUNTS = 500_000
+# A longer word is counted under its digest, so that every token is short enough to be a common one.
+_LONGEST_TOKEN = 64
 _SLICE = 8192
-_SLICES = "name string, start long, tokens long, sums binary"
+_SLICES = "name string, start long, tokens long, means binary"
 _PARTIAL_SCORES = (
     "doc_id long, n_tokens long, n_known long, log_counts double, score double, rare array<string>"
 )
@@ -39,35 +56,41 @@ _PARTIAL_SCORES = (
 class LanguageModelSpec:
     """The model's size and how it is trained.
 
-    The network knows ``classes`` times ``class_size`` tokens. It first learns from excerpts of at
-    most ``warmup_chars`` of at most ``warmup_docs`` documents, so that all tasks go on from one
-    starting point. In each of the ``epochs``, every task then trains a copy on all its documents,
-    and the copies are averaged. ``common_tokens`` bounds the counts that tasks are sent.
+    The network knows the commonest tokens, as many as make up the share ``coverage`` of all
+    training tokens. ``common_tokens`` bounds the counts that tasks are sent, and with them that
+    vocabulary.
+
+    In each of the ``epochs``, the whole texts are dealt at random to phases. The first phase trains
+    one copy of the network, on at most about ``first_tokens``. Each later one starts from the mean
+    of the copies before it, and trains twice as many on twice as much each. So what is learned
+    depends on the size of the corpus, and not on how it is partitioned. From phase to phase, lanes
+    double up to ``max_lanes`` and the learning rate halves down to ``min_rate``.
     """
 
-    classes: int = 31
-    class_size: int = 32
+    coverage: float = 0.8
+    common_tokens: int = 250_000
     embedding: int = 15
     hidden: int = 16
     window: int = 16
-    lanes: int = 256
-    learning_rate: float = 0.005
     epochs: int = 1
-    warmup_docs: int = 2000
-    warmup_chars: int = 2000
-    warmup_lanes: int = 64
-    warmup_rate: float = 0.02
-    common_tokens: int = 250_000
+    first_tokens: int = 400_000
+    lanes: int = 64
+    max_lanes: int = 512
+    learning_rate: float = 0.02
+    min_rate: float = 0.005
     seed: int = 42
 
     def __post_init__(self) -> None:
-        if not 1 <= self.classes * self.class_size < 1 << 16:
-            raise ValueError("the network can know from 1 to 65,535 tokens")
+        if not 0 < self.coverage <= 1:
+            raise ValueError(f"coverage must be above 0 and at most 1, not {self.coverage}")
 
 
 @dataclass(frozen=True)
 class CommonTokens:
-    """The end and the commonest words in that order, their counts, and totals of the corpus."""
+    """The end and the commonest words in that order, their counts, and totals of the corpus.
+
+    The first ``other`` of them are the network's symbols, and that number stands for all the rest.
+    """
 
     tokens: pa.Array
     counts: np.ndarray
@@ -85,9 +108,21 @@ class CommonTokens:
         """The part of ``mass`` that the symbol ``other`` stands for."""
         return max(self.mass - int((self.counts[: self.other] + 1).sum()), 1)
 
+    @property
+    def symbol_shares(self) -> np.ndarray:
+        """Each symbol's part of ``mass``."""
+        known, by_symbol = self.counts[: self.other] + 1, np.zeros(self.other + 1)
+        by_symbol[: len(known)], by_symbol[-1] = known, self.other_mass
+        return by_symbol / by_symbol.sum()
+
+    @property
+    def symbol_type(self) -> np.dtype:
+        """The narrowest type that holds every symbol."""
+        return np.min_scalar_type(self.other)
+
     def ranks(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
         """Each token's place here, past the last for a rare one; tokens per text; rare words."""
-        words, lengths = split_words(pc.ascii_lower(texts))
+        words, lengths = _words(texts)
         found = pc.index_in(words, self.tokens)
         ranks = np.insert(found.fill_null(len(self.tokens)).to_numpy(), np.cumsum(lengths), END)
         return ranks, lengths + 1, words.filter(found.is_null())
@@ -95,7 +130,7 @@ class CommonTokens:
     def symbols(self, ranks: np.ndarray) -> np.ndarray:
         """What the network sees of these tokens."""
         known = ranks < min(self.other, len(self.tokens))
-        return np.where(known, ranks, self.other).astype(np.uint16)
+        return np.where(known, ranks, self.other).astype(self.symbol_type)
 
 
 @dataclass(frozen=True)
@@ -110,29 +145,33 @@ class LanguageModel:
 def fit_language_model(
     docs: DataFrame, spec: LanguageModelSpec = LanguageModelSpec()
 ) -> LanguageModel:
-    """Count and learn every token of every document.
+    """Count and learn every token of every document, on the executors.
 
-    A null or empty text is just an end, and repeated rows count each time. Without rows, the model
-    is an untrained one. The weights depend on how the documents are partitioned; the counts don't.
+    A null or empty text is just an end, and repeated rows count each time. Words with equal counts
+    enter the vocabulary in code point order. Without rows, the model is an untrained one.
     """
     limit_batches()
-    texts = docs.select("text")
-    counted = texts.mapInArrow(_count_tokens, "token string, count long")
-    counts = checkpoint(counted.groupBy("token").agg(F.sum("count").alias("count")))
+    spark, texts = docs.sparkSession, docs.select("text")
+    counted = texts.mapInArrow(lambda rows: tallied(_tokens(rows)), "value string, count long")
+    counts = counted.groupBy(F.col("value").alias("token")).agg(F.sum("count").alias("count"))
+    counts = checkpoint(counts)
     common = _commonest(counts, spec)
-
-    known, by_symbol = common.counts[: common.other] + 1, np.zeros(common.other + 1)
-    by_symbol[: len(known)], by_symbol[-1] = known, common.other_mass
-    weights = initial_weights(by_symbol, spec.class_size, spec.embedding, spec.hidden, spec.seed)
-    trainer = Trainer(weights, spec.warmup_lanes, spec.window, spec.warmup_rate)
-    sample = sample_excerpts(docs.select("doc_id", "text"), spec.warmup_docs, spec.warmup_chars)
-    for chunk in chunks(sample["text"].combine_chunks()):
-        trainer.learn(common.symbols(common.ranks(chunk)[0]))
-
-    weights = trainer.weights
-    for _ in range(spec.epochs):
-        copies = texts.mapInArrow(partial(_train_copy, weights, common, spec), _SLICES)
-        weights = _averaged(copies, weights)
+    weights = initial_weights(common.symbol_shares, spec.embedding, spec.hidden, spec.seed)
+
+    # Phase p holds 4 ** p times the tokens of the first.
+    phases = ceil(log(3 * common.train_tokens / spec.first_tokens + 1, 4))
+    phase = F.floor(F.log(4.0, 1 + F.col("draw") * (4**phases - 1))).cast("int")
+    coded = texts.mapInArrow(partial(_as_symbols, common), "symbols binary")
+    for epoch in range(spec.epochs):
+        with files.temporary_folder(spark, shared_root(spark)) as folder:
+            dealt = coded.withColumn("draw", F.rand(spec.seed + epoch)).withColumn("phase", phase)
+            dealt.write.partitionBy("phase").parquet(f"{folder}/texts")
+            dealt = spark.read.schema(dealt.schema).parquet(f"{folder}/texts")
+            for number in range(phases):
+                shares = dealt.where(F.col("phase") == number).repartition(2**number)
+                train = partial(_train_copy, weights, common.symbol_shares, spec, number)
+                copies = shares.sortWithinPartitions("draw").mapInArrow(train, _SLICES)
+                weights = _averaged(copies, weights)
     return LanguageModel(weights, common, counts)
 
 
@@ -168,25 +207,21 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
-def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Token counts, added up within the task until a bounded number of them is waiting."""
-    held: list[pa.Table] = []
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts' words as tokens, and how many each text has."""
+    words, lengths = split_words(pc.ascii_lower(texts))
+    is_long = pc.greater(pc.binary_length(words), _LONGEST_TOKEN)
+    if long_words := words.filter(is_long).cast(pa.binary()).to_pylist():
+        # No word holds a space, so none can be mistaken for a digest.
+        digests = [f" {hashlib.sha256(word).hexdigest()}" for word in long_words]
+        words = pc.replace_with_mask(words, is_long, pa.array(digests))
+    return words, lengths
 
-    def release() -> list[pa.RecordBatch]:
-        grouped = pa.concat_tables(held).group_by("token", use_threads=False)
-        sums = grouped.aggregate([("count", "sum")])
-        held.clear()
-        return pa.table({"token": sums["token"], "count": sums["count_sum"]}).to_batches()
 
+def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
     for batch in batches:
-        held.append(pa.table({"token": [_END_TOKEN], "count": [batch.num_rows]}))
-        for texts in chunks(batch["text"]):
-            counts = pc.value_counts(split_words(pc.ascii_lower(texts))[0])
-            held.append(pa.table(counts.flatten(), names=["token", "count"]))
-            if sum(map(len, held)) > _PENDING_COUNTS:
-                yield from release()
-    if held:
-        yield from release()
+        yield pa.repeat(_END_TOKEN, len(batch))
+        yield from (_words(texts)[0] for texts in chunks(batch["text"]))
 
 
 def _commonest(counts: DataFrame, spec: LanguageModelSpec) -> CommonTokens:
@@ -195,72 +230,84 @@ def _commonest(counts: DataFrame, spec: LanguageModelSpec) -> CommonTokens:
     That count comes from a histogram on a log scale, which has at most a few thousand rows.
     """
     count, size = F.col("count"), F.octet_length("token")
-    eligible = (size > 0) & (size <= _MAX_COMMON_BYTES)
     total, distinct, ends = counts.agg(
         F.sum(count), F.count("*"), F.sum(F.when(size == 0, count))
     ).first()
-    levels = counts.where(eligible).groupBy(F.floor(64 * F.log2(count)))
+    levels = counts.where(size > 0).groupBy(F.floor(64 * F.log2(count)))
     floor, words = (total or 0) + 1, 0
     for _, lowest, more in sorted(levels.agg(F.min(count), F.count("*")).collect(), reverse=True):
         if (words := words + more) <= spec.common_tokens:
             floor = lowest
-    table = counts.where(eligible & (count >= floor)).toArrow()
+    table = counts.where((size > 0) & (count >= floor)).toArrow()
     table = table.sort_by([("count", "descending"), ("token", "ascending")])
+    ranked = np.concatenate([[ends or 0], table["count"].to_numpy()])
+    short_of_coverage = int(np.searchsorted(ranked.cumsum(), spec.coverage * (total or 0)))
     return CommonTokens(
         tokens=pa.concat_arrays([pa.array([_END_TOKEN]), *table["token"].cast(pa.string()).chunks]),
-        counts=np.concatenate([[ends or 0], table["count"].to_numpy()]),
+        counts=ranked,
         train_tokens=total or 0,
         distinct=distinct,
-        other=spec.classes * spec.class_size,
+        other=whole_classes(short_of_coverage + 1),
     )
 
 
+def _as_symbols(
+    common: CommonTokens, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for texts in chunks(batch["text"]):
+            ranks, lengths, _ = common.ranks(texts)
+            yield pa.record_batch({"symbols": packed_runs(common.symbols(ranks), lengths)})
+
+
 def _train_copy(
     weights: Weights,
-    common: CommonTokens,
+    shares: np.ndarray,
     spec: LanguageModelSpec,
+    phase: int,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    """Train on a partition, and give the weights in slices, times the tokens that they saw."""
-    trainer = Trainer(weights, spec.lanes, spec.window, spec.learning_rate)
+    """Train on a partition, and give the weights in slices, with the tokens that they saw."""
+    lanes = min(spec.lanes * 2**phase, spec.max_lanes)
+    rate = max(spec.learning_rate / 2**phase, spec.min_rate)
+    trainer = Trainer(weights, shares, lanes, spec.window, rate)
     for batch in batches:
-        for texts in chunks(batch["text"]):
-            trainer.learn(common.symbols(common.ranks(texts)[0]))
+        trainer.learn(utf8_bytes(batch["symbols"])[0].view(np.min_scalar_type(len(shares) - 1)))
     if trainer.tokens:
-        sums = {name: v.ravel() * np.float64(trainer.tokens) for name, v in trainer.weights.items()}
         yield _as_slices(
             {
-                (name, start): (trainer.tokens, values[start : start + _SLICE])
-                for name, values in sums.items()
-                for start in range(0, len(values), _SLICE)
+                (name, start): (trainer.tokens, values.ravel()[start : start + _SLICE])
+                for name, values in trainer.weights.items()
+                for start in range(0, values.size, _SLICE)
             }
         )
 
 
 def _averaged(copies: DataFrame, before: Weights) -> Weights:
-    """Sum the copies slice by slice on the executors, and fetch only their mean."""
+    """Average the copies slice by slice on the executors, and fetch only their mean."""
     weights = {name: values.copy() for name, values in before.items()}
-    for row in copies.repartition("name", "start").mapInArrow(_sum_slices, _SLICES).collect():
-        mean = np.frombuffer(row.sums) / row.tokens
+    for row in copies.repartition("name", "start").mapInArrow(_mean_slices, _SLICES).collect():
+        mean = np.frombuffer(row.means, np.float32)
         weights[row.name].reshape(-1)[row.start : row.start + len(mean)] = mean
     return weights
 
 
-def _sum_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _mean_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals: dict[tuple[str, int], tuple[int, np.ndarray]] = {}
     for batch in batches:
-        for name, start, tokens, sums in zip(*batch.to_pydict().values()):
+        for name, start, tokens, means in zip(*batch.to_pydict().values()):
             seen, so_far = totals.get((name, start), (0, 0))
-            totals[name, start] = (seen + tokens, so_far + np.frombuffer(sums))
+            weighted = np.frombuffer(means, np.float32) * np.float64(tokens)
+            totals[name, start] = (seen + tokens, so_far + weighted)
     if totals:
-        yield _as_slices(totals)
+        yield _as_slices({key: (seen, sums / seen) for key, (seen, sums) in totals.items()})
 
 
 def _as_slices(slices: dict[tuple[str, int], tuple[int, np.ndarray]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist(
         [
-            {"name": name, "start": start, "tokens": tokens, "sums": sums.tobytes()}
-            for (name, start), (tokens, sums) in slices.items()
+            {"name": name, "start": start, "tokens": tokens, "means": means.astype("f4").tobytes()}
+            for (name, start), (tokens, means) in slices.items()
         ]
     )
 

@@ -1,7 +1,8 @@
 """A gated recurrent network over symbols, with a class-factored softmax. It runs inside tasks.
 
-With k symbols to a class, symbol s is member s % k of class s // k, and its probability is that of
-its class times its own within the class. The last symbol is a class of its own.
+A symbol's probability is that of its class times its own within the class. Symbols are numbered
+from the commonest down, and class c starts at (2c) ** 2. So common symbols lie in small classes,
+and a prediction costs about the root of the number of symbols. The last symbol is its own class.
 
 Documents lie end to end in one stream, each closed by ``END``, which also resets the state. The
 stream is cut into lanes that advance side by side, one window at a time. The state is carried from
@@ -11,6 +12,7 @@ window to window; gradients stop at a window's start.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import ceil, isqrt, log
 from typing import NamedTuple
 
 import numpy as np
@@ -19,10 +21,16 @@ END = 0
 
 Weights = dict[str, np.ndarray]
 
-_SCORING_LANES, _SCORING_TOKENS = 256, 4096
+_SCORING_LANES, _SCORING_TOKENS = 512, 8192
+# Logits are computed for this many places at a time, which keeps them in the processor's cache.
+_BLOCK_ROWS = 1024
 # Output weights and biases stay within these sums, so exponentials fit single precision unshifted.
 _LOGIT_RANGE, _BIAS_RANGE = 55.0, 25.0
 
+_SHARED = ("input", "recurrent", "classes")
+# How far one occurrence of a rare symbol moves its own weights, per unit of gradient.
+_EMBEDDING_STEP, _MEMBER_STEP = 1.0, 0.1
+
 
 class _Trace(NamedTuple):
     """A window's activations by step, unit and lane, as the backward pass needs them."""
@@ -35,27 +43,30 @@ class _Trace(NamedTuple):
     after: np.ndarray
 
 
-def initial_weights(
-    counts: np.ndarray, members: int, embedding: int, hidden: int, seed: int
-) -> Weights:
-    """Weights that predict symbols by their ``counts``, with this many ``members`` to a class.
+def whole_classes(symbols: int) -> int:
+    """The number of symbols, rounded up to fill their last class."""
+    return (2 * ceil(symbols**0.5 / 2)) ** 2
+
+
+def initial_weights(counts: np.ndarray, embedding: int, hidden: int, seed: int) -> Weights:
+    """Weights that predict symbols by their ``counts``: those of whole classes, and one more.
 
-    The last row of ``input``, ``classes`` and each class's ``members`` is a bias.
+    The last row of ``input``, ``classes`` and ``members`` is a bias.
     """
-    random, classes = np.random.default_rng(seed), len(counts) // members
+    random, starts = np.random.default_rng(seed), _class_starts(len(counts) - 1)
     weights = {
         "embedding": random.normal(0, 0.3, (counts.size, embedding)),
         "input": random.normal(0, embedding**-0.5, (embedding + 1, 3 * hidden)),
         "recurrent": random.normal(0, 0.5 * hidden**-0.5, (hidden, 3 * hidden)),
-        "classes": np.zeros((hidden + 1, classes + 1)),
-        "members": np.zeros((classes, hidden + 1, members)),
+        "classes": np.zeros((hidden + 1, len(starts))),
+        "members": np.zeros((hidden + 1, len(counts) - 1)),
     }
     # Units start with memories from one symbol to some tens of them.
     weights["input"][-1] = np.pad(np.linspace(-2, 3, hidden), (0, 2 * hidden))
     shares = np.maximum(counts / counts.sum(), np.exp(-_BIAS_RANGE))
-    by_class = shares[:-1].reshape(classes, members)
-    weights["classes"][-1] = np.log([*by_class.sum(axis=1), shares[-1]])
-    weights["members"][:, -1] = np.log(by_class / by_class.sum(axis=1, keepdims=True))
+    of_class = np.add.reduceat(shares, starts)
+    weights["classes"][-1] = np.log(of_class)
+    weights["members"][-1] = np.log(shares[:-1] / np.repeat(of_class[:-1], np.diff(starts)))
     return {name: values.astype(np.float32) for name, values in weights.items()}
 
 
@@ -85,40 +96,59 @@ def window_gradients(
 
 
 class Trainer:
-    """Truncated backpropagation through time, with Adam, on a copy of the given weights."""
+    """Truncated backpropagation through time, on a copy of the given weights.
 
-    def __init__(self, weights: Weights, lanes: int, window: int, rate: float) -> None:
+    Weights that all symbols share are updated by Adam. A symbol's own weights take plain steps,
+    which are the smaller the larger its share of the corpus is. That needs no further state, and
+    leaves a rare symbol alone where Adam would magnify its noise.
+    """
+
+    def __init__(
+        self, weights: Weights, shares: np.ndarray, lanes: int, window: int, rate: float
+    ) -> None:
         self.weights = {name: values.copy() for name, values in weights.items()}
         self.tokens = 0
         self._lanes, self._window, self._rate, self._steps = lanes, window, rate, 0
-        self._moments = {name: np.zeros((2, *v.shape), v.dtype) for name, v in weights.items()}
+        self._moments = {name: np.zeros((2, *weights[name].shape), "f4") for name in _SHARED}
+        own = (1 / (1 / (lanes * window) + shares)).astype(np.float32)
+        self._input_steps = _EMBEDDING_STEP * own[:, None]
+        self._output_steps = _MEMBER_STEP * own[:-1]
 
     def learn(self, stream: np.ndarray) -> None:
         """Make one pass over every symbol of the stream."""
         cuts = np.unique(np.linspace(0, len(stream), self._lanes + 1).astype(np.int64))
         state = np.zeros((len(self.weights["recurrent"]), len(cuts) - 1), np.float32)
         for places, valid in _windows(cuts, self._lanes * self._window):
-            inputs, targets, state = stream[places - 1], stream[places], state[:, : places.shape[1]]
-            _, gradients, state = window_gradients(self.weights, inputs, targets, valid, state)
-            self._update(gradients, valid.sum() / (self._lanes * self._window))
+            # Only the embeddings in use are handed on, renumbered so that the end is still first.
+            used, inputs = np.unique(np.append(stream[places - 1], END), return_inverse=True)
+            weights = self.weights | {"embedding": self.weights["embedding"][used]}
+            inputs, state = inputs[:-1].reshape(places.shape), state[:, : places.shape[1]]
+            _, gradients, state = window_gradients(weights, inputs, stream[places], valid, state)
+            self._update(gradients, used, np.float32(valid.sum() / (self._lanes * self._window)))
         self.tokens += len(stream)
 
-    def _update(self, gradients: Weights, fill: float) -> None:
+    def _update(self, gradients: Weights, used: np.ndarray, fill: np.float32) -> None:
         self._steps += 1
         rate = self._rate * (1 - 0.999**self._steps) ** 0.5 / (1 - 0.9**self._steps)
-        for name, gradient in gradients.items():
-            mean, square = self._moments[name]
-            gradient *= np.float32(fill)
+        for name, moments in self._moments.items():
+            (mean, square), gradient = moments, gradients[name] * fill
             mean += 0.1 * (gradient - mean)
             square += 0.001 * (gradient * gradient - square)
             self.weights[name] -= rate * mean / (np.sqrt(square) + 1e-4)
-            # A symbol that no longer occurs would leave subnormal moments, which are very slow.
+            # A class that no longer occurs would leave subnormal moments, which are very slow.
             if self._steps % 100 == 0:
-                self._moments[name][np.abs(self._moments[name]) < 1e-20] = 0
+                moments[np.abs(moments) < 1e-20] = 0
+        self.weights["embedding"][used] -= gradients["embedding"] * (self._input_steps[used] * fill)
+        gradients["members"] *= self._output_steps * fill
+        self.weights["members"] -= gradients["members"]
         for output in (self.weights["classes"], self.weights["members"]):
-            limits = np.full((output.shape[-2], 1), _LOGIT_RANGE / (output.shape[-2] - 1), "f4")
-            limits[-1] = _BIAS_RANGE
-            np.clip(output, -limits, limits, out=output)
+            slopes, biases, limit = output[:-1], output[-1], _LOGIT_RANGE / (len(output) - 1)
+            slopes.clip(-limit, limit, out=slopes)
+            biases.clip(-_BIAS_RANGE, _BIAS_RANGE, out=biases)
+
+
+def _class_starts(symbols: int) -> np.ndarray:
+    return np.arange(0, isqrt(symbols) + 1, 2) ** 2
 
 
 def _windows(cuts: np.ndarray, tokens: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -168,48 +198,58 @@ def _predict(
 ) -> tuple[np.ndarray, Weights, np.ndarray | None]:
     """The targets' log probabilities. Given their shares in the loss, also the gradients of the
     output weights and of the states."""
-    classes, _, members = weights["members"].shape
     order = np.argsort(targets.ravel(), kind="stable")
     back = np.empty_like(order)
     back[order] = np.arange(len(order))
     rows = np.ones((*targets.shape, states.shape[1] + 1), states.dtype)
     rows[..., :-1] = states.transpose(0, 2, 1)
     rows = rows.reshape(targets.size, -1).take(order, axis=0)
-    in_class, member = np.divmod(targets.ravel()[order], members)
-    bounds = np.searchsorted(in_class, np.arange(classes + 1)).tolist()
-    runs = [(c, slice(*run)) for c, run in enumerate(zip(bounds, bounds[1:])) if run[0] < run[1]]
-
-    of_class, of_member = rows @ weights["classes"], np.empty((bounds[-1], members), rows.dtype)
-    for index, run in runs:
-        rows[run].dot(weights["members"][index], out=of_member[run])
+    symbols, starts = targets.ravel()[order], _class_starts(weights["members"].shape[1])
+    firsts = np.searchsorted(symbols, starts)
+    in_class = np.repeat(np.arange(len(starts)), np.diff(firsts, append=len(rows)))
     shares = None if shares is None else shares.ravel()[order]
-    scores = _log_softmax(of_class, in_class, shares)
-    scores[: len(of_member)] += _log_softmax(of_member, member, shares)
-    scores = scores[back].reshape(targets.shape)
+
+    blocks = [(slice(at, at + _BLOCK_ROWS), slice(None)) for at in range(0, len(rows), _BLOCK_ROWS)]
+    of_class = _softmax(rows, weights["classes"], blocks, in_class, shares)
+    runs, members = (map(slice, ends[:-1].tolist(), ends[1:].tolist()) for ends in (firsts, starts))
+    blocks = [(run, columns) for run, columns in zip(runs, members) if run.start < run.stop]
+    of_member = _softmax(rows, weights["members"], blocks, symbols - starts[in_class], shares)
+    scores = (of_class[0] + of_member[0])[back].reshape(targets.shape)
     if shares is None:
         return scores, {}, None
+    errors = (of_class[2] + of_member[2]).take(back, axis=0).reshape(*targets.shape, -1)
+    gradients = {"classes": of_class[1], "members": of_member[1]}
+    return scores, gradients, errors.transpose(0, 2, 1).copy()
 
-    gradients = {"classes": rows.T @ of_class, "members": np.zeros_like(weights["members"])}
-    errors = np.zeros_like(rows)
-    for index, run in runs:
-        rows[run].T.dot(of_member[run], out=gradients["members"][index])
-        of_member[run].dot(weights["members"][index].T, out=errors[run])
-    errors += of_class @ weights["classes"].T
-    errors = errors.take(back, axis=0).reshape(*targets.shape, -1)
-    return scores, gradients, errors[..., :-1].transpose(0, 2, 1).copy()
-
-
-def _log_softmax(logits: np.ndarray, chosen: np.ndarray, shares: np.ndarray | None) -> np.ndarray:
-    """The chosen entries' log probabilities. Given shares, the logits turn into their gradient."""
-    rows, width = logits.shape
-    flat, places = logits.reshape(-1), np.arange(0, logits.size, width) + chosen[:rows]
-    picked = flat[places]
-    np.exp(logits, out=logits)
-    totals = logits @ np.ones(width, logits.dtype)
+
+def _softmax(
+    rows: np.ndarray,
+    weights: np.ndarray,
+    blocks: list[tuple[slice, slice]],
+    chosen: np.ndarray,
+    shares: np.ndarray | None,
+) -> tuple[np.ndarray, ...]:
+    """The log probability of each row's chosen column among those of its block; 0 outside any.
+
+    Given the rows' shares in the loss, also the gradients of the weights and of the states.
+    """
+    chances, numbers = np.ones(len(rows)), np.arange(len(rows))
+    # Powers of two are much faster to compute than those of e.
+    in_bits, ones = rows / log(2), np.ones(weights.shape[1], rows.dtype)
     if shares is not None:
-        logits *= (shares[:rows] / totals)[:, None]
-        flat[places] -= shares[:rows]
-    return picked - np.log(totals)
+        gradient, errors = np.zeros_like(weights), np.zeros_like(rows[:, :-1])
+    for run, columns in blocks:
+        odds = in_bits[run] @ weights[:, columns]
+        np.exp2(odds, out=odds)
+        totals, picked = odds.dot(ones[: odds.shape[1]]), (numbers[: len(odds)], chosen[run])
+        own = odds[picked]
+        np.divide(own, totals, out=chances[run], dtype=float)
+        if shares is not None:
+            odds[picked] = own - totals
+            scale = (shares[run] / totals)[:, None]
+            gradient[:, columns] += (rows[run] * scale).T @ odds
+            np.multiply(odds @ weights[:-1, columns].T, scale, out=errors[run])
+    return (np.log(chances),) if shares is None else (np.log(chances), gradient, errors)
 
 
 def _backpropagate(

@@ -19,12 +19,12 @@ from tests.llm.corpus import (
     words_of,
 )
 
-SYMBOLS, MEMBERS, HIDDEN = 13, 4, 5
+SYMBOLS, HIDDEN = 17, 5
 
 
 def random_weights(dtype):
     rng = np.random.default_rng(0)
-    weights = initial_weights(np.arange(1.0, SYMBOLS + 1), MEMBERS, 3, HIDDEN, seed=0)
+    weights = initial_weights(np.arange(1.0, SYMBOLS + 1), 3, HIDDEN, seed=0)
     return {name: (v + rng.normal(0, 0.5, v.shape)).astype(dtype) for name, v in weights.items()}
 
 
@@ -34,15 +34,16 @@ def plain_distributions(weights, document):
     def softmax(logits):
         return np.exp(logits) / np.exp(logits).sum(axis=-1, keepdims=True)
 
-    state = np.zeros(HIDDEN)
+    state = np.zeros(len(weights["recurrent"]))
     for symbol in [END, *document[:-1]]:
         fed = (np.append(weights["embedding"][symbol], 1) @ weights["input"]).reshape(3, -1)
         back = (state @ weights["recurrent"]).reshape(3, -1)
         update, reset = 1 / (1 + np.exp(-fed[:2] - back[:2]))
         state = update * state + (1 - update) * np.tanh(fed[2] + reset * back[2])
         classes = softmax(np.append(state, 1) @ weights["classes"])
-        members = softmax(np.append(state, 1) @ weights["members"])
-        yield np.append(classes[:-1, None] * members, classes[-1])
+        logits = np.append(np.append(state, 1) @ weights["members"], 0)
+        members = np.split(logits, [(2 * c) ** 2 for c in range(1, len(classes))])
+        yield np.concatenate([share * softmax(own) for share, own in zip(classes, members)])
 
 
 def test_windowed_lanes_equal_one_unbroken_run_per_document():
@@ -74,7 +75,7 @@ def test_counts_and_base_scores_are_exact(spark, common_tokens):
     counts = Counter(token for text in training for token in [*words_of(ascii_lower(text)), None])
     mass = counts.total() + len(counts) + 1
 
-    spec = LanguageModelSpec(classes=2, class_size=4, common_tokens=common_tokens)
+    spec = LanguageModelSpec(coverage=0.3, common_tokens=common_tokens)
     model = fit_language_model(with_clashing_columns(documents(spark, training)), spec)
     assert len(model.common.tokens) <= common_tokens + 1
     rows = sorted(score_documents(with_clashing_columns(documents(spark, texts)), model).collect())
@@ -87,7 +88,7 @@ def test_counts_and_base_scores_are_exact(spark, common_tokens):
 
 def test_an_untrained_network_gives_the_add_one_score(spark):
     docs = documents(spark, [prose(n, 60) for n in range(10)])
-    spec = LanguageModelSpec(classes=2, class_size=3, common_tokens=30, epochs=0, warmup_docs=0)
+    spec = LanguageModelSpec(coverage=0.2, common_tokens=30, epochs=0)
     model = fit_language_model(docs.where("doc_id < 8"), spec)
     for row in score_documents(docs, model).collect():
         assert row.score == pytest.approx(row.base_score, rel=1e-5)
@@ -96,7 +97,7 @@ def test_an_untrained_network_gives_the_add_one_score(spark):
 def test_distributed_training_learns_word_order(spark):
     cycle = [f"w{n % 12}" for n in range(600)]
     docs = documents(spark, [" ".join(cycle[n % 12 :]) for n in range(48)]).repartition(3)
-    spec = LanguageModelSpec(lanes=4, learning_rate=0.02, warmup_docs=0, epochs=2)
+    spec = LanguageModelSpec(lanes=4, learning_rate=0.02, epochs=2)
     unseen = [" ".join(cycle[:120]), " ".join(random.Random(0).sample(cycle[:120], 120))]
     scores = score_documents(documents(spark, unseen), fit_language_model(docs, spec))
     in_order, shuffled = sorted(scores.collect())
@@ -104,6 +105,47 @@ def test_distributed_training_learns_word_order(spark):
     assert in_order.score > in_order.base_score / 5 and shuffled.score < shuffled.base_score
 
 
+def test_trained_scores_equal_a_plain_run_of_the_network(spark):
+    training, unseen = [prose(n, 200) for n in range(30)], [f"{prose(99, 300)} NEW ka", ""]
+    model = fit_language_model(documents(spark, training), LanguageModelSpec(coverage=0.6, lanes=4))
+    counts = Counter(word for text in training for word in text.split())
+    ranked = sorted(counts, key=lambda word: (-counts[word], word))
+    other = model.weights["members"].shape[1]
+    symbols = dict(zip(ranked, range(1, other)))
+    shared_mass = sum(counts[word] + 1 for word in ranked[other - 1 :]) + 1
+    assert 0.6 <= (30 + sum(map(counts.get, symbols))) / (30 + counts.total()) < 0.7
+    rows = sorted(score_documents(documents(spark, unseen), model).collect())
+    for text, row in zip(unseen, rows, strict=True):
+        words = text.lower().split()
+        document = [*(symbols.get(word, other) for word in words), END]
+        chances = [p[s] for p, s in zip(plain_distributions(model.weights, document), document)]
+        chances += [(counts[word] + 1) / shared_mass for word in words if word not in symbols]
+        assert row.score == pytest.approx(np.log10(chances).sum(), rel=1e-5) != row.base_score
+
+
+def test_the_vocabulary_outgrows_sixteen_bits_and_the_order_of_its_rarest_words_counts(spark):
+    words = [f"w{n:05}" for n in range(70_000)]
+    texts = [" ".join(words[at : at + 500]) for at in range(0, len(words), 500)]
+    model = fit_language_model(documents(spark, texts), LanguageModelSpec(coverage=1.0))
+    rarest = [" ".join(words[-100:]), " ".join(reversed(words[-100:]))]
+    forth, back = score_documents(documents(spark, rarest), model).collect()
+    assert model.common.other > 70_000 and abs(forth.score - back.score) > 1e-3
+
+
+def test_what_is_learned_does_not_depend_on_the_partitioning(spark):
+    texts = [prose(n, 250, lang) for lang in ("aa", "bb") for n in range(211)]
+    unseen = documents(spark, [prose(999, 3000, lang) for lang in ("aa", "bb")]).coalesce(1)
+
+    def gain(partitions):
+        docs = documents(spark, texts).repartitionByRange(partitions, "doc_id")
+        model = fit_language_model(docs, LanguageModelSpec(first_tokens=10_000, lanes=4))
+        scores = score_documents(unseen, model)
+        return scores.selectExpr("sum(score - base_score) / sum(n_tokens)").first()[0]
+
+    # Knowing which of two languages a text is in is worth log10(2) for each word that is covered.
+    assert [gain(1), gain(16), gain(211)] == pytest.approx([0.8 * log10(2)] * 3, abs=0.03)
+
+
 def test_empty_tables_null_ids_and_repeated_rows(spark):
     model = fit_language_model(documents(spark, []))
     assert score_documents(documents(spark, []), model).collect() == []
