@@ -7,7 +7,9 @@ fitted on a bounded sample and has a bounded size; texts are then labelled where
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.selection import sample_excerpts
+from panelcast.llm.expressions import once
+from panelcast.llm.selection import hash_sample
 from panelcast.llm.words import (
     CHUNK_BYTES,
     chunks,
@@ -24,17 +27,21 @@ from panelcast.llm.words import (
     offsets_of,
     run_sums,
     split_words,
+    turns,
     utf8_bytes,
+    words_of,
 )
 from panelcast.operators.lookups import spare_name
+from panelcast.sources.scratch import checkpoint
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 256
 
 _LETTER = r"\p{L}"
 _PUNCTUATION = ".,;:!?()[]\"'"
 _GRAM_BYTES, _AFFIX_BYTES = (2, 3, 4), (2, 3, 4)
 _SLOT_BITS = 17
+# The sample is learned in shares of about this size, so that long texts need no more memory.
+SHARE_BYTES = 32 << 20
 # The 32-bit golden ratio, for multiplicative hashing.
 _GOLDEN = np.uint32(0x9E3779B1)
 
@@ -43,13 +50,15 @@ _GOLDEN = np.uint32(0x9E3779B1)
 class LanguageSpec:
     """How the model is fitted.
 
-    It sees at most ``docs_per_language`` labelled documents of each language, and an excerpt of at
-    most ``excerpt_chars`` of each. Every one of the ``steps`` learns from ``batch_words`` words of
-    code-switched text, spliced from runs of ``mean_run`` words on average.
+    It sees at most ``docs_per_language`` labelled documents of each language, and every word of
+    each. A step learns from ``batch_words`` words of code-switched text, spliced from runs of
+    ``mean_run`` words on average. A small sample is repeated to fill ``steps`` per four languages.
+
+    Each language takes 0.6 MB in every task, so more than ``max_languages`` are refused.
     """
 
     docs_per_language: int = 500
-    excerpt_chars: int = 1500
+    max_languages: int = 256
     lexicon_size: int = 20_000
     steps: int = 200
     batch_words: int = 1536
@@ -147,32 +156,37 @@ class LanguageTagger:
 def fit_language_tagger(docs: DataFrame, spec: LanguageSpec = LanguageSpec()) -> LanguageTagger:
     """Fit the model by Adagrad on the conditional likelihood, from ``text`` and ``lang``.
 
-    Rows with a null id or language, or without a letter, teach nothing. Repeated rows count once,
-    and other columns are ignored. Without usable rows, the model knows no language.
+    Rows with a null id or language, or without a letter, teach nothing. An id counts once, with its
+    smallest text, and other columns are ignored. Without usable rows, the model knows no language.
     """
-    labelled = docs.select("doc_id", "lang", "text").where(F.col("lang").isNotNull())
-    if labelled.select("lang").distinct().count() > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
-    sample = sample_excerpts(labelled, spec.docs_per_language, spec.excerpt_chars, ["lang"])
-    sample = sample.filter(pc.match_substring_regex(sample["text"], _LETTER))
-    words, lengths = split_words(sample["text"].combine_chunks().cast(pa.string()))
-    coded = sample["lang"].combine_chunks().dictionary_encode()
-    counts = pc.value_counts(_bare(words))
-    commonest = np.argsort(-counts.field("counts").to_numpy(), kind="stable")[: spec.lexicon_size]
-    labels = len(coded.dictionary)
+    labelled = docs.select("doc_id", "lang", "text").dropna().where(F.col("text").rlike(_LETTER))
+    usable = checkpoint(labelled.drop("text"))
+    languages = usable.select("lang").distinct().orderBy("lang").take(spec.max_languages + 1)
+    if len(languages) > spec.max_languages:
+        raise ValueError(f"lang has more values than max_languages, {spec.max_languages}")
+    chosen = F.broadcast(hash_sample(usable, spec.docs_per_language, ["lang"]))
+    texts = labelled.join(chosen, chosen.columns, "left_semi").groupBy(*chosen.columns)
+    passages = checkpoint(_passages(texts.agg(F.min("text").alias("text")), spec))
+    words = passages.select(F.explode(F.split(F.lower("passage"), " ")).alias("word"))
+    counts = words.groupBy(F.btrim("word", F.lit(_PUNCTUATION)).alias("word")).count()
+    lexicon = counts.orderBy(F.desc("count"), "word").limit(spec.lexicon_size).toArrow()["word"]
     tagger = LanguageTagger(
-        languages=tuple(coded.dictionary.to_pylist()),
-        lexicon=counts.field("values").take(commonest),
-        weights=np.zeros((labels, (1 << _SLOT_BITS) + len(commonest)), np.float32),
-        transitions=np.zeros((labels, labels), np.float32),
+        languages=tuple(row.lang for row in languages),
+        lexicon=lexicon.combine_chunks().cast(pa.string()),
+        weights=np.zeros((len(languages), (1 << _SLOT_BITS) + len(lexicon)), np.float32),
+        transitions=np.zeros((len(languages),) * 2, np.float32),
     )
-    if labels > 1:
-        _train(tagger, words, np.repeat(coded.indices.to_numpy(), lengths), spec)
+    if len(languages) > 1:
+        _train(tagger, _spliced_batches(passages, tagger.languages, spec), spec)
     return tagger
 
 
 def identify_languages(docs: DataFrame, tagger: LanguageTagger) -> DataFrame:
-    """Per input row: ``doc_id``, ``lang_pred`` and ``score``, from the text alone."""
+    """Per input row: ``doc_id``, and the ``lang_pred`` and ``score`` that the tagger predicts.
+
+    Only the text is an input, whole at any length. Repeated rows and null ids get their result like
+    any other, other columns are ignored, and no rows give none.
+    """
     found = docs.select("doc_id", tagger.predict(F.col("text")).alias("language"))
     return found.select("doc_id", "language.*")
 
@@ -262,32 +276,74 @@ def _features(words: pa.Array, lexicon: pa.Array) -> _Features:
     return _Features(by_byte, np.stack(by_word, dtype=np.intp), bounds)
 
 
-def _train(tagger: LanguageTagger, words: pa.Array, labels: np.ndarray, spec: LanguageSpec) -> None:
-    """Update the tagger's arrays in place. The words are grouped by their ascending labels."""
-    random, count = np.random.default_rng(spec.seed), len(tagger.languages)
-    sizes = np.bincount(labels)
-    firsts = offsets_of(sizes)
+def _passages(texts: DataFrame, spec: LanguageSpec) -> DataFrame:
+    """The texts cut into short passages, each with its ``lang`` and a random ``draw``."""
+
+    def cut(words: Column) -> Column:
+        length = F.lit(spec.sequence_words)
+        starts = F.sequence(F.lit(1), F.size(words), length)
+        return F.transform(starts, lambda at: F.concat_ws(" ", F.slice(words, at, length)))
+
+    pieces = F.posexplode(once(words_of(F.col("text")), cut)).alias("place", "passage")
+    draw = F.xxhash64("doc_id", "place").alias("draw")
+    return texts.select("doc_id", "lang", pieces).select("lang", draw, "passage")
+
+
+def _spliced_batches(
+    passages: DataFrame, languages: tuple[str, ...], spec: LanguageSpec
+) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """Code-switched text: a batch's distinct words, which one is at each place, and its language.
+
+    Every run takes the next words of a random language, so all languages weigh the same. A share
+    of the passages is done once each of its words has been taken.
+    """
+    random = np.random.default_rng(spec.seed)
+    size = spec.batch_words // spec.sequence_words * spec.sequence_words
+    shares = ceil(passages.agg(F.sum(F.octet_length("passage"))).first()[0] / SHARE_BYTES)
+    least_words = size * spec.steps * ceil(len(languages) / 4) / shares
+    for share in range(shares):
+        table = passages.where(F.pmod("draw", F.lit(shares)) == share).toArrow()
+        table = table.sort_by([("lang", "ascending"), ("draw", "ascending")])
+        words, lengths = split_words(table["passage"].combine_chunks().cast(pa.string()))
+        labels = np.repeat(pc.index_in(table["lang"], pa.array(languages)).to_numpy(), lengths)
+        sizes = np.bincount(labels, minlength=len(languages))
+        firsts, taken = offsets_of(sizes), np.zeros_like(sizes)
+        while (taken < sizes).any() or 0 < taken.sum() < least_words:
+            run = np.cumsum(random.random(size) < 1 / spec.mean_run)
+            truth = random.choice(np.flatnonzero(sizes), run[-1] + 1)[run]
+            order, places = np.argsort(truth, kind="stable"), taken[truth]
+            places[order] += turns(truth[order])
+            taken += np.bincount(truth, minlength=len(languages))
+            distinct, codes = np.unique(firsts[truth] + places % sizes[truth], return_inverse=True)
+            yield words.take(distinct), codes, truth
+
+
+def _train(
+    tagger: LanguageTagger,
+    batches: Iterable[tuple[pa.Array, np.ndarray, np.ndarray]],
+    spec: LanguageSpec,
+) -> None:
+    """Update the tagger's arrays in place."""
     lengths = np.full(spec.batch_words // spec.sequence_words, spec.sequence_words)
-    position = np.arange(lengths.sum())
-    follows = position % spec.sequence_words > 0
+    follows = np.flatnonzero(np.arange(lengths.sum()) % spec.sequence_words)
     squares = [np.full_like(values, 1.0) for values in (tagger.weights, tagger.transitions)]
-    for _ in range(spec.steps * -(-count // 4)):
-        run = np.cumsum(random.random(len(position)) < 1 / spec.mean_run)
-        truth = random.integers(count, size=run[-1] + 1)[run]
-        within = (random.integers(1 << 40, size=run[-1] + 1)[run] + position) % sizes[truth]
-        features = _features(words.take(firsts[truth] + within), tagger.lexicon)
+    for words, codes, truth in batches:
+        features = _features(words, tagger.lexicon)
         errors, surplus = forward_backward(
-            tagger._potentials(features), position, lengths, np.exp(tagger.transitions), True
+            tagger._potentials(features), codes, lengths, np.exp(tagger.transitions), True
         )
-        errors[position, truth] -= 1
-        np.subtract.at(surplus, (truth[position[follows] - 1], truth[follows]), 1)
+        errors[np.arange(len(truth)), truth] -= 1
+        np.subtract.at(surplus, (truth[follows - 1], truth[follows]), 1)
 
-        by_byte = np.repeat(position, np.diff(features.bounds))
-        owners = [by_byte] * len(features.by_byte) + [position] * len(features.by_word)
+        by_word = np.arange(len(words))
+        by_byte = np.repeat(by_word, np.diff(features.bounds))
+        owners = [by_byte] * len(features.by_byte) + [by_word] * len(features.by_word)
         used = np.concatenate([features.by_byte.ravel(), features.by_word.ravel()])
         owners = np.concatenate(owners)[used > 0]
-        touched, index = np.unique(used[used > 0], return_inverse=True)
-        gradient = np.stack([np.bincount(index, error[owners]) for error in errors.T])
+        coded = pa.array(used[used > 0]).dictionary_encode()
+        touched, index = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
+        of_words = (np.bincount(codes, error) for error in errors.T)
+        gradient = np.stack([np.bincount(index, error[owners]) for error in of_words])
         squares[0][:, touched] += gradient**2
         tagger.weights[:, touched] -= spec.learning_rate * gradient / squares[0][:, touched] ** 0.5
         squares[1] += surplus**2

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.expressions import once
-from panelcast.llm.selection import without_ids
+from panelcast.llm.selection import by_keys, row_key
 from panelcast.llm.shrinkage import Beta, overall_rate, prior_strength
 from panelcast.llm.words import WORD, words_of
 from panelcast.operators.lookups import Lookup
@@ -47,11 +47,22 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     n log n steps. Documents with a null host are judged by their text alone. Repeated rows count
     each time, a rate equal to its limit passes, other columns are ignored, and no rows give none.
     """
+    return _judged(docs, rules)
+
+
+def filter_by_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+    """The rows that ``judge_quality`` keeps, with all their columns, whatever ids they share."""
+    key = row_key("text", rules.host_col)
+    rejected = _judged(docs, rules, key.alias("key")).where(~F.col("kept"))
+    return by_keys(docs, key, rejected, "left_anti")
+
+
+def _judged(docs: DataFrame, rules: QualityRules, *carried: Column) -> DataFrame:
     measures = text_measures(F.col("text"), rules.window)
     host = F.col(rules.host_col).alias("host")
     words, repeats = F.col("n_words"), F.col("n_repeat_words")
     failed = (words < rules.min_words) | (100 * repeats > rules.max_repeat_percent * words)
-    measured = docs.select("doc_id", host, F.inline(F.array(measures)))
+    measured = docs.select("doc_id", *carried, host, F.inline(F.array(measures)))
     measured = checkpoint(measured.withColumn("base_failed", failed))
     judged = Lookup.of(_host_verdicts(measured, rules)).attach(measured, ["host"], ["doc_id"])
     blocked = F.coalesce("host_blocked", F.lit(False))
@@ -64,11 +75,6 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     )
 
 
-def filter_by_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """The rows, with all their columns, of the ids that ``judge_quality`` nowhere rejects."""
-    return without_ids(docs, judge_quality(docs, rules).where(~F.col("kept")))
-
-
 def text_measures(text: Column, window: int) -> Column:
     """A struct of counts of a whole text.
 

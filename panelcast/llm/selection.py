@@ -1,47 +1,45 @@
-"""Choosing documents by their ids, so that texts are moved as little as possible."""
+"""Choosing documents by short keys, so that texts are moved as little as possible."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.operators.lookups import size_checked, spare_name
 from panelcast.operators.ordering import top_k
 
 
-def without_ids(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` isn't among the rejected; null counts as one more id."""
-    name = spare_name(docs, "rejected")
-    ids = size_checked(rejected.select(F.col("doc_id").alias(name)).distinct())
-    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col(name)), "left_anti")
+def row_key(*content: str) -> Column:
+    """A document's id with a hash of each content column, to tell apart rows that share an id.
+
+    Keys sort by id, with null last, and then by those hashes.
+    """
+    hashes = [F.xxhash64(name).alias(f"hash_{place}") for place, name in enumerate(content)]
+    return F.struct(F.isnull("doc_id").alias("no_id"), F.col("doc_id"), *hashes)
+
+
+def by_keys(docs: DataFrame, key: Column, listed: DataFrame, how: str) -> DataFrame:
+    """The documents whose key is ('left_semi') or isn't ('left_anti') a ``key`` of the listed."""
+    name = spare_name(docs, "listed")
+    keys = size_checked(listed.select(F.col("key").alias(name)).distinct())
+    return docs.join(keys, key == F.col(name), how)
 
 
 def hash_sample(rows: DataFrame, size: int, by: Sequence[str] = ()) -> DataFrame:
     """Of each group, the ``size`` distinct rows with the smallest hashes of a non-null ``doc_id``.
 
-    A group's count says how small such a hash must be, with room to spare. So however many tasks
-    hold a group, only about twice ``size`` of its rows are brought together.
+    A group's number of distinct ids says how small such a hash must be, with room to spare. So
+    however many tasks hold a group, and however often a row is repeated, only about twice ``size``
+    of its rows are brought together.
     """
     draw, rows = F.xxhash64("doc_id"), rows.dropna(subset="doc_id")
     grouped = rows.withColumn("_group", F.struct(F.lit(0), *by))
-    counts = size_checked(grouped.groupBy("_group").agg(F.count("*").alias("_rows")))
-    is_small = draw / 2.0**64 + 0.5 <= (2 * size + 100) / F.col("_rows")
-    few = grouped.join(counts, "_group").where(is_small).distinct()
-    return top_k(few, ["_group"], [draw, "doc_id"], size, "_place").select(*rows.columns)
-
-
-def sample_excerpts(docs: DataFrame, size: int, chars: int, by: Sequence[str] = ()) -> pa.Table:
-    """A ``hash_sample`` to fit a model on: the ``by`` columns and ``text``, in a fixed order.
-
-    A text of over ``chars`` characters gives that many, from a place chosen by its id's hash.
-    """
-    draw, chosen = F.xxhash64("doc_id"), hash_sample(docs.select("doc_id", *by), size, by)
-    places = F.greatest(F.length("text") - chars + 1, F.lit(1))
-    excerpt = F.substr("text", F.pmod(draw, places).cast("int") + 1, F.lit(chars))
-    sample = docs.join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_semi")
-    excerpts = sample.groupBy("doc_id", *by).agg(F.min(excerpt).alias("text"))
-    table = excerpts.withColumn("draw", draw).toArrow()
-    return table.sort_by([(name, "ascending") for name in (*by, "draw")]).select([*by, "text"])
+    ids = F.approx_count_distinct("doc_id").alias("_ids")
+    is_small = draw / 2.0**64 + 0.5 <= (2 * size + 100) / F.col("_ids")
+    few = grouped.join(size_checked(grouped.groupBy("_group").agg(ids)), "_group").where(is_small)
+    few = few.select(*rows.columns).distinct()
+    if not by:
+        return few.orderBy(draw, "doc_id").limit(size)
+    return top_k(few, by, [draw, "doc_id"], size, "_place").drop("_place")

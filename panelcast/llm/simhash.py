@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from panelcast.llm.components import LINKS, LocalForest, connected_components
-from panelcast.llm.selection import without_ids
+from panelcast.llm.selection import by_keys, row_key
 from panelcast.llm.words import chunks, limit_batches
-from panelcast.operators.lookups import Lookup, size_checked, spare_name
+from panelcast.operators.lookups import Lookup
 from panelcast.sources.scratch import checkpoint
 
 BITS = 64
@@ -65,10 +65,7 @@ def simhash_groups(docs: DataFrame, spec: SimHashSpec = SimHashSpec()) -> DataFr
     like any other. Repeated rows are copies of each other. A null id links like any other but is
     never the smallest. Other columns are ignored, and no rows give none.
     """
-    prints = checkpoint(docs.select("doc_id", fingerprint(F.col("text"), spec).alias("node")))
-    roots = connected_components(near_links(checkpoint(prints.select("node").distinct()), spec))
-    rooted = roots.attach(prints, ["node"], ["doc_id"])
-    rooted = rooted.withColumn("root", F.coalesce("root", "node"))
+    rooted = _with_roots(docs, F.col("doc_id"), "doc_id", spec)
     groups = rooted.groupBy("root").agg(F.min("doc_id").alias("first"), F.count("*").alias("size"))
     grouped = Lookup.of(groups.where(F.col("size") > 1)).attach(rooted, ["root"], ["doc_id"])
     return grouped.select(
@@ -82,18 +79,30 @@ def simhash_groups(docs: DataFrame, spec: SimHashSpec = SimHashSpec()) -> DataFr
 def drop_near_copies(docs: DataFrame, spec: SimHashSpec = SimHashSpec()) -> DataFrame:
     """One row of each group of ``simhash_groups``, that of its smallest id, with all columns.
 
-    Rows that share an id are taken for one document, so only one of them can stay.
+    Different texts under one id, or under null ids, are different documents. Among such rows of a
+    group the hash of the text decides, and then the other columns, so row order never does.
     """
-    first = F.bool_or(F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("first")
-    ids = simhash_groups(docs, spec).groupBy("doc_id").agg(first, F.count("*").alias("rows"))
-    surplus = checkpoint(ids.where(~F.col("first") | (F.col("rows") > 1)))
-    name = spare_name(docs, "repeated")
-    repeated = surplus.where("first").select(F.col("doc_id").alias(name))
-    kept = without_ids(docs, surplus)
-    if repeated.count() == 0:
+    key = row_key("text")
+    rooted = _with_roots(docs, key, "key", spec)
+    groups = rooted.groupBy("root").agg(F.min("key").alias("first"), F.count("*").alias("size"))
+    shared = Lookup.of(groups.where("size > 1")).attach(rooted, ["root"], ["key"]).where("size > 1")
+    keys = shared.groupBy("key", (F.col("key") == F.col("first")).alias("stays")).count()
+    surplus = checkpoint(keys.where(~F.col("stays") | (F.col("count") > 1)))
+    kept, repeated = by_keys(docs, key, surplus, "left_anti"), surplus.where("stays")
+    if repeated.isEmpty():
         return kept
-    twins = docs.join(size_checked(repeated), F.col("doc_id").eqNullSafe(F.col(name)), "left_semi")
-    return kept.union(twins.dropDuplicates(["doc_id"]))
+    row = F.struct(*(docs[f"`{name}`"] for name in docs.columns))
+    twins = by_keys(docs, key, repeated, "left_semi").groupBy(key)
+    chosen = twins.agg(F.min_by(row, F.xxhash64(F.to_json(row))).alias("row"))
+    return kept.union(chosen.select("row.*"))
+
+
+def _with_roots(docs: DataFrame, identity: Column, name: str, spec: SimHashSpec) -> DataFrame:
+    """Per row: its identity as ``name``, its fingerprint as ``node``, and that of its ``root``."""
+    node = fingerprint(F.col("text"), spec).alias("node")
+    prints = checkpoint(docs.select(identity.alias(name), node))
+    roots = connected_components(near_links(checkpoint(prints.select("node").distinct()), spec))
+    return roots.attach(prints, ["node"], [name]).withColumn("root", F.coalesce("root", "node"))
 
 
 def fingerprint(text: Column, spec: SimHashSpec = SimHashSpec()) -> Column:

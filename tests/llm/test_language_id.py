@@ -1,12 +1,15 @@
 """The word tagger: forward-backward against enumeration, and accuracy on unseen text."""
 
+from dataclasses import replace
 from itertools import product
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from panelcast.llm import language_id
 from panelcast.llm.language_id import (
+    LanguageSpec,
     filter_by_language,
     fit_language_tagger,
     forward_backward,
@@ -16,11 +19,69 @@ from tests.llm.corpus import DOCUMENTS, SYLLABLES, documents, prose, with_clashi
 
 
 @pytest.fixture(scope="module")
-def tagger(spark):
+def labelled(spark):
     rows = [(n, prose(n, 80, lang), lang, None) for n, lang in enumerate([*SYLLABLES] * 10)]
     odd = [(90, None, "aa", None), (91, "12 ?", "zz", None), (92, "x", None, None), rows[0]]
-    docs = spark.createDataFrame([*rows, *odd, (None, "y", "yy", None)], DOCUMENTS)
-    return fit_language_tagger(with_clashing_columns(docs))
+    return spark.createDataFrame([*rows, *odd, (None, "y", "yy", None)], DOCUMENTS)
+
+
+@pytest.fixture(scope="module")
+def tagger(labelled):
+    return fit_language_tagger(with_clashing_columns(labelled))
+
+
+def plain_slots(word, lexicon):
+    """The weight slots of a word's n-grams, prefixes, suffixes and lexicon entry."""
+
+    def slot(piece, kind):
+        mixed = int.from_bytes(piece.rjust(4, b"\0"), "little") * 0x9E3779B1 + 8 * kind + len(piece)
+        return (mixed % 2**32 ^ mixed % 2**32 >> 15) * 0x9E3779B1 % 2**32 >> 15
+
+    bare = word.lower().strip(".,;:!?()[]\"'")
+    data, padded = bare.encode(), f" {bare} ".encode()
+    slots = [2**17 + lexicon.index(bare)] if bare in lexicon else []
+    for size in (2, 3, 4):
+        slots += [slot(padded[at : at + size], 0) for at in range(len(padded) - size + 1)]
+        slots += [slot(data[:size], 1), slot(data[-size:], 2)] * (len(data) >= size)
+    return slots
+
+
+def test_document_scores_equal_enumerating_all_labellings_of_plain_features(spark, tagger):
+    # Weakened weights leave the words in doubt, so that every feature shows in the score.
+    unsure = replace(tagger, weights=tagger.weights / 10)
+    texts = ["Kato, BRÉUG 42 ça x (senho)", "olf", "mi ixt ru wyd"]
+    lexicon = tagger.lexicon.tolist()
+    for text, row in zip(texts, identify_languages(documents(spark, texts), unsure).collect()):
+        words = text.split()
+        evidence = np.array([unsure.weights[:, plain_slots(w, lexicon)].sum(1) for w in words])
+        paths = np.array(list(product(range(2), repeat=len(words))))
+        odds = evidence[range(len(words)), paths].sum(axis=1)
+        odds = np.exp(odds + unsure.transitions[paths[:, :-1], paths[:, 1:]].sum(axis=1))
+        second = np.average(paths[:, [word != "42" for word in words]].mean(axis=1), weights=odds)
+        assert row.lang_pred == ("bb" if second > 0.5 else "aa")
+        assert row.score == pytest.approx(max(second, 1 - second), abs=1e-5) and row.score < 0.99
+
+
+def test_a_tie_goes_to_the_first_language(spark, tagger):
+    blank = replace(tagger, weights=tagger.weights * 0, transitions=tagger.transitions * 0)
+    assert identify_languages(documents(spark, ["olf ug"]), blank).collect() == [(0, "aa", 0.5)]
+
+
+def test_a_million_copies_of_a_row_leave_the_tagger_unchanged(spark, labelled, tagger):
+    copies = spark.range(1_000_000).select(*map(F.lit, labelled.where("lang = 'bb'").first()))
+    flooded = fit_language_tagger(labelled.union(copies))
+    assert flooded.languages == tagger.languages and (flooded.weights == tagger.weights).all()
+
+
+def test_every_word_of_a_long_text_is_learned_even_in_shares(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "SHARE_BYTES", 20_000)
+    rows = [(1, " ".join(f"w{n}" for n in range(9000)), "aa", None), (2, "語" * 9000, "bb", None)]
+    rows += [(n, "12 ?", "bb", None) for n in range(3, 300)]
+    spec = LanguageSpec(docs_per_language=1, steps=1)
+    fitted = fit_language_tagger(spark.createDataFrame(rows, DOCUMENTS), spec)
+    assert len(fitted.lexicon) == 9001 and fitted.weights[:, 2**17 :].any(axis=0).all()
+    with pytest.raises(ValueError, match="max_languages"):
+        fit_language_tagger(spark.createDataFrame(rows, DOCUMENTS), LanguageSpec(max_languages=1))
 
 
 def test_forward_backward_equals_enumerating_all_labellings():

@@ -70,3 +70,43 @@ def test_without_labels_every_text_scores_a_half(spark):
     model = fit_quality_model(docs, spark.createDataFrame([], LABELS))
     assert classify_quality(docs, model).collect() == [(None, 0.5, 1)] * 2
     assert classify_quality(docs.limit(0), model).collect() == []
+
+
+def plain_split(rows, values, gradients, curvatures):
+    """The rows on either side of the best cut through their values, by trying every one."""
+
+    def gain(side):
+        return gradients[side].sum() ** 2 / (curvatures[side].sum() + 1)
+
+    cuts = [(rows[values[rows] <= cut], rows[values[rows] > cut]) for cut in np.unique(values)]
+    allowed = [sides for sides in cuts[:-1] if min(map(len, sides)) >= 3] + cuts[-1:]
+    return max(allowed, key=lambda sides: sum(map(gain, sides)))
+
+
+def test_single_tables_equal_plain_cyclic_boosting():
+    rng = np.random.default_rng(4)
+    features = rng.integers(0, 9, (300, 3)).astype(float)
+    labels = 1.0 * (np.sin(features[:, 0]) + features[:, 1] / 4 + rng.normal(size=300) > 1)
+    odds = np.full(300, np.log((labels.sum() + 0.5) / (300.5 - labels.sum())))
+    for values in [*features.T] * 8:
+        chances = 1 / (1 + np.exp(-odds))
+        slopes = (labels - chances, chances * (1 - chances))
+        for half in plain_split(np.arange(300), values, *slopes):
+            for leaf in plain_split(half, values, *slopes):
+                odds[leaf] += 0.3 * slopes[0][leaf].sum() / (slopes[1][leaf].sum() + 1)
+    model = boost(features, labels, AdditiveSpec(pairs=0, cycles=8, learning_rate=0.3))
+    np.testing.assert_allclose(model.probabilities(features), 1 / (1 + np.exp(-odds)))
+
+
+def test_scores_equal_reading_every_table_one_by_one(spark):
+    texts = [*map(made_up_text, range(80))]
+    features = text_features(pa.array(texts))
+    model = boost(features[:60], np.arange(60) % 3 % 2.0, AdditiveSpec(cycles=5))
+    assert sum(len(term) == 2 for term in model.tables) == 6
+    for row, values in zip(classify_quality(documents(spark, texts), model).collect(), features):
+        bins = [sum(edge < value for edge in edges) for edges, value in zip(model.edges, values)]
+        odds = model.intercept + sum(
+            table[tuple(bins[feature] // (4 if len(term) == 2 else 1) for feature in term)]
+            for term, table in model.tables.items()
+        )
+        assert row.score == pytest.approx(1 / (1 + np.exp(-odds)))

@@ -4,7 +4,17 @@ import random
 import re
 from collections import Counter
 
-from panelcast.llm.quality_rules import filter_by_quality, judge_quality, text_measures
+import pytest
+from pyspark.sql import functions as F
+
+from panelcast.llm.quality_rules import (
+    QualityRules,
+    filter_by_quality,
+    judge_quality,
+    text_measures,
+)
+from panelcast.llm.shrinkage import Beta
+from tests.llm import beta
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, prose, with_clashing_columns, words_of
 
 
@@ -41,6 +51,30 @@ def test_only_a_host_with_enough_failures_loses_its_sound_texts(spark, either_jo
     assert kept.columns == docs.columns and sorted(row.doc_id for row in kept.collect()) == sound
 
 
+def test_host_verdicts_equal_a_plain_posterior(spark):
+    tallies = {f"site{n}": (bad, 20) for n, bad in enumerate([0, 1, 2, 2, 5, 9, 12, 17, 20])}
+    tallies |= {"tiny": (2, 2), "large": (130, 200)}
+    rows = [
+        (None, "few" if n < bad else prose(n, 12), None, host)
+        for host, (bad, seen) in tallies.items()
+        for n in range(seen)
+    ]
+    judged = judge_quality(spark.createDataFrame(rows, DOCUMENTS))
+    found = {row.host: row for row in judged.collect()}
+    for host, tally in tallies.items():
+        shapes = beta.updated(beta.prior(tallies.values()), tally)
+        assert found[host].host_failure_rate == pytest.approx(shapes[0] / shapes.sum())
+        assert found[host].host_blocked == (beta.lower_bound(shapes) > 0.5)
+    assert sum(row.host_blocked for row in found.values()) == 3
+
+
+def test_a_bound_equal_to_its_limit_passes(spark, monkeypatch):
+    monkeypatch.setattr(Beta, "lower_bound", lambda rate, confidence: F.lit(0.25))
+    docs = documents(spark, [prose(1, 20)])
+    verdicts = (judge_quality(docs, QualityRules(max_host_rate=limit)) for limit in (0.25, 0.2499))
+    assert [judged.first().kept for judged in verdicts] == [True, False]
+
+
 def test_repeated_rows_null_ids_and_no_rows(spark):
     rows = [(1, prose(1, 20), None, None)] * 2 + [(None, None, None, None)]
     assert filter_by_quality(spark.createDataFrame(rows, DOCUMENTS)).collect() == rows[:2]

@@ -2,8 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from panelcast.llm.selection import hash_sample, sample_excerpts
-from tests.llm.corpus import documents, prose
+from panelcast.llm.selection import hash_sample
 
 
 def test_each_group_gives_its_rows_with_the_smallest_hashes(spark):
@@ -14,7 +13,9 @@ def test_each_group_gives_its_rows_with_the_smallest_hashes(spark):
     assert len(drawn) == 27 and set(drawn) == expected
 
 
-def test_excerpts_come_from_anywhere_in_a_text(spark):
-    text = prose(1, 500)
-    excerpts = sample_excerpts(documents(spark, [text] * 30), 10, 50)["text"].to_pylist()
-    assert len(set(excerpts)) == 10 and all(len(part) == 50 and part in text for part in excerpts)
+def test_a_much_repeated_row_changes_no_sample_and_no_window_ranks_it(spark, capsys):
+    rows = spark.range(3000).selectExpr("id AS doc_id")
+    drawn = hash_sample(rows.union(spark.range(1_000_000).selectExpr("7L")), 2000)
+    assert drawn.collect() == rows.orderBy(F.xxhash64("doc_id")).take(2000)
+    drawn.explain()
+    assert "Window" not in capsys.readouterr().out

@@ -82,5 +82,17 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert sorted((row.doc_id for row in kept.collect()), key=str) == [1, 5, 7, None]
 
 
+def test_unrelated_texts_under_one_id_or_none_stay_in_any_row_order(spark, either_join):
+    a, b, c, d, e = (prose(name, 50) for name in "abcde")
+    given = [(1, a, "x"), (2, a, "x"), (2, b, "x"), (None, c, "x"), (None, d, "x"), (None, a, "x")]
+    given += [(3, e, "x"), (3, e, "y"), (3, f"{e} ", "x"), (3, f"{e} ", "y")]
+    schema = "doc_id long, text string, `a.b` string"
+    tables = (spark.createDataFrame(rows, schema).coalesce(1) for rows in (given, given[::-1]))
+    kept = [set(drop_near_copies(docs).collect()) for docs in tables]
+    assert kept[0] == kept[1] and len(kept[0]) == 5
+    expected = {(1, a), (2, b), (None, c), (None, d), (3, e)}
+    assert {(row.doc_id, row.text.strip()) for row in kept[0]} == expected
+
+
 def test_no_documents_give_no_groups(spark):
     assert simhash_groups(documents(spark, [])).collect() == []
