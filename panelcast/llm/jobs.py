@@ -15,7 +15,7 @@ from panelcast.llm.embedding_dedup import ProjectionSpec, embedding_groups
 from panelcast.llm.hard_negatives import mine_hard_negatives
 from panelcast.llm.language_id import fit_language_tagger, identify_languages
 from panelcast.llm.language_model import fit_language_model, score_documents
-from panelcast.llm.mixing import MixSpec, document_sizes, emit_copies, source_rates
+from panelcast.llm.mixing import MixSpec, taken_words
 from panelcast.llm.packing import pack_documents
 from panelcast.llm.quality_classifier import classify_quality, fit_quality_model
 from panelcast.llm.quality_rules import judge_quality
@@ -57,11 +57,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix the documents by ``STANDARD_MIX``, and report the words that are taken from each."""
-    sizes = document_sizes(read(spark, data_dir, "documents"))
-    emitted = emit_copies(sizes, source_rates(sizes, STANDARD_MIX), "mix", keep_all=True)
-    columns = ["doc_id", "size", "mix.source_size", "mix.target"]
-    taken = (F.count("mix.copy") * F.col("size")).alias("taken")
-    return emitted.groupBy("row", *columns).agg(taken).drop("row")
+    return taken_words(read(spark, data_dir, "documents"), STANDARD_MIX)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +94,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Archive the pages, by default in a new shared folder, and report what is read back.
 
-    Fresh archives must be sound, so any quarantined bytes fail the job.
+    Pages of any length come back whole. Fresh archives must be sound, so a gap fails the job.
     """
     folder = folder or files.under(shared_root(spark), f"archives-{uuid4().hex}")
     write_archives(read(spark, data_dir, "pages"), folder, dt.datetime.now(dt.timezone.utc))

@@ -20,80 +20,85 @@ class MixSpec:
 
     ``weights`` maps sources to weights, with 0 for any other source. Or it is a sequence that is
     dealt, repeating, to the sources in code point order, null last. The sources share ``budget``
-    times all words, but none gets over ``max_repeats`` times its own. A source of any size uses
-    whichever of ``draws`` hash seeds brings it closest to its target. Only with a single draw is
-    each document's chance of the extra copy exactly the fraction of its source's rate.
+    times all words, but none gets over ``max_repeats`` times its own.
     """
 
     weights: Mapping[str | None, float] | Sequence[float]
     budget: float = 1.0
     max_repeats: float = 2.0
-    draws: int = 1024
     seed: int = 42
 
     def __post_init__(self) -> None:
         weights = self.weights.values() if isinstance(self.weights, Mapping) else self.weights
-        if not self.weights or min(*weights, self.budget, self.max_repeats, self.draws - 1) < 0:
-            raise ValueError(f"{self} needs weights, a draw and no negative values")
+        if not self.weights or min(*weights, self.budget, self.max_repeats) < 0:
+            raise ValueError(f"{self} needs weights and no negative values")
 
 
 def mix_sources(docs: DataFrame, spec: MixSpec) -> DataFrame:
     """The input rows, with all their columns, each as often as the mix takes it.
 
     A document is emitted floor(rate) times, and once more if its id's hash falls below the
-    fraction of its source's rate. Reruns agree however the input is partitioned.
+    fraction of its source's rate. So a source meets its target on average, and the more closely
+    the more documents it has. Reruns agree however the input is partitioned.
 
     Null is a source like any other. A null or empty text has size 0 and follows its source's rate;
     a source without words is left out. Long texts are counted and emitted whole. Rows with equal
-    or null ids all count, and share their draw. No rows give none.
+    ids all count and share their draw; without an id, the text is hashed. Sources of equal weight
+    and size get equal rates, and a hash that equals the fraction adds no copy. No rows give none.
     """
     mix = spare_name(docs, "mix")
-    return emit_copies(docs, source_rates(document_sizes(docs), spec), mix).drop(mix)
+    return emit_copies(docs, source_rates(document_sizes(docs), spec), mix, _draw(spec)).drop(mix)
 
 
-def document_sizes(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``source``, the ``size`` in words and a unique ``row`` number, computed once."""
-    size, row = word_count(F.col("text")), F.monotonically_increasing_id()
-    return checkpoint(docs.select("doc_id", "source", size.alias("size"), row.alias("row")))
+def taken_words(docs: DataFrame, spec: MixSpec) -> DataFrame:
+    """Per input row: ``doc_id``, ``size``, ``source_size``, ``target`` and the words ``taken``.
+
+    These are the words of all copies that ``mix_sources`` emits of the row.
+    """
+    row = F.monotonically_increasing_id().alias("row")
+    sizes = document_sizes(docs, _draw(spec).alias("draw"), row)
+    emitted = emit_copies(sizes, source_rates(sizes, spec), "mix", F.col("draw"), keep_all=True)
+    columns = ["doc_id", "size", "mix.source_size", "mix.target"]
+    taken = (F.count("mix.copy") * F.col("size")).alias("taken")
+    return emitted.groupBy("row", *columns).agg(taken).drop("row")
+
+
+def document_sizes(docs: DataFrame, *carried: Column) -> DataFrame:
+    """``doc_id``, ``source`` and the ``size`` in words, computed once."""
+    size = word_count(F.col("text")).alias("size")
+    return checkpoint(docs.select("doc_id", "source", size, *carried))
 
 
 def source_rates(sizes: DataFrame, spec: MixSpec) -> DataFrame:
-    """Per ``source``: ``source_size``, ``target`` words, repetition ``rate`` and hash ``seed``."""
+    """Per ``source``: ``source_size``, ``target`` words and the repetition ``rate``."""
     totals = checkpoint(sizes.groupBy("source").agg(F.sum("size").alias("source_size")))
     weighted = _with_weights(totals, spec.weights)
     size, target = F.col("source_size"), _target(weighted, spec)
     rate = F.coalesce(F.try_divide(target, size), F.lit(0.0))
-    rates = weighted.select("source", size, target.alias("target"), rate.alias("rate"))
-
-    seed = F.explode(F.sequence(F.lit(spec.seed), F.lit(spec.seed + spec.draws - 1)))
-    figures = ["source", "source_size", "target", "rate"]
-    taken = F.sum(F.col("size") * _copies(F.col("rate"), F.col("seed")))
-    return (
-        _attach(sizes, rates, "plan")
-        .select("doc_id", "size", "source", "plan.*", seed.alias("seed"))
-        .groupBy(*figures, "seed")
-        .agg(F.abs(taken - F.col("target")).alias("miss"))
-        .groupBy(*figures)
-        .agg(F.min_by("seed", F.struct("miss", "seed")).alias("seed"))
-    )
-
-
-def emit_copies(rows: DataFrame, rates: DataFrame, name: str, keep_all: bool = False) -> DataFrame:
+    return weighted.select("source", size, target.alias("target"), rate.alias("rate"))
+
+
+def emit_copies(
+    rows: DataFrame, rates: DataFrame, name: str, draw: Column, keep_all: bool = False
+) -> DataFrame:
     """One row per copy, with a struct ``name`` of its source's figures and its ``copy`` number.
 
     With ``keep_all``, a document that the mix leaves out gives one row whose ``copy`` is null.
     """
     plan, copy = F.col(name), spare_name(rows, "copy")
-    copies = _copies(plan["rate"], plan["seed"])
+    whole = F.floor(plan["rate"])
+    copies = whole + (draw < plan["rate"] - whole).cast("long")
     numbers = F.when(copies > 0, F.sequence(F.lit(0), copies - 1))
     explode = F.explode_outer if keep_all else F.explode
     emitted = _attach(rows, rates, name).withColumn(copy, explode(numbers))
     return emitted.withColumn(name, plan.withField("copy", F.col(copy))).drop(copy)
 
 
-def _copies(rate: Column, seed: Column) -> Column:
-    bits = F.shiftrightunsigned(F.xxhash64(F.col("doc_id"), seed.cast("long")), 11)
-    return F.floor(rate) + (bits / float(1 << 53) < rate - F.floor(rate)).cast("long")
+def _draw(spec: MixSpec) -> Column:
+    """A number from 0 to below 1 for each document."""
+    text = F.when(F.isnull("doc_id"), F.col("text"))
+    hashed = F.xxhash64("doc_id", text, F.lit(spec.seed).cast("long"))
+    return F.shiftrightunsigned(hashed, 11) / float(1 << 53)
 
 
 def _attach(rows: DataFrame, per_source: DataFrame, name: str) -> DataFrame:

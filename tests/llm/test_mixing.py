@@ -1,11 +1,12 @@
 """Mixing sources: targets worked by hand, and the copies that reach them."""
 
+import struct
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
-from panelcast.llm.mixing import MixSpec, document_sizes, emit_copies, mix_sources, source_rates
+from panelcast.llm.mixing import MixSpec, document_sizes, mix_sources, source_rates, taken_words
 from tests.llm.corpus import DOCUMENTS, documents, with_clashing_columns
 
 CYCLE = MixSpec(weights=(5, 2, 1), budget=1.5)
@@ -18,6 +19,12 @@ def corpus(spark, sizes):
     return spark.createDataFrame(rows, DOCUMENTS)
 
 
+def plain_copies(doc_id, rate, seed=42):
+    of_id = xxh64_intdigest(struct.pack("<q", doc_id), 42)
+    hashed = xxh64_intdigest(struct.pack("<q", seed), of_id)
+    return int(rate) + (hashed / 2**64 < rate % 1)
+
+
 def test_excess_is_reshared_until_no_source_is_above_its_ceiling(spark):
     # Weights 5, 2, 1, 5 share 15,000 words. B and null fill up at once; of the remaining 12,000,
     # the second would get 8,000, so it fills up too and leaves 6,000.
@@ -36,22 +43,25 @@ def test_copies_are_the_floor_of_the_rate_or_one_more(spark, either_join):
     copies = Counter((row.source, row.doc_id) for row in mixed.collect())
     for source, allowed, target in (("a", {2, 3}, 540), (None, {1}, 60), ("unwanted", set(), 0)):
         own = [count for key, count in copies.items() if key[0] == source]
-        assert set(own) == allowed and sum(own) == pytest.approx(target, abs=1)
+        # 200 draws with a chance of 0.3 or 0.7 have a deviation of 6.5.
+        assert set(own) == allowed and sum(own) == pytest.approx(target, abs=3 * 6.5)
+    rates = {"a": (range(200), 2.7), None: (range(200, 400), 0.3)}
+    plain = {(name, n): plain_copies(n, rate) for name, (ids, rate) in rates.items() for n in ids}
+    assert copies == Counter(plain)
     again = mix_sources(docs.repartition(5), spec).collect()
     assert Counter((row.source, row.doc_id) for row in again) == copies
 
 
-def test_a_large_source_tries_every_seed_too(spark):
-    sizes = spark.range(300_000).selectExpr("id AS doc_id", "'a' AS source", "1L AS size")
-    spec = MixSpec((1,), budget=1.5, draws=6)
-    rates = source_rates(sizes, spec).localCheckpoint()
-
-    def miss(seed):
-        copies = emit_copies(sizes, rates.withColumn("seed", F.lit(seed)), "mix")
-        return abs(copies.count() - 450_000)
-
-    best = min(range(spec.seed, spec.seed + spec.draws), key=miss)
-    assert rates.first().seed == best != spec.seed
+def test_long_short_and_nameless_documents_get_the_extra_copy_equally_often(spark):
+    docs = spark.range(9000).selectExpr(
+        "if(id % 3 = 2, NULL, id) AS doc_id",
+        "string(id) || repeat(' word', array(99, 0, 1)[int(id % 3)]) AS text",
+        "string(id div 9) AS source",
+    )
+    taken = taken_words(docs, MixSpec((1,), budget=1.3))
+    means = dict(taken.selectExpr("size", "taken / size AS n").groupBy("size").avg("n").collect())
+    deviation = (0.3 * 0.7 / 3000) ** 0.5
+    assert means == pytest.approx({1: 1.3, 2: 1.3, 100: 1.3}, abs=3.5 * deviation)
 
 
 def test_odd_rows(spark):
@@ -59,10 +69,17 @@ def test_odd_rows(spark):
     rows += [(None, "x\ty " * 50_000, None, "a")] * 2
     mixed = mix_sources(spark.createDataFrame(rows, DOCUMENTS), MixSpec((1,), budget=5))
     assert Counter(row.doc_id for row in mixed.collect()) == {2: 2, None: 4}
+    docs = with_clashing_columns(spark.createDataFrame(rows, DOCUMENTS))
+    assert Counter(taken_words(docs, MixSpec((1,), budget=5)).collect()) == {
+        (1, 0, 0, 0, 0): 1,
+        (2, 0, 200_000, 400_000, 0): 1,
+        (None, 100_000, 200_000, 400_000, 200_000): 2,
+    }
 
 
 def test_no_documents_and_bad_weights(spark):
     assert mix_sources(documents(spark, []), CYCLE).collect() == []
+    assert taken_words(documents(spark, []), CYCLE).collect() == []
     for weights in ((), (1, -1)):
         with pytest.raises(ValueError):
             MixSpec(weights)
