@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from panelcast.llm.warc_records import MAX_RECORD_BYTES, Gap, Record, build_record, salvage
+from panelcast.llm.warc_records import BUFFER_BYTES, Gap, Record, build_record, salvage
 from panelcast.operators.lookups import Lookup
 from panelcast.sources import files
 from panelcast.sources.scratch import checkpoint
@@ -51,7 +51,7 @@ _ENTRIES = pa.schema(
 )
 _PAGE_URN = "urn:page:"
 _BATCH_BYTES = 8 << 20
-_BUFFER_BYTES = 1 << 20
+_IO_BYTES = 1 << 20
 _ENTRY_BYTES = 1024
 
 
@@ -99,7 +99,7 @@ def write_archives(
 def read_archives(
     spark: SparkSession,
     folder: str,
-    max_record_bytes: int = MAX_RECORD_BYTES,
+    buffer_bytes: int = BUFFER_BYTES,
     split_bytes: int = SPLIT_BYTES,
 ) -> DataFrame:
     """A row for each sound record in a folder's ``.warc`` and ``.warc.gz`` files, and each gap.
@@ -109,8 +109,11 @@ def read_archives(
     SHA-256 ``payload_digest`` are measured, except in a revisit, which states its original's.
 
     Damage costs only the records that it touches. Each stretch of unreadable bytes gives a row of
-    type 'quarantined' with its ``gap_bytes`` and ``reason``, as does a record that exceeds
-    ``max_record_bytes``. An empty file or folder gives no rows.
+    type 'quarantined' with its ``gap_bytes`` and ``reason``. An empty file or folder gives no rows.
+
+    A record that claims over ``buffer_bytes`` is first checked piece by piece, so that a false
+    length costs no memory. A sound one is returned whole, up to the 2 GB that a Spark value can
+    hold; beyond that it is logged as a gap that is 'too_large'.
 
     A file of over ``split_bytes`` is shared among tasks, at the price of reading it twice. A single
     gzip member can't be shared, so one task streams it.
@@ -120,9 +123,9 @@ def read_archives(
     ranges = listing.load(folder).select(path, first, "length").toDF("path", "start", "stop")
     is_large = F.col("stop") > split_bytes
     if tasks := ranges.where(is_large).agg(F.sum(F.ceil(F.col("stop") / split_bytes))).first()[0]:
-        shared = _split_at_records(ranges.where(is_large), split_bytes, tasks, max_record_bytes)
+        shared = _split_at_records(ranges.where(is_large), split_bytes, tasks, buffer_bytes)
         ranges = ranges.where(~is_large).union(shared)
-    return ranges.mapInArrow(partial(_read_ranges, max_record_bytes), from_arrow_schema(_ENTRIES))
+    return ranges.mapInArrow(partial(_read_ranges, buffer_bytes), from_arrow_schema(_ENTRIES))
 
 
 def page_id_of(record_id: Column) -> Column:
@@ -138,7 +141,7 @@ def _write_partition(
     system, base = FileSystem.from_uri(folder)
     name, draft = f"part-{TaskContext.get().partitionId():06}.warc.gz", f"{base}/_{uuid4().hex}"
     count = 0
-    with system.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES) as file:
+    with system.open_output_stream(draft, compression=None, buffer_size=_IO_BYTES) as file:
         for batch in chain([first], batches):
             for start in range(0, len(batch), 256):
                 for page in batch.slice(start, 256).to_pylist():
@@ -196,7 +199,7 @@ def _split_at_records(archives: DataFrame, split_bytes: int, tasks: int, limit:
 def _salvage_range(limit: int, path: str, start: int, stop: int) -> Iterator[Record | Gap]:
     system, name = FileSystem.from_uri(path)
     # Without a buffer, every record would cost an object store several requests.
-    with io.BufferedReader(system.open_input_file(name), _BUFFER_BYTES) as file:
+    with io.BufferedReader(system.open_input_file(name), _IO_BYTES) as file:
         yield from salvage(file, limit, start, stop)
 
 

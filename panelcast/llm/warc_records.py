@@ -7,10 +7,13 @@ import hashlib
 import io
 import re
 import zlib
-from collections.abc import Generator, Iterator, Mapping
+from collections.abc import Generator, Iterable, Iterator, Mapping
 from typing import BinaryIO, NamedTuple
 
-MAX_RECORD_BYTES = 256 << 20
+# A longer record must prove sound piece by piece before it is held whole.
+BUFFER_BYTES = 256 << 20
+# No value in a Spark row can be longer.
+_LONGEST_VALUE = (2 << 30) - (16 << 20)
 
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _BLANK_LINE = b"\r\n\r\n"
@@ -62,20 +65,26 @@ class _Damaged(Exception):
 
 
 class _Inflated:
-    """The first ``size`` bytes of a member as a file that can seek back only within ``reach``."""
+    """The first ``size`` bytes of a member as a file. Seeking back beyond ``reach`` starts over."""
 
     def __init__(self, file: BinaryIO, at: int, size: int, reach: int) -> None:
-        self._parts, self._reach = _inflate(file, at, size), reach
-        self._held, self._first, self._at = bytearray(), 0, 0
+        self._member, self._reach, self._at = (file, at, size), reach, 0
+        self._start_over()
+
+    def _start_over(self) -> None:
+        self._parts, self._held, self._first = _inflate(*self._member), bytearray(), 0
 
     def seek(self, at: int) -> None:
+        if at < self._first:
+            self._start_over()
         self._at = at
 
     def read(self, count: int) -> bytes:
-        self.forget(self._at - self._reach)
-        start = self._at - self._first
-        while len(self._held) < start + count and (part := next(self._parts, None)):
+        stop = self._at + count
+        while self._first + len(self._held) < stop and (part := next(self._parts, None)):
             self._held += part[0]
+            self.forget(self._at - self._reach)
+        start = self._at - self._first
         content = bytes(self._held[start : start + count])
         self._at += len(content)
         return content
@@ -96,7 +105,7 @@ def build_record(fields: Mapping[str, str], block: bytes) -> bytes:
 
 def salvage(
     file: BinaryIO,
-    max_record_bytes: int = MAX_RECORD_BYTES,
+    buffer_bytes: int = BUFFER_BYTES,
     start: int = 0,
     stop: int | None = None,
 ) -> Iterator[Record | Gap]:
@@ -111,7 +120,7 @@ def salvage(
     those of its records are kept that a block digest vouches for and a version line follows.
     """
     size, gap = file.seek(0, io.SEEK_END), None
-    for item in _scan(file, start, size if stop is None else stop, size, max_record_bytes):
+    for item in _scan(file, start, size if stop is None else stop, size, buffer_bytes):
         if isinstance(item, Gap):
             gap = gap._replace(end=item.end) if gap else item
             continue
@@ -216,15 +225,29 @@ def _read_record(file: BinaryIO | _Inflated, head: bytes, at: int, size: int, li
     end = start + int(length) + len(_BLANK_LINE)
     if end > size:
         raise _Damaged("truncated_record")
-    if int(length) > limit:
-        raise _Damaged("too_large")
+    return Record(at, end, fields, _read_block(file, start, int(length), fields, limit))
+
+
+def _read_block(
+    file: BinaryIO | _Inflated, start: int, length: int, fields: Mapping[str, str], limit: int
+) -> bytes:
+    def check(pieces: Iterable[bytes]) -> None:
+        is_intact = _has_digest(pieces, fields.get("warc-block-digest", ""))
+        file.seek(start + length)
+        if file.read(len(_BLANK_LINE)) != _BLANK_LINE:
+            raise _Damaged("bad_length")
+        if not is_intact:
+            raise _Damaged("bad_digest")
+
+    if length > limit:
+        file.seek(start)
+        check(file.read(min(_HELD_BYTES, length - done)) for done in range(0, length, _HELD_BYTES))
+    if length > _LONGEST_VALUE:
+        raise _Damaged("too_large", length)
     file.seek(start)
-    block = file.read(int(length))
-    if file.read(len(_BLANK_LINE)) != _BLANK_LINE:
-        raise _Damaged("bad_length")
-    if not _has_digest(block, fields.get("warc-block-digest", "")):
-        raise _Damaged("bad_digest")
-    return Record(at, end, fields, block)
+    block = file.read(length)
+    check([block])
+    return block
 
 
 def _fields(header: bytes) -> dict[str, str]:
@@ -234,12 +257,15 @@ def _fields(header: bytes) -> dict[str, str]:
     return {name.strip().lower(): value.strip(" \t") for name, colon, value in pairs if colon}
 
 
-def _has_digest(content: bytes, stated: str) -> bool:
+def _has_digest(pieces: Iterable[bytes], stated: str) -> bool:
     """Digests come in hex or base 32. One that is absent or of an unknown kind can't fail."""
     algorithm, _, value = stated.lower().partition(":")
     if algorithm not in _DIGESTS:
         return True
-    digest = hashlib.new(algorithm, content).digest()
+    hasher = hashlib.new(algorithm)
+    for piece in pieces:
+        hasher.update(piece)
+    digest = hasher.digest()
     return value == digest.hex() or value.rstrip("=") == _base32(digest)
 
 

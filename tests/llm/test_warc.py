@@ -90,7 +90,7 @@ def test_gaps_are_logged_by_file_and_offset(spark, tmp_path):
         (record(2, b"abc").replace(b"\nabc", b"\nabd"), "bad_digest"),
         (record(2)[:40], "bad_header"),
         (gzip.compress(record(2))[:-8] + bytes(8), "corrupt_member"),
-        (gzip.compress(record(2, bytes(50_000))), "too_large"),
+        (gzip.compress(record(2, b"a" + bytes(50_000)).replace(b"\na\0", b"\nb\0")), "bad_digest"),
         (b"\x00" * 16_380 + b"WARC/1.1\r\n" + b"\x1f\x8b\x08" * 9, "no_version_line"),
     ],
     ids=lambda value: value if isinstance(value, str) else "",
@@ -98,7 +98,20 @@ def test_gaps_are_logged_by_file_and_offset(spark, tmp_path):
 def test_each_check_quarantines_just_the_damaged_bytes(damaged, reason):
     content = record(1) + damaged + record(3) + gzip.compress(record(4) + record(5))
     gap = Gap(len(record(1)), len(record(1) + damaged), reason)
-    assert outline(content, max_record_bytes=10_000) == [1, gap, 3, 4, 5]
+    assert outline(content, buffer_bytes=10_000) == [1, gap, 3, 4, 5]
+
+
+@pytest.mark.parametrize("stored", [bytes, gzip.compress])
+def test_a_sound_record_beyond_the_buffer_comes_back_whole(stored):
+    block = bytes(range(256)) * 50_000
+    found = list(salvage(io.BytesIO(stored(record(1) + record(2, block) + record(3))), 10_000))
+    assert len(found) == 3 and found[1].block == block
+
+
+def test_a_false_length_beyond_the_buffer_swallows_no_record_of_its_member():
+    overstated = record(2, b"abc").replace(b"Content-Length: 3", b"Content-Length: 11000000")
+    content = gzip.compress(overstated + record(3) + record(4, bytes(12_000_000)))
+    assert outline(content, buffer_bytes=10_000) == [3, 4, Gap(0, len(content), "bad_length")]
 
 
 @settings(max_examples=300, deadline=None)
@@ -135,7 +148,7 @@ def test_only_digests_vouch_for_the_records_of_a_corrupt_member():
 def test_a_file_compressed_as_one_member_is_read_in_bounded_memory():
     member = gzip.compress(b"".join(record(n, bytes(100_000)) for n in range(1000)), 1)
     tracemalloc.start()
-    found, peak = outline(member, max_record_bytes=50 << 20), tracemalloc.get_traced_memory()[1]
+    found, peak = outline(member, buffer_bytes=50 << 20), tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert found == [*range(1000)] and peak < 30 << 20
 
