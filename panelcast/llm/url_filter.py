@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import os
+from collections import defaultdict
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
+from pathlib import Path
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -17,20 +20,30 @@ ALLOW, BLOCK = "allow", "block"
 
 Rules = Mapping[str, str] | DataFrame
 
-# Common public suffixes of two labels. Any other host's suffix is its last label.
-TWO_LABEL_SUFFIXES = (
-    "ac.jp", "ac.uk", "co.in", "co.jp", "co.kr", "co.nz", "co.uk", "co.za", "com.ar", "com.au",
-    "com.br", "com.cn", "com.mx", "com.tr", "edu.au", "gov.uk", "net.au", "org.au", "org.uk",
+# Common public suffixes of several labels. Any other host's suffix is its last label.
+COMMON_SUFFIXES = (
+    "ac.jp", "ac.uk", "blogspot.com", "co.in", "co.jp", "co.kr", "co.nz", "co.uk", "co.za",
+    "com.ar", "com.au", "com.br", "com.cn", "com.mx", "com.pl", "com.tr", "edu.au", "github.io",
+    "gov.uk", "net.au", "org.au", "org.uk",
 )
 
 
 @dataclass(frozen=True)
 class ReputationSpec:
-    """A host is blocked if its share of bad pages exceeds ``max_bad_rate`` with ``confidence``."""
+    """A host is blocked if its share of bad pages exceeds ``max_bad_rate`` with ``confidence``.
+
+    ``suffixes`` are the endings under which domains are registered; ``read_suffixes`` gives all.
+    """
 
     max_bad_rate: float = 0.5
     confidence: float = 0.95
-    suffixes: Collection[str] = TWO_LABEL_SUFFIXES
+    suffixes: Collection[str] = COMMON_SUFFIXES
+
+
+def read_suffixes(path: str | os.PathLike) -> list[str]:
+    """The rules in a local file that has the format of the Public Suffix List."""
+    lines = map(str.split, Path(path).read_text(encoding="utf-8").splitlines())
+    return [words[0] for words in lines if words and not words[0].startswith("//")]
 
 
 def match_rules(pages: DataFrame, rules: Rules, *carried: Column) -> DataFrame:
@@ -160,16 +173,28 @@ def host_reputation(outcomes: DataFrame, spec: ReputationSpec = ReputationSpec()
     return rows.select("host", rate.mean.alias("bad_rate"), bound.alias("bad_rate_bound"))
 
 
-def ancestors(host: Column, suffixes: Collection[str] = TWO_LABEL_SUFFIXES) -> dict[str, Column]:
+def ancestors(host: Column, suffixes: Collection[str] = COMMON_SUFFIXES) -> dict[str, Column]:
     """A host's registered ``domain`` and its ``suffix``, without user, port or final dot.
 
-    An IP address is its own domain, and all of them share the empty suffix.
+    The longest listed suffix counts, at any depth. '*.x' lists every name directly under x, and
+    '!a.x' takes one of them back. An IP address is its own domain, with the empty suffix.
     """
     name = F.regexp_replace(host, r"^.*@|\.?(:\d*)?$", "")
     address = name.rlike(r"^([\d.]+|\[.*\])$")
-    last = {count: F.substring_index(name, ".", -count) for count in (1, 2, 3)}
-    compound = last[2].isin(*suffixes)
+
+    def ending(labels: Column | int) -> Column:
+        return F.call_function("substring_index", name, F.lit("."), -F.lit(labels))
+
+    listed = defaultdict(list)
+    for rule in suffixes:
+        is_exception, stem = rule.startswith("!"), rule.lstrip("!*.")
+        listed[is_exception, rule.count(".") + 1 - is_exception, stem.count(".") + 1].append(stem)
+    depths = [
+        F.when(ending(labels).isin(stems), depth)
+        for (_, depth, labels), stems in sorted(listed.items(), reverse=True)
+    ]
+    depth = F.coalesce(*depths, F.lit(1))
     return {
-        "domain": F.when(address, name).when(compound, last[3]).otherwise(last[2]),
-        "suffix": F.when(address, "").when(compound, last[2]).otherwise(last[1]),
+        "domain": F.when(address, name).otherwise(ending(depth + 1)),
+        "suffix": F.when(address, "").otherwise(ending(depth)),
     }

@@ -1,12 +1,21 @@
 """URL rules and host reputation, on made-up addresses."""
 
+from itertools import product
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from panelcast.llm.jobs import URL_RULES
 from panelcast.llm.shrinkage import MAX_STRENGTH, Beta, prior_strength
-from panelcast.llm.url_filter import ancestors, judge_urls, match_rules
+from panelcast.llm.url_filter import (
+    ReputationSpec,
+    ancestors,
+    judge_urls,
+    match_rules,
+    read_suffixes,
+)
+from tests.llm import beta
 from tests.llm.corpus import with_clashing_columns
 
 PAGES = "page_id long, url string"
@@ -112,3 +121,63 @@ def test_no_pages_no_rules_and_a_mistaken_rule(spark):
     assert judge_urls(pages, {}).first()[3:5] == (None, "allow")
     with pytest.raises(ValueError, match="deny"):
         judge_urls(pages, {"org/": "deny"})
+
+
+def test_posteriors_equal_a_plain_descent_from_suffix_to_host(spark):
+    rng, hosts = np.random.default_rng(3), {}
+    for (suffix, level), domain in product({"aa": 1, "bb": 4, "cc": 20}.items(), "defg"):
+        rate = rng.beta(level, 4)
+        for host, seen in zip("hij", rng.integers(0, 40, 3).tolist()):
+            own = rng.beta(8 * rate + 0.1, 8.1 - 8 * rate)
+            hosts[suffix, domain, host] = (int(rng.binomial(seen, own)), seen)
+
+    def tally(path):
+        return beta.summed(counts for key, counts in hosts.items() if key[: len(path)] == path)
+
+    def members(path):
+        below = {key[: len(path) + 1] for key in hosts if key[: len(path)] == path}
+        return [tally(member) for member in below]
+
+    pages = [
+        (None, f"http://{'.'.join(reversed(key))}/", outcome)
+        for key, (bad, seen) in hosts.items()
+        for outcome in [None, *(n < bad for n in range(seen))]
+    ]
+    pages = spark.createDataFrame(pages, f"{PAGES}, spam boolean")
+    found = {row.host: row for row in judge_urls(pages, {}, F.col("spam")).collect()}
+    for key in hosts:
+        shapes, row = beta.prior(members(())), found[".".join(reversed(key))]
+        for depth in (1, 2):
+            shapes = beta.updated(shapes, tally(key[:depth]) - tally(key[: depth + 1]))
+            closeness = beta.strength(map(members, {other[:depth] for other in hosts}))
+            shapes *= closeness / (shapes.sum() + closeness + 1)
+        shapes = beta.updated(shapes, hosts[key])
+        assert row.bad_rate == pytest.approx(shapes[0] / shapes.sum())
+        assert row.bad_rate_bound == pytest.approx(beta.lower_bound(shapes), abs=0.005)
+        assert (row.verdict == "block") == (row.bad_rate_bound > 0.5)
+
+    worst = max(row.bad_rate_bound for row in found.values())
+    at_the_limit = judge_urls(pages, {}, F.col("spam"), ReputationSpec(max_bad_rate=worst))
+    assert worst > 0.5 and at_the_limit.where("verdict = 'block'").isEmpty()
+
+
+def test_of_equally_long_rules_the_longer_host_wins(spark):
+    rules = {"org/news/": "block", "a.org/new": "allow"}
+    pages = spark.createDataFrame([(1, "http://a.org/news/1")], PAGES)
+    for given in (rules, spark.createDataFrame(rules.items(), RULES)):
+        assert match_rules(pages, given).first().rule == "a.org/new"
+
+
+def test_suffixes_of_any_depth_with_wildcards_and_exceptions(spark, tmp_path):
+    listing = "// made up for the test\n\npages.aa\neu.cloud.pages.aa ignored\n*.bb\n!www.bb\n"
+    (tmp_path / "suffixes.dat").write_text(listing)
+    expected = {
+        "x.y.aa": ("y.aa", "aa"),
+        "x.y.pages.aa": ("y.pages.aa", "pages.aa"),
+        "x.y.eu.cloud.pages.aa": ("y.eu.cloud.pages.aa", "eu.cloud.pages.aa"),
+        "x.y.any.bb": ("y.any.bb", "any.bb"),
+        "x.www.bb": ("www.bb", "bb"),
+    }
+    hosts = spark.createDataFrame([(host,) for host in expected], "host string")
+    found = hosts.withColumns(ancestors(F.col("host"), read_suffixes(tmp_path / "suffixes.dat")))
+    assert {row.host: row[1:] for row in found.collect()} == expected
