@@ -11,24 +11,33 @@ from __future__ import annotations
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelcast.llm.jobs import STANDARD_MIX, read
-from panelcast.llm.language_id import filter_by_language, fit_language_tagger
+from panelcast.llm.language_id import LanguageSpec, filter_by_language, fit_language_tagger
 from panelcast.llm.mixing import mix_sources
-from panelcast.llm.packing import pack_documents
-from panelcast.llm.quality_rules import filter_by_quality
+from panelcast.llm.packing import PackingSpec, pack_documents
+from panelcast.llm.quality_rules import QualityRules, filter_by_quality
 from panelcast.llm.simhash import SimHashSpec, drop_near_copies
 from panelcast.sources import files
 from panelcast.sources.scratch import shared_root
 from panelcast.sources.tables import write_table
 
+SPECS = {
+    "quality_rules": QualityRules(),
+    "language_id": LanguageSpec(),
+    "near_duplicates": SimHashSpec(shingle=3, max_distance=3),
+    "source_mix": STANDARD_MIX,
+    "packing": PackingSpec(),
+}
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop null, very short and repetitive texts, and all texts of sources that mostly fail.
 
-    A null source is never blocked. Rows that share an id, even a null one, stay or go together.
+    A null source is never blocked. Each row is judged by its own text, whatever its id.
     """
-    return filter_by_quality(docs)
+    return filter_by_quality(docs, SPECS["quality_rules"])
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,22 +45,25 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Each row is judged by its text alone. If no document has a language label, all stay.
     """
-    return filter_by_language(docs, fit_language_tagger(docs))
+    return filter_by_language(docs, fit_language_tagger(docs, SPECS["language_id"]))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of repeated rows, copies and near copies, keep one with the smallest id."""
-    return drop_near_copies(docs, SimHashSpec(shingle=3, max_distance=3))
+    """Of each group of repeated rows, copies and near copies, keep one with the smallest id.
+
+    Unrelated texts all stay, even under one id or none.
+    """
+    return drop_near_copies(docs, SPECS["near_duplicates"])
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or thin each source, null included, to its target weight. Copies keep their id."""
-    return mix_sources(docs, STANDARD_MIX)
+    return mix_sources(docs, SPECS["source_mix"])
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize every row, repeats included, and return the pieces of the packed sequences."""
-    return pack_documents(docs)
+    return pack_documents(docs, SPECS["packing"])
 
 
 STAGES = [
@@ -67,10 +79,12 @@ def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFr
     """Apply the stages to the folder's ``documents``, storing each one's result as Parquet.
 
     Results go to ``work_dir``, by default a new folder on shared storage. Given the folder of a run
-    that stopped, stages that it finished aren't repeated. No documents give no pieces.
+    that stopped, stages that it finished aren't repeated. A folder that was begun with other
+    documents or settings is refused. No documents give no pieces.
     """
+    docs = read(spark, sf_dir, "documents")
+    resuming = bool(work_dir) and _claim(spark, work_dir, docs)
     work_dir = work_dir or files.under(shared_root(spark), f"corpus-{uuid4().hex}")
-    docs, resuming = read(spark, sf_dir, "documents"), True
     for name, stage in STAGES:
         path = files.under(work_dir, name)
         resuming = resuming and files.exists(spark, f"{path}/_SUCCESS")
@@ -78,3 +92,18 @@ def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFr
             write_table(stage(spark, docs, sf_dir), path)
         docs = spark.read.parquet(path)
     return docs
+
+
+def _claim(spark: SparkSession, work_dir: str, docs: DataFrame) -> bool:
+    """Record what the folder's results depend on, and say whether a run began there before."""
+    checksum = F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(20)"))
+    conditions = {"documents": docs.agg(F.count("*"), checksum).first(), **SPECS}
+    record = files.under(work_dir, "_conditions.json")
+    if not files.exists(spark, record):
+        if files.list_names(spark, work_dir):
+            raise FileExistsError(f"{work_dir} holds results of unknown origin")
+        files.publish_json(spark, record, conditions)
+        return False
+    if changed := ", ".join(files.differences(files.read_json(spark, record), conditions)):
+        raise ValueError(f"{work_dir} was begun with other {changed}; use a new folder")
+    return True

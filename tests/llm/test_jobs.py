@@ -7,7 +7,8 @@ import pytest
 import corpus_pipeline
 from panelcast.llm import jobs
 from panelcast.llm.__main__ import main
-from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, prose, with_clashing_columns, words_of
+from panelcast.llm.quality_rules import QualityRules
+from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, prose, with_clashing_columns, words_of
 
 
 def frame(rows):
@@ -46,12 +47,9 @@ def test_each_source_comes_near_its_target(spark, sample_dir, docs):
     assert len(rows) == len(docs) and set(rows.taken / rows["size"]) == {0, 1, 2}
     assert rows.groupby("source").target.max().sum() == pytest.approx(1.5 * rows["size"].sum())
     for (_, target), own in rows.groupby(["source", "target"]):
-        # Ten whole documents can make up only so many totals.
-        totals = {target // own["size"].sum() * own["size"].sum()}
-        for size in own["size"]:
-            totals |= {total + size for total in totals}
-        unavoidable = min(abs(total - target) for total in totals)
-        assert abs(own.taken.sum() - target) <= unavoidable + 0.05 * target
+        fraction = target / own["size"].sum() % 1
+        deviation = (fraction * (1 - fraction) * (own["size"] ** 2).sum()) ** 0.5
+        assert own.taken.sum() == pytest.approx(target, abs=4 * deviation + 1e-6)
 
 
 def test_every_page_is_read_back(spark, sample_dir):
@@ -85,6 +83,30 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path):
     assert resumed.inputFiles() == pieces.inputFiles()
 
 
+def test_a_folder_begun_with_other_documents_or_settings_is_refused(spark, tmp_path, monkeypatch):
+    for name in "ab":
+        documents(spark, [prose(name, 30)]).write.parquet(f"{tmp_path}/{name}/documents.parquet")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[:1])
+    corpus_pipeline.run(spark, f"{tmp_path}/a", f"{tmp_path}/work")
+    with pytest.raises(ValueError, match="other documents;"):
+        corpus_pipeline.run(spark, f"{tmp_path}/b", f"{tmp_path}/work")
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.run(spark, f"{tmp_path}/a", f"{tmp_path}/b")
+    monkeypatch.setitem(corpus_pipeline.SPECS, "quality_rules", QualityRules(min_words=50))
+    with pytest.raises(ValueError, match="other quality_rules;"):
+        corpus_pipeline.run(spark, f"{tmp_path}/a", f"{tmp_path}/work")
+
+
+def test_very_long_texts_and_sound_ones_without_their_own_id_pass_every_stage(spark, tmp_path):
+    ids = [1, None, None, 7, 7]
+    texts = [prose(n, 60_000 if doc_id == 1 else 40) for n, doc_id in enumerate(ids)]
+    rows = [(*row, "aa", "web") for row in [*zip(ids, texts), (None, "few"), (7, "few")]]
+    spark.createDataFrame(rows, DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
+    pieces = frame(corpus_pipeline.run(spark, tmp_path, f"{tmp_path}/work").where("doc_id = 1"))
+    assert set(frame(spark.read.parquet(f"{tmp_path}/work/source_mix")).text) == set(texts)
+    assert pieces.length.sum() == pieces.doc_tokens[pieces.start == 0].sum() > 60_000
+
+
 def test_no_documents_give_no_pieces(spark, tmp_path):
     spark.createDataFrame([], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
