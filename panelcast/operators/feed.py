@@ -44,7 +44,7 @@ def undelivered(history: DataFrame) -> DataFrame:
 
 
 def on_days_of(news: DataFrame, date: str) -> Callable[[DataFrame], DataFrame]:
-    """A filter for the dates that the news touch. The calendar bounds them, and scans can use it."""
+    """A filter for the dates of the news. The calendar bounds them, and scans can use it."""
     days = ", ".join(f"DATE'{row[0]}'" for row in news.select(date).distinct().collect())
     return lambda rows: rows.where(f"`{date}` IN ({days or 'NULL'})")
 

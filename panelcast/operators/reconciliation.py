@@ -22,14 +22,15 @@ def reconcile(
     its own in ``stores``. A group without a target aims at its sum of ``p``.
 
     The rows never change. A value is ``p`` times one scale of its store-day and one of its
-    family-day, and each step renews one kind of scale from sums under the other. So every pass costs
-    the same, and while the scales can be broadcast it shuffles only partial sums.
+    family-day, and each step renews one kind of scale from sums under the other. So every pass
+    costs the same, and while the scales can be broadcast it shuffles only partial sums.
     """
     rows, p = checkpoint(rows), F.col("p")
     keys = {"store": [panel.date, panel.store], "family": [panel.date, panel.family]}
 
     def unscaled(level: str, targets: DataFrame) -> Lookup:
-        sums = rows.groupBy(*keys[level]).agg(F.sum(p).alias("p")).join(targets, keys[level], "left")
+        sums = rows.groupBy(*keys[level]).agg(F.sum(p).alias("p"))
+        sums = sums.join(targets, keys[level], "left")
         target = F.coalesce("target", p).alias(f"{level}_target")
         return Lookup.of(sums.select(*keys[level], target, F.lit(1.0).alias(f"{level}_scale")))
 

@@ -132,7 +132,7 @@ class EventsSpec:
 
     def __post_init__(self) -> None:
         if self.freq != "us" and not _PERIOD.fullmatch(self.freq):
-            raise ValueError(f"events.freq must be finer than days, like '15min', not {self.freq!r}")
+            raise ValueError(f"events.freq must be finer than days, like 'h', not {self.freq!r}")
         if self.covariate and len(self.covariate) != len(self.id_cols):
             raise ValueError("events.covariate needs one value for each of events.id_cols")
 

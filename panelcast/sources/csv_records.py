@@ -74,12 +74,13 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _chunks(lines: DataFrame) -> DataFrame:
-    """The ``text`` of runs of consecutive lines, numbered within the byte range that they are of."""
+    """The ``text`` of runs of consecutive lines, numbered in order within their byte range."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, batch in enumerate(batches):
             file, start = batch["file"].to_numpy(), batch["start"].to_numpy()
-            firsts = np.flatnonzero(np.r_[True, (file[1:] != file[:-1]) | (start[1:] != start[:-1])])
+            changes = (file[1:] != file[:-1]) | (start[1:] != start[:-1])
+            firsts = np.flatnonzero(np.r_[True, changes])
             runs = pa.ListArray.from_arrays([*firsts, len(batch)], batch["line"])
             place = [file[firsts], start[firsts], [number] * len(firsts)]
             yield pa.record_batch([*place, pc.binary_join(runs, "")], [*_CHUNK, "text"])
@@ -94,7 +95,7 @@ def _quote_states(chunks: DataFrame) -> DataFrame:
     that after the last chunk of the third kind, flipped as often as it has been since.
     """
     in_file = Window.partitionBy("file").orderBy("start", "number")
-    from_outside, from_inside, flipped = F.col("from_outside"), F.col("from_inside"), F.col("flipped")
+    from_outside, from_inside, flipped = map(F.col, ("from_outside", "from_inside", "flipped"))
     ends = chunks.select(
         *_CHUNK,
         _ends_in_quotes(F.col("text")).alias("from_outside"),

@@ -109,7 +109,7 @@ class ExperimentLog:
         )
 
     def _stored(self) -> DataFrame:
-        """The packed records. Batches that hold plain columns instead are packed as they are read."""
+        """The packed records. Any batches of plain columns are packed as they are read."""
         if not self._table.batches():
             return self._table.read(_STORED)
         rows, names = self._table.read(), StructType.fromDDL(_STORED).names

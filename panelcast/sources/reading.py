@@ -26,8 +26,8 @@ def read_table(spark: SparkSession, path: str, panel: Panel) -> DataFrame:
 def read_csv(spark: SparkSession, path: str, declared: Mapping[str, str]) -> DataFrame:
     """Read a headered RFC 4180 file, or a folder of them. Many tasks share a large file.
 
-    Columns get their ``declared`` types by name, and a value that doesn't fit fails the job. Text is
-    kept character for character, line breaks in quotes included, and empty fields are null.
+    Columns get their ``declared`` types by name, and a value that doesn't fit fails the job. Text
+    is kept character for character, line breaks in quotes included, and empty fields are null.
     """
     spans_lines = has_quoted_line_breaks(spark, path)
     options = CSV_OPTIONS | {"multiLine": spans_lines, "mode": "FAILFAST"}

@@ -86,6 +86,7 @@ class ChangeLog:
         first = self._table.read(names=names[:1])
         if len(names) == 1:
             return narrow(first)
-        changed = latest_rows(narrow(self._table.read(first.schema, names[1:])), self._keys, [BATCH])
+        later = self._table.read(first.schema, names[1:])
+        changed = latest_rows(narrow(later), self._keys, [BATCH])
         replaced = size_checked(changed.select(*self._keys))
         return changed.unionByName(narrow(first).join(replaced, self._keys, "left_anti"))

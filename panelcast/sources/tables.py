@@ -69,8 +69,8 @@ def write_bucketed(rows: DataFrame, panel: Panel, name: str, path: str, buckets:
 
     Windows over its series, and joins and aggregates on their keys, then need no shuffle.
     """
-    writer = parquet_writer(rows.repartition(buckets, *panel.keys))
-    writer.bucketBy(buckets, *panel.keys).sortBy(*panel.keys, panel.date).saveAsTable(name, path=path)
+    writer = parquet_writer(rows.repartition(buckets, *panel.keys)).bucketBy(buckets, *panel.keys)
+    writer.sortBy(*panel.keys, panel.date).saveAsTable(name, path=path)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

@@ -66,7 +66,8 @@ def stream_late_deliveries(
 
     def handle(batch: DataFrame, number: int) -> None:
         delay = F.datediff("received_date", panel.date)
-        own = {"n_deliveries": F.lit(1), "n_late": flag(delay > grace_days), "max_delay_days": delay}
+        is_late = flag(delay > grace_days)
+        own = {"n_deliveries": F.lit(1), "n_late": is_late, "max_delay_days": delay}
         figures = batch.withColumns(own).select(*keys, *own)
         if counts.numbers():
             figures = figures.union(counts.current(on_days_of(batch, "received_date")).drop(BATCH))

@@ -31,8 +31,8 @@ def stream_sales_upsert(
     columns = [*panel.row_key, DELIVERY_ID, RECEIVED_AT, panel.target, panel.promotion]
 
     def handle(batch: DataFrame, number: int) -> None:
-        placed, keyless = batch.where(has_key(panel)).select(*columns), batch.where(~has_key(panel))
-        together(spark, lambda: table.append(placed, number), lambda: quarantine.append_new(keyless))
+        keyed, keyless = batch.where(has_key(panel)).select(*columns), batch.where(~has_key(panel))
+        together(spark, lambda: table.append(keyed, number), lambda: quarantine.append_new(keyless))
 
     # A delivery without a key competes only with its own copies.
     marked = feed.withColumn("_keyless", F.when(~has_key(panel), F.struct(*feed.columns)))

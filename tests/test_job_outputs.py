@@ -116,7 +116,7 @@ def test_a_keyless_delivery_without_an_arrival_time_is_quarantined(spark, tmp_pa
     assert quarantined.orderBy("sales").collect() == feed
 
 
-def test_a_merge_reads_only_the_delivered_days_and_writes_only_changes(spark, tmp_path, monkeypatch):
+def test_a_merge_reads_only_delivered_days_and_writes_only_changes(spark, tmp_path, monkeypatch):
     history = [(n, day(n), 1, "A", 1.0, 0) for n in range(100)]
     correction = (1, dt.datetime(2021, 8, 1), None, day(7), 1, "A", 8.0, None)
     data = made_up.write_tables(tmp_path, {"daily_sales": history, "sales_feed": [correction]})

@@ -87,7 +87,8 @@ def test_penalties_are_read_under_any_of_their_names_and_cannot_be_negative():
 
 def test_strengths_are_compared_saved_and_logged(spark, sample_dir, stored_features, tmp_path):
     settings = settings_with(tmp_path, features=stored_features)
-    found = {row.setting: row for row in leaf_penalty_training(spark, sample_dir, settings).collect()}
+    result = leaf_penalty_training(spark, sample_dir, settings)
+    found = {row.setting: row for row in result.collect()}
     none, ridge, lasso = found["none"], found["strong_l2"], found.pop("strong_l1")
     assert (lasso.n_zero_leaves, lasso.leaf_norm) == (lasso.n_leaves, 0)
     assert lasso.holdout_rmse == pytest.approx(lasso.base_rmse) and ridge.reg_lambda == none.n_train

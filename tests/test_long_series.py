@@ -48,7 +48,8 @@ def test_roles_and_frequency_come_from_the_settings(spark, tmp_path):
     (tmp_path / "meters.csv").write_text("\n".join(["n,date,meter,load", *lines]))
     roles = {"id_cols": ["meter"], "date_col": "date", "target_col": "load", "row_id_col": "n"}
     events = roles | {"path": "meters.csv", "freq": "15min", "covariate": ["8"]}
-    settings = Settings.from_dict({"events": events, "features": {"lags": [1], "rolling_windows": []}})
+    features = {"lags": [1], "rolling_windows": []}
+    settings = Settings.from_dict({"events": events, "features": features})
     start, found = dt.datetime(2021, 3, 1), timestamped_panel_features(spark, tmp_path, settings)
     assert found.columns == ["n", "date", "meter", "load", "lag_1", "8_load"]
     assert sorted(found.collect()) == [

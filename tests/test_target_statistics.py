@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from panelcast import Panel
 from panelcast.models.backtest import prepared_backtest
-from panelcast.models.fitting import Model, fit_model
+from panelcast.models.fitting import fit_model
 from panelcast.models.presets import PRESETS
 from panelcast.operators.lookups import BROADCAST_LIMIT
 from panelcast.operators.splits import rolling_folds
@@ -66,7 +66,7 @@ def test_codes_equal_their_definition_also_after_a_reload(spark, rows, tmp_path,
 
 
 def test_no_own_or_later_target_enters_a_code(rows):
-    altered = rows.withColumn("sales", F.when(F.col("date") < day(5), F.col("sales")).otherwise(1e9))
+    altered = rows.withColumn("sales", F.when(rows.date < day(5), rows.sales).otherwise(1e9))
     before, after = (
         codes_of(TargetStatistics.learn(source, CATEGORIES, "sales"), rows)
         for source in (rows, altered)
