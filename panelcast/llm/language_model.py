@@ -12,6 +12,7 @@ import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 from math import ceil, log, log10
 
 import numpy as np
@@ -46,6 +47,10 @@ _END_TOKEN = ""
 # A longer word is counted under its digest, so that every token is short enough to be a common one.
 _LONGEST_TOKEN = 64
 _SLICE = 8192
+# Each lookup first builds a hash table of the common tokens, so it is given much text at once.
+_LOOKUP_BYTES = 10 << 20
+# A long text keeps its lane running after the others; among more texts, that happens less.
+_BATCHES_SCORED_TOGETHER = 4
 _SLICES = "name string, start long, tokens long, means binary"
 _PARTIAL_SCORES = (
     "doc_id long, n_tokens long, n_known long, log_counts double, score double, rare array<string>"
@@ -230,22 +235,21 @@ def _commonest(counts: DataFrame, spec: LanguageModelSpec) -> CommonTokens:
     That count comes from a histogram on a log scale, which has at most a few thousand rows.
     """
     count, size = F.col("count"), F.octet_length("token")
-    total, distinct, ends = counts.agg(
-        F.sum(count), F.count("*"), F.sum(F.when(size == 0, count))
-    ).first()
-    levels = counts.where(size > 0).groupBy(F.floor(64 * F.log2(count)))
-    floor, words = (total or 0) + 1, 0
-    for _, lowest, more in sorted(levels.agg(F.min(count), F.count("*")).collect(), reverse=True):
+    level = F.when(size > 0, F.floor(64 * F.log2(count))).otherwise(-1)
+    levels = counts.groupBy(level).agg(F.min(count), F.count("*"), F.sum(count)).collect()
+    distinct, total = (sum(row[figure] for row in levels) for figure in (2, 3))
+    ends, floor, words = sum(row[3] for row in levels if row[0] < 0), total + 1, 0
+    for _, lowest, more, _ in sorted((row for row in levels if row[0] >= 0), reverse=True):
         if (words := words + more) <= spec.common_tokens:
             floor = lowest
     table = counts.where((size > 0) & (count >= floor)).toArrow()
     table = table.sort_by([("count", "descending"), ("token", "ascending")])
-    ranked = np.concatenate([[ends or 0], table["count"].to_numpy()])
-    short_of_coverage = int(np.searchsorted(ranked.cumsum(), spec.coverage * (total or 0)))
+    ranked = np.concatenate([[ends], table["count"].to_numpy()])
+    short_of_coverage = int(np.searchsorted(ranked.cumsum(), spec.coverage * total))
     return CommonTokens(
         tokens=pa.concat_arrays([pa.array([_END_TOKEN]), *table["token"].cast(pa.string()).chunks]),
         counts=ranked,
-        train_tokens=total or 0,
+        train_tokens=total,
         distinct=distinct,
         other=whole_classes(short_of_coverage + 1),
     )
@@ -255,7 +259,7 @@ def _as_symbols(
     common: CommonTokens, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for texts in chunks(batch["text"]):
+        for texts in chunks(batch["text"], _LOOKUP_BYTES):
             ranks, lengths, _ = common.ranks(texts)
             yield pa.record_batch({"symbols": packed_runs(common.symbols(ranks), lengths)})
 
@@ -320,9 +324,9 @@ def _score_common(
     logs, ranks = np.log10(counts + 1), np.arange(len(counts))
     among_others = (common.symbols(ranks) == common.other) * (logs - log10(common.other_mass))
     terms = (counts > 0, ranks == ranks[-1], logs, among_others)
-    for batch in batches:
+    while group := [*islice(batches, _BATCHES_SCORED_TOGETHER)]:
         parts = []
-        for texts in chunks(batch["text"]):
+        for texts in (part for batch in group for part in chunks(batch["text"], _LOOKUP_BYTES)):
             found, lengths, rare = common.ranks(texts)
             sums = np.stack([run_sums(term[found], lengths) for term in terms])
             parts.append((common.symbols(found), lengths, sums, rare))
@@ -332,7 +336,7 @@ def _score_common(
         bounds = offsets_of(n_rare.astype(np.int64))
         yield pa.record_batch(
             {
-                "doc_id": batch["doc_id"],
+                "doc_id": pa.concat_arrays([batch["doc_id"] for batch in group]),
                 "n_tokens": lengths,
                 "n_known": known.astype(np.int64),
                 "log_counts": log_counts,

@@ -11,7 +11,7 @@ window to window; gradients stop at a window's start.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from math import ceil, isqrt, log
 from typing import NamedTuple
 
@@ -20,10 +20,12 @@ import numpy as np
 END = 0
 
 Weights = dict[str, np.ndarray]
+# Takes the name of some weights, a run of their columns and a gradient of those.
+Report = Callable[[str, slice, np.ndarray], None]
 
 _SCORING_LANES, _SCORING_TOKENS = 512, 8192
 # Logits are computed for this many places at a time, which keeps them in the processor's cache.
-_BLOCK_ROWS = 1024
+_BLOCK_ROWS = 512
 # Output weights and biases stay within these sums, so exponentials fit single precision unshifted.
 _LOGIT_RANGE, _BIAS_RANGE = 55.0, 25.0
 
@@ -85,14 +87,23 @@ def log_probabilities(weights: Weights, stream: np.ndarray) -> np.ndarray:
 
 
 def window_gradients(
-    weights: Weights, inputs: np.ndarray, targets: np.ndarray, valid: np.ndarray, state: np.ndarray
-) -> tuple[float, Weights, np.ndarray]:
-    """A window's mean loss over its valid places, the loss's gradients and the state at its end."""
+    weights: Weights,
+    inputs: np.ndarray,
+    targets: np.ndarray,
+    shares: np.ndarray,
+    state: np.ndarray,
+    report: Report,
+) -> tuple[float, np.ndarray]:
+    """A window's loss, in which each place has its share, and the state at its end.
+
+    The loss's gradients are reported in parts that add up. A class's ``members`` come in one part,
+    and aren't read again after it.
+    """
     trace = _advance(weights, inputs, state)
-    shares = (valid / valid.sum()).astype(state.dtype)
-    scores, gradients, errors = _predict(weights, trace.after, targets, shares)
-    gradients |= _backpropagate(weights, inputs, trace, errors)
-    return -float((scores * shares).sum()), gradients, trace.after[-1]
+    scores, errors = _predict(weights, trace.after, targets, shares, report)
+    for name, gradient in _backpropagate(weights, inputs, trace, errors).items():
+        report(name, slice(None), gradient)
+    return -float((scores * shares).sum()), trace.after[-1]
 
 
 class Trainer:
@@ -110,6 +121,7 @@ class Trainer:
         self.tokens = 0
         self._lanes, self._window, self._rate, self._steps = lanes, window, rate, 0
         self._moments = {name: np.zeros((2, *weights[name].shape), "f4") for name in _SHARED}
+        self._gradients: Weights = {}
         own = (1 / (1 / (lanes * window) + shares)).astype(np.float32)
         self._input_steps = _EMBEDDING_STEP * own[:, None]
         self._output_steps = _MEMBER_STEP * own[:-1]
@@ -123,24 +135,32 @@ class Trainer:
             used, inputs = np.unique(np.append(stream[places - 1], END), return_inverse=True)
             weights = self.weights | {"embedding": self.weights["embedding"][used]}
             inputs, state = inputs[:-1].reshape(places.shape), state[:, : places.shape[1]]
-            _, gradients, state = window_gradients(weights, inputs, stream[places], valid, state)
-            self._update(gradients, used, np.float32(valid.sum() / (self._lanes * self._window)))
+            shares = valid / np.float32(self._lanes * self._window)
+            _, state = window_gradients(weights, inputs, stream[places], shares, state, self._take)
+            self._update(used)
         self.tokens += len(stream)
 
-    def _update(self, gradients: Weights, used: np.ndarray, fill: np.float32) -> None:
+    def _take(self, name: str, columns: slice, gradient: np.ndarray) -> None:
+        if name == "members":
+            # These are most of the weights, so they are updated while they are still in the cache.
+            gradient *= self._output_steps[columns]
+            self.weights[name][:, columns] -= gradient
+        else:
+            self._gradients[name] = self._gradients.get(name, 0) + gradient
+
+    def _update(self, used: np.ndarray) -> None:
         self._steps += 1
         rate = self._rate * (1 - 0.999**self._steps) ** 0.5 / (1 - 0.9**self._steps)
         for name, moments in self._moments.items():
-            (mean, square), gradient = moments, gradients[name] * fill
+            (mean, square), gradient = moments, self._gradients.pop(name)
             mean += 0.1 * (gradient - mean)
             square += 0.001 * (gradient * gradient - square)
             self.weights[name] -= rate * mean / (np.sqrt(square) + 1e-4)
             # A class that no longer occurs would leave subnormal moments, which are very slow.
             if self._steps % 100 == 0:
                 moments[np.abs(moments) < 1e-20] = 0
-        self.weights["embedding"][used] -= gradients["embedding"] * (self._input_steps[used] * fill)
-        gradients["members"] *= self._output_steps * fill
-        self.weights["members"] -= gradients["members"]
+        step = self._gradients.pop("embedding") * self._input_steps[used]
+        self.weights["embedding"][used] -= step
         for output in (self.weights["classes"], self.weights["members"]):
             slopes, biases, limit = output[:-1], output[-1], _LOGIT_RANGE / (len(output) - 1)
             slopes.clip(-limit, limit, out=slopes)
@@ -194,10 +214,13 @@ def _sigmoid(values: np.ndarray) -> None:
 
 
 def _predict(
-    weights: Weights, states: np.ndarray, targets: np.ndarray, shares: np.ndarray | None = None
-) -> tuple[np.ndarray, Weights, np.ndarray | None]:
-    """The targets' log probabilities. Given their shares in the loss, also the gradients of the
-    output weights and of the states."""
+    weights: Weights,
+    states: np.ndarray,
+    targets: np.ndarray,
+    shares: np.ndarray | None = None,
+    report: Report | None = None,
+) -> tuple[np.ndarray, np.ndarray | None]:
+    """The targets' log probabilities and, given their shares in the loss, the states' gradients."""
     order = np.argsort(targets.ravel(), kind="stable")
     back = np.empty_like(order)
     back[order] = np.arange(len(order))
@@ -210,46 +233,48 @@ def _predict(
     shares = None if shares is None else shares.ravel()[order]
 
     blocks = [(slice(at, at + _BLOCK_ROWS), slice(None)) for at in range(0, len(rows), _BLOCK_ROWS)]
-    of_class = _softmax(rows, weights["classes"], blocks, in_class, shares)
+    scores, errors = _softmax(rows, weights, "classes", blocks, in_class, shares, report)
     runs, members = (map(slice, ends[:-1].tolist(), ends[1:].tolist()) for ends in (firsts, starts))
     blocks = [(run, columns) for run, columns in zip(runs, members) if run.start < run.stop]
-    of_member = _softmax(rows, weights["members"], blocks, symbols - starts[in_class], shares)
-    scores = (of_class[0] + of_member[0])[back].reshape(targets.shape)
+    within = _softmax(rows, weights, "members", blocks, symbols - starts[in_class], shares, report)
+    scores = (scores + within[0])[back].reshape(targets.shape)
     if shares is None:
-        return scores, {}, None
-    errors = (of_class[2] + of_member[2]).take(back, axis=0).reshape(*targets.shape, -1)
-    gradients = {"classes": of_class[1], "members": of_member[1]}
-    return scores, gradients, errors.transpose(0, 2, 1).copy()
+        return scores, None
+    errors = (errors + within[1]).take(back, axis=0).reshape(*targets.shape, -1)
+    return scores, errors.transpose(0, 2, 1).copy()
 
 
 def _softmax(
     rows: np.ndarray,
-    weights: np.ndarray,
+    weights: Weights,
+    name: str,
     blocks: list[tuple[slice, slice]],
     chosen: np.ndarray,
     shares: np.ndarray | None,
-) -> tuple[np.ndarray, ...]:
+    report: Report | None,
+) -> tuple[np.ndarray, np.ndarray | None]:
     """The log probability of each row's chosen column among those of its block; 0 outside any.
 
-    Given the rows' shares in the loss, also the gradients of the weights and of the states.
+    Given the rows' shares in the loss, also the states' gradients; the weights' are reported.
     """
-    chances, numbers = np.ones(len(rows)), np.arange(len(rows))
+    (own, totals), numbers = np.ones((2, len(rows)), rows.dtype), np.arange(len(rows))
     # Powers of two are much faster to compute than those of e.
-    in_bits, ones = rows / log(2), np.ones(weights.shape[1], rows.dtype)
-    if shares is not None:
-        gradient, errors = np.zeros_like(weights), np.zeros_like(rows[:, :-1])
+    in_bits, ones = rows * (1 / log(2)), np.ones(weights[name].shape[1], rows.dtype)
+    errors = None if shares is None else np.zeros_like(rows[:, :-1])
     for run, columns in blocks:
-        odds = in_bits[run] @ weights[:, columns]
-        np.exp2(odds, out=odds)
-        totals, picked = odds.dot(ones[: odds.shape[1]]), (numbers[: len(odds)], chosen[run])
-        own = odds[picked]
-        np.divide(own, totals, out=chances[run], dtype=float)
+        block = weights[name][:, columns]
+        odds = in_bits[run] @ block
+        flat, width = np.exp2(odds, out=odds).ravel(), odds.shape[1]
+        picked = numbers[: len(odds)] * width + chosen[run]
+        own[run] = flat[picked]
+        total = odds.dot(ones[:width], out=totals[run])
         if shares is not None:
-            odds[picked] = own - totals
-            scale = (shares[run] / totals)[:, None]
-            gradient[:, columns] += (rows[run] * scale).T @ odds
-            np.multiply(odds @ weights[:-1, columns].T, scale, out=errors[run])
-    return (np.log(chances),) if shares is None else (np.log(chances), gradient, errors)
+            flat[picked] -= total
+            np.matmul(odds, block[:-1].T, out=errors[run])
+            report(name, columns, (rows[run] * (shares[run] / total)[:, None]).T @ odds)
+    if shares is not None:
+        errors *= (shares / totals)[:, None]
+    return np.log(own) - np.log(totals), errors
 
 
 def _backpropagate(

@@ -58,12 +58,18 @@ def test_windowed_lanes_equal_one_unbroken_run_per_document():
 def test_gradients_equal_finite_differences():
     rng, weights = np.random.default_rng(2), random_weights(np.float64)
     stream = rng.integers(0, SYMBOLS, (9, 4))
-    window = (stream[:-1], stream[1:], rng.random((8, 4)) < 0.9, rng.normal(size=(HIDDEN, 4)))
-    loss, gradients, _ = window_gradients(weights, *window)
+    shares = (rng.random((8, 4)) < 0.9) / 32
+    window = (stream[:-1], stream[1:], shares, rng.normal(size=(HIDDEN, 4)))
+    gradients = {name: np.zeros_like(values) for name, values in weights.items()}
+
+    def add(name, columns, part):
+        gradients[name][:, columns] += part
+
+    loss, _ = window_gradients(weights, *window, add)
     for name, values in weights.items():
         for index in np.ndindex(values.shape):
             values[index] += 1e-6
-            slope = (window_gradients(weights, *window)[0] - loss) / 1e-6
+            slope = (window_gradients(weights, *window, lambda *_: None)[0] - loss) / 1e-6
             values[index] -= 1e-6
             assert gradients[name][index] == pytest.approx(slope, abs=1e-5), (name, index)
 
