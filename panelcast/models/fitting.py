@@ -120,7 +120,7 @@ class Model:
         """Like ``predict``, for rows that ``layout.encode`` has been applied to."""
         scored = self.pipeline.transform(self.layout.assemble(encoded))
         if self.leaves:
-            scored = self.leaves.predict(scored, _PREDICTION)
+            scored = scored.withColumn(_PREDICTION, self.leaves.prediction())
         return scored.select(*encoded.columns, F.col(_PREDICTION).alias(name))
 
     def importances(self) -> dict[str, float]:
@@ -254,8 +254,7 @@ class TrainingSet:
 
     def refit_leaves(self, model: Model, learner: Boosting) -> Model:
         """Trees that were grown on this set, with leaf values under the learner's penalties."""
-        trees, penalties = model.pipeline.stages[-1], (learner.reg_alpha, learner.reg_lambda)
-        leaves = LeafValues.fit(trees, self.vectors, *(value or 0.0 for value in penalties))
+        leaves = LeafValues.fit(model.pipeline.stages[-1], self.vectors, learner)
         return replace(model, leaves=leaves)
 
     def _fit_regressor(self, learner: Boosting | Estimator) -> Model:

@@ -1,32 +1,37 @@
 """L1 and L2 penalties on the leaves of boosted trees.
 
-MLlib grows trees without such penalties. But once the trees stand, a prediction is linear in the
-indicators of the leaves that a row falls in. So all leaf values are fitted anew, together, by
-MLlib's elastic net on those sparse indicators.
+MLlib grows trees without such penalties, so once the trees stand, their leaf values w are fitted
+anew: to half the summed squared error, plus alpha * |w| + lambda * w * w / 2 per leaf. That is done
+tree by tree, each in closed form and damped by the learning rate, or for all leaves jointly, by
+MLlib's elastic net on their sparse indicators. Either way, only sums leave the executors.
 """
 
 from __future__ import annotations
 
+import json
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml import PipelineModel
+import pyarrow as pa
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.models.presets import Boosting
 from panelcast.sources import files
+from panelcast.sources.scratch import checkpoint
 
 LEAF_NUMBERS = "_leaf_numbers"
 
-_NAMES, _INDICATORS, _EXCESS, _SUM = "_leaves", "_leaf_indicators", "_excess", "_leaf_sum"
+# The residuals are stored anew after this many trees.
+TREES_PER_CHECKPOINT = 32
 
 # Up to this many leaves, one pass gathers the normal equations. With more, each step is a pass.
 NORMAL_EQUATION_LEAVES = 1024
-_STEPS = {"normal": 5000, "l-bfgs": 300}
-_ALL_LEAVES = 2**31 - 1
+_STEPS = {"normal": 50_000, "l-bfgs": 300}
 
 # Each tree's indicators add up to 1, so without a penalty many sets of values fit equally well.
 # This trace of an L2 penalty, per row, picks the smallest.
@@ -35,42 +40,82 @@ _TIE_BREAK = 1e-10
 
 @dataclass(frozen=True)
 class LeafValues:
-    """Predicts ``base``, the mean training label, plus the value of a row's leaf in each tree.
-
-    The ``linear`` model gives that sum in units of ``scale``.
-    """
+    """Predicts ``base``, the mean training label, plus the value of a row's leaf in each tree."""
 
     base: float
-    scale: float
-    linear: PipelineModel
+    by_tree: Sequence[np.ndarray]
 
     @classmethod
-    def fit(
-        cls, trees: GBTRegressionModel, vectors: DataFrame, reg_alpha: float, reg_lambda: float
-    ) -> LeafValues:
-        """Minimise half the summed squared error, plus alpha * |w| + lambda * w * w / 2 per leaf.
-
-        The trees must report their leaves as ``LEAF_NUMBERS``. Only sums leave the executors.
-        """
-        label = trees.getLabelCol()
-        leaves = _with_leaf_names(trees.transform(vectors)).select(_NAMES, label)
-        indicators = CountVectorizer(vocabSize=_ALL_LEAVES, inputCol=_NAMES, outputCol=_INDICATORS)
-        indicators = indicators.fit(leaves)
-        design = indicators.transform(leaves)
-        n_leaves = design.schema[_INDICATORS].metadata["ml_attr"]["num_attrs"]
+    def fit(cls, trees: GBTRegressionModel, vectors: DataFrame, learner: Boosting) -> LeafValues:
+        """Fit under the learner's penalties. The trees must give their ``LEAF_NUMBERS``."""
+        label = F.col(trees.getLabelCol())
+        zeros = [np.zeros((tree.numNodes + 1) // 2) for tree in trees.trees]
+        fitted = cls(vectors.agg(F.avg(label)).first()[0], zeros)
+        placed = trees.transform(vectors).select(LEAF_NUMBERS, label.alias("label"))
+        penalties = (learner.reg_alpha or 0.0, learner.reg_lambda or 0.0)
+        if learner.joint_leaves:
+            fitted._fit_jointly(placed, *penalties)
+        else:
+            # MLlib grows each later tree on the gradient of the full square: twice the residuals.
+            first, *later = trees.treeWeights
+            fitted._fit_tree_by_tree(placed, [first, *(2 * rate for rate in later)], *penalties)
+        return fitted
+
+    @property
+    def values(self) -> np.ndarray:
+        """The value of every leaf, tree after tree."""
+        return np.concatenate(self.by_tree)
+
+    def prediction(self) -> Column:
+        """The prediction, in rows that the trees have transformed."""
+        base, values, firsts = self.base, self.values, np.cumsum([0, *map(len, self.by_tree[:-1])])
+
+        @F.arrow_udf("double")
+        def leaf_sum(numbers: pa.Array) -> pa.Array:
+            leaves = numbers.flatten().to_numpy().reshape(-1, len(firsts))
+            return pa.array(base + values[leaves + firsts].sum(axis=1))
 
+        return leaf_sum(_leaf_numbers())
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Save into a new folder."""
+        content = {"base": self.base, "by_tree": [values.tolist() for values in self.by_tree]}
+        files.write_json(spark, f"{path}/values.json", content)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LeafValues:
+        """Load saved values."""
+        content = files.read_json(spark, f"{path}/values.json")
+        return cls(content["base"], [*map(np.array, content["by_tree"])])
+
+    def _fit_tree_by_tree(
+        self, placed: DataFrame, rates: Sequence[float], alpha: float, ridge: float
+    ) -> None:
+        for tree, (values, rate) in enumerate(zip(self.by_tree, rates, strict=True)):
+            if tree % TREES_PER_CHECKPOINT == 0:
+                left = (F.col("label") - self.prediction()).alias("residual")
+                ahead = F.slice(_leaf_numbers(), tree + 1, TREES_PER_CHECKPOINT).alias("leaves")
+                rows, residual = checkpoint(placed.select(left, ahead)), F.col("residual")
+            leaf = F.col("leaves")[tree % TREES_PER_CHECKPOINT]
+            for number, total, n in rows.groupBy(leaf).agg(F.sum(residual), F.count("*")).collect():
+                values[number] = rate * np.sign(total) * max(abs(total) - alpha, 0) / (n + ridge)
+            residual -= F.from_json(F.lit(json.dumps(values.tolist())), "array<double>")[leaf]
+
+    def _fit_jointly(self, placed: DataFrame, alpha: float, ridge: float) -> None:
         # MLlib divides its L2 penalty by the label's deviation, which each solver measures in its
         # own way. In those units the deviation is 1, and the penalty means what it says.
-        solver = "normal" if n_leaves <= NORMAL_EQUATION_LEAVES else "l-bfgs"
-        deviation = F.stddev_pop(label) if solver == "normal" else F.stddev_samp(label)
-        rows, base, spread = vectors.agg(F.count("*"), F.avg(label), deviation).first()
-        excess = (F.col(label) - base) / spread if spread else F.lit(0.0)
-        l1 = reg_alpha / rows / (spread or 1.0)
-        l2 = reg_lambda / rows if reg_alpha or reg_lambda else _TIE_BREAK
+        solver = "normal" if len(self.values) <= NORMAL_EQUATION_LEAVES else "l-bfgs"
+        deviation = F.stddev_pop if solver == "normal" else F.stddev_samp
+        rows, spread = placed.agg(F.count("*"), deviation("label")).first()
+        if not spread:
+            return
+        names = F.transform(_leaf_numbers(), lambda leaf, tree: F.concat_ws(":", tree, leaf))
+        excess = (F.col("label") - self.base) / spread
+        leaves = placed.select(names.alias("leaves"), excess.alias("label"))
+        indicators = CountVectorizer(inputCol="leaves", outputCol="features")
+        indicators = indicators.setVocabSize(len(self.values)).fit(leaves)
+        l1, l2 = alpha / rows / spread, ridge / rows if alpha or ridge else _TIE_BREAK
         regression = LinearRegression(
-            featuresCol=_INDICATORS,
-            labelCol=_EXCESS,
-            predictionCol=_SUM,
             regParam=l1 + l2,
             elasticNetParam=l1 / (l1 + l2),
             fitIntercept=False,
@@ -79,33 +124,11 @@ class LeafValues:
             maxIter=_STEPS[solver],
             tol=1e-12,
         )
-        fitted = regression.fit(design.withColumn(_EXCESS, excess))
-        return cls(base, spread or 1.0, PipelineModel([indicators, fitted]))
-
-    @property
-    def values(self) -> np.ndarray:
-        """The value of every leaf, in the label's units and in no particular order."""
-        return self.linear.stages[-1].coefficients.toArray() * self.scale
-
-    def predict(self, placed: DataFrame, name: str) -> DataFrame:
-        """Set the column ``name`` to the prediction, in rows that the trees have transformed."""
-        summed = self.linear.transform(_with_leaf_names(placed))
-        predicted = summed.withColumn(name, self.base + self.scale * F.col(_SUM))
-        return predicted.drop(_NAMES, _INDICATORS, _SUM)
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Save into a new folder."""
-        self.linear.save(f"{path}/linear")
-        files.write_json(spark, f"{path}/units.json", {"base": self.base, "scale": self.scale})
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> LeafValues:
-        """Load saved values."""
-        units = files.read_json(spark, f"{path}/units.json")
-        return cls(**units, linear=PipelineModel.load(f"{path}/linear"))
+        coefficients = regression.fit(indicators.transform(leaves)).coefficients.toArray()
+        for name, coefficient in zip(indicators.vocabulary, coefficients, strict=True):
+            tree, leaf = map(int, name.split(":"))
+            self.by_tree[tree][leaf] = coefficient * spread
 
 
-def _with_leaf_names(placed: DataFrame) -> DataFrame:
-    numbers = vector_to_array(F.col(LEAF_NUMBERS)).cast("array<int>")
-    names = F.transform(numbers, lambda leaf, tree: F.concat_ws(":", tree, leaf))
-    return placed.withColumn(_NAMES, names)
+def _leaf_numbers() -> Column:
+    return vector_to_array(F.col(LEAF_NUMBERS)).cast("array<int>")

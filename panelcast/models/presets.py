@@ -45,7 +45,8 @@ class Boosting:
     of the rows is held back, and boosting stops early once a tree no longer helps them.
 
     If ``reg_alpha`` or ``reg_lambda`` is given, even as 0, the values of all leaves are fitted anew
-    under those L1 and L2 penalties once the trees are grown.
+    under those L1 and L2 penalties once the trees are grown, tree by tree. With ``joint_leaves``
+    they are fitted together, which gets more out of a few trees but overfits with many.
 
     Text inputs are split on as ordered codes, or with ``unordered_categories`` as sets.
     ``target_statistics`` names categories, each of one or more columns, that are instead coded by
@@ -66,6 +67,7 @@ class Boosting:
     validation_fraction: float = 0.0
     reg_alpha: float | None = None
     reg_lambda: float | None = None
+    joint_leaves: bool = False
     target_statistics: Mapping[str, Sequence[str]] | None = None
 
     def __post_init__(self) -> None:

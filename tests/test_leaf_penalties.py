@@ -18,7 +18,7 @@ from panelcast.settings import Range
 from panelcast.sources.experiment_log import ExperimentLog
 from tests.support import column, settings_with
 
-TREES = Boosting(n_estimators=3, max_depth=2, learning_rate=0.5)
+TREES = Boosting(n_estimators=3, max_depth=2, learning_rate=0.5, joint_leaves=True)
 
 
 @pytest.fixture(scope="module")
@@ -38,7 +38,7 @@ def design_of(model, rows):
     """The rows' leaf indicators in the order of the model's values, and their centred labels."""
     trees, found = model.pipeline.stages[-1], rows.orderBy("id").collect()
     places = np.array([trees.predictLeaf(Vectors.dense(row.a, row.b)) for row in found])
-    leaves = [map(int, name.split(":")) for name in model.leaves.linear.stages[0].vocabulary]
+    leaves = [(tree, leaf) for tree, own in enumerate(places.T) for leaf in np.unique(own)]
     labels = np.array([row.sales for row in found])
     indicators = np.array([places[:, tree] == leaf for tree, leaf in leaves], float).T
     assert indicators.shape[1] == (trees.totalNumNodes + model.n_trees) / 2
@@ -71,6 +71,27 @@ def test_no_penalty_gives_the_smallest_of_the_least_squares_values(rows):
     np.testing.assert_allclose(model.leaves.values, smallest, atol=1e-2)
 
 
+def test_tree_by_tree_each_is_a_damped_closed_form_on_the_residuals(rows, monkeypatch):
+    monkeypatch.setattr(leaf_values, "TREES_PER_CHECKPOINT", 2)
+    learner = replace(TREES, learning_rate=0.25, joint_leaves=False, reg_alpha=600, reg_lambda=5)
+    model = fit_model(rows, ["a", "b"], "sales", learner)
+    (x, residuals), expected = design_of(model, rows), []
+    for own, rate in zip(np.split(x, 3, axis=1), (1, 0.5, 0.5), strict=True):
+        pull = own.T @ residuals
+        expected.append(rate * (pull - pull.clip(-600, 600)) / (own.sum(axis=0) + 5))
+        residuals = residuals - own @ expected[-1]
+    np.testing.assert_allclose(model.leaves.by_tree, expected, atol=1e-9)
+    errors = model.predict(rows, "p").selectExpr("id", "sales - p AS error")
+    assert column(errors, "error", "id") == pytest.approx(residuals)
+
+
+def test_tree_by_tree_penalties_of_zero_leave_the_model_as_it_was_grown(rows):
+    learner = replace(TREES, joint_leaves=False, reg_alpha=0)
+    model = fit_model(rows, ["a", "b"], "sales", learner)
+    both = replace(model, leaves=None).predict(model.predict(rows, "p"), "grown")
+    assert both.selectExpr("max(abs(p - grown))").first()[0] < 1e-9
+
+
 @pytest.mark.parametrize("size", [1, 30])
 def test_a_constant_target_is_predicted_by_the_base_alone(spark, size):
     flat = spark.range(size).selectExpr("id", "0.1d AS sales")
