@@ -8,6 +8,7 @@ The vectors of a label that share a prefix of a set length are a cell. Whether a
 a cell depends on its angle alone, so the miss rate holds for any data if no pair in a cell is left
 out. Cells that overflow the window are therefore compared whole. Those that overflow even a tile
 would recur in every pass, so their vectors form the label's crowd, which is compared once, exactly.
+A large crowd is first divided into regions, so that clusters which lie apart never meet.
 
 The passes carry a vector at one byte per component, with the angle by which the rounding turned
 it. That settles nearly every pair for certain. The few others are verified on the full vectors.
@@ -28,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.components import LINKS, LocalForest, connected_components
+from panelcast.llm.selection import hash_sample
 from panelcast.operators.lookups import Lookup
 from panelcast.sources.scratch import checkpoint
 
@@ -42,6 +44,10 @@ _LEAST_WINDOWS_PER_TASK = 32
 _PASS_COST = 1024
 # A share of a crowd holds this many tiles, or fewer of vectors wider than this.
 _SHARE_TILES, _SHARE_WIDTH = 64, 64
+# A crowd's regions lie around some of this many of its vectors. The choice changes only the cost.
+_PIVOTS = 512
+# The members of a component travel in blocks of this many tiles to have their links counted.
+_COUNTED_TILES = 8
 
 
 @dataclass(frozen=True)
@@ -232,7 +238,7 @@ def _joined_by_crowd(
     if not nodes.count():
         return roots
     crowd = roots.attach(units.join(nodes.distinct(), "node"), ["node"], ["node"])
-    crowd = checkpoint(crowd.withColumn("root", F.coalesce("root", "node")))
+    crowd = in_regions(checkpoint(crowd.withColumn("root", F.coalesce("root", "node"))), spec)
     share, partner = F.col("share"), F.col("partner")
     sides = [(share <= partner).alias("left"), (share >= partner).alias("right")]
     meeting = [F.least(share, partner).alias("low"), F.greatest(share, partner).alias("high")]
@@ -247,14 +253,65 @@ def _joined_by_crowd(
     return connected_components(links.union(roots.table.select("node", "root")))
 
 
+def in_regions(crowd: DataFrame, spec: ProjectionSpec) -> DataFrame:
+    """The rows with each large label split into regions, such that every linked pair shares one.
+
+    A vector is at home with its nearest leader, if that is within twice the threshold's angle, and
+    else in a region for the rest. It also enters every region that, by the triangle inequality,
+    could be the home of a vector that it links with.
+    """
+    label, limit = ["width", "label"], acos(spec.threshold) + 1e-6
+
+    def membership(units: np.ndarray, leaders: np.ndarray) -> np.ndarray:
+        angles = np.arccos((units @ leaders.T).clip(-1, 1))
+        nearest = angles.min(axis=1, keepdims=True)
+        return np.hstack([nearest > 2 * limit, angles <= np.minimum(nearest, limit) + 2 * limit])
+
+    def choose_leaders(pivots: pa.Table) -> pa.Table:
+        units, chosen = _matrix(pivots["unit"]), []
+        for place, unit in enumerate(units):
+            if (units[chosen] @ unit < cos(2 * limit)).all():
+                chosen.append(place)
+        saves_work = (membership(units, units[chosen]).mean(axis=0) ** 2).sum() < 1
+        return pivots.take(chosen) if saves_work else pivots.slice(0, 0)
+
+    def enter(rows: pa.Table) -> pa.Table:
+        # Every share must number its leaders alike.
+        rows = rows.sort_by("doc_id")
+        units, is_leader = _matrix(rows["unit"]), rows["node"].is_null().to_numpy()
+        places, regions = np.nonzero(membership(units[~is_leader], units[is_leader]))
+        return pa.table({"node": rows["node"].drop_null().take(places), "region": regions})
+
+    large = Lookup.of(crowd.groupBy(*label).agg(_shares(spec)).where("shares > 1"))
+    if not large.table.count():
+        return crowd
+    rows = large.attach(crowd, label, ["node"]).where("shares > 1")
+    rows = rows.select(*label, "node", "unit", "shares")
+    pivots = hash_sample(rows.withColumnRenamed("node", "doc_id"), _PIVOTS, label)
+    leaders = checkpoint(pivots.groupBy(*label).applyInArrow(choose_leaders, pivots.schema))
+    led = Lookup.of(leaders.groupBy(*label).count()).attach(rows, label, ["node"]).dropna()
+    dealt = led.withColumn("share", F.pmod(F.xxhash64("node"), F.col("shares")))
+    copies = leaders.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+    shares = dealt.unionByName(copies, allowMissingColumns=True).groupBy(*label, "share")
+    entries = shares.applyInArrow(enter, "node long, region long").hint("merge")
+    regional = F.concat_ws(" ", F.zeroifnull("region"), "label")
+    entered = crowd.join(entries, "node", "left").withColumn("label", regional)
+    return checkpoint(entered.drop("region"))
+
+
+def _shares(spec: ProjectionSpec) -> Column:
+    """An aggregate: the number of shares that a group of vectors of one ``width`` fills."""
+    share_rows = spec.tile_rows * _SHARE_TILES / F.greatest(F.col("width") / _SHARE_WIDTH, F.lit(1))
+    return F.ceil(F.count("*") / share_rows).alias("shares")
+
+
 def _paired_shares(crowd: DataFrame, spec: ProjectionSpec) -> DataFrame:
     """Each vector with its ``share`` of the label's crowd, once for each ``partner`` share.
 
     A component larger than a share is a ``mass`` with shares of its own. These meet all other
     shares but not each other, so the work on a group of copies grows only in step with its size.
     """
-    share_rows = spec.tile_rows * _SHARE_TILES / F.greatest(F.col("width") / _SHARE_WIDTH, F.lit(1))
-    shares, label = F.ceil(F.count("*") / share_rows).alias("shares"), ["width", "label"]
+    shares, label = _shares(spec), ["width", "label"]
     masses = crowd.groupBy("width", "root").agg(shares).where("shares > 1")
     masses = Lookup.of(masses.select("root", F.col("root").alias("mass")))
     rows = masses.attach(crowd, ["root"], ["node"]).withColumn("pool", F.struct(*label, "mass"))
@@ -410,8 +467,8 @@ def _count_links(members: DataFrame, spec: ProjectionSpec) -> DataFrame:
     core, in_core, on_rim = F.col("core"), F.count_if("core"), F.count_if(~F.col("core"))
     sizes = placed.groupBy("root").agg(
         in_core.alias("n_core"),
-        F.ceil(on_rim / spec.tile_rows).alias("rim_tiles"),
-        F.ceil(in_core / spec.tile_rows).alias("core_tiles"),
+        F.ceil(on_rim / (_COUNTED_TILES * spec.tile_rows)).alias("rim_tiles"),
+        F.ceil(in_core / (_COUNTED_TILES * spec.tile_rows)).alias("core_tiles"),
     )
     placed = checkpoint(Lookup.of(sizes).attach(placed, ["root"], ["node"]))
     rim_tiles, core_tiles, draw = F.col("rim_tiles"), F.col("core_tiles"), F.xxhash64("node")
@@ -430,11 +487,12 @@ def _count_links(members: DataFrame, spec: ProjectionSpec) -> DataFrame:
 
 def _compare_tiles(rows: pa.Table, spec: ProjectionSpec) -> pa.Table:
     matrix, low = _matrix(rows["unit"]), pc.equal(rows["tile"], rows["low"]).to_numpy()
-    counts = np.zeros(len(rows), np.int64)
-    if rows["low"][0] == rows["high"][0]:
-        linked = np.triu(matrix @ matrix.T >= spec.threshold, 1)
-        counts += linked.sum(axis=0) + linked.sum(axis=1)
-    else:
-        linked = matrix[low] @ matrix[~low].T >= spec.threshold
-        counts[low], counts[~low] = linked.sum(axis=1), linked.sum(axis=0)
+    counts, alone = np.zeros(len(rows), np.int64), rows["low"][0] == rows["high"][0]
+    left, right = np.flatnonzero(low), np.flatnonzero(low if alone else ~low)
+    for at in range(0, len(left), spec.tile_rows):
+        tile, others = left[at : at + spec.tile_rows], right[at:] if alone else right
+        linked = matrix[tile] @ matrix[others].T >= spec.threshold
+        linked = np.triu(linked, 1) if alone else linked
+        counts[tile] += linked.sum(axis=1)
+        counts[others] += linked.sum(axis=0)
     return rows.select(["root", "node"]).append_column("n_links", pa.array(counts))

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from panelcast.llm.embedding_dedup import ProjectionSpec, embedding_groups
+from panelcast.llm.embedding_dedup import ProjectionSpec, embedding_groups, in_regions
 from tests.llm.corpus import with_clashing_columns
 from tests.llm.graphs import smallest_reachable
 
@@ -93,6 +93,20 @@ def test_tight_clusters_that_lie_far_apart_lose_no_links(spark, tile_rows):
     assert groups_of(spark, units, spec) == all_pairs(units)
 
 
+def test_regions_keep_clusters_apart_and_every_linked_pair_together(spark):
+    clustered = clusters(np.random.default_rng(6), count=6, size=100, cosine=0.88, width=64)
+    # A chain of links leads from the first cluster through the second and empty space, and back.
+    turn = np.linspace(0, 2 * np.pi, 60)[:, None]
+    units = np.vstack([clustered, np.cos(turn) * np.eye(64)[0] + np.sin(turn) * np.eye(64)[1]])
+    rows = [(n, 64, "a", unit) for n, unit in enumerate(units.tolist())]
+    crowd = spark.createDataFrame(rows, "node long, width int, label string, unit array<double>")
+    regions = [set() for _ in units]
+    for row in in_regions(crowd, ProjectionSpec(tile_rows=4)).collect():
+        regions[row.node].add(row.label)
+    assert all(regions[one] & regions[other] for one, other in np.argwhere(units @ units.T >= 0.93))
+    assert sum(bool(regions[5] & own) for own in regions) == 200
+
+
 def test_vectors_at_the_edge_of_a_mass_of_near_copies_keep_their_links(spark, either_join):
     rng, centre = np.random.default_rng(5), np.eye(128)[:1]
     mass = turned(rng, centre.repeat(1200, axis=0), 0.995)
@@ -103,6 +117,12 @@ def test_vectors_at_the_edge_of_a_mass_of_near_copies_keep_their_links(spark, ei
     assert groups_of(spark, units, spec) == expected
 
 
+def test_links_of_a_component_that_fills_several_blocks_are_counted_exactly(spark):
+    turn = np.linspace(0, 3, 150)
+    units = np.stack([np.cos(turn), np.sin(turn)], axis=1)
+    assert groups_of(spark, units, ProjectionSpec(window=150, tile_rows=3)) == all_pairs(units)
+
+
 def test_cells_are_as_small_as_the_miss_rate_allows():
     spec = ProjectionSpec()
     for passes in (1, 2, 14, 46, 1000):
