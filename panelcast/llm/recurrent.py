@@ -1,8 +1,9 @@
 """A gated recurrent network over symbols, with a class-factored softmax. It runs inside tasks.
 
 A symbol's probability is that of its class times its own within the class. Symbols are numbered
-from the commonest down, and class c starts at (2c) ** 2. So common symbols lie in small classes,
-and a prediction costs about the root of the number of symbols. The last symbol is its own class.
+from the commonest down, and class c starts at symbol c ** 2, so common symbols lie in small
+classes. A class's probability is factored in the same way, over groups of classes. A prediction
+thus costs well under the root of the number of symbols. The last symbol is its own class and group.
 
 Documents lie end to end in one stream, each closed by ``END``, which also resets the state. The
 stream is cut into lanes that advance side by side, one window at a time. The state is carried from
@@ -23,13 +24,15 @@ Weights = dict[str, np.ndarray]
 # Takes the name of some weights, a run of their columns and a gradient of those.
 Report = Callable[[str, slice, np.ndarray], None]
 
-_SCORING_LANES, _SCORING_TOKENS = 512, 8192
+_SCORING_LANES, _SCORING_TOKENS = 512, 16384
 # Logits are computed for this many places at a time, which keeps them in the processor's cache.
-_BLOCK_ROWS = 512
+_BLOCK_ROWS = 2048
 # Output weights and biases stay within these sums, so exponentials fit single precision unshifted.
 _LOGIT_RANGE, _BIAS_RANGE = 55.0, 25.0
 
-_SHARED = ("input", "recurrent", "classes")
+# The output weights: of symbols within their class, classes within their group, and groups.
+_FACTORS = ("members", "classes", "groups")
+_SHARED = ("input", "recurrent", "classes", "groups")
 # How far one occurrence of a rare symbol moves its own weights, per unit of gradient.
 _EMBEDDING_STEP, _MEMBER_STEP = 1.0, 0.1
 
@@ -46,29 +49,31 @@ class _Trace(NamedTuple):
 
 
 def whole_classes(symbols: int) -> int:
-    """The number of symbols, rounded up to fill their last class."""
+    """The number of symbols, rounded up to fill an even number of classes."""
     return (2 * ceil(symbols**0.5 / 2)) ** 2
 
 
 def initial_weights(counts: np.ndarray, embedding: int, hidden: int, seed: int) -> Weights:
     """Weights that predict symbols by their ``counts``: those of whole classes, and one more.
 
-    The last row of ``input``, ``classes`` and ``members`` is a bias.
+    The last row of ``input``, ``groups``, ``classes`` and ``members`` is a bias.
     """
-    random, starts = np.random.default_rng(seed), _class_starts(len(counts) - 1)
+    random = np.random.default_rng(seed)
     weights = {
         "embedding": random.normal(0, 0.3, (counts.size, embedding)),
         "input": random.normal(0, embedding**-0.5, (embedding + 1, 3 * hidden)),
         "recurrent": random.normal(0, 0.5 * hidden**-0.5, (hidden, 3 * hidden)),
-        "classes": np.zeros((hidden + 1, len(starts))),
-        "members": np.zeros((hidden + 1, len(counts) - 1)),
     }
     # Units start with memories from one symbol to some tens of them.
     weights["input"][-1] = np.pad(np.linspace(-2, 3, hidden), (0, 2 * hidden))
     shares = np.maximum(counts / counts.sum(), np.exp(-_BIAS_RANGE))
-    of_class = np.add.reduceat(shares, starts)
-    weights["classes"][-1] = np.log(of_class)
-    weights["members"][-1] = np.log(shares[:-1] / np.repeat(of_class[:-1], np.diff(starts)))
+    chances = {}
+    for name in _FACTORS[:-1]:
+        starts = _run_starts(len(shares) - 1)
+        pooled = np.add.reduceat(shares, starts)
+        chances[name], shares = shares[:-1] / np.repeat(pooled[:-1], np.diff(starts)), pooled
+    for name, chance in (chances | {"groups": shares}).items():
+        weights[name] = np.vstack([np.zeros((hidden, len(chance))), np.log(chance)])
     return {name: values.astype(np.float32) for name, values in weights.items()}
 
 
@@ -121,7 +126,7 @@ class Trainer:
         self.tokens = 0
         self._lanes, self._window, self._rate, self._steps = lanes, window, rate, 0
         self._moments = {name: np.zeros((2, *weights[name].shape), "f4") for name in _SHARED}
-        self._gradients: Weights = {}
+        self._gradients = {name: np.zeros_like(weights[name]) for name in _SHARED}
         own = (1 / (1 / (lanes * window) + shares)).astype(np.float32)
         self._input_steps = _EMBEDDING_STEP * own[:, None]
         self._output_steps = _MEMBER_STEP * own[:-1]
@@ -145,30 +150,34 @@ class Trainer:
             # These are most of the weights, so they are updated while they are still in the cache.
             gradient *= self._output_steps[columns]
             self.weights[name][:, columns] -= gradient
+        elif name == "embedding":
+            self._gradients[name] = gradient
         else:
-            self._gradients[name] = self._gradients.get(name, 0) + gradient
+            self._gradients[name][:, columns] += gradient
 
     def _update(self, used: np.ndarray) -> None:
         self._steps += 1
         rate = self._rate * (1 - 0.999**self._steps) ** 0.5 / (1 - 0.9**self._steps)
         for name, moments in self._moments.items():
-            (mean, square), gradient = moments, self._gradients.pop(name)
+            (mean, square), gradient = moments, self._gradients[name]
             mean += 0.1 * (gradient - mean)
             square += 0.001 * (gradient * gradient - square)
             self.weights[name] -= rate * mean / (np.sqrt(square) + 1e-4)
+            gradient.fill(0)
             # A class that no longer occurs would leave subnormal moments, which are very slow.
             if self._steps % 100 == 0:
                 moments[np.abs(moments) < 1e-20] = 0
         step = self._gradients.pop("embedding") * self._input_steps[used]
         self.weights["embedding"][used] -= step
-        for output in (self.weights["classes"], self.weights["members"]):
+        for output in map(self.weights.get, _FACTORS):
             slopes, biases, limit = output[:-1], output[-1], _LOGIT_RANGE / (len(output) - 1)
             slopes.clip(-limit, limit, out=slopes)
             biases.clip(-_BIAS_RANGE, _BIAS_RANGE, out=biases)
 
 
-def _class_starts(symbols: int) -> np.ndarray:
-    return np.arange(0, isqrt(symbols) + 1, 2) ** 2
+def _run_starts(count: int) -> np.ndarray:
+    """Where each class starts among that many symbols, or each group among classes; then the end."""
+    return np.append(np.arange(isqrt(count - 1) + 1) ** 2, count)
 
 
 def _windows(cuts: np.ndarray, tokens: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -227,20 +236,24 @@ def _predict(
     rows = np.ones((*targets.shape, states.shape[1] + 1), states.dtype)
     rows[..., :-1] = states.transpose(0, 2, 1)
     rows = rows.reshape(targets.size, -1).take(order, axis=0)
-    symbols, starts = targets.ravel()[order], _class_starts(weights["members"].shape[1])
-    firsts = np.searchsorted(symbols, starts)
-    in_class = np.repeat(np.arange(len(starts)), np.diff(firsts, append=len(rows)))
+    chosen, factors = targets.ravel()[order], []
     shares = None if shares is None else shares.ravel()[order]
 
+    for name in _FACTORS[:-1]:
+        starts = _run_starts(weights[name].shape[1])
+        firsts = np.searchsorted(chosen, starts)
+        parents = np.repeat(np.arange(len(starts)), np.diff(firsts, append=len(rows)))
+        spans = (map(slice, ends[:-1].tolist(), ends[1:].tolist()) for ends in (firsts, starts))
+        blocks = [(run, columns) for run, columns in zip(*spans) if run.start < run.stop]
+        within, chosen = chosen - starts[parents], parents
+        factors.append(_softmax(rows, weights, name, blocks, within, shares, report))
     blocks = [(slice(at, at + _BLOCK_ROWS), slice(None)) for at in range(0, len(rows), _BLOCK_ROWS)]
-    scores, errors = _softmax(rows, weights, "classes", blocks, in_class, shares, report)
-    runs, members = (map(slice, ends[:-1].tolist(), ends[1:].tolist()) for ends in (firsts, starts))
-    blocks = [(run, columns) for run, columns in zip(runs, members) if run.start < run.stop]
-    within = _softmax(rows, weights, "members", blocks, symbols - starts[in_class], shares, report)
-    scores = (scores + within[0])[back].reshape(targets.shape)
+    factors.append(_softmax(rows, weights, "groups", blocks, chosen, shares, report))
+    scores, errors = zip(*factors)
+    scores = sum(scores)[back].reshape(targets.shape)
     if shares is None:
         return scores, None
-    errors = (errors + within[1]).take(back, axis=0).reshape(*targets.shape, -1)
+    errors = sum(errors[1:], errors[0]).take(back, axis=0).reshape(*targets.shape, -1)
     return scores, errors.transpose(0, 2, 1).copy()
 
 

@@ -40,10 +40,12 @@ def plain_distributions(weights, document):
         back = (state @ weights["recurrent"]).reshape(3, -1)
         update, reset = 1 / (1 + np.exp(-fed[:2] - back[:2]))
         state = update * state + (1 - update) * np.tanh(fed[2] + reset * back[2])
-        classes = softmax(np.append(state, 1) @ weights["classes"])
-        logits = np.append(np.append(state, 1) @ weights["members"], 0)
-        members = np.split(logits, [(2 * c) ** 2 for c in range(1, len(classes))])
-        yield np.concatenate([share * softmax(own) for share, own in zip(classes, members)])
+        chances = softmax(np.append(state, 1) @ weights["groups"])
+        for name in ("classes", "members"):
+            logits = np.append(np.append(state, 1) @ weights[name], 0)
+            runs = np.split(logits, [*(n * n for n in range(1, len(chances) - 1)), -1])
+            chances = np.hstack([p * softmax(run) for p, run in zip(chances, runs, strict=True)])
+        yield chances
 
 
 def test_windowed_lanes_equal_one_unbroken_run_per_document():
