@@ -26,7 +26,8 @@ def load_input_tables(
     """Turn the raw lines of the five CSV inputs into typed tables, setting damaged lines aside.
 
     If the settings name CSV files, each is read by its own header, so columns may come in any order
-    and extra ones are kept. Otherwise the lines come from a table, in the standard layout.
+    and extra ones are kept. With ``data.quoted_line_breaks`` their records may span lines, and are
+    checked whole. Without files, the lines come from a table, in the standard layout.
 
     Returns every record line with its status. The sound ones go to ``tables/``, which can then
     serve as the data folder of other jobs. Fails if a source is missing and, in strict mode, on a
@@ -36,7 +37,7 @@ def load_input_tables(
     named = csv_inputs.source_paths(run.settings.data)
     paths = {source: run.input(path) for source, path in named.items()}
     if all(map(is_csv, paths.values())):
-        lines = csv_inputs.read_lines(spark, paths)
+        lines = csv_inputs.read_lines(spark, paths, run.settings.data.quoted_line_breaks)
         layout = CsvLayout.of_files(spark, paths, run.panel)
     else:
         lines, layout = run.table(run.settings.data.lines_path), CsvLayout.standard(run.panel)

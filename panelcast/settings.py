@@ -37,6 +37,7 @@ class DataSpec:
     hol_path: str = "holiday_events.parquet"
     trans_path: str = "store_transactions.parquet"
     lines_path: str = "csv_lines.parquet"
+    quoted_line_breaks: bool = False
     feed_path: str = "sales_feed.parquet"
     predictions_path: str = "member_predictions.parquet"
     old_logs_path: str = "run_log_files.parquet"

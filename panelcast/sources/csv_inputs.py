@@ -15,6 +15,7 @@ from panelcast.functions.csv_fields import parse_field, pick_fields, split_field
 from panelcast.panel import Panel
 from panelcast.settings import DataSpec
 from panelcast.sources import files
+from panelcast.sources.csv_records import has_quoted_line_breaks, read_records
 from panelcast.sources.tables import OIL_PRICE, TRANSACTIONS, column_types, write_table
 from panelcast.threads import map_concurrently
 
@@ -74,17 +75,23 @@ def source_paths(data: DataSpec) -> dict[str, str]:
     return dict(zip(SOURCES, paths, strict=True))
 
 
-def read_lines(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
-    """The lines of each source's files, in the shape that ``check_lines`` takes."""
-    sources = [
-        spark.read.text(path).select(
-            F.lit(source).alias("source"),
-            F.col("_metadata.file_name").alias("file_name"),
-            F.col("value").alias("line"),
-        )
-        for source, path in paths.items()
-    ]
-    lines = reduce(DataFrame.unionByName, sources)
+def read_lines(
+    spark: SparkSession, paths: Mapping[str, str], quoted_line_breaks: bool = False
+) -> DataFrame:
+    """The lines of each source's files, in the shape that ``check_lines`` takes.
+
+    With ``quoted_line_breaks``, a line goes on for as long as a quoted field does, and a file that
+    ends inside one raises ``DataError``. Without, a quote that isn't closed spoils only its line.
+    """
+
+    def lines_of(source: str) -> DataFrame:
+        if quoted_line_breaks and has_quoted_line_breaks(spark, paths[source]):
+            texts = read_records(spark, paths[source])
+        else:
+            texts = spark.read.text(paths[source]).select("_metadata.file_name", "value")
+        return texts.select(F.lit(source), "*").toDF("source", "file_name", "line")
+
+    lines = reduce(DataFrame.unionByName, map_concurrently(spark, lines_of, [*paths]))
     return lines.select(F.monotonically_increasing_id().alias("line_id"), "*")
 
 

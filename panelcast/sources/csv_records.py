@@ -38,35 +38,33 @@ def has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """The text of every ``record`` after the header, in a file or in each file of a folder.
+    """Every ``record`` after the header with its ``file_name``, of a file or a folder's files.
 
     Records end with LF or CRLF, and empty lines between them are skipped. Raises ``DataError`` if
     a file ends inside quotes. The files are read once, into a checkpoint, so the result doesn't
     depend on where Spark cuts them.
     """
-    chunks = checkpoint(_chunks(_lines(spark, path).drop("path")))
+    chunks = checkpoint(_chunks(_lines(spark, path)))
     states = checkpoint(_quote_states(chunks))
     if unclosed := states.where("is_last AND ends_inside").first():
-        name = _lines(spark, path).where(F.col("file") == unclosed.file).first().path
-        raise DataError(f"{name} ends inside a quoted field")
+        raise DataError(f"{unclosed.file_name} ends inside a quoted field (reading {path})")
 
     continuing = size_checked(states.where("continues").select(*_CHUNK, "continues"))
     chunks = chunks.join(continuing, _CHUNK, "left").fillna(False, "continues")
     text = F.when(F.col("continues"), _reopened(F.col("text"))).otherwise(F.col("text"))
     parts = F.regexp_extract_all(text, F.lit(_RECORD), 0).alias("parts")
-    pieces = chunks.select(*_CHUNK, "continues", parts).select(
-        *_CHUNK, "continues", F.size("parts").alias("count"), "parts"
-    )
+    pieces = chunks.select("file_name", *_CHUNK, "continues", parts)
+    pieces = pieces.withColumn("count", F.size("parts"))
     pieces = pieces.select("*", F.posexplode("parts").alias("place", "record")).drop("parts")
     is_inner = F.col("place").between(1, F.col("count") - 2)
     mended = checkpoint(_put_together(pieces.where(~is_inner)))
-    records = pieces.where(is_inner).select("record").union(mended)
-    return records.select(F.rtrim("record", F.lit("\r")).alias("record"))
+    records = pieces.where(is_inner).select("file_name", "record").union(mended)
+    return records.withColumn("record", F.rtrim("record", F.lit("\r")))
 
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_name").alias("file_name"),
         F.xxhash64("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("start"),
         F.concat("value", F.lit("\n")).alias("line"),
@@ -83,9 +81,11 @@ def _chunks(lines: DataFrame) -> DataFrame:
             firsts = np.flatnonzero(np.r_[True, changes])
             runs = pa.ListArray.from_arrays([*firsts, len(batch)], batch["line"])
             place = [file[firsts], start[firsts], [number] * len(firsts)]
-            yield pa.record_batch([*place, pc.binary_join(runs, "")], [*_CHUNK, "text"])
+            content = [batch["file_name"].take(firsts), pc.binary_join(runs, "")]
+            yield pa.record_batch([*place, *content], [*_CHUNK, "file_name", "text"])
 
-    return lines.mapInArrow(pack, "file long, start long, number long, text string")
+    schema = "file long, start long, number long, file_name string, text string"
+    return lines.mapInArrow(pack, schema)
 
 
 def _quote_states(chunks: DataFrame) -> DataFrame:
@@ -97,6 +97,7 @@ def _quote_states(chunks: DataFrame) -> DataFrame:
     in_file = Window.partitionBy("file").orderBy("start", "number")
     from_outside, from_inside, flipped = map(F.col, ("from_outside", "from_inside", "flipped"))
     ends = chunks.select(
+        "file_name",
         *_CHUNK,
         _ends_in_quotes(F.col("text")).alias("from_outside"),
         _ends_in_quotes(_reopened(F.col("text"))).alias("from_inside"),
@@ -117,8 +118,8 @@ def _put_together(pieces: DataFrame) -> DataFrame:
     order = ["start", "number", "place"]
     count = F.count_if(~goes_on).over(Window.partitionBy("file").orderBy(*order))
     in_order = F.sort_array(F.collect_list(F.struct(*order, own_text.alias("text"))))
-    records = pieces.withColumn("nbr", count).where("nbr > 1").groupBy("file", "nbr")
-    return records.agg(F.array_join(in_order["text"], "").alias("record")).select("record")
+    records = pieces.withColumn("nbr", count).where("nbr > 1").groupBy("file_name", "file", "nbr")
+    return records.agg(F.array_join(in_order["text"], "").alias("record")).drop("file", "nbr")
 
 
 def _ends_in_quotes(text: Column) -> Column:
