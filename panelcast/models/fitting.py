@@ -15,12 +15,14 @@ from pyspark.errors import PySparkException
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.blending import prediction_column
 from panelcast.models.leaf_values import LEAF_NUMBERS, LeafValues
 from panelcast.models.presets import Boosting
+from panelcast.models.tree_nodes import read_trees
 from panelcast.operators.checks import DataError
 from panelcast.operators.encoding import SHORT_VOCABULARY, Vocabulary, align
 from panelcast.operators.target_statistics import TargetStatistics
@@ -107,10 +109,19 @@ class Model:
     provenance: Mapping[str, Any] = field(default_factory=dict)
     leaves: LeafValues | None = None
 
+    @property
+    def trees(self) -> GBTRegressionModel:
+        """The trees of a boosted model, as they were grown."""
+        return self.pipeline.stages[-1]
+
     @property
     def n_trees(self) -> int:
         """The number of trees of a boosted model."""
-        return self.pipeline.stages[-1].getNumTrees
+        return self.trees.getNumTrees
+
+    def with_leaves(self, rows: DataFrame) -> DataFrame:
+        """The rows as the trees transform them, so that ``leaf_numbers`` can be read."""
+        return self.trees.transform(self.layout.assemble(self.layout.encode(rows)))
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the prediction as the column ``name``. The rows' column order doesn't matter."""
@@ -125,16 +136,15 @@ class Model:
 
     def importances(self) -> dict[str, float]:
         """Each input's share of the trees' gain."""
-        shares = self.pipeline.stages[-1].featureImportances.toArray().tolist()
+        shares = self.trees.featureImportances.toArray().tolist()
         return dict(zip(self.layout.columns, shares, strict=True))
 
     def rmse_by_tree_count(self, rows: DataFrame) -> list[float]:
-        """The error on labelled rows with one tree, two trees and so on, from a single pass.
-
-        It is that of the trees as they were grown, before any leaf penalties.
-        """
+        """The error on labelled rows with one tree, two trees and so on, from a single pass."""
         vectors = self.layout.assemble(self.layout.encode(rows))
-        squared = self.pipeline.stages[-1].evaluateEachIteration(vectors, "squared")
+        if self.leaves:
+            return self.leaves.rmse_by_tree_count(self.trees, vectors)
+        squared = self.trees.evaluateEachIteration(vectors, "squared")
         return [math.sqrt(error) for error in squared]
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -237,7 +247,8 @@ class TrainingSet:
         if self.layout.statistics or not categories:
             yield self
             return
-        statistics = TargetStatistics.learn(self.rows, categories, self.label, self.panel)
+        weight = learner.prior_weight
+        statistics = TargetStatistics.learn(self.rows, categories, self.label, self.panel, weight)
         layout = self.layout.with_statistics(statistics)
         with training_set(self.rows, layout, self.label, self.panel) as coded:
             yield coded
@@ -254,7 +265,7 @@ class TrainingSet:
 
     def refit_leaves(self, model: Model, learner: Boosting) -> Model:
         """Trees that were grown on this set, with leaf values under the learner's penalties."""
-        leaves = LeafValues.fit(model.pipeline.stages[-1], self.vectors, learner)
+        leaves = LeafValues.fit(model.trees, self.vectors, learner)
         return replace(model, leaves=leaves)
 
     def _fit_regressor(self, learner: Boosting | Estimator) -> Model:
@@ -325,3 +336,15 @@ def fit_model(
     """Fit one model on complete rows."""
     with training_set(rows, InputLayout.learn(rows, inputs), label, panel) as training:
         return training.fit(learner)
+
+
+def refresh_leaves(model: Model, rows: DataFrame, learner: Boosting) -> Model:
+    """A boosted model with its leaf values moved towards complete rows that it hasn't seen.
+
+    Splits, codes and target statistics stay. Only these rows are read, with one aggregate per tree,
+    so it costs far less than a fit. The learner's leaf penalties hold back each move.
+    """
+    grown = model.leaves or LeafValues.as_grown(read_trees(rows.sparkSession, model.trees))
+    with training_set(rows, model.layout, model.trees.getLabelCol()) as news:
+        leaves = grown.refreshed(model.trees, news.vectors, learner)
+    return replace(model, leaves=leaves, n_train=model.n_train + news.n_rows)

@@ -4,12 +4,14 @@ MLlib grows trees without such penalties, so once the trees stand, their leaf va
 anew: to half the summed squared error, plus alpha * |w| + lambda * w * w / 2 per leaf. That is done
 tree by tree, each in closed form and damped by the learning rate, or for all leaves jointly, by
 MLlib's elastic net on their sparse indicators. Either way, only sums leave the executors.
+
+The same steps, started from the values that a model has, adapt it to newer rows without a new tree.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.models.presets import Boosting
+from panelcast.models.tree_nodes import Tree
 from panelcast.sources import files
 from panelcast.sources.scratch import checkpoint
 
@@ -51,16 +54,31 @@ class LeafValues:
         label = F.col(trees.getLabelCol())
         zeros = [np.zeros((tree.numNodes + 1) // 2) for tree in trees.trees]
         fitted = cls(vectors.agg(F.avg(label)).first()[0], zeros)
-        placed = trees.transform(vectors).select(LEAF_NUMBERS, label.alias("label"))
+        placed = _placed(trees, vectors)
         penalties = (learner.reg_alpha or 0.0, learner.reg_lambda or 0.0)
         if learner.joint_leaves:
             fitted._fit_jointly(placed, *penalties)
         else:
-            # MLlib grows each later tree on the gradient of the full square: twice the residuals.
-            first, *later = trees.treeWeights
-            fitted._fit_tree_by_tree(placed, [first, *(2 * rate for rate in later)], *penalties)
+            fitted._fit_tree_by_tree(placed, _rates(trees), *penalties)
         return fitted
 
+    @classmethod
+    def as_grown(cls, trees: Sequence[Tree]) -> LeafValues:
+        """The values that the trees were grown with. The first tree holds their base."""
+        return cls(0.0, [tree.value[tree.leaves] for tree in trees])
+
+    def refreshed(
+        self, trees: GBTRegressionModel, vectors: DataFrame, learner: Boosting
+    ) -> LeafValues:
+        """These values moved towards other rows, tree by tree, with the penalties on each move.
+
+        A leaf that none of the rows reaches keeps its value.
+        """
+        moved = LeafValues(self.base, [values.copy() for values in self.by_tree])
+        penalties = (learner.reg_alpha or 0.0, learner.reg_lambda or 0.0)
+        moved._fit_tree_by_tree(_placed(trees, vectors), _rates(trees), *penalties)
+        return moved
+
     @property
     def values(self) -> np.ndarray:
         """The value of every leaf, tree after tree."""
@@ -68,14 +86,30 @@ class LeafValues:
 
     def prediction(self) -> Column:
         """The prediction, in rows that the trees have transformed."""
-        base, values, firsts = self.base, self.values, np.cumsum([0, *map(len, self.by_tree[:-1])])
+        base, values, firsts = self.base, self.values, self._firsts
 
         @F.arrow_udf("double")
         def leaf_sum(numbers: pa.Array) -> pa.Array:
             leaves = numbers.flatten().to_numpy().reshape(-1, len(firsts))
             return pa.array(base + values[leaves + firsts].sum(axis=1))
 
-        return leaf_sum(_leaf_numbers())
+        return leaf_sum(leaf_numbers())
+
+    def rmse_by_tree_count(self, trees: GBTRegressionModel, vectors: DataFrame) -> list[float]:
+        """The error with the values of one tree, two trees and so on, from a single pass."""
+        base, values, firsts = self.base, self.values, self._firsts
+
+        def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                leaves = batch["leaves"].flatten().to_numpy().reshape(-1, len(firsts))
+                errors = values[leaves + firsts].cumsum(axis=1).T + base - batch["label"].to_numpy()
+                sums = [range(len(firsts)), [len(batch)] * len(firsts), (errors**2).sum(axis=1)]
+                yield pa.record_batch(sums, ["tree", "n", "squares"])
+
+        rows = _placed(trees, vectors).select(leaf_numbers().alias("leaves"), "label").dropna()
+        by_tree = rows.mapInArrow(summed, "tree long, n long, squares double").groupBy("tree")
+        found = by_tree.agg(F.sqrt(F.sum("squares") / F.sum("n"))).collect()
+        return [error for _, error in sorted(found)]
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Save into a new folder."""
@@ -88,18 +122,23 @@ class LeafValues:
         content = files.read_json(spark, f"{path}/values.json")
         return cls(content["base"], [*map(np.array, content["by_tree"])])
 
+    @property
+    def _firsts(self) -> np.ndarray:
+        return np.cumsum([0, *map(len, self.by_tree[:-1])])
+
     def _fit_tree_by_tree(
         self, placed: DataFrame, rates: Sequence[float], alpha: float, ridge: float
     ) -> None:
         for tree, (values, rate) in enumerate(zip(self.by_tree, rates, strict=True)):
             if tree % TREES_PER_CHECKPOINT == 0:
                 left = (F.col("label") - self.prediction()).alias("residual")
-                ahead = F.slice(_leaf_numbers(), tree + 1, TREES_PER_CHECKPOINT).alias("leaves")
+                ahead = F.slice(leaf_numbers(), tree + 1, TREES_PER_CHECKPOINT).alias("leaves")
                 rows, residual = checkpoint(placed.select(left, ahead)), F.col("residual")
-            leaf = F.col("leaves")[tree % TREES_PER_CHECKPOINT]
+            leaf, moves = F.col("leaves")[tree % TREES_PER_CHECKPOINT], np.zeros_like(values)
             for number, total, n in rows.groupBy(leaf).agg(F.sum(residual), F.count("*")).collect():
-                values[number] = rate * np.sign(total) * max(abs(total) - alpha, 0) / (n + ridge)
-            residual -= F.from_json(F.lit(json.dumps(values.tolist())), "array<double>")[leaf]
+                moves[number] = rate * np.sign(total) * max(abs(total) - alpha, 0) / (n + ridge)
+            values += moves
+            residual -= F.from_json(F.lit(json.dumps(moves.tolist())), "array<double>")[leaf]
 
     def _fit_jointly(self, placed: DataFrame, alpha: float, ridge: float) -> None:
         # MLlib divides its L2 penalty by the label's deviation, which each solver measures in its
@@ -109,7 +148,7 @@ class LeafValues:
         rows, spread = placed.agg(F.count("*"), deviation("label")).first()
         if not spread:
             return
-        names = F.transform(_leaf_numbers(), lambda leaf, tree: F.concat_ws(":", tree, leaf))
+        names = F.transform(leaf_numbers(), lambda leaf, tree: F.concat_ws(":", tree, leaf))
         excess = (F.col("label") - self.base) / spread
         leaves = placed.select(names.alias("leaves"), excess.alias("label"))
         indicators = CountVectorizer(inputCol="leaves", outputCol="features")
@@ -130,5 +169,16 @@ class LeafValues:
             self.by_tree[tree][leaf] = coefficient * spread
 
 
-def _leaf_numbers() -> Column:
+def leaf_numbers() -> Column:
+    """The number of a row's leaf in each tree, in rows that the trees have transformed."""
     return vector_to_array(F.col(LEAF_NUMBERS)).cast("array<int>")
+
+
+def _placed(trees: GBTRegressionModel, vectors: DataFrame) -> DataFrame:
+    return trees.transform(vectors).select(LEAF_NUMBERS, F.col(trees.getLabelCol()).alias("label"))
+
+
+def _rates(trees: GBTRegressionModel) -> list[float]:
+    # MLlib grows each later tree on the gradient of the full square: twice the residuals.
+    first, *later = trees.treeWeights
+    return [first, *(2 * rate for rate in later)]

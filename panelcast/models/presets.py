@@ -51,7 +51,8 @@ class Boosting:
     Text inputs are split on as ordered codes, or with ``unordered_categories`` as sets.
     ``target_statistics`` names categories, each of one or more columns, that are instead coded by
     the targets of earlier dates. That suits any number of values, and an unordered input with too
-    many for sets is coded so without being named.
+    many for sets is coded so without being named. In such a code, the overall mean counts for
+    ``prior_weight`` rows.
     """
 
     n_estimators: int
@@ -69,8 +70,11 @@ class Boosting:
     reg_lambda: float | None = None
     joint_leaves: bool = False
     target_statistics: Mapping[str, Sequence[str]] | None = None
+    prior_weight: float = 1.0
 
     def __post_init__(self) -> None:
+        if not self.prior_weight > 0:
+            raise ValueError(f"prior_weight must be above 0, not {self.prior_weight}")
         if min(self.reg_alpha or 0, self.reg_lambda or 0) < 0:
             raise ValueError("reg_alpha and reg_lambda can't be negative")
         if any(isinstance(columns, str) for columns in (self.target_statistics or {}).values()):

@@ -2,21 +2,24 @@
 
 These are the ordered target statistics of Prokhorenkova et al. (2018), with time as the order. A
 row's past is the training rows dated strictly before it, and ``prior`` is their mean target, or 0
-without any. A category's statistic is (s + prior) / (n + 1), where n counts the past rows with the
-row's value and s sums their targets. So an unseen value gets the prior, no value is dropped or
-merged, and neither a row's own target nor one of its day or later can enter its code.
+without any. A category's statistic is (s + w * prior) / (n + w), where n counts the past rows with
+the row's value, s sums their targets and w is the ``prior_weight``. So an unseen value gets the
+prior, no value is dropped or merged, and neither a row's own target nor one of its day or later can
+enter its code.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.operators.lookups import Lookup, join_by_date
+from panelcast.operators.splits import last_day
 from panelcast.panel import Panel
 from panelcast.sources import files
 from panelcast.sources.scratch import checkpoint
@@ -35,6 +38,14 @@ def statistic_column(category: str) -> str:
     return f"{category}_stat"
 
 
+def smoothed(category: str, prior_weight: float) -> Column:
+    """A category's statistic, in rows from ``TargetStatistics.with_past``."""
+    if not prior_weight > 0:
+        raise ValueError(f"prior_weight must be above 0, not {prior_weight}")
+    count, total = map(F.zeroifnull, _past_columns(category).values())
+    return (total + prior_weight * F.col(PRIOR)) / (count + prior_weight)
+
+
 @dataclass(frozen=True)
 class TargetStatistics:
     """Counts and sums of the training targets: per category, by value and day, and by value.
@@ -49,10 +60,16 @@ class TargetStatistics:
     daily: Mapping[str, DataFrame]
     totals: Mapping[str, DataFrame]
     by_day: DataFrame
+    prior_weight: float = 1.0
 
     @classmethod
     def learn(
-        cls, rows: DataFrame, categories: Categories, label: str, panel: Panel = Panel()
+        cls,
+        rows: DataFrame,
+        categories: Categories,
+        label: str,
+        panel: Panel = Panel(),
+        prior_weight: float = 1.0,
     ) -> TargetStatistics:
         """Sum up the rows with a known label. Values are compared exactly, and null is one too."""
         if not categories or not all(categories.values()):
@@ -68,8 +85,49 @@ class TargetStatistics:
         daily = dict(zip(categories, tables, strict=True))
         totals = {name: table.groupBy(_VALUE).agg(*_summed()) for name, table in daily.items()}
         by_day = checkpoint(tables[0].groupBy(_DAY).agg(*_summed()))
-        last_day = by_day.agg(F.max(_DAY)).first()[0] or dt.date(1970, 1, 1)
-        return cls(categories, panel, last_day, daily, totals, by_day)
+        return cls(categories, panel, last_day(by_day, _DAY), daily, totals, by_day, prior_weight)
+
+    def revised(self, added: DataFrame, withdrawn: DataFrame, label: str) -> TargetStatistics:
+        """The statistics as if ``added`` had been learned too, and ``withdrawn`` never.
+
+        The withdrawn rows must be among those learned. Only the sums of the days that change are
+        grouped again, and the totals by value. A value that is left without rows is unseen again.
+        """
+        learn = partial(self.learn, categories=self.categories, label=label, panel=self.panel)
+        gained, lost = map_concurrently(added.sparkSession, learn, [added, withdrawn])
+        days = gained.by_day.union(lost.by_day).select(_DAY).distinct().collect()
+        changes = F.col(_DAY).isin([row[0] for row in days])
+
+        def balance(before: DataFrame, plus: DataFrame, minus: DataFrame) -> DataFrame:
+            minus = minus.withColumns({name: -F.col(name) for name in (_COUNT, _SUM)})
+            entries = before.unionByName(plus).unionByName(minus)
+            sums = entries.groupBy(*before.drop(_COUNT, _SUM).columns).agg(*_summed())
+            return sums.where(F.col(_COUNT) > 0)
+
+        daily, totals = {}, {}
+        for name, before in self.daily.items():
+            regrouped = balance(before.where(changes), gained.daily[name], lost.daily[name])
+            daily[name] = before.where(~changes).unionByName(regrouped)
+            totals[name] = balance(self.totals[name], gained.totals[name], lost.totals[name])
+        by_day = checkpoint(balance(self.by_day, gained.by_day, lost.by_day))
+        tables = {"daily": daily, "totals": totals, "by_day": by_day}
+        return replace(self, last_day=last_day(by_day, _DAY), **tables)
+
+    def sums_up(self, rows: DataFrame, label: str) -> bool:
+        """Whether on each of the rows' days, as many targets were learned and with the same sum."""
+        days = rows.groupBy(F.col(self.panel.date).alias(_DAY)).agg(
+            F.count(label).alias("n"),
+            F.sum(label).alias("total"),
+            F.sum(F.abs(label)).alias("size"),
+        )
+        other_sum = F.abs(F.col("total") - F.col(_SUM)) > 1e-12 * F.col("size")
+        differs = (F.col("n") != F.zeroifnull(_COUNT)) | other_sum
+        return join_by_date(days, self.by_day, _DAY).where(differs).isEmpty()
+
+    @property
+    def source_columns(self) -> list[str]:
+        """The columns that the categories are made of."""
+        return [*dict.fromkeys(name for columns in self.categories.values() for name in columns)]
 
     @property
     def columns(self) -> list[str]:
@@ -82,6 +140,26 @@ class TargetStatistics:
         Rows without a date count as later than all training. If all rows are, as in a forecast,
         only the totals by value are read. The rows' key columns are read more than once.
         """
+        codes = {statistic_column(own): smoothed(own, self.prior_weight) for own in self.categories}
+        kept = rows.drop(PRIOR, *codes).columns
+        return self.with_past(rows).withColumns(codes).select(*kept, PRIOR, *codes)
+
+    def latest_codes(self) -> DataFrame:
+        """Per ``category`` and value: its ``n_rows``, and the ``code`` that later rows will get."""
+        prior = self.by_day.agg(F.try_divide(F.sum(_SUM), F.sum(_COUNT))).first()[0] or 0.0
+
+        def codes_of(name: str) -> DataFrame:
+            totals = self.totals[name].withColumns({PRIOR: F.lit(prior), "n_rows": F.col(_COUNT)})
+            code = smoothed(name, self.prior_weight).alias("code")
+            renamed = totals.withColumnsRenamed(_past_columns(name))
+            return renamed.select(F.lit(name).alias("category"), f"{_VALUE}.*", "n_rows", code)
+
+        stack = partial(DataFrame.unionByName, allowMissingColumns=True)
+        codes = reduce(stack, map(codes_of, self.categories))
+        return codes.select("category", *self.source_columns, "n_rows", "code")
+
+    def with_past(self, rows: DataFrame) -> DataFrame:
+        """Add ``prior`` and each category's earlier counts and sums, for ``smoothed`` to use."""
         after = F.date_add(F.lit(self.last_day), 1)
         day = F.least(self.panel.date, after) if self.panel.date in rows.columns else after
         dated = rows.drop(PRIOR, *self.columns).withColumn(_DAY, day)
@@ -100,11 +178,10 @@ class TargetStatistics:
         priors = checkpoint(_before(self.by_day, dated, []).select(_DAY, mean))
         coded = join_by_date(dated, priors, _DAY)
         spread = [_DAY, *(name for name in self.panel.keys if name in rows.columns)]
-        smoothed = (F.zeroifnull(_SUM) + F.col(PRIOR)) / (F.zeroifnull(_COUNT) + 1)
         for name, past in zip(self.categories, lookups, strict=True):
             coded = past.attach(valued(coded, name), [_VALUE, _DAY], spread)
-            coded = coded.withColumn(statistic_column(name), smoothed).drop(_COUNT, _SUM)
-        return coded.select(*dated.drop(_DAY).columns, PRIOR, *self.columns)
+            coded = coded.withColumnsRenamed(_past_columns(name))
+        return coded.drop(_VALUE, _DAY)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Save into a new folder."""
@@ -114,19 +191,25 @@ class TargetStatistics:
         map_concurrently(spark, lambda at: tables[at].write.parquet(f"{path}/{at}"), [*tables])
         roles = {"keys": self.panel.keys, "date": self.panel.date, "row_id": self.panel.row_id}
         description = {"categories": self.categories, "roles": roles, "last_day": self.last_day}
+        description["prior_weight"] = self.prior_weight
         files.write_json(spark, f"{path}/categories.json", description)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TargetStatistics:
         """Load saved statistics."""
         description = files.read_json(spark, f"{path}/categories.json")
-        categories, last_day = description["categories"], description["last_day"]
+        categories, last = description["categories"], dt.date.fromisoformat(description["last_day"])
         daily, totals = (
             {name: spark.read.parquet(f"{path}/{kind}/{name}") for name in categories}
             for kind in ("daily", "totals")
         )
         panel, by_day = Panel(**description["roles"]), spark.read.parquet(f"{path}/by_day")
-        return cls(categories, panel, dt.date.fromisoformat(last_day), daily, totals, by_day)
+        weight = description.get("prior_weight", cls.prior_weight)
+        return cls(categories, panel, last, daily, totals, by_day, weight)
+
+
+def _past_columns(category: str) -> dict[str, str]:
+    return {name: f"{name}_{category}" for name in (_COUNT, _SUM)}
 
 
 def _summed() -> list[Column]:

@@ -57,6 +57,12 @@ def boosting(run: Run, kind: str | None = None) -> Boosting:
     return boosting_for(spec, kind or spec.kind, tuned)
 
 
+def category_learner(run: Run) -> Boosting:
+    """The kind 'cat' with its ``target_statistics``, by default of the family and the series."""
+    learner, usual = boosting(run, "cat"), {"family": [run.panel.family], "series": run.panel.keys}
+    return replace(learner, target_statistics=learner.target_statistics or usual)
+
+
 def feature_settings(run: Run) -> dict[str, Any]:
     """The settings that decide what a model's inputs mean."""
     return asdict(replace(run.settings.features, table_path=None)) | asdict(run.panel)
@@ -235,11 +241,9 @@ def many_category_training(
     the training and holdout rows with their codes and the prediction ``p``, as loaded back.
     """
     run = Run(spark, data_dir, settings)
-    panel, learner = run.panel, boosting(run, "cat")
-    categories = learner.target_statistics or {"family": [panel.family], "series": panel.keys}
+    panel, learners = run.panel, {"cat": category_learner(run)}
     role = F.when(F.col(panel.date) <= run.cutoff, "train").otherwise("holdout").alias("role")
     with training_table(run) as table:
-        learners = {"cat": replace(learner, target_statistics=categories)}
         fit_and_save(run, split_at(table, panel.date, run.cutoff)[0], learners, run.cutoff)
         model = Model.load(spark, model_path(run, "cat"))
         scored = model.predict(model.layout.add_statistics(table), "p")

@@ -8,9 +8,9 @@ import pytest
 from pyspark.ml.linalg import Vectors
 
 from panelcast.models import leaf_values
-from panelcast.models.fitting import Model, fit_model
+from panelcast.models.fitting import Model, fit_model, refresh_leaves
 from panelcast.models.presets import Boosting
-from panelcast.plans.penalties import leaf_penalty_training
+from panelcast.plans.penalties import leaf_penalty_training, leaf_refresh_backtest
 from panelcast.plans.training import boosting
 from panelcast.plans.tuning import tune_hyperparameters
 from panelcast.run import Run
@@ -92,6 +92,42 @@ def test_tree_by_tree_penalties_of_zero_leave_the_model_as_it_was_grown(rows):
     assert both.selectExpr("max(abs(p - grown))").first()[0] < 1e-9
 
 
+def test_the_learning_curve_follows_the_penalised_values(rows):
+    model = fit_model(rows, ["a", "b"], "sales", replace(TREES, joint_leaves=False, reg_lambda=90))
+    x, y = design_of(model, rows)
+    steps = np.cumsum([own @ w for own, w in zip(np.split(x, 3, axis=1), model.leaves.by_tree)], 0)
+    assert model.rmse_by_tree_count(rows) == pytest.approx(((y - steps) ** 2).mean(axis=1) ** 0.5)
+
+
+@pytest.mark.parametrize("grown_under", [None, 20])
+def test_a_refresh_moves_each_leaf_by_the_closed_form_on_the_new_rows(rows, grown_under):
+    learner = replace(TREES, learning_rate=0.25, joint_leaves=False, reg_lambda=grown_under)
+    model = fit_model(rows, ["a", "b"], "sales", learner)
+    before = np.array(model.predict(rows, "p").orderBy("id").select("a", "sales", "p").collect())
+    (a, sales, expected), (x, _) = before.T, design_of(model, rows)
+    for own, rate in zip(np.split(x, 3, axis=1), (1, 0.5, 0.5), strict=True):
+        pull = own[a < 6].T @ (1.1 * sales - expected)[a < 6]
+        expected += own @ (rate * (pull - pull.clip(-40, 40)) / (own[a < 6].sum(axis=0) + 5))
+    news = rows.where("a < 6").withColumn("sales", rows.sales * 1.1)
+    refreshed = refresh_leaves(model, news, replace(learner, reg_alpha=40, reg_lambda=5))
+    assert column(refreshed.predict(rows, "p"), "p", "id") == pytest.approx(expected)
+    assert refreshed.n_train == 200 + (a < 6).sum()
+    unmoved = refresh_leaves(refreshed, rows.limit(0), learner)
+    np.testing.assert_array_equal(unmoved.leaves.values, refreshed.leaves.values)
+
+
+def test_the_refreshed_model_reads_only_the_recent_rows_and_is_saved(
+    spark, sample_dir, stored_features, tmp_path
+):
+    settings = settings_with(tmp_path, features=stored_features)
+    stale, refreshed, retrained = leaf_refresh_backtest(spark, sample_dir, settings).collect()
+    assert 0 < refreshed.n_read == retrained.n_train - stale.n_train < stale.n_read / 5
+    assert (refreshed.train_end - stale.train_end).days == 28
+    assert stale.rmse != refreshed.rmse < 1.25 * retrained.rmse
+    saved = Model.load(spark, str(tmp_path / "models" / "lgbm_refreshed"))
+    assert saved.provenance["train_end"] == str(retrained.train_end)
+
+
 @pytest.mark.parametrize("size", [1, 30])
 def test_a_constant_target_is_predicted_by_the_base_alone(spark, size):
     flat = spark.range(size).selectExpr("id", "0.1d AS sales")

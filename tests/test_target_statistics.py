@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from panelcast import Panel
 from panelcast.models.backtest import prepared_backtest
-from panelcast.models.fitting import fit_model
+from panelcast.models.fitting import Model, fit_model
 from panelcast.models.presets import PRESETS
 from panelcast.operators.lookups import BROADCAST_LIMIT
 from panelcast.operators.splits import rolling_folds
 from panelcast.operators.target_statistics import TargetStatistics
+from panelcast.plans.categories import category_statistics_refresh
 from panelcast.plans.forecasting import forecast_future_sales
 from panelcast.plans.training import many_category_training
 from panelcast.settings import BacktestSpec
@@ -40,14 +41,14 @@ def rows(spark):
     return spark.createDataFrame([(n, *row) for n, row in enumerate(sales)], schema).coalesce(2)
 
 
-def plain_codes(row, training):
+def plain_codes(row, training, weight=1):
     past = [other for other in training if other.date < row.date and other.sales is not None]
     prior = fmean(other.sales for other in past) if past else 0
     alike = [
         [other.sales for other in past if all(other[name] == row[name] for name in columns)]
         for columns in CATEGORIES.values()
     ]
-    return [prior, *((sum(sales) + prior) / (len(sales) + 1) for sales in alike)]
+    return [prior, *((sum(sales) + weight * prior) / (len(sales) + weight) for sales in alike)]
 
 
 def codes_of(statistics, rows):
@@ -76,6 +77,49 @@ def test_no_own_or_later_target_enters_a_code(rows):
     assert (after[unaffected:] > 1e6).all()
 
 
+def test_revised_statistics_equal_the_definition_on_the_revised_rows(spark, rows, tmp_path):
+    learned = rows.where(F.col("date") <= day(6))
+    withdrawn = learned.where(f"id % 5 = 0 OR family = 'Tea' OR date = '{day(1)}'")
+    corrected = withdrawn.where("id % 10 = 0 AND family != 'Tea'").withColumn("sales", F.lit(7.0))
+    added = rows.where(f"date = '{day(9)}' AND family IS DISTINCT FROM 'Tea'").union(corrected)
+    TargetStatistics.learn(learned, CATEGORIES, "sales").save(spark, str(tmp_path))
+    revised = TargetStatistics.load(spark, str(tmp_path)).revised(added, withdrawn, "sales")
+    left = [*set(learned.collect()) - set(withdrawn.collect()), *added.collect()]
+    expected = [plain_codes(row, left) for row in sorted(rows.collect())]
+    np.testing.assert_allclose(codes_of(revised, rows), expected)
+    families = {row.family for row in revised.latest_codes().collect()}
+    assert revised.last_day == day(9) and None in families and "Tea" not in families
+
+
+def test_a_model_keeps_its_prior_weight(spark, rows, tmp_path):
+    learner = replace(FEW_TREES, n_estimators=1, target_statistics=CATEGORIES, prior_weight=7.5)
+    fit_model(rows.dropna(), ["store_nbr"], "sales", learner).save(spark, str(tmp_path))
+    statistics, past = Model.load(spark, str(tmp_path)).layout.statistics, rows.dropna().collect()
+    expected = [plain_codes(row, past, 7.5) for row in sorted(rows.collect())]
+    np.testing.assert_allclose(codes_of(statistics, rows), expected)
+    with pytest.raises(ValueError, match="prior_weight"):
+        learner.override({"prior_weight": 0})
+
+
+def test_a_refresh_learns_anew_only_if_the_history_has_changed(spark, tmp_path):
+    data, settings = tmp_path / "data", settings_with(tmp_path)
+    correction = panel_of(spark, {(1, "A"): [9]})
+    deliveries = correction.selectExpr("*", "1L AS delivery_id", "localtimestamp() AS received_at")
+    deliveries.write.parquet(str(data / "sales_feed.parquet"))
+
+    def refresh(first_sales):
+        history = panel_of(spark, {(1, "A"): [first_sales, 3], (1, "B"): [0, None]})
+        history.write.parquet(str(data / "daily_sales.parquet"), "overwrite")
+        codes = category_statistics_refresh(spark, str(data), settings).collect()
+        assert {(row.family, row.n_rows, row.code) for row in codes} == {
+            ("A", 2, (9 + 3 + 4) / 3),
+            ("B", 1, 4 / 2),
+        }
+        return len([*tmp_path.glob("category_statistics/*/categories.json")])
+
+    assert [refresh(1), refresh(1), refresh(5)] == [1, 1, 2]
+
+
 def test_without_training_rows_every_code_is_zero(rows):
     statistics = TargetStatistics.learn(rows.limit(0), CATEGORIES, "sales")
     assert not codes_of(statistics, rows.drop("date")).any()
