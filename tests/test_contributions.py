@@ -10,7 +10,8 @@ from panelcast.models.contributions import with_contributions
 from panelcast.models.fitting import fit_model
 from panelcast.models.presets import Boosting
 from panelcast.plans.inspection import prediction_contributions
-from tests.support import settings_with
+from panelcast.run import Run
+from tests.support import column, settings_with
 
 INPUTS = ["a", "b", "unused"]
 TREES = Boosting(n_estimators=3, max_depth=3, learning_rate=0.3, min_child_weight=25)
@@ -76,6 +77,6 @@ def test_every_holdout_prediction_is_explained(spark, sample_dir, stored_feature
     settings = settings_with(features=stored_features)
     found = prediction_contributions(spark, sample_dir, settings).toArrow().to_pandas()
     table = spark.read.parquet(stored_features["table_path"])
-    assert len(found) == table.where(table.date >= found.date.min()).count()
-    assert found.date.nunique() == 28 and found.main_input.nunique() > 1
+    holdout = table.where(table.date > Run(spark, sample_dir, settings).cutoff)
+    assert sorted(found.id) == column(holdout, "id", "id") and found.main_input.nunique() > 1
     np.testing.assert_allclose(found.filter(regex="^from_|^base$").sum(axis=1), found.p, atol=1e-9)
