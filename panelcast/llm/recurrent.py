@@ -21,12 +21,10 @@ import numpy as np
 END = 0
 
 Weights = dict[str, np.ndarray]
-# Takes the name of some weights, a run of their columns and a gradient of those.
-Report = Callable[[str, slice, np.ndarray], None]
+# Takes the name of some weights and their gradient.
+Report = Callable[[str, np.ndarray], None]
 
 _SCORING_LANES, _SCORING_TOKENS = 512, 16384
-# Logits are computed for this many places at a time, which keeps them in the processor's cache.
-_BLOCK_ROWS = 2048
 # Output weights and biases stay within these sums, so exponentials fit single precision unshifted.
 _LOGIT_RANGE, _BIAS_RANGE = 55.0, 25.0
 
@@ -101,13 +99,12 @@ def window_gradients(
 ) -> tuple[float, np.ndarray]:
     """A window's loss, in which each place has its share, and the state at its end.
 
-    The loss's gradients are reported in parts that add up. A class's ``members`` come in one part,
-    and aren't read again after it.
+    The loss's gradient is reported for all weights, each once.
     """
     trace = _advance(weights, inputs, state)
     scores, errors = _predict(weights, trace.after, targets, shares, report)
     for name, gradient in _backpropagate(weights, inputs, trace, errors).items():
-        report(name, slice(None), gradient)
+        report(name, gradient)
     return -float((scores * shares).sum()), trace.after[-1]
 
 
@@ -126,7 +123,6 @@ class Trainer:
         self.tokens = 0
         self._lanes, self._window, self._rate, self._steps = lanes, window, rate, 0
         self._moments = {name: np.zeros((2, *weights[name].shape), "f4") for name in _SHARED}
-        self._gradients = {name: np.zeros_like(weights[name]) for name in _SHARED}
         own = (1 / (1 / (lanes * window) + shares)).astype(np.float32)
         self._input_steps = _EMBEDDING_STEP * own[:, None]
         self._output_steps = _MEMBER_STEP * own[:-1]
@@ -141,34 +137,25 @@ class Trainer:
             weights = self.weights | {"embedding": self.weights["embedding"][used]}
             inputs, state = inputs[:-1].reshape(places.shape), state[:, : places.shape[1]]
             shares = valid / np.float32(self._lanes * self._window)
-            _, state = window_gradients(weights, inputs, stream[places], shares, state, self._take)
-            self._update(used)
+            window, gradients = (inputs, stream[places], shares, state), {}
+            _, state = window_gradients(weights, *window, gradients.__setitem__)
+            self._update(gradients, used)
         self.tokens += len(stream)
 
-    def _take(self, name: str, columns: slice, gradient: np.ndarray) -> None:
-        if name == "members":
-            # These are most of the weights, so they are updated while they are still in the cache.
-            gradient *= self._output_steps[columns]
-            self.weights[name][:, columns] -= gradient
-        elif name == "embedding":
-            self._gradients[name] = gradient
-        else:
-            self._gradients[name][:, columns] += gradient
-
-    def _update(self, used: np.ndarray) -> None:
+    def _update(self, gradients: Weights, used: np.ndarray) -> None:
         self._steps += 1
         rate = self._rate * (1 - 0.999**self._steps) ** 0.5 / (1 - 0.9**self._steps)
         for name, moments in self._moments.items():
-            (mean, square), gradient = moments, self._gradients[name]
+            (mean, square), gradient = moments, gradients[name]
             mean += 0.1 * (gradient - mean)
             square += 0.001 * (gradient * gradient - square)
             self.weights[name] -= rate * mean / (np.sqrt(square) + 1e-4)
-            gradient.fill(0)
             # A class that no longer occurs would leave subnormal moments, which are very slow.
             if self._steps % 100 == 0:
                 moments[np.abs(moments) < 1e-20] = 0
-        step = self._gradients.pop("embedding") * self._input_steps[used]
-        self.weights["embedding"][used] -= step
+        self.weights["embedding"][used] -= gradients["embedding"] * self._input_steps[used]
+        gradients["members"] *= self._output_steps
+        self.weights["members"] -= gradients["members"]
         for output in map(self.weights.get, _FACTORS):
             slopes, biases, limit = output[:-1], output[-1], _LOGIT_RANGE / (len(output) - 1)
             slopes.clip(-limit, limit, out=slopes)
@@ -236,58 +223,73 @@ def _predict(
     rows = np.ones((*targets.shape, states.shape[1] + 1), states.dtype)
     rows[..., :-1] = states.transpose(0, 2, 1)
     rows = rows.reshape(targets.size, -1).take(order, axis=0)
-    chosen, factors = targets.ravel()[order], []
-    shares = None if shares is None else shares.ravel()[order]
+    chosen, scores = targets.ravel()[order], np.zeros(len(rows), rows.dtype)
+    if shares is not None:
+        shares, errors = shares.ravel()[order], np.zeros_like(rows[:, :-1])
+    # Powers of two are much faster to compute than those of e.
+    in_bits = rows * (1 / log(2))
 
-    for name in _FACTORS[:-1]:
-        starts = _run_starts(weights[name].shape[1])
-        firsts = np.searchsorted(chosen, starts)
-        parents = np.repeat(np.arange(len(starts)), np.diff(firsts, append=len(rows)))
-        spans = (map(slice, ends[:-1].tolist(), ends[1:].tolist()) for ends in (firsts, starts))
-        blocks = [(run, columns) for run, columns in zip(*spans) if run.start < run.stop]
-        within, chosen = chosen - starts[parents], parents
-        factors.append(_softmax(rows, weights, name, blocks, within, shares, report))
-    blocks = [(slice(at, at + _BLOCK_ROWS), slice(None)) for at in range(0, len(rows), _BLOCK_ROWS)]
-    factors.append(_softmax(rows, weights, "groups", blocks, chosen, shares, report))
-    scores, errors = zip(*factors)
-    scores = sum(scores)[back].reshape(targets.shape)
+    for name in _FACTORS:
+        output = weights[name]
+        starts = _run_starts(output.shape[1]) if name != "groups" else np.r_[0, output.shape[1]]
+        choice = _Softmax(in_bits, output, starts, chosen)
+        scores[: choice.rows] += choice.scores
+        if shares is not None:
+            of_states, of_output = choice.gradients(rows, shares)
+            errors[: choice.rows] += of_states
+            report(name, of_output)
+        chosen = choice.runs
+    scores = scores[back].reshape(targets.shape)
     if shares is None:
         return scores, None
-    errors = sum(errors[1:], errors[0]).take(back, axis=0).reshape(*targets.shape, -1)
+    errors = errors.take(back, axis=0).reshape(*targets.shape, -1)
     return scores, errors.transpose(0, 2, 1).copy()
 
 
-def _softmax(
-    rows: np.ndarray,
-    weights: Weights,
-    name: str,
-    blocks: list[tuple[slice, slice]],
-    chosen: np.ndarray,
-    shares: np.ndarray | None,
-    report: Report | None,
-) -> tuple[np.ndarray, np.ndarray | None]:
-    """The log probability of each row's chosen column among those of its block; 0 outside any.
+class _Softmax:
+    """One factor: each row's ``chosen`` column, among the run of columns that it lies in.
 
-    Given the rows' shares in the loss, also the states' gradients; the weights' are reported.
+    Choices ascend. Those past the last column are certain, so only the first ``rows`` have
+    ``scores``. The odds of all runs lie in one array, and only products are taken run by run.
     """
-    (own, totals), numbers = np.ones((2, len(rows)), rows.dtype), np.arange(len(rows))
-    # Powers of two are much faster to compute than those of e.
-    in_bits, ones = rows * (1 / log(2)), np.ones(weights[name].shape[1], rows.dtype)
-    errors = None if shares is None else np.zeros_like(rows[:, :-1])
-    for run, columns in blocks:
-        block = weights[name][:, columns]
-        odds = in_bits[run] @ block
-        flat, width = np.exp2(odds, out=odds).ravel(), odds.shape[1]
-        picked = numbers[: len(odds)] * width + chosen[run]
-        own[run] = flat[picked]
-        total = odds.dot(ones[:width], out=totals[run])
-        if shares is not None:
-            flat[picked] -= total
-            np.matmul(odds, block[:-1].T, out=errors[run])
-            report(name, columns, (rows[run] * (shares[run] / total)[:, None]).T @ odds)
-    if shares is not None:
-        errors *= (shares / totals)[:, None]
-    return np.log(own) - np.log(totals), errors
+
+    def __init__(
+        self, in_bits: np.ndarray, output: np.ndarray, starts: np.ndarray, chosen: np.ndarray
+    ) -> None:
+        firsts = np.searchsorted(chosen, starts)
+        self.rows, self._output = firsts[-1], output
+        self.runs = np.repeat(np.arange(len(starts)), np.diff(firsts, append=len(chosen)))
+        own_runs = self.runs[: self.rows]
+        begins = np.append(0, np.diff(starts)[own_runs].cumsum())
+        self._odds = odds = np.empty(begins[-1], in_bits.dtype)
+        self._blocks = [
+            (rows, columns, odds[part].reshape(rows.stop - rows.start, -1))
+            for rows, columns, part in zip(*map(_slices, (firsts, starts, begins[firsts])))
+            if rows.start < rows.stop
+        ]
+        for rows, columns, block in self._blocks:
+            np.matmul(in_bits[rows], output[:, columns], out=block)
+        np.exp2(odds, out=odds)
+        self._picked = begins[:-1] + chosen[: self.rows] - starts[own_runs]
+        self._totals = np.add.reduceat(odds, begins[:-1])
+        self.scores = np.log(odds[self._picked]) - np.log(self._totals)
+
+    def gradients(self, states: np.ndarray, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Those of the first ``rows`` states, and of the output weights. It uses up the odds."""
+        self._odds[self._picked] -= self._totals
+        scale, slopes = (shares[: self.rows] / self._totals)[:, None], self._output[:-1].T
+        weighted = (states[: self.rows] * scale).T
+        of_states = np.empty((self.rows, slopes.shape[1]), states.dtype)
+        of_output = np.zeros_like(self._output)
+        for rows, columns, block in self._blocks:
+            np.matmul(block, slopes[columns], out=of_states[rows])
+            np.matmul(weighted[:, rows], block, out=of_output[:, columns])
+        of_states *= scale
+        return of_states, of_output
+
+
+def _slices(bounds: np.ndarray) -> Iterator[slice]:
+    return map(slice, bounds[:-1].tolist(), bounds[1:].tolist())
 
 
 def _backpropagate(

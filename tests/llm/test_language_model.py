@@ -62,12 +62,8 @@ def test_gradients_equal_finite_differences():
     stream = rng.integers(0, SYMBOLS, (9, 4))
     shares = (rng.random((8, 4)) < 0.9) / 32
     window = (stream[:-1], stream[1:], shares, rng.normal(size=(HIDDEN, 4)))
-    gradients = {name: np.zeros_like(values) for name, values in weights.items()}
-
-    def add(name, columns, part):
-        gradients[name][:, columns] += part
-
-    loss, _ = window_gradients(weights, *window, add)
+    gradients = {}
+    loss, _ = window_gradients(weights, *window, gradients.__setitem__)
     for name, values in weights.items():
         for index in np.ndindex(values.shape):
             values[index] += 1e-6
