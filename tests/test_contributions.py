@@ -78,5 +78,6 @@ def test_every_holdout_prediction_is_explained(spark, sample_dir, stored_feature
     found = prediction_contributions(spark, sample_dir, settings).toArrow().to_pandas()
     table = spark.read.parquet(stored_features["table_path"])
     holdout = table.where(table.date > Run(spark, sample_dir, settings).cutoff)
-    assert sorted(found.id) == column(holdout, "id", "id") and found.main_input.nunique() > 1
+    assert sorted(found.id) == column(holdout, "id", "id")
+    assert ("from_" + found.main_input == found.filter(regex="^from_").abs().idxmax(axis=1)).all()
     np.testing.assert_allclose(found.filter(regex="^from_|^base$").sum(axis=1), found.p, atol=1e-9)
