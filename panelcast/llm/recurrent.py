@@ -163,7 +163,7 @@ class Trainer:
 
 
 def _run_starts(count: int) -> np.ndarray:
-    """Where each class starts among that many symbols, or each group among classes; then the end."""
+    """Where each class starts among the symbols, or each group among the classes; then the end."""
     return np.append(np.arange(isqrt(count - 1) + 1) ** 2, count)
 
 
