@@ -6,7 +6,6 @@ import json
 import os
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
 
@@ -21,6 +20,8 @@ from panelcast.llm.words import joined_runs, packed_runs, utf8_bytes
 DEFAULT_PIECE_MODEL = "piece_bpe_32k.model"
 
 _PIECE_SPACE = "▁"
+_REMEMBERED_BYTES = 16 << 20
+_WORD_IDS = pa.schema({"word": pa.string(), "ids": pa.large_list(pa.uint32())})
 
 
 class Tokens(NamedTuple):
@@ -66,6 +67,37 @@ class Vocabulary:
         return "<u2" if len(self) <= 1 << 16 else "<u4"
 
 
+class PieceEncoder:
+    """Gives the same ids as a SentencePiece model does, for texts that it can spell back.
+
+    If no piece reaches across the end of a word, texts are cut there, and the ids of a bounded
+    number of words are remembered. That also spares the model's merge queue a very long text. Any
+    other model gets whole texts.
+    """
+
+    def __init__(self, model: bytes, vocabulary: Vocabulary) -> None:
+        self._model = SentencePieceProcessor(model_proto=model, num_threads=1)
+        self._by_word = not pc.any(pc.match_substring_regex(vocabulary.entries, "[^ ] ")).as_py()
+        self._known = _WORD_IDS.empty_table()
+
+    def encode(self, spaced: pa.Array) -> Tokens:
+        """The tokens of texts that already begin with the space which the model would add."""
+        words, firsts = _words(spaced) if self._by_word else (spaced, np.arange(len(spaced) + 1))
+        coded = words.dictionary_encode()
+        encoded = self._ids_of(coded.dictionary).take(coded.indices)
+        return Tokens(encoded.flatten().to_numpy(), np.diff(encoded.offsets.to_numpy()[firsts]))
+
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        known = self._known.filter(pc.is_in(self._known["word"], distinct))
+        words = distinct.filter(pc.invert(pc.is_in(distinct, known["word"])))
+        bare = [word[1:] for word in words.to_numpy(zero_copy_only=False)]
+        new = pa.table([words, self._model.encode(bare) if bare else []], schema=_WORD_IDS)
+        if self._known.nbytes + new.nbytes <= _REMEMBERED_BYTES:
+            self._known = pa.concat_tables([self._known, new])
+        both = pa.concat_tables([known, new])
+        return both["ids"].take(pc.index_in(distinct, both["word"])).combine_chunks()
+
+
 @dataclass(frozen=True)
 class TokenizerPair:
     """Both tokenizers' definitions, which travel with the tasks, and their vocabularies."""
@@ -92,15 +124,12 @@ class TokenizerPair:
         B puts a space before each text, so A is given one too. A text gets no tokens unless both
         encodings spell exactly that space and the text.
         """
-        a_encoder = Encoder(self.a_definition)
-        b_encoder = SentencePieceProcessor(model_proto=self.b_model, num_threads=1)
+        a_encoder, b_encoder = Encoder(self.a_definition), PieceEncoder(self.b_model, self.b)
 
         def encode(texts: pa.Array) -> tuple[Tokens, Tokens]:
             spaced = pc.binary_join_element_wise(" ", texts, "")
-            lists = [b_encoder.encode(text) for text in texts.to_pylist()]
-            counts = np.fromiter(map(len, lists), np.int64)
-            b = Tokens(np.fromiter(chain.from_iterable(lists), np.uint32, counts.sum()), counts)
-            a, wanted = Tokens(*a_encoder.encode(spaced)), spaced.cast(pa.binary())
+            a, b = Tokens(*a_encoder.encode(spaced)), b_encoder.encode(spaced)
+            wanted = spaced.cast(pa.binary())
             exact = pc.and_(pc.equal(self.a.texts(a), wanted), pc.equal(self.b.texts(b), wanted))
             exact = exact.to_numpy(zero_copy_only=False)
             return a.only(exact), b.only(exact)
@@ -108,6 +137,21 @@ class TokenizerPair:
         return encode
 
 
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut before each run of spaces, and the number of each one's first part, then all.
+
+    A single space at a text's end stays with its word, as the model gives no id for it alone.
+    """
+    data, bounds = utf8_bytes(texts)
+    is_space, is_cut = data == ord(" "), np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = is_space[1:] & ~is_space[:-1]
+    is_cut[bounds[1:] - 1] = False
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    return words, np.searchsorted(cuts, bounds)
+
+
 def _byte_level(definition: dict) -> Vocabulary:
     byte_of = {letter: byte for byte, letter in enumerate(BYTE_LETTERS.tolist())}
     spelled = {number: entry for entry, number in definition["model"]["vocab"].items()}

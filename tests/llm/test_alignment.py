@@ -7,16 +7,17 @@ from itertools import accumulate, pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from panelcast.llm import jobs
+from panelcast.llm import jobs, tokenizer_pair
 from panelcast.llm.alignment import align_documents, link_counts, token_groups, with_link_statistics
 from panelcast.llm.shared_cuts import shared_cuts
-from panelcast.llm.tokenizer_pair import TokenizerPair
+from panelcast.llm.tokenizer_pair import PieceEncoder, TokenizerPair, Vocabulary
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, prose, with_clashing_columns
 
 # The piece tokenizer reads U+2581 as a space, so it can't spell the last text back.
@@ -90,6 +91,25 @@ def test_the_recursion_finds_exactly_the_common_cuts(a, b):
     assert a_ends[found].tolist() == sorted({0, 200} | a & b)
 
 
+@pytest.mark.parametrize("extra_pieces", [[], [b"of the"]], ids=["by word", "whole texts"])
+def test_remembered_pieces_equal_encoding_whole_texts(pair, monkeypatch, extra_pieces):
+    monkeypatch.setattr(tokenizer_pair, "_REMEMBERED_BYTES", 5000)
+    entries = pa.concat_arrays([pair.b.entries, pa.array(extra_pieces, pa.binary())])
+    encoder = PieceEncoder(pair.b_model, Vocabulary(entries))
+    model = SentencePieceProcessor(model_proto=pair.b_model)
+    parts = [" ", "  ", " " * 17, "\n", "\r", "\t", "\0", "the", "ing", "7", "麺", "<s>", "\xa0"]
+    text = st.lists(st.sampled_from(parts) | st.text(max_size=3), max_size=12).map("".join)
+
+    @settings(max_examples=400, deadline=None)
+    @given(st.lists(text.filter(lambda own: "▁" not in own), max_size=5))
+    def compare(texts):
+        found = encoder.encode(pa.array([f" {own}" for own in texts], pa.string()))
+        by_text = np.split(found.ids, found.counts.cumsum())[:-1]
+        assert [ids.tolist() for ids in by_text] == [*map(model.encode, texts)]
+
+    compare()
+
+
 def test_a_lone_cut_far_from_the_middle_of_a_long_text_is_found():
     a_ends = np.array([0, *range(1, 200_000, 2), 200_000])
     b_ends = np.array([0, 1, *range(2, 200_001, 2)])
