@@ -10,7 +10,6 @@ The same steps, started from the values that a model has, adapt it to newer rows
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -22,15 +21,16 @@ from pyspark.ml.regression import GBTRegressionModel, LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.models.leaf_moves import Strength, by_position, leaf_moves, path_sums
 from panelcast.models.presets import Boosting
 from panelcast.models.tree_nodes import Tree
 from panelcast.sources import files
-from panelcast.sources.scratch import checkpoint
+from panelcast.sources.scratch import staged
 
 LEAF_NUMBERS = "_leaf_numbers"
 
 # The residuals are stored anew after this many trees.
-TREES_PER_CHECKPOINT = 32
+TREES_PER_CHECKPOINT = 128
 
 # Up to this many leaves, one pass gathers the normal equations. With more, each step is a pass.
 NORMAL_EQUATION_LEAVES = 1024
@@ -51,17 +51,19 @@ class LeafValues:
     @classmethod
     def fit(cls, trees: GBTRegressionModel, vectors: DataFrame, learner: Boosting) -> LeafValues:
         """Fit under the learner's penalties. The trees must give their ``LEAF_NUMBERS``."""
-        label = F.col(trees.getLabelCol())
-        zeros = [np.zeros((tree.numNodes + 1) // 2) for tree in trees.trees]
-        fitted = cls(vectors.agg(F.avg(label)).first()[0], zeros)
-        placed = _placed(trees, vectors)
-        penalties = (learner.reg_alpha or 0.0, learner.reg_lambda or 0.0)
-        if learner.joint_leaves:
-            fitted._fit_jointly(placed, *penalties)
-        else:
-            fitted._fit_tree_by_tree(placed, _rates(trees), *penalties)
+        if not learner.joint_leaves:
+            return cls.fit_each(trees, vectors, [learner.leaf_penalties])[0]
+        fitted = cls._mean_only(trees, vectors)
+        fitted._fit_jointly(_placed(trees, vectors), *learner.leaf_penalties)
         return fitted
 
+    @classmethod
+    def fit_each(
+        cls, trees: GBTRegressionModel, vectors: DataFrame, strengths: Sequence[Strength]
+    ) -> list[LeafValues]:
+        """Fit tree by tree under each of the strengths, all in the same passes over the rows."""
+        return cls._mean_only(trees, vectors)._moved(trees, vectors, strengths)
+
     @classmethod
     def as_grown(cls, trees: Sequence[Tree]) -> LeafValues:
         """The values that the trees were grown with. The first tree holds their base."""
@@ -74,10 +76,7 @@ class LeafValues:
 
         A leaf that none of the rows reaches keeps its value.
         """
-        moved = LeafValues(self.base, [values.copy() for values in self.by_tree])
-        penalties = (learner.reg_alpha or 0.0, learner.reg_lambda or 0.0)
-        moved._fit_tree_by_tree(_placed(trees, vectors), _rates(trees), *penalties)
-        return moved
+        return self._moved(trees, vectors, [learner.leaf_penalties])[0]
 
     @property
     def values(self) -> np.ndarray:
@@ -126,19 +125,30 @@ class LeafValues:
     def _firsts(self) -> np.ndarray:
         return np.cumsum([0, *map(len, self.by_tree[:-1])])
 
-    def _fit_tree_by_tree(
-        self, placed: DataFrame, rates: Sequence[float], alpha: float, ridge: float
-    ) -> None:
-        for tree, (values, rate) in enumerate(zip(self.by_tree, rates, strict=True)):
-            if tree % TREES_PER_CHECKPOINT == 0:
-                left = (F.col("label") - self.prediction()).alias("residual")
-                ahead = F.slice(leaf_numbers(), tree + 1, TREES_PER_CHECKPOINT).alias("leaves")
-                rows, residual = checkpoint(placed.select(left, ahead)), F.col("residual")
-            leaf, moves = F.col("leaves")[tree % TREES_PER_CHECKPOINT], np.zeros_like(values)
-            for number, total, n in rows.groupBy(leaf).agg(F.sum(residual), F.count("*")).collect():
-                moves[number] = rate * np.sign(total) * max(abs(total) - alpha, 0) / (n + ridge)
-            values += moves
-            residual -= F.from_json(F.lit(json.dumps(moves.tolist())), "array<double>")[leaf]
+    @classmethod
+    def _mean_only(cls, trees: GBTRegressionModel, vectors: DataFrame) -> LeafValues:
+        zeros = [np.zeros((tree.numNodes + 1) // 2) for tree in trees.trees]
+        return cls(vectors.agg(F.avg(trees.getLabelCol())).first()[0], zeros)
+
+    def _moved(
+        self, trees: GBTRegressionModel, vectors: DataFrame, strengths: Sequence[Strength]
+    ) -> list[LeafValues]:
+        placed, rates = _placed(trees, vectors), _rates(trees)
+        by_tree = [np.tile(values[:, None], len(strengths)) for values in self.by_tree]
+
+        def variants() -> list[LeafValues]:
+            return [LeafValues(self.base, own) for own in zip(*(t.T.copy() for t in by_tree))]
+
+        for first in range(0, len(by_tree), TREES_PER_CHECKPOINT):
+            ahead = slice(first, first + TREES_PER_CHECKPOINT)
+            rows = placed.withColumn("predictions", predictions(variants())).select(
+                F.transform("predictions", lambda p: F.col("label") - p).alias("residuals"),
+                F.slice(leaf_numbers(), first + 1, TREES_PER_CHECKPOINT).alias("leaves"),
+            )
+            with staged(rows) as stored:
+                moves = leaf_moves(stored, [*map(len, by_tree[ahead])], rates[ahead], strengths)
+            by_tree[ahead] = map(np.add, by_tree[ahead], moves)
+        return variants()
 
     def _fit_jointly(self, placed: DataFrame, alpha: float, ridge: float) -> None:
         # MLlib divides its L2 penalty by the label's deviation, which each solver measures in its
@@ -169,6 +179,19 @@ class LeafValues:
             self.by_tree[tree][leaf] = coefficient * spread
 
 
+def predictions(variants: Sequence[LeafValues]) -> Column:
+    """An array of each variant's prediction, in rows that their common trees have transformed."""
+    bases = np.array([variant.base for variant in variants])
+    by_tree = [np.column_stack(own) for own in zip(*(variant.by_tree for variant in variants))]
+
+    @F.arrow_udf("array<double>")
+    def leaf_sums(numbers: pa.Array) -> pa.Array:
+        sums = bases + path_sums(by_tree, by_position(numbers))
+        return pa.ListArray.from_arrays(np.arange(len(sums) + 1) * len(bases), sums.ravel())
+
+    return leaf_sums(leaf_numbers())
+
+
 def leaf_numbers() -> Column:
     """The number of a row's leaf in each tree, in rows that the trees have transformed."""
     return vector_to_array(F.col(LEAF_NUMBERS)).cast("array<int>")

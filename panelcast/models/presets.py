@@ -75,7 +75,7 @@ class Boosting:
     def __post_init__(self) -> None:
         if not self.prior_weight > 0:
             raise ValueError(f"prior_weight must be above 0, not {self.prior_weight}")
-        if min(self.reg_alpha or 0, self.reg_lambda or 0) < 0:
+        if min(self.leaf_penalties) < 0:
             raise ValueError("reg_alpha and reg_lambda can't be negative")
         if any(isinstance(columns, str) for columns in (self.target_statistics or {}).values()):
             raise ValueError("each category of target_statistics must be a list of columns")
@@ -85,6 +85,11 @@ class Boosting:
         """Whether the leaf values are to be fitted anew."""
         return self.reg_alpha is not None or self.reg_lambda is not None
 
+    @property
+    def leaf_penalties(self) -> tuple[float, float]:
+        """``reg_alpha`` and ``reg_lambda``, with 0 for one that isn't given."""
+        return self.reg_alpha or 0.0, self.reg_lambda or 0.0
+
     def coded_categories(self, sizes: Mapping[str, int]) -> dict[str, Sequence[str]]:
         """The categories to code by target statistics, given each text input's number of values."""
         limit = max(self.max_bins, MAX_UNORDERED_CATEGORIES)

@@ -2,21 +2,29 @@
 
 import json
 from dataclasses import replace
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors
 
-from panelcast.models import leaf_values
+from panelcast.models import leaf_moves, leaf_values
+from panelcast.models.backtest import prepared_backtest
 from panelcast.models.fitting import Model, fit_model, refresh_leaves
 from panelcast.models.presets import Boosting
-from panelcast.plans.penalties import leaf_penalty_training, leaf_refresh_backtest
+from panelcast.operators.splits import Fold
+from panelcast.panel import Panel
+from panelcast.plans.penalties import (
+    leaf_penalty_search,
+    leaf_penalty_training,
+    leaf_refresh_backtest,
+)
 from panelcast.plans.training import boosting
 from panelcast.plans.tuning import tune_hyperparameters
 from panelcast.run import Run
 from panelcast.settings import Range
 from panelcast.sources.experiment_log import ExperimentLog
-from tests.support import column, settings_with
+from tests.support import column, day, panel_of, settings_with
 
 TREES = Boosting(n_estimators=3, max_depth=2, learning_rate=0.5, joint_leaves=True)
 
@@ -85,6 +93,58 @@ def test_tree_by_tree_each_is_a_damped_closed_form_on_the_residuals(rows, monkey
     assert column(errors, "error", "id") == pytest.approx(residuals)
 
 
+@pytest.mark.parametrize(("leaves_per_pass", "passes"), [(1024, 1), (21, 3), (1, 7)])
+def test_trees_and_strengths_that_share_passes_move_as_they_would_alone(
+    spark, monkeypatch, leaves_per_pass, passes
+):
+    random, sizes = np.random.default_rng(3), [5, 1, 7, 2, 7, 3, 4]
+    rates, strengths = random.uniform(0.1, 1, 7), [(0, 0), (0, 30), (9, 2)]
+    # No row reaches the last leaf of a larger tree.
+    leaves = random.integers(0, np.minimum(sizes, 6), (300, 7))
+    residuals = random.normal(leaves[:, :3] - leaves[:, 4:], 1)
+    listed = [*zip(leaves.tolist(), residuals.tolist())]
+    rows = spark.createDataFrame(listed, "leaves array<int>, residuals array<double>").coalesce(3)
+    monkeypatch.setattr(leaf_moves, "LEAVES_PER_PASS", leaves_per_pass)
+    monkeypatch.setattr(rows, "mapInArrow", Mock(wraps=rows.mapInArrow))
+    moves = leaf_moves.leaf_moves(rows, sizes, rates, strengths)
+    assert rows.mapInArrow.call_count == passes
+    for step, ((alpha, ridge), left) in enumerate(zip(strengths, residuals.T, strict=True)):
+        for tree, leaf in ((tree, leaf) for tree, size in enumerate(sizes) for leaf in range(size)):
+            own = leaves[:, tree] == leaf
+            pull = np.sign(left[own].sum()) * max(abs(left[own].sum()) - alpha, 0)
+            move = rates[tree] * pull / (own.sum() + ridge) if own.any() else 0
+            assert moves[tree][leaf, step] == pytest.approx(move, abs=1e-10)
+            left[own] -= move
+
+
+def test_strengths_scored_together_equal_a_backtest_of_their_own(spark):
+    series = {(n, "A"): [n * (9 + t % 7) + t % 3 for t in range(30)] for n in range(1, 5)}
+    features = panel_of(spark, series).coalesce(2).selectExpr("*", "dayofweek(date) AS weekday")
+    # The first fold has no training rows, and the last no validation rows.
+    folds = [Fold(n, day(end), day(end + 9)) for n, end in enumerate([-1, 20, 29])]
+    learner = replace(TREES, n_estimators=2, joint_leaves=False)
+    with prepared_backtest(features, Panel(), folds, 3) as backtest:
+        (free,), (held,) = backtest.score_penalties(learner, [(0, 0), (25, 4)])
+        alone = backtest.score(replace(learner, reg_alpha=25, reg_lambda=4))[1]
+    assert held == pytest.approx({name: alone[name] for name in ("rmse", "mae", "smape")})
+    assert free["rmse"] != pytest.approx(held["rmse"])
+
+
+def test_the_search_publishes_its_best_strength_for_training(
+    spark, sample_dir, stored_features, tmp_path
+):
+    settings = settings_with(tmp_path, features=stored_features, cv={"splits": 2})
+    found = leaf_penalty_search(spark, sample_dir, settings, [(1e12, 0), (0.5, 3), (0.5, 3)])
+    flat, best, tied = found.orderBy("step").collect()
+    assert [(row.n_folds, row.is_best) for row in (flat, best, tied)] == [(2, 0), (2, 1), (2, 0)]
+    assert flat.smape > best.smape == pytest.approx(tied.smape)
+    named = settings_with(tmp_path, model={"params_path": "leaf_penalties/best_params.json"})
+    before, after = (boosting(Run(spark, sample_dir, own)) for own in (settings, named))
+    assert after == replace(before, reg_alpha=0.5, reg_lambda=3)
+    with pytest.raises(ValueError, match="negative"):
+        leaf_penalty_search(spark, sample_dir, settings, [(0, -1)])
+
+
 def test_tree_by_tree_penalties_of_zero_leave_the_model_as_it_was_grown(rows):
     learner = replace(TREES, joint_leaves=False, reg_alpha=0)
     model = fit_model(rows, ["a", "b"], "sales", learner)
