@@ -25,6 +25,7 @@ from panelcast.llm.vector_blocks import (
     meet_in_blocks,
 )
 from panelcast.llm.words import turns, utf8_bytes
+from panelcast.operators.lookups import size_checked
 from panelcast.operators.ordering import top_k
 from panelcast.sources import files
 from panelcast.sources.scratch import checkpoint
@@ -61,6 +62,13 @@ class Grid:
         """The size of one cell number."""
         return (self.marks.shape[1] - 2).bit_length()
 
+    def widened(self, other: Grid) -> Grid:
+        """This grid with its outer marks moved out to those of one that has no more axes."""
+        marks, axes = self.marks.copy(), slice(other.width)
+        marks[axes, 0] = np.minimum(marks[axes, 0], other.marks[:, 0])
+        marks[axes, -1] = np.maximum(marks[axes, -1], other.marks[:, -1])
+        return Grid(marks)
+
     def approximate(self, vectors: np.ndarray) -> np.ndarray:
         """For each vector, a row of bytes that hold its cell numbers bit to bit."""
         cells = [np.searchsorted(m[1:], x, "right") for m, x in zip(self.marks, vectors.T)]
@@ -92,13 +100,26 @@ class ApproximationFile:
         if not 1 <= bits <= 8:
             raise ValueError(f"a cell number takes from 1 to 8 bits, not {bits}")
         grid = Grid.fit(vectors, bits)
+        return cls(grid, _approximated(vectors, grid))
 
-        @F.arrow_udf("binary")
-        def cells(exact: pa.Array) -> pa.Array:
-            packed = grid.approximate(as_matrix(exact, grid.width))
-            return pa.array(map(bytes, packed), pa.binary())
+    def updated(self, vectors: DataFrame) -> ApproximationFile:
+        """The file with these ``integer_vectors`` added, in place of any that have their ids.
 
-        return cls(grid, vectors.select("vec_id", cells("vector").alias("cells"), "vector"))
+        Only they are approximated. The outer cells grow to hold them, which keeps all stored cells
+        valid and searches exact, though a search reads more as vectors drift from the grid. If one
+        has more axes than the grid, all are approximated anew. Save the result under a new path.
+        """
+        kept, extent = self.without(vectors).rows, Grid.fit(vectors, 1)
+        if extent.width > self.grid.width:
+            both = kept.select("vec_id", "vector").union(vectors.select("vec_id", "vector"))
+            return self.build(both, self.grid.bits)
+        grid = self.grid.widened(extent)
+        return ApproximationFile(grid, kept.unionByName(_approximated(vectors, grid)))
+
+    def without(self, ids: DataFrame) -> ApproximationFile:
+        """The file without each ``vec_id`` listed. Null, repeated and unknown ones do no harm."""
+        gone = size_checked(checkpoint(ids.select("vec_id").distinct()))
+        return ApproximationFile(self.grid, self.rows.join(gone, "vec_id", "anti"))
 
     def save(self, path: str) -> None:
         """Store the table as Parquet, and then the grid."""
@@ -163,6 +184,15 @@ def refine(
     return best
 
 
+def _approximated(vectors: DataFrame, grid: Grid) -> DataFrame:
+    @F.arrow_udf("binary")
+    def cells(exact: pa.Array) -> pa.Array:
+        packed = grid.approximate(as_matrix(exact, grid.width))
+        return pa.array(map(bytes, packed), pa.binary())
+
+    return vectors.select("vec_id", cells("vector").alias("cells"), "vector")
+
+
 def _search_block(grid: Grid, k: int, queries: pa.Table, block: pa.Table) -> pa.Table:
     found = [np.empty((3, 0), np.int64)]
     if len(block):
