@@ -247,8 +247,8 @@ class TrainingSet:
         if self.layout.statistics or not categories:
             yield self
             return
-        weight = learner.prior_weight
-        statistics = TargetStatistics.learn(self.rows, categories, self.label, self.panel, weight)
+        priors = (learner.prior_weight, learner.nested_priors)
+        statistics = TargetStatistics.learn(self.rows, categories, self.label, self.panel, *priors)
         layout = self.layout.with_statistics(statistics)
         with training_set(self.rows, layout, self.label, self.panel) as coded:
             yield coded

@@ -52,7 +52,7 @@ class Boosting:
     ``target_statistics`` names categories, each of one or more columns, that are instead coded by
     the targets of earlier dates. That suits any number of values, and an unordered input with too
     many for sets is coded so without being named. In such a code, the overall mean counts for
-    ``prior_weight`` rows.
+    ``prior_weight`` rows; with ``nested_priors``, the code of any wider category takes its place.
     """
 
     n_estimators: int
@@ -71,6 +71,7 @@ class Boosting:
     joint_leaves: bool = False
     target_statistics: Mapping[str, Sequence[str]] | None = None
     prior_weight: float = 1.0
+    nested_priors: bool = False
 
     def __post_init__(self) -> None:
         if not self.prior_weight > 0:

@@ -6,6 +6,9 @@ without any. A category's statistic is (s + w * prior) / (n + w), where n counts
 the row's value, s sums their targets and w is the ``prior_weight``. So an unseen value gets the
 prior, no value is dropped or merged, and neither a row's own target nor one of its day or later can
 enter its code.
+
+With ``nested_priors``, a category that divides another is drawn towards that one's statistic rather
+than the overall mean. A new series then starts from the level of its family.
 """
 
 from __future__ import annotations
@@ -38,12 +41,9 @@ def statistic_column(category: str) -> str:
     return f"{category}_stat"
 
 
-def smoothed(category: str, prior_weight: float) -> Column:
-    """A category's statistic, in rows from ``TargetStatistics.with_past``."""
-    if not prior_weight > 0:
-        raise ValueError(f"prior_weight must be above 0, not {prior_weight}")
-    count, total = map(F.zeroifnull, _past_columns(category).values())
-    return (total + prior_weight * F.col(PRIOR)) / (count + prior_weight)
+def past_rows(category: str) -> Column:
+    """How many targets lie behind a category's code, in rows from ``with_past``."""
+    return F.zeroifnull(_past_columns(category)[_COUNT])
 
 
 @dataclass(frozen=True)
@@ -61,6 +61,11 @@ class TargetStatistics:
     totals: Mapping[str, DataFrame]
     by_day: DataFrame
     prior_weight: float = 1.0
+    nested_priors: bool = False
+
+    def __post_init__(self) -> None:
+        if not self.prior_weight > 0:
+            raise ValueError(f"prior_weight must be above 0, not {self.prior_weight}")
 
     @classmethod
     def learn(
@@ -70,6 +75,7 @@ class TargetStatistics:
         label: str,
         panel: Panel = Panel(),
         prior_weight: float = 1.0,
+        nested_priors: bool = False,
     ) -> TargetStatistics:
         """Sum up the rows with a known label. Values are compared exactly, and null is one too."""
         if not categories or not all(categories.values()):
@@ -85,7 +91,8 @@ class TargetStatistics:
         daily = dict(zip(categories, tables, strict=True))
         totals = {name: table.groupBy(_VALUE).agg(*_summed()) for name, table in daily.items()}
         by_day = checkpoint(tables[0].groupBy(_DAY).agg(*_summed()))
-        return cls(categories, panel, last_day(by_day, _DAY), daily, totals, by_day, prior_weight)
+        last = last_day(by_day, _DAY)
+        return cls(categories, panel, last, daily, totals, by_day, prior_weight, nested_priors)
 
     def revised(self, added: DataFrame, withdrawn: DataFrame, label: str) -> TargetStatistics:
         """The statistics as if ``added`` had been learned too, and ``withdrawn`` never.
@@ -134,13 +141,31 @@ class TargetStatistics:
         """The names of the statistics."""
         return [*map(statistic_column, self.categories)]
 
+    def parent(self, category: str) -> str | None:
+        """The category that this one is drawn towards, or None for the overall mean.
+
+        Of those made of only some of its columns, that is the one with most, and the first by name.
+        """
+        if not self.nested_priors:
+            return None
+        columns = {name: set(own) for name, own in self.categories.items()}
+        wider = sorted(name for name in columns if columns[name] < columns[category])
+        return max(wider, key=lambda name: len(columns[name]), default=None)
+
+    def code(self, category: str) -> Column:
+        """A category's statistic, in rows from ``with_past``."""
+        parent, weight = self.parent(category), self.prior_weight
+        prior = F.col(PRIOR) if parent is None else self.code(parent)
+        count, total = map(F.zeroifnull, _past_columns(category).values())
+        return (total + weight * prior) / (count + weight)
+
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add ``prior`` and each category's statistic, to training rows and later ones alike.
 
         Rows without a date count as later than all training. If all rows are, as in a forecast,
         only the totals by value are read. The rows' key columns are read more than once.
         """
-        codes = {statistic_column(own): smoothed(own, self.prior_weight) for own in self.categories}
+        codes = {statistic_column(own): self.code(own) for own in self.categories}
         kept = rows.drop(PRIOR, *codes).columns
         return self.with_past(rows).withColumns(codes).select(*kept, PRIOR, *codes)
 
@@ -149,17 +174,22 @@ class TargetStatistics:
         prior = self.by_day.agg(F.try_divide(F.sum(_SUM), F.sum(_COUNT))).first()[0] or 0.0
 
         def codes_of(name: str) -> DataFrame:
-            totals = self.totals[name].withColumns({PRIOR: F.lit(prior), "n_rows": F.col(_COUNT)})
-            code = smoothed(name, self.prior_weight).alias("code")
-            renamed = totals.withColumnsRenamed(_past_columns(name))
-            return renamed.select(F.lit(name).alias("category"), f"{_VALUE}.*", "n_rows", code)
+            columns, totals = self.categories[name], self.totals[name]
+            values = totals.select(f"{_VALUE}.*", _COUNT, _SUM, F.lit(prior).alias(PRIOR))
+            values, wider = values.withColumnsRenamed(_past_columns(name)), name
+            while (wider := self.parent(wider)) is not None:
+                values = values.withColumn(_VALUE, F.struct(*self.categories[wider]))
+                values = Lookup.of(self.totals[wider]).attach(values, [_VALUE], columns)
+                values = values.withColumnsRenamed(_past_columns(wider))
+            figures = [past_rows(name).alias("n_rows"), self.code(name).alias("code")]
+            return values.select(F.lit(name).alias("category"), *columns, *figures)
 
         stack = partial(DataFrame.unionByName, allowMissingColumns=True)
         codes = reduce(stack, map(codes_of, self.categories))
         return codes.select("category", *self.source_columns, "n_rows", "code")
 
     def with_past(self, rows: DataFrame) -> DataFrame:
-        """Add ``prior`` and each category's earlier counts and sums, for ``smoothed`` to use."""
+        """Add ``prior`` and each category's earlier counts and sums, for ``code`` to use."""
         after = F.date_add(F.lit(self.last_day), 1)
         day = F.least(self.panel.date, after) if self.panel.date in rows.columns else after
         dated = rows.drop(PRIOR, *self.columns).withColumn(_DAY, day)
@@ -191,7 +221,7 @@ class TargetStatistics:
         map_concurrently(spark, lambda at: tables[at].write.parquet(f"{path}/{at}"), [*tables])
         roles = {"keys": self.panel.keys, "date": self.panel.date, "row_id": self.panel.row_id}
         description = {"categories": self.categories, "roles": roles, "last_day": self.last_day}
-        description["prior_weight"] = self.prior_weight
+        description |= {"prior_weight": self.prior_weight, "nested_priors": self.nested_priors}
         files.write_json(spark, f"{path}/categories.json", description)
 
     @classmethod
@@ -205,7 +235,8 @@ class TargetStatistics:
         )
         panel, by_day = Panel(**description["roles"]), spark.read.parquet(f"{path}/by_day")
         weight = description.get("prior_weight", cls.prior_weight)
-        return cls(categories, panel, last, daily, totals, by_day, weight)
+        nested = description.get("nested_priors", cls.nested_priors)
+        return cls(categories, panel, last, daily, totals, by_day, weight, nested)
 
 
 def _past_columns(category: str) -> dict[str, str]:

@@ -1,6 +1,6 @@
 """Jobs on the codes that stand for categories with any number of values.
 
-The categories and the ``prior_weight`` are those among the parameters of the model kind 'cat'.
+The categories and their priors are those among the parameters of the model kind 'cat'.
 """
 
 from __future__ import annotations
@@ -10,14 +10,15 @@ from dataclasses import replace
 from itertools import product
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelcast.functions.metrics import MEASURES, comparable
+from panelcast.functions.metrics import MEASURES, comparable, measures
 from panelcast.functions.values import one_row_each
+from panelcast.models.presets import Boosting
 from panelcast.operators import feed
 from panelcast.operators.splits import holdout_role, split_at
-from panelcast.operators.target_statistics import TargetStatistics, smoothed
+from panelcast.operators.target_statistics import TargetStatistics, past_rows
 from panelcast.plans.training import category_learner
 from panelcast.run import Run
 from panelcast.settings import SettingsSource
@@ -27,6 +28,9 @@ from panelcast.sources.tables import write_table
 
 PRIOR_WEIGHTS = (0.001, 0.01, 0.1, 1.0, 10.0, 100.0)
 
+# A value is unseen, or has at least a day, a week or four weeks of rows behind it.
+PAST_ROW_BANDS = (0, 1, 7, 28)
+
 
 def ordered_category_codes(
     spark: SparkSession, data_dir: str, settings: SettingsSource = None
@@ -61,7 +65,7 @@ def category_smoothing_search(
     statistics, actual = _learned(run, training), F.col(run.panel.target)
 
     def scores(category: str, step: int) -> dict:
-        code = smoothed(category, weights[step])
+        code = replace(statistics, prior_weight=weights[step]).code(category)
         tried = {"category": category, "step": step, "prior_weight": float(weights[step])}
         return tried | {name: MEASURES[name](actual, code) for name in ("n_rows", "rmse", "mae")}
 
@@ -71,6 +75,38 @@ def category_smoothing_search(
     return scored.withColumn("is_best", F.row_number().over(ranking) == 1)
 
 
+def category_prior_comparison(
+    spark: SparkSession, data_dir: str, settings: SettingsSource = None
+) -> DataFrame:
+    """Show whether young series are coded better from their family than from the overall mean.
+
+    Each category that divides a wider one is coded both ways, and the codes are scored as forecasts
+    of their own training rows. ``drawn_to`` is 'overall' or the wider category. Rows are banded by
+    how many earlier ones their value has, at least ``min_past_rows``, as a prior soon fades. If the
+    wider category wins, give a model ``nested_priors``.
+    """
+    run = Run(spark, data_dir, settings)
+    training, _ = split_at(run.history, run.panel.date, run.cutoff)
+    learned = _learned(run, training)
+    flat, nested = (replace(learned, nested_priors=choice) for choice in (False, True))
+
+    def band(category: str) -> Column:
+        return F.greatest(*(F.when(past_rows(category) >= low, low) for low in PAST_ROW_BANDS))
+
+    tried = [
+        {"category": name, "min_past_rows": band(name), "drawn_to": prior, "code": way.code(name)}
+        for name in filter(nested.parent, nested.categories)
+        for prior, way in (("overall", flat), (nested.parent(name), nested))
+    ]
+    if not tried:
+        raise ValueError(f"none of the categories {[*learned.categories]} divides another")
+    known = learned.with_past(training.dropna(subset=run.panel.target))
+    coded = known.select(F.col(run.panel.target).alias("actual"), one_row_each(tried))
+    return coded.groupBy("category", "min_past_rows", "drawn_to").agg(
+        *measures("actual", "code", "n_rows", "rmse", "mae")
+    )
+
+
 def category_statistics_refresh(
     spark: SparkSession, data_dir: str, settings: SettingsSource = None
 ) -> DataFrame:
@@ -92,8 +128,12 @@ def category_statistics_refresh(
 
 def _learned(run: Run, rows: DataFrame) -> TargetStatistics:
     learner, panel = category_learner(run), run.panel
-    categories, weight = learner.target_statistics, learner.prior_weight
-    return TargetStatistics.learn(rows, categories, panel.target, panel, weight)
+    categories = learner.target_statistics
+    return TargetStatistics.learn(rows, categories, panel.target, panel, **_priors(learner))
+
+
+def _priors(learner: Boosting) -> dict[str, float | bool]:
+    return {"prior_weight": learner.prior_weight, "nested_priors": learner.nested_priors}
 
 
 def _stored(run: Run, some_days: DataFrame) -> TargetStatistics:
@@ -104,7 +144,7 @@ def _stored(run: Run, some_days: DataFrame) -> TargetStatistics:
         stored = TargetStatistics.load(spark, f"{folder}/{version}")
         wanted = {name: [*columns] for name, columns in learner.target_statistics.items()}
         if stored.categories == wanted and stored.sums_up(some_days, run.panel.target):
-            return replace(stored, prior_weight=learner.prior_weight)
+            return replace(stored, **_priors(learner))
     learned, version = _learned(run, run.history), uuid4().hex
     learned.save(spark, f"{folder}/{version}")
     files.write_json(spark, f"{folder}/current.json", {"version": version})

@@ -101,6 +101,41 @@ def test_a_model_keeps_its_prior_weight(spark, rows, tmp_path):
         learner.override({"prior_weight": 0})
 
 
+def plain_nested_code(row, training, weight):
+    past = [other for other in training if other.date < row.date and other.sales is not None]
+    code = fmean(other.sales for other in past) if past else 0
+    for name in ("family", "store_nbr"):
+        past = [other for other in past if other[name] == row[name]]
+        code = (sum(other.sales for other in past) + weight * code) / (len(past) + weight)
+    return code
+
+
+def test_a_reloaded_model_draws_each_series_towards_its_family(spark, rows, tmp_path):
+    priors = {"target_statistics": CATEGORIES, "prior_weight": 2.5, "nested_priors": True}
+    training = rows.where("store_nbr < 3 AND sales IS NOT NULL")
+    learner = FEW_TREES.override(priors | {"n_estimators": 1, "max_depth": 1})
+    fit_model(training, ["store_nbr"], "sales", learner).save(spark, str(tmp_path))
+    coded = Model.load(spark, str(tmp_path)).layout.statistics.encode(rows).collect()
+    past = [row for row in coded if row.store_nbr < 3]
+    for row in coded:
+        assert row.series_stat == pytest.approx(plain_nested_code(row, past, 2.5))
+        assert row.store_nbr < 3 or row.series_stat == pytest.approx(row.family_stat)
+
+
+def test_the_latest_nested_codes_are_those_of_a_later_row(spark, rows):
+    statistics, past = TargetStatistics.learn(rows, CATEGORIES, "sales"), rows.collect()
+    nested = replace(statistics, nested_priors=True)
+    for broadcast_limit in ("-1", "1000000"):
+        with session_conf(spark, {BROADCAST_LIMIT: broadcast_limit}):
+            latest = nested.latest_codes().where("category = 'series'")
+            found = latest.withColumn("date", F.lit(day(99))).collect()
+        assert sum(row.n_rows for row in found) == sum(row.sales is not None for row in past)
+        assert all(row.code == pytest.approx(plain_nested_code(row, past, 1)) for row in found)
+    levels = {"b": ["x"], "a": ["y"], "pair": ["x", "y"], "same": ["y", "x"], "all": [*"xyz"]}
+    parents = [*map(replace(nested, categories=levels).parent, levels)]
+    assert parents == [None, None, "a", "a", "pair"] and statistics.parent("series") is None
+
+
 def test_a_refresh_learns_anew_only_if_the_history_has_changed(spark, tmp_path):
     data, settings = tmp_path / "data", settings_with(tmp_path)
     correction = panel_of(spark, {(1, "A"): [9]})
