@@ -49,6 +49,24 @@ def split_records(text: Column, separator: str) -> Column:
     return F.regexp_extract_all(text, F.lit(record), 1)
 
 
+def continued_lines(text: Column, separator: str) -> list[Column]:
+    """Whole lines, divided before the first that no record of earlier lines could take in.
+
+    For ``split_records``, the ``rest`` thus starts a record, whatever comes before the ``head``.
+    ``closes`` says whether the head would end a record that enters it within quotes.
+    """
+    sep, inner = re.escape(separator), r'(?:[^"\n]++|"")*+'
+    field = rf'(?:"{inner}"|[^"{sep}\r\n]*+)'
+    stays = rf'{inner}(?:"{sep}(?:{field}{sep})*+"{inner})?+\n'
+    closes = rf'{inner}"(?:{sep}{field})*+\r?\n'
+    divided = rf"(?s)\A((?:{stays}|{closes})*+)(.*)"
+    return [
+        F.regexp_extract(text, divided, 1).alias("head"),
+        F.regexp_extract(text, divided, 2).alias("rest"),
+        text.rlike(rf"\A(?:{stays})*+{closes}").alias("closes"),
+    ]
+
+
 def pick_fields(fields: Column, positions: Column) -> Column:
     """The fields at the 0-based positions; null for an empty field or one that the line lacks."""
     return F.transform(positions, lambda position: F.nullif(F.get(fields, position), F.lit("")))

@@ -5,7 +5,8 @@ starts inside quotes. Here every chunk of lines works out where it would end und
 A scan over these two bits per chunk settles how each one starts. The chunks are then cut into
 records where they lie, and only the first and last piece of each is moved, to be put together.
 
-As in most CSV readers, a quote opens a quoted field only as the field's first character.
+As in most CSV readers, a quote opens a quoted field only as the field's first character. Files in
+which a stray quote must cost no more than its own line are read by ``read_sections`` instead.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from panelcast.functions.csv_fields import continued_lines, split_records
+from panelcast.functions.values import one_row_each
 from panelcast.operators.checks import DataError
 from panelcast.operators.lookups import size_checked
 from panelcast.sources.scratch import checkpoint
@@ -62,7 +65,53 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     return records.withColumn("record", F.rtrim("record", F.lit("\r")))
 
 
-def _lines(spark: SparkSession, path: str) -> DataFrame:
+def read_sections(spark: SparkSession, paths: list[str], separator: str) -> DataFrame:
+    """Headered files that may hold damaged lines, each cut into many smaller ones.
+
+    Every section's ``content`` starts with its file's header, after which ``skipped`` records are
+    left out. Cuts lie only where no well-formed record can reach across, so ``split_records`` finds
+    the same records as in the whole file. A section is about one chunk long, unless a field is
+    longer, or all quoted lines of a chunk could just as well end a record as begin one.
+    """
+    chunks = _chunks(_lines(spark, paths))
+    chunks = chunks.select("file_name", *_CHUNK, *continued_lines(F.col("text"), separator))
+    sections, key = checkpoint(_sections(checkpoint(chunks))), ["file", "section"]
+    split = sections.select(*key, split_records(F.col("text"), separator).alias("records"))
+    # The last line break is followed by an empty record.
+    counted = split.selectExpr(*key, "size(records) - 1 AS count", "records[0] AS first")
+    earlier = Window.partitionBy("file").orderBy("section")
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    before = counted.select(
+        *key,
+        F.first("first").over(earlier).alias("header"),
+        F.zeroifnull(F.sum("count").over(earlier) - 1).alias("skipped"),
+    )
+    return sections.join(size_checked(before), key).select(
+        "file", "file_name", "skipped", F.concat_ws("\n", "header", "text").alias("content")
+    )
+
+
+def _sections(chunks: DataFrame) -> DataFrame:
+    """Put a chunk's head behind the text before it, if a record of that text might go on in it."""
+    closes, is_cut = F.col("closes"), F.col("is_cut")
+    chunks, in_file = chunks.withColumn("is_cut", F.col("rest") != ""), Window.partitionBy("file")
+    # A chunk that neither closes a record nor rules one out leaves the answer to the next.
+    answer = F.last(F.when(closes | is_cut, closes), ignorenulls=True)
+    goes_on = answer.over(in_file.orderBy(F.desc("start"), F.desc("number"))).eqNullSafe(True)
+    begun = chunks.select(*_CHUNK, ((~goes_on).cast("int") + is_cut.cast("int")).alias("begun"))
+    last = F.sum("begun").over(in_file.orderBy("start", "number")).alias("last")
+    halves = [
+        {"section": F.col("last") - is_cut.cast("int"), "text": F.col("head")},
+        {"section": F.col("last"), "text": F.col("rest")},
+    ]
+    numbered = chunks.join(size_checked(begun.select(*_CHUNK, last)), _CHUNK)
+    parts = numbered.select("file_name", *_CHUNK, one_row_each(halves)).where("text != ''")
+    in_order = F.sort_array(F.collect_list(F.struct("start", "number", "text")))
+    text = F.array_join(in_order["text"], "").alias("text")
+    return parts.groupBy("file", "file_name", "section").agg(text)
+
+
+def _lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_name").alias("file_name"),
         F.xxhash64("_metadata.file_path").alias("file"),

@@ -14,6 +14,7 @@ from pyspark.sql.types import DoubleType, MapType, StructField, StructType
 from panelcast.functions.csv_fields import parse_field, pick_fields, split_fields, split_records
 from panelcast.functions.values import known, one_row_each, without_nan
 from panelcast.sources import files
+from panelcast.sources.csv_records import read_sections
 from panelcast.sources.stored import AppendOnlyTable
 
 LOGGED_AT = "logged_at"
@@ -46,6 +47,7 @@ _STORED = f"{LOGGED_AT} timestamp_ntz, {_RECORD} variant, {_TYPES} string"
 
 _CSV_TYPES = {**RECORD_TYPES, "timestamp": "timestamp_ntz"}
 _SEPARATORS = (",", ";")
+_SKIPPED = "_skipped_records"
 
 
 class ExperimentLog:
@@ -132,16 +134,17 @@ def _field(name: str, kind: str) -> Column:
 
 
 def read_log_files(spark: SparkSession, path: str, separator: str = ",") -> DataFrame:
-    """The CSV log at a path, or all in a folder, as ``parse_log_files`` takes them.
+    """The CSV log at a path, or all in a folder, for ``parse_log_files`` with ``quoted_breaks``.
 
-    A missing path gives no rows.
+    A large file is read by many tasks, and comes as many rows. A missing path gives none.
     """
     paths = [path] if files.exists(spark, path) else []
-    return spark.read.schema("content string").text(paths, wholetext=True).select(
-        F.xxhash64("_metadata.file_path").alias("file_id"),
-        F.col("_metadata.file_name").alias("file_name"),
+    return read_sections(spark, paths, separator).select(
+        F.col("file").alias("file_id"),
+        "file_name",
         F.lit(separator).alias("sep"),
         "content",
+        F.col("skipped").alias(_SKIPPED),
     )
 
 
@@ -174,12 +177,13 @@ def parse_log_files(log_files: DataFrame, quoted_breaks: bool = False) -> DataFr
         for index, (name, kind) in enumerate(_CSV_TYPES.items())
     }
     values[LOGGED_AT] = values.pop("timestamp")
+    skipped = F.col(_SKIPPED).cast("int") if _SKIPPED in log_files.columns else 0
     # A filter can't be pushed below a generator, so the lines are split only after the shuffle.
     return (
         lines.withColumn("_fields", F.explode(F.array(_by_separator(split_fields, F.col("_line")))))
         .where(F.array_size("_fields") <= F.col("_width"))
         .withColumn("_texts", pick_fields(F.col("_fields"), F.col("_positions")))
-        .withColumns({"line_nbr": F.col("_index") + 1, **values})
+        .withColumns({"line_nbr": F.col("_index") + 1 + skipped, **values})
         .select("file_id", "line_nbr", *values)
     )
 
