@@ -1,11 +1,14 @@
 """Leaf values against the closed form of ridge regression and the conditions of an optimum."""
 
 import json
+import subprocess
+import sys
 from dataclasses import replace
 from unittest.mock import Mock
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.ml.linalg import Vectors
 
 from panelcast.models import leaf_moves, leaf_values
@@ -117,6 +120,12 @@ def test_trees_and_strengths_that_share_passes_move_as_they_would_alone(
             left[own] -= move
 
 
+def test_the_code_of_a_pass_loads_where_the_package_is_not_installed():
+    load = "import pickle, sys; sys.modules['panelcast'] = None; pickle.load(sys.stdin.buffer)"
+    sent = cloudpickle.dumps([leaf_moves.path_sums, leaf_moves.by_position])
+    subprocess.run([sys.executable, "-c", load], input=sent, check=True)
+
+
 def test_strengths_scored_together_equal_a_backtest_of_their_own(spark):
     series = {(n, "A"): [n * (9 + t % 7) + t % 3 for t in range(30)] for n in range(1, 5)}
     features = panel_of(spark, series).coalesce(2).selectExpr("*", "dayofweek(date) AS weekday")
