@@ -1,9 +1,9 @@
 """Penalised boosting steps on trees that already stand, for many trees and penalties per pass.
 
-A leaf moves by the sum of its rows' residuals, shrunk by alpha, over their number plus lambda. Those
-residuals depend on the moves of all earlier trees, but only linearly: through how many rows the
-leaf shares with each earlier leaf. So one pass gathers those counts for a run of trees, and their
-moves follow exactly, as if each had had a pass of its own. The counts don't depend on the
+A leaf moves by the sum of its rows' residuals, shrunk by alpha, over their number plus lambda.
+Those residuals depend on the moves of all earlier trees, but only linearly: through how many rows
+the leaf shares with each earlier leaf. So one pass gathers those counts for a run of trees, and
+their moves follow exactly, as if each had had a pass of its own. The counts don't depend on the
 penalties, so any number of strengths share them.
 """
 
