@@ -236,3 +236,13 @@ def test_tuned_penalties_are_published_for_training(spark, sample_dir, stored_fe
     named = settings_with(tmp_path, model={"params_path": "studies/smape/best_params.json"})
     learner = boosting(Run(spark, sample_dir, named))
     assert (learner.reg_alpha, learner.reg_lambda) == (best.reg_alpha, best.reg_lambda)
+
+
+def test_a_grid_of_strengths_stores_one_residual_per_row(rows, monkeypatch):
+    grown = fit_model(rows, ["a", "b"], "sales", TREES)
+    monkeypatch.setattr(leaf_values, "staged", Mock(wraps=leaf_values.staged))
+    grid = [(0, ridge) for ridge in range(20)]
+    fitted = leaf_values.LeafValues.fit_each(grown.trees, grown.layout.assemble(rows), grid)
+    (stored,) = leaf_values.staged.call_args.args
+    assert stored.selectExpr("max(size(residuals))").first()[0] == 1
+    assert len({own.values[0] for own in fitted}) == 20
