@@ -246,3 +246,24 @@ def test_a_grid_of_strengths_stores_one_residual_per_row(rows, monkeypatch):
     (stored,) = leaf_values.staged.call_args.args
     assert stored.selectExpr("max(size(residuals))").first()[0] == 1
     assert len({own.values[0] for own in fitted}) == 20
+
+
+def test_the_joint_solver_sees_no_more_rows_when_the_training_rows_repeat(rows, monkeypatch):
+    grown, seen = fit_model(rows, ["a", "b"], "sales", TREES), []
+    fit = leaf_values.LinearRegression.fit
+
+    def counted_fit(regression, table):
+        seen.append(table.count())
+        return fit(regression, table)
+
+    monkeypatch.setattr(leaf_values.LinearRegression, "fit", counted_fit)
+    once, tenfold = (
+        leaf_values.LeafValues.fit(
+            grown.trees,
+            grown.layout.assemble(rows.selectExpr("*", f"explode(sequence(1, {copies}))")),
+            replace(TREES, reg_lambda=3 * copies),
+        )
+        for copies in (1, 10)
+    )
+    assert seen[0] == seen[1] < 200
+    np.testing.assert_allclose(tenfold.values, once.values, atol=1e-6)
