@@ -197,3 +197,15 @@ def test_the_job_beats_the_mean_and_its_model_serves_a_forecast(
     alone = settings_with(tmp_path, model={"kind": "cat"}, blend={"enabled": False})
     forecast = forecast_future_sales(spark, sample_dir, alone)
     assert forecast.count() == spark.read.parquet(f"{sample_dir}/future_days.parquet").count()
+
+
+def test_series_codes_too_many_to_broadcast_take_one_shuffle(spark, rows, capsys):
+    statistics = TargetStatistics.learn(rows, {"series": CATEGORIES["series"]}, "sales")
+    twice = rows.union(rows)
+    with session_conf(spark, {BROADCAST_LIMIT: "-1"}):
+        coded = statistics.encode(twice)
+    coded.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+    past = rows.collect()
+    expected = [plain_codes(row, past)[-1:] for row in sorted(twice.collect())]
+    np.testing.assert_allclose(coded.orderBy("id").select("series_stat").collect(), expected)
