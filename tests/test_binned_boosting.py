@@ -68,3 +68,18 @@ def test_stored_bins_refuse_missing_values(spark, rows):
     gappy = rows.withColumn("b", F.when(F.col("id") > 0, F.col("b")))
     with session_conf(spark, NO_CACHE), pytest.raises(Exception, match="missing or infinite"):
         fit_model(gappy, ["a", "b"], "sales", TREES)
+
+
+def test_fits_on_some_of_the_inputs_share_the_bins_of_all(spark, rows, monkeypatch):
+    some = ["family", "b"]
+    learner = replace(TREES, n_estimators=2, max_depth=2, subsample=0.8, unordered_categories=True)
+    with session_conf(spark, NO_CACHE):
+        expected = fit_model(rows, some, "sales", learner)
+        monkeypatch.setattr(binned_rows, "staged", Mock(wraps=binned_rows.staged))
+        with training_set(rows, InputLayout.learn(rows, INPUTS), "sales") as training:
+            training.only(["a", "family"]).fit(replace(learner, n_estimators=1))
+            model = training.only(some).fit(learner)
+    assert binned_rows.staged.call_count == 1
+    assert model.importances() == pytest.approx(expected.importances())
+    both = np.array(expected.predict(model.predict(rows, "p"), "q").select("p", "q").collect())
+    np.testing.assert_allclose(*both.T, atol=1e-9)
