@@ -17,9 +17,10 @@ from panelcast.operators.splits import rolling_folds
 from panelcast.operators.target_statistics import TargetStatistics
 from panelcast.plans.categories import category_statistics_refresh
 from panelcast.plans.forecasting import forecast_future_sales
-from panelcast.plans.training import many_category_training
+from panelcast.plans.training import coded_training_table, many_category_training, training_table
+from panelcast.run import Run
 from panelcast.settings import BacktestSpec
-from tests.support import day, panel_of, session_conf, settings_with
+from tests.support import assert_same_rows, day, panel_of, session_conf, settings_with
 
 CATEGORIES = {"family": ["family"], "series": ["store_nbr", "family"]}
 CODES = ["prior", "family_stat", "series_stat"]
@@ -209,3 +210,18 @@ def test_series_codes_too_many_to_broadcast_take_one_shuffle(spark, rows, capsys
     past = rows.collect()
     expected = [plain_codes(row, past)[-1:] for row in sorted(twice.collect())]
     np.testing.assert_allclose(coded.orderBy("id").select("series_stat").collect(), expected)
+
+
+def test_series_are_coded_before_their_features_widen_them(spark, awkward_dir, monkeypatch):
+    run, seen, encode = Run(spark, awkward_dir), [], TargetStatistics.encode
+
+    def noted_encode(statistics, rows):
+        seen.append(rows.columns)
+        return encode(statistics, rows)
+
+    monkeypatch.setattr(TargetStatistics, "encode", noted_encode)
+    learner = replace(FEW_TREES, target_statistics=CATEGORIES)
+    with coded_training_table(run, learner) as (coded, _), training_table(run) as plain:
+        learned = TargetStatistics.learn(plain.where(plain.date <= run.cutoff), CATEGORIES, "sales")
+        assert_same_rows(coded.toArrow(), encode(learned, plain).select(*coded.columns).toArrow())
+    assert seen == [run.history.columns]
