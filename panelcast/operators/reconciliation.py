@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +24,8 @@ def reconcile(
 
     The rows never change. A value is ``p`` times one scale of its store-day and one of its
     family-day, and each step renews one kind of scale from sums under the other. So every pass
-    costs the same, and while the scales can be broadcast it shuffles only partial sums.
+    costs the same. Store-days grow with the rows, so their scales are never broadcast: the rows are
+    kept partitioned by store-day, which has one row per series, and the scales are sent there.
     """
     rows, p = checkpoint(rows), F.col("p")
     keys = {"store": [panel.date, panel.store], "family": [panel.date, panel.family]}
@@ -34,8 +36,14 @@ def reconcile(
         target = F.coalesce("target", p).alias(f"{level}_target")
         return Lookup.of(sums.select(*keys[level], target, F.lit(1.0).alias(f"{level}_scale")))
 
+    def attached(source: DataFrame, level: str, table: DataFrame) -> DataFrame:
+        if level == "store":
+            alongside = table.repartition(tasks, *keys[level])
+            return source.join(alongside.hint("merge"), keys[level], "left")
+        return Lookup(table, scales[level].small).attach(source, keys[level], panel.keys)
+
     def with_scale(source: DataFrame, level: str) -> DataFrame:
-        return scales[level].attach(source, keys[level], panel.keys)
+        return attached(source, level, scales[level].table)
 
     def rescaled(level: str, other: str) -> Lookup:
         target, scale, total = F.max(f"{level}_target"), F.max(f"{level}_scale"), F.sum("part")
@@ -46,12 +54,19 @@ def reconcile(
         return Lookup(checkpoint(groups.toDF(*scales[level].table.columns)), scales[level].small)
 
     scales = {"store": unscaled("store", stores), "family": unscaled("family", families)}
-    for level, other in [("family", "store"), ("store", "family")] * passes:
-        scales[level] = rescaled(level, other)
+    tasks = max(rows.rdd.getNumPartitions(), 2)
+    rows = rows.repartition(tasks, *keys["store"]).sortWithinPartitions(*keys["store"])
+    rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        rows.count()
+        for level, other in [("family", "store"), ("store", "family")] * passes:
+            scales[level] = rescaled(level, other)
+    finally:
+        rows.unpersist()
     value = (p * F.col("store_scale") * F.col("family_scale")).alias("reconciled")
     result = scaled = with_scale(with_scale(rows, "store"), "family").select("*", value)
     for level, key in keys.items():
         totals = scaled.groupBy(*key).agg(F.sum("reconciled").alias(f"{level}_total"))
-        result = Lookup(totals, scales[level].small).attach(result, key, panel.keys)
+        result = attached(result, level, totals)
     figures = [f"{level}_{figure}" for level in keys for figure in ("target", "total")]
     return result.select(*rows.columns, "reconciled", *figures)

@@ -2,15 +2,19 @@
 
 import random
 from collections import defaultdict
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from panelcast import Panel
 from panelcast.operators.lookups import BROADCAST_LIMIT
+from panelcast.operators.reconciliation import reconcile
 from panelcast.plans.blending import reconciled_forecasts
 from panelcast.plans.features import point_in_time_features
 from tests import made_up
-from tests.support import day, session_conf, settings_with
+from tests.support import day, panel_of, session_conf, settings_with
 
 
 @pytest.mark.parametrize(("passes", "conf"), [(20, {}), (2, {BROADCAST_LIMIT: "-1"})])
@@ -51,6 +55,16 @@ def test_reconciliation_equals_scaling_in_a_loop(spark, tmp_path, passes, conf):
         assert row[4:] == pytest.approx(expected, rel=1e-9, abs=1e-9)
 
 
+def test_store_scales_are_never_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(F, "broadcast", Mock(wraps=F.broadcast))
+    sales = panel_of(spark, {(1, "A"): [1], (1, "B"): [3], (2, "A"): [5]}).coalesce(1)
+    stores = spark.createDataFrame([(day(0), 1, 8.0)], "date date, store_nbr long, target double")
+    families = spark.createDataFrame([], "date date, family string, target double")
+    found = reconcile(sales.withColumnRenamed("sales", "p"), stores, families, Panel(), 1)
+    assert [row.reconciled for row in sorted(found.collect())] == pytest.approx([2, 6, 5])
+    assert not any("store_nbr" in call.args[0].columns for call in F.broadcast.call_args_list)
+
+
 def test_each_day_sees_only_what_had_been_received(spark, awkward_dir):
     tables = made_up.awkward_tables()
     deliveries = sorted((row for row in tables["sales_feed"] if row[3]), key=lambda row: row[1::-1])
