@@ -15,3 +15,7 @@ def codecs(rows):
 def test_staged_rows_are_compact_unless_told_otherwise(spark):
     with staged(spark.range(9)) as rows, staged(rows, {"compression": "none"}) as plain:
         assert (codecs(rows), codecs(plain)) == ({"ZSTD"}, {"UNCOMPRESSED"})
+
+
+def test_the_stored_feature_table_is_compact(spark, stored_features):
+    assert codecs(spark.read.parquet(stored_features["table_path"])) == {"ZSTD"}
