@@ -4,7 +4,9 @@ from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 
+from panelcast.plans.training import full_refit_and_reload
 from panelcast.sources.scratch import staged
+from tests.support import settings_with
 
 
 def codecs(rows):
@@ -19,3 +21,9 @@ def test_staged_rows_are_compact_unless_told_otherwise(spark):
 
 def test_the_stored_feature_table_is_compact(spark, stored_features):
     assert codecs(spark.read.parquet(stored_features["table_path"])) == {"ZSTD"}
+
+
+def test_a_full_refit_keeps_its_predictions_compact(spark, sample_dir, stored_features, tmp_path):
+    stump = {"params_lgbm": {"n_estimators": 1, "max_depth": 1}}
+    settings = settings_with(tmp_path, features=stored_features, model=stump)
+    assert codecs(full_refit_and_reload(spark, sample_dir, settings)) == {"ZSTD"}
