@@ -225,3 +225,14 @@ def test_series_are_coded_before_their_features_widen_them(spark, awkward_dir, m
         learned = TargetStatistics.learn(plain.where(plain.date <= run.cutoff), CATEGORIES, "sales")
         assert_same_rows(coded.toArrow(), encode(learned, plain).select(*coded.columns).toArrow())
     assert seen == [run.history.columns]
+
+
+def test_the_job_gives_the_same_codes_beyond_the_broadcast_limit(spark, sample_dir, tmp_path):
+    settings = settings_with(tmp_path, model={"params_cat": {"n_estimators": 1, "max_depth": 2}})
+    with session_conf(spark, {BROADCAST_LIMIT: "1000"}):
+        found = many_category_training(spark, sample_dir, settings).collect()
+    training, holdout = ([row for row in found if row.role == own] for own in ("train", "holdout"))
+    for row in random.Random(0).sample(training, 15) + holdout[:15]:
+        assert [row[name] for name in CODES] == pytest.approx(plain_codes(row, training))
+    assert len({row.id for row in found}) == len(found)
+    assert np.isfinite([row.p for row in found]).all()
