@@ -83,3 +83,21 @@ def test_fits_on_some_of_the_inputs_share_the_bins_of_all(spark, rows, monkeypat
     assert model.importances() == pytest.approx(expected.importances())
     both = np.array(expected.predict(model.predict(rows, "p"), "q").select("p", "q").collect())
     np.testing.assert_allclose(*both.T, atol=1e-9)
+
+
+def test_subsets_share_their_bins_and_keep_their_own_thresholds(spark, rows, monkeypatch):
+    conditions = [F.col("id") < 500, F.when(F.col("id") >= 200, True), F.lit(False)]
+    learner, layout = replace(TREES, n_estimators=2, max_bins=200), InputLayout.learn(rows, INPUTS)
+    monkeypatch.setattr(binned_rows, "BLOCK_ROWS", 200)
+    with session_conf(spark, NO_CACHE | {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
+        alone = [fit_model(rows.where(own), INPUTS, "sales", learner) for own in conditions[:2]]
+        monkeypatch.setattr(binned_rows, "staged", Mock(wraps=binned_rows.staged))
+        with training_set(rows, layout, "sales", keep=["id"]) as training:
+            first, second, _ = training.subsets(conditions)
+            shared = [first.fit(learner), second.fit(learner)]
+            assert binned_rows.staged.call_count == 1
+            monkeypatch.setattr(binned_boosting, "TREES_PER_STORE", 1)
+            renewed = second.fit(learner)
+    for model, expected in zip([*shared, renewed], [*alone, alone[1]], strict=True):
+        both = np.array(expected.predict(model.predict(rows, "p"), "q").select("p", "q").collect())
+        np.testing.assert_allclose(*both.T, atol=1e-9)
