@@ -1,5 +1,6 @@
 """Results as long as the history are stored compactly."""
 
+import time
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
@@ -14,6 +15,21 @@ def codecs(rows):
     return {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows}
 
 
+def shuffle_files(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    return {path for path in disk.getAllFiles().mkString("\n").splitlines() if "shuffle_" in path}
+
+
+def test_staged_rows_do_not_keep_their_shuffle_on_disk(spark):
+    earlier, settings = shuffle_files(spark), spark.conf.getAll
+    with staged(spark.range(100).repartition(3)) as rows:
+        deadline = time.monotonic() + 5
+        while (left := shuffle_files(spark) - earlier) and time.monotonic() < deadline:
+            time.sleep(0.1)
+        assert not left and spark.conf.getAll == settings
+        assert rows.count() == 100
+
+
 def test_staged_rows_are_compact_unless_told_otherwise(spark):
     with staged(spark.range(9)) as rows, staged(rows, {"compression": "none"}) as plain:
         assert (codecs(rows), codecs(plain)) == ({"ZSTD"}, {"UNCOMPRESSED"})
