@@ -101,3 +101,13 @@ def test_subsets_share_their_bins_and_keep_their_own_thresholds(spark, rows, mon
     for model, expected in zip([*shared, renewed], [*alone, alone[1]], strict=True):
         both = np.array(expected.predict(model.predict(rows, "p"), "q").select("p", "q").collect())
         np.testing.assert_allclose(*both.T, atol=1e-9)
+
+
+@pytest.mark.parametrize("changes", [{"subsample": 0.7}, {"validation_fraction": 0.3}])
+def test_training_errors_come_from_the_bins(spark, rows, changes, monkeypatch):
+    monkeypatch.setattr(binned_boosting, "TREES_PER_STORE", 2)
+    scored, layout = Model.rmse_by_tree_count, InputLayout.learn(rows, INPUTS)
+    monkeypatch.delattr(Model, "rmse_by_tree_count")
+    with session_conf(spark, NO_CACHE), training_set(rows, layout, "sales") as training:
+        model, errors = training.fit_with_errors(replace(TREES, max_depth=2, **changes))
+    assert errors == pytest.approx(scored(model, rows), rel=1e-9)
