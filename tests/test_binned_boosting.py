@@ -111,3 +111,15 @@ def test_training_errors_come_from_the_bins(spark, rows, changes, monkeypatch):
     with session_conf(spark, NO_CACHE), training_set(rows, layout, "sales") as training:
         model, errors = training.fit_with_errors(replace(TREES, max_depth=2, **changes))
     assert errors == pytest.approx(scored(model, rows), rel=1e-9)
+
+
+def test_earlier_trees_are_walked_only_for_the_rows_that_are_summed():
+    bins, labels = np.array([[0, 1, 1, 0, 1, 1]], np.uint8), np.arange(6.0)
+    block = binned_rows._packed(labels, bins, np.zeros(6, np.uint8)).append_column("number", [0])
+    earlier = Mock(wraps=binned_rows.Node(0.5, mean=2.0))
+    leaves = (binned_rows.Node(0.5), binned_rows.Node(0.5))
+    root = binned_rows.Node(0.5, split_input=0, goes_left=np.array([True, False]), children=leaves)
+    view = binned_rows._View([2], 0, {})
+    (found,) = binned_rows._tally(view, [2], [earlier, root], leaves[:1], 1.0, [0], [block])
+    assert found["sums"].to_pylist() == [[2, 0, 1, 0]]
+    assert earlier.deal.call_args.args[1].tolist() == [0, 3]
