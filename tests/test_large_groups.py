@@ -35,3 +35,13 @@ def test_a_large_store_is_spread_over_tasks_and_keeps_its_features(spark, rows,
         built = build_features(rows, spec=SPEC).withColumn("task", F.spark_partition_id()).toArrow()
     assert_same_rows(built.drop_columns("task"), expected)
     assert built["task"].to_pandas().value_counts().max() < len(built) / 2
+
+
+def test_a_long_calendar_is_searched_by_pages_and_gives_the_same_features(spark):
+    long = panel_of(spark, {(1, "A"): range(100), (1, "B"): [2] * 70, (2, "A"): range(40)})
+    long = long.withColumn("date", F.date_sub("date", 18_720)).where("id % 23 != 4")
+    expected = build_features(long, spec=SPEC).toArrow()
+    with session_conf(spark, NO_BROADCASTS):
+        built = build_features(long, spec=SPEC)
+        assert_same_rows(built.toArrow(), expected)
+    assert "element_at(element_at(" in built._jdf.queryExecution().optimizedPlan().toString()
