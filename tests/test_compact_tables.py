@@ -4,10 +4,12 @@ import time
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from panelcast.plans.training import full_refit_and_reload
 from panelcast.sources.scratch import staged
-from tests.support import settings_with
+from tests.support import session_conf, settings_with
 
 
 def codecs(rows):
@@ -30,6 +32,15 @@ def test_staged_rows_do_not_keep_their_shuffle_on_disk(spark):
         assert rows.count() == 100
 
 
+def test_staging_does_not_wait_for_garbage_collection_unless_told_to(spark):
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    in_force = F.udf(lambda: TaskContext.get().getLocalProperty(key))().alias("frees")
+    with staged(spark.range(1).select(in_force)) as rows:
+        assert rows.first().frees == "true" and spark.conf.get(key, None) is None
+    with session_conf(spark, {key: "false"}), staged(spark.range(1).select(in_force)) as rows:
+        assert rows.first().frees == spark.conf.get(key, None) == "false"
+
+
 def test_staged_rows_are_compact_unless_told_otherwise(spark):
     with staged(spark.range(9)) as rows, staged(rows, {"compression": "none"}) as plain:
         assert (codecs(rows), codecs(plain)) == ({"ZSTD"}, {"UNCOMPRESSED"})
