@@ -8,8 +8,9 @@ from panelcast import Panel
 from panelcast.models.full_horizon import AnchoredForecaster
 from panelcast.operators.covariates import SideTables
 from panelcast.operators.lookups import BROADCAST_LIMIT
+from panelcast.operators.slices import LONG_HISTORY_ROWS, SLICES
 from panelcast.settings import FeatureSpec
-from tests.support import day, panel_of, session_conf
+from tests.support import assert_same_rows, day, panel_of, session_conf
 
 
 @pytest.fixture(scope="module")
@@ -36,3 +37,14 @@ def test_no_shuffle_carries_a_whole_period_of_sales_per_row(spark, rows, capsys)
 def test_a_repeated_day_is_refused(rows):
     with pytest.raises(Exception, match="repeats a day"):
         inputs_of(rows.union(rows.where("id = 3"))).collect()
+
+
+def test_a_long_history_stores_figures_in_slices_and_gives_the_same_rows(spark):
+    series = {(n % 2, f"F{n}"): [(n + 3) * d % 17 or None for d in range(70)] for n in range(9)}
+    history = panel_of(spark, series).localCheckpoint()
+    forecaster = AnchoredForecaster(history, day(69), Panel(), FeatureSpec(), SideTables())
+    with forecaster.training_rows() as table:
+        expected = table.toArrow()
+    with session_conf(spark, {LONG_HISTORY_ROWS: "0"}), forecaster.training_rows() as table:
+        assert_same_rows(table.toArrow(), expected)
+        assert len({file.rsplit("/", 1)[0] for file in table.inputFiles()}) == SLICES
