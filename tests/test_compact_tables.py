@@ -1,12 +1,14 @@
 """Results as long as the history are stored compactly."""
 
 import time
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from panelcast.plans import reports
 from panelcast.plans.training import full_refit_and_reload
 from panelcast.sources.scratch import staged
 from tests.support import session_conf, settings_with
@@ -54,3 +56,14 @@ def test_a_full_refit_keeps_its_predictions_compact(spark, sample_dir, stored_fe
     stump = {"params_lgbm": {"n_estimators": 1, "max_depth": 1}}
     settings = settings_with(tmp_path, features=stored_features, model=stump)
     assert codecs(full_refit_and_reload(spark, sample_dir, settings)) == {"ZSTD"}
+
+
+def test_an_error_report_keeps_no_plain_copy_of_the_holdout(
+    spark, sample_dir, stored_features, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(reports, "checkpoint", Mock(wraps=reports.checkpoint))
+    stumps = dict.fromkeys(["params_xgb", "params_lgbm"], {"n_estimators": 1, "max_depth": 1})
+    settings = settings_with(tmp_path, features=stored_features, model=stumps)
+    reports.holdout_error_report(spark, sample_dir, settings)
+    assert not any("lag_1" in call.args[0].columns for call in reports.checkpoint.call_args_list)
+    assert codecs(spark.read.parquet(str(tmp_path / "report" / "scored_holdout"))) == {"ZSTD"}
