@@ -81,3 +81,17 @@ def test_every_holdout_prediction_is_explained(spark, sample_dir, stored_feature
     assert sorted(found.id) == column(holdout, "id", "id")
     assert ("from_" + found.main_input == found.filter(regex="^from_").abs().idxmax(axis=1)).all()
     np.testing.assert_allclose(found.filter(regex="^from_|^base$").sum(axis=1), found.p, atol=1e-9)
+
+
+def test_the_main_input_is_found_without_walking_each_rows_credits(rows):
+    explained = with_contributions(fit_model(rows, INPUTS, "sales", TREES), rows)
+    assert "lambdafunction" not in explained._jdf.queryExecution().optimizedPlan().toString()
+    for row in explained.collect():
+        assert row.main_input == max(INPUTS, key=lambda name: abs(row[f"from_{name}"]))
+
+
+def test_contributions_are_stored_compactly(spark, sample_dir, stored_features, tmp_path):
+    stump = {"params_lgbm": {"n_estimators": 1, "max_depth": 1}}
+    settings = settings_with(tmp_path, features=stored_features, model=stump)
+    stored = prediction_contributions(spark, sample_dir, settings).inputFiles()
+    assert stored and all(file.endswith(".zstd.parquet") for file in stored)
