@@ -71,7 +71,8 @@ def category_smoothing_search(
 
     tried = [scores(*pair) for pair in product(statistics.categories, range(len(weights)))]
     ranking = Window.partitionBy("category").orderBy(comparable("rmse"), "step")
-    scored = statistics.with_past(training).agg(one_row_each(tried)).where("n_rows > 0")
+    past = statistics.with_past(training, own_label=run.panel.target)
+    scored = past.agg(one_row_each(tried)).where("n_rows > 0")
     return scored.withColumn("is_best", F.row_number().over(ranking) == 1)
 
 

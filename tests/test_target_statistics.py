@@ -14,7 +14,7 @@ from panelcast.models.fitting import Model, fit_model
 from panelcast.models.presets import PRESETS
 from panelcast.operators.lookups import BROADCAST_LIMIT
 from panelcast.operators.splits import rolling_folds
-from panelcast.operators.target_statistics import TargetStatistics
+from panelcast.operators.target_statistics import TargetStatistics, past_rows
 from panelcast.plans.categories import category_statistics_refresh
 from panelcast.plans.forecasting import forecast_future_sales
 from panelcast.plans.training import coded_training_table, many_category_training, training_table
@@ -236,3 +236,14 @@ def test_the_job_gives_the_same_codes_beyond_the_broadcast_limit(spark, sample_d
         assert [row[name] for name in CODES] == pytest.approx(plain_codes(row, training))
     assert len({row.id for row in found}) == len(found)
     assert np.isfinite([row.p for row in found]).all()
+
+
+def test_learned_rows_find_their_past_among_themselves(spark, rows):
+    again = rows.where("id % 5 = 0").withColumn("id", -F.col("id") - 1)
+    odd = rows.union(again).withColumn("date", F.when(F.col("id") % 11 != 0, F.col("date")))
+    with session_conf(spark, {BROADCAST_LIMIT: "0"}):
+        learned = TargetStatistics.learn(odd, {"series": CATEGORIES["series"]}, "sales")
+        figures = ["id", past_rows("series").alias("n"), learned.code("series").alias("code")]
+        joined, own = (learned.with_past(odd, label).select(*figures) for label in (None, "sales"))
+        assert_same_rows(own.toArrow(), joined.toArrow())
+    assert "arrays_zip" not in own._jdf.queryExecution().optimizedPlan().toString()
