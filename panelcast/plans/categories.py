@@ -101,7 +101,7 @@ def category_prior_comparison(
     ]
     if not tried:
         raise ValueError(f"none of the categories {[*learned.categories]} divides another")
-    known = learned.with_past(training.dropna(subset=run.panel.target))
+    known = learned.with_past(training.dropna(subset=run.panel.target), own_label=run.panel.target)
     coded = known.select(F.col(run.panel.target).alias("actual"), one_row_each(tried))
     return coded.groupBy("category", "min_past_rows", "drawn_to").agg(
         *measures("actual", "code", "n_rows", "rmse", "mae")
